@@ -1,0 +1,157 @@
+"""Rankings of champions that depend on each other: strength against opponents, and pull on switchers.
+
+Spark first reduces the matches to one row per pair of champions. That table grows with the catalog, not
+with play, so while it is small the equations are solved next to it in NumPy. Beyond `task_champions` the
+same equations are iterated with joins.
+"""
+
+from collections.abc import Callable
+
+import numpy as np
+import pandas as pd
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
+
+from pickwise.operators.relational import exprs
+from pickwise.sources.scratch import materialize
+
+# The most champions whose full matrix of pairs one task will hold.
+TASK_CHAMPIONS = 2_000
+FOLLOW_PROBABILITY = 0.85
+TOLERANCE = 1e-12
+
+_MAX_PASSES = 10_000
+
+
+def champion_strength(
+    matchups: DataFrame, task_champions: int = TASK_CHAMPIONS, tolerance: float = TOLERANCE
+) -> DataFrame:
+    """Bradley-Terry `strength` of each champion within its role.
+
+    One extra win and one extra loss against an opponent of strength 1 fix the scale, and keep the strength
+    of a champion that never won or never lost finite.
+    """
+    matchups = materialize(matchups.select("role", "champion", "opponent", "games", "wins"), "matchups")
+    if matchups.select("champion").distinct().count() > task_champions:
+        return _strength_by_joins(matchups, tolerance)
+
+    def solve(role: pd.DataFrame) -> pd.DataFrame:
+        return _strength_by_newton(role, tolerance)
+
+    schema = "role string, champion string, games bigint, wins bigint, strength double"
+    return matchups.groupBy("role").applyInPandas(solve, schema)
+
+
+def _strength_by_newton(role: pd.DataFrame, tolerance: float) -> pd.DataFrame:
+    records = role.groupby(["role", "champion"], as_index=False)[["games", "wins"]].sum()
+    games = _matrix(pd.Index(records["champion"]), role["champion"], role["opponent"], role["games"])
+    log_strength = np.zeros(len(records))
+    for _ in range(_MAX_PASSES):
+        beats = 1 / (1 + np.exp(log_strength - log_strength[:, None]))
+        beats_anchor = 1 / (1 + np.exp(-log_strength))
+        surplus = records["wins"].to_numpy() + 1 - (games * beats).sum(axis=1) - 2 * beats_anchor
+        variance = games * beats * (1 - beats)
+        curvature = np.diag(variance.sum(axis=1) + 2 * beats_anchor * (1 - beats_anchor)) - variance
+        step = np.linalg.solve(curvature, surplus)
+        log_strength += step / max(1.0, np.abs(step).max())
+        # Newton's method squares the error, so the next step would be below the tolerance.
+        if np.abs(step).max() ** 2 < tolerance:
+            return records.assign(strength=np.exp(log_strength))
+    raise ArithmeticError("Champion strengths did not converge")
+
+
+def _strength_by_joins(matchups: DataFrame, tolerance: float) -> DataFrame:
+    def improve(current: DataFrame) -> DataFrame:
+        strengths = current.select("role", "champion", "strength")
+        exposure = "sum(games / (strength + opposing)) + 2 / (strength + 1)"
+        proposed = (
+            matchups.join(strengths, ["role", "champion"])
+            .join(strengths.toDF("role", "opponent", "opposing"), ["role", "opponent"])
+            .groupBy("role", "champion", "strength")
+            .agg(*exprs("sum(games) AS games", "sum(wins) AS wins", f"(sum(wins) + 1) / ({exposure}) AS next"))
+        )
+        # The anchor pulls only weakly, so the role as a whole is also moved to where it breaks even with it.
+        over_role = "OVER (PARTITION BY role)"
+        centered = f"next * sum(1 / (next + 1)) {over_role} / sum(next / (next + 1)) {over_role} AS centered"
+        return proposed.selectExpr("*", centered).selectExpr(
+            "role", "champion", "games", "wins", "centered AS strength", "abs(ln(centered / strength)) AS change"
+        )
+
+    start = matchups.selectExpr("role", "champion", "1D AS strength").distinct()
+    return _iterate(start, improve, tolerance)
+
+
+def champion_switches(history: DataFrame) -> DataFrame:
+    """`switches` from `champion` to `next_champion` in consecutive matches; 0 where a player stays or stops."""
+    following = F.lead("champion").over(Window.partitionBy("player_id").orderBy("match_ts", "match_id"))
+    return (
+        history.select("champion", F.coalesce(following, "champion").alias("next_champion"))
+        .groupBy("champion", "next_champion")
+        .agg(F.expr("count_if(champion <> next_champion) AS switches"))
+    )
+
+
+def switch_rank(
+    history: DataFrame, task_champions: int = TASK_CHAMPIONS, tolerance: float = TOLERANCE
+) -> DataFrame:
+    """PageRank over players' switches: each champion's long-run share, `pull`, of a walk that follows them."""
+    switches = materialize(champion_switches(history), "switches")
+    champion_count = switches.select("champion").distinct().count()
+    if champion_count > task_champions:
+        return _pull_by_joins(switches, champion_count, tolerance)
+    schema = "champion string, switches_in bigint, switches_out bigint, pull double"
+    return switches.groupBy(F.lit("all")).applyInPandas(_pull_by_elimination, schema)
+
+
+def _pull_by_elimination(switches: pd.DataFrame) -> pd.DataFrame:
+    champions = pd.Index(switches["champion"].unique())
+    counts = _matrix(champions, switches["champion"], switches["next_champion"], switches["switches"])
+    moves = counts / np.maximum(counts.sum(axis=1, keepdims=True), 1)
+    # All jumps land uniformly, so their total only scales the solution.
+    visits = np.linalg.solve(np.eye(len(champions)) - FOLLOW_PROBABILITY * moves.T, np.ones(len(champions)))
+    return pd.DataFrame(
+        {
+            "champion": champions,
+            "switches_in": counts.sum(axis=0),
+            "switches_out": counts.sum(axis=1),
+            "pull": visits / visits.sum(),
+        }
+    )
+
+
+def _pull_by_joins(switches: DataFrame, champion_count: int, tolerance: float) -> DataFrame:
+    def walk(current: DataFrame) -> DataFrame:
+        movers = current.where("switches_out > 0")
+        followed = FOLLOW_PROBABILITY * (movers.agg(F.sum("pull")).first()[0] or 0.0)
+        arrivals = (
+            switches.join(movers, "champion")
+            .groupBy(F.col("next_champion").alias("champion"))
+            .agg(F.expr("sum(pull * switches / switches_out) AS arrived"))
+        )
+        pull = FOLLOW_PROBABILITY * F.zeroifnull("arrived") + (1 - followed) / champion_count
+        moved = current.join(arrivals, "champion", "left").withColumn("change", F.abs(pull / F.col("pull") - 1))
+        return moved.withColumn("pull", pull).drop("arrived")
+
+    start = (
+        switches.selectExpr("stack(2, champion, 0L, switches, next_champion, switches, 0L) AS (champion, to, from)")
+        .groupBy("champion")
+        .agg(F.sum("to").alias("switches_in"), F.sum("from").alias("switches_out"))
+        .withColumn("pull", F.lit(1 / champion_count))
+    )
+    return _iterate(start, walk, tolerance)
+
+
+def _matrix(names: pd.Index, rows: pd.Series, columns: pd.Series, values: pd.Series) -> np.ndarray:
+    matrix = np.zeros((len(names), len(names)), dtype=np.int64)
+    matrix[names.get_indexer(rows), names.get_indexer(columns)] = values
+    return matrix
+
+
+def _iterate(state: DataFrame, step: Callable[[DataFrame], DataFrame], tolerance: float) -> DataFrame:
+    """Apply `step` until no row reports a `change` above the tolerance."""
+    for _ in range(_MAX_PASSES):
+        stepped = materialize(step(state), "iterate")
+        state = stepped.drop("change")
+        if stepped.where(F.col("change") > tolerance).isEmpty():
+            return state
+    raise ArithmeticError(f"No convergence within {_MAX_PASSES} passes")

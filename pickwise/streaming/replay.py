@@ -1,0 +1,61 @@
+"""Backfills: feeding stored tables to a stream job, a slice at a time."""
+
+import math
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
+
+from pyspark.sql import DataFrame, SparkSession
+
+from pickwise.sources.folders import Folder
+from pickwise.sources.scratch import scratch_path
+from pickwise.streaming.base import StreamJob
+
+BATCHES = 3
+
+_INPUT_BYTES_PER_PARTITION = 64 * 1024 * 1024
+_STATE_STORE_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
+
+def replay(job: StreamJob, *tables: DataFrame, batches: int = BATCHES) -> DataFrame:
+    """Run a new job over the tables as streams of about `batches` batches each, and return its result.
+
+    Where the session leaves them open, the state store and the number of partitions are chosen here:
+    a stateful query cannot adapt its partitions once it runs.
+    """
+    spark = job.spark
+    folders = [scratch_path(spark, "deliveries") for _ in tables]
+    streams = [_deliver(table, folder, batches) for table, folder in zip(tables, folders)]
+    size = sum(Folder(spark, folder).size() for folder in folders)
+    partitions = max(spark.sparkContext.defaultParallelism, size // _INPUT_BYTES_PER_PARTITION)
+    with _defaults(spark, {**_STATE_STORE_SETTINGS, "spark.sql.shuffle.partitions": str(partitions)}):
+        query = job.start(*streams)
+    query.awaitTermination()
+    return job.read()
+
+
+def _deliver(table: DataFrame, folder: str, batches: int) -> DataFrame:
+    """Cut the table into files, without a shuffle, so that each batch has one file per core."""
+    spark = table.sparkSession
+    rows_per_file = math.ceil(table.count() / (batches * spark.sparkContext.defaultParallelism))
+    table.write.option("maxRecordsPerFile", rows_per_file).parquet(folder)
+    files = len(spark.read.schema(table.schema).parquet(folder).inputFiles())
+    reader = spark.readStream.schema(table.schema)
+    return reader.option("maxFilesPerTrigger", max(math.ceil(files / batches), 1)).parquet(folder)
+
+
+@contextmanager
+def _defaults(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Apply the settings that the session leaves unset. A query copies them when it starts."""
+    unset = [key for key in settings if spark.conf.get(key, None) is None]
+    for key in unset:
+        spark.conf.set(key, settings[key])
+    try:
+        yield
+    finally:
+        for key in unset:
+            spark.conf.unset(key)
