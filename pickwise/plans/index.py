@@ -8,11 +8,22 @@ from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
-from pickwise.plans import catalog, champions, dump, history, models, players, recommendations, steps, streams
+from pickwise.plans import (
+    catalog,
+    champions,
+    dump,
+    exports,
+    history,
+    models,
+    players,
+    recommendations,
+    steps,
+    streams,
+)
 
 Query = Callable[[SparkSession, str], DataFrame]
 
-_MODULES = (dump, catalog, history, players, champions, recommendations, models, streams, steps)
+_MODULES = (dump, catalog, history, players, champions, recommendations, models, streams, exports, steps)
 _SQL_FOLDER = Path(__file__).with_name("sql")
 _INCLUSION = re.compile(r"\{\{(\w+)\}\}")
 

@@ -96,6 +96,19 @@ def normalize_key(spark: SparkSession, data_dir: str) -> DataFrame:
     return every_pick.select(*_PICK, "champion", text.name_key(F.col("champion")).alias("name_key"))
 
 
+def select_catalog_version(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The entries of the catalog document that heads the version list."""
+    data = Datasets(spark, data_dir)
+    latest = catalog.latest_document(data.read("catalog_docs"), data.read("catalog_versions"))
+    return catalog.catalog_entries(latest).select("version", "position", "entry_key", "id", "name")
+
+
+def project_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The attribute table of every catalog document, listed or not."""
+    data = Datasets(spark, data_dir)
+    return catalog.build_catalog(data.read("catalog_docs"), data.read("lane_rules"))
+
+
 def assign_lane(spark: SparkSession, data_dir: str) -> DataFrame:
     """The lane that the hand-written lists give every pick's champion."""
     data = Datasets(spark, data_dir)

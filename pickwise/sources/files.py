@@ -68,11 +68,9 @@ def read_json_lines(spark: SparkSession, path: str) -> DataFrame:
 
 
 def read_catalog_documents(spark: SparkSession, path: str) -> DataFrame:
-    """Downloaded catalog files, each named `<version>.json`, in the shape of the `catalog_docs` table."""
-    return spark.read.text(path, wholetext=True).select(
-        F.regexp_replace("_metadata.file_name", r"\.json$", "").alias("version"),
-        F.col("value").alias("doc"),
-    )
+    """Downloaded catalog files, one per folder `version=<version>`, in the shape of `catalog_docs`."""
+    landed = spark.read.schema("value string, version string").text(path, wholetext=True)
+    return landed.selectExpr("version", "value AS doc")
 
 
 def write_csv(frame: DataFrame, path: str) -> None:
