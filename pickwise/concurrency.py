@@ -2,6 +2,8 @@
 
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
+from functools import cache
+from threading import Lock
 from typing import Any
 
 from pyspark import inheritable_thread_target
@@ -16,3 +18,14 @@ def run_together(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:
     with ThreadPoolExecutor(max(len(steps), 1)) as pool:
         running = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
     return [step.result() for step in running]
+
+
+def once(step: Callable[[], Any]) -> Callable[[], Any]:
+    """A step that runs when it is first needed, and gives every thread that same result."""
+    lock, remembered = Lock(), cache(step)
+
+    def result() -> Any:
+        with lock:
+            return remembered()
+
+    return result

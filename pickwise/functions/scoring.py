@@ -1,8 +1,6 @@
 """The terms of the recommendation score. Each is null if anything it needs is null."""
 
 from collections.abc import Iterable
-from functools import reduce
-from operator import add
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -10,10 +8,10 @@ from pyspark.sql import functions as F
 from pickwise.rules import DEFAULT_WEIGHTS, FEATURE_SCALE, Weights
 
 
-def distance(left: Iterable[Column], right: Iterable[Column]) -> Column:
-    """Euclidean distance between two points given by their coordinates."""
-    gaps = [a - b for a, b in zip(left, right, strict=True)]
-    return F.sqrt(reduce(add, [gap * gap for gap in gaps]))
+def distance(left: Iterable[str], right: Iterable[str]) -> Column:
+    """Euclidean distance between two points, each given by the names of its coordinate columns."""
+    squares = [f"({a} - {b}) * ({a} - {b})" for a, b in zip(left, right, strict=True)]
+    return F.expr(f"sqrt({' + '.join(squares)})")
 
 
 def similarity(feature_distance: Column) -> Column:
@@ -31,6 +29,11 @@ def difficulty_fit(difficulty: Column, usual_difficulty: Column) -> Column:
     return (FEATURE_SCALE - F.abs(difficulty - usual_difficulty)) / FEATURE_SCALE
 
 
-def weighted_score(weights: Weights = DEFAULT_WEIGHTS) -> Column:
-    """Weighted sum of the columns similarity, win_rate, popularity and difficulty_fit."""
-    return F.expr(" + ".join(f"{float(weight)}D * {term}" for term, weight in weights._asdict().items()))
+def weighted_sum(weights: Weights = DEFAULT_WEIGHTS) -> str:
+    """SQL for the score, from the columns similarity, win_rate, popularity and difficulty_fit."""
+    return " + ".join(f"{float(weight)}D * {term}" for term, weight in weights._asdict().items())
+
+
+def for_ranking(score: str) -> str:
+    """SQL for a score as a whole number of billionths, so that noise in its last bits cannot break a tie."""
+    return f"floor(({score}) * 1e9 + 0.5D)"

@@ -1,13 +1,14 @@
 """The builds behind the product. Each replaces its output, so a rerun is safe, and returns what it stored."""
 
 import logging
+from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 
 from pickwise.concurrency import run_together
-from pickwise.operators import accounts, catalog, dump, history, meta, quality, recommender, reports
+from pickwise.operators import catalog, dump, history, meta, quality, recommender, reports
 from pickwise.operators.profiles import build_profiles
-from pickwise.rules import ASSET_BASE_URL, ASSET_VERSION, HISTORY_LENGTH, MIN_GAMES
+from pickwise.rules import ASSET_BASE_URL, ASSET_VERSION, MIN_GAMES
 from pickwise.sources import files, schemas
 from pickwise.sources.scratch import materialize
 
@@ -23,7 +24,9 @@ def read_dump(spark: SparkSession, path: str) -> DataFrame:
     return files.read_json_lines(spark, path)
 
 
-def publish_meta(spark: SparkSession, dump_path: str, meta_path: str, min_games: int = MIN_GAMES) -> DataFrame:
+def publish_meta(
+    spark: SparkSession, dump_path: str, meta_path: str, min_games: int = MIN_GAMES
+) -> DataFrame:
     """Turn the match dump into the stored meta table."""
     return files.write_parquet(meta.build_meta(read_dump(spark, dump_path), min_games), meta_path)
 
@@ -47,20 +50,20 @@ def publish_dump_picks(spark: SparkSession, dump_path: str, picks_path: str) ->
     return files.write_parquet(picks.select(*key, *picks.drop(*key).columns), picks_path)
 
 
-def triage_dump(lines: DataFrame, accepted_path: str, quarantine_path: str) -> DataFrame:
-    """Sort the lines, unchanged, into an accepted table and a quarantine table; return the quarantine."""
-    rejected = files.write_parquet(dump.rejected_lines(dump.parse_lines(lines, ["win"])), quarantine_path)
-    # Rejects are rare, so looking their ids up is cheaper than parsing every line again.
-    files.write_parquet(lines.join(rejected.select("line_id"), "line_id", "left_anti"), accepted_path)
-    return rejected
+def triage_dump(lines: DataFrame, folder: str) -> DataFrame:
+    """Sort the lines, unchanged, into the tables `verdict=accepted` and `verdict=quarantined`, in one pass.
+
+    Returns the quarantined lines with their `reason`.
+    """
+    verdict = "if(reason IS NULL, 'accepted', 'quarantined') AS verdict"
+    judged = dump.parse_lines(lines, ["win"]).selectExpr(*lines.columns, "reason", verdict)
+    return files.write_parquet(judged, folder, "verdict").where("verdict = 'quarantined'").drop("verdict")
 
 
-def publish_history(
-    index: DataFrame, matches: DataFrame, history_path: str, skipped_path: str, length: int = HISTORY_LENGTH
-) -> DataFrame:
-    """Write every listed player's history as CSV, and the matches that had to be skipped as Parquet."""
-    spark = index.sparkSession
-    slots = materialize(history.recent_slots(index, matches, length), "slots")
+def publish_history(slots: DataFrame, matches: DataFrame, history_path: str, skipped_path: str) -> DataFrame:
+    """Write the usable ones of players' recent slots as history CSV, and the others as Parquet."""
+    spark = slots.sparkSession
+    slots = materialize(slots, "slots")
     run_together(
         spark,
         lambda: files.write_csv(history.to_history(slots), history_path),
@@ -69,24 +72,6 @@ def publish_history(
     return files.read_history_csv(spark, history_path)
 
 
-def publish_requested_history(
-    lookups: DataFrame, account_log: DataFrame, index: DataFrame, matches: DataFrame, folder: str
-) -> DataFrame:
-    """Write the `history` of the players who were asked for, `rejected_requests` and `skipped_matches`.
-
-    Returns the history with each player's number of `requests`.
-    """
-    resolved = materialize(accounts.resolve_handles(lookups, account_log), "requests")
-    requested = accounts.requested_players(resolved)
-    wanted = index.join(requested, "player_id", "left_semi")
-    stored, _ = run_together(
-        index.sparkSession,
-        lambda: publish_history(wanted, matches, f"{folder}/history", f"{folder}/skipped_matches"),
-        lambda: files.write_parquet(resolved.where("status <> 'ok'"), f"{folder}/rejected_requests"),
-    )
-    return stored.join(requested, "player_id")
-
-
 def publish_catalog(versions: DataFrame, docs: DataFrame, lane_rules: DataFrame, path: str) -> DataFrame:
     """Write the newest catalog as CSV, and log how many of its champions have no lane."""
     rows = catalog.build_catalog(catalog.latest_document(docs, versions), lane_rules)
@@ -104,11 +89,17 @@ def publish_assets(
     return files.read_assets(docs.sparkSession, path)
 
 
-def recommend_from_files(spark: SparkSession, history_path: str, catalog_path: str, meta_path: str) -> DataFrame:
-    """Recommendations for all players of a published history, from a catalog CSV and the stored meta."""
+def recommend_from_files(
+    spark: SparkSession, history_path: str, catalog_path: str, meta_path: str, **options: Any
+) -> DataFrame:
+    """Recommendations for all players of a published history, from a catalog CSV and the stored meta.
+
+    `options` are those of `recommender.recommend`.
+    """
     champions = files.read_catalog_csv(spark, catalog_path)
     profiles = build_profiles(files.read_history_csv(spark, history_path), champions)
-    return recommender.recommend(profiles, recommender.build_offers(files.read_meta(spark, meta_path), champions))
+    offers = recommender.build_offers(files.read_meta(spark, meta_path), champions)
+    return recommender.recommend(profiles, offers, **options)
 
 
 def publish_reports(

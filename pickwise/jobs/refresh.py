@@ -5,12 +5,13 @@ from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 
-from pickwise.concurrency import run_together
+from pickwise.concurrency import once, run_together
 from pickwise.jobs import builds
 from pickwise.operators import accounts, history, recommender, reports
 from pickwise.operators.profiles import build_profiles
 from pickwise.sources import files, schemas
 from pickwise.sources.folders import Folder
+from pickwise.sources.scratch import materialize
 from pickwise.sources.tables import Tables
 
 # The datasets of one wave are built side by side, from the inputs and from what earlier waves published.
@@ -29,6 +30,8 @@ class Refresh:
         self._spark = spark
         self._tables = Tables(spark, input_folder)
         self._output = output_folder
+        self._profiles = once(self._store_profiles)
+        self._requests = once(self._store_requests)
 
     def run(self) -> DataFrame:
         """Build whatever the current run still lacks, and return the number of `records` per `dataset`."""
@@ -38,8 +41,7 @@ class Refresh:
         for wave in WAVES:
             steps = [partial(self._build_and_mark, name, progress) for name in wave if name not in finished]
             run_together(self._spark, *steps)
-        counts = [self.read(name).selectExpr(f"'{name}' AS dataset", "count(*) AS records") for name in DATASETS]
-        return reduce(DataFrame.union, counts)
+        return reduce(DataFrame.union, map(self._count, DATASETS))
 
     def build(self, dataset: str) -> None:
         """Publish one dataset."""
@@ -54,16 +56,16 @@ class Refresh:
                 builds.publish_meta(self._spark, tables.path("match_lines"), path)
             case "history":
                 matches = tables.matches(*history.SOURCE_COLUMNS)
-                builds.publish_history(tables.read("match_index"), matches, path, self._path("skipped_matches"))
+                slots = history.recent_slots(tables.read("match_index"), matches)
+                builds.publish_history(slots, matches, path, self._path("skipped_matches"))
             case "recommendations":
                 offers = recommender.build_offers(self.read("meta"), tables.read("champions"))
                 files.write_parquet(recommender.recommend(self._profiles(), offers), path)
             case "rejected_requests":
-                players = self.read("history").select("player_id").distinct()
-                files.write_parquet(reports.unserved_requests(self._requests(), players), path)
+                files.write_parquet(reports.unserved_requests(self._requests(), self._profiles()), path)
             case "reports":
-                best, champions = self.read("recommendations"), tables.read("champions")
-                builds.publish_reports(self._requests(), self._profiles(), best, champions, self._path("assets"), path)
+                inputs = self._requests(), self._profiles(), self.read("recommendations")
+                builds.publish_reports(*inputs, tables.read("champions"), self._path("assets"), path)
             case _:
                 raise ValueError(f"Unknown dataset {dataset!r}")
 
@@ -83,11 +85,15 @@ class Refresh:
     def _path(self, dataset: str) -> str:
         return f"{self._output}/{dataset}"
 
-    def _profiles(self) -> DataFrame:
-        return build_profiles(self.read("history"), self._tables.read("champions"))
+    def _count(self, dataset: str) -> DataFrame:
+        return self.read(dataset).selectExpr(f"'{dataset}' AS dataset", "count(*) AS records")
 
-    def _requests(self) -> DataFrame:
-        return accounts.resolve_handles(self._tables.read("lookups"), self._tables.read("accounts"))
+    def _store_profiles(self) -> DataFrame:
+        return materialize(build_profiles(self.read("history"), self._tables.read("champions")), "profiles")
+
+    def _store_requests(self) -> DataFrame:
+        resolved = accounts.resolve_handles(self._tables.read("lookups"), self._tables.read("accounts"))
+        return materialize(resolved, "requests")
 
     def _build_and_mark(self, dataset: str, progress: Folder) -> None:
         self.build(dataset)

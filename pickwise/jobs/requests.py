@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 
 from pickwise.concurrency import run_together
-from pickwise.jobs.builds import publish_reports
+from pickwise.jobs.builds import publish_history, publish_reports
 from pickwise.operators import accounts, history, recommender, reports
 from pickwise.operators.profiles import build_profiles
 from pickwise.sources import files
@@ -11,21 +11,48 @@ from pickwise.sources.scratch import materialize
 from pickwise.sources.tables import Tables
 
 
-def answer_requests(lookups: DataFrame, tables: Tables, meta_path: str, assets_path: str, folder: str) -> DataFrame:
-    """Write `reports` and `rejected_requests` for the given lookups, and return the reports.
-
-    Only the players who were asked for are profiled. The meta and the asset file must have been published.
-    """
-    champions = tables.read("champions")
-    resolved = materialize(accounts.resolve_handles(lookups, tables.read("accounts")), "requests")
-    wanted = tables.read("match_index").join(accounts.requested_players(resolved), "player_id", "left_semi")
-    histories = history.build_history(wanted, tables.matches(*history.SOURCE_COLUMNS))
-    profiles = materialize(build_profiles(histories, champions), "profiles")
-    offers = recommender.build_offers(files.read_meta(tables.spark, meta_path), champions)
-    best = recommender.recommend(profiles.repartition("player_id"), offers)
-    served, _ = run_together(
-        tables.spark,
-        lambda: publish_reports(resolved, profiles, best, champions, assets_path, f"{folder}/reports"),
-        lambda: files.write_parquet(reports.unserved_requests(resolved, profiles), f"{folder}/rejected_requests"),
-    )
-    return served
+class Requests:
+    """A table of lookups, resolved to players. Only those who were asked for are collected and profiled."""
+
+    def __init__(self, lookups: DataFrame, tables: Tables) -> None:
+        self._tables = tables
+        self._resolved = materialize(accounts.resolve_handles(lookups, tables.read("accounts")), "requests")
+        self._players = accounts.requested_players(self._resolved)
+        self._matches = tables.matches(*history.SOURCE_COLUMNS)
+        self._slots = history.recent_slots(tables.read("match_index"), self._matches, players=self._players)
+
+    def publish_history(self, folder: str) -> DataFrame:
+        """Write `history`, `skipped_matches` and `rejected_requests`.
+
+        Returns the history with each player's number of `requests`.
+        """
+        unresolved = self._resolved.where("status <> 'ok'")
+        skipped_path = f"{folder}/skipped_matches"
+        stored, _ = run_together(
+            self._tables.spark,
+            lambda: publish_history(self._slots, self._matches, f"{folder}/history", skipped_path),
+            lambda: files.write_parquet(unresolved, f"{folder}/rejected_requests"),
+        )
+        return stored.join(self._players, "player_id")
+
+    def profiles(self) -> DataFrame:
+        """The stored profiles of the requested players."""
+        profiles = build_profiles(history.to_history(self._slots), self._tables.read("champions"))
+        return materialize(profiles, "profiles")
+
+    def publish_reports(
+        self, profiles: DataFrame, meta_path: str, assets_path: str, folder: str
+    ) -> DataFrame:
+        """Write `reports` and `rejected_requests` from the published meta and assets; return the reports."""
+        spark, champions = self._tables.spark, self._tables.read("champions")
+        offers = recommender.build_offers(files.read_meta(spark, meta_path), champions)
+
+        def serve() -> DataFrame:
+            best, path = recommender.recommend(profiles, offers), f"{folder}/reports"
+            return publish_reports(self._resolved, profiles, best, champions, assets_path, path)
+
+        def reject() -> DataFrame:
+            unserved = reports.unserved_requests(self._resolved, profiles)
+            return files.write_parquet(unserved, f"{folder}/rejected_requests")
+
+        return run_together(spark, serve, reject)[0]

@@ -4,16 +4,15 @@ Every update has a batch name. A name that was applied before is not applied aga
 simply be run once more from its first batch.
 """
 
-from datetime import date, datetime, time, timedelta
+from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from pickwise.functions.times import clock_time
 from pickwise.operators import accounts, dump, history, meta
-from pickwise.operators.picks import PICK_COUNT, distinct_matches
-from pickwise.operators.relational import first_per
-from pickwise.rules import COUNTERS, HISTORY_LENGTH, MIN_GAMES
+from pickwise.operators.picks import PICK_COUNT, WINNER_COUNT, distinct_matches
+from pickwise.rules import HISTORY_LENGTH, MIN_GAMES
 from pickwise.sources import files, schemas
 from pickwise.sources.merge_table import KeyedTable, MergeTable
 from pickwise.sources.scratch import materialize
@@ -30,21 +29,18 @@ class MetaStore:
         self._min_games = min_games
         self._counts = MergeTable(spark, f"{folder}/counts", self._COUNTS, meta.add_counts)
 
-    def apply_delivery(self, month: date, lines: DataFrame) -> None:
-        """Add one month's dump lines to the counts, and publish the meta as it stands after them."""
-        self._counts.apply(month.isoformat(), meta.count_lines(lines))
-        supported = self._counts.read(through=month.isoformat()).where(f"games > {self._min_games}")
-        path = f"{self._published}/batch_month={month}"
-        files.write_parquet(supported.selectExpr("*", "wins / games AS win_rate"), path)
-
-    def apply_by_month(self, lines: DataFrame) -> None:
-        """Apply the lines as one delivery per calendar month of `landed_at`, oldest first."""
-        months = lines.selectExpr("trunc(date(landed_at), 'month')").distinct()
-        for (month,) in sorted(months.collect()):
-            start = datetime.combine(month, time())
-            end = (start + timedelta(days=31)).replace(day=1)
-            landed_at = F.col("landed_at")
-            self.apply_delivery(month, lines.where((landed_at >= clock_time(start)) & (landed_at < clock_time(end))))
+    def apply_deliveries(self, lines: DataFrame) -> None:
+        """Apply the lines as one delivery per calendar month of `landed_at`, oldest first.
+
+        Months that were applied before are cut out of the scan. The others are parsed in a single pass.
+        """
+        for month in map(datetime.fromisoformat, self._counts.batches()):
+            start, landed_at = clock_time(month), F.col("landed_at")
+            lines = lines.where((landed_at < start) | (landed_at >= start + F.expr("INTERVAL 1 MONTH")))
+        dated = lines.withColumn("month", F.expr("trunc(date(landed_at), 'month')"))
+        counts = materialize(meta.count_lines(dated, "month"), "monthly-counts")
+        for (month,) in sorted(dated.select("month").distinct().collect()):
+            self._apply_counts(month, counts.where(F.col("month") == month).drop("month"))
 
     def read_published(self) -> DataFrame:
         """Every published meta, by `batch_month`."""
@@ -52,38 +48,51 @@ class MetaStore:
         published = self._spark.read.schema(schema).parquet(*files.existing(self._spark, self._published))
         return published.select("batch_month", "champion", "role", "games", "wins", "win_rate")
 
+    def _apply_counts(self, month: date, counts: DataFrame) -> None:
+        """Publish before committing, so that a stop between the two only repeats the publication."""
+        totals = meta.add_counts(self._counts.read().unionByName(counts))
+        supported = totals.where(f"games > {self._min_games}").selectExpr("*", "wins / games AS win_rate")
+        files.write_parquet(supported, f"{self._published}/batch_month={month}")
+        self._counts.apply(month.isoformat(), counts)
+
 
 class MatchStore:
-    """One document per match, which a dump can add to and repair."""
+    """One document per match, which a dump can add to and repair.
+
+    The numbers of `picks` and `winners` are stored beside each document, so a merge never reads the old ones.
+    """
+
+    _SCHEMA = f"{schemas.INPUT_TABLES['matches']}, picks int, winners int, action string, line_id bigint"
+    _DOCUMENT = ("match_id", "match_ts", "info", f"{PICK_COUNT} AS picks", f"{WINNER_COUNT} AS winners")
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
-        self._spark = spark
         self._quarantine = f"{folder}/quarantine"
-        schema = f"{schemas.INPUT_TABLES['matches']}, action string, line_id bigint"
-        self._documents = KeyedTable(spark, f"{folder}/documents", schema, ["match_id"])
+        self._documents = KeyedTable(spark, f"{folder}/documents", self._SCHEMA, ["match_id"])
 
     def load(self, batch: str, matches: DataFrame) -> None:
         """Store fetched documents, replacing any with the same id."""
-        self._documents.apply(batch, distinct_matches(matches))
+        self._documents.apply(batch, distinct_matches(matches).selectExpr(*self._DOCUMENT))
 
-    def merge_dump(self, batch: str, lines: DataFrame) -> DataFrame:
-        """Insert the dump's new matches, repair stored ones that have no picks, and quarantine rejects.
+    def merge_dump(self, batch: str, parsed: DataFrame) -> DataFrame:
+        """Insert a dump's new matches, repair stored ones that have no picks, and quarantine rejects.
 
-        Returns the `action` and `line_id` of each match that this batch changed.
+        `parsed` comes from `store_parsed_lines`. Returns the `action` and `line_id` of each changed match.
         """
-        if not self._documents.has(batch):
-            parsed = materialize(dump.without_accepted_text(dump.parse_lines(lines)), "parsed-lines")
+        if batch not in self._documents.batches():
             files.write_parquet(dump.rejected_lines(parsed), f"{self._quarantine}/batch={batch}")
-            stored = self.read().selectExpr("match_id", f"{PICK_COUNT} AS stored_picks")
             action = "if(stored_picks IS NULL, 'inserted', 'repaired') AS action"
-            changes = dump.latest_copies(parsed).join(stored, "match_id", "left")
-            changes = changes.where("coalesce(stored_picks, 0) = 0")
-            self._documents.apply(batch, changes.selectExpr("match_id", "match_ts", "info", action, "line_id"))
+            changes = (
+                dump.latest_copies(parsed)
+                .join(self.read().selectExpr("match_id", "picks AS stored_picks"), "match_id", "left")
+                .where("coalesce(stored_picks, 0) = 0")
+                .selectExpr(*self._DOCUMENT, action, "line_id")
+            )
+            self._documents.apply(batch, changes)
         return self._documents.changes(batch).select("match_id", "action", "line_id")
 
     def read(self) -> DataFrame:
-        """The current documents, in the schema of the `matches` table."""
-        return self._documents.read().select("match_id", "match_ts", "info")
+        """The current documents: the columns of the `matches` table, `picks` and `winners`."""
+        return self._documents.read().drop("action", "line_id")
 
 
 class AccountStore:
@@ -100,8 +109,10 @@ class AccountStore:
 
     def upsert(self, batch: str, account_log: DataFrame) -> DataFrame:
         """Take in part of the account log, in any order; publish and return the open accounts."""
-        self._answers.apply(batch, accounts.latest_answers(account_log.selectExpr("*", "seen_at AS first_seen")))
-        return files.write_parquet(self._answers.read().dropna("all", subset=["name", "tag"]), self._published)
+        answers = account_log.selectExpr("*", "seen_at AS first_seen")
+        self._answers.apply(batch, accounts.latest_answers(answers))
+        still_open = self._answers.read().dropna("all", subset=["name", "tag"])
+        return files.write_parquet(still_open, self._published)
 
 
 class HistoryStore:
@@ -109,8 +120,8 @@ class HistoryStore:
 
     _SCHEMA = (
         "player_id string, match_id string, match_ts timestamp_ntz, seat int, null_field string, "
-        "player_name string, champion string, role string, win boolean, "
-        + ", ".join(f"{counter} int" for counter in COUNTERS)
+        "player_name string, champion string, role string, win boolean, kills int, deaths int, assists int, "
+        "damage_dealt int, damage_taken int, gold int, vision int"
     )
 
     def __init__(self, spark: SparkSession, folder: str, length: int = HISTORY_LENGTH) -> None:
@@ -118,57 +129,70 @@ class HistoryStore:
         self._slots = KeyedTable(spark, folder, self._SCHEMA, ["player_id", "match_id"])
 
     def update(self, batch: str, index: DataFrame, matches: DataFrame) -> DataFrame:
-        """Take in newly listed matches; return the history rows that were 'added' or 'evicted', as `change`."""
-        listed = matches.join(index.select("match_id").distinct(), "match_id", "left_semi")
-        changes = self.merge(batch, history.recent_slots(index, listed, self._length), index)
-        return history.to_history(changes, "if(deleted, 'evicted', 'added') AS change")
-
-    def merge(self, batch: str, arrived: DataFrame, players: DataFrame) -> DataFrame:
-        """Take in the newest slots of a batch, which belong to `players`; return the slots that changed.
-
-        Only those players are ranked again, and only their changes are written.
-        """
-        stored = self._slots.read(matching=players.select("player_id").distinct())
-        slots = stored.selectExpr("*", "true AS is_stored").union(arrived.selectExpr(*stored.columns, "false"))
-        slots = first_per(slots.repartition("player_id"), ["player_id", "match_id"], [F.desc("is_stored")])
-        recency = F.row_number().over(Window.partitionBy("player_id").orderBy(*history.newest_first()))
-        changes = slots.withColumn("deleted", recency > self._length).where("deleted = is_stored")
-        self._slots.apply(batch, changes.drop("is_stored"))
-        return self._slots.changes(batch)
+        """Take in newly listed matches; return the history rows whose `change` is 'added' or 'evicted'."""
+        if self._slots.batches():
+            listed = matches.join(index.select("match_id").distinct(), "match_id", "left_semi")
+            changes = self._changes(history.recent_slots(index, listed, self._length), index)
+        else:
+            changes = history.recent_slots(index, matches, self._length).drop("recency")
+        self._slots.apply(batch, changes)
+        return history.to_history(self._slots.changes(batch), "if(deleted, 'evicted', 'added') AS change")
 
-    def read(self, players: DataFrame | None = None) -> DataFrame:
-        """The current histories, of everyone or of the players in a one-column table of ids."""
-        return history.to_history(self._slots.read(matching=players))
+    def read(self) -> DataFrame:
+        """Everyone's current history."""
+        return history.to_history(self._slots.read())
+
+    def _changes(self, arrived: DataFrame, index: DataFrame) -> DataFrame:
+        """The slots that enter, and as `deleted` those that leave. Only listed players are ranked again."""
+        players = index.select("player_id").distinct()
+        stored = self._slots.read(keep=lambda slots: slots.join(players, "player_id", "left_semi"))
+        slots = stored.withColumn("is_stored", F.lit(True)).union(arrived.selectExpr(*stored.columns, "false"))
+        in_order = Window.partitionBy("player_id").orderBy(*history.newest_first())
+        # A match that is listed again ties with its stored slot, and only the stored one may change.
+        return (
+            slots.withColumns(
+                {
+                    "deleted": F.dense_rank().over(in_order) > self._length,
+                    "is_known": F.bool_or("is_stored").over(in_order.rangeBetween(0, 0)),
+                }
+            )
+            .where("if(deleted, is_stored, NOT is_known)")
+            .drop("is_stored", "is_known")
+        )
 
 
 class ServingTable:
     """The published recommendations, with a feed of the rank changes that each refresh made."""
 
+    _SCHEMA = f"{schemas.RECOMMENDATIONS}, old_rank int"
     _KEY = ("player_id", "champion", "role")
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         self._feed = f"{folder}/feed"
-        self._rows = KeyedTable(spark, f"{folder}/rows", f"{schemas.RECOMMENDATIONS}, old_rank int", self._KEY)
+        self._rows = KeyedTable(spark, f"{folder}/rows", self._SCHEMA, self._KEY)
 
     def replace(self, batch: str, recommendations: DataFrame) -> None:
         """Make the table equal to `recommendations`, writing only the inserts, updates and deletes."""
         values = F.struct("rank", "win_rate", "games", "score")
         old = self.read().select(*self._KEY, values.alias("old"))
         new = recommendations.select(*self._KEY, values.alias("new"))
-        differences = old.join(new, list(self._KEY), "full").where("NOT old <=> new")
-        self._rows.apply(
-            batch, differences.selectExpr(*self._KEY, "new.*", "old.rank AS old_rank", "new IS NULL AS deleted")
+        changes = (
+            old.join(new, list(self._KEY), "full")
+            .where("NOT old <=> new")
+            .selectExpr(*self._KEY, "new.*", "old.rank AS old_rank", "new IS NULL AS deleted")
         )
+        self._rows.apply(batch, changes)
 
     def publish_feed(self, batch: str, pools: DataFrame) -> DataFrame:
         """Write the rank changes of an applied batch, noting if the player has `now_played` the champion."""
+        change = "CASE WHEN old_rank IS NULL THEN 'added' WHEN deleted THEN 'dropped' ELSE 'moved' END"
         feed = (
             self._rows.changes(batch)
             .where("NOT old_rank <=> rank")
             .join(pools.select("player_id", "pool"), "player_id", "left")
             .selectExpr(
                 *self._KEY,
-                "CASE WHEN old_rank IS NULL THEN 'added' WHEN deleted THEN 'dropped' ELSE 'moved' END AS change",
+                f"{change} AS change",
                 "old_rank",
                 "rank AS new_rank",
                 "array_contains(pool, champion) IS TRUE AS now_played",

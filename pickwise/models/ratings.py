@@ -1,8 +1,8 @@
 """Weekly Elo-style player ratings from ranked results."""
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
+from pickwise.operators.joins import HotKeys
 from pickwise.operators.relational import exprs
 from pickwise.rules import RANKED, TEAM_SIZE
 from pickwise.sources.scratch import materialize
@@ -39,25 +39,19 @@ def player_ratings(picks: DataFrame) -> DataFrame:
     began with, so they run in parallel, and each pass reads only its own week.
     """
     matches = materialize(rated_matches(picks).hint("rebalance", "week"), "rated-matches", "week")
-    ratings = picks.limit(0).selectExpr("player_id", "0L AS games", "0L AS wins", "0D AS gain")
+    seats = matches.selectExpr("*", "posexplode(concat(winners, losers)) AS (place, player_id)").selectExpr(
+        "week", "match_id", "player_id", f"if(place < {TEAM_SIZE}, 1, -1) AS sign"
+    )
+    hot_players = HotKeys(seats, ["player_id"])
+    winners_lead = f"sum(sign * coalesce(gain, 0)) OVER (PARTITION BY match_id) / {TEAM_SIZE}"
+    surprise = f"sign / (1 + pow(10, {winners_lead} / {RATING_SCALE}))"
+    weekly_gain = f"{RATING_SCALE} * coalesce(sum(surprise), 0) / (count(surprise) + {DAMPING_GAMES})"
+    totals = exprs("sum(games) AS games", "sum(wins) AS wins", f"sum(gain) + {weekly_gain} AS gain")
+
+    ratings = seats.limit(0).selectExpr("player_id", "0L AS games", "0L AS wins", "0D AS gain")
     for (week,) in sorted(matches.select("week").distinct().collect()):
-        changes = _weekly_changes(matches.where(f"week = {week}"), ratings)
-        totals = exprs("sum(games) AS games", "sum(wins) AS wins", "sum(gain) AS gain")
-        ratings = materialize(ratings.union(changes).groupBy("player_id").agg(*totals), "ratings")
+        rated = hot_players.join(seats.where(f"week = {week}"), ratings, "left")
+        results = rated.selectExpr("player_id", "1L", "bigint(sign > 0)", "0D", surprise)
+        ledger = ratings.selectExpr("*", "double(NULL) AS surprise").union(results)
+        ratings = materialize(ledger.groupBy("player_id").agg(*totals), "ratings")
     return ratings.selectExpr("player_id", "games", "wins", f"{START_RATING} + gain AS rating")
-
-
-def _weekly_changes(matches: DataFrame, ratings: DataFrame) -> DataFrame:
-    winners_lead = f"sum(sign * coalesce(gain, 0)) OVER (PARTITION BY match_id) / {TEAM_SIZE}"
-    return (
-        matches.selectExpr("match_id", "posexplode(concat(winners, losers)) AS (place, player_id)")
-        .selectExpr("match_id", "player_id", f"if(place < {TEAM_SIZE}, 1, -1) AS sign")
-        .join(ratings.select("player_id", "gain"), "player_id", "left")
-        .selectExpr("player_id", "sign", f"1 / (1 + pow(10, {winners_lead} / {RATING_SCALE})) AS surprise")
-        .groupBy("player_id")
-        .agg(
-            F.count("*").alias("games"),
-            F.expr("count_if(sign > 0) AS wins"),
-            F.expr(f"{RATING_SCALE} * sum(sign * surprise) / (count(*) + {DAMPING_GAMES}) AS gain"),
-        )
-    )

@@ -7,7 +7,8 @@ counter that is missing simply gives no evidence.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pickwise.operators.relational import broadcast_if_small, exprs, share_of_total
+from pickwise.operators.joins import join_lookup
+from pickwise.operators.relational import exprs, share_of_total
 from pickwise.rules import COUNTERS
 
 # Counters are compared per match of this many seconds, on a log scale, where they are close to normal.
@@ -41,10 +42,10 @@ def predict(model: DataFrame, picks: DataFrame) -> DataFrame:
         f"coalesce(r.{name}_height - pow({name}_pace - r.{name}_mean, 2) / (2 * r.{name}_variance), 0)"
         for name in COUNTERS
     ]
-    likeliest = f"array_min(transform(roles, r -> struct(-({' + '.join([prior, *evidence])}), r.role AS role)))"
+    log_chance = " + ".join([prior, *evidence])
+    likeliest = f"array_min(transform(roles, r -> struct(-({log_chance}), r.role AS role)))"
     return (
-        _with_paces(picks)
-        .join(broadcast_if_small(habits), "champion", "left")
+        join_lookup(_with_paces(picks), habits, ["champion"], "left")
         .withColumn("roles", _role_distributions(model).selectExpr("collect_list(struct(*))").scalar())
         .selectExpr(*picks.columns, f"{likeliest}.role AS predicted_role")
     )

@@ -2,18 +2,28 @@
 
 from collections.abc import Mapping
 from dataclasses import dataclass, field
+from itertools import product
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pickwise.functions.numbers import unit_hash
-from pickwise.operators.evaluation import rescore, with_later_champions
+from pickwise.functions.scoring import weighted_sum
+from pickwise.operators.evaluation import with_adoptions
 from pickwise.operators.history import recent_slots, to_history
 from pickwise.operators.meta import to_meta
 from pickwise.operators.profiles import build_profiles
-from pickwise.operators.recommender import best_candidates, build_offers, rankable_candidates
-from pickwise.operators.relational import exprs
-from pickwise.rules import DEFAULT_WEIGHTS, FAVORITE_ROLES, HISTORY_LENGTH, MIN_GAMES, Weights
+from pickwise.operators.recommender import PROFILE_COLUMNS, build_offers, rankable_candidates, rescore
+from pickwise.operators.relational import contenders, every_combination, exprs
+from pickwise.rules import (
+    DEFAULT_WEIGHTS,
+    FAVORITE_ROLES,
+    HISTORY_LENGTH,
+    MIN_GAMES,
+    RECOMMENDATIONS,
+    SCORE_TERMS,
+    Weights,
+)
 from pickwise.sources.scratch import materialize
 
 _WEIGHTINGS = {
@@ -21,115 +31,108 @@ _WEIGHTINGS = {
     "style_first": Weights(similarity=1.6, win_rate=0.1, popularity=0.1, difficulty_fit=0.1),
     "popularity_first": Weights(similarity=0.2, win_rate=0.1, popularity=0.2, difficulty_fit=0.05),
 }
+_PROFILE = ("player_id", "history_length")
+_COMBINATION = ("history_length", "min_games", "role_count", "setting")
 
 
 @dataclass(frozen=True)
-class Grid:
-    """The values to try for each setting; every combination is evaluated."""
+class GridSearch:
+    """Evaluates every combination of the given values in one pass over the candidates.
+
+    All combinations face the same players: those who later picked a champion outside their longest history.
+    Half of them choose the winner, and the other half give a hit rate that the choice cannot flatter.
+    """
 
     history_lengths: tuple[int, ...] = (20, HISTORY_LENGTH)
     min_games: tuple[int, ...] = (25, MIN_GAMES)
     role_counts: tuple[int, ...] = (1, FAVORITE_ROLES)
     weightings: Mapping[str, Weights] = field(default_factory=_WEIGHTINGS.copy)
 
+    def profiles(
+        self, index: DataFrame, matches: DataFrame, champions: DataFrame, later_picks: DataFrame
+    ) -> DataFrame:
+        """The stored profiles of the evaluated players, one per history length."""
+        longest = to_history(recent_slots(index, matches, max(self.history_lengths)), "recency")
+        histories = longest.withColumn("history_length", F.explode(F.lit(list(self.history_lengths))))
+        histories = histories.where("recency <= history_length")
+        profiles = build_profiles(histories, champions, _PROFILE, max(self.role_counts))
+        new_to_all = "first(adopted) OVER (PARTITION BY player_id ORDER BY history_length DESC) AS adopted"
+        evaluated = (
+            with_adoptions(profiles, later_picks)
+            .selectExpr(*_PROFILE, *PROFILE_COLUMNS, new_to_all)
+            .where("size(adopted) > 0")
+            .withColumn("is_holdout", unit_hash("player_id") < 0.5)
+        )
+        return materialize(evaluated, "profiles")
 
-def tune(
-    index: DataFrame,
-    matches: DataFrame,
-    pick_counts: DataFrame,
-    champions: DataFrame,
-    later_picks: DataFrame,
-    grid: Grid | None = None,
-) -> DataFrame:
-    """One row per combination of settings, with its hit rate; the winner `is_best`.
+    def evaluate(self, profiles: DataFrame, pick_counts: DataFrame, champions: DataFrame) -> DataFrame:
+        """One row per combination, with its `hit_rate` and `holdout_hit_rate`; the winner `is_best`.
 
-    All combinations face the same players: those who later picked a champion outside their longest history.
-    Half of them choose the winner, and the other half give a `holdout_hit_rate` that the choice cannot
-    flatter. `pick_counts` is the stored output of `count_lines`.
-    """
-    grid = grid or Grid()
-    profiles = materialize(_profiles_by_length(index, matches, champions, later_picks, grid), "profiles")
-    offers = build_offers(to_meta(pick_counts, min(grid.min_games)), champions)
-    settings = ["history_length", "min_games", "role_count", "setting"]
-    hits = (
-        _choices(profiles.repartition("player_id"), offers, grid, settings)
-        .where("is_hit")
-        .select("player_id", "is_holdout", *settings)
-        .distinct()
-        .groupBy(*settings)
-        .agg(*exprs("count_if(NOT is_holdout) AS hits", "count_if(is_holdout) AS holdout_hits"))
-    )
-    evaluated = profiles.where(f"history_length = {max(grid.history_lengths)}")
-    players, holdout_players = evaluated.selectExpr("count_if(NOT is_holdout)", "count_if(is_holdout)").first()
-    results = (
-        _combinations(index, grid)
-        .join(hits, settings, "left")
-        .fillna(0)
-        .selectExpr("*", f"{players}L AS players", f"{holdout_players}L AS holdout_players")
-        .selectExpr(
-            "*",
-            "try_divide(hits, players) AS hit_rate",
-            "try_divide(holdout_hits, holdout_players) AS holdout_hit_rate",
+        `pick_counts` is the stored output of `count_lines`.
+        """
+        offers = build_offers(to_meta(pick_counts, min(self.min_games)), champions)
+        audience = profiles.where(f"history_length = {max(self.history_lengths)}").selectExpr(
+            "struct(count_if(NOT is_holdout) AS players, count_if(is_holdout) AS holdout_players)"
         )
-    )
-    results = materialize(results, "tuning")
-    standing = F.struct((-F.col("hits")).alias("misses"), *settings)
-    is_best = standing == results.select(F.min(standing)).scalar()
-    return results.withColumn("is_best", is_best).withColumnRenamed("setting", "weighting")
-
-
-def _each(values: tuple[int, ...], name: str) -> str:
-    return f"explode(array({', '.join(map(str, sorted(set(values))))})) AS {name}"
-
-
-def _combinations(any_frame: DataFrame, grid: Grid) -> DataFrame:
-    weightings = [
-        F.struct(F.lit(name).alias("setting"), *[F.lit(float(w)).alias(f"{t}_weight") for t, w in weights._asdict().items()])
-        for name, weights in grid.weightings.items()
-    ]
-    return (
-        any_frame.sparkSession.range(1)
-        .selectExpr(_each(grid.history_lengths, "history_length"))
-        .selectExpr("*", _each(grid.min_games, "min_games"))
-        .selectExpr("*", _each(grid.role_counts, "role_count"))
-        .select("*", F.inline(F.array(*weightings)))
-    )
-
-
-def _profiles_by_length(
-    index: DataFrame, matches: DataFrame, champions: DataFrame, later_picks: DataFrame, grid: Grid
-) -> DataFrame:
-    longest = to_history(recent_slots(index, matches, max(grid.history_lengths)), "recency")
-    histories = longest.selectExpr("*", _each(grid.history_lengths, "history_length"))
-    profiles = build_profiles(
-        histories.where("recency <= history_length"), champions, ["player_id", "history_length"], max(grid.role_counts)
-    )
-    longest_pool = "first(pool) OVER (PARTITION BY player_id ORDER BY history_length DESC)"
-    return (
-        with_later_champions(profiles, later_picks)
-        .selectExpr("*", f"array_except(later_champions, {longest_pool}) AS adopted")
-        .where("size(adopted) > 0")
-        .withColumn("is_holdout", unit_hash("player_id") < 0.5)
-        .drop("later_champions")
-    )
-
-
-def _choices(profiles: DataFrame, offers: DataFrame, grid: Grid, settings: list[str]) -> DataFrame:
-    """Each player's recommendations under every combination.
-
-    Thresholds and role counts only filter candidates. So the best of each role and band of support are
-    found first, and only those few are copied to the combinations that admit them.
-    """
-    band = " + ".join(f"int(games > {threshold})" for threshold in grid.min_games)
-    candidates = rankable_candidates(profiles, offers).selectExpr(
-        "*", f"{band} AS support_band", "array_contains(adopted, champion) AS is_hit"
-    )
-    shortlist = best_candidates(
-        rescore(candidates, grid.weightings), ["player_id", "history_length", "role_rank", "setting", "support_band"]
-    )
-    admitted = (
-        shortlist.selectExpr("*", _each(grid.min_games, "min_games"))
-        .selectExpr("*", _each(grid.role_counts, "role_count"))
-        .where("games > min_games AND role_rank <= role_count")
-    )
-    return best_candidates(admitted, ["player_id", *settings])
+        results = (
+            self._combinations(profiles)
+            .join(self._hits(profiles, offers), list(_COMBINATION), "left")
+            .fillna(0)
+            .withColumn("audience", audience.scalar())
+            .selectExpr(
+                "*",
+                "audience.*",
+                "try_divide(hits, audience.players) AS hit_rate",
+                "try_divide(holdout_hits, audience.holdout_players) AS holdout_hit_rate",
+            )
+        )
+        results = materialize(results.drop("audience"), "tuning")
+        standing = F.struct(-F.col("hits"), *_COMBINATION)
+        is_best = standing == results.select(F.min(standing)).scalar()
+        return results.withColumn("is_best", is_best).withColumnRenamed("setting", "weighting")
+
+    def _combinations(self, profiles: DataFrame) -> DataFrame:
+        weights = F.map_from_arrays(
+            F.lit(list(self.weightings)), F.lit([[*map(float, row)] for row in self.weightings.values()])
+        )[F.col("setting")]
+        return every_combination(
+            profiles.sparkSession,
+            history_length=self.history_lengths,
+            min_games=self.min_games,
+            role_count=self.role_counts,
+            setting=list(self.weightings),
+        ).withColumns({f"{term}_weight": weights[place] for place, term in enumerate(SCORE_TERMS)})
+
+    def _hits(self, profiles: DataFrame, offers: DataFrame) -> DataFrame:
+        """Per combination, the players who adopted one of its recommendations.
+
+        Thresholds and role counts only filter candidates, so one sort per weighting serves them all: a
+        candidate's rank is the number of admitted candidates up to it.
+        """
+        scores = {name: weighted_sum(weights) for name, weights in self.weightings.items()}
+        candidates = rankable_candidates(profiles, offers, keys=_PROFILE)
+        candidates = candidates.withColumn("is_hit", F.expr("array_contains(adopted, champion)"))
+        always_admitted = _admits(max(self.min_games), min(self.role_counts))
+        shortlist = contenders(
+            candidates, _PROFILE, scores.values(), RECOMMENDATIONS, "champion", among=always_admitted
+        )
+        by_score = f"OVER (PARTITION BY {', '.join(_PROFILE)}, setting ORDER BY score DESC, champion, role)"
+        ranks = ", ".join(
+            f"struct({games}, {roles}, count_if({_admits(games, roles)}) {by_score})"
+            for games, roles in product(self.min_games, self.role_counts)
+        )
+        return (
+            rescore(shortlist, scores)
+            .selectExpr("*", f"array({ranks}) AS ranks")
+            .where("is_hit")
+            .selectExpr("*", "inline(ranks) AS (min_games, role_count, rank)")
+            .where(f"{_admits('min_games', 'role_count')} AND rank <= {RECOMMENDATIONS}")
+            .select("player_id", "is_holdout", *_COMBINATION)
+            .distinct()
+            .groupBy(*_COMBINATION)
+            .agg(*exprs("count_if(NOT is_holdout) AS hits", "count_if(is_holdout) AS holdout_hits"))
+        )
+
+
+def _admits(min_games: int | str, role_count: int | str) -> str:
+    return f"games > {min_games} AND role_rank <= {role_count}"

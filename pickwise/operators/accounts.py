@@ -5,9 +5,11 @@ from pyspark.sql import functions as F
 
 from pickwise.functions.text import parse_handle
 from pickwise.functions.times import epoch_micros
+from pickwise.operators.joins import HotKeys
 from pickwise.operators.ordered import split_into_ranges
 from pickwise.operators.picks import first_seats
 from pickwise.operators.relational import exprs, first_per
+from pickwise.sources.scratch import materialize
 
 
 def handle_owners(accounts: DataFrame) -> DataFrame:
@@ -18,21 +20,20 @@ def handle_owners(accounts: DataFrame) -> DataFrame:
 
 
 def distinct_requests(lookups: DataFrame) -> DataFrame:
-    """One row per request."""
-    return first_per(lookups, ["request_id"])
+    """One row per request. Repeats of a request are exact copies."""
+    return lookups.distinct()
 
 
-def match_owners(requests: DataFrame, owners: DataFrame) -> DataFrame:
+def match_owners(requests: DataFrame, owners: DataFrame, hot_handles: HotKeys) -> DataFrame:
     """Replace each request's handle by its `name`, `tag`, owner and `status`.
 
-    The status is 'ok', 'bad_handle' or 'unknown_account'. Both sides are shuffled just for this join,
-    which is the shape in which Spark can split a celebrity's requests over several tasks.
+    The status is 'ok', 'bad_handle' or 'unknown_account'. A celebrity's requests are spread over many tasks.
     """
     status = """
         CASE WHEN halves IS NULL THEN 'bad_handle' WHEN player_id IS NULL THEN 'unknown_account' ELSE 'ok' END
     """
     return (
-        requests.join(owners, "handle", "left")
+        hot_handles.join(requests, owners, "left")
         .withColumn("halves", parse_handle(F.col("handle")))
         .selectExpr("*", "halves.name", "halves.tag", f"{status} AS status")
         .drop("handle", "halves")
@@ -41,7 +42,7 @@ def match_owners(requests: DataFrame, owners: DataFrame) -> DataFrame:
 
 def resolve_handles(lookups: DataFrame, accounts: DataFrame) -> DataFrame:
     """Every request once, with the player its handle points to. Handles must match exactly."""
-    return match_owners(distinct_requests(lookups), handle_owners(accounts))
+    return match_owners(distinct_requests(lookups), handle_owners(accounts), HotKeys(lookups, ["handle"]))
 
 
 def requested_players(resolved: DataFrame) -> DataFrame:
@@ -79,6 +80,7 @@ def name_periods(picks: DataFrame) -> DataFrame:
         .groupBy("player_id", "range_id", "run", "player_name")
         .agg(*exprs("min(match_ts) AS valid_from", "count(*) AS games"))
     )
+    runs = materialize(runs, "name-runs")
     periods = (
         runs.join(F.broadcast(_periods_before_range(runs)), ["player_id", "range_id"], "left")
         .groupBy("player_id", F.expr("int(run + coalesce(periods_before, 0)) AS period"), "player_name")
@@ -91,7 +93,7 @@ def name_periods(picks: DataFrame) -> DataFrame:
 
 
 def _periods_before_range(runs: DataFrame) -> DataFrame:
-    """Periods that ended before a range's first run, for players who began earlier: one row per cut at most."""
+    """Periods that ended before a range, for the player who began earlier: one row per cut at most."""
     ranges = runs.groupBy("player_id", "range_id").agg(
         *exprs("max(run) AS runs", "min_by(player_name, run) AS opens", "max_by(player_name, run) AS closes")
     )

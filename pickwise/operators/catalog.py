@@ -5,7 +5,8 @@ from pyspark.sql import functions as F
 
 from pickwise.functions.text import icon_url, join_labels, patch_of, splash_url
 from pickwise.operators.documents import typed_sql, with_document
-from pickwise.operators.relational import broadcast_if_small, exprs, first_per, with_predecessor
+from pickwise.operators.joins import join_lookup
+from pickwise.operators.relational import exprs, first_per, with_predecessor
 from pickwise.rules import ASSET_BASE_URL, ASSET_VERSION, DEFAULT_LANE, FEATURES
 from pickwise.sources.schemas import CATALOG_DOCUMENT, CATALOG_ENTRY
 
@@ -41,7 +42,7 @@ def latest_document(docs: DataFrame, versions: DataFrame) -> DataFrame:
 def assign_lanes(rows: DataFrame, lane_rules: DataFrame) -> DataFrame:
     """Add the `lane` of the first list that names the row's champion, or the default lane."""
     lanes = lane_rules.groupBy("champion").agg(F.min_by("lane", "priority").alias("lane"))
-    return rows.join(broadcast_if_small(lanes), "champion", "left").fillna({"lane": DEFAULT_LANE})
+    return join_lookup(rows, lanes, ["champion"], "left").fillna({"lane": DEFAULT_LANE})
 
 
 def build_catalog(docs: DataFrame, lane_rules: DataFrame) -> DataFrame:

@@ -6,17 +6,17 @@ All functions take `pools`: one row per player with the sorted list `pool`, no l
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pickwise.operators.relational import broadcast_if_small, exprs, member_pairs, top_per
+from pickwise.functions.scoring import for_ranking
+from pickwise.operators.joins import join_lookup
+from pickwise.operators.relational import exprs, member_pairs, spread, top_per
 from pickwise.rules import RECOMMENDATIONS
 from pickwise.sources.scratch import materialize
 
 NEIGHBORS = 10
-# Sums of doubles depend on their order in the last bits, so ranks compare this many decimals.
-RANKING_DECIMALS = 9
 
 
 def audience_overlaps(pools: DataFrame) -> DataFrame:
-    """The stored number of `players` who hold both champions, `first <= second`; equal ones give audiences."""
+    """The stored number of `players` who hold both champions `first <= second`, or the one if equal."""
     overlaps = member_pairs(pools.select("pool"), "pool").groupBy("first", "second")
     return materialize(overlaps.agg(F.count("*").alias("players")), "audience-overlaps")
 
@@ -31,7 +31,7 @@ def champion_neighbors(pools: DataFrame, count: int = NEIGHBORS) -> DataFrame:
         .join(audiences.toDF("neighbor", "neighbor_audience"), "neighbor")
         .selectExpr("*", "players / sqrt(double(audience) * neighbor_audience) AS similarity")
     )
-    order = [F.round("similarity", RANKING_DECIMALS).desc(), "neighbor"]
+    order = [F.expr(for_ranking("similarity")).desc(), "neighbor"]
     return top_per(similarities, ["champion"], order, count).selectExpr(
         "champion", "rank", "neighbor", "players AS shared_players", "similarity"
     )
@@ -39,14 +39,14 @@ def champion_neighbors(pools: DataFrame, count: int = NEIGHBORS) -> DataFrame:
 
 def recommend_by_coplay(pools: DataFrame, neighbors: DataFrame, count: int = RECOMMENDATIONS) -> DataFrame:
     """The unplayed champions that receive the most similarity from each player's pool."""
+    played = spread(pools, ["player_id"]).selectExpr("player_id", "pool", "explode(pool) AS champion")
     scores = (
-        pools.selectExpr("player_id", "pool", "explode(pool) AS champion")
-        .join(broadcast_if_small(neighbors), "champion")
+        join_lookup(played, neighbors, ["champion"])
         .where("NOT array_contains(pool, neighbor)")
         .groupBy("player_id", "neighbor")
         .agg(*exprs("sum(similarity) AS score", "int(count(*)) AS sources"))
     )
-    order = [F.round("score", RANKING_DECIMALS).desc(), "neighbor"]
+    order = [F.expr(for_ranking("score")).desc(), "neighbor"]
     return top_per(scores, ["player_id"], order, count).selectExpr(
         "player_id", "rank", "neighbor AS champion", "score", "sources"
     )
@@ -66,9 +66,8 @@ def pool_rules(pools: DataFrame, min_players: int = 5, min_percent: int = 1) ->
     rules = _in_both_directions(small_sets, "if_first", "then_champion").selectExpr(
         "if_first", "if_first AS if_second", "then_champion", "players"
     )
-    rules = rules.union(
-        triples.selectExpr("stack(3, first, second, third, first, third, second, second, third, first)", "players")
-    )
+    each_member_last = "stack(3, first, second, third, first, third, second, second, third, first)"
+    rules = rules.union(triples.selectExpr(each_member_last, "players"))
     audiences = small_sets.where("first = second").select("first", "players")
     return (
         rules.join(small_sets.toDF("if_first", "if_second", "if_players"), ["if_first", "if_second"])
@@ -92,14 +91,15 @@ def _in_both_directions(overlaps: DataFrame, left: str, right: str) -> DataFrame
 def _count_triples(pools: DataFrame, frequent_pairs: DataFrame) -> DataFrame:
     """Count only the triples whose three pairs are all frequent, since no other triple can be."""
     partners = frequent_pairs.groupBy("first").agg(F.collect_list("second"))
-    partners = broadcast_if_small(partners)
+
+    def choose(sets: DataFrame, member: str) -> DataFrame:
+        chosen = sets.selectExpr("*", f"explode_outer(pool) AS {member}")
+        joined = join_lookup(chosen, partners.toDF(member, "partners"), [member])
+        return joined.withColumn("pool", F.array_intersect("partners", "pool")).drop("partners")
+
     return (
-        pools.selectExpr("pool", "explode(pool) AS first")
-        .join(partners.toDF("first", "first_partners"), "first")
-        .selectExpr("first", "array_intersect(first_partners, pool) AS rest")
-        .selectExpr("first", "rest", "explode_outer(rest) AS second")
-        .join(partners.toDF("second", "second_partners"), "second")
-        .selectExpr("first", "second", "explode(array_intersect(second_partners, rest)) AS third")
+        choose(choose(pools, "first"), "second")
+        .selectExpr("first", "second", "explode(pool) AS third")
         .groupBy("first", "second", "third")
         .agg(F.count("*").alias("players"))
     )

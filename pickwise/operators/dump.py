@@ -11,6 +11,7 @@ from pickwise.operators.documents import with_document
 from pickwise.operators.picks import explode_picks
 from pickwise.operators.relational import exprs, first_per
 from pickwise.sources.schemas import PICK_COLUMNS, dump_line_schema
+from pickwise.sources.scratch import materialize
 
 LATE_AFTER_SECONDS = 86_400
 
@@ -66,6 +67,11 @@ def without_accepted_text(parsed: DataFrame) -> DataFrame:
     return parsed.withColumn("line", F.expr("if(reason IS NULL, NULL, line)"))
 
 
+def store_parsed_lines(lines: DataFrame, columns: Collection[str] = PICK_COLUMNS) -> DataFrame:
+    """Parse the lines once into a scratch table, for a job that goes over them several times."""
+    return materialize(without_accepted_text(parse_lines(lines, columns)), "parsed-lines")
+
+
 def latest_copies(parsed: DataFrame) -> DataFrame:
     """The accepted line of each match that landed last."""
     return first_per(accepted_lines(parsed), ["match_id"], [F.desc("landed_at"), F.desc("line_id")])
@@ -82,8 +88,8 @@ def collector_health(parsed: DataFrame, late_after_seconds: float = LATE_AFTER_S
     accepted = F.col("reason").isNull()
     # Copies collapse to one row per match and collector before the collectors of a match are compared.
     deliveries = (
-        parsed.withColumns({"match_id": F.when(accepted, F.col("match_id")), "delay": F.when(accepted, delay)})
-        .groupBy("match_id", "collector")
+        parsed.withColumn("delay", F.when(accepted, delay))
+        .groupBy(F.when(accepted, F.col("match_id")).alias("match_id"), "collector")
         .agg(
             *exprs(
                 "count(*) AS lines",

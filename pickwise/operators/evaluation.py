@@ -1,28 +1,16 @@
 """How the recommender behaves: what drives it, whom it favors, and whether players follow it."""
 
-from collections.abc import Mapping
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pickwise.functions.scoring import weighted_score
-from pickwise.operators.coplay import RANKING_DECIMALS
-from pickwise.operators.history import IS_USABLE, all_slots
-from pickwise.operators.ordered import running_total
-from pickwise.operators.profiles import build_profiles
-from pickwise.operators.recommender import best_candidates, rankable_candidates
-from pickwise.operators.relational import exprs, share_of_total
-from pickwise.rules import DEFAULT_WEIGHTS, HISTORY_LENGTH, PERFORMANCE, RECOMMENDATIONS, SCORE_TERMS, Weights
+from pickwise.functions.scoring import for_ranking, weighted_sum
+from pickwise.operators.recommender import best_by_setting, rankable_candidates
+from pickwise.operators.relational import every_combination, exprs, share_of_total
+from pickwise.rules import DEFAULT_WEIGHTS, RECOMMENDATIONS, SCORE_TERMS, Weights
 from pickwise.sources.scratch import materialize
 
-
-def rescore(candidates: DataFrame, settings: Mapping[str, Weights]) -> DataFrame:
-    """Each candidate once per named `setting` of the weights, with its `score` under that setting."""
-    scores = [
-        F.struct(F.lit(name).alias("setting"), weighted_score(weights).alias("score"))
-        for name, weights in settings.items()
-    ]
-    return candidates.drop("score").select("*", F.inline(F.array(*scores)))
+# The rankings that a backtest compares, and the column that each goes by.
+_METHODS = {"hybrid": "score", "popular": "games"}
 
 
 def weight_sensitivity(
@@ -30,11 +18,11 @@ def weight_sensitivity(
 ) -> DataFrame:
     """How the choices change when each term of the score is switched off in turn; one row per setting."""
     settings = {"default": weights} | {f"no_{term}": weights._replace(**{term: 0}) for term in SCORE_TERMS}
-    rounded = F.floor(F.col("score") * 10.0**RANKING_DECIMALS + 0.5)
-    chosen = best_candidates(rescore(candidates, settings), ["player_id", "setting"], count, rounded)
+    scores = {name: for_ranking(weighted_sum(setting)) for name, setting in settings.items()}
     default_rank = "min(if(setting = 'default', rank, NULL)) OVER (PARTITION BY player_id, champion, role)"
     tallies = (
-        chosen.selectExpr("*", f"{default_rank} AS default_rank")
+        best_by_setting(candidates, scores, count)
+        .selectExpr("*", f"{default_rank} AS default_rank")
         .groupBy("setting")
         .agg(
             *exprs(
@@ -46,117 +34,62 @@ def weight_sensitivity(
             )
         )
     )
-    names = candidates.sparkSession.range(1).select(F.explode(F.lit(list(settings))).alias("setting"))
+    names = every_combination(candidates.sparkSession, setting=list(settings))
     return names.join(tallies, "setting", "left").fillna(0)
 
 
-def recommendation_exposure(recommendations: DataFrame, history: DataFrame, champions: DataFrame) -> DataFrame:
+def recommendation_exposure(
+    recommendations: DataFrame, profiles: DataFrame, champions: DataFrame
+) -> DataFrame:
     """Each catalog champion's share of all recommendations, beside its share of all recent play."""
     offered = recommendations.groupBy("champion").agg(
-        *exprs("count(*) AS slots", "count(DISTINCT player_id) AS players", "count_if(rank = 1) AS first_places")
+        F.count("*").alias("slots"),
+        F.count_distinct("player_id").alias("players"),
+        F.expr("count_if(rank = 1) AS first_places"),
     )
-    played = history.groupBy("champion").agg(F.count("*").alias("games"))
+    played = profiles.selectExpr("explode(played) AS champion").groupBy("champion").count()
     counts = materialize(offered.join(played, "champion", "full"), "exposure")
     return (
         champions.select("champion")
         .join(counts, "champion", "left")
         .fillna(0)
         .select(
-            "champion",
-            "slots",
-            "players",
-            "first_places",
+            *offered.columns,
             share_of_total(counts, "slots").alias("slot_share"),
-            share_of_total(counts, "games").alias("play_share"),
+            share_of_total(counts, "count").alias("play_share"),
         )
     )
 
 
-def with_later_champions(profiles: DataFrame, later_picks: DataFrame) -> DataFrame:
-    """Add `later_champions`: everything the player picked afterwards, or null if they did not play."""
-    later = later_picks.groupBy("player_id").agg(F.collect_set("champion").alias("later_champions"))
-    return profiles.join(later.hint("merge"), "player_id", "left")
-
-
 def with_adoptions(profiles: DataFrame, later_picks: DataFrame) -> DataFrame:
-    """The profiles whose player later picked something outside their pool, with those champions as `adopted`."""
-    adopted = F.array_except("later_champions", "pool")
-    return with_later_champions(profiles, later_picks).withColumn("adopted", adopted).where("size(adopted) > 0")
-
-
-def backtest(
-    profiles: DataFrame, offers: DataFrame, later_picks: DataFrame, count: int = RECOMMENDATIONS
-) -> DataFrame:
-    """Hit rate and mean reciprocal rank of the top k, for the score and for ranking by popularity alone."""
-    methods = {"hybrid": "score", "popular": "double(games)"}
-    stacked = ", ".join(f"'{method}', {merit}" for method, merit in methods.items())
-    candidates = rankable_candidates(with_adoptions(profiles, later_picks), offers).selectExpr(
-        "*", "array_contains(adopted, champion) AS is_hit"
-    )
-    candidates = candidates.selectExpr("*", f"stack({len(methods)}, {stacked}) AS (method, merit)")
-    first_hits = (
-        best_candidates(candidates, ["player_id", "method"], count, "merit")
-        .groupBy("player_id", "method")
-        .agg(F.expr("min(if(is_hit, rank, NULL)) AS first_hit"))
-    )
-    # One global aggregation gives every method and k a row, even without a single player.
-    tallies = ", ".join(
-        f"struct('{method}' AS method, {k} AS k, count_if(method = '{method}') AS players,"
-        f" count_if(method = '{method}' AND first_hit <= {k}) AS hits,"
-        f" sum(if(method = '{method}' AND first_hit <= {k}, 1 / first_hit, 0)) AS reciprocal_ranks)"
-        for method in methods
-        for k in range(1, count + 1)
-    )
-    return (
-        first_hits.selectExpr(f"array({tallies}) AS tallies")
-        .selectExpr("inline(tallies)")
-        .selectExpr("*", "try_divide(hits, players) AS hit_rate", "try_divide(reciprocal_ranks, players) AS mrr")
-        .drop("reciprocal_ranks")
-    )
+    """Add `adopted`: the champions outside the pool that the player picked afterwards, possibly none."""
+    later = later_picks.groupBy("player_id").agg(F.collect_set("champion").alias("adopted"))
+    # Size estimates ignore that a document explodes into many picks, and could choose a broadcast.
+    followed = profiles.join(later.hint("merge"), "player_id", "left")
+    return followed.withColumn("adopted", F.expr("array_except(coalesce(adopted, array()), pool)"))
 
 
-def replay_requests(
-    resolved: DataFrame,
-    index: DataFrame,
-    matches: DataFrame,
-    champions: DataFrame,
-    offers: DataFrame,
-    length: int = HISTORY_LENGTH,
-) -> DataFrame:
-    """The recommendations each request would have got from the matches its player had played until then.
-
-    Requests that follow the same match see the same history, so each such moment is answered only once.
-    """
-    requests = resolved.where("status = 'ok'").selectExpr("player_id", "requested_at AS at", "request_id")
-    slots = all_slots(index.join(requests.select("player_id").distinct(), "player_id", "left_semi"), matches)
-    played = ["champion", "role", "int(win) AS win", *PERFORMANCE, f"{IS_USABLE} AS is_usable"]
-    timeline = slots.selectExpr("player_id", "match_ts AS at", "match_id", *played).unionByName(
-        requests, allowMissingColumns=True
-    )
-    # A request has no match id, so it sorts before a match that starts at the same instant.
-    timeline = timeline.withColumn("is_match", F.expr("int(match_id IS NOT NULL)"))
-    timeline = materialize(running_total(timeline, ["player_id"], ["at", "match_id"], "is_match"), "timeline")
-    asked = timeline.where("is_match = 0").selectExpr("request_id", "player_id", "running_total AS moment")
-    histories = _histories_at(asked.select("player_id", "moment").distinct(), timeline.where("is_usable"), length)
-    keys = ["player_id", "block", "moment"]
-    profiles = build_profiles(histories, champions, keys).selectExpr("*", "int(games) AS history_games")
-    answers = best_candidates(rankable_candidates(profiles, offers), keys)
-    return asked.join(answers, ["player_id", "moment"]).select(
-        "request_id", "rank", "player_id", "history_games", "champion", "role", "score"
-    )
-
-
-def _histories_at(moments: DataFrame, numbered: DataFrame, length: int) -> DataFrame:
-    """For each moment, the player's rows numbered from `moment - length + 1` to `moment`.
+def backtest(profiles: DataFrame, offers: DataFrame, count: int = RECOMMENDATIONS) -> DataFrame:
+    """Hit rate and mean reciprocal rank of the top k, for the score and for ranking by popularity alone.
 
-    A row is offered to its own block of `length` numbers and to the next, so no join key holds more than
-    `length` moments and twice as many rows, however many matches the player has.
+    `profiles` come from `with_adoptions`. Players count if they have both a candidate and an adoption.
     """
-    offered = numbered.withColumnRenamed("running_total", "number").selectExpr(
-        "*", f"explode(array(number DIV {length}, number DIV {length} + 1)) AS block"
-    )
-    return (
-        moments.selectExpr("*", f"moment DIV {length} AS block")
-        .join(offered.hint("merge"), ["player_id", "block"])
-        .where(f"number BETWEEN moment - {length - 1} AND moment")
+    candidates = rankable_candidates(profiles.where("size(adopted) > 0"), offers)
+    judged = candidates.withColumn("is_hit", F.expr("array_contains(adopted, champion)"))
+    results = (
+        best_by_setting(judged, _METHODS, count)
+        .groupBy("player_id", "setting")
+        .agg(F.expr("min(if(is_hit, rank, NULL)) AS first_hit"))
+        .selectExpr("setting AS method", "first_hit", f"explode(sequence(1, {count})) AS k")
+        .groupBy("method", "k")
+        .agg(
+            *exprs(
+                "count(*) AS players",
+                "count_if(first_hit <= k) AS hits",
+                "count_if(first_hit <= k) / count(*) AS hit_rate",
+                "avg(if(first_hit <= k, 1 / first_hit, 0)) AS mrr",
+            )
+        )
     )
+    rows = every_combination(profiles.sparkSession, method=list(_METHODS), k=range(1, count + 1))
+    return rows.join(results, ["method", "k"], "left").fillna(0, ["players", "hits"])

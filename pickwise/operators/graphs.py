@@ -5,6 +5,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from pickwise.operators.joins import is_small, join_lookup
 from pickwise.operators.relational import exprs
 from pickwise.rules import BOT
 from pickwise.sources.scratch import materialize
@@ -41,7 +42,7 @@ def _follow_merges(later: DataFrame, earlier: DataFrame) -> DataFrame:
 
 
 def teammate_links(picks: DataFrame, min_shared: int = 5, one_in: int = 5) -> DataFrame:
-    """Human players `a < b` who were teammates in `min_shared` matches, and one in `one_in` of each one's own.
+    """Humans `a < b` who were teammates in `min_shared` matches, and in one in `one_in` of each one's own.
 
     Teammates are paired inside one match document, so a busy player adds rows but never a larger group.
     """
@@ -67,34 +68,38 @@ def teammate_links(picks: DataFrame, min_shared: int = 5, one_in: int = 5) -> Da
 
 
 def premade_groups(links: DataFrame) -> DataFrame:
-    """Each linked player's group, named after its smallest player id, with its size and their own `links`."""
+    """Each linked player's group, named after its smallest id, with its size and their own `links`."""
     links = materialize(links, "links")
     members = materialize(connected_components(links).toDF("player_id", "component"), "members")
     groups = members.groupBy("component").agg(*exprs("min(player_id) AS group_id", "count(*) AS group_size"))
     degrees = links.selectExpr("explode(array(a, b)) AS player_id").groupBy("player_id").count()
-    return (
-        members.join(degrees, "player_id")
-        .join(materialize(groups, "groups"), "component")
-        .selectExpr("player_id", "group_id", "group_size", "int(count) AS links")
-    )
+    grouped = join_lookup(members.join(degrees, "player_id"), groups, ["component"])
+    return grouped.selectExpr("player_id", "group_id", "group_size", "int(count) AS links")
 
 
 def crawl_distance(index: DataFrame, requests: DataFrame) -> DataFrame:
     """For each human player, the `hops` through shared matches from the one with the most `requests`.
 
-    The search alternates between players and matches, so it never lists the pairs within a match. Listings
-    are dropped once they are used, which makes the long tail of a search cheap. Unreachable players get null.
+    The search alternates between players and matches, so it never lists the pairs within a match.
+    Unreachable players get null.
     """
-    listings = index.where(f"player_id <> '{BOT}'").select("player_id", "match_id")
-    players = materialize(listings.select("player_id").distinct(), "players")
+    humans = index.where(f"player_id <> '{BOT}'").select("player_id", "match_id")
+    listings = materialize(humans.distinct(), "listings")
+    players = listings.select("player_id").distinct()
     start = requests.join(players, "player_id").orderBy(F.desc("requests"), "player_id").limit(1)
-    frontier = materialize(start.select("player_id"), "frontier")
-    reached = [frontier.withColumn("hops", F.lit(0))]
-    while not frontier.isEmpty():
-        fetched = listings.join(frontier, "player_id", "left_semi").selectExpr("match_id", "true AS is_fetched")
-        others = listings.join(frontier, "player_id", "left_anti").join(fetched.distinct(), "match_id", "left")
-        others = materialize(others, "listings")
-        frontier = materialize(others.where("is_fetched").select("player_id").distinct(), "frontier")
-        listings = others.where("is_fetched IS NULL").drop("is_fetched")
-        reached.append(frontier.withColumn("hops", F.lit(len(reached))))
+    levels = [materialize(start.select("player_id"), "level")]
+    while not levels[-1].isEmpty():
+        fetched = materialize(_follow(listings, levels[-1], "match_id"), "fetched")
+        # A level's neighbors lie in it, in the one before it, or in the next.
+        known = reduce(DataFrame.union, levels[-2:])
+        met = _follow(listings, fetched, "player_id")
+        levels.append(materialize(met.join(known, "player_id", "left_anti"), "level"))
+        if not is_small(fetched):
+            # Dropping the bulk of the listings once it is used makes the long tail of the search cheap.
+            listings = materialize(join_lookup(listings, fetched, ["match_id"], "left_anti"), "listings")
+    reached = [level.withColumn("hops", F.lit(hops)) for hops, level in enumerate(levels)]
     return players.join(reduce(DataFrame.union, reached), "player_id", "left")
+
+
+def _follow(listings: DataFrame, sources: DataFrame, target: str) -> DataFrame:
+    return join_lookup(listings, sources, sources.columns, "left_semi").select(target).distinct()

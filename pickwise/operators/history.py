@@ -6,13 +6,14 @@ letting an older one in.
 
 The match list and the picks meet on (player, match), where no key is hot. Only then are rows grouped by
 player, under a limit that also applies before the shuffle. The result stays partitioned by player, so
-profiles and recommendations need no further shuffle.
+profiles need no further shuffle.
 """
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pickwise.functions.numbers import kda, round_exact
+from pickwise.operators.joins import HotKeys, is_small
 from pickwise.operators.picks import explode_participants, first_seats, unpack_participants
 from pickwise.operators.relational import top_per
 from pickwise.rules import COUNTERS, HISTORY_LENGTH
@@ -49,16 +50,26 @@ def checked_picks(matches: DataFrame) -> DataFrame:
     return first_seats(unpack_participants(participants))
 
 
-def all_slots(index: DataFrame, matches: DataFrame) -> DataFrame:
-    """Every listed match with the player's checked pick; `seat` is null if there is none."""
+def all_slots(index: DataFrame, matches: DataFrame, wanted: DataFrame | None = None) -> DataFrame:
+    """Every listed match with the player's checked pick; `seat` is null if there is none.
+
+    If `wanted` names few enough players to broadcast, everyone else is left out before the shuffle.
+    """
+    picks = checked_picks(matches.drop("match_ts"))
+    if wanted is not None and is_small(wanted):
+        players = F.broadcast(wanted.select("player_id"))
+        index, picks = (rows.join(players, "player_id", "left_semi") for rows in (index, picks))
     # Size estimates ignore that a document explodes into many picks, and could choose a broadcast.
-    picks = checked_picks(matches.drop("match_ts")).hint("merge")
-    return listed_matches(index).join(picks, ["player_id", "match_id"], "left")
+    return listed_matches(index).join(picks.hint("merge"), ["player_id", "match_id"], "left")
 
 
-def recent_slots(index: DataFrame, matches: DataFrame, length: int = HISTORY_LENGTH) -> DataFrame:
-    """Each player's `length` newest slots."""
-    return newest(all_slots(index, matches), length)
+def recent_slots(
+    index: DataFrame, matches: DataFrame, length: int = HISTORY_LENGTH, players: DataFrame | None = None
+) -> DataFrame:
+    """The `length` newest slots of everyone, or of the given distinct `players`."""
+    slots = newest(all_slots(index, matches, players), length)
+    # After the limit no player is hot, so this join is safe however many players there are.
+    return slots if players is None else slots.join(players.select("player_id"), "player_id")
 
 
 def to_history(slots: DataFrame, *extra_columns: str) -> DataFrame:
@@ -100,20 +111,21 @@ def history_from_matches(matches: DataFrame, length: int = HISTORY_LENGTH) -> Da
 
 
 def skipped_matches(slots: DataFrame, matches: DataFrame) -> DataFrame:
-    """The recent slots that give no history row, each with the first reason that applies."""
+    """The slots that give no history row, each with the first reason that applies. Pass stored slots."""
+    skipped = slots.where(f"NOT ({IS_USABLE})").select("player_id", "match_id", "recency", "null_field")
     documents = matches.groupBy("match_id").agg(
-        F.expr("bool_or((size(info.participants.puuid) > 0) IS TRUE) AS has_participants")
+        F.expr("bool_or((size(info.participants.win) > 0) IS TRUE) AS has_participants")
     )
     reason = """
         CASE
             WHEN has_participants IS NULL THEN 'no_document'
             WHEN NOT has_participants THEN 'no_participants'
-            WHEN seat IS NULL THEN 'player_absent'
+            WHEN null_field IS NULL THEN 'player_absent'
             ELSE 'null_field'
         END
     """
     return (
-        slots.where(f"NOT ({IS_USABLE})")
-        .join(documents, "match_id", "left")
+        HotKeys(skipped, ["match_id"])
+        .join(skipped, documents, "left")
         .selectExpr("player_id", "match_id", "recency", f"{reason} AS reason", "null_field AS field")
     )

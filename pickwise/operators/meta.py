@@ -7,7 +7,6 @@ from pickwise.functions.numbers import wilson_lower_bound
 from pickwise.operators import dump
 from pickwise.operators.relational import exprs, share_within, with_predecessor
 from pickwise.rules import MIN_GAMES, ROLES
-from pickwise.sources.scratch import materialize
 
 META_COLUMNS = ("champion", "individual_role", "win")
 
@@ -21,9 +20,9 @@ def count_picks(picks: DataFrame, *keys: str) -> DataFrame:
     )
 
 
-def count_lines(lines: DataFrame) -> DataFrame:
-    """`games` and `wins` per champion and role over raw dump lines. Works on a stream as well."""
-    return count_picks(dump.dump_picks(dump.parse_lines(lines, META_COLUMNS)), "champion", "role")
+def count_lines(lines: DataFrame, *keys: str) -> DataFrame:
+    """`games` and `wins` per champion, role and any further columns of raw dump lines, stored or streamed."""
+    return count_picks(dump.dump_picks(dump.parse_lines(lines, META_COLUMNS)), *keys, "champion", "role")
 
 
 def add_counts(counts: DataFrame) -> DataFrame:
@@ -45,8 +44,7 @@ def build_meta(lines: DataFrame, min_games: int = MIN_GAMES) -> DataFrame:
 
 def deduplicated_meta(lines: DataFrame, min_games: int = MIN_GAMES) -> DataFrame:
     """The meta of each accepted match's latest copy, beside the `raw_games` that all lines add up to."""
-    parsed = dump.parse_lines(lines, META_COLUMNS).select("line_id", "landed_at", "match_id", "info", "reason")
-    parsed = materialize(parsed, "parsed-lines")
+    parsed = dump.store_parsed_lines(lines, META_COLUMNS)
     kept = to_meta(count_picks(dump.dump_picks(dump.latest_copies(parsed)), "champion", "role"), min_games)
     raw = count_picks(dump.dump_picks(parsed), "champion", "role")
     return (

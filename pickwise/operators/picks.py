@@ -7,8 +7,9 @@ from pickwise.functions.text import patch_of
 from pickwise.operators.relational import first_per
 from pickwise.sources.schemas import GAME_FIELDS, PARTICIPANT_FIELDS
 
-# SQL for the number of picks in a match document.
+# SQL for the number of picks in a match document, and for the number of those that won.
 PICK_COUNT = "coalesce(array_size(array_compact(info.participants)), 0)"
+WINNER_COUNT = "coalesce(array_size(filter(info.participants.win, win -> win)), 0)"
 
 
 def distinct_matches(matches: DataFrame) -> DataFrame:
@@ -33,9 +34,8 @@ def explode_participants(matches: DataFrame) -> DataFrame:
 def unpack_participants(participants: DataFrame) -> DataFrame:
     """Replace `participant` by one column per field that was read. An empty role becomes null."""
     present = participants.schema["participant"].dataType.names
-    values = {
-        name: f"participant.{field.name}" for name, field in PARTICIPANT_FIELDS.items() if field.name in present
-    }
+    fields = {name: field.name for name, field in PARTICIPANT_FIELDS.items()}
+    values = {name: f"participant.{field}" for name, field in fields.items() if field in present}
     if "role" in values:
         values["role"] = f"nullif({values['role']}, '')"
     columns = [f"{value} AS {name}" for name, value in values.items()]

@@ -1,10 +1,11 @@
 """The player base: segments, standing among peers, and how players change over time."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pickwise.functions.scoring import distance
 from pickwise.operators.history import recent_slots, to_history
+from pickwise.operators.joins import join_lookup
 from pickwise.operators.ordered import in_overlapping_blocks, running_total, with_position
 from pickwise.operators.picks import first_seats
 from pickwise.operators.profiles import build_profiles, summarize, with_features, with_labels
@@ -36,24 +37,21 @@ def player_percentiles(history: DataFrame) -> DataFrame:
 
     A role holds a large part of all players, so ranks come from a running total over the distinct means.
     """
-    scores = {
-        stat: f"struct(roles[0] AS main_role, '{stat}' AS stat, {stat} AS mean) AS {stat}" for stat in PERFORMANCE
-    }
-    players = materialize(summarize(history).selectExpr("player_id", *scores.values()), "means")
-    ties = players.select(F.explode(F.array(*scores)).alias("score")).groupBy("score").count()
-    beaten = running_total(ties.select("*", "score.*"), ["main_role", "stat"], ["mean"], "count")
-    beaten = materialize(beaten.selectExpr("score", "count", "running_total - count AS beaten"), "standings")
-    peers = beaten.groupBy("score.main_role", "score.stat").agg(F.sum("count").alias("peers"))
-    standings = beaten.join(peers, F.expr("score.main_role <=> main_role AND score.stat = stat")).selectExpr(
-        "score", "struct(peers, beaten / greatest(peers - 1, 1) AS pct)"
+    stacked = ", ".join(f"'{stat}', {stat}" for stat in PERFORMANCE)
+    # Within a struct, a null role joins like any other.
+    means = summarize(history).selectExpr("player_id", "struct(roles[0] AS role) AS league", *PERFORMANCE)
+    players = materialize(means, "means")
+    scores = players.selectExpr("player_id", "league", f"stack(3, {stacked}) AS (stat, mean)")
+    score = ["league", "stat", "mean"]
+    standings = (
+        running_total(scores.groupBy(*score).count(), ["league", "stat"], ["mean"], "count")
+        .join(players.groupBy("league").agg(F.count("*").alias("peers")), "league")
+        .selectExpr(*score, "peers", "(running_total - count) / greatest(peers - 1, 1) AS pct")
     )
-    for stat in PERFORMANCE:
-        players = players.join(standings.toDF(stat, f"{stat}_standing"), stat)
-    return players.selectExpr(
-        "player_id",
-        "kills.main_role",
-        "kills_standing.peers",
-        *[f"{stat}_standing.pct AS {stat}_pct" for stat in PERFORMANCE],
+    return (
+        join_lookup(scores, materialize(standings, "standings"), score)
+        .groupBy("player_id", F.col("league.role").alias("main_role"), "peers")
+        .agg(*exprs(*[f"max(if(stat = '{stat}', pct, NULL)) AS {stat}_pct" for stat in PERFORMANCE]))
     )
 
 
@@ -63,7 +61,7 @@ def profile_drift(
     """How each player's latest `length` matches differ from the `length` before them."""
     history = to_history(recent_slots(index, matches, 2 * length), f"recency <= {length} AS is_recent")
     profile = f"struct(games, roles, pool, {', '.join(FEATURES)})"
-    drift = distance(*[[F.col(f"{side}.{name}") for name in FEATURES] for side in ("recent", "earlier")])
+    drift = distance(*[[f"{side}.{name}" for name in FEATURES] for side in ("recent", "earlier")])
     return (
         build_profiles(history, champions, ["player_id", "is_recent"])
         .groupBy("player_id")

@@ -11,12 +11,19 @@ from pyspark.sql import functions as F
 from pickwise.functions.labels import dominant, level, percent
 from pickwise.functions.numbers import round_exact
 from pickwise.functions.text import join_labels
-from pickwise.operators.relational import broadcast_if_small, exprs, share_within, top_per
+from pickwise.operators.joins import join_lookup
+from pickwise.operators.relational import exprs, share_within, top_per
 from pickwise.operators.spelling import with_catalog_flag
 from pickwise.rules import FAVORITE_ROLES, FEATURES, PERFORMANCE, STYLES
 
 PLAYER = ("player_id",)
 
+# History column -> what a summary makes of it.
+_FIGURES = {
+    "win": "sum(win) AS wins",
+    "matched": "count(matched) AS matched_games",
+    **{name: f"avg({name}) AS {name}" for name in (*FEATURES, *PERFORMANCE)},
+}
 # A history's roles by falling frequency, then by name. `named_roles` lacks the null role, which sorts last.
 _ROLES_BY_FREQUENCY = """
     sort_array(filter(
@@ -32,8 +39,7 @@ _ROLES_BY_FREQUENCY = """
 
 def with_features(rows: DataFrame, catalog: DataFrame, on: Sequence[str] = ("champion",)) -> DataFrame:
     """Add the features of each row's champion, by exact name. `matched` is true or, on a miss, null."""
-    features = catalog.selectExpr(*on, *FEATURES, "true AS matched")
-    return rows.join(broadcast_if_small(features), list(on), "left")
+    return join_lookup(rows, catalog.selectExpr(*on, *FEATURES, "true AS matched"), on, "left")
 
 
 def summarize(
@@ -41,18 +47,19 @@ def summarize(
 ) -> DataFrame:
     """One row per history, in a single aggregation; Spark drops whatever the caller leaves unused.
 
-    Gives `games`, `wins`, mean performance, the favorite `roles` in order and the sorted `pool` of champions
-    played. A history that went through `with_features` also gets `matched_games` and mean features.
+    Gives `games`, the favorite `roles` in order, the champions `played` and their sorted, distinct `pool`.
+    As far as the history has the columns, it also gives `wins`, `matched_games` and the means.
     """
-    columns = ["count(*) AS games", "sum(win) AS wins"]
-    if "matched" in history.columns:
-        columns += ["count(matched) AS matched_games", *[f"avg({name}) AS {name}" for name in FEATURES]]
-    columns += [f"avg({name}) AS {name}" for name in PERFORMANCE]
-    columns += ["sort_array(collect_set(champion)) AS pool", "collect_list(role) AS named_roles"]
+    figures = [sql for source, sql in _FIGURES.items() if source in history.columns]
+    lists = ["collect_list(champion) AS played", "collect_list(role) AS named_roles"]
     return (
         history.groupBy(*keys)
-        .agg(*exprs(*columns))
-        .selectExpr("*", f"slice({_ROLES_BY_FREQUENCY}, 1, {role_count}) AS roles")
+        .agg(*exprs("count(*) AS games", *figures, *lists))
+        .selectExpr(
+            "*",
+            "sort_array(array_distinct(played)) AS pool",
+            f"slice({_ROLES_BY_FREQUENCY}, 1, {role_count}) AS roles",
+        )
         .drop("named_roles")
     )
 

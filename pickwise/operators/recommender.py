@@ -1,40 +1,44 @@
 """The recommender: score the unplayed champions of a player's favorite roles and keep the best.
 
-The meta is joined to the profiles where they lie, so candidates are made, scored and ranked inside one
-task and never shuffled.
+A player has hundreds of candidates. The meta is brought to the profiles, so candidates are made, scored and
+thinned out inside one task, and only the few that can still win are ever sorted.
 """
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pickwise.functions import scoring
+from pickwise.operators.joins import join_lookup
 from pickwise.operators.profiles import PLAYER
-from pickwise.operators.relational import broadcast_if_small, first_per, top_per
-from pickwise.rules import DEFAULT_WEIGHTS, FAVORITE_ROLES, FEATURES, RECOMMENDATIONS, Weights
+from pickwise.operators.relational import contenders, first_per, spread, top_per
+from pickwise.rules import DEFAULT_WEIGHTS, FEATURES, RECOMMENDATIONS, Weights
 
+# What the recommender reads of a profile, and what it returns beside the profile's keys.
+PROFILE_COLUMNS = ("roles", "pool", *FEATURES)
 RANKED_COLUMNS = ("rank", "champion", "role", "win_rate", "games", "score")
 
+_OFFER_FEATURES = tuple(f"champion_{name}" for name in FEATURES)
+
 
 def build_offers(meta: DataFrame, champions: DataFrame) -> DataFrame:
     """Meta rows with all that is the same for every player: `popularity` and `champion_<feature>`."""
-    features = champions.selectExpr("champion", *[f"{name} AS champion_{name}" for name in FEATURES])
-    return meta.join(features, "champion", "left").withColumn("popularity", scoring.popularity(F.col("games")))
+    features = champions.select("champion", *FEATURES).toDF("champion", *_OFFER_FEATURES)
+    offers = meta.join(features, "champion", "left")
+    return offers.withColumn("popularity", scoring.popularity(F.col("games")))
 
 
-def offers_in_roles(profiles: DataFrame, offers: DataFrame) -> DataFrame:
+def offers_in_roles(profiles: DataFrame, offers: DataFrame, keys: Sequence[str] = PLAYER) -> DataFrame:
     """Each profile with every offer in one of its favorite roles; `role_rank` counts those from 1.
 
     A null favorite role matches nothing. From here on `games` is the offer's.
     """
-    return (
-        profiles.drop("games")
-        .selectExpr("*", "posexplode(roles) AS (role_index, role)")
-        .selectExpr("*", "role_index + 1 AS role_rank")
-        .drop("role_index")
-        .join(broadcast_if_small(offers), "role")
-    )
+    roles = spread(profiles.drop("games"), keys).selectExpr("*", "posexplode(roles) AS (place, role)")
+    # Numbering the roles in a window sorts the rows by profile while they are few. The join keeps that order.
+    role_rank = f"row_number() OVER (PARTITION BY {', '.join(keys)} ORDER BY place) AS role_rank"
+    favorites = roles.selectExpr("*", role_rank).where("role_rank <= size(roles)").drop("place")
+    return join_lookup(favorites, offers, ["role"])
 
 
 def exclude_played(candidates: DataFrame) -> DataFrame:
@@ -42,62 +46,74 @@ def exclude_played(candidates: DataFrame) -> DataFrame:
     return candidates.where("NOT array_contains(pool, champion)")
 
 
-def score_candidates(profiles: DataFrame, offers: DataFrame, weights: Weights = DEFAULT_WEIGHTS) -> DataFrame:
+def score_candidates(
+    profiles: DataFrame, offers: DataFrame, weights: Weights = DEFAULT_WEIGHTS, keys: Sequence[str] = PLAYER
+) -> DataFrame:
     """Every candidate with each term of its `score`, which is null if a feature or a mean is unknown."""
-    distance = scoring.distance([F.col(f"champion_{name}") for name in FEATURES], map(F.col, FEATURES))
     return (
-        exclude_played(offers_in_roles(profiles, offers))
-        .withColumn("distance", distance)
+        exclude_played(offers_in_roles(profiles, offers, keys))
+        .withColumn("distance", scoring.distance(_OFFER_FEATURES, FEATURES))
         .withColumns(
             {
                 "similarity": scoring.similarity(F.col("distance")),
                 "difficulty_fit": scoring.difficulty_fit(F.col("champion_difficulty"), F.col("difficulty")),
             }
         )
-        .withColumn("score", scoring.weighted_score(weights))
+        .withColumn("score", F.expr(scoring.weighted_sum(weights)))
     )
 
 
 def rankable_candidates(
-    profiles: DataFrame, offers: DataFrame, weights: Weights = DEFAULT_WEIGHTS
+    profiles: DataFrame, offers: DataFrame, weights: Weights = DEFAULT_WEIGHTS, keys: Sequence[str] = PLAYER
 ) -> DataFrame:
     """The candidates that have a score. The others are ruled out before the join multiplies rows."""
-    return score_candidates(
-        profiles.dropna(subset=FEATURES),
-        offers.dropna(subset=[f"champion_{name}" for name in FEATURES]),
-        weights,
-    )
+    known_profiles, known_offers = profiles.dropna(subset=FEATURES), offers.dropna(subset=_OFFER_FEATURES)
+    return score_candidates(known_profiles, known_offers, weights, keys)
 
 
 def best_candidates(
-    candidates: DataFrame, keys: Sequence[str] = PLAYER, count: int = RECOMMENDATIONS, by: Column | str = "score"
+    candidates: DataFrame, keys: Sequence[str] = PLAYER, count: int = RECOMMENDATIONS
 ) -> DataFrame:
-    """The `count` highest candidates of each group, with their `rank`. Ties go by champion, then role."""
-    return top_per(candidates, keys, [F.desc(by), "champion", "role"], count)
+    """The `count` highest scores of each profile, with their `rank`."""
+    return rank_by_score(contenders(candidates, keys, ["score"], count, "champion"), keys, count)
 
 
-def recommend(
-    profiles: DataFrame,
-    offers: DataFrame,
-    keys: Sequence[str] = PLAYER,
-    count: int = RECOMMENDATIONS,
-    weights: Weights = DEFAULT_WEIGHTS,
+def best_by_setting(
+    candidates: DataFrame, scores: Mapping[str, str], count: int = RECOMMENDATIONS
 ) -> DataFrame:
-    """The best candidates of each profile. A champion may appear once per role; no candidates, no rows."""
-    best = best_candidates(rankable_candidates(profiles, offers, weights), keys, count)
-    return best.select(*keys, *RANKED_COLUMNS)
+    """Each player's best candidates under every `setting`, which names the SQL for a new `score`."""
+    shortlist = contenders(candidates, PLAYER, scores.values(), count, "champion")
+    return rank_by_score(rescore(shortlist, scores), [*PLAYER, "setting"], count)
+
+
+def rescore(candidates: DataFrame, scores: Mapping[str, str]) -> DataFrame:
+    """Each candidate once per `setting`, with the `score` that the setting's SQL gives."""
+    settings = [
+        F.struct(F.lit(name).alias("setting"), F.expr(f"double({sql}) AS score"))
+        for name, sql in scores.items()
+    ]
+    scored = candidates.withColumn("settings", F.array(*settings)).drop("score")
+    return scored.selectExpr("*", "inline_outer(settings)").drop("settings")
+
 
+def rank_by_score(candidates: DataFrame, keys: Sequence[str], count: int) -> DataFrame:
+    """The first `count` candidates of each group by falling score. Ties go by champion, then role."""
+    return top_per(candidates, keys, [F.desc("score"), "champion", "role"], count)
 
-def recommend_distinct(
+
+def recommend(
     profiles: DataFrame,
     offers: DataFrame,
     count: int = RECOMMENDATIONS,
-    role_count: int = FAVORITE_ROLES,
     weights: Weights = DEFAULT_WEIGHTS,
+    distinct_champions: bool = False,
 ) -> DataFrame:
-    """Like `recommend` over the first `role_count` favorite roles, with each champion in its best role only."""
-    candidates = rankable_candidates(profiles, offers, weights).where(f"role_rank <= {role_count}")
-    # A champion fills at most one row per role, so these rows hold the best `count` different champions.
-    shortlist = best_candidates(candidates, PLAYER, count * role_count)
-    best_roles = first_per(shortlist, ["player_id", "champion"], ["rank"]).drop("rank")
-    return best_candidates(best_roles, PLAYER, count).select("player_id", *RANKED_COLUMNS)
+    """The best candidates of each player; no candidates, no rows.
+
+    A champion may appear once per role, or with `distinct_champions` in its best role only.
+    """
+    candidates = rankable_candidates(profiles, offers, weights)
+    shortlist = contenders(candidates, PLAYER, ["score"], count, "champion")
+    if distinct_champions:
+        shortlist = first_per(shortlist, [*PLAYER, "champion"], [F.desc("score"), "role"])
+    return rank_by_score(shortlist, PLAYER, count).select(*PLAYER, *RANKED_COLUMNS)

@@ -1,29 +1,30 @@
 """Small relational building blocks that stay safe when one key holds much of the data."""
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-BROADCAST_ROWS = 200_000
-
 
 def exprs(*sql: str) -> list[Column]:
     """SQL expressions as columns, for methods such as `agg` that take no SQL text."""
     return [F.expr(text) for text in sql]
 
 
-def has_at_most(frame: DataFrame, rows: int) -> bool:
-    """Whether `frame` has no more than `rows` rows. Reading stops as soon as the answer is known."""
-    return frame.offset(rows).isEmpty()
+def every_combination(spark: SparkSession, **options: Iterable[int | str]) -> DataFrame:
+    """The fixed rows of a report, which it shows even without data: one per combination of the options."""
+    rows = spark.range(1, numPartitions=1)
+    for name, values in options.items():
+        rows = rows.withColumn(name, F.explode(F.lit(list(values))))
+    return rows.select(*options)
 
 
-def broadcast_if_small(frame: DataFrame, max_rows: int = BROADCAST_ROWS) -> DataFrame:
-    """Mark a lookup table for broadcast after checking its size; a larger one is joined by shuffle.
+def spread(frame: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Partition by `keys` ahead of a step that multiplies rows.
 
-    The check runs a job, so pass a stored or cheaply derived table.
+    Naming the number of partitions keeps Spark from merging them for being small at this point.
     """
-    return F.broadcast(frame) if has_at_most(frame, max_rows) else frame
+    return frame.repartition(int(frame.sparkSession.conf.get("spark.sql.shuffle.partitions")), *keys)
 
 
 def top_per(
@@ -42,6 +43,31 @@ def first_per(frame: DataFrame, keys: Sequence[str], order: Sequence[Column | st
     return top_per(frame, keys, order or keys, 1, "place_in_group").drop("place_in_group")
 
 
+def contenders(
+    frame: DataFrame, keys: Sequence[str], merits: Iterable[str], count: int, item: str, among: str = "true"
+) -> DataFrame:
+    """A few rows per group that are sure to include its `count` highest items under each SQL merit.
+
+    The items are dealt into `count` hands. The hands' winners are `count` different items, so nothing below
+    the weakest of them can make the top. This takes one pass and no sort by merit. Only the rows that
+    satisfy `among` can be winners, which makes the result hold for any subset that contains those.
+    """
+    group = f"OVER (PARTITION BY {', '.join(keys)})"
+    merits = {f"merit_{number}": sql for number, sql in enumerate(merits)}
+
+    def makes_the_cut(merit: str) -> str:
+        winners = [f"max(if(hand = {hand}, {merit}, double('-inf'))) {group}" for hand in range(count)]
+        return " OR ".join(f"{merit} >= {winner}" for winner in winners)
+
+    hand = f"if({among}, pmod(hash({item}), {count}), NULL) AS hand"
+    return (
+        frame.selectExpr("*", hand, *[f"{sql} AS {merit}" for merit, sql in merits.items()])
+        .selectExpr("*", f"{' OR '.join(map(makes_the_cut, merits))} AS is_contender")
+        .where("is_contender")
+        .drop("hand", "is_contender", *merits)
+    )
+
+
 def share_within(amount: str, *keys: str) -> Column:
     """`amount` as a share of its group's total. Meant for rows that are already aggregated."""
     return F.col(amount) / F.sum(amount).over(Window.partitionBy(*keys))

@@ -5,8 +5,8 @@ from pyspark.sql import functions as F
 
 from pickwise.functions.numbers import round_exact
 from pickwise.functions.text import split_tags
+from pickwise.operators.joins import HotKeys, join_lookup
 from pickwise.operators.profiles import round_profiles
-from pickwise.operators.relational import broadcast_if_small
 from pickwise.rules import FEATURES, PERFORMANCE
 
 SHOWN_COLUMNS = ("champion", "win_rate", "games", "score", "tags", "difficulty", "icon", "splash")
@@ -14,15 +14,14 @@ SHOWN_COLUMNS = ("champion", "win_rate", "games", "score", "tags", "difficulty",
 
 def with_images(rows: DataFrame, aliases: DataFrame) -> DataFrame:
     """Add the `icon` and `splash` of each row's champion; null if no asset goes by that name."""
-    images = aliases.selectExpr("alias AS champion", "icon", "splash")
-    return rows.join(broadcast_if_small(images), "champion", "left")
+    return join_lookup(rows, aliases.selectExpr("alias AS champion", "icon", "splash"), ["champion"], "left")
 
 
 def format_recommendations(recommendations: DataFrame, champions: DataFrame, aliases: DataFrame) -> DataFrame:
     """Ranked rows with rounded figures and the champion's tags, difficulty and images."""
-    details = broadcast_if_small(champions.select("champion", "tags", "difficulty"))
+    details = champions.select("champion", "tags", "difficulty")
     return (
-        with_images(recommendations.join(details, "champion", "left"), aliases)
+        with_images(join_lookup(recommendations, details, ["champion"], "left"), aliases)
         .withColumns({"win_rate": round_exact(F.col("win_rate"), 3), "score": round_exact(F.col("score"), 4)})
         .select("player_id", "rank", *SHOWN_COLUMNS)
     )
@@ -61,19 +60,16 @@ def player_reports(profiles: DataFrame, formatted: DataFrame) -> DataFrame:
 
 
 def served_requests(resolved: DataFrame, reports: DataFrame) -> DataFrame:
-    """The report of each request whose player has one. A report is built once, however often it is asked for."""
-    return resolved.join(reports, "player_id").select(
-        "request_id", "name", "tag", "roles", "profile", "recommendations"
-    )
+    """The report of each stored request whose player has one; it is built once, however often it is sent."""
+    served = HotKeys(resolved, ["player_id"]).join(resolved, reports)
+    return served.select("request_id", "name", "tag", "roles", "profile", "recommendations")
 
 
-def unserved_requests(resolved: DataFrame, players_with_history: DataFrame) -> DataFrame:
+def unserved_requests(resolved: DataFrame, profiles: DataFrame) -> DataFrame:
     """The other requests, with the `reason` 'bad_handle', 'unknown_account' or 'empty_history'."""
-    unresolved = resolved.where("status <> 'ok'")
-    without_history = resolved.where("status = 'ok'").join(players_with_history, "player_id", "left_anti")
-    return unresolved.unionByName(without_history).selectExpr(
-        "request_id", "name", "tag", "if(status = 'ok', 'empty_history', status) AS reason"
-    )
+    unserved = HotKeys(resolved, ["player_id"]).join(resolved, profiles.select("player_id"), "left_anti")
+    reason = "if(status = 'ok', 'empty_history', status) AS reason"
+    return unserved.selectExpr("request_id", "name", "tag", reason)
 
 
 def flatten_reports(served: DataFrame) -> DataFrame:

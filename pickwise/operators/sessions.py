@@ -10,30 +10,45 @@ from pickwise.operators.relational import exprs
 
 SESSION_GAP = timedelta(minutes=90)
 
-_SPAN = ("min(session_start) AS session_start", "max(session_end) AS session_end", "sum(games) AS games")
-
-
-def single_match_sessions(listed: DataFrame) -> DataFrame:
-    """Each distinct listed match as a session of its own."""
-    return listed.selectExpr("player_id", "match_ts AS session_start", "match_ts AS session_end", "1L AS games")
+_SPAN = (
+    "min(session_start) AS session_start",
+    "max(session_end) AS session_end",
+    "sum(games) AS games",
+    "bool_or(is_new) AS is_new",
+)
+
+
+def within_reach(stored: DataFrame, listed: DataFrame, gap: timedelta = SESSION_GAP) -> DataFrame:
+    """The stored sessions that lie within `gap` of the span of their player's newly listed matches."""
+    spans = listed.groupBy(F.col("player_id").alias("listed_player")).agg(
+        (F.min("match_ts") - gap).alias("earliest"), (F.max("match_ts") + gap).alias("latest")
+    )
+    is_near = "player_id = listed_player AND session_end >= earliest AND session_start <= latest"
+    return stored.join(spans, F.expr(is_near), "left_semi")
 
 
-def merge_sessions(sessions: DataFrame, gap: timedelta = SESSION_GAP) -> DataFrame:
-    """Join each player's sessions that overlap or lie at most `gap` apart.
+def session_changes(stored: DataFrame, listed: DataFrame, gap: timedelta = SESSION_GAP) -> DataFrame:
+    """The sessions that newly listed, distinct matches open or extend, and as `deleted` those they absorb.
 
-    Sessions that start in one slot of that width always belong together, and are merged before any
-    shuffle. The window that follows then sees one row per slot, so the calendar bounds even the bots' rows.
+    Whatever starts in one time slot of the gap's width belongs together, and is merged before any shuffle.
+    The window that follows then sees one row per slot, so the calendar bounds even the bots' rows.
     """
-    gap_micros = gap // timedelta(microseconds=1)
-    start, end = epoch_micros(F.col("session_start")), epoch_micros(F.col("session_end"))
+    pieces = stored.selectExpr("*", "false AS is_new").union(
+        listed.selectExpr("player_id", "match_ts", "match_ts", "1L", "true")
+    )
+    slot = time_slot(epoch_micros(F.col("session_start")), gap // timedelta(microseconds=1))
     in_order = Window.partitionBy("player_id").orderBy("slot")
-    busy_until = F.max(end).over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+    busy_until = F.max("session_end").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
     return (
-        sessions.groupBy("player_id", time_slot(start, gap_micros).alias("slot"))
-        .agg(*exprs(*_SPAN))
-        .withColumn("follows_break", start - busy_until > gap_micros)
+        pieces.groupBy("player_id", slot.alias("slot"))
+        .agg(*exprs(*_SPAN, "min(if(is_new, NULL, session_start)) AS stored_start"))
+        .withColumn("follows_break", F.col("session_start") > busy_until + gap)
         .withColumn("breaks", F.count_if("follows_break").over(in_order))
         .groupBy("player_id", "breaks")
-        .agg(*exprs(*_SPAN))
-        .drop("breaks")
+        .agg(*exprs(*_SPAN, "collect_list(stored_start) AS stored_starts"))
+        .where("is_new")
+        .selectExpr("*", "explode(array_union(stored_starts, array(session_start))) AS start")
+        .selectExpr(
+            "player_id", "start AS session_start", "session_end", "games", "start <> session_start AS deleted"
+        )
     )

@@ -4,26 +4,23 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pickwise.functions.text import name_key
-from pickwise.operators.relational import broadcast_if_small, exprs
+from pickwise.operators.joins import join_lookup
+from pickwise.operators.relational import exprs
 
 
 def with_catalog_flag(rows: DataFrame, champions: DataFrame) -> DataFrame:
     """Add `in_catalog`: whether the catalog holds exactly the row's champion name."""
-    names = broadcast_if_small(champions.selectExpr("champion", "true AS in_catalog"))
-    return rows.join(names, "champion", "left").selectExpr(*rows.columns, "in_catalog IS TRUE AS in_catalog")
+    flagged = join_lookup(rows, champions.selectExpr("champion", "true AS in_catalog"), ["champion"], "left")
+    return flagged.selectExpr(*rows.columns, "in_catalog IS TRUE AS in_catalog")
 
 
 def respell(rows: DataFrame, champions: DataFrame) -> DataFrame:
-    """Replace each champion that misses the catalog by the catalog name with the same key, if there is one."""
-    key = name_key(F.col("champion"), keep_digits=True)
-    spellings = champions.groupBy(key.alias("name_key")).agg(F.min("champion").alias("catalog_name"))
-    return (
-        with_catalog_flag(rows, champions)
-        .withColumn("name_key", F.when(~F.col("in_catalog"), key))
-        .join(broadcast_if_small(spellings.where("name_key <> ''")), "name_key", "left")
-        .withColumn("champion", F.coalesce("catalog_name", "champion"))
-        .select(*rows.columns)
-    )
+    """Replace each champion that misses the catalog by the first catalog name with its key, if any."""
+    key = name_key(F.col("champion"), keep_digits=True).alias("name_key")
+    spellings = champions.groupBy(key).agg(F.collect_list("champion").alias("names")).where("name_key <> ''")
+    respelled = "if(NOT array_contains(names, champion), array_min(names), champion)"
+    keyed = join_lookup(rows.select("*", key), spellings, ["name_key"], "left")
+    return keyed.withColumn("champion", F.expr(respelled)).select(*rows.columns)
 
 
 def audit_names(picks: DataFrame, champions: DataFrame) -> DataFrame:

@@ -4,7 +4,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pickwise.functions.labels import dominant
-from pickwise.operators.relational import broadcast_if_small, exprs, member_pairs
+from pickwise.operators.joins import join_lookup
+from pickwise.operators.relational import exprs, member_pairs
 from pickwise.rules import STYLES, TEAM_SIZE
 from pickwise.sources.scratch import materialize
 
@@ -68,7 +69,7 @@ def team_style_win_rates(picks: DataFrame, champions: DataFrame) -> DataFrame:
     mix = [f"{name}_picks" for name in STYLES]
     counts = [f"int(count_if(style = '{name}')) AS {name}_picks" for name in STYLES]
     return (
-        sides(picks.join(broadcast_if_small(styles), "champion", "left"), "count(*) AS picks", *counts)
+        sides(join_lookup(picks, styles, ["champion"], "left"), "count(*) AS picks", *counts)
         .where(f"picks = {TEAM_SIZE} AND {' + '.join(mix)} = {TEAM_SIZE}")
         .groupBy(*mix)
         .agg(*exprs("count(*) AS sides", "avg(int(won)) AS win_rate"))

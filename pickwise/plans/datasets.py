@@ -1,13 +1,16 @@
 """The derived tables that many queries start from."""
 
+from collections.abc import Collection
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from pickwise.concurrency import run_together
 from pickwise.functions.times import clock_time
-from pickwise.operators import accounts, catalog, history, meta, picks, profiles, recommender
+from pickwise.operators import accounts, catalog, evaluation, history, meta, picks, profiles, recommender
 from pickwise.rules import MIN_GAMES
+from pickwise.sources.schemas import PICK_COLUMNS
 from pickwise.sources.scratch import materialize, scratch_path
 from pickwise.sources.tables import Tables
 
@@ -18,12 +21,15 @@ _KNOWN_AT = {"match_lines": "landed_at", "match_index": "match_ts"}
 class Datasets(Tables):
     """Tables and what follows from them. With `before`, the dump and the match list end at that time."""
 
-    def __init__(self, spark: SparkSession, folder: str, before: datetime | None = None) -> None:
+    def __init__(
+        self, spark: SparkSession, folder: str, before: datetime | None = None, min_games: int = MIN_GAMES
+    ) -> None:
         super().__init__(spark, folder)
         self._before = before
+        self._min_games = min_games
 
-    def read(self, name: str) -> DataFrame:
-        table = super().read(name)
+    def read(self, name: str, pick_columns: Collection[str] = PICK_COLUMNS) -> DataFrame:
+        table = super().read(name, pick_columns)
         if self._before and name in _KNOWN_AT:
             return table.where(F.col(_KNOWN_AT[name]) < clock_time(self._before))
         return table
@@ -41,10 +47,14 @@ class Datasets(Tables):
         matches = self.matches("player_id", "champion")
         return picks.explode_picks(matches.where(F.col("match_ts") >= clock_time(self._before)))
 
+    def slots(self, *extra_columns: str) -> DataFrame:
+        """Every listed player's newest matches, usable or not, with any further pick columns."""
+        matches = self.matches(*history.SOURCE_COLUMNS, *extra_columns)
+        return history.recent_slots(self.read("match_index"), matches)
+
     def history(self, *extra_columns: str) -> DataFrame:
         """Every listed player's history, with any further pick columns."""
-        slots = history.recent_slots(self.read("match_index"), self.matches(*history.SOURCE_COLUMNS, *extra_columns))
-        return history.to_history(slots, *extra_columns)
+        return history.to_history(self.slots(*extra_columns), *extra_columns)
 
     def pools(self) -> DataFrame:
         """Every player's pool of recently played champions."""
@@ -54,19 +64,31 @@ class Datasets(Tables):
         """Every player's profile under the curated catalog."""
         return profiles.build_profiles(self.history(), self.read("champions"))
 
-    def offers(self, min_games: int = MIN_GAMES) -> DataFrame:
+    def offers(self) -> DataFrame:
         """What the recommender chooses from. The meta is computed now, so that its size is known."""
-        stored = materialize(meta.build_meta(self.read("match_lines"), min_games), "meta")
+        stored = materialize(meta.build_meta(self.read("match_lines"), self._min_games), "meta")
         return recommender.build_offers(stored, self.read("champions"))
 
-    def recommendations(self, min_games: int = MIN_GAMES) -> DataFrame:
-        """Every player's recommendations, in one plan from the match store."""
-        return recommender.recommend(self.profiles(), self.offers(min_games))
+    def recommender_inputs(self, *extra_columns: str) -> list[DataFrame]:
+        """Stored profiles, with any further columns such as `adopted`, and offers, built side by side."""
+
+        def store_profiles() -> DataFrame:
+            rows = self.profiles()
+            if "adopted" in extra_columns:
+                rows = evaluation.with_adoptions(rows, self.later_picks())
+            columns = ["player_id", *recommender.PROFILE_COLUMNS, *extra_columns]
+            return materialize(rows.select(*columns), "profiles")
+
+        return run_together(self.spark, store_profiles, self.offers)
+
+    def recommendations(self) -> DataFrame:
+        """Every player's recommendations, straight from the match store."""
+        return recommender.recommend(*self.recommender_inputs())
 
     def requests(self) -> DataFrame:
         """Every request, resolved to a player where possible."""
         return accounts.resolve_handles(self.read("lookups"), self.read("accounts"))
 
     def aliases(self) -> DataFrame:
-        """Champion images under each of their names."""
-        return catalog.alias_index(catalog.build_assets(self.read("catalog_docs")))
+        """Champion images under each of their names, stored."""
+        return materialize(catalog.alias_index(catalog.build_assets(self.read("catalog_docs"))), "aliases")

@@ -2,10 +2,10 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from pickwise.concurrency import run_together
 from pickwise.jobs import builds
 from pickwise.jobs.stores import MatchStore, MetaStore
 from pickwise.operators import dump, meta
-from pickwise.operators.picks import PICK_COUNT
 from pickwise.plans.datasets import Datasets
 from pickwise.sources import files
 from pickwise.sources.scratch import materialize
@@ -26,7 +26,7 @@ def ingest_dump_picks(spark: SparkSession, data_dir: str) -> DataFrame:
 def quarantine_dump_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """The dump lines that validation sets aside, and why."""
     data = Datasets(spark, data_dir)
-    rejected = builds.triage_dump(data.read("match_lines"), data.output("accepted"), data.output("quarantine"))
+    rejected = builds.triage_dump(data.read("match_lines"), data.output("triaged-lines"))
     return rejected.select("line_id", "collector", "reason")
 
 
@@ -39,17 +39,14 @@ def merge_dump_into_store(spark: SparkSession, data_dir: str) -> DataFrame:
     """The match store after the dump is upserted into it, with what happened to each match."""
     data = Datasets(spark, data_dir)
     store = MatchStore(spark, data.output("match-store"))
-    store.load("fetched", data.read("matches"))
-    changed = store.merge_dump("dump", data.read("match_lines"))
-    documents = store.read().selectExpr(
-        "match_id",
-        "match_ts",
-        f"{PICK_COUNT} AS picks",
-        "coalesce(array_size(filter(info.participants, pick -> pick.win)), 0) AS winners",
-    )
-    return documents.join(changed, "match_id", "left").selectExpr(
-        "match_id", "coalesce(action, 'kept') AS action", "line_id", "match_ts", "picks", "winners"
+    _, parsed = run_together(
+        spark,
+        lambda: store.load("fetched", data.read("matches")),
+        lambda: dump.store_parsed_lines(data.read("match_lines")),
     )
+    changed = store.merge_dump("dump", parsed)
+    merged = store.read().join(changed, "match_id", "left").fillna({"action": "kept"})
+    return merged.select("match_id", "action", "line_id", "match_ts", "picks", "winners")
 
 
 def meta_deduplicated(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -62,7 +59,7 @@ def meta_incremental(spark: SparkSession, data_dir: str) -> DataFrame:
     """The meta published after each monthly delivery is merged into the stored counts."""
     data = Datasets(spark, data_dir)
     store = MetaStore(spark, data.output("meta-store"))
-    store.apply_by_month(data.read("match_lines"))
+    store.apply_deliveries(data.read("match_lines"))
     return store.read_published()
 
 

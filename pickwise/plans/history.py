@@ -5,11 +5,13 @@ from pyspark.sql import functions as F
 
 from pickwise.functions.times import clock_time
 from pickwise.jobs import builds
+from pickwise.jobs.requests import Requests
 from pickwise.jobs.stores import AccountStore, HistoryStore
 from pickwise.operators import accounts, history, quality
 from pickwise.plans.datasets import Datasets
 from pickwise.rules import COUNTERS, CUTOFF
 from pickwise.sources import files
+from pickwise.sources.scratch import materialize
 
 
 def resolve_handles(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -53,22 +55,21 @@ def fetch_backlog(spark: SparkSession, data_dir: str) -> DataFrame:
 def build_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every listed player's newest matches, validated and published as CSV."""
     data = Datasets(spark, data_dir)
-    matches = data.matches(*history.SOURCE_COLUMNS)
-    return builds.publish_history(data.read("match_index"), matches, data.output("history"), data.output("skipped"))
+    paths = data.output("history"), data.output("skipped")
+    return builds.publish_history(data.slots(), data.matches(), *paths)
 
 
 def collect_requested_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """The published history of just the players who were asked for, with their number of requests."""
     data = Datasets(spark, data_dir)
-    inputs = map(data.read, ("lookups", "accounts", "match_index"))
-    return builds.publish_requested_history(*inputs, data.matches(*history.SOURCE_COLUMNS), data.output("requested"))
+    return Requests(data.read("lookups"), data).publish_history(data.output("requested"))
 
 
 def history_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     """The recent matches that could not enter a player's history, stored with the reason."""
     data = Datasets(spark, data_dir)
-    matches = data.matches(*history.SOURCE_COLUMNS)
-    skipped = history.skipped_matches(history.recent_slots(data.read("match_index"), matches), matches)
+    unusable = data.slots().where(f"NOT ({history.IS_USABLE})").drop(*history.REQUIRED_COLUMNS)
+    skipped = history.skipped_matches(materialize(unusable, "slots"), data.matches())
     return files.write_parquet(skipped, data.output("skipped"))
 
 

@@ -3,10 +3,12 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from pickwise.concurrency import run_together
 from pickwise.functions.times import clock_time
-from pickwise.models import champion_ranks, draft, embeddings, playstyles, ratings, roles, score_weights, tuning
+from pickwise.models import champion_ranks, draft, embeddings, playstyles, ratings, roles, score_weights
 from pickwise.models.latent_factors import TasteModel
-from pickwise.operators import evaluation, history, meta, recommender, teams
+from pickwise.models.tuning import GridSearch
+from pickwise.operators import history, meta, recommender, teams
 from pickwise.plans.datasets import Datasets
 from pickwise.rules import COUNTERS, CUTOFF, FEATURES
 from pickwise.sources import files
@@ -32,8 +34,7 @@ def champion_switch_rank(spark: SparkSession, data_dir: str) -> DataFrame:
 def learn_score_weights(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score weights learned from the candidates that players later took up, in place of hand-set ones."""
     data = Datasets(spark, data_dir, before=CUTOFF)
-    profiles = evaluation.with_later_champions(data.profiles(), data.later_picks())
-    candidates = recommender.rankable_candidates(profiles, data.offers())
+    candidates = recommender.rankable_candidates(*data.recommender_inputs("adopted"))
     return score_weights.learn_weights(candidates, data.output("score-weights"))
 
 
@@ -83,6 +84,11 @@ def champion_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
 def tune_recommender(spark: SparkSession, data_dir: str) -> DataFrame:
     """Take-up after the cutoff for each combination of history length, threshold, roles and weights."""
     data = Datasets(spark, data_dir, before=CUTOFF)
-    counts = materialize(meta.count_lines(data.read("match_lines")), "pick-counts")
+    search, champions = GridSearch(), data.read("champions")
     matches = data.matches(*history.SOURCE_COLUMNS)
-    return tuning.tune(data.read("match_index"), matches, counts, data.read("champions"), data.later_picks())
+    profiles, counts = run_together(
+        spark,
+        lambda: search.profiles(data.read("match_index"), matches, champions, data.later_picks()),
+        lambda: materialize(meta.count_lines(data.read("match_lines")), "pick-counts"),
+    )
+    return search.evaluate(profiles, counts, champions)

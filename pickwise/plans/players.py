@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from pickwise.operators import accounts, catalog, graphs, neighbors, players, profiles, sketches
+from pickwise.operators import accounts, catalog, graphs, history, neighbors, players, profiles, sketches
 from pickwise.plans.datasets import Datasets
 from pickwise.rules import FEATURES, PERFORMANCE, STYLES
 from pickwise.sources.scratch import materialize
@@ -10,14 +10,16 @@ from pickwise.sources.scratch import materialize
 
 def player_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each player's mean champion features and mean performance over their recent matches."""
-    return Datasets(spark, data_dir).profiles().select("player_id", "games", "matched_games", *FEATURES, *PERFORMANCE)
+    summaries = Datasets(spark, data_dir).profiles()
+    return summaries.select("player_id", "games", "matched_games", *FEATURES, *PERFORMANCE)
 
 
 def profiles_by_patch_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
     """Profiles from the champion features that held on each match's patch, not from the curated catalog."""
     data = Datasets(spark, data_dir)
     features = catalog.patch_catalogs(data.read("catalog_versions"), data.read("catalog_docs"))
-    enriched = profiles.with_features(data.history("patch"), materialize(features, "features"), ["patch", "champion"])
+    features = materialize(features, "features")
+    enriched = profiles.with_features(data.history("patch"), features, on=["patch", "champion"])
     return profiles.summarize(enriched).select("player_id", "games", "matched_games", *FEATURES)
 
 
@@ -52,7 +54,8 @@ def player_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
 def profile_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far each player's style and main role moved between their previous and their latest history."""
     data = Datasets(spark, data_dir)
-    return players.profile_drift(data.read("match_index"), data.matches(), data.read("champions"))
+    matches = data.matches(*history.SOURCE_COLUMNS)
+    return players.profile_drift(data.read("match_index"), matches, data.read("champions"))
 
 
 def rolling_player_form(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,9 +5,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pickwise.concurrency import run_together
 from pickwise.jobs import builds
 from pickwise.jobs.refresh import Refresh
-from pickwise.jobs.requests import answer_requests
+from pickwise.jobs.requests import Requests
 from pickwise.jobs.stores import ServingTable
-from pickwise.operators import coplay, evaluation, history, meta, recommender, reports
+from pickwise.operators import coplay, evaluation, history, meta, point_in_time, recommender, reports
 from pickwise.operators.profiles import build_profiles
 from pickwise.operators.spelling import respell
 from pickwise.plans.datasets import Datasets
@@ -31,25 +31,30 @@ def recommend(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def candidate_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ranking explained: every candidate of every player, with each term of its score."""
-    data = Datasets(spark, data_dir)
     terms = ["distance", "similarity", "popularity", "difficulty_fit", "score"]
-    candidates = recommender.score_candidates(data.profiles(), data.offers())
+    candidates = recommender.score_candidates(*Datasets(spark, data_dir).recommender_inputs())
     return candidates.select("player_id", "champion", "role", "win_rate", "games", *terms)
 
 
 def recommend_distinct_champions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Three different champions per player, so that one champion cannot fill two slots."""
-    data = Datasets(spark, data_dir)
-    return recommender.recommend_distinct(data.profiles(), data.offers())
+    return recommender.recommend(*Datasets(spark, data_dir).recommender_inputs(), distinct_champions=True)
 
 
 def recommend_normalized_names(spark: SparkSession, data_dir: str) -> DataFrame:
     """Recommendations with spellings reconciled to the catalog, so that marks and case hide no champion."""
     data = Datasets(spark, data_dir)
     champions = data.read("champions")
-    counts = meta.add_counts(respell(meta.count_lines(data.read("match_lines")), champions))
-    offers = recommender.build_offers(materialize(meta.to_meta(counts), "meta"), champions)
-    return recommender.recommend(build_profiles(respell(data.history(), champions), champions), offers)
+
+    def store_profiles() -> DataFrame:
+        profiles = build_profiles(respell(data.history(), champions), champions)
+        return materialize(profiles.select("player_id", *recommender.PROFILE_COLUMNS), "profiles")
+
+    def store_offers() -> DataFrame:
+        counts = meta.add_counts(respell(meta.count_lines(data.read("match_lines")), champions))
+        return recommender.build_offers(materialize(meta.to_meta(counts), "meta"), champions)
+
+    return recommender.recommend(*run_together(spark, store_profiles, store_offers))
 
 
 def recommend_by_coplay(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -61,20 +66,22 @@ def recommend_by_coplay(spark: SparkSession, data_dir: str) -> DataFrame:
 def recommendation_cards(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each recommendation ready for display, with its splash image and cleaned tags."""
     data = Datasets(spark, data_dir)
-    formatted = reports.format_recommendations(data.recommendations(), data.read("champions"), data.aliases())
-    return reports.recommendation_cards(formatted)
+    best, aliases = run_together(spark, data.recommendations, data.aliases)
+    return reports.recommendation_cards(reports.format_recommendations(best, data.read("champions"), aliases))
 
 
 def player_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every request answered with a JSON report, shown as one row per request and recommendation."""
     data = Datasets(spark, data_dir)
     meta_path, assets_path = data.output("meta"), data.output("assets")
-    run_together(
+    requests = Requests(data.read("lookups"), data)
+    profiles, *_ = run_together(
         spark,
+        requests.profiles,
         lambda: builds.publish_meta(spark, data.path("match_lines"), meta_path),
         lambda: builds.publish_assets(data.read("catalog_docs"), assets_path),
     )
-    served = answer_requests(data.read("lookups"), data, meta_path, assets_path, data.output("answers"))
+    served = requests.publish_reports(profiles, meta_path, assets_path, data.output("answers"))
     return reports.flatten_reports(served)
 
 
@@ -87,11 +94,8 @@ def recommendation_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The change feed from refreshing the recommendations as of the cutoff with everything since."""
     earlier, data = Datasets(spark, data_dir, before=CUTOFF), Datasets(spark, data_dir)
     table = ServingTable(spark, data.output("serving"))
-    _, profiles, offers = run_together(
-        spark,
-        lambda: table.replace("early", earlier.recommendations()),
-        lambda: materialize(data.profiles(), "profiles"),
-        data.offers,
+    _, (profiles, offers) = run_together(
+        spark, lambda: table.replace("early", earlier.recommendations()), data.recommender_inputs
     )
     table.replace("late", recommender.recommend(profiles, offers))
     return table.publish_feed("late", profiles)
@@ -99,28 +103,30 @@ def recommendation_changes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def weight_sensitivity(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much each term of the score drives the recommendations, found by switching it off."""
-    data = Datasets(spark, data_dir)
-    return evaluation.weight_sensitivity(recommender.rankable_candidates(data.profiles(), data.offers()))
+    candidates = recommender.rankable_candidates(*Datasets(spark, data_dir).recommender_inputs())
+    return evaluation.weight_sensitivity(candidates)
 
 
 def recommendation_exposure(spark: SparkSession, data_dir: str) -> DataFrame:
     """Popularity bias: each champion's share of recommendations beside its share of recent play."""
     data = Datasets(spark, data_dir)
-    champions = data.read("champions")
-    played, offers = run_together(spark, lambda: materialize(data.history(), "history"), data.offers)
-    best = recommender.recommend(build_profiles(played, champions), offers)
-    return evaluation.recommendation_exposure(best, played, champions)
+    profiles, offers = data.recommender_inputs("played")
+    best = recommender.recommend(profiles, offers)
+    return evaluation.recommendation_exposure(best, profiles, data.read("champions"))
 
 
 def recommendation_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether players took up what was recommended at the cutoff, against a most-popular baseline."""
-    data = Datasets(spark, data_dir, before=CUTOFF)
-    return evaluation.backtest(data.profiles(), data.offers(), data.later_picks())
+    return evaluation.backtest(*Datasets(spark, data_dir, before=CUTOFF).recommender_inputs("adopted"))
 
 
 def replay_lookups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every request answered again from the history that its player had at that moment."""
     data = Datasets(spark, data_dir)
-    requests, offers = run_together(spark, lambda: materialize(data.requests(), "requests"), data.offers)
-    matches = data.matches(*history.SOURCE_COLUMNS)
-    return evaluation.replay_requests(requests, data.read("match_index"), matches, data.read("champions"), offers)
+
+    def store_timeline() -> DataFrame:
+        requests, matches = materialize(data.requests(), "requests"), data.matches(*history.SOURCE_COLUMNS)
+        return point_in_time.build_timeline(requests, data.read("match_index"), matches)
+
+    timeline, offers = run_together(spark, store_timeline, data.offers)
+    return point_in_time.replay_requests(timeline, data.read("champions"), offers)

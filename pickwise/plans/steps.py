@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from pickwise.functions import numbers, text
 from pickwise.operators import accounts, catalog, dump, history, meta, picks, profiles, recommender, reports
-from pickwise.operators.relational import broadcast_if_small
+from pickwise.operators.joins import join_lookup
 from pickwise.plans.datasets import Datasets
 from pickwise.rules import ASSET_VERSION, FEATURES, PERFORMANCE, STYLES
 
@@ -61,9 +61,7 @@ def first_participant(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def join_match_details(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each recent match with the player's seat and champion, which are null where the store lacks them."""
-    data = Datasets(spark, data_dir)
-    slots = history.recent_slots(data.read("match_index"), data.matches(*history.SOURCE_COLUMNS))
-    return slots.select("player_id", "match_id", "recency", "seat", "champion")
+    return Datasets(spark, data_dir).slots().select("player_id", "match_id", "recency", "seat", "champion")
 
 
 def quarantine_matches(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -132,8 +130,8 @@ def split_tags(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per pick and cleaned tag of its champion, in the catalog's order."""
     data = Datasets(spark, data_dir)
     pieces = F.posexplode(text.split_tags(F.col("tags"))).alias("position", "tag")
-    tags = broadcast_if_small(data.read("champions").select("champion", pieces))
-    return data.picks("champion").join(tags, "champion").select(*_PICK, "position", "tag")
+    tags = data.read("champions").select("champion", pieces)
+    return join_lookup(data.picks("champion"), tags, ["champion"]).select(*_PICK, "position", "tag")
 
 
 def join_history_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -198,7 +196,7 @@ def popularity_score(spark: SparkSession, data_dir: str) -> DataFrame:
 def candidates_in_roles(spark: SparkSession, data_dir: str) -> DataFrame:
     """What is on offer in each player's favorite roles, played or not."""
     data = Datasets(spark, data_dir)
-    return recommender.offers_in_roles(data.profiles(), data.offers()).select(*_CANDIDATE, "role_rank")
+    return recommender.offers_in_roles(*data.recommender_inputs()).select(*_CANDIDATE, "role_rank")
 
 
 def exclude_played(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -227,7 +225,7 @@ def hybrid_score(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def top_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each player's best candidates, computed in one plan without publishing a history."""
+    """Each player's best candidates, straight from the match store without publishing a history."""
     return Datasets(spark, data_dir).recommendations()
 
 
@@ -243,4 +241,4 @@ def _labeled(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
 
 def _scored(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
     data = Datasets(spark, data_dir)
-    return recommender.score_candidates(data.profiles(), data.offers()).select(*_CANDIDATE, *columns)
+    return recommender.score_candidates(*data.recommender_inputs()).select(*_CANDIDATE, *columns)

@@ -1,69 +1,66 @@
-"""Queries that replay stored tables through a stream job and return its table after the last batch."""
+"""Queries that feed stored tables through a stream job and return its table after the last batch."""
 
 from pyspark.sql import DataFrame, SparkSession
 
 from pickwise.concurrency import run_together
-from pickwise.operators import history, recommender
+from pickwise.operators import recommender
 from pickwise.operators.accounts import handle_owners
-from pickwise.operators.picks import PICK_COUNT
+from pickwise.operators.joins import HotKeys
 from pickwise.plans.datasets import Datasets
 from pickwise.sources import files
 from pickwise.sources.scratch import materialize
+from pickwise.streaming.backfill import backfill
 from pickwise.streaming.dump import DumpIntake, LiveMeta
 from pickwise.streaming.lookups import LookupFollowups, LookupService, prepare_answers
 from pickwise.streaming.matches import DailyPicks, LiveProfiles, PlaySessions
-from pickwise.streaming.replay import replay
 
 
 def stream_meta(spark: SparkSession, data_dir: str) -> DataFrame:
     """The meta, kept live while dump lines arrive."""
     data = Datasets(spark, data_dir)
-    return replay(LiveMeta(spark, data.output("live-meta")), data.read("match_lines"))
+    return backfill(LiveMeta(spark, data.output("live-meta")), data)
 
 
 def stream_dump_intake(spark: SparkSession, data_dir: str) -> DataFrame:
     """Arriving dump lines validated and upserted into a table with one document per match."""
     data = Datasets(spark, data_dir)
-    documents = replay(DumpIntake(spark, data.output("dump-intake")), data.read("match_lines"))
-    return documents.selectExpr("match_id", "line_id", "match_ts", f"{PICK_COUNT} AS picks", "copies", "first_landed")
+    documents = backfill(DumpIntake(spark, data.output("dump-intake")), data)
+    return documents.select("match_id", "line_id", "match_ts", "picks", "copies", "first_landed")
 
 
 def stream_daily_picks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Picks and wins per champion and day, from match documents that arrive late and more than once."""
     data = Datasets(spark, data_dir)
-    return replay(DailyPicks(spark, data.output("daily-picks")), data.matches("champion", "win"))
+    return backfill(DailyPicks(spark, data.output("daily-picks")), data)
 
 
 def stream_player_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each player's profile over their newest matches, kept current as match documents arrive."""
     data = Datasets(spark, data_dir)
-    job = LiveProfiles(spark, data.output("live-profiles"), data.read("champions"))
-    return replay(job, data.matches(*history.SOURCE_COLUMNS))
+    return backfill(LiveProfiles(spark, data.output("live-profiles"), data.read("champions")), data)
 
 
 def stream_play_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Arriving matches grouped into play sessions, the natural moments to refresh a player's report."""
     data = Datasets(spark, data_dir)
-    return replay(PlaySessions(spark, data.output("play-sessions")), data.read("match_index"))
+    return backfill(PlaySessions(spark, data.output("play-sessions")), data)
 
 
 def stream_serve_lookups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each arriving request answered exactly once from precomputed recommendations."""
     data = Datasets(spark, data_dir)
-    owners, profiles, offers = run_together(
-        spark,
-        lambda: materialize(handle_owners(data.read("accounts")), "owners"),
-        lambda: materialize(data.profiles(), "profiles"),
-        data.offers,
-    )
-    answers = prepare_answers(profiles, recommender.recommend(profiles, offers))
-    answers = files.write_parquet(answers, data.output("answers"))
-    return replay(LookupService(spark, data.output("lookup-service"), owners, answers), data.read("lookups"))
+    owners, (profiles, offers) = run_together(spark, lambda: _owners(data), data.recommender_inputs)
+    answers = prepare_answers(owners, profiles, recommender.recommend(profiles, offers))
+    stored = files.write_parquet(answers, data.output("answers"))
+    return backfill(LookupService(spark, data.output("lookup-service"), stored), data)
 
 
 def stream_lookup_followups(spark: SparkSession, data_dir: str) -> DataFrame:
     """What players picked within an hour of asking, from the request stream joined with the match stream."""
     data = Datasets(spark, data_dir)
-    owners = materialize(handle_owners(data.read("accounts")), "owners")
-    job = LookupFollowups(spark, data.output("followups"), owners)
-    return replay(job, data.read("lookups"), data.matches("player_id", "champion", "win"))
+    hot_handles = HotKeys(data.read("lookups"), ["handle"])
+    return backfill(LookupFollowups(spark, data.output("followups"), _owners(data), hot_handles), data)
+
+
+def _owners(data: Datasets) -> DataFrame:
+    return materialize(handle_owners(data.read("accounts")), "owners")

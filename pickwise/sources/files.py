@@ -23,9 +23,9 @@ def existing(spark: SparkSession, path: str) -> list[str]:
     return [path] if Folder(spark, path).names() else []
 
 
-def write_parquet(frame: DataFrame, path: str) -> DataFrame:
+def write_parquet(frame: DataFrame, path: str, *partition_by: str) -> DataFrame:
     """Replace a Parquet table and return its stored rows."""
-    frame.write.parquet(path, mode="overwrite")
+    frame.write.partitionBy(*partition_by).parquet(path, mode="overwrite")
     return frame.sparkSession.read.schema(frame.schema).parquet(path)
 
 

@@ -10,6 +10,10 @@ from pyspark.sql import functions as F
 
 from pickwise.sources.folders import Folder
 
+Transform = Callable[[DataFrame], DataFrame]
+
+COMPACT_EVERY = 32
+
 _BATCH_NAME = re.compile(r"[A-Za-z0-9][A-Za-z0-9_-]*")
 _SNAPSHOT = "_snapshot"
 
@@ -27,8 +31,9 @@ class MergeTable:
     of the batch, a stopped update leaves the table as it was, and a repeated one is ignored. After
     `compact_every` batches the merged rows are stored as a snapshot, and reads start from there.
 
-    `merge` sees an extra `step` column that grows with each batch, and must accept its own output as input.
-    Without it the table is an append-only log. There may be one writer at a time.
+    `merge` sees an extra `step` column that grows with each batch. It must accept its own output as input,
+    and a batch must be merged within itself already. Without `merge` the table is an append-only log.
+    There may be one writer at a time.
     """
 
     def __init__(
@@ -36,8 +41,8 @@ class MergeTable:
         spark: SparkSession,
         path: str,
         schema: str,
-        merge: Callable[[DataFrame], DataFrame] | None = None,
-        compact_every: int = 32,
+        merge: Transform | None = None,
+        compact_every: int = COMPACT_EVERY,
     ) -> None:
         self._spark = spark
         self._path = path
@@ -46,9 +51,9 @@ class MergeTable:
         self._compact_every = compact_every
         self._markers = Folder(spark, f"{path}/commits")
 
-    def has(self, batch: str) -> bool:
-        """Whether the named batch has been applied."""
-        return any(commit.batch == batch for commit in self._commits())
+    def batches(self) -> list[str]:
+        """The names of the batches that have been applied, oldest first."""
+        return [commit.batch for commit in self._commits() if commit.batch != _SNAPSHOT]
 
     def apply(self, batch: str, rows: DataFrame) -> None:
         """Add `rows` under the name `batch`, unless that name has been applied before."""
@@ -62,25 +67,23 @@ class MergeTable:
         if self._merge and len(_since_snapshot(commits)) >= self._compact_every:
             self._commit(step + 1, _SNAPSHOT, self.read())
 
-    def read(self, through: str | None = None, matching: DataFrame | None = None) -> DataFrame:
-        """The merged rows, now or as they stood after the batch named by `through`.
+    def read(self, keep: Transform | None = None) -> DataFrame:
+        """The merged rows.
 
-        `matching` holds some of the key columns, and limits the rows to its values before they are merged.
+        `keep` filters rows before they are merged. With any row it must keep all that supersede it.
         """
-        commits = self._commits()
-        if through is not None:
-            commits = commits[: self._find(through).step + 1]
-        rows = self._rows(_since_snapshot(commits))
-        if matching is not None:
-            rows = rows.join(matching, matching.columns, "left_semi").select(*rows.columns)
-        return (self._merge(rows) if self._merge else rows).drop("step")
+        commits = _since_snapshot(self._commits())
+        rows = self._rows(commits)
+        if keep:
+            rows = keep(rows).select(*rows.columns)
+        if self._merge and len(commits) > 1:
+            rows = self._merge(rows)
+        return rows.drop("step")
 
     def changes(self, batch: str) -> DataFrame:
         """The rows that the named batch brought."""
-        return self._rows([self._find(batch)]).drop("step")
-
-    def _find(self, batch: str) -> _Commit:
-        return {commit.batch: commit for commit in self._commits()}[batch]
+        by_name = {commit.batch: commit for commit in self._commits()}
+        return self._rows([by_name[batch]]).drop("step")
 
     def _commits(self) -> list[_Commit]:
         parts = [(name.split("."), name) for name in self._markers.names()]
@@ -103,14 +106,22 @@ class KeyedTable(MergeTable):
     """
 
     def __init__(
-        self, spark: SparkSession, path: str, schema: str, keys: Sequence[str], compact_every: int = 32
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: str,
+        keys: Sequence[str],
+        compact_every: int = COMPACT_EVERY,
     ) -> None:
         super().__init__(spark, path, f"{schema}, deleted boolean", self._newest, compact_every)
         self._keys = keys
 
+    def read(self, keep: Transform | None = None) -> DataFrame:
+        return super().read(keep).where("deleted IS NOT TRUE").drop("deleted")
+
     def _newest(self, rows: DataFrame) -> DataFrame:
         age = F.row_number().over(Window.partitionBy(*self._keys).orderBy(F.desc("step")))
-        return rows.withColumn("age", age).where("age = 1 AND deleted IS NOT TRUE").drop("age", "deleted")
+        return rows.withColumn("age", age).where("age = 1").drop("age")
 
 
 def _since_snapshot(commits: Sequence[_Commit]) -> Sequence[_Commit]:

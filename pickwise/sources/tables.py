@@ -1,6 +1,6 @@
 """The raw input tables: one Parquet file or folder per table, side by side in a data folder."""
 
-from collections.abc import Iterator
+from collections.abc import Collection, Iterator
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -24,17 +24,17 @@ class Tables:
         """Where the named table is stored."""
         return f"{self.folder}/{name}.parquet"
 
-    def read(self, name: str) -> DataFrame:
-        """The named table, under its declared schema."""
-        return self.spark.read.schema(schemas.INPUT_TABLES[name]).parquet(self.path(name))
+    def read(self, name: str, pick_columns: Collection[str] = schemas.PICK_COLUMNS) -> DataFrame:
+        """The named table under its declared schema, with match documents cut down to `pick_columns`."""
+        schema = schemas.match_schema(pick_columns) if name == "matches" else schemas.INPUT_TABLES[name]
+        return self.spark.read.schema(schema).parquet(self.path(name))
 
     def matches(self, *columns: str) -> DataFrame:
         """Match documents with only the fields behind the given pick columns; all fields if none is given."""
-        schema = schemas.match_schema(columns or schemas.PICK_COLUMNS)
-        return self.spark.read.schema(schema).parquet(self.path("matches"))
+        return self.read("matches", columns or schemas.PICK_COLUMNS)
 
     def check_schemas(self) -> None:
-        """Raise `SchemaMismatch` with every difference; a declared read would hide a lost column as nulls."""
+        """Raise `SchemaMismatch` with every difference. A declared read shows a lost column as nulls."""
         problems = [problem for name in schemas.INPUT_TABLES for problem in self._problems(name)]
         if problems:
             raise SchemaMismatch("; ".join(problems))

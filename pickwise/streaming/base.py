@@ -1,11 +1,14 @@
 """What all stream jobs share: one folder for checkpoint and result, and exactly-once batches."""
 
 from abc import ABC, abstractmethod
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from pickwise.sources.merge_table import MergeTable
+from pickwise.sources.schemas import PICK_COLUMNS
 
 
 class StreamJob(ABC):
@@ -13,9 +16,12 @@ class StreamJob(ABC):
 
     After a stop, Spark replays the batch that was under way with the same number and rows. The table
     ignores a batch that it already holds, so no row is lost or repeated. No job sets a watermark, because
-    a row counts however late it comes; run them with the RocksDB state store, which keeps state off the heap.
+    a row counts however late it comes; use the RocksDB state store, which keeps state off the heap.
     """
 
+    # The input tables that `transform` takes as streams, and the pick columns it needs of match documents.
+    inputs: tuple[str, ...]
+    pick_columns: tuple[str, ...] = PICK_COLUMNS
     output_mode = "append"
 
     def __init__(self, spark: SparkSession, folder: str, table: MergeTable) -> None:
@@ -27,9 +33,9 @@ class StreamJob(ABC):
     def transform(self, *streams: DataFrame) -> DataFrame:
         """The streaming part of the job."""
 
-    def changes(self, batch: DataFrame, name: str) -> DataFrame:
-        """The rows to add to the table for one batch of `transform`'s output."""
-        return batch
+    def write(self, batch: DataFrame, name: str) -> None:
+        """Store one batch of `transform`'s output. Applying it to `table` must be the last step."""
+        self.table.apply(name, batch)
 
     def read(self) -> DataFrame:
         """The result as of the last finished batch."""
@@ -41,18 +47,30 @@ class StreamJob(ABC):
             self.transform(*streams)
             .writeStream.outputMode(self.output_mode)
             .option("checkpointLocation", f"{self.folder}/checkpoint")
-            .foreachBatch(self._apply)
+            .foreachBatch(self._write_once)
             .trigger(**(trigger or {"availableNow": True}))
             .start()
         )
 
-    def _apply(self, batch: DataFrame, number: int) -> None:
+    def _write_once(self, batch: DataFrame, number: int) -> None:
         name = f"batch-{number}"
-        batch.persist()
-        try:
-            # State is committed only by tasks that run to their end, so even a replayed batch is read in full.
-            batch.write.format("noop").mode("append").save()
-            if not self.table.has(name):
-                self.table.apply(name, self.changes(batch, name))
-        finally:
-            batch.unpersist()
+        if name in self.table.batches():
+            _read_to_end(batch)
+        else:
+            self.write(batch, name)
+
+
+@contextmanager
+def cached(batch: DataFrame) -> Iterator[None]:
+    """Compute a batch once, for a `write` that uses it several times."""
+    batch.persist()
+    try:
+        _read_to_end(batch)
+        yield
+    finally:
+        batch.unpersist()
+
+
+def _read_to_end(batch: DataFrame) -> None:
+    """Streaming state is committed only by tasks that run to their end."""
+    batch.write.format("noop").mode("append").save()

@@ -3,20 +3,23 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from pickwise.operators import dump, meta
+from pickwise.operators.picks import PICK_COUNT
 from pickwise.operators.relational import exprs
 from pickwise.rules import MIN_GAMES
 from pickwise.sources import schemas
 from pickwise.sources.merge_table import KeyedTable, MergeTable
-from pickwise.streaming.base import StreamJob
+from pickwise.streaming.base import StreamJob, cached
 
 
 class LiveMeta(StreamJob):
     """The meta, kept live. The state counts every group, so one that passes the threshold is complete."""
 
+    inputs = ("match_lines",)
     output_mode = "update"
 
     def __init__(self, spark: SparkSession, folder: str, min_games: int = MIN_GAMES) -> None:
-        super().__init__(spark, folder, KeyedTable(spark, f"{folder}/meta", schemas.META, ["champion", "role"]))
+        table = KeyedTable(spark, f"{folder}/meta", schemas.META, ["champion", "role"])
+        super().__init__(spark, folder, table)
         self._min_games = min_games
 
     def transform(self, lines: DataFrame) -> DataFrame:
@@ -26,27 +29,36 @@ class LiveMeta(StreamJob):
 class DumpIntake(StreamJob):
     """One document per match, the copy that landed last, with rejected lines set aside in `quarantine`."""
 
+    inputs = ("match_lines",)
+
+    _DOCUMENTS = (
+        f"{schemas.INPUT_TABLES['matches']}, picks int, "
+        "line_id bigint, landed_at timestamp_ntz, copies bigint, first_landed timestamp_ntz"
+    )
+    _REJECTS = f"{schemas.INPUT_TABLES['match_lines']}, reason string"
+
     def __init__(self, spark: SparkSession, folder: str) -> None:
-        documents = (
-            f"{schemas.INPUT_TABLES['matches']}, "
-            "line_id bigint, landed_at timestamp_ntz, copies bigint, first_landed timestamp_ntz"
-        )
-        super().__init__(spark, folder, MergeTable(spark, f"{folder}/matches", documents, _merge_copies))
-        rejects = f"{schemas.INPUT_TABLES['match_lines']}, reason string"
-        self.quarantine = MergeTable(spark, f"{folder}/quarantine", rejects)
+        table = MergeTable(spark, f"{folder}/matches", self._DOCUMENTS, _merge_copies)
+        super().__init__(spark, folder, table)
+        self.quarantine = MergeTable(spark, f"{folder}/quarantine", self._REJECTS)
 
     def transform(self, lines: DataFrame) -> DataFrame:
         return dump.without_accepted_text(dump.parse_lines(lines))
 
-    def changes(self, batch: DataFrame, name: str) -> DataFrame:
-        self.quarantine.apply(name, dump.rejected_lines(batch))
-        return _merge_copies(dump.accepted_lines(batch).selectExpr("*", "1L AS copies", "landed_at AS first_landed"))
+    def write(self, batch: DataFrame, name: str) -> None:
+        with cached(batch):
+            self.quarantine.apply(name, dump.rejected_lines(batch))
+            copies = dump.accepted_lines(batch).selectExpr(
+                "*", f"{PICK_COUNT} AS picks", "1L AS copies", "landed_at AS first_landed"
+            )
+            self.table.apply(name, _merge_copies(copies))
 
 
 def _merge_copies(copies: DataFrame) -> DataFrame:
-    latest = "max_by(struct(match_ts, info, line_id, landed_at), struct(landed_at, line_id)) AS latest"
-    return (
-        copies.groupBy("match_id")
-        .agg(*exprs(latest, "sum(copies) AS copies", "min(first_landed) AS first_landed"))
-        .select("match_id", "latest.*", "copies", "first_landed")
+    latest = [
+        f"max_by({name}, struct(landed_at, line_id)) AS {name}"
+        for name in ("match_ts", "info", "picks", "line_id", "landed_at")
+    ]
+    return copies.groupBy("match_id").agg(
+        *exprs(*latest, "sum(copies) AS copies", "min(first_landed) AS first_landed")
     )

@@ -7,73 +7,92 @@ from pyspark.sql import functions as F
 
 from pickwise.functions.times import epoch_micros, time_slot
 from pickwise.operators.accounts import match_owners
+from pickwise.operators.joins import HotKeys
 from pickwise.operators.picks import explode_picks
+from pickwise.operators.relational import exprs
 from pickwise.sources.merge_table import MergeTable
-from pickwise.streaming.base import StreamJob
+from pickwise.streaming.base import StreamJob, cached
 
 FOLLOWUP_WINDOW = timedelta(minutes=60)
 
-_ANSWER_COLUMNS = ("first_champion", "second_champion", "third_champion")
+_PLACES = ("first_champion", "second_champion", "third_champion")
+_ANSWER_STATUS = """
+    CASE
+        WHEN status <> 'ok' THEN status
+        WHEN has_history IS NULL THEN 'no_history'
+        WHEN first_champion IS NULL THEN 'no_candidates'
+        ELSE 'ok'
+    END AS status
+"""
 
 
-def prepare_answers(profiles: DataFrame, recommendations: DataFrame) -> DataFrame:
-    """One row per player with a history, holding the champions of their first three ranks."""
-    places = [
-        F.expr(f"max(if(rank = {rank}, champion, NULL)) AS {name}") for rank, name in enumerate(_ANSWER_COLUMNS, 1)
-    ]
-    return profiles.select("player_id").join(recommendations.groupBy("player_id").agg(*places), "player_id", "left")
+def prepare_answers(owners: DataFrame, profiles: DataFrame, recommendations: DataFrame) -> DataFrame:
+    """Per known handle: its owner, whether that player `has_history`, and their first three champions."""
+    places = [f"max(if(rank = {rank}, champion, NULL)) AS {name}" for rank, name in enumerate(_PLACES, 1)]
+    champions = recommendations.groupBy("player_id").agg(*exprs(*places))
+    by_player = profiles.selectExpr("player_id", "true AS has_history").join(champions, "player_id", "left")
+    return HotKeys(owners, ["player_id"]).join(owners, by_player, "left")
 
 
 class LookupService(StreamJob):
-    """One answer per request, failures included, from stored handle `owners` and prepared `answers`."""
+    """One answer per request, failures included, from the stored output of `prepare_answers`."""
 
-    def __init__(self, spark: SparkSession, folder: str, owners: DataFrame, answers: DataFrame) -> None:
-        champions = ", ".join(f"{name} string" for name in _ANSWER_COLUMNS)
-        schema = f"request_id bigint, player_id string, status string, {champions}"
-        super().__init__(spark, folder, MergeTable(spark, f"{folder}/answers", schema))
-        self._owners = owners
+    inputs = ("lookups",)
+
+    _LOG = (
+        "request_id bigint, player_id string, status string, "
+        "first_champion string, second_champion string, third_champion string"
+    )
+
+    def __init__(self, spark: SparkSession, folder: str, answers: DataFrame) -> None:
+        super().__init__(spark, folder, MergeTable(spark, f"{folder}/answers", self._LOG))
         self._answers = answers
 
     def transform(self, lookups: DataFrame) -> DataFrame:
         return lookups.select("request_id", "handle").dropDuplicates(["request_id"])
 
-    def changes(self, batch: DataFrame, name: str) -> DataFrame:
-        asked = self._owners.join(batch.select("handle").distinct(), "handle", "left_semi")
-        known = asked.join(self._answers.withColumn("has_history", F.lit(True)), "player_id", "left")
-        status = """
-            CASE
-                WHEN status <> 'ok' THEN status
-                WHEN has_history IS NULL THEN 'no_history'
-                WHEN first_champion IS NULL THEN 'no_candidates'
-                ELSE 'ok'
-            END
-        """
-        return match_owners(batch, known).selectExpr("request_id", "player_id", f"{status} AS status", *_ANSWER_COLUMNS)
+    def write(self, batch: DataFrame, name: str) -> None:
+        with cached(batch):
+            # A small batch only scans the stored answers for its handles, and never shuffles them all.
+            wanted = self._answers.join(batch.select("handle").distinct(), "handle", "left_semi")
+            answered = match_owners(batch, wanted, HotKeys(batch, ["handle"]))
+            self.table.apply(name, answered.selectExpr("request_id", "player_id", _ANSWER_STATUS, *_PLACES))
 
 
 class LookupFollowups(StreamJob):
     """What players picked soon after asking: requests joined with matches, whichever arrives first.
 
     The streams meet on player and time slot, so a request is compared with two slots of its player's
-    matches rather than with all of them, and a celebrity's state is spread over many keys.
+    matches rather than with all of them, and a celebrity's state is spread over many keys. A stream cannot
+    be counted ahead, so `hot_handles` come from earlier requests.
     """
 
+    inputs = ("lookups", "matches")
+    pick_columns = ("player_id", "champion", "win")
+
+    _LOG = (
+        "request_id bigint, match_id string, player_id string, champion string, win boolean, "
+        "wait_seconds bigint"
+    )
+
     def __init__(
-        self, spark: SparkSession, folder: str, owners: DataFrame, window: timedelta = FOLLOWUP_WINDOW
+        self,
+        spark: SparkSession,
+        folder: str,
+        owners: DataFrame,
+        hot_handles: HotKeys,
+        window: timedelta = FOLLOWUP_WINDOW,
     ) -> None:
-        schema = (
-            "request_id bigint, match_id string, player_id string, champion string, win boolean, wait_seconds bigint"
-        )
-        super().__init__(spark, folder, MergeTable(spark, f"{folder}/followups", schema))
+        super().__init__(spark, folder, MergeTable(spark, f"{folder}/followups", self._LOG))
         self._owners = owners
+        self._hot_handles = hot_handles
         self._window_micros = window // timedelta(microseconds=1)
 
     def transform(self, lookups: DataFrame, matches: DataFrame) -> DataFrame:
         window = self._window_micros
         asked_slot = time_slot(F.col("asked"), window)
         requests = (
-            lookups.dropDuplicates(["request_id"])
-            .join(self._owners, "handle")
+            self._hot_handles.join(lookups.dropDuplicates(["request_id"]), self._owners)
             .select("request_id", "player_id", epoch_micros(F.col("requested_at")).alias("asked"))
             .withColumn("slot", F.explode(F.array(asked_slot, asked_slot + window)))
         )
@@ -81,13 +100,13 @@ class LookupFollowups(StreamJob):
         picks = (
             explode_picks(documents.selectExpr("*", "info.participants.puuid AS players"))
             .where("seat = array_position(players, player_id) - 1")
-            .select("match_id", "player_id", "champion", "win", epoch_micros(F.col("match_ts")).alias("started"))
+            .withColumn("started", epoch_micros(F.col("match_ts")))
+            .select("match_id", "player_id", "champion", "win", "started")
             .withColumn("slot", time_slot(F.col("started"), window))
         )
         return (
             requests.join(picks, ["player_id", "slot"])
             .where(f"started - asked BETWEEN 0 AND {window - 1}")
-            .selectExpr(
-                "request_id", "match_id", "player_id", "champion", "win", "(started - asked) DIV 1000000 AS wait_seconds"
-            )
+            .withColumn("wait_seconds", F.expr("(started - asked) DIV 1000000"))
+            .select("request_id", "match_id", "player_id", "champion", "win", "wait_seconds")
         )

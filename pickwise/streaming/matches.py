@@ -4,75 +4,97 @@ from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
-from pickwise.jobs.stores import HistoryStore
-from pickwise.operators import history
+from pickwise.operators import history, sessions
 from pickwise.operators.meta import count_picks
 from pickwise.operators.picks import explode_picks
 from pickwise.operators.profiles import build_profiles
-from pickwise.operators.sessions import SESSION_GAP, merge_sessions, single_match_sessions
 from pickwise.rules import FEATURES, HISTORY_LENGTH, PERFORMANCE
-from pickwise.sources.merge_table import KeyedTable
-from pickwise.streaming.base import StreamJob
+from pickwise.sources.merge_table import KeyedTable, MergeTable
+from pickwise.streaming.base import StreamJob, cached
 
 
 class DailyPicks(StreamJob):
     """Games and wins per champion and day of play, counting each match once."""
 
+    inputs = ("matches",)
+    pick_columns = ("champion", "win")
     output_mode = "update"
 
+    _COUNTS = "day date, champion string, games bigint, wins bigint"
+
     def __init__(self, spark: SparkSession, folder: str) -> None:
-        schema = "day date, champion string, games bigint, wins bigint"
-        super().__init__(spark, folder, KeyedTable(spark, f"{folder}/counts", schema, ["day", "champion"]))
+        table = KeyedTable(spark, f"{folder}/counts", self._COUNTS, ["day", "champion"])
+        super().__init__(spark, folder, table)
 
     def transform(self, matches: DataFrame) -> DataFrame:
         dated = matches.where("match_ts IS NOT NULL").dropDuplicates(["match_id"])
-        return count_picks(explode_picks(dated.selectExpr("date(match_ts) AS day", "info")), "day", "champion")
+        picks = explode_picks(dated.selectExpr("date(match_ts) AS day", "info"))
+        return count_picks(picks, "day", "champion")
 
 
 class LiveProfiles(StreamJob):
-    """Each player's profile over their newest matches, by time of play rather than of arrival."""
-
-    def __init__(self, spark: SparkSession, folder: str, champions: DataFrame, length: int = HISTORY_LENGTH) -> None:
-        means = ", ".join(f"{name} double" for name in (*FEATURES, *PERFORMANCE))
-        schema = f"player_id string, games bigint, main_role string, {means}"
-        super().__init__(spark, folder, KeyedTable(spark, f"{folder}/profiles", schema, ["player_id"]))
-        self._histories = HistoryStore(spark, f"{folder}/histories", length)
+    """Each player's profile over their newest matches, by time of play rather than of arrival.
+
+    The newest matches are kept in a table instead of per-player streaming state, because a batch can be
+    cut to the history length before its shuffle, while state would receive every match of the bots.
+    """
+
+    inputs = ("matches",)
+    pick_columns = history.SOURCE_COLUMNS
+
+    _SLOTS = (
+        "player_id string, match_id string, match_ts timestamp_ntz, is_usable boolean, "
+        "champion string, role string, kills int, assists int, vision int"
+    )
+    _PROFILES = (
+        "player_id string, games bigint, main_role string, attack double, defense double, magic double, "
+        "difficulty double, kills double, assists double, vision double"
+    )
+
+    def __init__(
+        self, spark: SparkSession, folder: str, champions: DataFrame, length: int = HISTORY_LENGTH
+    ) -> None:
+        table = KeyedTable(spark, f"{folder}/profiles", self._PROFILES, ["player_id"])
+        super().__init__(spark, folder, table)
+        self._slots = MergeTable(spark, f"{folder}/slots", self._SLOTS, self._merge_slots)
         self._champions = champions
         self._length = length
 
     def transform(self, matches: DataFrame) -> DataFrame:
         return matches
 
-    def changes(self, batch: DataFrame, name: str) -> DataFrame:
-        players = batch.selectExpr("explode(info.participants.puuid) AS player_id")
+    def write(self, batch: DataFrame, name: str) -> None:
         arrived = history.newest(history.checked_picks(batch), self._length)
-        changed = self._histories.merge(name, arrived, players).select("player_id").distinct()
-        histories = self._histories.read(changed)
-        profiles = build_profiles(histories, self._champions)
+        arrived = arrived.selectExpr("*", f"{history.IS_USABLE} AS is_usable")
+        self._slots.apply(name, arrived.select(*self._slots.read().columns))
+        touched = self._slots.changes(name).select("player_id").distinct()
+        slots = self._slots.read(keep=lambda rows: rows.join(touched, "player_id", "left_semi"))
+        profiles = build_profiles(slots.where("is_usable"), self._champions)
         # Invalid matches can push out a player's last valid one, and the profile goes with it.
-        return changed.join(profiles, "player_id", "left").selectExpr(
-            "player_id", "games", "roles[0] AS main_role", *FEATURES, *PERFORMANCE, "games IS NULL AS deleted"
-        )
+        columns = ["games", "roles[0] AS main_role", *FEATURES, *PERFORMANCE, "games IS NULL AS deleted"]
+        self.table.apply(name, touched.join(profiles, "player_id", "left").selectExpr("player_id", *columns))
+
+    def _merge_slots(self, slots: DataFrame) -> DataFrame:
+        distinct = slots.drop("step").repartition("player_id").distinct()
+        return history.newest(distinct, self._length).drop("recency")
 
 
 class PlaySessions(StreamJob):
     """Each player's play sessions. A late match extends a stored session, or joins two into one."""
 
-    _KEY = ("player_id", "session_start")
+    inputs = ("match_index",)
 
-    def __init__(self, spark: SparkSession, folder: str, gap: timedelta = SESSION_GAP) -> None:
-        schema = "player_id string, session_start timestamp_ntz, session_end timestamp_ntz, games bigint"
-        super().__init__(spark, folder, KeyedTable(spark, f"{folder}/sessions", schema, self._KEY))
+    _SESSIONS = "player_id string, session_start timestamp_ntz, session_end timestamp_ntz, games bigint"
+
+    def __init__(self, spark: SparkSession, folder: str, gap: timedelta = sessions.SESSION_GAP) -> None:
+        table = KeyedTable(spark, f"{folder}/sessions", self._SESSIONS, ["player_id", "session_start"])
+        super().__init__(spark, folder, table)
         self._gap = gap
 
     def transform(self, index: DataFrame) -> DataFrame:
-        return single_match_sessions(index.dropDuplicates(["player_id", "match_id"]))
-
-    def changes(self, batch: DataFrame, name: str) -> DataFrame:
-        stored = self.table.read(matching=batch.select("player_id").distinct())
-        merged = merge_sessions(stored.union(batch), self._gap)
-        return (
-            merged.join(stored.selectExpr(*self._KEY, "games AS stored_games"), list(self._KEY), "full")
-            .where("NOT games <=> stored_games")
-            .selectExpr(*merged.columns, "games IS NULL AS deleted")
-        )
+        return index.dropDuplicates(["player_id", "match_id"]).drop("match_id")
+
+    def write(self, batch: DataFrame, name: str) -> None:
+        with cached(batch):
+            nearby = self.table.read(keep=lambda stored: sessions.within_reach(stored, batch, self._gap))
+            self.table.apply(name, sessions.session_changes(nearby, batch, self._gap))
