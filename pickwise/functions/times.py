@@ -17,7 +17,8 @@ def clock_time(moment: datetime) -> Column:
 
 def from_epoch_millis(millis: Column) -> Column:
     """The clock time of an epoch offset; null if it lies outside the calendar."""
-    return F.when(millis.between(*_CALENDAR_MILLIS), F.timestamp_add("MILLISECOND", millis, clock_time(_EPOCH)))
+    moment = F.timestamp_add("MILLISECOND", millis, clock_time(_EPOCH))
+    return F.when(millis.between(*_CALENDAR_MILLIS), moment)
 
 
 def epoch_micros(moment: Column) -> Column:
@@ -25,6 +26,11 @@ def epoch_micros(moment: Column) -> Column:
     return F.timestamp_diff("MICROSECOND", clock_time(_EPOCH), moment)
 
 
+def week_number(moment: str) -> Column:
+    """The week of the named clock time column, counted from the first Monday of 1970."""
+    return F.expr(f"floor(datediff(date({moment}), DATE '1970-01-05') / 7)")
+
+
 def time_slot(micros: Column, slot_micros: int) -> Column:
     """Start, in epoch microseconds, of the fixed-width slot that holds the given instant."""
     return micros - F.pmod(micros, F.lit(slot_micros))

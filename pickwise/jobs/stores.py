@@ -45,7 +45,8 @@ class MetaStore:
     def read_published(self) -> DataFrame:
         """Every published meta, by `batch_month`."""
         schema = f"{self._COUNTS}, win_rate double, batch_month date"
-        published = self._spark.read.schema(schema).parquet(*files.existing(self._spark, self._published))
+        months = [f"batch_month={month}" for month in self._counts.batches()]
+        published = files.read_partitions(self._spark, schema, self._published, months)
         return published.select("batch_month", "champion", "role", "games", "wins", "win_rate")
 
     def _apply_counts(self, month: date, counts: DataFrame) -> None:

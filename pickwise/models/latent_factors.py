@@ -1,85 +1,118 @@
 """Tastes learned from play counts alone, by implicit-feedback matrix factorization (Hu et al., 2008)."""
 
+from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import reduce
+from functools import partial, reduce
+from typing import Self
 
+import numpy as np
+import pandas as pd
 from pyspark.ml.recommendation import ALS
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pickwise.concurrency import run_together
+from pickwise.operators.joins import join_lookup
 from pickwise.operators.ordered import with_position
 from pickwise.operators.relational import top_per
 from pickwise.rules import RECOMMENDATIONS
 from pickwise.sources import files
 from pickwise.sources.scratch import materialize
 
-_PLAYERS_PER_BLOCK = 20_000
 # Champions are sent to the players in batches of this size, which bounds what every task has to hold.
-_CHAMPIONS_PER_BATCH = 50_000
+CHAMPIONS_PER_BATCH = 2_000
+
+_PLAYERS_PER_BLOCK = 10_000
+# Above one block per core, blocks grow to this size before there are more of them.
+_MOST_PLAYERS_PER_BLOCK = 1_000_000
 
 
 @dataclass(frozen=True)
 class TasteModel:
-    """Vectors for players (with the `pool` they were trained on) and for champions; taste is their product."""
+    """Vectors for players, with the `pool` they were trained on, and champions. Taste is their product."""
 
     players: DataFrame
     champions: DataFrame
 
     @classmethod
     def train(
-        cls, history: DataFrame, folder: str, rank: int = 10, regularization: float = 0.3, passes: int = 6
-    ) -> "TasteModel":
+        cls, history: DataFrame, folder: str, rank: int = 10, regularization: float = 0.3, passes: int = 5
+    ) -> Self:
         """Fit the model and store it. Ids follow name order, so the same input gives the same model."""
-        plays = materialize(history.groupBy("player_id", "champion").count(), "plays")
-        pools = plays.groupBy("player_id").agg(
-            F.expr("map_from_entries(collect_list(struct(champion, count))) AS plays")
-        )
+        spark = history.sparkSession
+        counts = F.expr("map_from_entries(collect_list(struct(champion, count))) AS plays")
+        plays = history.groupBy("player_id", "champion").count().groupBy("player_id").agg(counts)
+        plays = materialize(plays, "plays")
+        names = plays.selectExpr("explode(map_keys(plays)) AS champion").distinct()
         players, champions = run_together(
-            history.sparkSession,
-            lambda: with_position(pools, ["player_id"]).withColumnRenamed("position", "user"),
-            lambda: with_position(plays.select("champion").distinct(), ["champion"]).toDF("champion", "item"),
+            spark,
+            lambda: with_position(plays, ["player_id"]).withColumnRenamed("position", "user"),
+            lambda: with_position(names, ["champion"]).withColumnRenamed("position", "item"),
         )
-        ratings = players.selectExpr("user", "explode(plays) AS (champion, rating)").join(champions, "champion")
-        user_vectors = item_vectors = ratings.limit(0).selectExpr("user", "array(0F)")
-        if player_count := players.count():
-            blocks = player_count // _PLAYERS_PER_BLOCK + 2
-            learner = ALS(rank=rank, maxIter=passes, regParam=regularization, implicitPrefs=True, seed=0)
-            model = learner.setNumUserBlocks(blocks).setNumItemBlocks(min(blocks, champions.count())).fit(ratings)
-            user_vectors, item_vectors = model.userFactors, model.itemFactors
-        players = players.join(user_vectors.toDF("user", "vector"), "user")
-        champions = champions.join(item_vectors.toDF("item", "vector"), "item")
+        learner = ALS(rank=rank, maxIter=passes, regParam=regularization, implicitPrefs=True, seed=0)
+        user_vectors, item_vectors = _factorize(learner, players, champions)
+        tastes = players.join(user_vectors.toDF("user", "vector"), "user")
+        tastes = tastes.selectExpr("player_id", "map_keys(plays) AS pool", "vector")
+        traits = champions.join(item_vectors.toDF("item", "vector"), "item")
         run_together(
-            history.sparkSession,
-            lambda: files.write_parquet(
-                players.selectExpr("player_id", "map_keys(plays) AS pool", "vector"), f"{folder}/players"
-            ),
-            lambda: files.write_parquet(champions, f"{folder}/champions"),
+            spark,
+            lambda: files.write_parquet(tastes, f"{folder}/players"),
+            lambda: files.write_parquet(traits, f"{folder}/champions"),
         )
-        return cls.load(history.sparkSession, folder)
+        return cls.load(spark, folder)
 
     @classmethod
-    def load(cls, spark: SparkSession, folder: str) -> "TasteModel":
+    def load(cls, spark: SparkSession, folder: str) -> Self:
         """A stored model."""
         players = spark.read.schema("player_id string, pool array<string>, vector array<float>")
         champions = spark.read.schema("item bigint, champion string, vector array<float>")
         return cls(players.parquet(f"{folder}/players"), champions.parquet(f"{folder}/champions"))
 
-    def recommend(self, count: int = RECOMMENDATIONS, batch_size: int = _CHAMPIONS_PER_BATCH) -> DataFrame:
-        """Each player's `count` best-liked champions outside their pool."""
-        champion_count, rank = self.champions.selectExpr("count(*)", "coalesce(max(size(vector)), 1)").first()
-        batches = [
-            self.champions.where(f"item DIV {batch_size} = {batch}")
-            .selectExpr("collect_list(struct(champion, vector AS traits))")
-            .scalar()
-            for batch in range(champion_count // batch_size + 1)
-        ]
-        offered = reduce(DataFrame.union, [self.players.withColumn("offers", batch) for batch in batches])
-        score = " + ".join(f"double(vector[{axis}]) * traits[{axis}]" for axis in range(rank))
-        scored = (
-            offered.selectExpr("*", "inline_outer(offers)")
-            .where("NOT array_contains(pool, champion)")
-            .selectExpr("player_id", "champion", f"{score} AS score")
-        )
-        best = top_per(scored, ["player_id"], [F.desc("score"), "champion"], count)
+    def recommend(self, count: int = RECOMMENDATIONS, batch_size: int = CHAMPIONS_PER_BATCH) -> DataFrame:
+        """Each player's `count` best-liked champions outside their pool.
+
+        Scores are a matrix product inside each task, so only the winners ever become rows.
+        """
+
+        def best_of(batch: int) -> DataFrame:
+            offers = self.champions.where(f"item DIV {batch_size} = {batch}").toPandas().sort_values("item")
+            schema = "player_id string, champion string, score double"
+            return self.players.mapInPandas(partial(_best_unplayed, offers, count), schema)
+
+        shortlist = reduce(DataFrame.union, map(best_of, range(self.champions.count() // batch_size + 1)))
+        best = top_per(shortlist, ["player_id"], [F.desc("score"), "champion"], count)
         return best.select("player_id", "rank", "champion", "score")
+
+
+def _factorize(learner: ALS, players: DataFrame, champions: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Id and vector of every player and of every champion."""
+    player_count = players.count()
+    if player_count == 0:
+        nothing = players.selectExpr("user", "array(0F)")
+        return nothing, nothing
+    cores = players.sparkSession.sparkContext.defaultParallelism
+    blocks = min(player_count // _PLAYERS_PER_BLOCK + 2, cores + player_count // _MOST_PLAYERS_PER_BLOCK)
+    plays = players.selectExpr("user", "explode(plays) AS (champion, rating)")
+    learner = learner.setNumUserBlocks(blocks).setNumItemBlocks(min(blocks, champions.count()))
+    model = learner.fit(join_lookup(plays, champions, ["champion"]))
+    return model.userFactors, model.itemFactors
+
+
+def _best_unplayed(offers: pd.DataFrame, count: int, chunks: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    names = pd.Index(offers["champion"])
+    for players in chunks:
+        if players.empty or offers.empty:
+            continue
+        scores = np.stack(players["vector"]).astype(float) @ np.stack(offers["vector"]).astype(float).T
+        rows = np.repeat(np.arange(len(players)), players["pool"].map(len))
+        columns = names.get_indexer(np.concatenate(players["pool"].to_list()))
+        scores[rows[columns >= 0], columns[columns >= 0]] = -np.inf
+        best = np.argsort(-scores, axis=1, kind="stable")[:, :count]
+        shortlist = pd.DataFrame(
+            {
+                "player_id": np.repeat(players["player_id"].to_numpy(), best.shape[1]),
+                "champion": names[best.ravel()],
+                "score": np.take_along_axis(scores, best, axis=1).ravel(),
+            }
+        )
+        yield shortlist[np.isfinite(shortlist["score"])]

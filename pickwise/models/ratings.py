@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame
 
+from pickwise.functions.times import week_number
 from pickwise.operators.joins import HotKeys
 from pickwise.operators.relational import exprs
 from pickwise.rules import RANKED, TEAM_SIZE
@@ -28,7 +29,7 @@ def rated_matches(picks: DataFrame) -> DataFrame:
         )
         .where(f"picks = {2 * TEAM_SIZE} AND size(winners) = {TEAM_SIZE} AND size(losers) = {TEAM_SIZE}")
         .where("NOT arrays_overlap(winners, losers)")
-        .selectExpr("unix_date(date(match_ts)) - weekday(match_ts) AS week", "match_id", "winners", "losers")
+        .select(week_number("match_ts").alias("week"), "match_id", "winners", "losers")
     )
 
 

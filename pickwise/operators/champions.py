@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from pickwise.functions.numbers import kda
 from pickwise.functions.text import split_tags
 from pickwise.operators.meta import count_picks
-from pickwise.operators.relational import exprs, first_per, share_within
+from pickwise.operators.relational import exprs, first_per, share_within, spread
 from pickwise.rules import COUNTERS, RANKED
 
 _PER_MINUTE = {"damage": "damage_dealt", "taken": "damage_taken", "gold": "gold", "vision": "vision"}
@@ -15,21 +15,20 @@ _PER_MINUTE = {"damage": "damage_dealt", "taken": "damage_taken", "gold": "gold"
 def meta_rollup(picks: DataFrame) -> DataFrame:
     """Games, distinct players and win rate for every subset of mode, role and champion.
 
-    `rolled` adds 4, 2 and 1 where mode, role and champion are summed over.
+    `rolled` adds 4, 2 and 1 where mode, role and champion are summed over. `cube` with a distinct count
+    would shuffle every row eight times. Here rows are copied to their subsets where their player lies.
     """
-    dimensions = ("game_mode", "role", "champion")
+    bits = {"game_mode": 4, "role": 2, "champion": 1}
+    cell = ["rolled", *bits]
     return (
-        count_picks(picks, *dimensions, "player_id")
-        .cube(*dimensions)
-        .agg(
-            *exprs(
-                "int(grouping_id()) AS rolled",
-                "sum(games) AS games",
-                "count(DISTINCT player_id) AS players",
-                "sum(wins) / sum(games) AS win_rate",
-            )
-        )
-        .select("rolled", *dimensions, "games", "players", "win_rate")
+        spread(count_picks(picks, *bits, "player_id"), ["player_id"])
+        .withColumn("rolled", F.explode(F.lit(list(range(2 ** len(bits))))))
+        .withColumns({name: F.expr(f"if(rolled & {bit} = 0, {name}, NULL)") for name, bit in bits.items()})
+        .groupBy(*cell, "player_id")
+        .agg(*exprs("sum(games) AS games", "sum(wins) AS wins"))
+        .groupBy(*cell)
+        .agg(*exprs("sum(games) AS games", "count(player_id) AS players", "sum(wins) AS wins"))
+        .selectExpr(*cell, "games", "players", "wins / games AS win_rate")
     )
 
 

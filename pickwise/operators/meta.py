@@ -1,5 +1,7 @@
 """The meta: how often each champion is picked in each role, and how often it wins there."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -25,9 +27,9 @@ def count_lines(lines: DataFrame, *keys: str) -> DataFrame:
     return count_picks(dump.dump_picks(dump.parse_lines(lines, META_COLUMNS)), *keys, "champion", "role")
 
 
-def add_counts(counts: DataFrame) -> DataFrame:
-    """Merge rows of counts that share a champion and role."""
-    return counts.groupBy("champion", "role").agg(*exprs("sum(games) AS games", "sum(wins) AS wins"))
+def add_counts(counts: DataFrame, keys: Sequence[str] = ("champion", "role")) -> DataFrame:
+    """Merge the rows of counts that share their keys."""
+    return counts.groupBy(*keys).agg(*exprs("sum(games) AS games", "sum(wins) AS wins"))
 
 
 def to_meta(counts: DataFrame, min_games: int = MIN_GAMES) -> DataFrame:

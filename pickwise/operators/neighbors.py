@@ -27,7 +27,7 @@ Metric = Callable[[np.ndarray, np.ndarray], np.ndarray]
 
 
 def similar_players(
-    profiles: DataFrame, count: int = 5, orderings: int = 6, reach: int = 48, seed: int = 0
+    profiles: DataFrame, count: int = 5, orderings: int = 4, reach: int = 64, seed: int = 0
 ) -> DataFrame:
     """For each fully profiled player, `count` others with nearly the closest mean features."""
     points = profiles.dropna(subset=FEATURES).select("player_id", F.array(*FEATURES).alias("item"))
@@ -37,7 +37,7 @@ def similar_players(
 
 
 def pool_twins(
-    pools: DataFrame, min_pool: int = 5, orderings: int = 8, reach: int = 64, seed: int = 0
+    pools: DataFrame, min_pool: int = 5, orderings: int = 5, reach: int = 64, seed: int = 0
 ) -> DataFrame:
     """For each player with `min_pool` champions, another whose pool has nearly the highest Jaccard overlap."""
     pools = materialize(pools.where(f"size(pool) >= {min_pool}").selectExpr("player_id", "pool AS item"), "pools")

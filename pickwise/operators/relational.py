@@ -24,7 +24,9 @@ def spread(frame: DataFrame, keys: Sequence[str]) -> DataFrame:
 
     Naming the number of partitions keeps Spark from merging them for being small at this point.
     """
-    return frame.repartition(int(frame.sparkSession.conf.get("spark.sql.shuffle.partitions")), *keys)
+    spark = frame.sparkSession
+    partitions = spark.conf.get("spark.sql.shuffle.partitions", None) or spark.sparkContext.defaultParallelism
+    return frame.repartition(int(partitions), *keys)
 
 
 def top_per(

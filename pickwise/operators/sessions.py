@@ -24,7 +24,9 @@ def within_reach(stored: DataFrame, listed: DataFrame, gap: timedelta = SESSION_
         (F.min("match_ts") - gap).alias("earliest"), (F.max("match_ts") + gap).alias("latest")
     )
     is_near = "player_id = listed_player AND session_end >= earliest AND session_start <= latest"
-    return stored.join(spans, F.expr(is_near), "left_semi")
+    # This bound reaches the scan, which skips the files that hold older sessions only.
+    recent = stored.where(F.col("session_end") >= listed.select(F.min("match_ts") - gap).scalar())
+    return recent.join(spans, F.expr(is_near), "left_semi")
 
 
 def session_changes(stored: DataFrame, listed: DataFrame, gap: timedelta = SESSION_GAP) -> DataFrame:

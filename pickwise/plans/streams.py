@@ -5,7 +5,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pickwise.concurrency import run_together
 from pickwise.operators import recommender
 from pickwise.operators.accounts import handle_owners
-from pickwise.operators.joins import HotKeys
 from pickwise.plans.datasets import Datasets
 from pickwise.sources import files
 from pickwise.sources.scratch import materialize
@@ -58,8 +57,7 @@ def stream_serve_lookups(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_lookup_followups(spark: SparkSession, data_dir: str) -> DataFrame:
     """What players picked within an hour of asking, from the request stream joined with the match stream."""
     data = Datasets(spark, data_dir)
-    hot_handles = HotKeys(data.read("lookups"), ["handle"])
-    return backfill(LookupFollowups(spark, data.output("followups"), _owners(data), hot_handles), data)
+    return backfill(LookupFollowups(spark, data.output("followups"), _owners(data)), data)
 
 
 def _owners(data: Datasets) -> DataFrame:

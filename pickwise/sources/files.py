@@ -1,6 +1,6 @@
 """Readers and writers for the files that jobs exchange. Every writer replaces its target."""
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -18,9 +18,16 @@ _CSV_ROWS_PER_FILE = 1_000_000
 _UNUSED_NULL_MARKER = "\uffff"
 
 
-def existing(spark: SparkSession, path: str) -> list[str]:
-    """The folder as a list of paths to read: empty if nothing has been written there yet."""
-    return [path] if Folder(spark, path).names() else []
+def read_folders(spark: SparkSession, schema: str, folders: Sequence[str], **options: str) -> DataFrame:
+    """Parquet folders as one table. Without any, the optimizer can see that the table is empty."""
+    reader = spark.read.schema(schema)
+    return reader.options(**options).parquet(*folders) if folders else reader.parquet().limit(0)
+
+
+def read_partitions(spark: SparkSession, schema: str, path: str, names: Iterable[str]) -> DataFrame:
+    """Those of a table's partition folders, named `column=value`, that exist. No other folder is listed."""
+    stored = sorted(set(names) & set(Folder(spark, path).names()))
+    return read_folders(spark, schema, [f"{path}/{name}" for name in stored], basePath=path)
 
 
 def write_parquet(frame: DataFrame, path: str, *partition_by: str) -> DataFrame:

@@ -8,6 +8,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from pickwise.sources.files import read_folders
 from pickwise.sources.folders import Folder
 
 Transform = Callable[[DataFrame], DataFrame]
@@ -96,7 +97,7 @@ class MergeTable:
 
     def _rows(self, commits: Sequence[_Commit]) -> DataFrame:
         folders = [f"{self._path}/data/{commit.folder}" for commit in commits]
-        return self._spark.read.schema(self._schema).parquet(*folders)
+        return read_folders(self._spark, self._schema, folders)
 
 
 class KeyedTable(MergeTable):

@@ -11,7 +11,6 @@ from pyspark.sql.types import (
     StringType,
     StructField,
     StructType,
-    TimestampNTZType,
     VariantType,
 )
 
@@ -57,14 +56,9 @@ def info_schema(columns: Collection[str] = PICK_COLUMNS) -> StructType:
     return StructType([*game, StructField("participants", ArrayType(StructType(participant)))])
 
 
-def match_schema(columns: Collection[str] = PICK_COLUMNS) -> StructType:
+def match_schema(columns: Collection[str] = PICK_COLUMNS) -> str:
     """A row of the match store."""
-    return (
-        StructType()
-        .add("match_id", StringType())
-        .add("match_ts", TimestampNTZType())
-        .add("info", info_schema(columns))
-    )
+    return f"match_id string, match_ts timestamp_ntz, info {info_schema(columns).simpleString()}"
 
 
 def dump_line_schema(columns: Collection[str] = PICK_COLUMNS) -> StructType:
@@ -108,7 +102,7 @@ REPORT = (
 
 INPUT_TABLES = {
     "match_lines": "line_id bigint, collector string, landed_at timestamp_ntz, line string",
-    "matches": f"match_id string, match_ts timestamp_ntz, info {info_schema().simpleString()}",
+    "matches": match_schema(),
     "match_index": "player_id string, match_id string, match_ts timestamp_ntz",
     "accounts": "player_id string, name string, tag string, seen_at timestamp_ntz",
     "lookups": "request_id bigint, requested_at timestamp_ntz, handle string",
@@ -117,3 +111,8 @@ INPUT_TABLES = {
     "catalog_versions": "list_pos bigint, version string",
     "lane_rules": "priority int, lane string, champion string",
 }
+
+
+def input_schema(table: str, pick_columns: Collection[str] = PICK_COLUMNS) -> str:
+    """The schema of an input table, with match documents cut down to `pick_columns`."""
+    return match_schema(pick_columns) if table == "matches" else INPUT_TABLES[table]

@@ -26,8 +26,7 @@ class Tables:
 
     def read(self, name: str, pick_columns: Collection[str] = schemas.PICK_COLUMNS) -> DataFrame:
         """The named table under its declared schema, with match documents cut down to `pick_columns`."""
-        schema = schemas.match_schema(pick_columns) if name == "matches" else schemas.INPUT_TABLES[name]
-        return self.spark.read.schema(schema).parquet(self.path(name))
+        return self.spark.read.schema(schemas.input_schema(name, pick_columns)).parquet(self.path(name))
 
     def matches(self, *columns: str) -> DataFrame:
         """Match documents with only the fields behind the given pick columns; all fields if none is given."""

@@ -1,36 +1,19 @@
 """Backfills: feeding stored tables to a stream job, a slice at a time."""
 
 import math
-from collections.abc import Iterator, Mapping
-from contextlib import contextmanager
-from threading import Lock
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 
-from pickwise.session import STATE_STORE_SETTINGS
-from pickwise.sources.folders import Folder
 from pickwise.sources.scratch import scratch_path
 from pickwise.sources.tables import Tables
 from pickwise.streaming.base import StreamJob
 
 BATCHES = 3
 
-_INPUT_BYTES_PER_PARTITION = 64 * 1024 * 1024
-_SETTINGS_LOCK = Lock()
-
 
 def backfill(job: StreamJob, tables: Tables, batches: int = BATCHES) -> DataFrame:
-    """Run a new job over its input tables as streams of about `batches` batches each; return its result.
-
-    A stateful query keeps its state store and number of partitions for life, so both are chosen here.
-    """
-    spark = job.spark
-    streams = [_in_batches(tables, name, job, batches) for name in job.inputs]
-    size = sum(Folder(spark, tables.path(name)).size() for name in job.inputs)
-    partitions = max(spark.sparkContext.defaultParallelism, size // _INPUT_BYTES_PER_PARTITION)
-    with _settings(spark, {**STATE_STORE_SETTINGS, "spark.sql.shuffle.partitions": str(partitions)}):
-        query = job.start(*streams)
-    query.awaitTermination()
+    """Run a new job over its input tables as streams of about `batches` batches each; return its result."""
+    job.start(*[_in_batches(tables, name, job, batches) for name in job.inputs]).awaitTermination()
     return job.read()
 
 
@@ -45,20 +28,3 @@ def _in_batches(tables: Tables, name: str, job: StreamJob, batches: int) -> Data
         table = spark.read.schema(table.schema).parquet(path)
     files_per_batch = max(math.ceil(len(table.inputFiles()) / batches), 1)
     return spark.readStream.schema(table.schema).option("maxFilesPerTrigger", files_per_batch).parquet(path)
-
-
-@contextmanager
-def _settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Change settings just long enough for a starting query to copy them."""
-    with _SETTINGS_LOCK:
-        before = {key: spark.conf.get(key, None) for key in settings}
-        try:
-            for key, value in settings.items():
-                spark.conf.set(key, value)
-            yield
-        finally:
-            for key, value in before.items():
-                if value is None:
-                    spark.conf.unset(key)
-                else:
-                    spark.conf.set(key, value)

@@ -1,9 +1,5 @@
 """What all stream jobs share: one folder for checkpoint and result, and exactly-once batches."""
 
-from abc import ABC, abstractmethod
-from collections.abc import Iterator
-from contextlib import contextmanager
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
@@ -11,12 +7,12 @@ from pickwise.sources.merge_table import MergeTable
 from pickwise.sources.schemas import PICK_COLUMNS
 
 
-class StreamJob(ABC):
+class StreamJob:
     """A streaming query whose batches update a `MergeTable`.
 
     After a stop, Spark replays the batch that was under way with the same number and rows. The table
     ignores a batch that it already holds, so no row is lost or repeated. No job sets a watermark, because
-    a row counts however late it comes; use the RocksDB state store, which keeps state off the heap.
+    a row counts however late it comes.
     """
 
     # The input tables that `transform` takes as streams, and the pick columns it needs of match documents.
@@ -29,13 +25,14 @@ class StreamJob(ABC):
         self.folder = folder
         self.table = table
 
-    @abstractmethod
     def transform(self, *streams: DataFrame) -> DataFrame:
-        """The streaming part of the job."""
+        """The streaming part of the job. By default it passes on its only input."""
+        (stream,) = streams
+        return stream
 
-    def write(self, batch: DataFrame, name: str) -> None:
+    def write(self, batch: DataFrame, number: int) -> None:
         """Store one batch of `transform`'s output. Applying it to `table` must be the last step."""
-        self.table.apply(name, batch)
+        self.table.apply(str(number), batch)
 
     def read(self) -> DataFrame:
         """The result as of the last finished batch."""
@@ -53,24 +50,8 @@ class StreamJob(ABC):
         )
 
     def _write_once(self, batch: DataFrame, number: int) -> None:
-        name = f"batch-{number}"
-        if name in self.table.batches():
-            _read_to_end(batch)
+        if str(number) in self.table.batches():
+            # Streaming state is committed by the tasks that compute a batch, so it still has to be read.
+            batch.write.format("noop").mode("append").save()
         else:
-            self.write(batch, name)
-
-
-@contextmanager
-def cached(batch: DataFrame) -> Iterator[None]:
-    """Compute a batch once, for a `write` that uses it several times."""
-    batch.persist()
-    try:
-        _read_to_end(batch)
-        yield
-    finally:
-        batch.unpersist()
-
-
-def _read_to_end(batch: DataFrame) -> None:
-    """Streaming state is committed only by tasks that run to their end."""
-    batch.write.format("noop").mode("append").save()
+            self.write(batch, number)

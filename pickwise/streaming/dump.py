@@ -8,7 +8,7 @@ from pickwise.operators.relational import exprs
 from pickwise.rules import MIN_GAMES
 from pickwise.sources import schemas
 from pickwise.sources.merge_table import KeyedTable, MergeTable
-from pickwise.streaming.base import StreamJob, cached
+from pickwise.streaming.base import StreamJob
 
 
 class LiveMeta(StreamJob):
@@ -45,13 +45,16 @@ class DumpIntake(StreamJob):
     def transform(self, lines: DataFrame) -> DataFrame:
         return dump.without_accepted_text(dump.parse_lines(lines))
 
-    def write(self, batch: DataFrame, name: str) -> None:
-        with cached(batch):
-            self.quarantine.apply(name, dump.rejected_lines(batch))
-            copies = dump.accepted_lines(batch).selectExpr(
-                "*", f"{PICK_COUNT} AS picks", "1L AS copies", "landed_at AS first_landed"
-            )
-            self.table.apply(name, _merge_copies(copies))
+    def write(self, batch: DataFrame, number: int) -> None:
+        copies = dump.accepted_lines(batch).selectExpr(
+            "*", f"{PICK_COUNT} AS picks", "1L AS copies", "landed_at AS first_landed"
+        )
+        batch.persist()
+        try:
+            self.quarantine.apply(str(number), dump.rejected_lines(batch))
+            self.table.apply(str(number), _merge_copies(copies))
+        finally:
+            batch.unpersist()
 
 
 def _merge_copies(copies: DataFrame) -> DataFrame:

@@ -3,17 +3,16 @@
 from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from pickwise.functions.times import epoch_micros, time_slot
-from pickwise.operators.accounts import match_owners
+from pickwise.concurrency import run_together
+from pickwise.operators.accounts import distinct_requests, match_owners
+from pickwise.operators.followups import FOLLOWUP_WINDOW, followups
 from pickwise.operators.joins import HotKeys
-from pickwise.operators.picks import explode_picks
 from pickwise.operators.relational import exprs
+from pickwise.sources import schemas
 from pickwise.sources.merge_table import MergeTable
-from pickwise.streaming.base import StreamJob, cached
-
-FOLLOWUP_WINDOW = timedelta(minutes=60)
+from pickwise.streaming.arrivals import ArrivalLog
+from pickwise.streaming.base import StreamJob
 
 _PLACES = ("first_champion", "second_champion", "third_champion")
 _ANSWER_STATUS = """
@@ -46,67 +45,66 @@ class LookupService(StreamJob):
 
     def __init__(self, spark: SparkSession, folder: str, answers: DataFrame) -> None:
         super().__init__(spark, folder, MergeTable(spark, f"{folder}/answers", self._LOG))
+        schema = schemas.input_schema("lookups")
+        self._requests = ArrivalLog(spark, f"{folder}/requests", schema, ["request_id"], "requested_at")
         self._answers = answers
 
-    def transform(self, lookups: DataFrame) -> DataFrame:
-        return lookups.select("request_id", "handle").dropDuplicates(["request_id"])
-
-    def write(self, batch: DataFrame, name: str) -> None:
-        with cached(batch):
-            # A small batch only scans the stored answers for its handles, and never shuffles them all.
-            wanted = self._answers.join(batch.select("handle").distinct(), "handle", "left_semi")
-            answered = match_owners(batch, wanted, HotKeys(batch, ["handle"]))
-            self.table.apply(name, answered.selectExpr("request_id", "player_id", _ANSWER_STATUS, *_PLACES))
+    def write(self, batch: DataFrame, number: int) -> None:
+        answered = _resolve(self._requests.admit(batch, number).rows, self._answers)
+        answers = answered.selectExpr("request_id", "player_id", _ANSWER_STATUS, *_PLACES)
+        self.table.apply(str(number), answers)
 
 
 class LookupFollowups(StreamJob):
     """What players picked soon after asking: requests joined with matches, whichever arrives first.
 
-    The streams meet on player and time slot, so a request is compared with two slots of its player's
-    matches rather than with all of them, and a celebrity's state is spread over many keys. A stream cannot
-    be counted ahead, so `hot_handles` come from earlier requests.
+    Both streams are logged. A batch joins its new requests with all matches so far and its new matches with
+    the earlier requests, so each pair is found exactly once. `owners` is the stored `handle_owners`.
     """
 
     inputs = ("lookups", "matches")
     pick_columns = ("player_id", "champion", "win")
 
+    _REQUESTS = "request_id bigint, requested_at timestamp_ntz, player_id string"
     _LOG = (
         "request_id bigint, match_id string, player_id string, champion string, win boolean, "
         "wait_seconds bigint"
     )
 
     def __init__(
-        self,
-        spark: SparkSession,
-        folder: str,
-        owners: DataFrame,
-        hot_handles: HotKeys,
-        window: timedelta = FOLLOWUP_WINDOW,
+        self, spark: SparkSession, folder: str, owners: DataFrame, window: timedelta = FOLLOWUP_WINDOW
     ) -> None:
+        if window > timedelta(weeks=1):
+            raise ValueError("Only neighboring weeks are joined, so the window cannot be longer than one")
         super().__init__(spark, folder, MergeTable(spark, f"{folder}/followups", self._LOG))
+        requests, matches = self._REQUESTS, schemas.match_schema(self.pick_columns)
+        self._requests = ArrivalLog(spark, f"{folder}/requests", requests, ["request_id"], "requested_at")
+        self._matches = ArrivalLog(spark, f"{folder}/matches", matches, ["match_id"], "match_ts")
         self._owners = owners
-        self._hot_handles = hot_handles
-        self._window_micros = window // timedelta(microseconds=1)
+        self._window = window
 
     def transform(self, lookups: DataFrame, matches: DataFrame) -> DataFrame:
-        window = self._window_micros
-        asked_slot = time_slot(F.col("asked"), window)
-        requests = (
-            self._hot_handles.join(lookups.dropDuplicates(["request_id"]), self._owners)
-            .select("request_id", "player_id", epoch_micros(F.col("requested_at")).alias("asked"))
-            .withColumn("slot", F.explode(F.array(asked_slot, asked_slot + window)))
-        )
-        documents = matches.where("match_ts IS NOT NULL").dropDuplicates(["match_id"])
-        picks = (
-            explode_picks(documents.selectExpr("*", "info.participants.puuid AS players"))
-            .where("seat = array_position(players, player_id) - 1")
-            .withColumn("started", epoch_micros(F.col("match_ts")))
-            .select("match_id", "player_id", "champion", "win", "started")
-            .withColumn("slot", time_slot(F.col("started"), window))
-        )
-        return (
-            requests.join(picks, ["player_id", "slot"])
-            .where(f"started - asked BETWEEN 0 AND {window - 1}")
-            .withColumn("wait_seconds", F.expr("(started - asked) DIV 1000000"))
-            .select("request_id", "match_id", "player_id", "champion", "win", "wait_seconds")
+        return lookups.unionByName(matches, allowMissingColumns=True)
+
+    def write(self, batch: DataFrame, number: int) -> None:
+        lookups = batch.where("request_id IS NOT NULL").select("request_id", "requested_at", "handle")
+        requests, matches = run_together(
+            self.spark,
+            lambda: self._requests.admit(self._with_player(lookups), number),
+            lambda: self._matches.admit(batch.select("match_id", "match_ts", "info"), number),
         )
+        all_matches = self._matches.read(requests.weeks | {week + 1 for week in requests.weeks})
+        all_requests = self._requests.read(matches.weeks | {week - 1 for week in matches.weeks})
+        of_new_requests = followups(requests.rows, all_matches, self._window)
+        of_new_matches = followups(all_requests.where(f"batch < {number}"), matches.rows, self._window)
+        self.table.apply(str(number), of_new_requests.union(of_new_matches))
+
+    def _with_player(self, lookups: DataFrame) -> DataFrame:
+        resolved = _resolve(distinct_requests(lookups), self._owners).where("status = 'ok'")
+        return resolved.select("request_id", "requested_at", "player_id")
+
+
+def _resolve(requests: DataFrame, by_handle: DataFrame) -> DataFrame:
+    """Look up a batch's handles. A small batch only scans the stored table, and never shuffles all of it."""
+    wanted = by_handle.join(requests.select("handle").distinct(), "handle", "left_semi")
+    return match_owners(requests, wanted, HotKeys(requests, ["handle"]))

@@ -1,35 +1,40 @@
 """Stream jobs over match documents and the match list."""
 
 from datetime import timedelta
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from pickwise.operators import history, sessions
-from pickwise.operators.meta import count_picks
+from pickwise.operators.meta import add_counts, count_picks
 from pickwise.operators.picks import explode_picks
 from pickwise.operators.profiles import build_profiles
 from pickwise.rules import FEATURES, HISTORY_LENGTH, PERFORMANCE
+from pickwise.sources import schemas
 from pickwise.sources.merge_table import KeyedTable, MergeTable
-from pickwise.streaming.base import StreamJob, cached
+from pickwise.streaming.arrivals import ArrivalLog
+from pickwise.streaming.base import StreamJob
 
 
 class DailyPicks(StreamJob):
-    """Games and wins per champion and day of play, counting each match once."""
+    """Games and wins per champion and day of play. Each match counts once, in its own day, however late."""
 
     inputs = ("matches",)
     pick_columns = ("champion", "win")
-    output_mode = "update"
 
     _COUNTS = "day date, champion string, games bigint, wins bigint"
+    _KEY = ("day", "champion")
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
-        table = KeyedTable(spark, f"{folder}/counts", self._COUNTS, ["day", "champion"])
+        table = MergeTable(spark, f"{folder}/counts", self._COUNTS, partial(add_counts, keys=self._KEY))
         super().__init__(spark, folder, table)
+        schema = schemas.match_schema(self.pick_columns)
+        self._matches = ArrivalLog(spark, f"{folder}/matches", schema, ["match_id"], "match_ts")
 
-    def transform(self, matches: DataFrame) -> DataFrame:
-        dated = matches.where("match_ts IS NOT NULL").dropDuplicates(["match_id"])
-        picks = explode_picks(dated.selectExpr("date(match_ts) AS day", "info"))
-        return count_picks(picks, "day", "champion")
+    def write(self, batch: DataFrame, number: int) -> None:
+        matches = self._matches.admit(batch, number).rows
+        picks = explode_picks(matches.selectExpr("date(match_ts) AS day", "info"))
+        self.table.apply(str(number), count_picks(picks, *self._KEY))
 
 
 class LiveProfiles(StreamJob):
@@ -60,10 +65,8 @@ class LiveProfiles(StreamJob):
         self._champions = champions
         self._length = length
 
-    def transform(self, matches: DataFrame) -> DataFrame:
-        return matches
-
-    def write(self, batch: DataFrame, name: str) -> None:
+    def write(self, batch: DataFrame, number: int) -> None:
+        name = str(number)
         arrived = history.newest(history.checked_picks(batch), self._length)
         arrived = arrived.selectExpr("*", f"{history.IS_USABLE} AS is_usable")
         self._slots.apply(name, arrived.select(*self._slots.read().columns))
@@ -89,12 +92,11 @@ class PlaySessions(StreamJob):
     def __init__(self, spark: SparkSession, folder: str, gap: timedelta = sessions.SESSION_GAP) -> None:
         table = KeyedTable(spark, f"{folder}/sessions", self._SESSIONS, ["player_id", "session_start"])
         super().__init__(spark, folder, table)
+        schema = schemas.input_schema("match_index")
+        self._index = ArrivalLog(spark, f"{folder}/index", schema, ["player_id", "match_id"], "match_ts")
         self._gap = gap
 
-    def transform(self, index: DataFrame) -> DataFrame:
-        return index.dropDuplicates(["player_id", "match_id"]).drop("match_id")
-
-    def write(self, batch: DataFrame, name: str) -> None:
-        with cached(batch):
-            nearby = self.table.read(keep=lambda stored: sessions.within_reach(stored, batch, self._gap))
-            self.table.apply(name, sessions.session_changes(nearby, batch, self._gap))
+    def write(self, batch: DataFrame, number: int) -> None:
+        listed = self._index.admit(batch, number).rows
+        nearby = self.table.read(keep=lambda stored: sessions.within_reach(stored, listed, self._gap))
+        self.table.apply(str(number), sessions.session_changes(nearby, listed, self._gap))
