@@ -22,8 +22,9 @@ def from_epoch_millis(millis: Column) -> Column:
 
 
 def epoch_micros(moment: Column) -> Column:
-    """Microseconds from the epoch to a clock time."""
-    return F.timestamp_diff("MICROSECOND", clock_time(_EPOCH), moment)
+    """Microseconds from the epoch to a clock time. `timestamp_diff` would go through the session's zone."""
+    seconds = (moment - clock_time(_EPOCH)).cast("decimal(18, 6)")
+    return (seconds * 1_000_000).cast("bigint")
 
 
 def week_number(moment: str) -> Column:

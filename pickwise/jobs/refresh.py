@@ -45,7 +45,7 @@ class Refresh:
 
     def build(self, dataset: str) -> None:
         """Publish one dataset."""
-        tables, path = self._tables, self._path(dataset)
+        tables, path = self._tables, self.path(dataset)
         match dataset:
             case "catalog":
                 inputs = map(tables.read, ("catalog_versions", "catalog_docs", "lane_rules"))
@@ -57,7 +57,7 @@ class Refresh:
             case "history":
                 matches = tables.matches(*history.SOURCE_COLUMNS)
                 slots = history.recent_slots(tables.read("match_index"), matches)
-                builds.publish_history(slots, matches, path, self._path("skipped_matches"))
+                builds.publish_history(slots, matches, path, self.path("skipped_matches"))
             case "recommendations":
                 offers = recommender.build_offers(self.read("meta"), tables.read("champions"))
                 files.write_parquet(recommender.recommend(self._profiles(), offers), path)
@@ -65,7 +65,7 @@ class Refresh:
                 files.write_parquet(reports.unserved_requests(self._requests(), self._profiles()), path)
             case "reports":
                 inputs = self._requests(), self._profiles(), self.read("recommendations")
-                builds.publish_reports(*inputs, tables.read("champions"), self._path("assets"), path)
+                builds.publish_reports(*inputs, tables.read("champions"), self.path("assets"), path)
             case _:
                 raise ValueError(f"Unknown dataset {dataset!r}")
 
@@ -80,9 +80,10 @@ class Refresh:
             "rejected_requests": files.read_rejected_requests,
             "reports": files.read_reports,
         }
-        return readers[dataset](self._spark, self._path(dataset))
+        return readers[dataset](self._spark, self.path(dataset))
 
-    def _path(self, dataset: str) -> str:
+    def path(self, dataset: str) -> str:
+        """Where a dataset is published."""
         return f"{self._output}/{dataset}"
 
     def _count(self, dataset: str) -> DataFrame:
@@ -103,11 +104,11 @@ class Refresh:
         inputs = [Folder(self._spark, self._tables.path(name)) for name in schemas.INPUT_TABLES]
         state = repr([(table.size(), table.modified_at()) for table in inputs])
         fingerprint = hashlib.sha256(f"{self._tables.folder} {state}".encode()).hexdigest()[:16]
-        runs = Folder(self._spark, self._path("_runs")).names()
+        runs = Folder(self._spark, self.path("_runs")).names()
         if runs and runs[-1].endswith(fingerprint):
-            latest = Folder(self._spark, self._path(f"_runs/{runs[-1]}"))
+            latest = Folder(self._spark, self.path(f"_runs/{runs[-1]}"))
             if set(DATASETS) - set(latest.names()):
                 return latest
-        new = Folder(self._spark, self._path(f"_runs/{len(runs):08d}-{fingerprint}"))
+        new = Folder(self._spark, self.path(f"_runs/{len(runs):08d}-{fingerprint}"))
         new.mark("started")
         return new

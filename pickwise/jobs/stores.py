@@ -147,7 +147,8 @@ class HistoryStore:
         """The slots that enter, and as `deleted` those that leave. Only listed players are ranked again."""
         players = index.select("player_id").distinct()
         stored = self._slots.read(keep=lambda slots: slots.join(players, "player_id", "left_semi"))
-        slots = stored.withColumn("is_stored", F.lit(True)).union(arrived.selectExpr(*stored.columns, "false"))
+        arrived = arrived.selectExpr(*stored.columns, "false AS is_stored")
+        slots = stored.selectExpr("*", "true AS is_stored").union(arrived)
         in_order = Window.partitionBy("player_id").orderBy(*history.newest_first())
         # A match that is listed again ties with its stored slot, and only the stored one may change.
         return (

@@ -14,15 +14,14 @@ from pyspark.sql import functions as F
 
 from pickwise.concurrency import run_together
 from pickwise.operators.ordered import in_overlapping_blocks, with_position
-from pickwise.operators.picks import first_seats
+from pickwise.operators.picks import PLAY_ORDER, first_seats
 from pickwise.rules import BOT, FEATURE_SCALE, FEATURES
 from pickwise.sources.scratch import materialize
 
-DIMENSIONS = 8
+DIMENSIONS = 16
 
 # In this mode champions are dealt at random, which says nothing about taste.
 _RANDOM_MODE = "BRAWL"
-_BLOCK_ROWS = 5_000
 # Every champion is described by how it relates to this many of the most common ones.
 _LANDMARKS = 256
 # Added to observed and expected counts alike, so that rare champions stay near the origin.
@@ -33,14 +32,13 @@ _RIDGE = 0.05
 def context_counts(picks: DataFrame, reach: int = 5) -> DataFrame:
     """How often a human picked `champion` within `reach` matches of picking a different one, `context`."""
     chosen = picks.where(f"player_id <> '{BOT}' AND NOT game_mode <=> '{_RANDOM_MODE}'")
-    order = ["player_id", "match_ts", "match_id"]
-    sequence = first_seats(chosen.dropna(subset=["champion", "match_ts"])).select(*order, "champion")
+    sequence = first_seats(chosen.dropna(subset=["champion", "match_ts"])).select(*PLAY_ORDER, "champion")
     earlier = ", ".join(
         f"lag(champion, {step}) OVER (PARTITION BY player_id, block ORDER BY position)"
         for step in range(1, reach + 1)
     )
     return (
-        in_overlapping_blocks(with_position(sequence, order), _BLOCK_ROWS, reach)
+        in_overlapping_blocks(with_position(sequence, PLAY_ORDER), reach)
         .selectExpr("is_context", "champion AS later", f"array({earlier}) AS earlier")
         .where("NOT is_context")
         .selectExpr("later", "explode(earlier) AS earlier")
@@ -56,27 +54,13 @@ def context_counts(picks: DataFrame, reach: int = 5) -> DataFrame:
 def champion_vectors(picks: DataFrame, dimensions: int = DIMENSIONS) -> DataFrame:
     """A `vector` for each champion with any context, and the number of `contexts` that it rests on."""
     counts = materialize(context_counts(picks), "contexts")
-    totals = counts.groupBy("context").agg(F.sum("count").alias("total"))
-    landmarks = totals.orderBy(F.desc("total"), "context").limit(_LANDMARKS)
-    landmark_count = landmarks.count()
-    if landmark_count == 0:
-        return counts.selectExpr("champion", "count AS contexts", "array(0D) AS vector")
-    expected = "contexts / all_contexts * landmark.total"
-    information = f"ln((coalesce(seen[landmark.context], 0) + {_SMOOTHING}) / ({expected} + {_SMOOTHING}))"
-    described = (
-        counts.join(landmarks, "context", "left")
-        .groupBy("champion")
-        .agg(
-            F.sum("count").alias("contexts"),
-            F.expr("map_from_entries(collect_list(struct(context, count)) FILTER (WHERE total > 0)) AS seen"),
-        )
-        .withColumn("landmarks", landmarks.selectExpr("sort_array(collect_list(struct(*)))").scalar())
-        .withColumn("all_contexts", counts.select(F.sum("count")).scalar())
-        .selectExpr("champion", "contexts", f"transform(landmarks, landmark -> {information}) AS information")
-    )
-    described = materialize(described, "information").withColumn("information", array_to_vector("information"))
-    projection = PCA(k=min(dimensions, landmark_count), inputCol="information", outputCol="vector").fit(described)
-    return projection.transform(described).select("champion", "contexts", vector_to_array("vector").alias("vector"))
+    described = materialize(_mutual_information(counts), "information")
+    if (example := described.first()) is None:
+        return described.withColumnRenamed("information", "vector")
+    learner = PCA(k=min(dimensions, len(example.information)), inputCol="information", outputCol="vector")
+    described = described.withColumn("information", array_to_vector("information"))
+    projected = learner.fit(described).transform(described)
+    return projected.select("champion", "contexts", vector_to_array("vector").alias("vector"))
 
 
 def fill_features(vectors: DataFrame, champions: DataFrame) -> DataFrame:
@@ -86,19 +70,38 @@ def fill_features(vectors: DataFrame, champions: DataFrame) -> DataFrame:
     which something was filled in; a champion without a vector keeps its gaps as nulls.
     """
     is_blank = " AND ".join(f"{name} <=> 0" for name in FEATURES)
-    known = champions.selectExpr("champion", *[f"if({is_blank}, NULL, double({name})) AS {name}" for name in FEATURES])
-    rows = materialize(vectors.join(known, "champion", "full"), "champion-vectors")
+    known = [f"if({is_blank}, NULL, double({name})) AS {name}" for name in FEATURES]
+    rows = materialize(vectors.join(champions.selectExpr("champion", *known), "champion", "full"), "vectors")
     estimates = run_together(rows.sparkSession, *[partial(_estimate, rows, name) for name in FEATURES])
     filled = {name: F.coalesce(name, estimate) for name, estimate in zip(FEATURES, estimates)}
     estimated = ~F.array(*FEATURES).eqNullSafe(F.array(*filled.values()))
     return rows.withColumn("estimated", estimated).withColumns(filled)
 
 
+def _mutual_information(counts: DataFrame) -> DataFrame:
+    """Per champion, the list `information`: how much more often than by chance it meets each landmark."""
+    totals = counts.groupBy("context").agg(F.sum("count").alias("total"))
+    landmarks = totals.orderBy(F.desc("total"), "context").limit(_LANDMARKS)
+    seen = "map_from_entries(collect_list(struct(context, count)) FILTER (WHERE total > 0)) AS seen"
+    expected = "contexts / all_contexts * landmark.total"
+    ratio = f"(coalesce(seen[landmark.context], 0) + {_SMOOTHING}) / ({expected} + {_SMOOTHING})"
+    # A champion is never counted as its own context, so that zero says nothing.
+    information = f"if(champion = landmark.context, 0, ln({ratio}))"
+    return (
+        counts.join(landmarks, "context", "left")
+        .groupBy("champion")
+        .agg(F.sum("count").alias("contexts"), F.expr(seen))
+        .withColumn("landmarks", landmarks.selectExpr("sort_array(collect_list(struct(*)))").scalar())
+        .withColumn("all_contexts", counts.select(F.sum("count")).scalar())
+        .selectExpr("champion", "contexts", f"transform(landmarks, landmark -> {information}) AS information")
+    )
+
+
 def _estimate(rows: DataFrame, feature: str) -> Column:
     examples = rows.dropna(subset=["vector", feature]).withColumn("features", array_to_vector("vector"))
     if examples.select(feature).distinct().count() < 2:
         return F.lit(None).cast("double")
     model = LinearRegression(labelCol=feature, regParam=_RIDGE, solver="normal").fit(examples)
-    terms = [f"{weight!r}D * vector[{axis}]" for axis, weight in enumerate(model.coefficients.toArray().tolist())]
-    linear = " + ".join([f"{model.intercept!r}D", *terms])
+    terms = [f"{weight}D * vector[{axis}]" for axis, weight in enumerate(model.coefficients)]
+    linear = " + ".join([f"{model.intercept}D", *terms])
     return F.expr(f"if(vector IS NULL, NULL, least(greatest({linear}, 0), {FEATURE_SCALE}))")

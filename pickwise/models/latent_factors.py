@@ -98,7 +98,9 @@ def _factorize(learner: ALS, players: DataFrame, champions: DataFrame) -> tuple[
     return model.userFactors, model.itemFactors
 
 
-def _best_unplayed(offers: pd.DataFrame, count: int, chunks: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+def _best_unplayed(
+    offers: pd.DataFrame, count: int, chunks: Iterator[pd.DataFrame]
+) -> Iterator[pd.DataFrame]:
     names = pd.Index(offers["champion"])
     for players in chunks:
         if players.empty or offers.empty:

@@ -48,8 +48,8 @@ def assign_styles(points: DataFrame, centers: np.ndarray) -> DataFrame:
     literal = ", ".join(f"{value!r}D" for value in centers.ravel().tolist())
     width = len(FEATURES)
     squares = [
-        " + ".join(f"pow({name} - centers[{cluster * width + axis}], 2)" for axis, name in enumerate(FEATURES))
-        for cluster in range(len(centers))
+        " + ".join(f"pow({name} - centers[{place}], 2)" for place, name in enumerate(FEATURES, start))
+        for start in range(0, centers.size, width)
     ]
     return (
         points.selectExpr("*", f"array({literal}) AS centers")
@@ -66,7 +66,8 @@ def assign_styles(points: DataFrame, centers: np.ndarray) -> DataFrame:
 
 def save_centers(spark: SparkSession, centers: np.ndarray, path: str) -> None:
     """Store the centers, one row per cluster."""
-    files.write_rows(spark, [(cluster, *center) for cluster, center in enumerate(centers.tolist())], _CENTERS, path)
+    numbered = [(cluster, *center) for cluster, center in enumerate(centers.tolist())]
+    files.write_rows(spark, numbered, _CENTERS, path)
 
 
 def load_centers(spark: SparkSession, path: str) -> np.ndarray:
@@ -76,7 +77,7 @@ def load_centers(spark: SparkSession, path: str) -> np.ndarray:
 
 
 def _seed_centers(points: DataFrame, count: int, sample_size: int) -> np.ndarray:
-    """The best of several k-means runs on a priority sample of the distinct points (Duffield et al., 2007)."""
+    """The best of several k-means runs on a priority sample of distinct points (Duffield et al., 2007)."""
     weighted = points.groupBy(*FEATURES).count().withColumn("ticket", unit_hash(*FEATURES) / F.col("count"))
     sample = np.array(weighted.orderBy("ticket").limit(sample_size).collect()).reshape(-1, len(FEATURES) + 2)
     coordinates, weights = sample[:, :-2], sample[:, -2]

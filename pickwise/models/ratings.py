@@ -16,7 +16,7 @@ DAMPING_GAMES = 20
 
 
 def rated_matches(picks: DataFrame) -> DataFrame:
-    """`week`, `winners` and `losers` of each dated ranked match between two full sides of different players."""
+    """`week`, `winners` and `losers` of each dated ranked match between ten different players."""
     return (
         picks.where(f"game_mode = '{RANKED}' AND match_ts IS NOT NULL")
         .groupBy("match_id", "match_ts")

@@ -52,11 +52,11 @@ def predict(model: DataFrame, picks: DataFrame) -> DataFrame:
 
 
 def _with_paces(picks: DataFrame) -> DataFrame:
-    paces = [
-        f"if({name} >= 0 AND duration > 0, log1p({name} / duration * {_STANDARD_DURATION}), NULL) AS {name}_pace"
-        for name in COUNTERS
-    ]
-    return picks.selectExpr("*", *paces)
+    def pace(name: str) -> str:
+        scaled = f"log1p({name} / duration * {_STANDARD_DURATION})"
+        return f"if({name} >= 0 AND duration > 0, {scaled}, NULL) AS {name}_pace"
+
+    return picks.selectExpr("*", *map(pace, COUNTERS))
 
 
 def _role_distributions(model: DataFrame) -> DataFrame:

@@ -17,8 +17,8 @@ _SCHEMA = "term string, weight double, examples bigint, positives bigint"
 def learn_weights(candidates: DataFrame, path: str, penalty: float = PENALTY) -> DataFrame:
     """Fit and store a logistic model of take-up on the unscaled score terms, one row per coefficient.
 
-    `candidates` carry what their player `adopted`. The loss is the mean log loss plus `penalty` times the sum of the
-    squared weights. Without examples of both kinds, every weight is null.
+    `candidates` carry what their player `adopted`. The loss is the mean log loss plus `penalty` times the
+    sum of the squared weights. Without examples of both kinds, every weight is null.
     """
     label = "double(array_contains(adopted, champion)) AS label"
     examples = materialize(candidates.selectExpr(label, *SCORE_TERMS), "examples")

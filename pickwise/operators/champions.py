@@ -33,11 +33,12 @@ def meta_rollup(picks: DataFrame) -> DataFrame:
 
 
 def champion_performance(picks: DataFrame) -> DataFrame:
-    """KDA, kill participation and per-minute rates of each champion and role, from picks with sound counters."""
-    sound = ["champion IS NOT NULL", "team IS NOT NULL", "duration > 0", *[f"{name} >= 0" for name in COUNTERS]]
+    """KDA, kill participation and per-minute rates per champion and role, from picks with sound counters."""
+    sound = ["duration > 0", *[f"{name} >= 0" for name in COUNTERS]]
     sums = [f"sum({name}) AS {name}" for name in (*COUNTERS, "duration", "team_kills")]
     return (
-        picks.where(" AND ".join(sound))
+        picks.dropna(subset=["champion", "team"])
+        .where(" AND ".join(sound))
         .withColumn("team_kills", F.sum("kills").over(Window.partitionBy("match_id", "team")))
         .groupBy("champion", "role")
         .agg(*exprs("count(*) AS games", *sums))

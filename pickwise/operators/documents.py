@@ -32,7 +32,7 @@ def with_document(frame: DataFrame, text: str, schema: StructType) -> DataFrame:
 
 
 def typed_sql(variant: str, data_type: DataType, path: str = "$") -> str:
-    """SQL that reads a VARIANT as `data_type`, with null for each number, flag, list or object that isn't one."""
+    """SQL that reads a VARIANT as `data_type`, with null for each value of another JSON type."""
 
     def read_as(type_name: str) -> str:
         return f"try_variant_get({variant}, '{path}', '{type_name}')"

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pickwise.functions.scoring import for_ranking, weighted_sum
+from pickwise.operators.meta import count_picks
 from pickwise.operators.recommender import best_by_setting, rankable_candidates
 from pickwise.operators.relational import every_combination, exprs, share_of_total
 from pickwise.rules import DEFAULT_WEIGHTS, RECOMMENDATIONS, SCORE_TERMS, Weights
@@ -69,6 +70,28 @@ def with_adoptions(profiles: DataFrame, later_picks: DataFrame) -> DataFrame:
     return followed.withColumn("adopted", F.expr("array_except(coalesce(adopted, array()), pool)"))
 
 
+def recommendation_outcomes(
+    profiles: DataFrame, recommendations: DataFrame, later_picks: DataFrame
+) -> DataFrame:
+    """Profiled players' later win rate by `kind` of champion: 'familiar', 'recommended' or 'other_new'."""
+    offered = recommendations.groupBy("player_id").agg(F.collect_set("champion").alias("offered"))
+    players = profiles.select("player_id", "pool").join(offered, "player_id", "left")
+    kind = """
+        CASE
+            WHEN array_contains(pool, champion) THEN 'familiar'
+            WHEN array_contains(offered, champion) THEN 'recommended'
+            ELSE 'other_new'
+        END AS kind
+    """
+    return (
+        count_picks(later_picks, "player_id", "champion")
+        .join(players.hint("merge"), "player_id")
+        .groupBy(F.expr(kind))
+        .agg(*exprs("count(DISTINCT player_id) AS players", "sum(games) AS games", "sum(wins) AS wins"))
+        .selectExpr("kind", "players", "games", "wins / games AS win_rate")
+    )
+
+
 def backtest(profiles: DataFrame, offers: DataFrame, count: int = RECOMMENDATIONS) -> DataFrame:
     """Hit rate and mean reciprocal rank of the top k, for the score and for ranking by popularity alone.
 

@@ -20,7 +20,7 @@ def is_small(frame: DataFrame) -> bool:
 
 
 def join_lookup(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
-    """Join to a stored or cheaply derived table: by broadcast if it proves small, else by a salted shuffle."""
+    """Join to a stored or cheaply derived table: by broadcast if it proves small, else with salt."""
     if is_small(lookup):
         return rows.join(F.broadcast(lookup), list(keys), how)
     return HotKeys(rows, keys).join(rows, lookup, how)
@@ -33,13 +33,14 @@ class HotKeys:
         self._keys = list(keys)
         hottest = (
             rows.groupBy(F.xxhash64(*keys).alias("key_hash"))
-            .agg(F.expr(f"least(ceil(count(*) / {PIECE_ROWS}), {MAX_PIECES}) AS pieces"), F.count("*").alias("n"))
-            .where("pieces > 1")
-            .orderBy(F.desc("n"))
+            .count()
+            .where(f"count > {PIECE_ROWS}")
+            .orderBy(F.desc("count"))
             .limit(MAX_PIECES)
+            .selectExpr("key_hash", f"least(ceil(count / {PIECE_ROWS}), {MAX_PIECES}) AS pieces")
             .toArrow()
         )
-        self._pieces = rows.sparkSession.createDataFrame(hottest).drop("n") if hottest.num_rows else None
+        self._pieces = rows.sparkSession.createDataFrame(hottest) if hottest.num_rows else None
 
     def join(self, rows: DataFrame, lookup: DataFrame, how: str = "inner") -> DataFrame:
         """An inner, left, semi or anti join that spreads each hot key over many tasks.

@@ -18,7 +18,6 @@ from pickwise.operators.relational import top_per
 from pickwise.rules import FEATURES
 from pickwise.sources.scratch import materialize
 
-_BLOCK_ROWS = 4_096
 _GRID_STEPS_PER_UNIT = 1_024
 _KEY_WORD_BITS = 15
 _MINHASH_LENGTH = 6
@@ -39,8 +38,9 @@ def similar_players(
 def pool_twins(
     pools: DataFrame, min_pool: int = 5, orderings: int = 5, reach: int = 64, seed: int = 0
 ) -> DataFrame:
-    """For each player with `min_pool` champions, another whose pool has nearly the highest Jaccard overlap."""
-    pools = materialize(pools.where(f"size(pool) >= {min_pool}").selectExpr("player_id", "pool AS item"), "pools")
+    """For each player with `min_pool` champions, another with nearly the highest Jaccard overlap of pools."""
+    pools = pools.where(f"size(pool) >= {min_pool}")
+    pools = materialize(pools.selectExpr("player_id", "pool AS item"), "pools")
     keys = [_minhash_key(seed, ordering) for ordering in range(orderings)]
     twins = _nearest(pools, keys, _as_bit_sets, _jaccard_distance, 1, reach).where("distance < 1")
     return (
@@ -48,9 +48,8 @@ def pool_twins(
         .join(pools.toDF("player_id", "pool"), "player_id")
         .join(pools.toDF("twin_id", "twin_pool"), "twin_id")
         .selectExpr("*", "size(pool) AS pool_size", "size(array_intersect(pool, twin_pool)) AS shared")
-        .selectExpr(
-            "player_id", "pool_size", "twin_id", "shared", "shared / (pool_size + size(twin_pool) - shared) AS overlap"
-        )
+        .withColumn("overlap", F.expr("shared / (pool_size + size(twin_pool) - shared)"))
+        .select("player_id", "pool_size", "twin_id", "shared", "overlap")
     )
 
 
@@ -61,7 +60,8 @@ def _z_order_key(shifts: list[int]) -> str:
     def word(low_bit: int) -> str:
         # Reading binary digits as hexadecimal ones moves each bit to every fourth place.
         bits = [f"bin(shiftright({cell}, {low_bit}) & {2**_KEY_WORD_BITS - 1})" for cell in cells]
-        return " | ".join(f"shiftleft(bigint(conv({digits}, 16, 10)), {axis})" for axis, digits in enumerate(bits))
+        spaced = [f"bigint(conv({digits}, 16, 10))" for digits in bits]
+        return " | ".join(f"shiftleft({number}, {axis})" for axis, number in enumerate(spaced))
 
     return f"array({word(_KEY_WORD_BITS)}, {word(0)})"
 
@@ -92,11 +92,13 @@ def _nearest(
     keyed = items.selectExpr("*", f"posexplode(array({', '.join(sort_keys)})) AS (ordering, sort_key)")
     positioned = with_position(keyed, ["ordering", "sort_key", "player_id"]).drop("sort_key")
     found = (
-        in_overlapping_blocks(positioned, max(_BLOCK_ROWS, reach), reach)
+        in_overlapping_blocks(positioned, reach)
         .groupBy("ordering", "block")
         .applyInPandas(search_block, "player_id string, neighbor_id string, distance double")
+        .repartition("player_id")
+        .distinct()
     )
-    closest = top_per(found.repartition("player_id").distinct(), ["player_id"], ["distance", "neighbor_id"], count)
+    closest = top_per(found, ["player_id"], ["distance", "neighbor_id"], count)
     return closest.select("player_id", "rank", "neighbor_id", "distance")
 
 

@@ -13,6 +13,8 @@ from pyspark.sql import functions as F
 
 from pickwise.sources.scratch import materialize
 
+BLOCK_ROWS = 4_096
+
 # monotonically_increasing_id keeps a row's place within its partition in this many low bits.
 _ROW_BITS = 33
 
@@ -64,14 +66,11 @@ def running_total(frame: DataFrame, keys: Sequence[str], order: Sequence[str], a
     )
 
 
-def in_overlapping_blocks(frame: DataFrame, block_rows: int, context_rows: int) -> DataFrame:
+def in_overlapping_blocks(frame: DataFrame, context_rows: int) -> DataFrame:
     """Cut rows into blocks by `position`; the `context_rows` before each block are repeated in it.
 
     Adds `block`, and `is_context` for the repeats. A window over one block can look back that far.
     """
-    if context_rows > block_rows:
-        raise ValueError("A block must be at least as long as its context")
-    home = f"position DIV {block_rows}"
-    return frame.selectExpr(
-        "*", f"explode(sequence({home}, (position + {context_rows}) DIV {block_rows})) AS block"
-    ).selectExpr("*", f"block <> {home} AS is_context")
+    home, furthest = f"position DIV {BLOCK_ROWS}", f"(position + {context_rows}) DIV {BLOCK_ROWS}"
+    blocks = frame.selectExpr("*", f"explode(sequence({home}, {furthest})) AS block")
+    return blocks.selectExpr("*", f"block <> {home} AS is_context")

@@ -7,6 +7,8 @@ from pickwise.functions.text import patch_of
 from pickwise.operators.relational import first_per
 from pickwise.sources.schemas import GAME_FIELDS, PARTICIPANT_FIELDS
 
+# Each player's picks from the first match to the last.
+PLAY_ORDER = ("player_id", "match_ts", "match_id")
 # SQL for the number of picks in a match document, and for the number of those that won.
 PICK_COUNT = "coalesce(array_size(array_compact(info.participants)), 0)"
 WINNER_COUNT = "coalesce(array_size(filter(info.participants.win, win -> win)), 0)"

@@ -7,13 +7,12 @@ from pickwise.functions.scoring import distance
 from pickwise.operators.history import recent_slots, to_history
 from pickwise.operators.joins import join_lookup
 from pickwise.operators.ordered import in_overlapping_blocks, running_total, with_position
-from pickwise.operators.picks import first_seats
+from pickwise.operators.picks import PLAY_ORDER, first_seats
 from pickwise.operators.profiles import build_profiles, summarize, with_features, with_labels
 from pickwise.operators.relational import exprs, share_of_total, top_per
 from pickwise.rules import BOT, FEATURES, HISTORY_LENGTH, PERFORMANCE, STYLES
 from pickwise.sources.scratch import materialize
 
-_BLOCK_ROWS = 5_000
 # Experience bands by the last game that they include; later games fall in the open band.
 _EXPERIENCE_BANDS = {1: "1", 5: "2-5", 20: "6-20"}
 _OPEN_BAND = "21+"
@@ -37,20 +36,19 @@ def player_percentiles(history: DataFrame) -> DataFrame:
 
     A role holds a large part of all players, so ranks come from a running total over the distinct means.
     """
-    stacked = ", ".join(f"'{stat}', {stat}" for stat in PERFORMANCE)
     # Within a struct, a null role joins like any other.
-    means = summarize(history).selectExpr("player_id", "struct(roles[0] AS role) AS league", *PERFORMANCE)
+    means = summarize(history).selectExpr("player_id", "struct(roles[0] AS role) AS peer_group", *PERFORMANCE)
     players = materialize(means, "means")
-    scores = players.selectExpr("player_id", "league", f"stack(3, {stacked}) AS (stat, mean)")
-    score = ["league", "stat", "mean"]
+    scores = players.unpivot(["player_id", "peer_group"], list(PERFORMANCE), "stat", "mean")
+    score = ["peer_group", "stat", "mean"]
     standings = (
-        running_total(scores.groupBy(*score).count(), ["league", "stat"], ["mean"], "count")
-        .join(players.groupBy("league").agg(F.count("*").alias("peers")), "league")
+        running_total(scores.groupBy(*score).count(), ["peer_group", "stat"], ["mean"], "count")
+        .join(players.groupBy("peer_group").agg(F.count("*").alias("peers")), "peer_group")
         .selectExpr(*score, "peers", "(running_total - count) / greatest(peers - 1, 1) AS pct")
     )
     return (
         join_lookup(scores, materialize(standings, "standings"), score)
-        .groupBy("player_id", F.col("league.role").alias("main_role"), "peers")
+        .groupBy("player_id", F.col("peer_group.role").alias("main_role"), "peers")
         .agg(*exprs(*[f"max(if(stat = '{stat}', pct, NULL)) AS {stat}_pct" for stat in PERFORMANCE]))
     )
 
@@ -83,31 +81,30 @@ def profile_drift(
     )
 
 
-def rolling_form(
-    picks: DataFrame, champions: DataFrame, length: int = HISTORY_LENGTH, block_rows: int = _BLOCK_ROWS
-) -> DataFrame:
-    """Each player's form and profile going into every match, from the `length` matches before it."""
-    order = ["player_id", "match_ts", "match_id"]
-    played = first_seats(picks.where("match_ts IS NOT NULL")).select(*order, "champion", "win", "kills")
-    blocks = in_overlapping_blocks(with_position(played, order), max(block_rows, length), length)
-    measures = {"win_rate": "int(win IS TRUE)", "kills": "kills"} | {name: name for name in FEATURES}
-    totals = {f"{name}_{part}": f"{part}({sql})" for name, sql in measures.items() for part in ("sum", "count")}
-    # A sliding frame would be summed anew for every row; the difference of two running totals is not.
+def rolling_form(picks: DataFrame, champions: DataFrame, length: int = HISTORY_LENGTH) -> DataFrame:
+    """Each player's form and profile going into every match, from the `length` matches before it.
+
+    A sliding frame would be summed anew for every row, so each sum is the difference of two running totals.
+    """
+    played = first_seats(picks.where("match_ts IS NOT NULL")).select(*PLAY_ORDER, "champion", "win", "kills")
+    blocks = in_overlapping_blocks(with_position(played, PLAY_ORDER), length)
+    means = ("win_rate", "kills", *FEATURES)
+    totals = {f"{name}_{total}": f"{total}({name})" for name in means for total in ("sum", "count")}
     in_block = "PARTITION BY player_id, block ORDER BY position"
     earlier = f"{in_block} ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
+    since_start = [f"{sql} OVER ({earlier}) AS {name}" for name, sql in totals.items()]
+    recent = [f"{name} - coalesce(lag({name}, {length}) OVER ({in_block}), 0) AS {name}" for name in totals]
     row = ["player_id", "match_id", "block", "position", "is_context"]
     return (
-        with_features(blocks, champions)
-        .selectExpr(*row, *[f"{total} OVER ({earlier}) AS {name}" for name, total in totals.items()])
-        .selectExpr(
-            *row, *[f"{name} - coalesce(lag({name}, {length}) OVER ({in_block}), 0) AS {name}" for name in totals]
-        )
+        with_features(blocks.selectExpr("*", "int(win IS TRUE) AS win_rate"), champions)
+        .selectExpr(*row, *since_start)
+        .selectExpr(*row, *recent)
         .where("NOT is_context")
         .selectExpr(
             "player_id",
             "match_id",
             "int(win_rate_count) AS past_games",
-            *[f"try_divide({name}_sum, {name}_count) AS {name}" for name in measures],
+            *[f"try_divide({name}_sum, {name}_count) AS {name}" for name in means],
         )
     )
 
@@ -118,7 +115,7 @@ def learning_curves(picks: DataFrame, champions: DataFrame) -> DataFrame:
     Only a player's first games on a champion need numbering. Every game is counted in the open band, and
     those first games are then moved out of it into their own.
     """
-    played = first_seats(picks.where(f"player_id <> '{BOT}' AND champion IS NOT NULL AND match_ts IS NOT NULL"))
+    played = first_seats(picks.where(f"player_id <> '{BOT}'").dropna(subset=["champion", "match_ts"]))
     early = top_per(played, ["player_id", "champion"], ["match_ts", "match_id"], max(_EXPERIENCE_BANDS))
     band = " ".join(f"WHEN rank <= {last} THEN '{label}'" for last, label in _EXPERIENCE_BANDS.items())
     game = ["player_id", "champion", "win"]

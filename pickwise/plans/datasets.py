@@ -42,15 +42,21 @@ class Datasets(Tables):
         """The picks of each match, once, with the given pick columns or all of them."""
         return picks.flatten_picks(self.matches(*columns))
 
+    def later_matches(self, *columns: str) -> DataFrame:
+        """The match documents from `before` on, with the fields behind the given pick columns."""
+        return self.matches(*columns).where(F.col("match_ts") >= clock_time(self._before))
+
     def later_picks(self) -> DataFrame:
         """Who picked which champion from `before` on, possibly more than once."""
-        matches = self.matches("player_id", "champion")
-        return picks.explode_picks(matches.where(F.col("match_ts") >= clock_time(self._before)))
+        return picks.explode_picks(self.later_matches("player_id", "champion"))
+
+    def history_matches(self, *extra_columns: str) -> DataFrame:
+        """Match documents with the fields that histories need, and those behind any further pick columns."""
+        return self.matches(*history.SOURCE_COLUMNS, *extra_columns)
 
     def slots(self, *extra_columns: str) -> DataFrame:
         """Every listed player's newest matches, usable or not, with any further pick columns."""
-        matches = self.matches(*history.SOURCE_COLUMNS, *extra_columns)
-        return history.recent_slots(self.read("match_index"), matches)
+        return history.recent_slots(self.read("match_index"), self.history_matches(*extra_columns))
 
     def history(self, *extra_columns: str) -> DataFrame:
         """Every listed player's history, with any further pick columns."""

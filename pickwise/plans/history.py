@@ -75,13 +75,13 @@ def history_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def history_from_matches(spark: SparkSession, data_dir: str) -> DataFrame:
     """Histories of everyone who appears in the match documents, without the service's match list."""
-    return history.history_from_matches(Datasets(spark, data_dir).matches(*history.SOURCE_COLUMNS))
+    return history.history_from_matches(Datasets(spark, data_dir).history_matches())
 
 
 def history_incremental(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rows added to and evicted from stored histories when the matches since the cutoff arrive."""
     data = Datasets(spark, data_dir)
-    index, matches = data.read("match_index"), data.matches(*history.SOURCE_COLUMNS)
+    index, matches = data.read("match_index"), data.history_matches()
     is_early = F.col("match_ts") < clock_time(CUTOFF)
     store = HistoryStore(spark, data.output("history-store"))
     store.update("early", index.where(is_early), matches)

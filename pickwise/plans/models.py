@@ -5,10 +5,11 @@ from pyspark.sql import functions as F
 
 from pickwise.concurrency import run_together
 from pickwise.functions.times import clock_time
-from pickwise.models import champion_ranks, draft, embeddings, playstyles, ratings, roles, score_weights
+from pickwise.models import draft, embeddings, playstyles, ratings, roles, score_weights, strength
 from pickwise.models.latent_factors import TasteModel
+from pickwise.models.switch_rank import switch_rank
 from pickwise.models.tuning import GridSearch
-from pickwise.operators import history, meta, recommender, teams
+from pickwise.operators import meta, recommender, teams
 from pickwise.plans.datasets import Datasets
 from pickwise.rules import COUNTERS, CUTOFF, FEATURES
 from pickwise.sources import files
@@ -23,12 +24,12 @@ def player_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
 def champion_strength(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each champion's strength in a role, corrected for the opponents it met."""
     picks = Datasets(spark, data_dir).picks("champion", "role", "win")
-    return champion_ranks.champion_strength(teams.lane_matchups(picks))
+    return strength.champion_strength(teams.lane_matchups(picks))
 
 
 def champion_switch_rank(spark: SparkSession, data_dir: str) -> DataFrame:
     """Champions ranked by where players drift when they switch: an alternative to raw popularity."""
-    return champion_ranks.switch_rank(Datasets(spark, data_dir).history())
+    return switch_rank(Datasets(spark, data_dir).history())
 
 
 def learn_score_weights(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -54,7 +55,7 @@ def playstyle_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def draft_win_model(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For each ranked match since the cutoff, the chance that team 100 wins, judged by the champions picked."""
+    """For each ranked match since the cutoff, the chance that team 100 wins, judged by the draft."""
     data = Datasets(spark, data_dir)
     drafts = materialize(draft.complete_drafts(data.picks("game_mode", "champion", "team", "win")), "drafts")
     is_early = F.col("match_ts") < clock_time(CUTOFF)
@@ -85,7 +86,7 @@ def tune_recommender(spark: SparkSession, data_dir: str) -> DataFrame:
     """Take-up after the cutoff for each combination of history length, threshold, roles and weights."""
     data = Datasets(spark, data_dir, before=CUTOFF)
     search, champions = GridSearch(), data.read("champions")
-    matches = data.matches(*history.SOURCE_COLUMNS)
+    matches = data.history_matches()
     profiles, counts = run_together(
         spark,
         lambda: search.profiles(data.read("match_index"), matches, champions, data.later_picks()),

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from pickwise.operators import accounts, catalog, graphs, history, neighbors, players, profiles, sketches
+from pickwise.operators import accounts, catalog, graphs, neighbors, players, profiles, sketches
 from pickwise.plans.datasets import Datasets
 from pickwise.rules import FEATURES, PERFORMANCE, STYLES
 from pickwise.sources.scratch import materialize
@@ -54,7 +54,7 @@ def player_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
 def profile_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far each player's style and main role moved between their previous and their latest history."""
     data = Datasets(spark, data_dir)
-    matches = data.matches(*history.SOURCE_COLUMNS)
+    matches = data.history_matches()
     return players.profile_drift(data.read("match_index"), matches, data.read("champions"))
 
 

@@ -7,7 +7,8 @@ from pickwise.jobs import builds
 from pickwise.jobs.refresh import Refresh
 from pickwise.jobs.requests import Requests
 from pickwise.jobs.stores import ServingTable
-from pickwise.operators import coplay, evaluation, history, meta, point_in_time, recommender, reports
+from pickwise.operators import advice, coplay, evaluation, meta, point_in_time, recommender, reports, teams
+from pickwise.operators.picks import flatten_picks
 from pickwise.operators.profiles import build_profiles
 from pickwise.operators.spelling import respell
 from pickwise.plans.datasets import Datasets
@@ -63,6 +64,21 @@ def recommend_by_coplay(spark: SparkSession, data_dir: str) -> DataFrame:
     return coplay.recommend_by_coplay(pools, materialize(coplay.champion_neighbors(pools), "neighbors"))
 
 
+def recommend_with_fallback(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Three different champions for every account, with the tier list filling any open slots."""
+    data = Datasets(spark, data_dir)
+    profiles, offers = data.recommender_inputs()
+    personal = recommender.recommend(profiles, offers, distinct_champions=True)
+    return advice.with_fallback(data.read("accounts"), profiles, personal, meta.tier_list(offers))
+
+
+def recommend_bans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every player, the three opponents that most surely beat the champion they play most."""
+    data = Datasets(spark, data_dir)
+    counters = advice.worst_opponents(teams.lane_matchups(data.picks("champion", "role", "win")))
+    return advice.suggest_bans(data.history(), materialize(counters, "counters"))
+
+
 def recommendation_cards(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each recommendation ready for display, with its splash image and cleaned tags."""
     data = Datasets(spark, data_dir)
@@ -120,12 +136,20 @@ def recommendation_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     return evaluation.backtest(*Datasets(spark, data_dir, before=CUTOFF).recommender_inputs("adopted"))
 
 
+def recommendation_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How players fared after the cutoff on recommended champions, beside familiar and other new ones."""
+    data = Datasets(spark, data_dir, before=CUTOFF)
+    profiles, offers = data.recommender_inputs()
+    later = flatten_picks(data.later_matches("player_id", "champion", "win"))
+    return evaluation.recommendation_outcomes(profiles, recommender.recommend(profiles, offers), later)
+
+
 def replay_lookups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every request answered again from the history that its player had at that moment."""
     data = Datasets(spark, data_dir)
 
     def store_timeline() -> DataFrame:
-        requests, matches = materialize(data.requests(), "requests"), data.matches(*history.SOURCE_COLUMNS)
+        requests, matches = materialize(data.requests(), "requests"), data.history_matches()
         return point_in_time.build_timeline(requests, data.read("match_index"), matches)
 
     timeline, offers = run_together(spark, store_timeline, data.offers)

@@ -66,13 +66,13 @@ def join_match_details(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def quarantine_matches(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every pick in the store, recent or not, that no history could use, with the field it lacks."""
-    checked = history.checked_picks(Datasets(spark, data_dir).matches(*history.SOURCE_COLUMNS))
+    checked = history.checked_picks(Datasets(spark, data_dir).history_matches())
     return checked.where("null_field IS NOT NULL").select("player_id", *_PICK, "null_field")
 
 
 def project_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """A history row for every usable pick in the store, recent or not."""
-    return history.to_history(history.checked_picks(Datasets(spark, data_dir).matches(*history.SOURCE_COLUMNS)))
+    return history.to_history(history.checked_picks(Datasets(spark, data_dir).history_matches()))
 
 
 def kda(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -84,8 +84,8 @@ def kda(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def round_output(spark: SparkSession, data_dir: str) -> DataFrame:
     """The win rate of every champion and role at each precision that reports use."""
-    rounded = [numbers.round_exact(F.col("win_rate"), digits).alias(f"win_rate_{digits}") for digits in range(1, 5)]
-    return item_role_stats(spark, data_dir).select("champion", "role", *rounded)
+    rounded = {f"win_rate_{digits}": numbers.round_exact(F.col("win_rate"), digits) for digits in range(1, 5)}
+    return item_role_stats(spark, data_dir).withColumns(rounded).select("champion", "role", *rounded)
 
 
 def normalize_key(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -110,20 +110,22 @@ def project_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
 def assign_lane(spark: SparkSession, data_dir: str) -> DataFrame:
     """The lane that the hand-written lists give every pick's champion."""
     data = Datasets(spark, data_dir)
-    return catalog.assign_lanes(data.picks("champion"), data.read("lane_rules")).select(*_PICK, "champion", "lane")
+    assigned = catalog.assign_lanes(data.picks("champion"), data.read("lane_rules"))
+    return assigned.select(*_PICK, "champion", "lane")
 
 
 def asset_urls(spark: SparkSession, data_dir: str) -> DataFrame:
     """The image addresses that follow from every pick's champion id."""
     champion = F.col("champion")
-    addresses = [text.splash_url(champion).alias("splash"), text.icon_url(champion, ASSET_VERSION).alias("icon")]
-    return Datasets(spark, data_dir).picks("champion").select(*_PICK, *addresses)
+    addresses = {"splash": text.splash_url(champion), "icon": text.icon_url(champion, ASSET_VERSION)}
+    return Datasets(spark, data_dir).picks("champion").withColumns(addresses).select(*_PICK, *addresses)
 
 
 def join_assets(spark: SparkSession, data_dir: str) -> DataFrame:
     """The images that the asset index holds for every pick's champion, if any."""
     data = Datasets(spark, data_dir)
-    return reports.with_images(data.picks("champion"), data.aliases()).select(*_PICK, "champion", "icon", "splash")
+    illustrated = reports.with_images(data.picks("champion"), data.aliases())
+    return illustrated.select(*_PICK, "champion", "icon", "splash")
 
 
 def split_tags(spark: SparkSession, data_dir: str) -> DataFrame:

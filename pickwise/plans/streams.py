@@ -1,5 +1,7 @@
 """Queries that feed stored tables through a stream job and return its table after the last batch."""
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 
 from pickwise.concurrency import run_together
@@ -9,6 +11,7 @@ from pickwise.plans.datasets import Datasets
 from pickwise.sources import files
 from pickwise.sources.scratch import materialize
 from pickwise.streaming.backfill import backfill
+from pickwise.streaming.base import StreamJob
 from pickwise.streaming.dump import DumpIntake, LiveMeta
 from pickwise.streaming.lookups import LookupFollowups, LookupService, prepare_answers
 from pickwise.streaming.matches import DailyPicks, LiveProfiles, PlaySessions
@@ -16,49 +19,62 @@ from pickwise.streaming.matches import DailyPicks, LiveProfiles, PlaySessions
 
 def stream_meta(spark: SparkSession, data_dir: str) -> DataFrame:
     """The meta, kept live while dump lines arrive."""
-    data = Datasets(spark, data_dir)
-    return backfill(LiveMeta(spark, data.output("live-meta")), data)
+    return _backfill("meta", spark, data_dir)
 
 
 def stream_dump_intake(spark: SparkSession, data_dir: str) -> DataFrame:
     """Arriving dump lines validated and upserted into a table with one document per match."""
-    data = Datasets(spark, data_dir)
-    documents = backfill(DumpIntake(spark, data.output("dump-intake")), data)
+    documents = _backfill("dump-intake", spark, data_dir)
     return documents.select("match_id", "line_id", "match_ts", "picks", "copies", "first_landed")
 
 
 def stream_daily_picks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Picks and wins per champion and day, from match documents that arrive late and more than once."""
-    data = Datasets(spark, data_dir)
-    return backfill(DailyPicks(spark, data.output("daily-picks")), data)
+    return _backfill("daily-picks", spark, data_dir)
 
 
 def stream_player_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each player's profile over their newest matches, kept current as match documents arrive."""
-    data = Datasets(spark, data_dir)
-    return backfill(LiveProfiles(spark, data.output("live-profiles"), data.read("champions")), data)
+    return _backfill("player-profiles", spark, data_dir)
 
 
 def stream_play_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Arriving matches grouped into play sessions, the natural moments to refresh a player's report."""
-    data = Datasets(spark, data_dir)
-    return backfill(PlaySessions(spark, data.output("play-sessions")), data)
+    return _backfill("play-sessions", spark, data_dir)
 
 
 def stream_serve_lookups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each arriving request answered exactly once from precomputed recommendations."""
-    data = Datasets(spark, data_dir)
-    owners, (profiles, offers) = run_together(spark, lambda: _owners(data), data.recommender_inputs)
-    answers = prepare_answers(owners, profiles, recommender.recommend(profiles, offers))
-    stored = files.write_parquet(answers, data.output("answers"))
-    return backfill(LookupService(spark, data.output("lookup-service"), stored), data)
+    return _backfill("serve-lookups", spark, data_dir)
 
 
 def stream_lookup_followups(spark: SparkSession, data_dir: str) -> DataFrame:
     """What players picked within an hour of asking, from the request stream joined with the match stream."""
+    return _backfill("lookup-followups", spark, data_dir)
+
+
+def _backfill(job: str, spark: SparkSession, data_dir: str) -> DataFrame:
     data = Datasets(spark, data_dir)
-    return backfill(LookupFollowups(spark, data.output("followups"), _owners(data)), data)
+    return backfill(STREAM_JOBS[job](data, data.output(job)), data)
 
 
 def _owners(data: Datasets) -> DataFrame:
     return materialize(handle_owners(data.read("accounts")), "owners")
+
+
+def _lookup_service(data: Datasets, folder: str) -> LookupService:
+    owners, (profiles, offers) = run_together(data.spark, lambda: _owners(data), data.recommender_inputs)
+    answers = prepare_answers(owners, profiles, recommender.recommend(profiles, offers))
+    return LookupService(data.spark, folder, files.write_parquet(answers, f"{folder}/prepared"))
+
+
+# Each stream job by name, made from the data folder that holds its static tables and a folder of its own.
+STREAM_JOBS: dict[str, Callable[[Datasets, str], StreamJob]] = {
+    "meta": lambda data, folder: LiveMeta(data.spark, folder),
+    "dump-intake": lambda data, folder: DumpIntake(data.spark, folder),
+    "daily-picks": lambda data, folder: DailyPicks(data.spark, folder),
+    "player-profiles": lambda data, folder: LiveProfiles(data.spark, folder, data.read("champions")),
+    "play-sessions": lambda data, folder: PlaySessions(data.spark, folder),
+    "serve-lookups": _lookup_service,
+    "lookup-followups": lambda data, folder: LookupFollowups(data.spark, folder, _owners(data)),
+}

@@ -25,6 +25,11 @@ class Folder:
         """Total bytes of all files below."""
         return self._file_system.getContentSummary(self._path).getLength()
 
+    def file_count(self) -> int:
+        """Number of files below, not counting the marker that Spark leaves beside a finished table."""
+        has_marker = self._file_system.exists(self._to_path(self._path, "_SUCCESS"))
+        return self._file_system.getContentSummary(self._path).getFileCount() - has_marker
+
     def modified_at(self) -> int:
         """Time of the last change, in epoch milliseconds."""
         return self._file_system.getFileStatus(self._path).getModificationTime()

@@ -28,6 +28,10 @@ class Tables:
         """The named table under its declared schema, with match documents cut down to `pick_columns`."""
         return self.spark.read.schema(schemas.input_schema(name, pick_columns)).parquet(self.path(name))
 
+    def stream(self, name: str, pick_columns: Collection[str] = schemas.PICK_COLUMNS) -> DataFrame:
+        """The named table, which must be a folder, as a stream of the files that land in it."""
+        return self.spark.readStream.schema(schemas.input_schema(name, pick_columns)).parquet(self.path(name))
+
     def matches(self, *columns: str) -> DataFrame:
         """Match documents with only the fields behind the given pick columns; all fields if none is given."""
         return self.read("matches", columns or schemas.PICK_COLUMNS)

@@ -4,6 +4,7 @@ import math
 
 from pyspark.sql import DataFrame
 
+from pickwise.sources.folders import Folder
 from pickwise.sources.scratch import scratch_path
 from pickwise.sources.tables import Tables
 from pickwise.streaming.base import StreamJob
@@ -21,10 +22,9 @@ def _in_batches(tables: Tables, name: str, job: StreamJob, batches: int) -> Data
     """Stream a table's files where they lie. Only a table with too few files is first cut into more."""
     spark, path = tables.spark, tables.path(name)
     table = tables.read(name, job.pick_columns)
-    if len(table.inputFiles()) < batches:
+    if Folder(spark, path).file_count() < batches:
         path = scratch_path(spark, "deliveries")
         rows_per_file = math.ceil(table.count() / (batches * spark.sparkContext.defaultParallelism))
         table.write.option("maxRecordsPerFile", rows_per_file).parquet(path)
-        table = spark.read.schema(table.schema).parquet(path)
-    files_per_batch = max(math.ceil(len(table.inputFiles()) / batches), 1)
+    files_per_batch = max(math.ceil(Folder(spark, path).file_count() / batches), 1)
     return spark.readStream.schema(table.schema).option("maxFilesPerTrigger", files_per_batch).parquet(path)
