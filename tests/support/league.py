@@ -1,0 +1,212 @@
+"""A small league, made up for the tests, with patterns for models to find and every kind of dirt.
+
+Players prefer a role and a style of champion, champions differ in strength, and roles differ in their
+counters. The damaged documents and lines are corrupted on purpose.
+"""
+
+import json
+import math
+from datetime import timedelta
+from pathlib import Path
+from random import Random
+
+from pickwise.rules import BOT, CUTOFF, ROLES, STYLES
+from tests.support.builders import at, champion, deliver, document, index_of, line, match, pick
+
+PLAYERS = 150
+CHAMPIONS = 60
+MATCHES = 700
+DUMP_MATCHES = 1_400
+WEEKS = 5
+# The catalog lacks one champion and holds only zeros for another.
+UNLISTED, BLANK = 7, 8
+
+# Code point order and UTF-16 order disagree about the last two.
+ODD_NAMES = ("", "null", " pad ", 'say "hi"; bye', "tab\there", "two\nlines", "back\\", "É", "ｚ", "🦊")
+BROKEN_LINES = (None, "", " \t", "<html></html>", "[]", "7", "null", '{"status": 429}', '{"info": []}')
+TAGS = ("Scout", "Scout,Caster", " Caster\t, ,Bulwark,Caster", "\u00a0Bulwark", "", None)
+
+
+def champion_name(number: int) -> str:
+    """Champions take the five roles in turn, and the three styles in runs of five."""
+    return f"Hero{chr(97 + number // 26)}{chr(97 + number % 26)}"
+
+
+def style_of(number: int) -> str:
+    """The style of the champion, or the taste of the player, with this number."""
+    return STYLES[number // len(ROLES) % len(STYLES)]
+
+
+def write_league(folder: Path, seed: int = 0) -> str:
+    """Write all nine input tables, and return the data folder."""
+    random = Random(seed)
+    played = [_play(random, number) for number in range(MATCHES + DUMP_MATCHES - 100)]
+    stored = [_damage(random, *row) for row in played[:MATCHES]]
+    accounts = _accounts(random)
+    tables = {
+        "matches": _with_repeats(random, stored[10:]),
+        "match_index": _with_repeats(random, [*index_of(played[:MATCHES])[:-5], ("hermit", "lost", at(0))]),
+        "match_lines": _dump(random, played[-DUMP_MATCHES:]),
+        "accounts": _with_repeats(random, accounts),
+        "lookups": _with_repeats(random, _lookups(random, accounts)),
+        "champions": _champions(random),
+        **_catalog(random),
+    }
+    for name, rows in tables.items():
+        deliver(folder, name, rows)
+    return str(folder)
+
+
+def _player_id(number: int) -> str:
+    return f"p{ODD_NAMES[number]}" if number < len(ODD_NAMES) else f"p{number}"
+
+
+def _moment(random: Random):
+    """Half-hour steps make ties and exact boundaries common, the cutoff among them."""
+    return CUTOFF if random.random() < 0.01 else at(30 * random.randrange(WEEKS * 7 * 48))
+
+
+def _play(random: Random, number: int) -> tuple:
+    mode = random.choices(["RANKED", "CASUAL", "BRAWL", "PRACTICE", None], [80, 6, 3, 10, 1])[0]
+    by_role = [random.sample(range(role, PLAYERS, len(ROLES)), 2) for role in range(len(ROLES))]
+    for role in (0, 1):
+        if by_role[role][0] < 25 and by_role[role][0] + 1 not in by_role[role + 1]:
+            by_role[role + 1][0] = by_role[role][0] + 1
+    if random.random() < 0.15:
+        by_role.reverse()
+    seats = [(by_role[role][side], role, side) for side in (0, 1) for role in range(len(ROLES))]
+    chosen = [_choose(random, player, role) for player, role, _ in seats]
+    lead = sum(hero % 2 for hero in chosen[:5]) - sum(hero % 2 for hero in chosen[5:])
+    winner = int(random.random() > 1 / (1 + math.exp(-lead)))
+    started = _moment(random)
+    participants = [
+        pick(
+            BOT if mode == "PRACTICE" and role else _player_id(player),
+            champion_name(hero),
+            "" if mode == "BRAWL" else ROLES[role],
+            side == winner,
+            gameName=ODD_NAMES[(player + started.day // 12 * (player % 3 == 0)) % len(ODD_NAMES)],
+            teamId=100 + 100 * side,
+            kills=random.randint(0, 12 - 2 * role),
+            deaths=random.choice([0, 3, 8, 40]),
+            assists=random.randint(0, 20),
+            goldEarned=random.randint(9_000, 11_000) * (6 - role),
+            visionScore=random.randint(8, 12) * (role + 1),
+        )
+        for (player, role, side), hero in zip(seats, chosen)
+    ]
+    version = random.choices(["15.9.1", "15.10.675.2", "15.11", "16.1.2", "dev", None], [9, 9, 5, 2, 1, 1])[0]
+    return match(f"XA_{number}", started, participants, gameMode=mode, gameVersion=version)
+
+
+def _choose(random: Random, player: int, role: int) -> int:
+    if random.random() < 0.1:
+        return random.randrange(CHAMPIONS)
+    options = range(role, CHAMPIONS, len(ROLES))
+    return random.choices(options, [25 if style_of(hero) == style_of(player) else 1 for hero in options])[0]
+
+
+def _damage(random: Random, match_id: str, started, info: dict) -> tuple:
+    """The match as it is, or now and then with one of the faults that fetched documents have."""
+    seats = info["participants"]
+    first, name = seats[0], seats[0]["championName"]
+    faulty_seats = [
+        None,
+        [],
+        [None],
+        [None, *seats[1:]],
+        seats[:7],
+        seats + seats,
+        seats + [seat | {"teamId": 300 - seat["teamId"], "gameName": "twin"} for seat in seats[:2]],
+        [first | {random.choice(list(first)): None}, *seats[1:]],
+        [first | {random.choice(["gameName", "championName"]): None}, *seats],
+        [first | {"kills": -1}, *seats[1:]],
+        [first | {"championName": random.choice([name.lower(), f"{name} ", "???", ""])}, *seats[1:]],
+        [first | {"championName": seats[1]["championName"], "individualPosition": "Invalid"}, *seats[1:]],
+        [seat | {"win": False} for seat in seats],
+    ]
+    faults = [(match_id, started, info | {"participants": faulty}) for faulty in faulty_seats]
+    faults += [(match_id, started, faulty) for faulty in (None, info | {"gameDuration": 0})]
+    faults += [(match_id, None, info)]
+    return random.choice(faults) if random.random() < 0.15 else (match_id, started, info)
+
+
+def _dump(random: Random, played: list[tuple]) -> list[tuple]:
+    lines = []
+    for line_id, row in enumerate(_with_repeats(random, played)):
+        content = document(*_damage(random, *row))
+        text = json.dumps(content)
+        variants = [
+            random.choice(BROKEN_LINES),
+            text[: random.randrange(1, len(text))],
+            f"{text} x",
+            f"[{text}]",
+            f" {json.dumps(content, sort_keys=True, ensure_ascii=False)} ",
+            text.replace('"deaths": 3', '"deaths": "n/a"'),
+            text.replace('"win": true', '"win": "true"', 1),
+            text.replace('"participants": [{', '"participants": [5, [], {'),
+            text.replace('"gameCreation": ', '"gameCreation": "soon", "was": '),
+            text.replace("matchId", "otherId"),
+        ]
+        landed = row[1] + timedelta(days=random.choice([-1, 0, 1, 2, 40]))
+        text = random.choice(variants) if random.random() < 0.12 else text
+        lines.append(line(line_id, text, landed, random.choice(["c0", "c0", "c1", None])))
+    return lines
+
+
+def _accounts(random: Random) -> list[tuple]:
+    rows = [(_player_id(number), f"Name{number}", "EU", at(0)) for number in range(PLAYERS + 5)]
+    for _ in range(80):
+        name, tag = random.choice([*ODD_NAMES, None, "a#b", "Name3"]), random.choice(["EU", "", None])
+        rows.append((_player_id(random.randrange(30)), name, tag, random.choice([at(-60), at(0), CUTOFF])))
+    return [*rows, (BOT, "Bot", "EU", at(0)), ("p40", None, None, CUTOFF)]
+
+
+def _lookups(random: Random, accounts: list[tuple]) -> list[tuple]:
+    handles = [f"{name}#{tag}" for _, name, tag, _ in accounts]
+    handles += [None, "", "#", "Name1", "name1#eu", "Bot#EU"] * 4 + ["Name20#EU"] * 130
+    moments = [_moment(random) - timedelta(microseconds=random.choice([0, 0, 1])) for _ in range(600)]
+    return [(request_id, moment, random.choice(handles)) for request_id, moment in enumerate(moments)]
+
+
+def _champions(random: Random) -> list[tuple]:
+    rows = {}
+    for number in range(CHAMPIONS):
+        features = {style: random.randint(1, 3) + 6 * (style == style_of(number)) for style in STYLES}
+        details = {"tags": random.choice(TAGS), "lane": random.choice([ROLES[number % 5], "Mid", None])}
+        rows[number] = champion(champion_name(number), **features, difficulty=number % 10, **details)
+    del rows[UNLISTED]
+    rows[BLANK] = champion(champion_name(BLANK), 0, 0, 0, 0)
+    rows[9] = champion(champion_name(9), magic=None)
+    rows[10] = champion("Hero Ak")
+    return [*rows.values(), champion("Hero'Ak2"), champion("Retired", None, None, None, None), champion("É")]
+
+
+def _catalog(random: Random) -> dict[str, list[tuple]]:
+    versions = ["15.11.2", "15.11.1", "15.10.1", "15.9.2", "15.9.1", "legacy"]
+    docs = []
+    for version in ["16.1.1", *versions[:-1]]:
+        data = {
+            name: {
+                "id": name,
+                "name": random.choices([name, f"{name} é", "", None, "Heroaa"], [20, 3, 1, 1, 1])[0],
+                "tags": random.choice([["Scout", "Caster"]] * 20 + [["Caster", "Scout"], [], None]),
+                "info": {"attack": random.choice([0, 4, 4, 4]), "defense": 2, "magic": 7, "difficulty": 3},
+            }
+            for name in map(champion_name, random.sample(range(CHAMPIONS), CHAMPIONS - 3))
+        }
+        data |= {"Again": {"id": "Heroab", "name": "Second; name"}, "Nameless": {}}
+        text = json.dumps({"type": "champion", "data": data}, indent=random.choice([None, 2]))
+        docs.append((version, text[:-9] if version == "15.9.2" else text))
+    rules = [(hero % 5, ROLES[hero % 5].title(), champion_name(hero)) for hero in range(CHAMPIONS - 9)]
+    return {
+        "catalog_docs": docs,
+        "catalog_versions": list(enumerate(versions)),
+        "lane_rules": _with_repeats(random, [*rules, (0, "Top", champion_name(3))]),
+    }
+
+
+def _with_repeats(random: Random, rows: list[tuple]) -> list[tuple]:
+    """Shuffled, with some rows twice and one row many times."""
+    rows = rows + random.sample(rows, len(rows) // 20) + [rows[0]] * (len(rows) // 10)
+    return random.sample(rows, len(rows))
