@@ -22,8 +22,8 @@ DIMENSIONS = 16
 
 # In this mode champions are dealt at random, which says nothing about taste.
 _RANDOM_MODE = "BRAWL"
-# Every champion is described by how it relates to this many of the most common ones.
-_LANDMARKS = 256
+# Every champion is described by how it relates to up to this many of the most common ones.
+_LANDMARKS = 1_024
 # Added to observed and expected counts alike, so that rare champions stay near the origin.
 _SMOOTHING = 5
 _RIDGE = 0.05
