@@ -53,10 +53,11 @@ def history(spark: SparkSession, data: str, output: str) -> None:
     builds.publish_history(tables.slots(), tables.matches(), f"{output}/history", f"{output}/skipped_matches")
 
 
-def catalog(spark: SparkSession, data: str, output: str) -> None:
-    """Write the newest catalog document as CSV."""
-    inputs = map(Datasets(spark, data).read, ("catalog_versions", "catalog_docs", "lane_rules"))
-    builds.publish_catalog(*inputs, output)
+def catalog(spark: SparkSession, data: str, output: str, *, documents: str = "") -> None:
+    """Write the newest catalog as CSV, from the catalog_docs table or a folder of downloaded documents."""
+    tables = Datasets(spark, data)
+    docs = files.read_catalog_documents(spark, documents) if documents else tables.read("catalog_docs")
+    builds.publish_catalog(tables.read("catalog_versions"), docs, tables.read("lane_rules"), output)
 
 
 def assets(
@@ -130,10 +131,8 @@ def update_history(spark: SparkSession, data: str, store: str, batch: str) -> No
 
 def stream(spark: SparkSession, job: str, data: str, output: str, *, every: str = "") -> None:
     """Run or resume a stream job on the files in table folders: once, or with --every '1 minute' for good."""
-    tables = Datasets(spark, data)
-    running = _choose(STREAM_JOBS, job)(tables, output)
-    streams = [tables.stream(name, running.pick_columns) for name in running.inputs]
-    running.start(*streams, **({"processingTime": every} if every else {})).awaitTermination()
+    trigger = {"processingTime": every} if every else {}
+    _choose(STREAM_JOBS, job)(Datasets(spark, data), output).follow(data, **trigger).awaitTermination()
 
 
 def query(spark: SparkSession, name: str, data: str, *, output: str = "") -> None:

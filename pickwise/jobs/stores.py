@@ -67,7 +67,7 @@ class MatchStore:
     _DOCUMENT = ("match_id", "match_ts", "info", f"{PICK_COUNT} AS picks", f"{WINNER_COUNT} AS winners")
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
-        self._quarantine = f"{folder}/quarantine"
+        self.quarantine = MergeTable(spark, f"{folder}/quarantine", schemas.REJECTED_LINES)
         self._documents = KeyedTable(spark, f"{folder}/documents", self._SCHEMA, ["match_id"])
 
     def load(self, batch: str, matches: DataFrame) -> None:
@@ -79,16 +79,15 @@ class MatchStore:
 
         `parsed` comes from `store_parsed_lines`. Returns the `action` and `line_id` of each changed match.
         """
-        if batch not in self._documents.batches():
-            files.write_parquet(dump.rejected_lines(parsed), f"{self._quarantine}/batch={batch}")
-            action = "if(stored_picks IS NULL, 'inserted', 'repaired') AS action"
-            changes = (
-                dump.latest_copies(parsed)
-                .join(self.read().selectExpr("match_id", "picks AS stored_picks"), "match_id", "left")
-                .where("coalesce(stored_picks, 0) = 0")
-                .selectExpr(*self._DOCUMENT, action, "line_id")
-            )
-            self._documents.apply(batch, changes)
+        action = "if(stored_picks IS NULL, 'inserted', 'repaired') AS action"
+        changes = (
+            dump.latest_copies(parsed)
+            .join(self.read().selectExpr("match_id", "picks AS stored_picks"), "match_id", "left")
+            .where("coalesce(stored_picks, 0) = 0")
+            .selectExpr(*self._DOCUMENT, action, "line_id")
+        )
+        self.quarantine.apply(batch, dump.rejected_lines(parsed))
+        self._documents.apply(batch, changes)
         return self._documents.changes(batch).select("match_id", "action", "line_id")
 
     def read(self) -> DataFrame:
@@ -150,16 +149,13 @@ class HistoryStore:
         arrived = arrived.selectExpr(*stored.columns, "false AS is_stored")
         slots = stored.selectExpr("*", "true AS is_stored").union(arrived)
         in_order = Window.partitionBy("player_id").orderBy(*history.newest_first())
-        # A match that is listed again ties with its stored slot, and only the stored one may change.
+        # A match that is listed again ties with its stored slot, and replaces it only if that had no pick.
+        is_settled = F.expr("bool_or(is_stored AND seat IS NOT NULL)").over(in_order.rangeBetween(0, 0))
+        is_too_old = F.dense_rank().over(in_order) > self._length
         return (
-            slots.withColumns(
-                {
-                    "deleted": F.dense_rank().over(in_order) > self._length,
-                    "is_known": F.bool_or("is_stored").over(in_order.rangeBetween(0, 0)),
-                }
-            )
-            .where("if(deleted, is_stored, NOT is_known)")
-            .drop("is_stored", "is_known")
+            slots.withColumns({"deleted": is_too_old, "is_settled": is_settled})
+            .where("if(is_stored, deleted, NOT deleted AND NOT is_settled)")
+            .drop("is_stored", "is_settled")
         )
 
 

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pickwise.operators.history import listed_matches, newest
-from pickwise.operators.picks import PICK_COUNT, distinct_matches
+from pickwise.operators.picks import PICK_COUNT, WINNER_COUNT
 from pickwise.operators.relational import exprs
 from pickwise.operators.spelling import with_catalog_flag
 from pickwise.rules import BOT, COUNTERS, HISTORY_LENGTH, TEAM_SIZE
@@ -12,30 +12,34 @@ from pickwise.sources.schemas import PARTICIPANT_FIELDS
 
 _ANY_NULL = " OR ".join(f"pick.{field.name} IS NULL" for field in PARTICIPANT_FIELDS.values())
 _LOWEST_COUNTER = f"least({', '.join(f'pick.{PARTICIPANT_FIELDS[name].name}' for name in COUNTERS)})"
+_HUMANS = f"array_remove(array_compact(info.participants.puuid), '{BOT}')"
 
-# Rule -> SQL aggregate over a match's picks that is true if the match breaks the rule.
+# Rule -> SQL that is true for some seat of a match that breaks the rule.
 RULES = {
-    "no_time": "count(match_ts) = 0",
-    "no_picks": "count(pick) = 0",
-    "not_ten": f"count(pick) NOT IN (0, {2 * TEAM_SIZE})",
-    "repeated_player": "bool_or(has_repeated_human)",
-    "null_field": f"bool_or(pick IS NOT NULL AND ({_ANY_NULL}))",
-    "negative_counter": f"min({_LOWEST_COUNTER}) < 0",
-    "no_winner": "count(pick) > 0 AND count_if(pick.win) = 0",
-    "unknown_champion": "bool_or(champion IS NOT NULL AND NOT in_catalog)",
+    "no_time": "match_ts IS NULL",
+    "no_picks": "picks = 0",
+    "not_ten": f"picks NOT IN (0, {2 * TEAM_SIZE})",
+    "repeated_player": "repeated_humans > 0",
+    "null_field": f"pick IS NOT NULL AND ({_ANY_NULL})",
+    "negative_counter": f"{_LOWEST_COUNTER} < 0",
+    "no_winner": "picks > 0 AND winners = 0",
+    "unknown_champion": "champion IS NOT NULL AND NOT in_catalog",
 }
 
 
 def find_violations(matches: DataFrame, champions: DataFrame) -> DataFrame:
-    """One row per match and broken `rule`."""
-    humans = f"array_remove(array_compact(info.participants.puuid), '{BOT}')"
+    """One row per match and broken `rule`. Copies break the same rules, so only verdicts are shuffled."""
     seats = (
-        distinct_matches(matches)
-        .selectExpr("*", f"size({humans}) > size(array_distinct({humans})) AS has_repeated_human")
-        .selectExpr("match_id", "match_ts", "has_repeated_human", "explode_outer(info.participants) AS pick")
+        matches.selectExpr(
+            "*",
+            f"{PICK_COUNT} AS picks",
+            f"{WINNER_COUNT} AS winners",
+            f"size({_HUMANS}) - size(array_distinct({_HUMANS})) AS repeated_humans",
+        )
+        .selectExpr("*", "explode_outer(info.participants) AS pick")
         .selectExpr("*", "pick.championName AS champion")
     )
-    broken = ", ".join(f"if({condition}, '{rule}', NULL)" for rule, condition in RULES.items())
+    broken = ", ".join(f"if(bool_or({condition}), '{rule}', NULL)" for rule, condition in RULES.items())
     return (
         with_catalog_flag(seats, champions)
         .groupBy("match_id")

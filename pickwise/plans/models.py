@@ -49,9 +49,9 @@ def playstyle_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each player's place among six learned play styles, in place of fixed low, medium and high cuts."""
     data = Datasets(spark, data_dir)
     points = materialize(data.profiles().select("player_id", *FEATURES).dropna(), "points")
-    centers = playstyles.fit_centers(points)
-    playstyles.save_centers(spark, centers, data.output("playstyles"))
-    return playstyles.assign_styles(points, centers).drop(*FEATURES)
+    path = data.output("playstyles")
+    playstyles.save_centers(spark, playstyles.fit_centers(points), path)
+    return playstyles.assign_styles(points, playstyles.load_centers(spark, path)).drop(*FEATURES)
 
 
 def draft_win_model(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -55,7 +55,7 @@ def stream_lookup_followups(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _backfill(job: str, spark: SparkSession, data_dir: str) -> DataFrame:
     data = Datasets(spark, data_dir)
-    return backfill(STREAM_JOBS[job](data, data.output(job)), data)
+    return backfill(STREAM_JOBS[job](data, data.output(job)), data_dir)
 
 
 def _owners(data: Datasets) -> DataFrame:

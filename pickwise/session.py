@@ -22,3 +22,12 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
     if master:
         conf.setMaster(master)
     return SparkSession.builder.config(conf=conf).getOrCreate()
+
+
+def session_with(spark: SparkSession, settings: Mapping[str, str]) -> SparkSession:
+    """A session like `spark`, on the same cluster, in which some SQL settings differ."""
+    sibling = spark.newSession()
+    for key, value in {**spark.conf.getAll, **settings}.items():
+        if sibling.conf.get(key, None) != value:
+            sibling.conf.set(key, value)
+    return sibling

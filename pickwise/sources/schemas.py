@@ -90,6 +90,7 @@ HISTORY = (
 RECOMMENDATIONS = (
     "player_id string, rank int, champion string, role string, win_rate double, games bigint, score double"
 )
+REJECTED_LINES = "line_id bigint, collector string, landed_at timestamp_ntz, reason string, line string"
 REJECTED_REQUESTS = "request_id bigint, name string, tag string, reason string"
 ASSET_FILE = "map<string, struct<id: string, name: string, splash: string, icon: string>>"
 REPORT = (

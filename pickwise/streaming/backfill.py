@@ -12,8 +12,9 @@ from pickwise.streaming.base import StreamJob
 BATCHES = 3
 
 
-def backfill(job: StreamJob, tables: Tables, batches: int = BATCHES) -> DataFrame:
+def backfill(job: StreamJob, data_folder: str, batches: int = BATCHES) -> DataFrame:
     """Run a new job over its input tables as streams of about `batches` batches each; return its result."""
+    tables = Tables(job.spark, data_folder)
     job.start(*[_in_batches(tables, name, job, batches) for name in job.inputs]).awaitTermination()
     return job.read()
 

@@ -5,6 +5,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from pickwise.sources.merge_table import MergeTable
 from pickwise.sources.schemas import PICK_COLUMNS
+from pickwise.sources.tables import Tables
 
 
 class StreamJob:
@@ -38,8 +39,16 @@ class StreamJob:
         """The result as of the last finished batch."""
         return self.table.read()
 
+    def follow(self, data_folder: str, **trigger: str | bool) -> StreamingQuery:
+        """Start or resume the job on the files that land in the folders of its input tables."""
+        tables = Tables(self.spark, data_folder)
+        return self.start(*[tables.stream(name, self.pick_columns) for name in self.inputs], **trigger)
+
     def start(self, *streams: DataFrame, **trigger: str | bool) -> StreamingQuery:
-        """Start or resume the job. Without a `trigger`, it works off what has arrived and then stops."""
+        """Start or resume the job on streams that were read with its own session, `spark`.
+
+        Without a `trigger`, it works off what has arrived and then stops.
+        """
         return (
             self.transform(*streams)
             .writeStream.outputMode(self.output_mode)

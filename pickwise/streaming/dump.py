@@ -6,20 +6,24 @@ from pickwise.operators import dump, meta
 from pickwise.operators.picks import PICK_COUNT
 from pickwise.operators.relational import exprs
 from pickwise.rules import MIN_GAMES
+from pickwise.session import session_with
 from pickwise.sources import schemas
 from pickwise.sources.merge_table import KeyedTable, MergeTable
 from pickwise.streaming.base import StreamJob
 
 
 class LiveMeta(StreamJob):
-    """The meta, kept live. The state counts every group, so one that passes the threshold is complete."""
+    """The meta, kept live. The state counts every group, so one that passes the threshold is complete.
+
+    Every batch commits every state partition, and this state is tiny, so the job has a session with few.
+    """
 
     inputs = ("match_lines",)
     output_mode = "update"
 
     def __init__(self, spark: SparkSession, folder: str, min_games: int = MIN_GAMES) -> None:
         table = KeyedTable(spark, f"{folder}/meta", schemas.META, ["champion", "role"])
-        super().__init__(spark, folder, table)
+        super().__init__(session_with(spark, {"spark.sql.shuffle.partitions": "4"}), folder, table)
         self._min_games = min_games
 
     def transform(self, lines: DataFrame) -> DataFrame:
@@ -35,12 +39,11 @@ class DumpIntake(StreamJob):
         f"{schemas.INPUT_TABLES['matches']}, picks int, "
         "line_id bigint, landed_at timestamp_ntz, copies bigint, first_landed timestamp_ntz"
     )
-    _REJECTS = f"{schemas.INPUT_TABLES['match_lines']}, reason string"
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         table = MergeTable(spark, f"{folder}/matches", self._DOCUMENTS, _merge_copies)
         super().__init__(spark, folder, table)
-        self.quarantine = MergeTable(spark, f"{folder}/quarantine", self._REJECTS)
+        self.quarantine = MergeTable(spark, f"{folder}/quarantine", schemas.REJECTED_LINES)
 
     def transform(self, lines: DataFrame) -> DataFrame:
         return dump.without_accepted_text(dump.parse_lines(lines))

@@ -8,7 +8,7 @@ import pytest
 from pickwise.session import build_session
 from pickwise.sources.schemas import INPUT_TABLES
 from tests.support.builders import deliver
-from tests.support.league import write_league
+from tests.support.season import write_season
 
 
 @pytest.fixture(scope="session")
@@ -48,8 +48,8 @@ def shared_tables() -> str:
 
 
 @pytest.fixture(scope="session")
-def league(spark, tmp_path_factory) -> str:
-    return write_league(tmp_path_factory.mktemp("league"))
+def season(spark, tmp_path_factory) -> str:
+    return write_season(tmp_path_factory.mktemp("season"))
 
 
 @pytest.fixture(scope="session")

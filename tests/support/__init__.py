@@ -1 +1 @@
-"""Row builders, a small invented league, and comparisons."""
+"""Row builders, a small invented season, and comparisons."""

@@ -1,4 +1,4 @@
-"""A small league, made up for the tests, with patterns for models to find and every kind of dirt.
+"""A small season, made up for the tests, with patterns for models to find and every kind of dirt.
 
 Players prefer a role and a style of champion, champions differ in strength, and roles differ in their
 counters. The damaged documents and lines are corrupted on purpose.
@@ -37,7 +37,7 @@ def style_of(number: int) -> str:
     return STYLES[number // len(ROLES) % len(STYLES)]
 
 
-def write_league(folder: Path, seed: int = 0) -> str:
+def write_season(folder: Path, seed: int = 0) -> str:
     """Write all nine input tables, and return the data folder."""
     random = Random(seed)
     played = [_play(random, number) for number in range(MATCHES + DUMP_MATCHES - 100)]

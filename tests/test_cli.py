@@ -13,30 +13,30 @@ from tests.support.builders import at, deliver, line, match, pick
 from tests.support.compare import assert_same_table, rows, run_sql, stated
 
 
-def test_the_builds_lead_from_raw_tables_to_one_players_report(spark, league, tmp_path):
+def test_the_builds_lead_from_raw_tables_to_one_players_report(spark, season, tmp_path):
     meta, assets, catalog, best = (f"{tmp_path}/{name}" for name in ("meta", "assets", "catalog", "best"))
-    files.write_csv(spark.read.parquet(f"{league}/champions.parquet"), catalog)
-    main(["meta", f"{league}/match_lines.parquet", meta])
-    main(["assets", league, assets, "--base-url", "https://images.example"])
-    main(["history", league, str(tmp_path)])
+    files.write_csv(spark.read.parquet(f"{season}/champions.parquet"), catalog)
+    main(["meta", f"{season}/match_lines.parquet", meta])
+    main(["assets", season, assets, "--base-url", "https://images.example"])
+    main(["history", season, str(tmp_path)])
     main(["recommend", f"{tmp_path}/history", catalog, meta, best, "--distinct-champions"])
-    main(["report", league, meta, assets, str(tmp_path), "--handle", "Name20#EU"])
+    main(["report", season, meta, assets, str(tmp_path), "--handle", "Name20#EU"])
 
-    expected = run_sql(sql_statement("recommend_distinct_champions"), league)
+    expected = run_sql(sql_statement("recommend_distinct_champions"), season)
     assert_same_table(spark.read.parquet(best).toArrow(), expected)
     (report,) = files.read_reports(spark, f"{tmp_path}/reports").collect()
-    ranked = stated("recommend", league).query("player_id == 'p20'").sort_values("rank")
+    ranked = stated("recommend", season).query("player_id == 'p20'").sort_values("rank")
     assert [shown.champion for shown in report.recommendations] == ranked["champion"].tolist()
     assert any((shown.icon or "").startswith("https://images.example/") for shown in report.recommendations)
 
 
-def test_the_update_commands_fill_their_stores(spark, league, tmp_path):
-    dump = f"{league}/match_lines.parquet"
+def test_the_update_commands_fill_their_stores(spark, season, tmp_path):
+    dump = f"{season}/match_lines.parquet"
     main(["update-meta", dump, f"{tmp_path}/meta"])
-    main(["load-matches", league, f"{tmp_path}/matches", "fetched"])
+    main(["load-matches", season, f"{tmp_path}/matches", "fetched"])
     main(["merge-dump", dump, f"{tmp_path}/matches", "dump"])
-    main(["update-accounts", league, f"{tmp_path}/accounts", "all"])
-    main(["update-history", league, f"{tmp_path}/history", "all"])
+    main(["update-accounts", season, f"{tmp_path}/accounts", "all"])
+    main(["update-history", season, f"{tmp_path}/history", "all"])
     stored = {
         "meta_incremental": MetaStore(spark, f"{tmp_path}/meta").read_published(),
         "merge_dump_into_store": MatchStore(spark, f"{tmp_path}/matches").read(),
@@ -44,11 +44,11 @@ def test_the_update_commands_fill_their_stores(spark, league, tmp_path):
         "build_history": HistoryStore(spark, f"{tmp_path}/history").read(),
     }
     for name, table in stored.items():
-        assert table.count() == len(stated(name, league))
+        assert table.count() == len(stated(name, season))
 
 
-def test_a_stream_picks_up_the_files_that_landed_since_its_last_run(spark, league, tmp_path):
-    data = shutil.copytree(league, tmp_path / "data")
+def test_a_stream_picks_up_the_files_that_landed_since_its_last_run(spark, season, tmp_path):
+    data = shutil.copytree(season, tmp_path / "data")
     main(["stream", "meta", str(data), f"{tmp_path}/live"])
     deliver(data, "match_lines", [line(-1, match("m", at(0), [pick()] * 101))])
     main(["stream", "meta", str(data), f"{tmp_path}/live"])
@@ -57,10 +57,10 @@ def test_a_stream_picks_up_the_files_that_landed_since_its_last_run(spark, leagu
     assert ("Archer", "TOP", 1, 101) in rows(live)
 
 
-def test_named_queries_are_listed_and_run(spark, league, tmp_path, capsys):
+def test_named_queries_are_listed_and_run(spark, season, tmp_path, capsys):
     main(["list"])
     assert "tier_list" in capsys.readouterr().out
-    main(["query", "tier_list", league, "--output", str(tmp_path)])
-    assert spark.read.parquet(str(tmp_path)).count() == len(stated("tier_list", league))
+    main(["query", "tier_list", season, "--output", str(tmp_path)])
+    assert spark.read.parquet(str(tmp_path)).count() == len(stated("tier_list", season))
     with pytest.raises(SystemExit, match="Unknown name"):
-        main(["query", "nothing", league])
+        main(["query", "nothing", season])

@@ -43,9 +43,9 @@ def assert_good_twins(found: pd.DataFrame, pools: dict[str, set]):
     assert good >= 0.9 * sum(overlap > 0 for overlap in best.values())
 
 
-def test_similar_players_of_a_league(spark, league):
-    points = stated("player_profiles", league).set_index("player_id")[list(FEATURES)].dropna()
-    assert_near_neighbors(players.approx_similar_players(spark, league).toPandas(), points)
+def test_similar_players_of_a_season(spark, season):
+    points = stated("player_profiles", season).set_index("player_id")[list(FEATURES)].dropna()
+    assert_near_neighbors(players.approx_similar_players(spark, season).toPandas(), points)
 
 
 def test_similar_players_when_a_third_share_one_profile(spark):
@@ -62,9 +62,9 @@ def test_with_few_players_each_gets_all_the_others(spark):
     assert len(found) == 6 and found[:2] == [("a", 1, "b", 5), ("a", 2, "c", 30)]
 
 
-def test_pool_twins_of_a_league(spark, league):
-    pools = stated("played_items", league).groupby("player_id")["champion"].agg(set).to_dict()
-    assert_good_twins(players.approx_pool_twins(spark, league).toPandas(), pools)
+def test_pool_twins_of_a_season(spark, season):
+    pools = stated("played_items", season).groupby("player_id")["champion"].agg(set).to_dict()
+    assert_good_twins(players.approx_pool_twins(spark, season).toPandas(), pools)
 
 
 def test_pool_twins_when_a_third_share_one_pool(spark):
@@ -76,10 +76,10 @@ def test_pool_twins_when_a_third_share_one_pool(spark):
     assert_good_twins(neighbors.pool_twins(table).toPandas(), pools)
 
 
-def test_reach_per_patch_and_overall(spark, league):
-    picks = stated("flatten_picks", league).dropna(subset=["champion", "patch", "player_id"])
+def test_reach_per_patch_and_overall(spark, season):
+    picks = stated("flatten_picks", season).dropna(subset=["champion", "patch", "player_id"])
     groups = pd.concat([picks, picks.assign(patch="all")]).groupby(["champion", "patch"])["player_id"]
-    found = champions.approx_champion_reach(spark, league).toPandas().set_index(["champion", "patch"])
+    found = champions.approx_champion_reach(spark, season).toPandas().set_index(["champion", "patch"])
     assert found["picks"].to_dict() == groups.size().to_dict()
     assert found["players"].to_dict() == pytest.approx(groups.nunique().to_dict(), rel=0.05, abs=2)
 
@@ -94,10 +94,10 @@ def test_reach_sketches_stay_small_for_many_players(spark):
     assert estimates == pytest.approx({"0": 300_000, "1": 300_000, "all": 400_000}, rel=0.05)
 
 
-def test_quantiles_are_real_values_close_to_their_rank(spark, league):
-    picks = stated("flatten_picks", league).fillna({"role": "none"})
+def test_quantiles_are_real_values_close_to_their_rank(spark, season):
+    picks = stated("flatten_picks", season).fillna({"role": "none"})
     groups = picks.melt("role", list(COUNTERS), "stat").dropna().groupby(["role", "stat"])["value"]
-    found = champions.approx_stat_quantiles(spark, league).fillna("none").collect()
+    found = champions.approx_stat_quantiles(spark, season).fillna("none").collect()
     assert len(found) == groups.ngroups
     for role, stat, count, *estimates in found:
         values = groups.get_group((role, stat)).to_numpy()
@@ -107,9 +107,9 @@ def test_quantiles_are_real_values_close_to_their_rank(spark, league):
             assert (values <= estimate).sum() >= (share - 0.002) * count - 1
 
 
-def test_hot_handles_of_a_league(spark, league):
-    counts = pd.read_parquet(f"{league}/lookups.parquet")["handle"].value_counts()
-    found = mapping(players.approx_hot_handles(spark, league), "handle", "requests")
+def test_hot_handles_of_a_season(spark, season):
+    counts = pd.read_parquet(f"{season}/lookups.parquet")["handle"].value_counts()
+    found = mapping(players.approx_hot_handles(spark, season), "handle", "requests")
     shares = counts / counts.sum()
     assert set(counts.index[shares >= 0.005]) <= set(found) <= set(counts.index[shares >= 0.004])
     assert found == counts[list(found)].to_dict()
@@ -121,10 +121,10 @@ def test_hot_handles_among_more_handles_than_counters(spark):
     assert found == {"": pytest.approx(2_000, abs=400)}
 
 
-def test_the_sampled_meta_is_close_and_ignores_layout(spark, league):
-    sampled = dump.sampled_meta(spark, league)
-    assert rows(sampled) == rows(meta.sampled_meta(Tables(spark, league).read("match_lines").repartition(5)))
-    both = stated("item_role_stats", league).merge(sampled.toPandas(), "left", ["champion", "role"])
+def test_the_sampled_meta_is_close_and_ignores_layout(spark, season):
+    sampled = dump.sampled_meta(spark, season)
+    assert rows(sampled) == rows(meta.sampled_meta(Tables(spark, season).read("match_lines").repartition(5)))
+    both = stated("item_role_stats", season).merge(sampled.toPandas(), "left", ["champion", "role"])
     assert not (both["sampled_games"] > both["games"]).any()
     large = both[both["games"] > 100]
     assert len(large) > 10

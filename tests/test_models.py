@@ -1,4 +1,4 @@
-"""Models, against brute force or on held-out matches of the invented league."""
+"""Models, against brute force or on held-out matches of the invented season."""
 
 from collections import defaultdict
 from random import Random
@@ -14,7 +14,7 @@ from pickwise.models.strength import champion_strength
 from pickwise.models.switch_rank import switch_rank
 from pickwise.plans import models
 from pickwise.rules import COUNTERS, CUTOFF, FEATURES, SCORE_TERMS, STYLES
-from tests.support import league as planted
+from tests.support import season as planted
 from tests.support.builders import frame
 from tests.support.compare import mapping, rows, stated
 
@@ -22,8 +22,8 @@ DRAFTS = "first array<string>, second array<string>, won boolean"
 PLAYS = "player_id string, champion string"
 
 
-def test_ratings_equal_a_replay_match_by_match(spark, league):
-    picks = stated("flatten_picks", league).query("game_mode == 'RANKED'").dropna(subset="match_ts")
+def test_ratings_equal_a_replay_match_by_match(spark, season):
+    picks = stated("flatten_picks", season).query("game_mode == 'RANKED'").dropna(subset="match_ts")
     ratings, results = defaultdict(lambda: 1500.0), defaultdict(list)
     for _, week in picks.groupby(picks["match_ts"].dt.to_period("W")):
         surprises = defaultdict(list)
@@ -37,12 +37,12 @@ def test_ratings_equal_a_replay_match_by_match(spark, league):
         for player, signed in surprises.items():
             ratings[player] += 400 * sum(signed) / (len(signed) + 20)
     expected = [(p, len(won), sum(won), pytest.approx(ratings[p], rel=1e-12)) for p, won in results.items()]
-    assert rows(models.player_ratings(spark, league)) == sorted(expected)
+    assert rows(models.player_ratings(spark, season)) == sorted(expected)
 
 
-def test_strengths_solve_their_equations(spark, league):
-    found = models.champion_strength(spark, league).toPandas().set_index(["role", "champion"])
-    duels = stated("lane_matchups", league).groupby(["role", "champion"])
+def test_strengths_solve_their_equations(spark, season):
+    found = models.champion_strength(spark, season).toPandas().set_index(["role", "champion"])
+    duels = stated("lane_matchups", season).groupby(["role", "champion"])
     assert len(found) == duels.ngroups
     for (role, name), met in duels:
         games, wins, own = found.loc[role, name]
@@ -60,8 +60,8 @@ def test_strengths_by_joins_agree_and_stay_finite_for_the_unbeaten(spark):
     assert mapping(by_joins, "champion", "strength") == pytest.approx(direct, rel=2e-2)
 
 
-def test_pull_is_where_a_long_walk_settles(spark, league):
-    history = stated("build_history", league).sort_values(["match_ts", "match_id"])
+def test_pull_is_where_a_long_walk_settles(spark, season):
+    history = stated("build_history", season).sort_values(["match_ts", "match_id"])
     names = sorted(set(history["champion"]))
     switches = np.zeros((len(names), len(names)))
     for _, played in history.groupby("player_id")["champion"]:
@@ -70,7 +70,7 @@ def test_pull_is_where_a_long_walk_settles(spark, league):
     follow = np.array([row / row.sum() if row.any() else row + 1 / len(names) for row in switches])
     pull = np.linalg.matrix_power(0.85 * follow + 0.15 / len(names), 500)[0]
     expected = zip(names, switches.sum(axis=0), switches.sum(axis=1), [pytest.approx(p, 1e-9) for p in pull])
-    assert rows(models.champion_switch_rank(spark, league)) == list(expected)
+    assert rows(models.champion_switch_rank(spark, season)) == list(expected)
 
 
 def test_pull_in_several_blocks_agrees_where_a_champion_is_never_left(spark):
@@ -81,9 +81,9 @@ def test_pull_in_several_blocks_agrees_where_a_champion_is_never_left(spark):
     assert in_blocks == [(*counts, pytest.approx(pull, rel=1e-2)) for *counts, pull in direct]
 
 
-def test_learned_weights_reach_the_lowest_loss(spark, league):
-    later = stated("later_champions", league)
-    examples = stated("early_candidates", league).merge(later, "left", indicator=True)
+def test_learned_weights_reach_the_lowest_loss(spark, season):
+    later = stated("later_champions", season)
+    examples = stated("early_candidates", season).merge(later, "left", indicator=True)
     terms = np.c_[np.ones(len(examples)), examples[list(SCORE_TERMS)]]
     taken = (examples["_merge"] == "both").to_numpy()
     penalty = np.diag([0, 1, 1, 1, 1]) * 1e-5
@@ -97,7 +97,7 @@ def test_learned_weights_reach_the_lowest_loss(spark, league):
         chance = 1 / (1 + np.exp(-terms @ best))
         curvature = (terms.T * chance * (1 - chance)) @ terms / len(terms) + 2 * penalty
         best -= np.linalg.solve(curvature, terms.T @ (chance - taken) / len(terms) + 2 * penalty @ best)
-    found = models.learn_score_weights(spark, league).toPandas().set_index("term")
+    found = models.learn_score_weights(spark, season).toPandas().set_index("term")
     assert set(zip(found["examples"], found["positives"])) == {(len(terms), taken.sum())}
     assert loss(found["weight"][["intercept", *SCORE_TERMS]].to_numpy()) <= 1.001 * loss(best)
 
@@ -114,9 +114,9 @@ def test_stored_weights_can_be_loaded_unless_nothing_was_learned(spark, tmp_path
         score_weights.load_weights(spark, str(tmp_path))
 
 
-def test_latent_factors_recommend_three_champions_outside_the_training_pool(spark, league):
-    training = stated("early_history", league)[["player_id", "champion"]]
-    found = models.recommend_latent_factors(spark, league).toPandas().sort_values("rank")
+def test_latent_factors_recommend_three_champions_outside_the_training_pool(spark, season):
+    training = stated("early_history", season)[["player_id", "champion"]]
+    found = models.recommend_latent_factors(spark, season).toPandas().sort_values("rank")
     different = found.groupby("player_id")["champion"].nunique()
     assert different.to_dict() == dict.fromkeys(training["player_id"], 3)
     assert found.merge(training).empty and set(found["champion"]) <= set(training["champion"])
@@ -135,9 +135,9 @@ def test_latent_factors_find_a_held_out_champion_of_the_same_taste(spark, tmp_pa
     assert rows(retrained.recommend(batch_size=20).drop("score")) == found
 
 
-def test_play_styles_are_settled_and_as_tight_as_many_random_starts(spark, league):
-    points = stated("player_profiles", league).set_index("player_id")[list(FEATURES)].dropna()
-    found = models.playstyle_clusters(spark, league).toPandas().set_index("player_id").loc[points.index]
+def test_play_styles_are_settled_and_as_tight_as_many_random_starts(spark, season):
+    points = stated("player_profiles", season).set_index("player_id")[list(FEATURES)].dropna()
+    found = models.playstyle_clusters(spark, season).toPandas().set_index("player_id").loc[points.index]
     centers = found.groupby("cluster").first().filter(like="center_").to_numpy()
 
     def distances(to):
@@ -161,14 +161,14 @@ def test_few_distinct_profiles_each_get_a_stored_style(spark, tmp_path):
     assert sorted(playstyles.load_centers(spark, str(tmp_path)).tolist()) == [[0] * 4, [1] * 4]
 
 
-def test_the_draft_predicts_held_out_matches(spark, league):
+def test_the_draft_predicts_held_out_matches(spark, season):
     def is_complete(seats):
         sides = seats.dropna(subset="champion").groupby(["team", "win"]).size().to_dict()
         return len(seats) == 10 and sides in [{(100, won): 5, (200, not won): 5} for won in (True, False)]
 
-    later = stated("flatten_picks", league).query("game_mode == 'RANKED' and match_ts >= @CUTOFF")
+    later = stated("flatten_picks", season).query("game_mode == 'RANKED' and match_ts >= @CUTOFF")
     first_team = later.groupby("match_id").filter(is_complete).query("team == 100")
-    found = models.draft_win_model(spark, league).toPandas()
+    found = models.draft_win_model(spark, season).toPandas()
     results = set(zip(first_team["match_id"], first_team["win"]))
     assert sorted(zip(found["match_id"], found["won"])) == sorted(results)
     won, lost = found["probability"][found["won"]].to_numpy(), found["probability"][~found["won"]].to_numpy()
@@ -185,11 +185,11 @@ def test_a_stored_draft_model_is_undecided_until_it_has_seen_both_outcomes(spark
         assert lowest <= chance <= highest
 
 
-def test_imputed_roles_beat_the_usual_role_of_the_champion(spark, league):
-    picks = stated("flatten_picks", league)
+def test_imputed_roles_beat_the_usual_role_of_the_champion(spark, season):
+    picks = stated("flatten_picks", season)
     is_training = (picks["match_ts"] < CUTOFF) & picks["role"].notna()
     usual = picks[is_training].groupby("champion")["role"].agg(lambda played: played.mode()[0])
-    found = models.impute_roles(spark, league).toPandas()
+    found = models.impute_roles(spark, season).toPandas()
     assert len(found) == len(found.merge(picks[~is_training])) == sum(~is_training)
     assert set(found["predicted_role"]) <= set(picks["role"][is_training])
     known = found.merge(picks).dropna(subset="role")
@@ -205,30 +205,30 @@ def test_a_pick_without_any_feature_gets_the_most_common_role(spark):
     assert rows(roles.predict(roles.train(unknown), unknown), "predicted_role") == [(None,)]
 
 
-def test_embeddings_recover_the_style_of_champions_that_the_catalog_lacks(spark, league):
-    found = models.champion_embeddings(spark, league).toPandas().set_index("champion")
+def test_embeddings_recover_the_style_of_champions_that_the_catalog_lacks(spark, season):
+    found = models.champion_embeddings(spark, season).toPandas().set_index("champion")
     for number in (planted.UNLISTED, planted.BLANK):
         row = found.loc[planted.champion_name(number)]
         assert row["estimated"] and row[list(STYLES)].astype(float).idxmax() == planted.style_of(number)
-    catalog = stated("sink_catalog_csv", league).set_index("champion")
+    catalog = stated("sink_catalog_csv", season).set_index("champion")
     listed = catalog[list(FEATURES)].dropna().query("attack > 0")
     assert (found.loc[listed.index, list(FEATURES)] == listed).all(axis=None)
     assert not found["estimated"][[*listed.index, "Retired"]].any()
 
 
-def test_tuning_scores_each_combination_as_a_backtest_of_it_would(spark, league):
-    found = models.tune_recommender(spark, league)
+def test_tuning_scores_each_combination_as_a_backtest_of_it_would(spark, season):
+    found = models.tune_recommender(spark, season)
     assert found.count() == 24
     ((best_hits,),) = rows(found.where("is_best"), "hits")
     assert best_hits == found.agg(F.max("hits")).first()[0] > 0
 
     totals = found.selectExpr("*", "players + holdout_players AS judged", "hits + holdout_hits AS taken")
     defaults = totals.where("history_length = 50 AND min_games = 100")
-    adopted = stated("later_champions", league).merge(stated("early_history", league), "left", indicator=True)
+    adopted = stated("later_champions", season).merge(stated("early_history", season), "left", indicator=True)
     adopted = adopted.query("_merge == 'left_only'")[["player_id", "champion"]]
-    counts = stated("early_history", league).groupby(["player_id", "role"], dropna=False).size()
+    counts = stated("early_history", season).groupby(["player_id", "role"], dropna=False).size()
     main_roles = counts.sort_values(ascending=False, kind="stable").groupby("player_id").head(1).reset_index()
-    candidates = stated("early_candidates", league)
+    candidates = stated("early_candidates", season)
     for row in defaults.collect():
         offered = candidates.merge(main_roles) if row.role_count == 1 else candidates
         loss = -sum(row[f"{term}_weight"] * offered[term] for term in SCORE_TERMS)

@@ -10,8 +10,8 @@ from pickwise.rules import CUTOFF
 
 
 @pytest.fixture
-def data(spark, league):
-    return Datasets(spark, league)
+def data(spark, season):
+    return Datasets(spark, season)
 
 
 @pytest.fixture
@@ -57,7 +57,7 @@ def test_grouping_within_matches_reuses_the_shuffle_that_removes_copies(data, pl
     assert "array<struct<championName:string,teamPosition:string,win:boolean>>" in plan(matchups, "formatted")
 
 
-def test_a_cutoff_reaches_the_scan(spark, league, plan):
-    early = Datasets(spark, league, before=CUTOFF)
+def test_a_cutoff_reaches_the_scan(spark, season, plan):
+    early = Datasets(spark, season, before=CUTOFF)
     assert "LessThan(match_ts,2025-06-01" in plan(early.history(), "formatted")
     assert "LessThan(landed_at,2025-06-01" in plan(meta.build_meta(early.read("match_lines")), "formatted")

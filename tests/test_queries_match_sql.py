@@ -72,8 +72,8 @@ class TestOnSharedTables(QueriesOnData):
 class TestOnDirtyTables(QueriesOnData):
     @pytest.fixture(scope="class")
     @classmethod
-    def data_dir(cls, league):
-        return league
+    def data_dir(cls, season):
+        return season
 
     def test_matches_sql(self, results, data_dir, name):
         super().test_matches_sql(results, data_dir, name)
@@ -92,8 +92,8 @@ class TestOnEmptyTables(QueriesOnData):
 class TestWhenNoTableIsSmall(QueriesOnData):
     @pytest.fixture(scope="class")
     @classmethod
-    def data_dir(cls, league, plain_shuffles):
+    def data_dir(cls, season, plain_shuffles):
         with pytest.MonkeyPatch.context() as patch:
             patch.setattr(joins, "BROADCAST_ROWS", 0)
             patch.setattr(joins, "PIECE_ROWS", 8)
-            yield league
+            yield season

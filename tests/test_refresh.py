@@ -34,16 +34,16 @@ class WatchedRefresh(Refresh):
         super().build(dataset)
 
 
-def test_a_stopped_run_is_finished_without_redoing_or_trusting_anything(spark, league, tmp_path):
+def test_a_stopped_run_is_finished_without_redoing_or_trusting_anything(spark, season, tmp_path):
     with pytest.raises(Stopped):
-        WatchedRefresh(spark, league, str(tmp_path), stop_at="recommendations").run()
+        WatchedRefresh(spark, season, str(tmp_path), stop_at="recommendations").run()
 
-    resumed = WatchedRefresh(spark, league, str(tmp_path))
-    expected = dict(stated("refresh_all", league).to_numpy())
+    resumed = WatchedRefresh(spark, season, str(tmp_path))
+    expected = dict(stated("refresh_all", season).to_numpy())
     assert mapping(resumed.run(), "dataset", "records") == expected
     assert resumed.built == ["recommendations", "reports"]
 
-    repeated = WatchedRefresh(spark, league, str(tmp_path))
+    repeated = WatchedRefresh(spark, season, str(tmp_path))
     assert mapping(repeated.run(), "dataset", "records") == expected
     assert sorted(repeated.built) == sorted(DATASETS)
 

@@ -12,7 +12,7 @@ from pickwise.sources.scratch import materialize, scratch_path
 from pickwise.sources.tables import SchemaMismatch, Tables
 from tests.support.builders import champion, frame
 from tests.support.compare import rows
-from tests.support.league import ODD_NAMES
+from tests.support.season import ODD_NAMES
 
 COUNTS = "key string, amount bigint"
 

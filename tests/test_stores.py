@@ -37,7 +37,7 @@ def test_a_dump_inserts_and_repairs_but_never_replaces_a_sound_document(spark, t
         ("new", at(5), ["bo"], [None]),
         ("sound", at(0), ["ana"], [1]),
     ]
-    assert rows(spark.read.parquet(f"{tmp_path}/quarantine/batch=first"), "line") == [("<html>",)]
+    assert rows(store.quarantine.changes("first"), "line") == [("<html>",)]
 
 
 @pytest.mark.parametrize("order", [("old", "new", "old"), ("new", "old")])
@@ -69,6 +69,14 @@ def test_stored_histories_end_equal_to_a_rebuild(spark, tmp_path):
     assert rows(store.read()) == rows(rebuilt)
 
 
+def test_a_match_that_lacked_its_document_is_filled_in_when_listed_again(spark, tmp_path):
+    played = [match("m", at(0), [pick()])]
+    store, index = HistoryStore(spark, str(tmp_path)), frame(spark, "match_index", index_of(played))
+    assert rows(store.update("unfetched", index, frame(spark, "matches", []))) == []
+    assert rows(store.update("fetched", index, frame(spark, "matches", played)), "change") == [("added",)]
+    assert rows(store.read(), "match_id") == [("m",)]
+
+
 def test_the_serving_table_takes_new_scores_but_feeds_only_rank_changes(spark, tmp_path):
     def listed(score, *champions):
         ranked = [("ana", rank, name, "TOP", 0.5, 200, score) for rank, name in enumerate(champions, 1)]

@@ -3,7 +3,6 @@
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from pickwise.sources.tables import Tables
 from pickwise.streaming.backfill import backfill
 from pickwise.streaming.dump import DumpIntake, LiveMeta
 from pickwise.streaming.lookups import LookupFollowups, LookupService, prepare_answers
@@ -18,10 +17,9 @@ OWNERS = "handle string, player_id string"
 @pytest.fixture
 def feed(spark, tmp_path):
     """Deliver rows and run a job over them; with `stop`, it first dies 'before' or 'after' its commit."""
-    tables = Tables(spark, f"{tmp_path}/data")
 
     def run(job):
-        job.start(*[tables.stream(name, job.pick_columns) for name in job.inputs]).awaitTermination()
+        job.follow(f"{tmp_path}/data").awaitTermination()
         return job
 
     def deliver_and_run(job_type, *deliveries, stop=None, **options):
@@ -120,7 +118,8 @@ def test_either_side_of_a_followup_may_come_first_even_across_weeks(spark, feed)
     assert rows(job.read(), "request_id", "match_id", "wait_seconds") == [(1, "late", 3540), (2, "early", 30)]
 
 
-def test_a_backfill_takes_several_batches(spark, league, tmp_path):
+def test_a_backfill_takes_several_batches_and_leaves_the_session_alone(spark, season, tmp_path):
     job = LiveMeta(spark, str(tmp_path))
-    backfill(job, Tables(spark, league))
+    backfill(job, season)
     assert job.table.batches() == ["0", "1", "2"]
+    assert spark.conf.get("spark.sql.shuffle.partitions") == "8"
