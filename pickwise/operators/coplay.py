@@ -15,15 +15,9 @@ from pickwise.sources.scratch import materialize
 NEIGHBORS = 10
 
 
-def audience_overlaps(pools: DataFrame) -> DataFrame:
-    """The stored number of `players` who hold both champions `first <= second`, or the one if equal."""
-    overlaps = member_pairs(pools.select("pool"), "pool").groupBy("first", "second")
-    return materialize(overlaps.agg(F.count("*").alias("players")), "audience-overlaps")
-
-
 def champion_neighbors(pools: DataFrame, count: int = NEIGHBORS) -> DataFrame:
     """For each champion, the `count` others whose audiences have the highest cosine similarity to its own."""
-    overlaps = audience_overlaps(pools)
+    overlaps = _audience_overlaps(pools)
     audiences = overlaps.where("first = second").select("first", "players")
     similarities = (
         _in_both_directions(overlaps, "champion", "neighbor")
@@ -61,7 +55,7 @@ def pool_rules(pools: DataFrame, min_players: int = 5, min_percent: int = 1) ->
     pools = materialize(pools.select("pool"), "pools")
     total = pools.count()
     is_frequent = f"players >= {min_players} AND players * 100 >= {total * min_percent}"
-    small_sets = audience_overlaps(pools).where(is_frequent)
+    small_sets = _audience_overlaps(pools).where(is_frequent)
     triples = _count_triples(pools, small_sets.where("first < second")).where(is_frequent)
     rules = _in_both_directions(small_sets, "if_first", "then_champion").selectExpr(
         "if_first", "if_first AS if_second", "then_champion", "players"
@@ -83,6 +77,17 @@ def pool_rules(pools: DataFrame, min_players: int = 5, min_percent: int = 1) ->
     )
 
 
+def _distinct_pools(pools: DataFrame) -> DataFrame:
+    """Each pool with its number of `players`, so that a common pool is expanded only once."""
+    return pools.groupBy("pool").agg(F.count("*").alias("players"))
+
+
+def _audience_overlaps(pools: DataFrame) -> DataFrame:
+    """The stored number of `players` who hold both champions `first <= second`, or the one if equal."""
+    overlaps = member_pairs(_distinct_pools(pools), "pool").groupBy("first", "second")
+    return materialize(overlaps.agg(F.sum("players").alias("players")), "audience-overlaps")
+
+
 def _in_both_directions(overlaps: DataFrame, left: str, right: str) -> DataFrame:
     both = f"stack(2, first, second, second, first) AS ({left}, {right})"
     return overlaps.where("first < second").selectExpr(both, "players")
@@ -98,8 +103,8 @@ def _count_triples(pools: DataFrame, frequent_pairs: DataFrame) -> DataFrame:
         return joined.withColumn("pool", F.array_intersect("partners", "pool")).drop("partners")
 
     return (
-        choose(choose(pools, "first"), "second")
-        .selectExpr("first", "second", "explode(pool) AS third")
+        choose(choose(_distinct_pools(pools), "first"), "second")
+        .selectExpr("first", "second", "explode(pool) AS third", "players")
         .groupBy("first", "second", "third")
-        .agg(F.count("*").alias("players"))
+        .agg(F.sum("players").alias("players"))
     )

@@ -51,7 +51,8 @@ class HotKeys:
             return rows.join(lookup, self._keys, how)
         salted = self._with_salt(rows, "pmod(xxhash64(*), coalesce(pieces, 1))")
         copies = self._with_salt(lookup, "explode(sequence(0L, coalesce(pieces, 1) - 1))")
-        return salted.join(copies, [*self._keys, "salt"], how).drop("salt")
+        # Were `rows` broadcast instead, all pieces of a key would meet again in the task of its lookup row.
+        return salted.join(copies.hint("merge"), [*self._keys, "salt"], how).drop("salt")
 
     def _with_salt(self, frame: DataFrame, salt: str) -> DataFrame:
         return (

@@ -23,13 +23,23 @@ def respell(rows: DataFrame, champions: DataFrame) -> DataFrame:
     return keyed.withColumn("champion", F.expr(respelled)).select(*rows.columns)
 
 
+def count_spellings(picks: DataFrame) -> DataFrame:
+    """The number of `picks` under each spelling of a champion."""
+    return picks.where("champion IS NOT NULL").groupBy("champion").agg(F.count("*").alias("picks"))
+
+
+def with_pick_counts(entries: DataFrame, name: str, picks: DataFrame) -> DataFrame:
+    """Add to catalog entries the number of `picks` that spell their column `name` exactly."""
+    counted = entries.join(count_spellings(picks).toDF(name, "picks"), name, "left")
+    return counted.select(*entries.columns, F.zeroifnull("picks").alias("picks"))
+
+
 def audit_names(picks: DataFrame, champions: DataFrame) -> DataFrame:
     """Per spelling in the picks: how often it occurs, and whether its key would find it in the catalog."""
     key = name_key(F.col("champion"))
     keyed = champions.groupBy(key.alias("name_key")).agg(
         *exprs("count(*) AS key_matches", "min(champion) AS keyed_name")
     )
-    spellings = picks.where("champion IS NOT NULL").groupBy("champion").agg(F.count("*").alias("picks"))
     status = """
         CASE
             WHEN in_catalog THEN 'exact'
@@ -39,7 +49,7 @@ def audit_names(picks: DataFrame, champions: DataFrame) -> DataFrame:
         END
     """
     return (
-        with_catalog_flag(spellings, champions)
+        with_catalog_flag(count_spellings(picks), champions)
         .withColumn("name_key", key)
         .join(keyed, "name_key", "left")
         .selectExpr(

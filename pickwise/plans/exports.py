@@ -2,9 +2,12 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from pickwise.operators import catalog, meta, reports
+from pickwise.operators import catalog, meta, recommender, reports
+from pickwise.operators.spelling import with_pick_counts
 from pickwise.plans.datasets import Datasets
+from pickwise.rules import PERFORMANCE
 from pickwise.sources import files
+from pickwise.sources.scratch import materialize
 
 
 def sink_meta_parquet(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -22,28 +25,30 @@ def sink_history_csv(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def sink_catalog_csv(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The curated catalog as semicolon CSV, for editing by hand."""
+    """The curated catalog as semicolon CSV, with the picks that each of its names matches."""
     data = Datasets(spark, data_dir)
     path = data.output("catalog")
     files.write_csv(data.read("champions"), path)
-    return files.read_catalog_csv(spark, path)
+    return with_pick_counts(files.read_catalog_csv(spark, path), "champion", data.picks("champion"))
 
 
 def sink_assets_json(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The assets as one JSON object, with the `position` of each key."""
+    """The assets as one JSON object, with the `position` of each key and the picks that it illustrates."""
     data = Datasets(spark, data_dir)
     path = data.output("assets")
     files.write_assets(catalog.build_assets(data.read("catalog_docs")), path)
-    return files.read_assets(spark, path)
+    return with_pick_counts(files.read_assets(spark, path), "id", data.picks("champion"))
 
 
 def sink_report_json(spark: SparkSession, data_dir: str) -> DataFrame:
     """The reports as nested JSON lines, shown as one row per request with the lengths of its lists."""
     data = Datasets(spark, data_dir)
     path = data.output("reports")
-    formatted = reports.format_recommendations(data.recommendations(), data.read("champions"), data.aliases())
-    by_player = reports.player_reports(data.profiles(), formatted)
-    files.write_reports(reports.served_requests(data.requests(), by_player), path)
+    profiles, offers = data.recommender_inputs(*PERFORMANCE)
+    best = recommender.recommend(profiles, offers)
+    formatted = reports.format_recommendations(best, data.read("champions"), data.aliases())
+    requests = materialize(data.requests(), "requests")
+    files.write_reports(reports.served_requests(requests, reports.player_reports(profiles, formatted)), path)
     return files.read_reports(spark, path).selectExpr(
         "request_id", "name", "tag", "size(roles) AS roles", "size(recommendations) AS recommendations"
     )

@@ -1,3 +1,3 @@
 SELECT * EXCLUDE (version)
-FROM {{project_catalog}}
+FROM {{catalogs}}
 WHERE version = (SELECT arg_min(version, list_pos) FROM catalog_versions)

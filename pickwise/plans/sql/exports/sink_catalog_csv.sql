@@ -1 +1,2 @@
-SELECT champion, lane, tags, difficulty, attack, defense, magic FROM champions
+SELECT champion, lane, tags, difficulty, attack, defense, magic, coalesce(picks, 0) AS picks
+FROM champions LEFT JOIN {{pick_counts}} ON picked = champion

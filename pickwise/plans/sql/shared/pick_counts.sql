@@ -1,0 +1,2 @@
+-- How often the match store holds each spelling of a champion.
+SELECT champion AS picked, count(*) AS picks FROM {{flatten_picks}} GROUP BY champion

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from pickwise.functions import numbers, text
 from pickwise.operators import accounts, catalog, dump, history, meta, picks, profiles, recommender, reports
 from pickwise.operators.joins import join_lookup
+from pickwise.operators.spelling import with_pick_counts
 from pickwise.plans.datasets import Datasets
 from pickwise.rules import ASSET_VERSION, FEATURES, PERFORMANCE, STYLES
 
@@ -95,16 +96,18 @@ def normalize_key(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def select_catalog_version(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The entries of the catalog document that heads the version list."""
+    """The entries of the catalog document that heads the version list, with the picks that each covers."""
     data = Datasets(spark, data_dir)
     latest = catalog.latest_document(data.read("catalog_docs"), data.read("catalog_versions"))
-    return catalog.catalog_entries(latest).select("version", "position", "entry_key", "id", "name")
+    entries = catalog.catalog_entries(latest).select("version", "position", "entry_key", "id", "name")
+    return with_pick_counts(entries, "entry_key", data.picks("champion"))
 
 
 def project_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The attribute table of every catalog document, listed or not."""
+    """The attribute table of every catalog document, with the picks that each display name would match."""
     data = Datasets(spark, data_dir)
-    return catalog.build_catalog(data.read("catalog_docs"), data.read("lane_rules"))
+    attributes = catalog.build_catalog(data.read("catalog_docs"), data.read("lane_rules"))
+    return with_pick_counts(attributes, "champion", data.picks("champion"))
 
 
 def assign_lane(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,11 +1,14 @@
 """The raw input tables: one Parquet file or folder per table, side by side in a data folder."""
 
 from collections.abc import Collection, Iterator
+from functools import partial
+from itertools import chain
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import ArrayType, DataType, StructType
 
+from pickwise.concurrency import run_together
 from pickwise.sources import schemas
 
 
@@ -38,8 +41,8 @@ class Tables:
 
     def check_schemas(self) -> None:
         """Raise `SchemaMismatch` with every difference. A declared read shows a lost column as nulls."""
-        problems = [problem for name in schemas.INPUT_TABLES for problem in self._problems(name)]
-        if problems:
+        checks = [partial(self._problems, name) for name in schemas.INPUT_TABLES]
+        if problems := list(chain(*run_together(self.spark, *checks))):
             raise SchemaMismatch("; ".join(problems))
 
     def _problems(self, name: str) -> list[str]:

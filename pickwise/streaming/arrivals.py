@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from pickwise.functions.times import week_number
 from pickwise.operators.relational import first_per
 from pickwise.sources.files import read_partitions
+from pickwise.sources.merge_table import Transform
 
 
 class Arrivals(NamedTuple):
@@ -33,12 +34,15 @@ class ArrivalLog:
         self._keys = list(keys)
         self._time = time
 
-    def admit(self, batch: DataFrame, number: int) -> Arrivals:
-        """Log the dated rows that no earlier batch brought. A replayed batch replaces its own partitions."""
+    def admit(self, batch: DataFrame, number: int, prepare: Transform = lambda rows: rows) -> Arrivals:
+        """Log the dated rows that no earlier batch brought, after passing them through `prepare`.
+
+        A replayed batch replaces its own partitions.
+        """
         dated = batch.withColumn("week", week_number(self._time)).where("week IS NOT NULL")
         weeks = frozenset(week for (week,) in dated.select("week").distinct().collect())
         seen = self.read(weeks).where(f"batch < {number}").select(*self._keys)
-        new = first_per(dated, self._keys).join(seen, self._keys, "left_anti")
+        new = prepare(first_per(dated, self._keys).join(seen, self._keys, "left_anti"))
         writer = new.withColumn("batch", F.lit(number)).write.option("partitionOverwriteMode", "dynamic")
         writer.parquet(self._path, "overwrite", partitionBy=["week", "batch"])
         return Arrivals(self.read(weeks).where(f"batch = {number}").drop("week", "batch"), weeks)

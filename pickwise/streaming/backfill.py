@@ -1,9 +1,11 @@
 """Backfills: feeding stored tables to a stream job, a slice at a time."""
 
 import math
+from functools import partial
 
 from pyspark.sql import DataFrame
 
+from pickwise.concurrency import run_together
 from pickwise.sources.folders import Folder
 from pickwise.sources.scratch import scratch_path
 from pickwise.sources.tables import Tables
@@ -15,7 +17,8 @@ BATCHES = 3
 def backfill(job: StreamJob, data_folder: str, batches: int = BATCHES) -> DataFrame:
     """Run a new job over its input tables as streams of about `batches` batches each; return its result."""
     tables = Tables(job.spark, data_folder)
-    job.start(*[_in_batches(tables, name, job, batches) for name in job.inputs]).awaitTermination()
+    streams = [partial(_in_batches, tables, name, job, batches) for name in job.inputs]
+    job.start(*run_together(job.spark, *streams)).awaitTermination()
     return job.read()
 
 

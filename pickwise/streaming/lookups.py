@@ -1,17 +1,18 @@
 """Stream jobs over players' requests."""
 
 from datetime import timedelta
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from pickwise.concurrency import run_together
-from pickwise.operators.accounts import distinct_requests, match_owners
+from pickwise.operators.accounts import match_owners
 from pickwise.operators.followups import FOLLOWUP_WINDOW, followups
 from pickwise.operators.joins import HotKeys
 from pickwise.operators.relational import exprs
 from pickwise.sources import schemas
-from pickwise.sources.merge_table import MergeTable
-from pickwise.streaming.arrivals import ArrivalLog
+from pickwise.sources.merge_table import MergeTable, Transform
+from pickwise.streaming.arrivals import ArrivalLog, Arrivals
 from pickwise.streaming.base import StreamJob
 
 _PLACES = ("first_champion", "second_champion", "third_champion")
@@ -50,7 +51,8 @@ class LookupService(StreamJob):
         self._answers = answers
 
     def write(self, batch: DataFrame, number: int) -> None:
-        answered = _resolve(self._requests.admit(batch, number).rows, self._answers)
+        requests = self._requests.admit(batch, number).rows
+        answered = requests.transform(_resolver(requests, self._answers))
         answers = answered.selectExpr("request_id", "player_id", _ANSWER_STATUS, *_PLACES)
         self.table.apply(str(number), answers)
 
@@ -90,7 +92,7 @@ class LookupFollowups(StreamJob):
         lookups = batch.where("request_id IS NOT NULL").select("request_id", "requested_at", "handle")
         requests, matches = run_together(
             self.spark,
-            lambda: self._requests.admit(self._with_player(lookups), number),
+            lambda: self._admit_requests(lookups, number),
             lambda: self._matches.admit(batch.select("match_id", "match_ts", "info"), number),
         )
         all_matches = self._matches.read(requests.weeks | {week + 1 for week in requests.weeks})
@@ -99,12 +101,16 @@ class LookupFollowups(StreamJob):
         of_new_matches = followups(all_requests.where(f"batch < {number}"), matches.rows, self._window)
         self.table.apply(str(number), of_new_requests.union(of_new_matches))
 
-    def _with_player(self, lookups: DataFrame) -> DataFrame:
-        resolved = _resolve(distinct_requests(lookups), self._owners).where("status = 'ok'")
-        return resolved.select("request_id", "requested_at", "player_id")
+    def _admit_requests(self, lookups: DataFrame, number: int) -> Arrivals:
+        resolve = _resolver(lookups, self._owners)
 
+        def with_player(new: DataFrame) -> DataFrame:
+            return resolve(new).where("status = 'ok'").drop("name", "tag", "status")
 
-def _resolve(requests: DataFrame, by_handle: DataFrame) -> DataFrame:
-    """Look up a batch's handles. A small batch only scans the stored table, and never shuffles all of it."""
-    wanted = by_handle.join(requests.select("handle").distinct(), "handle", "left_semi")
-    return match_owners(requests, wanted, HotKeys(requests, ["handle"]))
+        return self._requests.admit(lookups, number, with_player)
+
+
+def _resolver(batch: DataFrame, by_handle: DataFrame) -> Transform:
+    """Looks up requests of this batch. A small batch only scans the stored table, and never shuffles it."""
+    wanted = by_handle.join(batch.select("handle").distinct(), "handle", "left_semi")
+    return partial(match_owners, owners=wanted, hot_handles=HotKeys(batch, ["handle"]))

@@ -1,6 +1,7 @@
 """Parsing, validating and counting dump lines. The broken lines are corrupted on purpose for the tests."""
 
 import json
+from random import Random
 
 from pickwise.jobs import builds
 from pickwise.operators import dump, meta
@@ -8,12 +9,51 @@ from tests.support.builders import at, document, frame, line, match, pick
 from tests.support.compare import mapping, rows
 
 SOUND = json.dumps(document(*match("m", at(0), [pick()])))
+ANY_TYPE = (None, True, 0, -7, 2**40, 10**30, 0.5, "", "n/a", [], [{}], [[1]], {}, {"a": [1]})
 
 
 def lines_of(spark, contents):
     return frame(spark, "match_lines", [line(number, content) for number, content in enumerate(contents)])
 
 
+def mistyped(random, value):
+    """The JSON value with some of its parts replaced by values of any type, or left out."""
+    if random.random() < 0.06:
+        return random.choice(ANY_TYPE)
+    if isinstance(value, dict):
+        return {key: mistyped(random, part) for key, part in value.items() if random.random() < 0.97}
+    return [mistyped(random, part) for part in value] if isinstance(value, list) else value
+
+
+def garbled(random, text):
+    """The text with one character dropped, added or replaced."""
+    place = random.randrange(len(text))
+    return text[:place] + random.choice(["", *'{}[]",:\\0 \t']) + text[place + random.randrange(2) :]
+
+
+def picks_by_python(text):
+    try:
+        seats = json.loads(text)["info"]["participants"]
+    except (ValueError, LookupError, TypeError):
+        return []
+    found = []
+    for seat, fields in enumerate(seats if isinstance(seats, list) else []):
+        if isinstance(fields, dict):
+            win, kills = fields.get("win"), fields.get("kills")
+            is_counter = type(kills) is int and abs(kills) < 2**31
+            found.append((seat, win if type(win) is bool else None, kills if is_counter else None))
+    return found
+
+
+def test_randomly_damaged_lines_give_the_picks_that_python_finds(spark):
+    random, sound = Random(0), document(*match("m", at(0), [pick(kills=n) for n in range(3)]))
+    texts = [json.dumps(mistyped(random, sound)) for _ in range(5_000)]
+    texts += [garbled(random, text) for text in texts]
+    expected = [(number, *found) for number, text in enumerate(texts) for found in picks_by_python(text)]
+    picks = dump.dump_picks(dump.parse_lines(lines_of(spark, texts)))
+    assert set(rows(picks, "line_id", "seat", "win", "kills")) ^ set(expected) == set()
+
+
 def test_each_line_gets_the_first_reason_that_applies(spark):
     reasons = {
         SOUND: None,
