@@ -20,7 +20,7 @@ DATASETS = tuple(dataset for wave in WAVES for dataset in wave)
 
 
 class Refresh:
-    """Publishes each of `DATASETS` to a subfolder of `output_folder`, replacing its old version.
+    """One run that publishes each of `DATASETS` below `output_folder`, replacing its old version.
 
     A dataset counts as finished only once its marker exists under `_runs`, and the marker is written after
     the data. An unfinished run is resumed unless the inputs have changed since; otherwise a new one starts.

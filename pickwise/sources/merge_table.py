@@ -13,91 +13,101 @@ from pickwise.sources.folders import Folder
 
 Transform = Callable[[DataFrame], DataFrame]
 
-COMPACT_EVERY = 32
+# This many parts of equal span are compacted into one.
+COMPACT_EVERY = 16
 
-_BATCH_NAME = re.compile(r"[A-Za-z0-9][A-Za-z0-9_-]*")
-_SNAPSHOT = "_snapshot"
+_BATCH_NAME = re.compile(r"[A-Za-z0-9_-]+")
 
 
-class _Commit(NamedTuple):
+class _Part(NamedTuple):
+    """A folder with the rows of the batches numbered from `first_step` to `step`, the last named `batch`."""
+
+    first_step: int
     step: int
     batch: str
     folder: str
 
+    @property
+    def span(self) -> int:
+        return self.step - self.first_step + 1
+
 
 class MergeTable:
     """A table whose content is `merge` applied to the rows of all batches so far.
 
     A batch goes to a folder of its own and counts only once its marker exists. So an update costs the size
-    of the batch, a stopped update leaves the table as it was, and a repeated one is ignored. After
-    `compact_every` batches the merged rows are stored as a snapshot, and reads start from there.
+    of the batch, a stopped update leaves the table as it was, and a repeated one is ignored. Parts are
+    compacted only with others of their own span, so reads see few of them and old rows are seldom rewritten.
 
     `merge` sees an extra `step` column that grows with each batch. It must accept its own output as input,
-    and a batch must be merged within itself already. Without `merge` the table is an append-only log.
+    and a batch must be merged within itself already. By default the table is an append-only log.
     There may be one writer at a time.
     """
 
-    def __init__(
-        self,
-        spark: SparkSession,
-        path: str,
-        schema: str,
-        merge: Transform | None = None,
-        compact_every: int = COMPACT_EVERY,
-    ) -> None:
+    def __init__(self, spark: SparkSession, path: str, schema: str, merge: Transform | None = None) -> None:
         self._spark = spark
         self._path = path
         self._schema = f"{schema}, step int"
         self._merge = merge
-        self._compact_every = compact_every
         self._markers = Folder(spark, f"{path}/commits")
 
     def batches(self) -> list[str]:
         """The names of the batches that have been applied, oldest first."""
-        return [commit.batch for commit in self._commits() if commit.batch != _SNAPSHOT]
+        return [part.batch for part in self._parts() if part.span == 1]
 
     def apply(self, batch: str, rows: DataFrame) -> None:
         """Add `rows` under the name `batch`, unless that name has been applied before."""
         if not _BATCH_NAME.fullmatch(batch):
             raise ValueError(f"A batch name holds letters, digits, '-' and '_' only, not {batch!r}")
-        commits = self._commits()
-        if any(commit.batch == batch for commit in commits):
-            return
-        step = len(commits)
-        self._commit(step, batch, rows)
-        if self._merge and len(_since_snapshot(commits)) >= self._compact_every:
-            self._commit(step + 1, _SNAPSHOT, self.read())
+        applied = self.batches()
+        if batch not in applied:
+            self._commit(len(applied), len(applied), batch, rows)
+            self._compact()
 
     def read(self, keep: Transform | None = None) -> DataFrame:
         """The merged rows.
 
         `keep` filters rows before they are merged. With any row it must keep all that supersede it.
         """
-        commits = _since_snapshot(self._commits())
-        rows = self._rows(commits)
-        if keep:
-            rows = keep(rows).select(*rows.columns)
-        if self._merge and len(commits) > 1:
-            rows = self._merge(rows)
-        return rows.drop("step")
+        return self._merged(self._current_parts(), keep)
 
     def changes(self, batch: str) -> DataFrame:
         """The rows that the named batch brought."""
-        by_name = {commit.batch: commit for commit in self._commits()}
-        return self._rows([by_name[batch]]).drop("step")
+        by_name = {part.batch: part for part in self._parts() if part.span == 1}
+        return self._merged([by_name[batch]])
 
-    def _commits(self) -> list[_Commit]:
-        parts = [(name.split("."), name) for name in self._markers.names()]
-        return sorted(_Commit(int(step), batch, name) for (step, batch, _), name in parts)
+    def _merged(self, parts: Sequence[_Part], keep: Transform | None = None) -> DataFrame:
+        rows = read_folders(self._spark, self._schema, [f"{self._path}/data/{part.folder}" for part in parts])
+        if keep:
+            rows = keep(rows).select(*rows.columns)
+        if self._merge and len(parts) > 1:
+            rows = self._merge(rows)
+        return rows.drop("step")
 
-    def _commit(self, step: int, batch: str, rows: DataFrame) -> None:
-        folder = f"{step:08d}.{batch}.{uuid.uuid4().hex[:12]}"
+    def _commit(self, first_step: int, step: int, batch: str, rows: DataFrame) -> None:
+        folder = f"{first_step}.{step}.{batch}.{uuid.uuid4().hex[:12]}"
         rows.withColumn("step", F.lit(step)).write.parquet(f"{self._path}/data/{folder}")
         self._markers.mark(folder)
 
-    def _rows(self, commits: Sequence[_Commit]) -> DataFrame:
-        folders = [f"{self._path}/data/{commit.folder}" for commit in commits]
-        return read_folders(self._spark, self._schema, folders)
+    def _compact(self) -> None:
+        newest = self._current_parts()[-COMPACT_EVERY:]
+        first, last = newest[0], newest[-1]
+        if len(newest) == COMPACT_EVERY and first.span <= last.span:
+            self._commit(first.first_step, last.step, last.batch, self._merged(newest))
+            self._compact()
+
+    def _parts(self) -> list[_Part]:
+        """Every committed part, in the order of writing."""
+        fields = [(*name.split("."), name) for name in self._markers.names()]
+        parts = [_Part(int(first), int(step), batch, name) for first, step, batch, _, name in fields]
+        return sorted(parts, key=lambda part: (part.step, part.span))
+
+    def _current_parts(self) -> list[_Part]:
+        """The parts that no compaction has replaced."""
+        current: list[_Part] = []
+        for part in self._parts():
+            current = [*(older for older in current if older.step < part.first_step), part]
+        return current
 
 
 class KeyedTable(MergeTable):
@@ -106,15 +116,8 @@ class KeyedTable(MergeTable):
     A batch holds at most one row per key, and may leave out the `deleted` column.
     """
 
-    def __init__(
-        self,
-        spark: SparkSession,
-        path: str,
-        schema: str,
-        keys: Sequence[str],
-        compact_every: int = COMPACT_EVERY,
-    ) -> None:
-        super().__init__(spark, path, f"{schema}, deleted boolean", self._newest, compact_every)
+    def __init__(self, spark: SparkSession, path: str, schema: str, keys: Sequence[str]) -> None:
+        super().__init__(spark, path, f"{schema}, deleted boolean", self._newest)
         self._keys = keys
 
     def read(self, keep: Transform | None = None) -> DataFrame:
@@ -123,8 +126,3 @@ class KeyedTable(MergeTable):
     def _newest(self, rows: DataFrame) -> DataFrame:
         age = F.row_number().over(Window.partitionBy(*self._keys).orderBy(F.desc("step")))
         return rows.withColumn("age", age).where("age = 1").drop("age")
-
-
-def _since_snapshot(commits: Sequence[_Commit]) -> Sequence[_Commit]:
-    start = max((commit.step for commit in commits if commit.batch == _SNAPSHOT), default=0)
-    return commits[start:]

@@ -1,12 +1,13 @@
 """File formats, schema checks, scratch storage and tables that take updates."""
 
+from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
-from pickwise.sources import files
+from pickwise.sources import files, merge_table
 from pickwise.sources.merge_table import KeyedTable, MergeTable
 from pickwise.sources.scratch import materialize, scratch_path
 from pickwise.sources.tables import SchemaMismatch, Tables
@@ -69,14 +70,17 @@ def test_a_batch_counts_once_and_a_failed_one_leaves_no_trace(spark, tmp_path):
     assert (rows(table.read()), table.batches()) == ([("a", 2)], ["first", "second"])
 
 
-def test_updates_and_deletes_survive_compaction(spark, tmp_path):
-    table = KeyedTable(spark, str(tmp_path), COUNTS, ["key"], compact_every=2)
-    changes = [("a", 1, False), (None, 2, False), ("a", 3, True), (None, 4, False), ("b", 5, False)]
-    for _ in range(2):
-        for number, change in enumerate(changes):
-            table.apply(str(number), frame(spark, f"{COUNTS}, deleted boolean", [change]))
-    assert rows(table.read()) == [(None, 4), ("b", 5)]
-    assert all("_snapshot" in path for path in table.read().inputFiles())
+def test_updates_and_deletes_survive_compaction(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(merge_table, "COMPACT_EVERY", 2)
+    table, expected = KeyedTable(spark, str(tmp_path), COUNTS, ["key"]), {}
+    changes = [("a", 1), (None, 2), ("a", None), ("b", 4), (None, 5), ("b", None), ("a", 7)]
+    for number, (key, amount) in enumerate(changes):
+        table.apply(str(number), frame(spark, f"{COUNTS}, deleted boolean", [(key, amount, amount is None)]))
+        expected[key] = amount
+        assert set(rows(table.read())) == {row for row in expected.items() if row[1]}
+    assert table.batches() == list("0123456")
+    parts = {tuple(Path(path).parent.name.split(".")[:2]) for path in table.read().inputFiles()}
+    assert parts == {("0", "3"), ("4", "5"), ("6", "6")}
 
 
 def test_a_batch_name_cannot_leave_the_table(spark, tmp_path):

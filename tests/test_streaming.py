@@ -3,6 +3,7 @@
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from pickwise.sources import merge_table
 from pickwise.streaming.backfill import backfill
 from pickwise.streaming.dump import DumpIntake, LiveMeta
 from pickwise.streaming.lookups import LookupFollowups, LookupService, prepare_answers
@@ -15,8 +16,9 @@ OWNERS = "handle string, player_id string"
 
 
 @pytest.fixture
-def feed(spark, tmp_path):
+def feed(spark, tmp_path, monkeypatch):
     """Deliver rows and run a job over them; with `stop`, it first dies 'before' or 'after' its commit."""
+    monkeypatch.setattr(merge_table, "COMPACT_EVERY", 2)
 
     def run(job):
         job.follow(f"{tmp_path}/data").awaitTermination()
