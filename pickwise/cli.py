@@ -180,7 +180,7 @@ def main(argv: Sequence[str] | None = None) -> None:
         command(SparkSession.getActiveSession() or build_session(), **arguments)
     else:
         for name, function in named_queries().items():
-            print(f"{name:30}{function.__doc__}")
+            print(f"{name:30}{function.__doc__.splitlines()[0]}")
 
 
 def _add_arguments(parser: argparse.ArgumentParser, command: Callable[..., None]) -> None:

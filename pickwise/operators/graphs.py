@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pickwise.operators.joins import is_small, join_lookup
-from pickwise.operators.relational import exprs
+from pickwise.operators.relational import exprs, member_pairs
+from pickwise.operators.teams import sides
 from pickwise.rules import BOT
 from pickwise.sources.scratch import materialize
 
@@ -46,25 +47,15 @@ def teammate_links(picks: DataFrame, min_shared: int = 5, one_in: int = 5) -> Da
 
     Teammates are paired inside one match document, so a busy player adds rows but never a larger group.
     """
-    seats = picks.where(f"player_id <> '{BOT}' AND team IS NOT NULL")
-    totals = seats.select("match_id", "player_id").distinct().groupBy("player_id").count()
-    shared = (
-        seats.groupBy("match_id", "team")
-        .agg(F.collect_set("player_id").alias("lineup"))
-        .selectExpr("match_id", "lineup", "explode(lineup) AS a")
-        .selectExpr("match_id", "a", "explode(lineup) AS b")
-        .where("a < b")
-        .distinct()
-        .groupBy("a", "b")
-        .agg(F.count("*").alias("shared"))
-        .where(f"shared >= {min_shared}")
-    )
-    return (
-        shared.join(totals.toDF("a", "a_total"), "a")
-        .join(totals.toDF("b", "b_total"), "b")
-        .where(f"shared * {one_in} >= greatest(a_total, b_total)")
-        .select("a", "b")
-    )
+    lineups = sides(picks.where(f"player_id <> '{BOT}'"), "sort_array(collect_set(player_id)) AS lineup")
+    pairs = member_pairs(lineups, "lineup").selectExpr("match_id", "first AS a", "second AS b").distinct()
+    shared = materialize(pairs.groupBy("a", "b").count().where(f"count >= {min_shared}"), "teammates")
+    # A player's pair with themself counts all their matches.
+    totals, links = shared.where("a = b").select("a", "count"), shared.where("a < b")
+    for end in ("a", "b"):
+        compared = join_lookup(links, totals.toDF(end, "total"), [end])
+        links = compared.where(f"count * {one_in} >= total").drop("total")
+    return links.select("a", "b")
 
 
 def premade_groups(links: DataFrame) -> DataFrame:

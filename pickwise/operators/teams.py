@@ -9,14 +9,13 @@ from pickwise.operators.relational import exprs, member_pairs
 from pickwise.rules import STYLES, TEAM_SIZE
 from pickwise.sources.scratch import materialize
 
+# A side has won if any of its picks says so.
+_WON = "count_if(win) > 0 AS won"
+
 
 def sides(picks: DataFrame, *aggregates: str) -> DataFrame:
-    """One row per match and known team, with the given SQL aggregates and whether any of its picks `won`."""
-    return (
-        picks.where("team IS NOT NULL")
-        .groupBy("match_id", "team")
-        .agg(*exprs("count_if(win) > 0 AS won", *aggregates))
-    )
+    """One row per match and known team, with the given SQL aggregates."""
+    return picks.where("team IS NOT NULL").groupBy("match_id", "team").agg(*exprs(*aggregates))
 
 
 def lane_matchups(picks: DataFrame) -> DataFrame:
@@ -45,7 +44,7 @@ def lane_matchups(picks: DataFrame) -> DataFrame:
 
 def duo_synergy(picks: DataFrame) -> DataFrame:
     """The win rate of each two champions on one side, beside the mean of their own win rates."""
-    lineups = sides(picks, "sort_array(collect_set(champion)) AS lineup")
+    lineups = sides(picks, _WON, "sort_array(collect_set(champion)) AS lineup")
     rates = member_pairs(lineups, "lineup").groupBy("first", "second")
     rates = materialize(rates.agg(*exprs("count(*) AS games", "avg(int(won)) AS win_rate")), "duo-rates")
     own = rates.where("first = second").select("first", "win_rate")
@@ -69,7 +68,7 @@ def team_style_win_rates(picks: DataFrame, champions: DataFrame) -> DataFrame:
     mix = [f"{name}_picks" for name in STYLES]
     counts = [f"int(count_if(style = '{name}')) AS {name}_picks" for name in STYLES]
     return (
-        sides(join_lookup(picks, styles, ["champion"], "left"), "count(*) AS picks", *counts)
+        sides(join_lookup(picks, styles, ["champion"], "left"), _WON, "count(*) AS picks", *counts)
         .where(f"picks = {TEAM_SIZE} AND {' + '.join(mix)} = {TEAM_SIZE}")
         .groupBy(*mix)
         .agg(*exprs("count(*) AS sides", "avg(int(won)) AS win_rate"))

@@ -8,37 +8,57 @@ from pickwise.plans.datasets import Datasets
 
 
 def build_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The newest catalog document as the published attribute table, with a lane for each champion."""
+    """The newest catalog document as the published attribute table, with a lane for each champion.
+
+    The newest version is the head of the published list. If its document is missing or broken, there are no
+    rows.
+    """
     data = Datasets(spark, data_dir)
     inputs = map(data.read, ("catalog_versions", "catalog_docs", "lane_rules"))
     return builds.publish_catalog(*inputs, data.output("catalog"))
 
 
 def build_assets(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The published asset file of the pinned catalog version: name, splash and icon per champion id."""
+    """The published asset file of the pinned catalog version: name, splash and icon per champion id.
+
+    Where entries share an id, the last one gives the name.
+    """
     data = Datasets(spark, data_dir)
     return builds.publish_assets(data.read("catalog_docs"), data.output("assets")).drop("position")
 
 
 def asset_alias_index(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The published assets under both id and display name, so that either spelling finds them."""
+    """The published assets under both id and display name, so that either spelling finds them.
+
+    One row per alias. If two assets claim it, the later one in the asset file wins.
+    """
     data = Datasets(spark, data_dir)
     return catalog.alias_index(builds.publish_assets(data.read("catalog_docs"), data.output("assets")))
 
 
 def catalog_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per catalog version, how many champions the lane lists leave without a lane."""
+    """Per catalog version, how many champions the lane lists leave without a lane.
+
+    A rising count shows that the hand-written lists have fallen behind the game.
+    """
     data = Datasets(spark, data_dir)
     return catalog.coverage_by_version(*map(data.read, ("catalog_versions", "catalog_docs", "lane_rules")))
 
 
 def catalog_changes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Champions added, removed, renamed or rebalanced from each catalog version to the next."""
+    """Champions added, removed, renamed or rebalanced from each catalog version to the next.
+
+    Versions without a usable document are passed over. For a changed entry, `fields` lists what differs.
+    """
     data = Datasets(spark, data_dir)
     return catalog.catalog_changes(data.read("catalog_versions"), data.read("catalog_docs"))
 
 
 def name_match_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Champion spellings in matches, the picks they cover, and whether a normalized key would match them."""
+    """Champion spellings in matches, the picks they cover, and whether a normalized key would match them.
+
+    A spelling that misses the catalog drops out of profiles and recommendations. Its `status` is 'exact',
+    'by_key', 'ambiguous' or 'missing'.
+    """
     data = Datasets(spark, data_dir)
     return spelling.audit_names(data.picks("champion"), data.read("champions"))

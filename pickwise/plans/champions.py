@@ -9,67 +9,106 @@ from pickwise.sources import files
 
 
 def meta_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Picks, players and win rate by game mode, role and champion, with all subtotals."""
+    """Picks, players and win rate by game mode, role and champion, with all subtotals.
+
+    `rolled` tells the null of a subtotal from a real one. Players are counted exactly.
+    """
     data = Datasets(spark, data_dir)
     return champions.meta_rollup(data.picks("game_mode", "role", "champion", "player_id", "win"))
 
 
 def champion_performance(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Benchmarks per champion and role: KDA, kill participation, and damage, gold and vision per minute."""
+    """Benchmarks per champion and role: KDA, kill participation, and damage, gold and vision per minute.
+
+    Each figure is a ratio of sums. Picks with a missing or negative counter, or without a duration, are
+    left out.
+    """
     data = Datasets(spark, data_dir)
     return champions.champion_performance(data.picks("champion", "role", "team", "duration", *COUNTERS))
 
 
 def role_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How often the role behind the histories disagrees with the role behind the meta."""
+    """How often the role behind the histories disagrees with the role behind the meta.
+
+    The recommender matches one against the other, so disagreement sends players to the wrong part of the
+    meta.
+    """
     return champions.role_agreement(Datasets(spark, data_dir).picks("game_mode", "role", "individual_role"))
 
 
 def observed_lanes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each champion's lane as ranked play shows it, beside the hand-kept one."""
+    """Each champion's lane as ranked play shows it, beside the hand-kept one.
+
+    Every catalog champion has a row. `agrees` is null where either side is unknown.
+    """
     data = Datasets(spark, data_dir)
     return champions.observed_lanes(data.picks("game_mode", "champion", "role"), data.read("champions"))
 
 
 def tag_meta(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Picks and win rate per champion class and role."""
+    """Picks and win rate per champion class and role.
+
+    A pick counts for each distinct tag of its champion.
+    """
     data = Datasets(spark, data_dir)
     return champions.tag_meta(data.picks("champion", "role", "win"), data.read("champions"))
 
 
 def lane_matchups(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Head-to-head win rates between champions in the same role, for counter picks."""
+    """Head-to-head win rates between champions in the same role, for counter picks.
+
+    Only clear duels count: two different champions alone in a role, of whom one won. Each appears from both
+    sides.
+    """
     return teams.lane_matchups(Datasets(spark, data_dir).picks("champion", "role", "win"))
 
 
 def duo_synergy(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How often two champions win together, beside how often each wins in general."""
+    """How often two champions win together, beside how often each wins in general.
+
+    A `win_rate` well above `expected_rate` over many games marks a pair that works.
+    """
     return teams.duo_synergy(Datasets(spark, data_dir).picks("champion", "team", "win"))
 
 
 def team_style_win_rates(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Which mixes of attack, defense and magic champions win as a team."""
+    """Which mixes of attack, defense and magic champions win as a team.
+
+    A champion's style is its highest feature. Only sides of five known styles count.
+    """
     data = Datasets(spark, data_dir)
     return teams.team_style_win_rates(data.picks("champion", "team", "win"), data.read("champions"))
 
 
 def champion_coplay(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For each champion, the ten that its players most often also play."""
+    """For each champion, the ten that its players most often also play.
+
+    Similarity is the cosine of the two audiences, so mere popularity does not make a neighbor.
+    """
     return coplay.champion_neighbors(Datasets(spark, data_dir).pools())
 
 
 def pool_rules(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rules of the form: players of these one or two champions also play that one."""
+    """Rules of the form: players of these one or two champions also play that one.
+
+    A rule needs five players and one percent of all. A `lift` above 1 means more than chance.
+    """
     return coplay.pool_rules(Datasets(spark, data_dir).pools())
 
 
 def approx_champion_reach(spark: SparkSession, data_dir: str) -> DataFrame:
-    """About how many different players pick each champion, per patch and overall, from stored sketches."""
+    """About how many different players pick each champion, per patch and overall, from stored sketches.
+
+    The rows for the patch 'all' merge the sketches, so a player of several patches counts once.
+    """
     data = Datasets(spark, data_dir)
     summaries = sketches.reach_sketches(data.picks("patch", "champion", "player_id"))
     return sketches.champion_reach(files.write_parquet(summaries, data.output("reach-sketches")))
 
 
 def approx_stat_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The estimated spread of each match counter per role, as a yardstick for performance."""
+    """The estimated spread of each match counter per role, as a yardstick for performance.
+
+    One row per role and counter, with its 10th, 50th, 90th and 99th percentile.
+    """
     return sketches.stat_quantiles(Datasets(spark, data_dir).picks("role", *COUNTERS))

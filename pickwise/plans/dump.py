@@ -12,31 +12,51 @@ from pickwise.sources.scratch import materialize
 
 
 def build_meta(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Win rate and pick count of each champion and role with enough games, as stored for the recommender."""
+    """Win rate and pick count of each champion and role with enough games, as stored for the recommender.
+
+    Every parsable line counts, repeats included. The role is the dump's individual position, and a pick
+    without a known result is a loss.
+    """
     data = Datasets(spark, data_dir)
     return builds.publish_meta(spark, data.path("match_lines"), data.output("meta"))
 
 
 def ingest_dump_picks(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The dump as a stored, typed table with one row per pick."""
+    """The dump as a stored, typed table with one row per pick.
+
+    Later jobs can read this instead of parsing JSON. A pick is identified by its line and seat, and a
+    mistyped value becomes null.
+    """
     data = Datasets(spark, data_dir)
     return builds.publish_dump_picks(spark, data.path("match_lines"), data.output("dump-picks"))
 
 
 def quarantine_dump_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The dump lines that validation sets aside, and why."""
+    """The dump lines that validation sets aside, and why.
+
+    The reasons are 'blank', 'malformed', 'no_picks', 'no_match_id' and 'no_time'. Accepted lines go to a
+    table of their own.
+    """
     data = Datasets(spark, data_dir)
     rejected = builds.triage_dump(data.read("match_lines"), data.output("triaged-lines"))
     return rejected.select("line_id", "collector", "reason")
 
 
 def collector_health(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per crawler, how many lines it delivered and how many were rejected, repeated or late."""
+    """Per crawler, how many lines it delivered and how many were rejected, repeated or late.
+
+    A repeat is an accepted line whose match any crawler had already delivered. A line is late if it landed
+    more than a day after its match began.
+    """
     return dump.collector_health(dump.parse_lines(Datasets(spark, data_dir).read("match_lines"), ["win"]))
 
 
 def merge_dump_into_store(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The match store after the dump is upserted into it, with what happened to each match."""
+    """The match store after the dump is upserted into it, with what happened to each match.
+
+    A match is 'inserted' if it is new, 'repaired' if its stored document had no picks, and otherwise
+    'kept'.
+    """
     data = Datasets(spark, data_dir)
     store = MatchStore(spark, data.output("match-store"))
     _, parsed = run_together(
@@ -50,13 +70,21 @@ def merge_dump_into_store(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def meta_deduplicated(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The meta with each match counted once, beside the counts that repeats and rejects inflate."""
+    """The meta with each match counted once, beside the counts that repeats and rejects inflate.
+
+    Of a match's accepted lines, the one that landed last stands for it. The threshold applies to these
+    games.
+    """
     data = Datasets(spark, data_dir)
     return files.write_parquet(meta.deduplicated_meta(data.read("match_lines")), data.output("meta"))
 
 
 def meta_incremental(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The meta published after each monthly delivery is merged into the stored counts."""
+    """The meta published after each monthly delivery is merged into the stored counts.
+
+    One row per month, champion and role that has passed the threshold by then. The last month equals a full
+    build.
+    """
     data = Datasets(spark, data_dir)
     store = MetaStore(spark, data.output("meta-store"))
     store.apply_deliveries(data.read("match_lines"))
@@ -64,22 +92,34 @@ def meta_incremental(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def meta_by_patch(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A separate meta for every patch, stored with one partition each."""
+    """A separate meta for every patch, stored with one partition each.
+
+    Thin groups stay, with `supported` false, because a young patch has little else.
+    """
     data = Datasets(spark, data_dir)
     return builds.publish_patch_meta(data.read("match_lines"), data.output("patch-meta"))
 
 
 def patch_shifts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How each champion's win rate and pick share moved between patches, and how significant that is."""
+    """How each champion's win rate and pick share moved between patches, and how significant that is.
+
+    Patches follow each other by number. A champion and role must occur in both patches to get a row.
+    """
     lines = Datasets(spark, data_dir).read("match_lines")
     return meta.patch_shifts(materialize(meta.meta_by_patch(lines), "patch-meta"))
 
 
 def tier_list(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Champions ranked per role by a cautious win rate: the fallback for players without a history."""
+    """Champions ranked per role by a cautious win rate: the fallback for players without a history.
+
+    The cautious rate is the lower end of the Wilson interval, so a lucky streak in few games ranks low.
+    """
     return meta.tier_list(meta.build_meta(Datasets(spark, data_dir).read("match_lines")))
 
 
 def sampled_meta(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A quick preview of the meta from a repeatable tenth of the lines."""
+    """A quick preview of the meta from a repeatable tenth of the lines.
+
+    Lines are chosen by their id before they are parsed. There is no threshold.
+    """
     return meta.sampled_meta(Datasets(spark, data_dir).read("match_lines"))

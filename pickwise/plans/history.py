@@ -15,12 +15,19 @@ from pickwise.sources.scratch import materialize
 
 
 def resolve_handles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each request's typed handle, validated and resolved to a player."""
+    """Each request's typed handle, validated and resolved to a player.
+
+    A handle belongs to whoever was last seen with it. The `status` is 'ok', 'bad_handle' or
+    'unknown_account'.
+    """
     return Datasets(spark, data_dir).requests().select("request_id", "name", "tag", "player_id", "status")
 
 
 def upsert_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The current handle of every open account, from a log that is taken in as two batches."""
+    """The current handle of every open account, from a log that is taken in as two batches.
+
+    A player's newest answer counts. One without name and tag closes the account.
+    """
     data = Datasets(spark, data_dir)
     store = AccountStore(spark, data.output("account-store"))
     is_early = F.col("seen_at") < clock_time(CUTOFF)
@@ -29,44 +36,67 @@ def upsert_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def player_name_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The periods in which each player used each name, for tying old histories to current handles."""
+    """The periods in which each player used each name, for tying old histories to current handles.
+
+    A period ends where the next begins, and the last stays open. A name that returns starts a new one.
+    """
     return accounts.name_periods(Datasets(spark, data_dir).picks("player_id", "player_name"))
 
 
 def flatten_picks(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The match store as one typed row per participant, each match once."""
+    """The match store as one typed row per participant, each match once.
+
+    Values stay as they are, except that an empty role becomes null and the version is cut to its patch.
+    """
     match = ["match_id", "seat", "match_ts", "game_mode", "patch", "duration"]
     participant = ["player_id", "player_name", "champion", "role", "individual_role", "team", "win"]
     return Datasets(spark, data_dir).picks().select(*match, *participant, *COUNTERS)
 
 
 def match_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many match documents break each of the rules that the recommender depends on."""
+    """How many match documents break each of the rules that the recommender depends on.
+
+    Every rule has a row, with an example if it is broken. The single findings are stored as well.
+    """
     data = Datasets(spark, data_dir)
     return builds.publish_findings(data.matches(), data.read("champions"), data.output("findings"))
 
 
 def fetch_backlog(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The listed matches that still have to be fetched, and how many histories wait for each."""
+    """The listed matches that still have to be fetched, and how many histories wait for each.
+
+    The `state` is 'missing', 'failed' or 'empty'. Fetching by `waiting_players` fills the most gaps first.
+    """
     data = Datasets(spark, data_dir)
     return quality.fetch_backlog(data.read("match_index"), data.matches("win"))
 
 
 def build_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every listed player's newest matches, validated and published as CSV."""
+    """Every listed player's newest matches, validated and published as CSV.
+
+    One row per player and match. The newest 50 are chosen before they are checked, so a match that cannot
+    be used leaves a gap; it is reported in a table of skipped matches.
+    """
     data = Datasets(spark, data_dir)
     paths = data.output("history"), data.output("skipped")
     return builds.publish_history(data.slots(), data.matches(), *paths)
 
 
 def collect_requested_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The published history of just the players who were asked for, with their number of requests."""
+    """The published history of just the players who were asked for, with their number of requests.
+
+    Bad handles, unknown accounts and skipped matches are stored beside the CSV and never fail the run.
+    """
     data = Datasets(spark, data_dir)
     return Requests(data.read("lookups"), data).publish_history(data.output("requested"))
 
 
 def history_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The recent matches that could not enter a player's history, stored with the reason."""
+    """The recent matches that could not enter a player's history, stored with the reason.
+
+    The reasons are 'no_document', 'no_participants', 'player_absent' and 'null_field', which names its
+    `field`.
+    """
     data = Datasets(spark, data_dir)
     unusable = data.slots().where(f"NOT ({history.IS_USABLE})").drop(*history.REQUIRED_COLUMNS)
     skipped = history.skipped_matches(materialize(unusable, "slots"), data.matches())
@@ -74,12 +104,18 @@ def history_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def history_from_matches(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Histories of everyone who appears in the match documents, without the service's match list."""
+    """Histories of everyone who appears in the match documents, without the service's match list.
+
+    Matches are dated by their documents, and undated ones count as oldest.
+    """
     return history.history_from_matches(Datasets(spark, data_dir).history_matches())
 
 
 def history_incremental(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The rows added to and evicted from stored histories when the matches since the cutoff arrive."""
+    """The rows added to and evicted from stored histories when the matches since the cutoff arrive.
+
+    Only players with new matches are touched, and the store ends up equal to a full rebuild.
+    """
     data = Datasets(spark, data_dir)
     index, matches = data.read("match_index"), data.history_matches()
     is_early = F.col("match_ts") < clock_time(CUTOFF)

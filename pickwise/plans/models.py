@@ -17,36 +17,54 @@ from pickwise.sources.scratch import materialize
 
 
 def player_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Player ratings from ranked results, week by week, allowing for teammates and opponents."""
+    """Player ratings from ranked results, week by week, allowing for teammates and opponents.
+
+    Everyone starts at 1500. Only dated matches of ten different players with five winners count.
+    """
     return ratings.player_ratings(Datasets(spark, data_dir).picks("game_mode", "player_id", "win"))
 
 
 def champion_strength(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each champion's strength in a role, corrected for the opponents it met."""
+    """Each champion's strength in a role, corrected for the opponents it met.
+
+    A champion of strength s beats one of strength t with the chance s / (s + t).
+    """
     picks = Datasets(spark, data_dir).picks("champion", "role", "win")
     return strength.champion_strength(teams.lane_matchups(picks))
 
 
 def champion_switch_rank(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Champions ranked by where players drift when they switch: an alternative to raw popularity."""
+    """Champions ranked by where players drift when they switch: an alternative to raw popularity.
+
+    `pull` adds up to 1 over all champions in the histories.
+    """
     return switch_rank(Datasets(spark, data_dir).history())
 
 
 def learn_score_weights(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Score weights learned from the candidates that players later took up, in place of hand-set ones."""
+    """Score weights learned from the candidates that players later took up, in place of hand-set ones.
+
+    One row per coefficient of a logistic model, the intercept included.
+    """
     data = Datasets(spark, data_dir, before=CUTOFF)
     candidates = recommender.rankable_candidates(*data.recommender_inputs("adopted"))
     return score_weights.learn_weights(candidates, data.output("score-weights"))
 
 
 def recommend_latent_factors(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Three unplayed champions per player, from a model of tastes that sees play counts only."""
+    """Three unplayed champions per player, from a model of tastes that sees play counts only.
+
+    It learns from the histories as they stood at the cutoff, so later play can judge it.
+    """
     data = Datasets(spark, data_dir, before=CUTOFF)
     return TasteModel.train(data.history(), data.output("taste-model")).recommend()
 
 
 def playstyle_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each player's place among six learned play styles, in place of fixed low, medium and high cuts."""
+    """Each player's place among six learned play styles, in place of fixed low, medium and high cuts.
+
+    Styles are k-means clusters of the four mean features. Players with an unknown mean are left out.
+    """
     data = Datasets(spark, data_dir)
     points = materialize(data.profiles().select("player_id", *FEATURES).dropna(), "points")
     path = data.output("playstyles")
@@ -55,7 +73,10 @@ def playstyle_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def draft_win_model(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For each ranked match since the cutoff, the chance that team 100 wins, judged by the draft."""
+    """For each ranked match since the cutoff, the chance that team 100 wins, judged by the draft.
+
+    The model sees earlier matches only, so `won` beside `probability` is an honest test of it.
+    """
     data = Datasets(spark, data_dir)
     drafts = materialize(draft.complete_drafts(data.picks("game_mode", "champion", "team", "win")), "drafts")
     is_early = F.col("match_ts") < clock_time(CUTOFF)
@@ -64,7 +85,10 @@ def draft_win_model(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def impute_roles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A predicted role for every pick outside the training set, those without a role among them."""
+    """A predicted role for every pick outside the training set, those without a role among them.
+
+    The model learns from picks before the cutoff, and sees only champion, duration and counters.
+    """
     data = Datasets(spark, data_dir)
     picks = data.picks("champion", "role", "duration", *COUNTERS)
     is_training = (F.col("match_ts") < clock_time(CUTOFF)) & F.col("role").isNotNull()
@@ -74,7 +98,11 @@ def impute_roles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def champion_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Champion vectors from pick sequences, with missing or all-zero catalog features estimated from them."""
+    """Champion vectors from pick sequences, with missing or all-zero catalog features estimated from them.
+
+    One row per champion of the matches or the catalog. Trust an `estimated` row by its number of
+    `contexts`.
+    """
     data = Datasets(spark, data_dir)
     vectors = embeddings.champion_vectors(data.picks("game_mode", "player_id", "champion"))
     filled = embeddings.fill_features(vectors, data.read("champions"))
@@ -83,7 +111,10 @@ def champion_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def tune_recommender(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Take-up after the cutoff for each combination of history length, threshold, roles and weights."""
+    """Take-up after the cutoff for each combination of history length, threshold, roles and weights.
+
+    Half of the players choose the row that `is_best`; `holdout_hit_rate` comes from the other half.
+    """
     data = Datasets(spark, data_dir, before=CUTOFF)
     search, champions = GridSearch(), data.read("champions")
     matches = data.history_matches()

@@ -9,13 +9,20 @@ from pickwise.sources.scratch import materialize
 
 
 def player_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each player's mean champion features and mean performance over their recent matches."""
+    """Each player's mean champion features and mean performance over their recent matches.
+
+    Every match weighs the same. `matched_games` tells how many of them the catalog could give features for.
+    """
     summaries = Datasets(spark, data_dir).profiles()
     return summaries.select("player_id", "games", "matched_games", *FEATURES, *PERFORMANCE)
 
 
 def profiles_by_patch_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Profiles from the champion features that held on each match's patch, not from the curated catalog."""
+    """Profiles from the champion features that held on each match's patch, not from the curated catalog.
+
+    A match on a patch without a usable catalog stays unmatched, since no other patch's balance applies to
+    it.
+    """
     data = Datasets(spark, data_dir)
     features = catalog.patch_catalogs(data.read("catalog_versions"), data.read("catalog_docs"))
     features = materialize(features, "features")
@@ -24,73 +31,113 @@ def profiles_by_patch_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def favorite_roles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each player's two most played recent roles."""
+    """Each player's two most played recent roles.
+
+    Matches without a role form a role of their own, which can take a place. Ties go by name.
+    """
     return profiles.favorite_roles(Datasets(spark, data_dir).history())
 
 
 def champion_pools(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The champions each player has recently played, which the recommender leaves out, and how they fared."""
+    """The champions each player has recently played, which the recommender leaves out, and how they fared.
+
+    One row per player and champion, over all roles.
+    """
     data = Datasets(spark, data_dir)
     return profiles.champion_pools(data.history(), data.read("champions"))
 
 
 def profile_cards(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each profile labeled for display: role badge, levels, bar lengths and dominant stat."""
+    """Each profile labeled for display: role badge, levels, bar lengths and dominant stat.
+
+    Labels are derived from the rounded means, so they agree with the numbers shown beside them.
+    """
     bars = [f"{name}_{kind}" for kind in ("level", "pct") for name in STYLES]
     labeled = profiles.with_labels(Datasets(spark, data_dir).profiles())
     return labeled.select("player_id", "role_badge", *bars, "dominant_stat")
 
 
 def player_segments(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The size of each segment of the player base by main role, dominant stat and levels."""
+    """The size of each segment of the player base by main role, dominant stat and levels.
+
+    Every player with a history falls in exactly one segment.
+    """
     return players.player_segments(Datasets(spark, data_dir).profiles())
 
 
 def player_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Where each player's kills, assists and vision stand among all players of their main role."""
+    """Where each player's kills, assists and vision stand among all players of their main role.
+
+    Values run from 0 to 1, and players with equal means share one.
+    """
     return players.player_percentiles(Datasets(spark, data_dir).history())
 
 
 def profile_drift(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How far each player's style and main role moved between their previous and their latest history."""
+    """How far each player's style and main role moved between their previous and their latest history.
+
+    `drift` is the distance between the two profiles. Players without enough matches for both have no row.
+    """
     data = Datasets(spark, data_dir)
     matches = data.history_matches()
     return players.profile_drift(data.read("match_index"), matches, data.read("champions"))
 
 
 def rolling_player_form(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each player's form and profile as they stood before every match."""
+    """Each player's form and profile as they stood before every match.
+
+    A row looks only at the 50 matches before its own, so it is safe as a feature for predicting that match.
+    """
     data = Datasets(spark, data_dir)
     return players.rolling_form(data.picks("player_id", "champion", "win", "kills"), data.read("champions"))
 
 
 def learning_curves(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Win rate by catalog difficulty and experience on the champion: a check of the difficulty ratings."""
+    """Win rate by catalog difficulty and experience on the champion: a check of the difficulty ratings.
+
+    Experience is the number of a human's game on the champion: '1', '2-5', '6-20' or '21+'.
+    """
     data = Datasets(spark, data_dir)
     return players.learning_curves(data.picks("player_id", "champion", "win"), data.read("champions"))
 
 
 def premade_groups(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Circles of players who regularly team up, and whose results are therefore not independent."""
+    """Circles of players who regularly team up, and whose results are therefore not independent.
+
+    Two humans are linked by five shared matches that make up a fifth of each one's play. A group is
+    everyone connected by links, and only linked players have a row.
+    """
     return graphs.premade_groups(graphs.teammate_links(Datasets(spark, data_dir).picks("player_id", "team")))
 
 
 def crawl_distance(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many steps a crawl through fellow players needs from the most requested player to each other."""
+    """How many steps a crawl through fellow players needs from the most requested player to each other.
+
+    Bots connect nobody. A player whom the crawl never reaches has null `hops`.
+    """
     data = Datasets(spark, data_dir)
     return graphs.crawl_distance(data.read("match_index"), accounts.requested_players(data.requests()))
 
 
 def approx_similar_players(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For each player, five others with nearly the same profile."""
+    """For each player, five others with nearly the same profile.
+
+    Distances are exact, but now and then a closer player is missed.
+    """
     return neighbors.similar_players(Datasets(spark, data_dir).profiles())
 
 
 def approx_pool_twins(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For each player, another whose champion pool overlaps about as much as any."""
+    """For each player, another whose champion pool overlaps about as much as any.
+
+    Only pools of five champions or more take part. The overlap given is exact.
+    """
     return neighbors.pool_twins(Datasets(spark, data_dir).pools())
 
 
 def approx_hot_handles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The most requested handles, whose reports are worth keeping ready."""
+    """The most requested handles, whose reports are worth keeping ready.
+
+    Every handle with half a percent of the load is found, valid or not. Counts are estimates.
+    """
     return sketches.hot_handles(Datasets(spark, data_dir).read("lookups"))

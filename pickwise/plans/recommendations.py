@@ -18,7 +18,11 @@ from pickwise.sources.scratch import materialize
 
 
 def recommend(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every player's three best unplayed champions in their two favorite roles, from the published files."""
+    """Every player's three best unplayed champions in their two favorite roles, from the published files.
+
+    The score weighs closeness to the player's profile, win rate, popularity and fit of difficulty. A
+    champion can appear in both roles, and a player without a profile or candidates has no rows.
+    """
     data = Datasets(spark, data_dir)
     history_path, catalog_path, meta_path = map(data.output, ("history", "catalog", "meta"))
     run_together(
@@ -31,19 +35,28 @@ def recommend(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def candidate_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The ranking explained: every candidate of every player, with each term of its score."""
+    """The ranking explained: every candidate of every player, with each term of its score.
+
+    A candidate that cannot be scored stays, with nulls that show what is missing.
+    """
     terms = ["distance", "similarity", "popularity", "difficulty_fit", "score"]
     candidates = recommender.score_candidates(*Datasets(spark, data_dir).recommender_inputs())
     return candidates.select("player_id", "champion", "role", "win_rate", "games", *terms)
 
 
 def recommend_distinct_champions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Three different champions per player, so that one champion cannot fill two slots."""
+    """Three different champions per player, so that one champion cannot fill two slots.
+
+    Each champion competes in its better role only.
+    """
     return recommender.recommend(*Datasets(spark, data_dir).recommender_inputs(), distinct_champions=True)
 
 
 def recommend_normalized_names(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Recommendations with spellings reconciled to the catalog, so that marks and case hide no champion."""
+    """Recommendations with spellings reconciled to the catalog, so that marks and case hide no champion.
+
+    Both the dump and the histories are respelled, and spellings merge before the meta's threshold applies.
+    """
     data = Datasets(spark, data_dir)
     champions = data.read("champions")
 
@@ -59,13 +72,19 @@ def recommend_normalized_names(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def recommend_by_coplay(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Unplayed champions that players with the same champions play; needs no catalog features."""
+    """Unplayed champions that players with the same champions play; needs no catalog features.
+
+    Each played champion votes for its ten neighbors with its similarity to them. Roles play no part.
+    """
     pools = materialize(Datasets(spark, data_dir).pools(), "pools")
     return coplay.recommend_by_coplay(pools, materialize(coplay.champion_neighbors(pools), "neighbors"))
 
 
 def recommend_with_fallback(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Three different champions for every account, with the tier list filling any open slots."""
+    """Three different champions for every account, with the tier list filling any open slots.
+
+    `source` is 'personal' or 'tier_list'. New players get the head of the tier list.
+    """
     data = Datasets(spark, data_dir)
     profiles, offers = data.recommender_inputs()
     personal = recommender.recommend(profiles, offers, distinct_champions=True)
@@ -73,21 +92,31 @@ def recommend_with_fallback(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def recommend_bans(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For every player, the three opponents that most surely beat the champion they play most."""
+    """For every player, the three opponents that most surely beat the champion they play most.
+
+    `threat` is a cautious estimate of how often that champion loses the duel in the player's role.
+    """
     data = Datasets(spark, data_dir)
     counters = advice.worst_opponents(teams.lane_matchups(data.picks("champion", "role", "win")))
     return advice.suggest_bans(data.history(), materialize(counters, "counters"))
 
 
 def recommendation_cards(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each recommendation ready for display, with its splash image and cleaned tags."""
+    """Each recommendation ready for display, with its splash image and cleaned tags.
+
+    A missing image or tag never costs a card.
+    """
     data = Datasets(spark, data_dir)
     best, aliases = run_together(spark, data.recommendations, data.aliases)
     return reports.recommendation_cards(reports.format_recommendations(best, data.read("champions"), aliases))
 
 
 def player_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every request answered with a JSON report, shown as one row per request and recommendation."""
+    """Every request answered with a JSON report, shown as one row per request and recommendation.
+
+    A report without recommendations gives one row of rank 0. Requests with a bad handle, an unknown account
+    or an empty history are stored as rejected instead.
+    """
     data = Datasets(spark, data_dir)
     meta_path, assets_path = data.output("meta"), data.output("assets")
     requests = Requests(data.read("lookups"), data)
@@ -102,12 +131,19 @@ def player_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def refresh_all(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The full refresh from raw inputs to published reports, with the number of records in each dataset."""
+    """The full refresh from raw inputs to published reports, with the number of records in each dataset.
+
+    Later stages read what earlier ones published, and a stopped run resumes at the first unfinished one.
+    """
     return Refresh(spark, data_dir, Datasets(spark, data_dir).output("published")).run()
 
 
 def recommendation_changes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The change feed from refreshing the recommendations as of the cutoff with everything since."""
+    """The change feed from refreshing the recommendations as of the cutoff with everything since.
+
+    A row is 'added', 'dropped' or 'moved'; a new score alone is no change. `now_played` marks advice that
+    lapsed because the player took it.
+    """
     earlier, data = Datasets(spark, data_dir, before=CUTOFF), Datasets(spark, data_dir)
     table = ServingTable(spark, data.output("serving"))
     _, (profiles, offers) = run_together(
@@ -118,13 +154,19 @@ def recommendation_changes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def weight_sensitivity(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How much each term of the score drives the recommendations, found by switching it off."""
+    """How much each term of the score drives the recommendations, found by switching it off.
+
+    One row per setting, compared with the default by first choices changed and slots kept.
+    """
     candidates = recommender.rankable_candidates(*Datasets(spark, data_dir).recommender_inputs())
     return evaluation.weight_sensitivity(candidates)
 
 
 def recommendation_exposure(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Popularity bias: each champion's share of recommendations beside its share of recent play."""
+    """Popularity bias: each champion's share of recommendations beside its share of recent play.
+
+    Every catalog champion has a row, so those that are never recommended show too.
+    """
     data = Datasets(spark, data_dir)
     profiles, offers = data.recommender_inputs("played")
     best = recommender.recommend(profiles, offers)
@@ -132,12 +174,19 @@ def recommendation_exposure(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def recommendation_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Whether players took up what was recommended at the cutoff, against a most-popular baseline."""
+    """Whether players took up what was recommended at the cutoff, against a most-popular baseline.
+
+    One row per method and list length. Only players who had a candidate and later tried something new are
+    judged.
+    """
     return evaluation.backtest(*Datasets(spark, data_dir, before=CUTOFF).recommender_inputs("adopted"))
 
 
 def recommendation_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How players fared after the cutoff on recommended champions, beside familiar and other new ones."""
+    """How players fared after the cutoff on recommended champions, beside familiar and other new ones.
+
+    Players chose for themselves what to try, so a difference is a hint and not proof of an effect.
+    """
     data = Datasets(spark, data_dir, before=CUTOFF)
     profiles, offers = data.recommender_inputs()
     later = flatten_picks(data.later_matches("player_id", "champion", "win"))
@@ -145,7 +194,10 @@ def recommendation_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def replay_lookups(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every request answered again from the history that its player had at that moment."""
+    """Every request answered again from the history that its player had at that moment.
+
+    Only matches that began before the request count. The meta is today's.
+    """
     data = Datasets(spark, data_dir)
 
     def store_timeline() -> DataFrame:

@@ -18,38 +18,59 @@ from pickwise.streaming.matches import DailyPicks, LiveProfiles, PlaySessions
 
 
 def stream_meta(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The meta, kept live while dump lines arrive."""
+    """The meta, kept live while dump lines arrive.
+
+    After the last line it equals the meta of a batch build.
+    """
     return _backfill("meta", spark, data_dir)
 
 
 def stream_dump_intake(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Arriving dump lines validated and upserted into a table with one document per match."""
+    """Arriving dump lines validated and upserted into a table with one document per match.
+
+    The copy that landed last wins, whenever it arrives. Rejected lines go to quarantine once.
+    """
     documents = _backfill("dump-intake", spark, data_dir)
     return documents.select("match_id", "line_id", "match_ts", "picks", "copies", "first_landed")
 
 
 def stream_daily_picks(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Picks and wins per champion and day, from match documents that arrive late and more than once."""
+    """Picks and wins per champion and day, from match documents that arrive late and more than once.
+
+    A match counts once, in the day it was played. Undated matches are left out.
+    """
     return _backfill("daily-picks", spark, data_dir)
 
 
 def stream_player_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each player's profile over their newest matches, kept current as match documents arrive."""
+    """Each player's profile over their newest matches, kept current as match documents arrive.
+
+    Newest means by time of play, so a late document may change nothing.
+    """
     return _backfill("player-profiles", spark, data_dir)
 
 
 def stream_play_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Arriving matches grouped into play sessions, the natural moments to refresh a player's report."""
+    """Arriving matches grouped into play sessions, the natural moments to refresh a player's report.
+
+    More than 90 minutes between two starts end a session. A late match can join two sessions into one.
+    """
     return _backfill("play-sessions", spark, data_dir)
 
 
 def stream_serve_lookups(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each arriving request answered exactly once from precomputed recommendations."""
+    """Each arriving request answered exactly once from precomputed recommendations.
+
+    Failures are answers too: 'bad_handle', 'unknown_account', 'no_history' or 'no_candidates'.
+    """
     return _backfill("serve-lookups", spark, data_dir)
 
 
 def stream_lookup_followups(spark: SparkSession, data_dir: str) -> DataFrame:
-    """What players picked within an hour of asking, from the request stream joined with the match stream."""
+    """What players picked within an hour of asking, from the request stream joined with the match stream.
+
+    One row per request and match, whichever of the two arrives first.
+    """
     return _backfill("lookup-followups", spark, data_dir)
 
 
