@@ -37,7 +37,7 @@ def publish_patch_meta(lines: DataFrame, path: str, patch: str | None = None) ->
     if patch is not None:
         rows = rows.where(rows["patch"] == patch)
     replaced = "static" if patch is None else "dynamic"
-    rows.write.option("partitionOverwriteMode", replaced).parquet(path, "overwrite", partitionBy="patch")
+    files.replacing(rows, path).option("partitionOverwriteMode", replaced).parquet(path, partitionBy="patch")
     # Without the declared schema, the folder name '15.10' would be read as the number 15.1.
     return lines.sparkSession.read.schema(rows.schema).parquet(path).select(*rows.columns)
 

@@ -40,7 +40,7 @@ def complete_drafts(picks: DataFrame) -> DataFrame:
 
 
 def train(drafts: DataFrame, path: str, prior_precision: float = PRIOR_PRECISION) -> PipelineModel:
-    """Fit and store a logistic model; it has no stages unless the drafts hold both outcomes.
+    """Fit a logistic model and store it at a new `path`; it has no stages unless the drafts hold both outcomes.
 
     Every match is shown from both teams' point of view, so a champion helps one side exactly as much as it
     hurts the other. `drafts` is read several times, so pass a stored table.
@@ -54,7 +54,7 @@ def train(drafts: DataFrame, path: str, prior_precision: float = PRIOR_PRECISION
         )
         pipeline = Pipeline(stages=[CountVectorizer(inputCol="view", outputCol="features"), learner])
         model = pipeline.fit(drafts.selectExpr(f"stack(2, {views}) AS (view, label)"))
-    model.write().overwrite().save(path)
+    model.save(path)
     return model
 
 

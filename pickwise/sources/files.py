@@ -1,9 +1,10 @@
-"""Readers and writers for the files that jobs exchange. Every writer replaces its target."""
+"""Readers and writers for the files that jobs exchange. Every writer replaces its earlier output."""
 
+import re
 from collections.abc import Iterable, Sequence
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -16,6 +17,19 @@ _CSV_DIALECT = {"sep": ";", "header": True, "encoding": "UTF-8", "escape": '"'}
 _CSV_ROWS_PER_FILE = 1_000_000
 # With a null marker that text does not hold (a noncharacter), an empty field is null and "" stays empty.
 _UNUSED_NULL_MARKER = "\uffff"
+# Data files, partition folders and staging folders, as Spark names them.
+_WRITTEN_BY_SPARK = re.compile(r"part-.*|\w+=.*|_temporary|\.spark-staging-.*")
+
+
+def replacing(frame: DataFrame, path: str) -> DataFrameWriter:
+    """A writer that replaces `path`. It refuses unless that is new, empty or an output of Spark's.
+
+    Overwriting clears the whole folder, so a mistyped path must not get that far.
+    """
+    folder = Folder(frame.sparkSession, path)
+    if not folder.holds("_SUCCESS") and not all(map(_WRITTEN_BY_SPARK.fullmatch, folder.names())):
+        raise FileExistsError(f"{path} holds files that are not an earlier output, so it is not replaced")
+    return frame.write.mode("overwrite")
 
 
 def read_folders(spark: SparkSession, schema: str, folders: Sequence[str], **options: str) -> DataFrame:
@@ -32,7 +46,7 @@ def read_partitions(spark: SparkSession, schema: str, path: str, names: Iterable
 
 def write_parquet(frame: DataFrame, path: str, *partition_by: str) -> DataFrame:
     """Replace a Parquet table and return its stored rows."""
-    frame.write.partitionBy(*partition_by).parquet(path, mode="overwrite")
+    replacing(frame, path).partitionBy(*partition_by).parquet(path)
     return frame.sparkSession.read.schema(frame.schema).parquet(path)
 
 
@@ -82,13 +96,13 @@ def read_catalog_documents(spark: SparkSession, path: str) -> DataFrame:
 
 def write_csv(frame: DataFrame, path: str) -> None:
     """Replace a folder of semicolon CSV files. Text reads back unchanged, outer spaces included."""
-    frame.write.options(
+    replacing(frame, path).options(
         **_CSV_DIALECT,
         maxRecordsPerFile=_CSV_ROWS_PER_FILE,
         ignoreLeadingWhiteSpace=False,
         ignoreTrailingWhiteSpace=False,
         timestampNTZFormat="yyyy-MM-dd'T'HH:mm:ss.SSSSSS",
-    ).csv(path, mode="overwrite")
+    ).csv(path)
 
 
 def read_history_csv(spark: SparkSession, path: str) -> DataFrame:
@@ -117,7 +131,7 @@ def write_assets(assets: DataFrame, path: str) -> None:
     document = assets.selectExpr(f"{in_order} AS entries").select(
         F.to_json(by_id, {"pretty": "true", "ignoreNullFields": "false"})
     )
-    document.write.mode("overwrite").text(path)
+    replacing(document, path).text(path)
 
 
 def read_assets(spark: SparkSession, path: str) -> DataFrame:
@@ -131,7 +145,7 @@ def read_assets(spark: SparkSession, path: str) -> DataFrame:
 
 def write_reports(reports: DataFrame, path: str) -> None:
     """Replace the reports: one nested JSON line each, with null fields and empty lists spelled out."""
-    reports.write.json(path, mode="overwrite", ignoreNullFields=False)
+    replacing(reports, path).json(path, ignoreNullFields=False)
 
 
 def read_reports(spark: SparkSession, path: str) -> DataFrame:

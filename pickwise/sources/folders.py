@@ -17,6 +17,10 @@ class Folder:
             return []
         return sorted(status.getPath().getName() for status in self._file_system.listStatus(self._path))
 
+    def holds(self, name: str) -> bool:
+        """Whether a file or folder of this name lies directly inside."""
+        return self._file_system.exists(self._to_path(self._path, name))
+
     def mark(self, name: str) -> None:
         """Create an empty marker file. Having no content, it can never be seen half-written."""
         self._file_system.create(self._to_path(self._path, name), False).close()
@@ -27,8 +31,7 @@ class Folder:
 
     def file_count(self) -> int:
         """Number of files below, not counting the marker that Spark leaves beside a finished table."""
-        has_marker = self._file_system.exists(self._to_path(self._path, "_SUCCESS"))
-        return self._file_system.getContentSummary(self._path).getFileCount() - has_marker
+        return self._file_system.getContentSummary(self._path).getFileCount() - self.holds("_SUCCESS")
 
     def modified_at(self) -> int:
         """Time of the last change, in epoch milliseconds."""

@@ -1,6 +1,8 @@
 """The commands, chained as an operator would run them."""
 
+import re
 import shutil
+from pathlib import Path
 
 import pytest
 
@@ -57,6 +59,14 @@ def test_a_stream_picks_up_the_files_that_landed_since_its_last_run(spark, seaso
     assert ("Archer", "TOP", 1, 101) in rows(live)
 
 
+def test_the_example_in_the_readme_runs(spark, season, tmp_path, capsys, monkeypatch):
+    readme = (Path(__file__).parents[1] / "README.md").read_text(encoding="utf-8")
+    (example,) = re.findall(r"```python\n(.*?)```", readme, re.DOTALL)
+    monkeypatch.setattr("pickwise.session.build_session", lambda: spark)
+    exec(example.replace("DATA", season).replace("OUT", str(tmp_path)), {})
+    assert "only showing top 20 rows" in capsys.readouterr().out
+
+
 def test_named_queries_are_listed_and_run(spark, season, tmp_path, capsys):
     main(["list"])
     assert "tier_list" in capsys.readouterr().out

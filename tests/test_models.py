@@ -180,8 +180,9 @@ def test_a_stored_draft_model_is_undecided_until_it_has_seen_both_outcomes(spark
     drafts = frame(spark, DRAFTS, [(["a"], ["b"], True), (["b"], ["a"], False)] * 50)
     unseen = frame(spark, DRAFTS, [(["a"], ["new"], True)])
     for seen, lowest, highest in [(drafts.where("won"), 0.5, 0.5), (drafts, 0.55, 0.99)]:
-        draft.train(seen, f"{tmp_path}/model")
-        ((chance,),) = rows(draft.predict(PipelineModel.load(f"{tmp_path}/model"), unseen), "probability")
+        path = f"{tmp_path}/up-to-{highest}"
+        draft.train(seen, path)
+        ((chance,),) = rows(draft.predict(PipelineModel.load(path), unseen), "probability")
         assert lowest <= chance <= highest
 
 

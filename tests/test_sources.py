@@ -33,6 +33,14 @@ def test_a_hand_edited_catalog_with_windows_line_ends_is_read(spark, tmp_path):
     assert rows(found) == [("Witch", None, "Caster,Scout", 8, 2, None, 10)]
 
 
+@pytest.mark.parametrize("target", ["", "notes.txt"])
+def test_a_writer_refuses_to_replace_what_spark_did_not_write(spark, tmp_path, target):
+    (tmp_path / "notes.txt").write_text("keep me")
+    with pytest.raises(FileExistsError):
+        files.write_parquet(spark.range(1), str(tmp_path / target))
+    assert (tmp_path / "notes.txt").read_text() == "keep me"
+
+
 def test_the_schema_check_names_every_difference(spark, tmp_path):
     index = frame(spark, "player_id int, match_id string", [(1, "m")])
     index.write.parquet(f"{tmp_path}/match_index.parquet")
