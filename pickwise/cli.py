@@ -49,8 +49,7 @@ def triage(spark: SparkSession, dump: str, output: str) -> None:
 
 def history(spark: SparkSession, data: str, output: str) -> None:
     """Write every listed player's history as CSV, and the matches that had to be skipped."""
-    tables = Datasets(spark, data)
-    builds.publish_history(tables.slots(), tables.matches(), f"{output}/history", f"{output}/skipped_matches")
+    builds.publish_history(Datasets(spark, data).slots(), f"{output}/history", f"{output}/skipped_matches")
 
 
 def catalog(spark: SparkSession, data: str, output: str, *, documents: str = "") -> None:

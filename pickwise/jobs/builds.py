@@ -60,14 +60,14 @@ def triage_dump(lines: DataFrame, folder: str) -> DataFrame:
     return files.write_parquet(judged, folder, "verdict").where("verdict = 'quarantined'").drop("verdict")
 
 
-def publish_history(slots: DataFrame, matches: DataFrame, history_path: str, skipped_path: str) -> DataFrame:
+def publish_history(slots: DataFrame, history_path: str, skipped_path: str) -> DataFrame:
     """Write the usable ones of players' recent slots as history CSV, and the others as Parquet."""
     spark = slots.sparkSession
     slots = materialize(slots, "slots")
     run_together(
         spark,
         lambda: files.write_csv(history.to_history(slots), history_path),
-        lambda: files.write_parquet(history.skipped_matches(slots, matches), skipped_path),
+        lambda: files.write_parquet(history.skipped_matches(slots), skipped_path),
     )
     return files.read_history_csv(spark, history_path)
 
@@ -97,7 +97,7 @@ def recommend_from_files(
     `options` are those of `recommender.recommend`.
     """
     champions = files.read_catalog_csv(spark, catalog_path)
-    profiles = build_profiles(files.read_history_csv(spark, history_path), champions)
+    profiles = build_profiles(history.by_player(files.read_history_csv(spark, history_path)), champions)
     offers = recommender.build_offers(files.read_meta(spark, meta_path), champions)
     return recommender.recommend(profiles, offers, **options)
 

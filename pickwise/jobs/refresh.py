@@ -55,9 +55,8 @@ class Refresh:
             case "meta":
                 builds.publish_meta(self._spark, tables.path("match_lines"), path)
             case "history":
-                matches = tables.matches(*history.SOURCE_COLUMNS)
-                slots = history.recent_slots(tables.read("match_index"), matches)
-                builds.publish_history(slots, matches, path, self.path("skipped_matches"))
+                slots = history.recent_slots(tables.read("match_index"), tables.matches(*history.SOURCE_COLUMNS))
+                builds.publish_history(slots, path, self.path("skipped_matches"))
             case "recommendations":
                 offers = recommender.build_offers(self.read("meta"), tables.read("champions"))
                 files.write_parquet(recommender.recommend(self._profiles(), offers), path)
@@ -90,7 +89,8 @@ class Refresh:
         return self.read(dataset).selectExpr(f"'{dataset}' AS dataset", "count(*) AS records")
 
     def _store_profiles(self) -> DataFrame:
-        return materialize(build_profiles(self.read("history"), self._tables.read("champions")), "profiles")
+        published = history.by_player(self.read("history"))
+        return materialize(build_profiles(published, self._tables.read("champions")), "profiles")
 
     def _store_requests(self) -> DataFrame:
         resolved = accounts.resolve_handles(self._tables.read("lookups"), self._tables.read("accounts"))

@@ -18,8 +18,6 @@ class Requests:
         self._tables = tables
         self._resolved = materialize(accounts.resolve_handles(lookups, tables.read("accounts")), "requests")
         self._players = accounts.requested_players(self._resolved)
-        self._matches = tables.matches(*history.SOURCE_COLUMNS)
-        self._slots = history.recent_slots(tables.read("match_index"), self._matches, players=self._players)
 
     def publish_history(self, folder: str) -> DataFrame:
         """Write `history`, `skipped_matches` and `rejected_requests`.
@@ -27,18 +25,17 @@ class Requests:
         Returns the history with each player's number of `requests`.
         """
         unresolved = self._resolved.where("status <> 'ok'")
-        skipped_path = f"{folder}/skipped_matches"
         stored, _ = run_together(
             self._tables.spark,
-            lambda: publish_history(self._slots, self._matches, f"{folder}/history", skipped_path),
+            lambda: publish_history(self._slots(), f"{folder}/history", f"{folder}/skipped_matches"),
             lambda: files.write_parquet(unresolved, f"{folder}/rejected_requests"),
         )
         return stored.join(self._players, "player_id")
 
     def profiles(self) -> DataFrame:
         """The stored profiles of the requested players."""
-        profiles = build_profiles(history.to_history(self._slots), self._tables.read("champions"))
-        return materialize(profiles, "profiles")
+        recent = history.by_player(history.to_history(self._slots()))
+        return materialize(build_profiles(recent, self._tables.read("champions")), "profiles")
 
     def publish_reports(
         self, profiles: DataFrame, meta_path: str, assets_path: str, folder: str
@@ -56,3 +53,7 @@ class Requests:
             return files.write_parquet(unserved, f"{folder}/rejected_requests")
 
         return run_together(spark, serve, reject)[0]
+
+    def _slots(self) -> DataFrame:
+        matches = self._tables.matches(*history.SOURCE_COLUMNS)
+        return history.recent_slots(self._tables.read("match_index"), matches, players=self._players)

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from pickwise.functions.times import clock_time
 from pickwise.operators import accounts, dump, history, meta
+from pickwise.operators.joins import prefilter
 from pickwise.operators.picks import PICK_COUNT, WINNER_COUNT, distinct_matches
 from pickwise.rules import HISTORY_LENGTH, MIN_GAMES
 from pickwise.sources import files, schemas
@@ -119,7 +120,7 @@ class HistoryStore:
     """Each player's newest slots. Skipped matches are stored too, because they take up a place."""
 
     _SCHEMA = (
-        "player_id string, match_id string, match_ts timestamp_ntz, seat int, null_field string, "
+        "player_id string, match_id string, match_ts timestamp_ntz, seat int, skip_reason string, "
         "player_name string, champion string, role string, win boolean, kills int, deaths int, assists int, "
         "damage_dealt int, damage_taken int, gold int, vision int"
     )
@@ -131,7 +132,7 @@ class HistoryStore:
     def update(self, batch: str, index: DataFrame, matches: DataFrame) -> DataFrame:
         """Take in newly listed matches; return the history rows whose `change` is 'added' or 'evicted'."""
         if self._slots.batches():
-            listed = matches.join(index.select("match_id").distinct(), "match_id", "left_semi")
+            listed = prefilter(matches, index, "match_id")
             changes = self._changes(history.recent_slots(index, listed, self._length), index)
         else:
             changes = history.recent_slots(index, matches, self._length).drop("recency")
@@ -144,8 +145,7 @@ class HistoryStore:
 
     def _changes(self, arrived: DataFrame, index: DataFrame) -> DataFrame:
         """The slots that enter, and as `deleted` those that leave. Only listed players are ranked again."""
-        players = index.select("player_id").distinct()
-        stored = self._slots.read(keep=lambda slots: slots.join(players, "player_id", "left_semi"))
+        stored = self._slots.read(keep=lambda slots: prefilter(slots, index, "player_id"))
         arrived = arrived.selectExpr(*stored.columns, "false AS is_stored")
         slots = stored.selectExpr("*", "true AS is_stored").union(arrived)
         in_order = Window.partitionBy("player_id").orderBy(*history.newest_first())

@@ -6,8 +6,8 @@ from pyspark.ml.feature import CountVectorizer
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 
-from pickwise.operators.relational import exprs
-from pickwise.rules import RANKED, TEAM_SIZE, TEAMS
+from pickwise.operators.teams import decided_matches
+from pickwise.rules import TEAM_SIZE, TEAMS
 
 # Strength of the prior that a champion makes no difference, as an inverse variance in log-odds.
 PRIOR_PRECISION = 50
@@ -15,27 +15,19 @@ PRIOR_PRECISION = 50
 _CERTAINTY_MARGIN = 1e-9
 
 
-def complete_drafts(picks: DataFrame) -> DataFrame:
-    """Dated ranked matches with two full sides and a clear result.
+def complete_drafts(matches: DataFrame) -> DataFrame:
+    """Dated ranked matches with two full sides of known champions and a clear result.
 
     `first` and `second` list the champions of the two teams, and `won` tells whether the first one won.
     """
-    first, second = TEAMS
+    first, second = (f"array_repeat({team}, {TEAM_SIZE})" for team in TEAMS)
     return (
-        picks.where(f"game_mode = '{RANKED}' AND match_ts IS NOT NULL")
-        .groupBy("match_id", "match_ts")
-        .agg(
-            *exprs(
-                "count(*) AS picks",
-                f"collect_list(if(team = {first}, champion, NULL)) AS first",
-                f"collect_list(if(team = {second}, champion, NULL)) AS second",
-                f"count_if(win = (team = {first})) AS say_won",
-                f"count_if(win = (team = {second})) AS say_lost",
-            )
-        )
-        .where(f"picks = {2 * TEAM_SIZE} AND size(first) = {TEAM_SIZE} AND size(second) = {TEAM_SIZE}")
-        .where("picks IN (say_won, say_lost)")
-        .selectExpr("match_id", "match_ts", "first", "second", "say_won = picks AS won")
+        decided_matches(matches)
+        .selectExpr("*", f"winners.teamId = {first} AS won")
+        .selectExpr("*", "if(won, winners, losers) AS first", "if(won, losers, winners) AS second")
+        .where(f"first.teamId = {first} AND second.teamId = {second}")
+        .where("forall(concat(first, second), seated -> seated.championName IS NOT NULL)")
+        .selectExpr("match_id", "match_ts", "first.championName AS first", "second.championName AS second", "won")
     )
 
 

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from pickwise.concurrency import run_together
 from pickwise.operators.ordered import in_overlapping_blocks, with_position
-from pickwise.operators.picks import PLAY_ORDER, first_seats
+from pickwise.operators.picks import PLAY_ORDER
 from pickwise.rules import BOT, FEATURE_SCALE, FEATURES
 from pickwise.sources.scratch import materialize
 
@@ -29,10 +29,13 @@ _SMOOTHING = 5
 _RIDGE = 0.05
 
 
-def context_counts(picks: DataFrame, reach: int = 5) -> DataFrame:
-    """How often a human picked `champion` within `reach` matches of picking a different one, `context`."""
-    chosen = picks.where(f"player_id <> '{BOT}' AND NOT game_mode <=> '{_RANDOM_MODE}'")
-    sequence = first_seats(chosen.dropna(subset=["champion", "match_ts"])).select(*PLAY_ORDER, "champion")
+def context_counts(careers: DataFrame, reach: int = 5) -> DataFrame:
+    """How often a human picked `champion` within `reach` matches of picking a different one, `context`.
+
+    `careers` holds one dated pick with a champion per player and match.
+    """
+    chosen = careers.where(f"player_id <> '{BOT}' AND NOT game_mode <=> '{_RANDOM_MODE}'")
+    sequence = chosen.select(*PLAY_ORDER, "champion")
     earlier = ", ".join(
         f"lag(champion, {step}) OVER (PARTITION BY player_id, block ORDER BY position)"
         for step in range(1, reach + 1)
@@ -51,9 +54,9 @@ def context_counts(picks: DataFrame, reach: int = 5) -> DataFrame:
     )
 
 
-def champion_vectors(picks: DataFrame, dimensions: int = DIMENSIONS) -> DataFrame:
+def champion_vectors(careers: DataFrame, dimensions: int = DIMENSIONS) -> DataFrame:
     """A `vector` for each champion with any context, and the number of `contexts` that it rests on."""
-    counts = materialize(context_counts(picks), "contexts")
+    counts = materialize(context_counts(careers), "contexts")
     described = materialize(_mutual_information(counts), "information")
     if (example := described.first()) is None:
         return described.withColumnRenamed("information", "vector")

@@ -5,7 +5,8 @@ from pyspark.sql import DataFrame
 from pickwise.functions.times import week_number
 from pickwise.operators.joins import HotKeys
 from pickwise.operators.relational import exprs
-from pickwise.rules import RANKED, TEAM_SIZE
+from pickwise.operators.teams import decided_matches
+from pickwise.rules import TEAM_SIZE
 from pickwise.sources.scratch import materialize
 
 START_RATING = 1500
@@ -15,31 +16,23 @@ RATING_SCALE = 400
 DAMPING_GAMES = 20
 
 
-def rated_matches(picks: DataFrame) -> DataFrame:
+def rated_matches(matches: DataFrame) -> DataFrame:
     """`week`, `winners` and `losers` of each dated ranked match between ten different players."""
     return (
-        picks.where(f"game_mode = '{RANKED}' AND match_ts IS NOT NULL")
-        .groupBy("match_id", "match_ts")
-        .agg(
-            *exprs(
-                "count(*) AS picks",
-                "collect_set(if(win, player_id, NULL)) AS winners",
-                "collect_set(if(NOT win, player_id, NULL)) AS losers",
-            )
-        )
-        .where(f"picks = {2 * TEAM_SIZE} AND size(winners) = {TEAM_SIZE} AND size(losers) = {TEAM_SIZE}")
-        .where("NOT arrays_overlap(winners, losers)")
-        .select(week_number("match_ts").alias("week"), "match_id", "winners", "losers")
+        decided_matches(matches)
+        .withColumn("week", week_number("match_ts"))
+        .selectExpr("week", "match_id", "winners.puuid AS winners", "losers.puuid AS losers")
+        .where(f"size(array_compact(array_union(winners, losers))) = {2 * TEAM_SIZE}")
     )
 
 
-def player_ratings(picks: DataFrame) -> DataFrame:
+def player_ratings(documents: DataFrame) -> DataFrame:
     """`games`, `wins` and final `rating` of everyone with a rated match.
 
     Weeks depend on each other and run in order. Within a week all matches are judged by the ratings it
     began with, so they run in parallel, and each pass reads only its own week.
     """
-    matches = materialize(rated_matches(picks).hint("rebalance", "week"), "rated-matches", "week")
+    matches = materialize(rated_matches(documents).hint("rebalance", "week"), "rated-matches", "week")
     seats = matches.selectExpr("*", "posexplode(concat(winners, losers)) AS (place, player_id)").selectExpr(
         "week", "match_id", "player_id", f"if(place < {TEAM_SIZE}, 1, -1) AS sign"
     )

@@ -4,10 +4,14 @@ The model is a table of counts and sums per champion and role, so training is a
 counter that is missing simply gives no evidence.
 """
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from pickwise.functions.times import clock_time
 from pickwise.operators.joins import join_lookup
+from pickwise.operators.picks import flatten_picks
 from pickwise.operators.relational import exprs, share_of_total
 from pickwise.rules import COUNTERS
 
@@ -17,6 +21,16 @@ _STANDARD_DURATION = 1_800
 _PRIOR_PICKS = 2.5
 
 
+def split_picks(matches: DataFrame, cutoff: datetime) -> tuple[DataFrame, DataFrame]:
+    """The picks to learn from, which have a role and precede the cutoff, and all the others."""
+    is_early = (F.col("match_ts") < clock_time(cutoff)).eqNullSafe(True)
+    lacks_a_role = F.expr("exists(info.participants.teamPosition, role -> nullif(role, '') IS NULL)")
+    return (
+        flatten_picks(matches.where(is_early)).where("role IS NOT NULL"),
+        flatten_picks(matches.where(~is_early | lacks_a_role)).where(~is_early | F.isnull("role")),
+    )
+
+
 def train(picks: DataFrame) -> DataFrame:
     """The model of the picks that have a role: per champion and role, `picks` and moments of each counter."""
     moments = [

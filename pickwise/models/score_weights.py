@@ -1,9 +1,14 @@
-"""Score weights learned from which candidates players went on to pick."""
+"""Score weights learned from which candidates players went on to pick.
 
-from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.functions import array_to_vector
+There are hundreds of examples per player but only five coefficients, so the fit uses Newton's method: each
+pass is one aggregation over the stored examples, and a handful of passes is enough. MLlib's solver would
+cache all examples and go over them dozens of times.
+"""
+
+from itertools import combinations_with_replacement
+
+import numpy as np
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from pickwise.rules import SCORE_TERMS, Weights
 from pickwise.sources import files
@@ -11,6 +16,9 @@ from pickwise.sources.scratch import materialize
 
 PENALTY = 1e-5
 
+# The fit ends once another pass promises to lower the loss by less than this share.
+_TOLERANCE = 1e-6
+_MAX_PASSES = 100
 _SCHEMA = "term string, weight double, examples bigint, positives bigint"
 
 
@@ -25,10 +33,7 @@ def learn_weights(candidates: DataFrame, path: str, penalty: float = PENALTY) ->
     total, positives = examples.selectExpr("count(*)", "count_if(label = 1)").first()
     weights = [None] * (1 + len(SCORE_TERMS))
     if 0 < positives < total:
-        # MLlib halves the squared norm in its penalty.
-        learner = LogisticRegression(regParam=2 * penalty, standardization=False, tol=1e-7, maxIter=200)
-        model = learner.fit(examples.withColumn("features", array_to_vector(F.array(*SCORE_TERMS))))
-        weights = [model.intercept, *model.coefficients.toArray().tolist()]
+        weights = _fit(examples, positives / total, penalty).tolist()
     rows = [(term, weight, total, positives) for term, weight in zip(("intercept", *SCORE_TERMS), weights)]
     return files.write_rows(candidates.sparkSession, rows, _SCHEMA, path)
 
@@ -39,3 +44,43 @@ def load_weights(spark: SparkSession, path: str) -> Weights:
     if None in stored.values():
         raise ValueError("These weights were stored without enough examples to learn from")
     return Weights(*[stored[term] for term in SCORE_TERMS])
+
+
+def _fit(examples: DataFrame, base_rate: float, penalty: float) -> np.ndarray:
+    """The intercept and weights of the lowest loss. A step that overshoots is halved."""
+    ridge = np.diag([0] + [2 * penalty] * len(SCORE_TERMS))
+    best = np.array([np.log(base_rate / (1 - base_rate))] + [0] * len(SCORE_TERMS))
+    lowest, step = np.inf, np.zeros_like(best)
+    for _ in range(_MAX_PASSES):
+        trial = best + step
+        loss, slope, curvature = _log_loss(examples, trial)
+        loss += trial @ ridge @ trial / 2
+        if loss > lowest:
+            step /= 2
+            continue
+        slope += ridge @ trial
+        best, lowest, step = trial, loss, -np.linalg.lstsq(curvature + ridge, slope)[0]
+        if -slope @ step / 2 < _TOLERANCE * loss:
+            return best + step
+    raise ArithmeticError("Score weights did not converge")
+
+
+def _log_loss(examples: DataFrame, coefficients: np.ndarray) -> tuple[float, np.ndarray, np.ndarray]:
+    """The mean log loss at the given coefficients, with its gradient and its Hessian."""
+    inputs = ("1", *SCORE_TERMS)
+    odds = " + ".join(f"{weight!r}D * {name}" for weight, name in zip(coefficients.tolist(), inputs))
+    loss, *means = (
+        examples.selectExpr("*", f"{odds} AS odds")
+        .selectExpr("*", "exp(-abs(odds)) AS tail")
+        .selectExpr("*", "if(odds > 0, 1, tail) / (1 + tail) AS chance")
+        .selectExpr(
+            "avg(greatest(odds, 0) + log1p(tail) - label * odds)",
+            *[f"avg((chance - label) * {name})" for name in inputs],
+            *[f"avg(chance * (1 - chance) * {a} * {b})" for a, b in combinations_with_replacement(inputs, 2)],
+        )
+        .first()
+    )
+    hessian = np.empty((len(inputs), len(inputs)))
+    upper = np.triu_indices(len(inputs))
+    hessian[upper] = hessian.T[upper] = means[len(inputs) :]
+    return loss, np.array(means[: len(inputs)]), hessian

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from pickwise.functions.numbers import unit_hash
 from pickwise.functions.scoring import weighted_sum
 from pickwise.operators.evaluation import with_adoptions
-from pickwise.operators.history import recent_slots, to_history
+from pickwise.operators.history import build_history
 from pickwise.operators.meta import to_meta
 from pickwise.operators.profiles import build_profiles
 from pickwise.operators.recommender import PROFILE_COLUMNS, build_offers, rankable_candidates, rescore
@@ -52,7 +52,7 @@ class GridSearch:
         self, index: DataFrame, matches: DataFrame, champions: DataFrame, later_picks: DataFrame
     ) -> DataFrame:
         """The stored profiles of the evaluated players, one per history length."""
-        longest = to_history(recent_slots(index, matches, max(self.history_lengths)), "recency")
+        longest = build_history(index, matches, max(self.history_lengths), ["recency"])
         histories = longest.withColumn("history_length", F.explode(F.lit(list(self.history_lengths))))
         histories = histories.where("recency <= history_length")
         profiles = build_profiles(histories, champions, _PROFILE, max(self.role_counts))

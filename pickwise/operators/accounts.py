@@ -7,7 +7,7 @@ from pickwise.functions.text import parse_handle
 from pickwise.functions.times import epoch_micros
 from pickwise.operators.joins import HotKeys
 from pickwise.operators.ordered import split_into_ranges
-from pickwise.operators.picks import PLAY_ORDER, first_seats
+from pickwise.operators.picks import PLAY_ORDER
 from pickwise.operators.relational import exprs, first_per
 from pickwise.sources.scratch import materialize
 
@@ -65,13 +65,13 @@ def latest_answers(answers: DataFrame) -> DataFrame:
     )
 
 
-def name_periods(picks: DataFrame) -> DataFrame:
+def name_periods(careers: DataFrame) -> DataFrame:
     """One row per unbroken run of matches that a player played under the same name.
 
-    Runs are found within each range of the ordered picks and then joined up across the cuts.
+    `careers` holds one named, dated pick per player and match. Runs are found within each range of the ordered
+    picks and then joined up across the cuts.
     """
-    named = first_seats(picks.where("player_name IS NOT NULL AND match_ts IS NOT NULL"))
-    ranged = split_into_ranges(named.select(*PLAY_ORDER, "player_name"), PLAY_ORDER)
+    ranged = split_into_ranges(careers.select(*PLAY_ORDER, "player_name"), PLAY_ORDER)
     in_range = Window.partitionBy("player_id", "range_id").orderBy("range_row")
     runs = (
         ranged.withColumn("name_before", F.lag("player_name").over(in_range))

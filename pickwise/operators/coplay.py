@@ -79,7 +79,7 @@ def pool_rules(pools: DataFrame, min_players: int = 5, min_percent: int = 1) ->
 
 def _distinct_pools(pools: DataFrame) -> DataFrame:
     """Each pool with its number of `players`, so that a common pool is expanded only once."""
-    return pools.groupBy("pool").agg(F.count("*").alias("players"))
+    return spread(pools.groupBy("pool").agg(F.count("*").alias("players")), ["pool"])
 
 
 def _audience_overlaps(pools: DataFrame) -> DataFrame:

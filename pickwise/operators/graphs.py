@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pickwise.operators.joins import is_small, join_lookup
-from pickwise.operators.relational import exprs, member_pairs
-from pickwise.operators.teams import sides
+from pickwise.operators.picks import KNOWN_TEAMS, distinct_matches
+from pickwise.operators.relational import exprs
 from pickwise.rules import BOT
 from pickwise.sources.scratch import materialize
 
@@ -42,13 +42,20 @@ def _follow_merges(later: DataFrame, earlier: DataFrame) -> DataFrame:
     )
 
 
-def teammate_links(picks: DataFrame, min_shared: int = 5, one_in: int = 5) -> DataFrame:
+def teammate_links(matches: DataFrame, min_shared: int = 5, one_in: int = 5) -> DataFrame:
     """Humans `a < b` who were teammates in `min_shared` matches, and in one in `one_in` of each one's own.
 
     Teammates are paired inside one match document, so a busy player adds rows but never a larger group.
     """
-    lineups = sides(picks.where(f"player_id <> '{BOT}'"), "sort_array(collect_set(player_id)) AS lineup")
-    pairs = member_pairs(lineups, "lineup").selectExpr("match_id", "first AS a", "second AS b").distinct()
+    humans = f"filter(info.participants, seated -> seated.teamId = team AND seated.puuid <> '{BOT}').puuid"
+    pairs = (
+        distinct_matches(matches)
+        .selectExpr(f"transform({KNOWN_TEAMS}, team -> array_distinct({humans})) AS lineups")
+        .selectExpr("lineups", "explode_outer(array_distinct(flatten(lineups))) AS a")
+        .selectExpr("a", "filter(lineups, lineup -> array_contains(lineup, a)) AS own")
+        .selectExpr("a", "explode_outer(if(size(own) = 1, own[0], array_distinct(flatten(own)))) AS b")
+        .where("a <= b")
+    )
     shared = materialize(pairs.groupBy("a", "b").count().where(f"count >= {min_shared}"), "teammates")
     # A player's pair with themself counts all their matches.
     totals, links = shared.where("a = b").select("a", "count"), shared.where("a < b")

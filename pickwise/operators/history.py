@@ -4,31 +4,42 @@ A *slot* is a match that a player's list names, with the player's pick in it if
 slots are chosen first and checked afterwards, so a match that cannot be used leaves a gap instead of
 letting an older one in.
 
-The match list and the picks meet on (player, match), where no key is hot. Only then are rows grouped by
-player, under a limit that also applies before the shuffle. The result stays partitioned by player, so
-profiles need no further shuffle.
+The narrow match list is cut to each player's newest matches before any document is read, under a limit that
+also applies ahead of the shuffle. What is left meets the documents, which travel as one row per match and
+are never exploded: a slot finds its pick by position.
 """
 
-from pyspark.sql import Column, DataFrame
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pickwise.functions.numbers import kda, round_exact
-from pickwise.operators.joins import HotKeys, is_small
-from pickwise.operators.picks import explode_participants, first_seats, unpack_participants
-from pickwise.operators.relational import top_per
+from pickwise.operators import picks
+from pickwise.operators.joins import HotKeys, prefilter
 from pickwise.rules import COUNTERS, HISTORY_LENGTH
 from pickwise.sources.schemas import PARTICIPANT_FIELDS
+from pickwise.sources.scratch import materialize
 
 # A pick enters a history only if the document fields behind all of these columns are filled.
 REQUIRED_COLUMNS = ("player_name", "champion", "role", "win", *COUNTERS)
 # The pick columns to read from match documents.
 SOURCE_COLUMNS = ("player_id", *REQUIRED_COLUMNS)
 # SQL that is true for the slots that become history rows.
-IS_USABLE = "seat IS NOT NULL AND null_field IS NULL"
+IS_USABLE = "skip_reason IS NULL"
+
+_SKIP_REASON = """
+    CASE
+        WHEN seats IS NULL THEN 'no_document'
+        WHEN seats = 0 THEN 'no_participants'
+        WHEN seat IS NULL THEN 'player_absent'
+        WHEN null_field IS NOT NULL THEN 'null_field'
+    END
+"""
 
 
 def listed_matches(index: DataFrame) -> DataFrame:
-    """The match list with each player and match once."""
+    """The match list with each player and match once. Copies collapse before the shuffle."""
     return index.groupBy("player_id", "match_id").agg(F.max("match_ts").alias("match_ts"))
 
 
@@ -38,38 +49,48 @@ def newest_first() -> list[Column]:
 
 
 def newest(rows: DataFrame, length: int = HISTORY_LENGTH) -> DataFrame:
-    """Each player's `length` newest rows, with their `recency` from 1."""
-    return top_per(rows, ["player_id"], newest_first(), length, "recency")
+    """One row for each of a player's `length` newest matches, with its `recency` from 1.
 
+    Copies of a row are dropped only after the shuffle, so collapse them first where there can be very many.
+    """
+    in_order = Window.partitionBy("player_id").orderBy(*newest_first())
+    is_first_copy = F.rank().over(in_order) == F.row_number().over(in_order)
+    return (
+        rows.withColumns({"recency": F.dense_rank().over(in_order), "is_first_copy": is_first_copy})
+        .where(f"recency <= {length} AND is_first_copy")
+        .drop("is_first_copy")
+    )
 
-def checked_picks(matches: DataFrame) -> DataFrame:
-    """Each player's first pick of each match; `null_field` names its first required field that is null."""
-    fields = [PARTICIPANT_FIELDS[column].name for column in REQUIRED_COLUMNS]
-    cases = " ".join(f"WHEN participant.{field} IS NULL THEN '{field}'" for field in fields)
-    participants = explode_participants(matches).selectExpr("*", f"CASE {cases} END AS null_field")
-    return first_seats(unpack_participants(participants))
 
+def checked_picks(matches: DataFrame) -> DataFrame:
+    """A slot for each player and match that the documents hold, dated by the documents themselves."""
+    checked = picks.first_participants(matches).selectExpr("*", f"{_null_field('participant')} AS null_field")
+    reason = "if(null_field IS NULL, NULL, 'null_field') AS skip_reason"
+    return picks.unpack_participants(checked).selectExpr("*", reason)
 
-def all_slots(index: DataFrame, matches: DataFrame, wanted: DataFrame | None = None) -> DataFrame:
-    """Every listed match with the player's checked pick; `seat` is null if there is none.
 
-    If `wanted` names few enough players to broadcast, everyone else is left out before the shuffle.
-    """
-    picks = checked_picks(matches.drop("match_ts"))
-    if wanted is not None and is_small(wanted):
-        players = F.broadcast(wanted.select("player_id"))
-        index, picks = (rows.join(players, "player_id", "left_semi") for rows in (index, picks))
-    # Size estimates ignore that a document explodes into many picks, and could choose a broadcast.
-    return listed_matches(index).join(picks.hint("merge"), ["player_id", "match_id"], "left")
+def all_slots(index: DataFrame, matches: DataFrame, players: DataFrame) -> DataFrame:
+    """A slot for every listed match, however old, of the given `players` and possibly of a few others."""
+    listings = listed_matches(prefilter(index, players, "player_id"))
+    return _fill_slots(listings, matches, HotKeys(index, ["match_id"]))
 
 
 def recent_slots(
     index: DataFrame, matches: DataFrame, length: int = HISTORY_LENGTH, players: DataFrame | None = None
 ) -> DataFrame:
-    """The `length` newest slots of everyone, or of the given distinct `players`."""
-    slots = newest(all_slots(index, matches, players), length)
-    # After the limit no player is hot, so this join is safe however many players there are.
-    return slots if players is None else slots.join(players.select("player_id"), "player_id")
+    """The `length` newest slots of everyone, or of the given `players`.
+
+    The listings and documents of other players are then dropped as they are read.
+    """
+    hot_matches = HotKeys(index, ["match_id"])
+    if players is not None:
+        index = prefilter(index, players, "player_id")
+    # Copies share their match, so without a hot match no row has enough of them to need a shuffle of its own.
+    recent = newest(listed_matches(index) if hot_matches.found else index, length)
+    if players is not None:
+        recent = materialize(recent.join(players, "player_id", "left_semi"), "recent-matches")
+        matches = prefilter(matches, recent, "match_id")
+    return _fill_slots(recent, matches, hot_matches)
 
 
 def to_history(slots: DataFrame, *extra_columns: str) -> DataFrame:
@@ -100,9 +121,16 @@ def to_history(slots: DataFrame, *extra_columns: str) -> DataFrame:
     )
 
 
-def build_history(index: DataFrame, matches: DataFrame, length: int = HISTORY_LENGTH) -> DataFrame:
-    """The history of every player in the match list."""
-    return to_history(recent_slots(index, matches, length))
+def by_player(history: DataFrame) -> DataFrame:
+    """Bring each history together, so that whatever is then computed per player needs no further shuffle."""
+    return history.repartition("player_id")
+
+
+def build_history(
+    index: DataFrame, matches: DataFrame, length: int = HISTORY_LENGTH, extra_columns: Sequence[str] = ()
+) -> DataFrame:
+    """The history of every player in the match list, partitioned by player."""
+    return by_player(to_history(recent_slots(index, matches, length), *extra_columns))
 
 
 def history_from_matches(matches: DataFrame, length: int = HISTORY_LENGTH) -> DataFrame:
@@ -110,22 +138,40 @@ def history_from_matches(matches: DataFrame, length: int = HISTORY_LENGTH) -> Da
     return to_history(newest(checked_picks(matches), length))
 
 
-def skipped_matches(slots: DataFrame, matches: DataFrame) -> DataFrame:
-    """The slots that give no history row, each with the first reason that applies. Pass stored slots."""
-    skipped = slots.where(f"NOT ({IS_USABLE})").select("player_id", "match_id", "recency", "null_field")
-    documents = matches.groupBy("match_id").agg(
-        F.expr("bool_or((size(info.participants.win) > 0) IS TRUE) AS has_participants")
+def skipped_matches(slots: DataFrame) -> DataFrame:
+    """The slots that give no history row, each with the first `reason` that applies and any null `field`."""
+    return slots.where(f"NOT ({IS_USABLE})").selectExpr(
+        "player_id", "match_id", "recency", "skip_reason AS reason", "null_field AS field"
     )
-    reason = """
-        CASE
-            WHEN has_participants IS NULL THEN 'no_document'
-            WHEN NOT has_participants THEN 'no_participants'
-            WHEN null_field IS NULL THEN 'player_absent'
-            ELSE 'null_field'
-        END
+
+
+def _fill_slots(listings: DataFrame, matches: DataFrame, hot_matches: HotKeys) -> DataFrame:
+    """Add to each distinct listing the `seat` and columns of its player's first pick, and any `skip_reason`.
+
+    A document is shuffled as one list per column, so Spark leaves behind the lists that no caller uses.
     """
+    by_seat = {name: f"info.participants.{field}" for name, field in picks.participant_fields(matches).items()}
+    by_seat["null_field"] = f"transform(info.participants, seated -> {_null_field('seated')})"
+    documents = picks.with_game_columns(matches).selectExpr(
+        "* EXCEPT (match_ts, info)",
+        "coalesce(array_size(info.participants), 0) AS seats",
+        *[f"{values} AS {name}_by_seat" for name, values in by_seat.items()],
+    )
+    columns = picks.as_pick_columns({name: f"{name}_by_seat[seat]" for name in by_seat if name != "player_id"})
+    # Filters cannot move below a generator, so however the slots are used, each seat is searched for once.
+    seat = "explode_outer(array(nullif(int(array_position(player_id_by_seat, player_id)) - 1, -1))) AS seat"
+    # Size estimates take a list for a single value, and could choose a broadcast.
     return (
-        HotKeys(skipped, ["match_id"])
-        .join(skipped, documents, "left")
-        .selectExpr("player_id", "match_id", "recency", f"{reason} AS reason", "null_field AS field")
+        hot_matches.join(listings, picks.distinct_matches(documents).hint("merge"), "left")
+        .selectExpr("*", seat)
+        .selectExpr("*", *columns)
+        .selectExpr("*", f"{_SKIP_REASON} AS skip_reason")
+        .drop("seats", *[f"{name}_by_seat" for name in by_seat])
     )
+
+
+def _null_field(participant: str) -> str:
+    """SQL for the name of a participant's first required field that is null, if there is one."""
+    fields = [PARTICIPANT_FIELDS[column].name for column in REQUIRED_COLUMNS]
+    cases = " ".join(f"WHEN {participant}.{field} IS NULL THEN '{field}'" for field in fields)
+    return f"CASE {cases} END"

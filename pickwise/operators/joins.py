@@ -5,18 +5,26 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# The largest lookup table that is sent to every task.
+# The largest table that is sent to every task. A row counts once for every ROW_BYTES that it takes as text,
+# so the two limits together allow about 50 MB.
 BROADCAST_ROWS = 200_000
+ROW_BYTES = 256
+# The size of a prefilter, in words of 64 bits.
+FILTER_WORDS = 2**20
 # A key is cut into pieces of about this many rows, so the copies of its lookup row add a thousandth.
 PIECE_ROWS = 1_000
-# The most keys that are cut, and the most pieces per key. No piece and no uncut key then holds more than
-# one in this many rows of a large table.
+# The most keys that are cut, and the most pieces per key. No piece and no uncut key then holds much more
+# than one in this many rows of a large table.
 MAX_PIECES = 10_000
 
+# Key sizes are estimated from so many rows per piece. A key of three pieces is missed once in 10^8 times.
+_SAMPLED_PER_PIECE = 20
+
 
 def is_small(frame: DataFrame) -> bool:
     """Whether `frame` may be broadcast. This runs a job, which stops reading once the answer is known."""
-    return frame.offset(BROADCAST_ROWS).isEmpty()
+    weight = f"int(octet_length(string(struct(*))) DIV {ROW_BYTES} + 1)"
+    return frame.selectExpr(f"explode_outer(array_repeat(0, {weight}))").offset(BROADCAST_ROWS).isEmpty()
 
 
 def join_lookup(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
@@ -26,28 +34,53 @@ def join_lookup(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: st
     return HotKeys(rows, keys).join(rows, lookup, how)
 
 
+def prefilter(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
+    """Without shuffling `rows`, leave out nearly all whose `key` is not in the stored table `wanted`.
+
+    The wanted keys set two bits each in one word of a Bloom filter, so the broadcast has a fixed limit. Of the
+    other rows, about one in 500 stays for a million keys and one in 14 for ten million. This saves a later
+    join work, but cannot replace it.
+    """
+    word = F.expr(f"pmod(xxhash64({key}), {FILTER_WORDS})")
+    bits = F.expr(f"shiftleft(1L, hash({key}) & 63) | shiftleft(1L, hash({key}, 1) & 63)")
+    words = wanted.groupBy(word.alias("word")).agg(F.bit_or(bits).alias("bits"))
+    may_be_wanted = (F.col("word") == word) & (F.col("bits").bitwiseAND(bits) == bits)
+    return rows.join(F.broadcast(words), may_be_wanted, "left_semi")
+
+
 class HotKeys:
-    """The most frequent keys of a table, counted once, for salting joins of rows that are skewed like it."""
+    """The most frequent keys of a table, found once, for salting joins of rows that are skewed like it.
+
+    Sizes are estimated from a sample. They only decide which task a row goes to, never what a join returns.
+    """
 
     def __init__(self, rows: DataFrame, keys: Sequence[str]) -> None:
         self._keys = list(keys)
+        per_piece = min(_SAMPLED_PER_PIECE, PIECE_ROWS)
         hottest = (
-            rows.groupBy(F.xxhash64(*keys).alias("key_hash"))
+            rows.select(*keys)
+            .sample(per_piece / PIECE_ROWS, seed=0)
+            .groupBy(F.xxhash64(*keys).alias("key_hash"))
             .count()
-            .where(f"count > {PIECE_ROWS}")
+            .where(f"count > {per_piece}")
             .orderBy(F.desc("count"))
             .limit(MAX_PIECES)
-            .selectExpr("key_hash", f"least(ceil(count / {PIECE_ROWS}), {MAX_PIECES}) AS pieces")
+            .selectExpr("key_hash", f"least(ceil(count / {per_piece}), {MAX_PIECES}) AS pieces")
             .toArrow()
         )
         self._pieces = rows.sparkSession.createDataFrame(hottest) if hottest.num_rows else None
 
+    @property
+    def found(self) -> bool:
+        """Whether any key is hot."""
+        return self._pieces is not None
+
     def join(self, rows: DataFrame, lookup: DataFrame, how: str = "inner") -> DataFrame:
         """An inner, left, semi or anti join that spreads each hot key over many tasks.
 
         A row's piece follows from its content, so a retried task sends it to the same place.
         """
-        if self._pieces is None:
+        if not self.found:
             return rows.join(lookup, self._keys, how)
         salted = self._with_salt(rows, "pmod(xxhash64(*), coalesce(pieces, 1))")
         copies = self._with_salt(lookup, "explode(sequence(0L, coalesce(pieces, 1) - 1))")

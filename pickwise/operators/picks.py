@@ -1,7 +1,14 @@
-"""From nested match documents to flat picks: one row per participant of a match."""
+"""From nested match documents to flat picks: one row per participant of a match.
+
+Whatever concerns a single match, such as a player's first seat or a team's line-up, is worked out inside the
+document's own row. Exploding it and grouping the picks again would cost a sort of ten times as many rows.
+"""
+
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from pickwise.functions.text import patch_of
 from pickwise.operators.relational import first_per
@@ -9,39 +16,67 @@ from pickwise.sources.schemas import GAME_FIELDS, PARTICIPANT_FIELDS
 
 # Each player's picks from the first match to the last.
 PLAY_ORDER = ("player_id", "match_ts", "match_id")
-# SQL for the number of picks in a match document, and for the number of those that won.
+# SQL for the number of picks in a match document, the number of those that won, and their different teams.
 PICK_COUNT = "coalesce(array_size(array_compact(info.participants)), 0)"
 WINNER_COUNT = "coalesce(array_size(filter(info.participants.win, win -> win)), 0)"
+KNOWN_TEAMS = "array_compact(array_distinct(info.participants.teamId))"
 
 
 def distinct_matches(matches: DataFrame) -> DataFrame:
-    """One document per match. Later grouping by match reuses this shuffle."""
+    """One row per match, of documents or of what was derived from each. Later grouping reuses this shuffle."""
     return first_per(matches, ["match_id"])
 
 
-def explode_participants(matches: DataFrame) -> DataFrame:
-    """Replace `info` by its game columns and one row per non-null `participant`, with its `seat` from 0."""
+def with_game_columns(matches: DataFrame) -> DataFrame:
+    """Add `game_mode`, `patch` and `duration`, as far as their fields were read."""
     present = matches.schema["info"].dataType.names
     game = {name: F.col(f"info.{field.name}") for name, field in GAME_FIELDS.items() if field.name in present}
     if "patch" in game:
         game["patch"] = patch_of(game["patch"])
+    return matches.withColumns(game) if game else matches
+
+
+def participant_fields(matches: DataFrame) -> dict[str, str]:
+    """The participant fields that were read of these documents, by the pick column that each becomes."""
+    return _fields_of(matches.schema["info"].dataType["participants"].dataType.elementType)
+
+
+def as_pick_columns(values: Mapping[str, str]) -> list[str]:
+    """SQL for pick columns, given the SQL for each one's raw value. An empty role becomes null."""
+    return [f"nullif({sql}, '') AS role" if name == "role" else f"{sql} AS {name}" for name, sql in values.items()]
+
+
+def explode_participants(matches: DataFrame) -> DataFrame:
+    """Replace `info` by its game columns and one row per non-null `participant`, with its `seat` from 0."""
     return (
-        matches.withColumns(game)
+        with_game_columns(matches)
         .selectExpr("*", "posexplode_outer(info.participants) AS (seat, participant)")
         .where("participant IS NOT NULL")
         .drop("info")
     )
 
 
+def first_participants(matches: DataFrame, known: Sequence[str] = ()) -> DataFrame:
+    """One `participant` per match and known player, although bots and doubled lists fill several seats.
+
+    It is the player's lowest seat among those in which the pick columns `known` are not null.
+    """
+    players = "info.participants.puuid"
+    if known:
+        is_known = " AND ".join(f"seated.{PARTICIPANT_FIELDS[name].name} IS NOT NULL" for name in known)
+        players = f"transform(info.participants, seated -> if({is_known}, seated.puuid, NULL))"
+    return (
+        explode_participants(distinct_matches(matches).selectExpr("*", f"{players} AS players"))
+        .where("seat = array_position(players, participant.puuid) - 1")
+        .drop("players")
+    )
+
+
 def unpack_participants(participants: DataFrame) -> DataFrame:
-    """Replace `participant` by one column per field that was read. An empty role becomes null."""
-    present = participants.schema["participant"].dataType.names
-    fields = {name: field.name for name, field in PARTICIPANT_FIELDS.items()}
-    values = {name: f"participant.{field}" for name, field in fields.items() if field in present}
-    if "role" in values:
-        values["role"] = f"nullif({values['role']}, '')"
-    columns = [f"{value} AS {name}" for name, value in values.items()]
-    return participants.selectExpr("*", *columns).drop("participant")
+    """Replace `participant` by one column per field that was read."""
+    fields = _fields_of(participants.schema["participant"].dataType)
+    columns = as_pick_columns({name: f"participant.{field}" for name, field in fields.items()})
+    return participants.selectExpr("* EXCEPT (participant)", *columns)
 
 
 def explode_picks(matches: DataFrame) -> DataFrame:
@@ -54,6 +89,10 @@ def flatten_picks(matches: DataFrame) -> DataFrame:
     return explode_picks(distinct_matches(matches))
 
 
-def first_seats(picks: DataFrame) -> DataFrame:
-    """One pick per known player and match: the lowest seat, for bots and doubled lists."""
-    return first_per(picks.where("player_id IS NOT NULL"), ["player_id", "match_id"], ["seat"])
+def first_picks(matches: DataFrame, known: Sequence[str] = ()) -> DataFrame:
+    """The pick that stands for each player in each match, as `first_participants` chooses it."""
+    return unpack_participants(first_participants(matches, known))
+
+
+def _fields_of(participant: StructType) -> dict[str, str]:
+    return {name: field.name for name, field in PARTICIPANT_FIELDS.items() if field.name in participant.names}

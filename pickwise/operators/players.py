@@ -4,10 +4,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pickwise.functions.scoring import distance
-from pickwise.operators.history import recent_slots, to_history
+from pickwise.operators.history import build_history
 from pickwise.operators.joins import join_lookup
 from pickwise.operators.ordered import in_overlapping_blocks, running_total, with_position
-from pickwise.operators.picks import PLAY_ORDER, first_seats
+from pickwise.operators.picks import PLAY_ORDER
 from pickwise.operators.profiles import build_profiles, summarize, with_features, with_labels
 from pickwise.operators.relational import exprs, share_of_total, top_per
 from pickwise.rules import BOT, FEATURES, HISTORY_LENGTH, PERFORMANCE, STYLES
@@ -57,7 +57,7 @@ def profile_drift(
     index: DataFrame, matches: DataFrame, champions: DataFrame, length: int = HISTORY_LENGTH
 ) -> DataFrame:
     """How each player's latest `length` matches differ from the `length` before them."""
-    history = to_history(recent_slots(index, matches, 2 * length), f"recency <= {length} AS is_recent")
+    history = build_history(index, matches, 2 * length, [f"recency <= {length} AS is_recent"])
     profile = f"struct(games, roles, pool, {', '.join(FEATURES)})"
     drift = distance(*[[f"{side}.{name}" for name in FEATURES] for side in ("recent", "earlier")])
     return (
@@ -81,12 +81,13 @@ def profile_drift(
     )
 
 
-def rolling_form(picks: DataFrame, champions: DataFrame, length: int = HISTORY_LENGTH) -> DataFrame:
+def rolling_form(careers: DataFrame, champions: DataFrame, length: int = HISTORY_LENGTH) -> DataFrame:
     """Each player's form and profile going into every match, from the `length` matches before it.
 
-    A sliding frame would be summed anew for every row, so each sum is the difference of two running totals.
+    `careers` holds one dated pick per player and match. A sliding frame would be summed anew for every row,
+    so each sum is the difference of two running totals.
     """
-    played = first_seats(picks.where("match_ts IS NOT NULL")).select(*PLAY_ORDER, "champion", "win", "kills")
+    played = careers.select(*PLAY_ORDER, "champion", "win", "kills")
     blocks = in_overlapping_blocks(with_position(played, PLAY_ORDER), length)
     means = ("win_rate", "kills", *FEATURES)
     totals = {f"{name}_{total}": f"{total}({name})" for name in means for total in ("sum", "count")}
@@ -109,13 +110,14 @@ def rolling_form(picks: DataFrame, champions: DataFrame, length: int = HISTORY_L
     )
 
 
-def learning_curves(picks: DataFrame, champions: DataFrame) -> DataFrame:
+def learning_curves(careers: DataFrame, champions: DataFrame) -> DataFrame:
     """Win rate by catalog difficulty and by how often the human player had played the champion.
 
-    Only a player's first games on a champion need numbering. Every game is counted in the open band, and
-    those first games are then moved out of it into their own.
+    `careers` holds one dated pick with a champion per player and match. Only a player's first games on a
+    champion need numbering: every game is counted in the open band, and those are then moved into their own.
     """
-    played = first_seats(picks.where(f"player_id <> '{BOT}'").dropna(subset=["champion", "match_ts"]))
+    humans = careers.where(f"player_id <> '{BOT}'")
+    played = materialize(humans.select(*PLAY_ORDER, "champion", "win"), "careers")
     early = top_per(played, ["player_id", "champion"], ["match_ts", "match_id"], max(_EXPERIENCE_BANDS))
     band = " ".join(f"WHEN rank <= {last} THEN '{label}'" for last, label in _EXPERIENCE_BANDS.items())
     game = ["player_id", "champion", "win"]

@@ -3,7 +3,6 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pickwise.operators.accounts import requested_players
 from pickwise.operators.history import IS_USABLE, all_slots
 from pickwise.operators.joins import HotKeys
 from pickwise.operators.ordered import running_total
@@ -18,7 +17,7 @@ _MOMENT = ("player_id", "moment")
 def build_timeline(resolved: DataFrame, index: DataFrame, matches: DataFrame) -> DataFrame:
     """Each player's requests and listed matches, stored; `moment` counts their matches up to each row."""
     requests = resolved.where("status = 'ok'").selectExpr("player_id", "requested_at AS at", "request_id")
-    slots = all_slots(index, matches, requested_players(resolved)).selectExpr(
+    slots = all_slots(index, matches, requests).selectExpr(
         "player_id", "match_ts AS at", "match_id", "champion", "role", f"{IS_USABLE} AS is_usable"
     )
     events = slots.unionByName(requests, allowMissingColumns=True)

@@ -102,7 +102,7 @@ def member_pairs(groups: DataFrame, members: str) -> DataFrame:
     are meant to be aggregated in the same task.
     """
     return (
-        groups.selectExpr("*", f"posexplode({members}) AS (first_place, first)")
+        groups.selectExpr("*", f"posexplode_outer({members}) AS (first_place, first)")
         .selectExpr("*", f"explode(slice({members}, first_place + 1, size({members}))) AS second")
         .drop(members, "first_place")
     )

@@ -1,50 +1,65 @@
-"""Champions against and alongside each other. Every group here lies within one match document."""
+"""Champions against and alongside each other.
+
+A *side* is the picks of one match and known team. It has won if any of them says so.
+"""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pickwise.functions.labels import dominant
 from pickwise.operators.joins import join_lookup
+from pickwise.operators.picks import KNOWN_TEAMS, PICK_COUNT, distinct_matches, explode_picks
 from pickwise.operators.relational import exprs, member_pairs
-from pickwise.rules import STYLES, TEAM_SIZE
+from pickwise.rules import RANKED, STYLES, TEAM_SIZE
 from pickwise.sources.scratch import materialize
 
-# A side has won if any of its picks says so.
-_WON = "count_if(win) > 0 AS won"
-
 
-def sides(picks: DataFrame, *aggregates: str) -> DataFrame:
-    """One row per match and known team, with the given SQL aggregates."""
-    return picks.where("team IS NOT NULL").groupBy("match_id", "team").agg(*exprs(*aggregates))
+def decided_matches(matches: DataFrame) -> DataFrame:
+    """Each dated ranked match of ten picks once, as its five `winners` and five `losers` (participants)."""
+    ranked = matches.where(f"info.gameMode = '{RANKED}' AND match_ts IS NOT NULL")
+    results = ranked.where(f"{PICK_COUNT} = {2 * TEAM_SIZE}").selectExpr(
+        "match_id",
+        "match_ts",
+        "filter(info.participants, seated -> seated.win) AS winners",
+        "filter(info.participants, seated -> NOT seated.win) AS losers",
+    )
+    return distinct_matches(results).where(f"size(winners) = {TEAM_SIZE} AND size(losers) = {TEAM_SIZE}")
 
 
-def lane_matchups(picks: DataFrame) -> DataFrame:
+def lane_matchups(matches: DataFrame) -> DataFrame:
     """Head-to-head records per role, from both champions' point of view.
 
     A duel is a role held by exactly two picks of a match: one winner and one loser, on different champions.
+    Each pick is set against the first of its role, so only the second pick of a duel finds an opponent.
     """
+    lineups = distinct_matches(matches).selectExpr(
+        "info", "info.participants AS seats", "info.participants.teamPosition AS roles"
+    )
     duels = (
-        picks.where("role IS NOT NULL")
-        .groupBy("match_id", "role")
-        .agg(
-            *exprs(
-                "count(*) AS picks",
-                "max(if(win, champion, NULL)) AS winner",
-                "max(if(NOT win, champion, NULL)) AS loser",
-            )
-        )
-        .where("picks = 2 AND winner <> loser")
+        explode_picks(lineups)
+        .selectExpr("*", "get(seats, int(array_position(roles, role)) - 1) AS first")
+        .where("win <> first.win AND champion <> first.championName")
+        .where("size(roles) - size(array_remove(roles, role)) = 2")
     )
+    views = "stack(2, champion, first.championName, win, first.championName, champion, first.win)"
     return (
-        duels.selectExpr("role", "stack(2, winner, loser, 1, loser, winner, 0) AS (champion, opponent, won)")
+        duels.selectExpr("role", f"{views} AS (champion, opponent, won)")
         .groupBy("role", "champion", "opponent")
-        .agg(*exprs("count(*) AS games", "sum(won) AS wins", "sum(won) / count(*) AS win_rate"))
+        .agg(*exprs("count(*) AS games", "count_if(won) AS wins", "count_if(won) / count(*) AS win_rate"))
     )
 
 
-def duo_synergy(picks: DataFrame) -> DataFrame:
+def duo_synergy(matches: DataFrame) -> DataFrame:
     """The win rate of each two champions on one side, beside the mean of their own win rates."""
-    lineups = sides(picks, _WON, "sort_array(collect_set(champion)) AS lineup")
+    lineups = (
+        distinct_matches(matches)
+        .selectExpr("info", f"explode_outer({KNOWN_TEAMS}) AS team")
+        .selectExpr("filter(info.participants, seated -> seated.teamId = team) AS side")
+        .selectExpr(
+            "array_contains(side.win, true) IS TRUE AS won",
+            "sort_array(array_distinct(array_compact(side.championName))) AS lineup",
+        )
+    )
     rates = member_pairs(lineups, "lineup").groupBy("first", "second")
     rates = materialize(rates.agg(*exprs("count(*) AS games", "avg(int(won)) AS win_rate")), "duo-rates")
     own = rates.where("first = second").select("first", "win_rate")
@@ -68,7 +83,9 @@ def team_style_win_rates(picks: DataFrame, champions: DataFrame) -> DataFrame:
     mix = [f"{name}_picks" for name in STYLES]
     counts = [f"int(count_if(style = '{name}')) AS {name}_picks" for name in STYLES]
     return (
-        sides(join_lookup(picks, styles, ["champion"], "left"), _WON, "count(*) AS picks", *counts)
+        join_lookup(picks.where("team IS NOT NULL"), styles, ["champion"], "left")
+        .groupBy("match_id", "team")
+        .agg(*exprs("count_if(win) > 0 AS won", "count(*) AS picks", *counts))
         .where(f"picks = {TEAM_SIZE} AND {' + '.join(mix)} = {TEAM_SIZE}")
         .groupBy(*mix)
         .agg(*exprs("count(*) AS sides", "avg(int(won)) AS win_rate"))

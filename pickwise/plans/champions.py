@@ -60,7 +60,7 @@ def lane_matchups(spark: SparkSession, data_dir: str) -> DataFrame:
     Only clear duels count: two different champions alone in a role, of whom one won. Each appears from both
     sides.
     """
-    return teams.lane_matchups(Datasets(spark, data_dir).picks("champion", "role", "win"))
+    return teams.lane_matchups(Datasets(spark, data_dir).matches("champion", "role", "win"))
 
 
 def duo_synergy(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -68,7 +68,7 @@ def duo_synergy(spark: SparkSession, data_dir: str) -> DataFrame:
 
     A `win_rate` well above `expected_rate` over many games marks a pair that works.
     """
-    return teams.duo_synergy(Datasets(spark, data_dir).picks("champion", "team", "win"))
+    return teams.duo_synergy(Datasets(spark, data_dir).matches("champion", "team", "win"))
 
 
 def team_style_win_rates(spark: SparkSession, data_dir: str) -> DataFrame:

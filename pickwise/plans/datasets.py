@@ -1,6 +1,6 @@
 """The derived tables that many queries start from."""
 
-from collections.abc import Collection
+from collections.abc import Collection, Sequence
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -42,6 +42,11 @@ class Datasets(Tables):
         """The picks of each match, once, with the given pick columns or all of them."""
         return picks.flatten_picks(self.matches(*columns))
 
+    def careers(self, *columns: str, known: Sequence[str] = ()) -> DataFrame:
+        """Each player's pick in each dated match: their lowest seat in which the columns `known` are filled."""
+        dated = self.matches("player_id", *known, *columns).where("match_ts IS NOT NULL")
+        return picks.first_picks(dated, known)
+
     def later_matches(self, *columns: str) -> DataFrame:
         """The match documents from `before` on, with the fields behind the given pick columns."""
         return self.matches(*columns).where(F.col("match_ts") >= clock_time(self._before))
@@ -54,13 +59,14 @@ class Datasets(Tables):
         """Match documents with the fields that histories need, and those behind any further pick columns."""
         return self.matches(*history.SOURCE_COLUMNS, *extra_columns)
 
-    def slots(self, *extra_columns: str) -> DataFrame:
-        """Every listed player's newest matches, usable or not, with any further pick columns."""
-        return history.recent_slots(self.read("match_index"), self.history_matches(*extra_columns))
+    def slots(self) -> DataFrame:
+        """Every listed player's newest matches, usable or not."""
+        return history.recent_slots(self.read("match_index"), self.history_matches())
 
     def history(self, *extra_columns: str) -> DataFrame:
         """Every listed player's history, with any further pick columns."""
-        return history.to_history(self.slots(*extra_columns), *extra_columns)
+        matches = self.history_matches(*extra_columns)
+        return history.build_history(self.read("match_index"), matches, extra_columns=extra_columns)
 
     def pools(self) -> DataFrame:
         """Every player's pool of recently played champions."""

@@ -11,7 +11,6 @@ from pickwise.operators import accounts, history, quality
 from pickwise.plans.datasets import Datasets
 from pickwise.rules import COUNTERS, CUTOFF
 from pickwise.sources import files
-from pickwise.sources.scratch import materialize
 
 
 def resolve_handles(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -40,7 +39,7 @@ def player_name_history(spark: SparkSession, data_dir: str) -> DataFrame:
 
     A period ends where the next begins, and the last stays open. A name that returns starts a new one.
     """
-    return accounts.name_periods(Datasets(spark, data_dir).picks("player_id", "player_name"))
+    return accounts.name_periods(Datasets(spark, data_dir).careers(known=["player_name"]))
 
 
 def flatten_picks(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -78,8 +77,7 @@ def build_history(spark: SparkSession, data_dir: str) -> DataFrame:
     be used leaves a gap; it is reported in a table of skipped matches.
     """
     data = Datasets(spark, data_dir)
-    paths = data.output("history"), data.output("skipped")
-    return builds.publish_history(data.slots(), data.matches(), *paths)
+    return builds.publish_history(data.slots(), data.output("history"), data.output("skipped"))
 
 
 def collect_requested_history(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -98,9 +96,7 @@ def history_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     `field`.
     """
     data = Datasets(spark, data_dir)
-    unusable = data.slots().where(f"NOT ({history.IS_USABLE})").drop(*history.REQUIRED_COLUMNS)
-    skipped = history.skipped_matches(materialize(unusable, "slots"), data.matches())
-    return files.write_parquet(skipped, data.output("skipped"))
+    return files.write_parquet(history.skipped_matches(data.slots()), data.output("skipped"))
 
 
 def history_from_matches(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -21,7 +21,7 @@ def player_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Everyone starts at 1500. Only dated matches of ten different players with five winners count.
     """
-    return ratings.player_ratings(Datasets(spark, data_dir).picks("game_mode", "player_id", "win"))
+    return ratings.player_ratings(Datasets(spark, data_dir).matches("game_mode", "player_id", "win"))
 
 
 def champion_strength(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -29,8 +29,8 @@ def champion_strength(spark: SparkSession, data_dir: str) -> DataFrame:
 
     A champion of strength s beats one of strength t with the chance s / (s + t).
     """
-    picks = Datasets(spark, data_dir).picks("champion", "role", "win")
-    return strength.champion_strength(teams.lane_matchups(picks))
+    matches = Datasets(spark, data_dir).matches("champion", "role", "win")
+    return strength.champion_strength(teams.lane_matchups(matches))
 
 
 def champion_switch_rank(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -78,7 +78,8 @@ def draft_win_model(spark: SparkSession, data_dir: str) -> DataFrame:
     The model sees earlier matches only, so `won` beside `probability` is an honest test of it.
     """
     data = Datasets(spark, data_dir)
-    drafts = materialize(draft.complete_drafts(data.picks("game_mode", "champion", "team", "win")), "drafts")
+    matches = data.matches("game_mode", "champion", "team", "win")
+    drafts = materialize(draft.complete_drafts(matches), "drafts")
     is_early = F.col("match_ts") < clock_time(CUTOFF)
     model = draft.train(drafts.where(is_early), data.output("draft-model"))
     return draft.predict(model, drafts.where(~is_early)).select("match_id", "won", "probability")
@@ -90,10 +91,9 @@ def impute_roles(spark: SparkSession, data_dir: str) -> DataFrame:
     The model learns from picks before the cutoff, and sees only champion, duration and counters.
     """
     data = Datasets(spark, data_dir)
-    picks = data.picks("champion", "role", "duration", *COUNTERS)
-    is_training = (F.col("match_ts") < clock_time(CUTOFF)) & F.col("role").isNotNull()
-    model = files.write_parquet(roles.train(picks.where(is_training)), data.output("role-model"))
-    predicted = roles.predict(model, picks.where(~is_training.eqNullSafe(True)))
+    matches = data.matches("champion", "role", "duration", *COUNTERS)
+    training, others = roles.split_picks(matches, CUTOFF)
+    predicted = roles.predict(files.write_parquet(roles.train(training), data.output("role-model")), others)
     return predicted.selectExpr("match_id", "seat", "role AS known_role", "predicted_role")
 
 
@@ -104,7 +104,7 @@ def champion_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
     `contexts`.
     """
     data = Datasets(spark, data_dir)
-    vectors = embeddings.champion_vectors(data.picks("game_mode", "player_id", "champion"))
+    vectors = embeddings.champion_vectors(data.careers("game_mode", known=["champion"]))
     filled = embeddings.fill_features(vectors, data.read("champions"))
     axes = [f"get(vector, {axis}) AS vector_{axis}" for axis in range(embeddings.DIMENSIONS)]
     return filled.selectExpr("champion", "coalesce(contexts, 0) AS contexts", *FEATURES, "estimated", *axes)

@@ -89,7 +89,7 @@ def rolling_player_form(spark: SparkSession, data_dir: str) -> DataFrame:
     A row looks only at the 50 matches before its own, so it is safe as a feature for predicting that match.
     """
     data = Datasets(spark, data_dir)
-    return players.rolling_form(data.picks("player_id", "champion", "win", "kills"), data.read("champions"))
+    return players.rolling_form(data.careers("champion", "win", "kills"), data.read("champions"))
 
 
 def learning_curves(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -98,7 +98,7 @@ def learning_curves(spark: SparkSession, data_dir: str) -> DataFrame:
     Experience is the number of a human's game on the champion: '1', '2-5', '6-20' or '21+'.
     """
     data = Datasets(spark, data_dir)
-    return players.learning_curves(data.picks("player_id", "champion", "win"), data.read("champions"))
+    return players.learning_curves(data.careers("win", known=["champion"]), data.read("champions"))
 
 
 def premade_groups(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -107,7 +107,8 @@ def premade_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     Two humans are linked by five shared matches that make up a fifth of each one's play. A group is
     everyone connected by links, and only linked players have a row.
     """
-    return graphs.premade_groups(graphs.teammate_links(Datasets(spark, data_dir).picks("player_id", "team")))
+    matches = Datasets(spark, data_dir).matches("player_id", "team")
+    return graphs.premade_groups(graphs.teammate_links(matches))
 
 
 def crawl_distance(spark: SparkSession, data_dir: str) -> DataFrame:

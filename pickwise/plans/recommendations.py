@@ -8,6 +8,7 @@ from pickwise.jobs.refresh import Refresh
 from pickwise.jobs.requests import Requests
 from pickwise.jobs.stores import ServingTable
 from pickwise.operators import advice, coplay, evaluation, meta, point_in_time, recommender, reports, teams
+from pickwise.operators.history import to_history
 from pickwise.operators.picks import flatten_picks
 from pickwise.operators.profiles import build_profiles
 from pickwise.operators.spelling import respell
@@ -27,7 +28,7 @@ def recommend(spark: SparkSession, data_dir: str) -> DataFrame:
     history_path, catalog_path, meta_path = map(data.output, ("history", "catalog", "meta"))
     run_together(
         spark,
-        lambda: files.write_csv(data.history(), history_path),
+        lambda: files.write_csv(to_history(data.slots()), history_path),
         lambda: files.write_csv(data.read("champions"), catalog_path),
         lambda: builds.publish_meta(spark, data.path("match_lines"), meta_path),
     )
@@ -97,7 +98,7 @@ def recommend_bans(spark: SparkSession, data_dir: str) -> DataFrame:
     `threat` is a cautious estimate of how often that champion loses the duel in the player's role.
     """
     data = Datasets(spark, data_dir)
-    counters = advice.worst_opponents(teams.lane_matchups(data.picks("champion", "role", "win")))
+    counters = advice.worst_opponents(teams.lane_matchups(data.matches("champion", "role", "win")))
     return advice.suggest_bans(data.history(), materialize(counters, "counters"))
 
 
@@ -119,10 +120,14 @@ def player_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     data = Datasets(spark, data_dir)
     meta_path, assets_path = data.output("meta"), data.output("assets")
-    requests = Requests(data.read("lookups"), data)
-    profiles, *_ = run_together(
+
+    def profile_requests() -> tuple[Requests, DataFrame]:
+        resolved = Requests(data.read("lookups"), data)
+        return resolved, resolved.profiles()
+
+    (requests, profiles), *_ = run_together(
         spark,
-        requests.profiles,
+        profile_requests,
         lambda: builds.publish_meta(spark, data.path("match_lines"), meta_path),
         lambda: builds.publish_assets(data.read("catalog_docs"), assets_path),
     )

@@ -56,7 +56,7 @@ def recent_matches(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def first_participant(spark: SparkSession, data_dir: str) -> DataFrame:
     """The seat and champion that stand for each player in each match."""
-    seats = picks.first_seats(Datasets(spark, data_dir).picks("player_id", "champion"))
+    seats = picks.first_picks(Datasets(spark, data_dir).matches("player_id", "champion"))
     return seats.select("player_id", *_PICK, "champion")
 
 

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pickwise.concurrency import run_together
 from pickwise.operators.accounts import match_owners
 from pickwise.operators.followups import FOLLOWUP_WINDOW, followups
-from pickwise.operators.joins import HotKeys
+from pickwise.operators.joins import HotKeys, prefilter
 from pickwise.operators.relational import exprs
 from pickwise.sources import schemas
 from pickwise.sources.merge_table import MergeTable, Transform
@@ -111,6 +111,6 @@ class LookupFollowups(StreamJob):
 
 
 def _resolver(batch: DataFrame, by_handle: DataFrame) -> Transform:
-    """Looks up requests of this batch. A small batch only scans the stored table, and never shuffles it."""
-    wanted = by_handle.join(batch.select("handle").distinct(), "handle", "left_semi")
+    """Looks up requests of this batch. Of the stored table, little more than their handles is shuffled."""
+    wanted = prefilter(by_handle, batch, "handle")
     return partial(match_owners, owners=wanted, hot_handles=HotKeys(batch, ["handle"]))

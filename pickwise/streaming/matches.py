@@ -6,6 +6,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from pickwise.operators import history, sessions
+from pickwise.operators.joins import prefilter
 from pickwise.operators.meta import add_counts, count_picks
 from pickwise.operators.picks import explode_picks
 from pickwise.operators.profiles import build_profiles
@@ -70,16 +71,16 @@ class LiveProfiles(StreamJob):
         arrived = history.newest(history.checked_picks(batch), self._length)
         arrived = arrived.selectExpr("*", f"{history.IS_USABLE} AS is_usable")
         self._slots.apply(name, arrived.select(*self._slots.read().columns))
-        touched = self._slots.changes(name).select("player_id").distinct()
-        slots = self._slots.read(keep=lambda rows: rows.join(touched, "player_id", "left_semi"))
+        arrived = self._slots.changes(name)
+        touched = arrived.select("player_id").distinct()
+        slots = self._slots.read(keep=lambda rows: prefilter(rows, arrived, "player_id"))
         profiles = build_profiles(slots.where("is_usable"), self._champions)
         # Invalid matches can push out a player's last valid one, and the profile goes with it.
         columns = ["games", "roles[0] AS main_role", *FEATURES, *PERFORMANCE, "games IS NULL AS deleted"]
         self.table.apply(name, touched.join(profiles, "player_id", "left").selectExpr("player_id", *columns))
 
     def _merge_slots(self, slots: DataFrame) -> DataFrame:
-        distinct = slots.drop("step").repartition("player_id").distinct()
-        return history.newest(distinct, self._length).drop("recency")
+        return history.newest(slots, self._length).drop("recency")
 
 
 class PlaySessions(StreamJob):

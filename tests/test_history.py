@@ -38,7 +38,7 @@ def test_each_skipped_match_has_its_reason(spark):
     ]
     index = frame(spark, "match_index", [("ana", name, at(0)) for name, *_ in [("lost",), *stored]])
     documents = frame(spark, "matches", stored)
-    skipped = history.skipped_matches(history.recent_slots(index, documents), documents)
+    skipped = history.skipped_matches(history.recent_slots(index, documents))
     assert rows(skipped, "match_id", "reason", "field") == [
         ("empty", "no_participants", None),
         ("failed", "no_participants", None),

@@ -38,10 +38,11 @@ def test_the_meta_parses_each_line_once_and_shuffles_only_counts(data, plan):
     assert "partial_count" in text and "ReadSchema: struct<line:string>" in text
 
 
-def test_profiles_shuffle_by_player_only_after_the_history_limit(data, plan):
+def test_the_match_list_is_limited_before_it_is_shuffled_and_before_it_meets_the_documents(data, plan):
     text = plan(data.profiles())
-    assert shuffle_keys(text) == ["player_id", "player_id, match_id", "player_id, match_id"]
+    assert shuffle_keys(text) == ["player_id", "match_id", "player_id", "match_id"]
     assert re.search(r"hashpartitioning\(player_id#\d+, \d+\).*\n.*WindowGroupLimit.*50, Partial", text)
+    assert "explode(info" not in text and "gold_by_seat" not in text
 
 
 def test_candidates_are_neither_shuffled_nor_sorted_before_they_are_thinned(data, plan):
@@ -52,7 +53,7 @@ def test_candidates_are_neither_shuffled_nor_sorted_before_they_are_thinned(data
 
 
 def test_grouping_within_matches_reuses_the_shuffle_that_removes_copies(data, plan):
-    matchups = teams.lane_matchups(data.picks("champion", "role", "win"))
+    matchups = teams.lane_matchups(data.matches("champion", "role", "win"))
     assert shuffle_keys(plan(matchups)) == ["role, champion, opponent", "match_id"]
     assert "array<struct<championName:string,teamPosition:string,win:boolean>>" in plan(matchups, "formatted")
 
