@@ -1,178 +1,22 @@
-"""The command line. Each command is a function whose parameters, after the session, are its arguments."""
+"""The command line, derived from the signatures in `commands`: keyword-only parameters become options."""
 
 import argparse
 import inspect
 import logging
 from collections.abc import Callable, Sequence
+from datetime import UTC, datetime
 
 from pyspark.sql import SparkSession
-from pyspark.sql import functions as F
 
-from pickwise.jobs import builds
-from pickwise.jobs.refresh import Refresh
-from pickwise.jobs.requests import Requests
-from pickwise.jobs.stores import AccountStore, HistoryStore, MatchStore, MetaStore
-from pickwise.models.score_weights import load_weights
-from pickwise.operators.dump import store_parsed_lines
-from pickwise.plans.datasets import Datasets
+from pickwise.commands import COMMANDS
 from pickwise.plans.index import named_queries
-from pickwise.plans.streams import STREAM_JOBS
-from pickwise.rules import ASSET_BASE_URL, ASSET_VERSION, DEFAULT_WEIGHTS, MIN_GAMES, RECOMMENDATIONS
 from pickwise.session import build_session
-from pickwise.sources import files
-
-
-def refresh(spark: SparkSession, data: str, output: str) -> None:
-    """Run every build from the raw tables to the published reports, resuming a stopped run."""
-    Refresh(spark, data, output).run().show()
-
-
-def meta(spark: SparkSession, dump: str, output: str, *, min_games: int = MIN_GAMES) -> None:
-    """Build the meta from JSON Lines files or a .parquet landing table."""
-    builds.publish_meta(spark, dump, output, min_games)
-
-
-def patch_meta(spark: SparkSession, dump: str, output: str, *, patch: str = "") -> None:
-    """Build the meta of every patch, or replace only the given one."""
-    builds.publish_patch_meta(builds.read_dump(spark, dump), output, patch or None)
-
-
-def picks(spark: SparkSession, dump: str, output: str) -> None:
-    """Parse the dump into a typed table of picks."""
-    builds.publish_dump_picks(spark, dump, output)
-
-
-def triage(spark: SparkSession, dump: str, output: str) -> None:
-    """Sort dump lines into an accepted and a quarantined table."""
-    builds.triage_dump(builds.read_dump(spark, dump), output).groupBy("reason").count().show()
-
-
-def history(spark: SparkSession, data: str, output: str) -> None:
-    """Write every listed player's history as CSV, and the matches that had to be skipped."""
-    builds.publish_history(Datasets(spark, data).slots(), f"{output}/history", f"{output}/skipped_matches")
-
-
-def catalog(spark: SparkSession, data: str, output: str, *, documents: str = "") -> None:
-    """Write the newest catalog as CSV, from the catalog_docs table or a folder of downloaded documents."""
-    tables = Datasets(spark, data)
-    docs = files.read_catalog_documents(spark, documents) if documents else tables.read("catalog_docs")
-    builds.publish_catalog(tables.read("catalog_versions"), docs, tables.read("lane_rules"), output)
-
-
-def assets(
-    spark: SparkSession,
-    data: str,
-    output: str,
-    *,
-    version: str = ASSET_VERSION,
-    base_url: str = ASSET_BASE_URL,
-) -> None:
-    """Write the image addresses of one catalog version as a JSON object."""
-    builds.publish_assets(Datasets(spark, data).read("catalog_docs"), output, version, base_url)
-
-
-def recommend(
-    spark: SparkSession,
-    history_csv: str,
-    catalog_csv: str,
-    meta_table: str,
-    output: str,
-    *,
-    count: int = RECOMMENDATIONS,
-    distinct_champions: bool = False,
-    learned_weights: str = "",
-) -> None:
-    """Recommend champions to every player of a published history."""
-    weights = load_weights(spark, learned_weights) if learned_weights else DEFAULT_WEIGHTS
-    options = {"count": count, "weights": weights, "distinct_champions": distinct_champions}
-    best = builds.recommend_from_files(spark, history_csv, catalog_csv, meta_table, **options)
-    files.write_parquet(best, output)
-
-
-def report(
-    spark: SparkSession, data: str, meta_table: str, asset_file: str, output: str, *, handle: str = ""
-) -> None:
-    """Answer the lookups table, or a single Name#TAG handle, with JSON reports."""
-    tables = Datasets(spark, data)
-    if handle:
-        lookups = spark.range(1).select(F.col("id").alias("request_id"), F.lit(handle).alias("handle"))
-    else:
-        lookups = tables.read("lookups")
-    requests = Requests(lookups, tables)
-    requests.publish_reports(requests.profiles(), meta_table, asset_file, output)
-
-
-def update_meta(spark: SparkSession, dump: str, store: str) -> None:
-    """Merge the months of a dump that the store has not seen into its counts, and publish the meta."""
-    MetaStore(spark, store).apply_deliveries(builds.read_dump(spark, dump))
-
-
-def load_matches(spark: SparkSession, data: str, store: str, batch: str) -> None:
-    """Put a batch of fetched documents into a match store."""
-    MatchStore(spark, store).load(batch, Datasets(spark, data).matches())
-
-
-def merge_dump(spark: SparkSession, dump: str, store: str, batch: str) -> None:
-    """Upsert a batch of dump lines into a match store."""
-    MatchStore(spark, store).merge_dump(batch, store_parsed_lines(builds.read_dump(spark, dump)))
-
-
-def update_accounts(spark: SparkSession, data: str, store: str, batch: str) -> None:
-    """Upsert a batch of the account log, and publish the open accounts."""
-    AccountStore(spark, store).upsert(batch, Datasets(spark, data).read("accounts"))
-
-
-def update_history(spark: SparkSession, data: str, store: str, batch: str) -> None:
-    """Merge a batch of newly listed matches into stored histories."""
-    tables = Datasets(spark, data)
-    HistoryStore(spark, store).update(batch, tables.read("match_index"), tables.history_matches())
-
-
-def stream(spark: SparkSession, job: str, data: str, output: str, *, every: str = "") -> None:
-    """Run or resume a stream job on the files in table folders: once, or with --every '1 minute' for good."""
-    trigger = {"processingTime": every} if every else {}
-    _choose(STREAM_JOBS, job)(Datasets(spark, data), output).follow(data, **trigger).awaitTermination()
-
-
-def query(spark: SparkSession, name: str, data: str, *, output: str = "") -> None:
-    """Run a named query, and show its first rows or store all of them as Parquet."""
-    result = _choose(named_queries(), name)(spark, data)
-    if output:
-        files.write_parquet(result, output)
-    else:
-        result.show(truncate=False)
-
-
-COMMANDS = (
-    refresh,
-    meta,
-    patch_meta,
-    picks,
-    triage,
-    history,
-    catalog,
-    assets,
-    recommend,
-    report,
-    update_meta,
-    load_matches,
-    merge_dump,
-    update_accounts,
-    update_history,
-    stream,
-    query,
-)
+from pickwise.settings import Settings
 
 
 def main(argv: Sequence[str] | None = None) -> None:
     """Run the command that the arguments name."""
-    parser = argparse.ArgumentParser("pickwise", description="Match analytics and champion recommendations.")
-    subparsers = parser.add_subparsers(required=True, metavar="command")
-    subparsers.add_parser("list", help="List the named queries.").set_defaults(command=None)
-    for command in COMMANDS:
-        name, summary = command.__name__.replace("_", "-"), command.__doc__
-        _add_arguments(subparsers.add_parser(name, help=summary, description=summary), command)
-    arguments = vars(parser.parse_args(argv))
+    arguments = vars(_parser().parse_args(argv))
     if command := arguments.pop("command"):
         logging.basicConfig()
         logging.getLogger("pickwise").setLevel(logging.INFO)
@@ -182,19 +26,39 @@ def main(argv: Sequence[str] | None = None) -> None:
             print(f"{name:30}{function.__doc__.splitlines()[0]}")
 
 
+def _parser() -> argparse.ArgumentParser:
+    parser = argparse.ArgumentParser("pickwise", description="Match analytics and champion recommendations.")
+    subparsers = parser.add_subparsers(required=True, metavar="command")
+    subparsers.add_parser("list", help="List the named queries.").set_defaults(command=None)
+    for command in COMMANDS:
+        name, about = command.__name__.replace("_", "-"), command.__doc__
+        _add_arguments(subparsers.add_parser(name, help=about.splitlines()[0], description=about), command)
+    return parser
+
+
 def _add_arguments(parser: argparse.ArgumentParser, command: Callable[..., None]) -> None:
+    readers = {Settings: _settings_file, datetime: _utc_time}
     parser.set_defaults(command=command)
     for parameter in list(inspect.signature(command).parameters.values())[1:]:
-        flag = f"--{parameter.name.replace('_', '-')}"
+        flag, kind = f"--{parameter.name.replace('_', '-')}", parameter.annotation
         if parameter.kind is not parameter.KEYWORD_ONLY:
             parser.add_argument(parameter.name)
-        elif parameter.annotation is bool:
+        elif kind is bool:
             parser.add_argument(flag, action="store_true")
         else:
-            parser.add_argument(flag, type=parameter.annotation, default=parameter.default)
+            parser.add_argument(flag, type=readers.get(kind, kind), default=parameter.default)
+
+
+def _settings_file(path: str) -> Settings:
+    try:
+        return Settings.load(path)
+    except (OSError, ValueError) as error:
+        raise argparse.ArgumentTypeError(str(error)) from error
 
 
-def _choose(options: dict[str, Callable], name: str) -> Callable:
-    if name not in options:
-        raise SystemExit(f"Unknown name {name!r}. Choose from: {', '.join(options)}")
-    return options[name]
+def _utc_time(text: str) -> datetime:
+    try:
+        moment = datetime.fromisoformat(text)
+    except ValueError as error:
+        raise argparse.ArgumentTypeError(f"{text!r} is not an ISO date or time") from error
+    return moment.astimezone(UTC).replace(tzinfo=None) if moment.tzinfo else moment

@@ -1,14 +1,14 @@
 """The builds behind the product. Each replaces its output, so a rerun is safe, and returns what it stored."""
 
 import logging
-from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 
 from pickwise.concurrency import run_together
-from pickwise.operators import catalog, dump, history, meta, quality, recommender, reports
-from pickwise.operators.profiles import build_profiles
+from pickwise.jobs.ranking import Ranking
+from pickwise.operators import catalog, dump, history, meta, quality, reports
 from pickwise.rules import ASSET_BASE_URL, ASSET_VERSION, MIN_GAMES
+from pickwise.settings import DEFAULTS, Settings
 from pickwise.sources import files, schemas
 from pickwise.sources.scratch import materialize
 
@@ -90,16 +90,13 @@ def publish_assets(
 
 
 def recommend_from_files(
-    spark: SparkSession, history_path: str, catalog_path: str, meta_path: str, **options: Any
+    history_rows: DataFrame, catalog_path: str, meta_path: str, settings: Settings = DEFAULTS
 ) -> DataFrame:
-    """Recommendations for all players of a published history, from a catalog CSV and the stored meta.
-
-    `options` are those of `recommender.recommend`.
-    """
-    champions = files.read_catalog_csv(spark, catalog_path)
-    profiles = build_profiles(history.by_player(files.read_history_csv(spark, history_path)), champions)
-    offers = recommender.build_offers(files.read_meta(spark, meta_path), champions)
-    return recommender.recommend(profiles, offers, **options)
+    """Recommendations for all players of a published history, from a catalog CSV and the stored meta."""
+    spark = history_rows.sparkSession
+    ranking = Ranking(files.read_catalog_csv(spark, catalog_path), settings)
+    offers = ranking.offers(files.read_meta(spark, meta_path))
+    return ranking.recommend(ranking.profiles(history_rows), offers)
 
 
 def publish_reports(

@@ -1,19 +1,24 @@
 """The full refresh: every build from raw inputs to published reports, in one run that can resume."""
 
 import hashlib
+import logging
+import time
 from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 
 from pickwise.concurrency import once, run_together
 from pickwise.jobs import builds
-from pickwise.operators import accounts, history, recommender, reports
-from pickwise.operators.profiles import build_profiles
+from pickwise.jobs.ranking import Ranking
+from pickwise.operators import accounts, history, reports
+from pickwise.settings import DEFAULTS, Settings
 from pickwise.sources import files, schemas
 from pickwise.sources.folders import Folder
 from pickwise.sources.scratch import materialize
 from pickwise.sources.tables import Tables
 
+logger = logging.getLogger(__name__)
+
 # The datasets of one wave are built side by side, from the inputs and from what earlier waves published.
 WAVES = (("catalog", "assets", "meta", "history"), ("recommendations", "rejected_requests"), ("reports",))
 DATASETS = tuple(dataset for wave in WAVES for dataset in wave)
@@ -23,13 +28,16 @@ class Refresh:
     """One run that publishes each of `DATASETS` below `output_folder`, replacing its old version.
 
     A dataset counts as finished only once its marker exists under `_runs`, and the marker is written after
-    the data. An unfinished run is resumed unless the inputs have changed since; otherwise a new one starts.
+    the data. An unfinished run is resumed unless inputs or settings have changed since it began.
     """
 
-    def __init__(self, spark: SparkSession, input_folder: str, output_folder: str) -> None:
+    def __init__(
+        self, spark: SparkSession, input_folder: str, output_folder: str, settings: Settings = DEFAULTS
+    ) -> None:
         self._spark = spark
         self._tables = Tables(spark, input_folder)
         self._output = output_folder
+        self._settings = settings
         self._profiles = once(self._store_profiles)
         self._requests = once(self._store_requests)
 
@@ -38,6 +46,8 @@ class Refresh:
         self._tables.check_schemas()
         progress = self._current_run()
         finished = progress.names()
+        if kept := [name for name in DATASETS if name in finished]:
+            logger.info("Resuming a run that has published %s", ", ".join(kept))
         for wave in WAVES:
             steps = [partial(self._build_and_mark, name, progress) for name in wave if name not in finished]
             run_together(self._spark, *steps)
@@ -45,21 +55,23 @@ class Refresh:
 
     def build(self, dataset: str) -> None:
         """Publish one dataset."""
-        tables, path = self._tables, self.path(dataset)
+        tables, settings, path = self._tables, self._settings, self.path(dataset)
         match dataset:
             case "catalog":
                 inputs = map(tables.read, ("catalog_versions", "catalog_docs", "lane_rules"))
                 builds.publish_catalog(*inputs, path)
             case "assets":
-                builds.publish_assets(tables.read("catalog_docs"), path)
+                docs = tables.read("catalog_docs")
+                builds.publish_assets(docs, path, settings.asset_version, settings.asset_base_url)
             case "meta":
-                builds.publish_meta(self._spark, tables.path("match_lines"), path)
+                files.write_parquet(self._ranking().meta(tables.read("match_lines")), path)
             case "history":
-                slots = history.recent_slots(tables.read("match_index"), tables.matches(*history.SOURCE_COLUMNS))
+                matches = tables.matches(*history.SOURCE_COLUMNS)
+                slots = history.recent_slots(tables.read("match_index"), matches, settings.history_length)
                 builds.publish_history(slots, path, self.path("skipped_matches"))
             case "recommendations":
-                offers = recommender.build_offers(self.read("meta"), tables.read("champions"))
-                files.write_parquet(recommender.recommend(self._profiles(), offers), path)
+                offers = self._ranking().offers(self.read("meta"))
+                files.write_parquet(self._ranking().recommend(self._profiles(), offers), path)
             case "rejected_requests":
                 files.write_parquet(reports.unserved_requests(self._requests(), self._profiles()), path)
             case "reports":
@@ -88,22 +100,26 @@ class Refresh:
     def _count(self, dataset: str) -> DataFrame:
         return self.read(dataset).selectExpr(f"'{dataset}' AS dataset", "count(*) AS records")
 
+    def _ranking(self) -> Ranking:
+        return Ranking(self._tables.read("champions"), self._settings)
+
     def _store_profiles(self) -> DataFrame:
-        published = history.by_player(self.read("history"))
-        return materialize(build_profiles(published, self._tables.read("champions")), "profiles")
+        return materialize(self._ranking().profiles(self.read("history")), "profiles")
 
     def _store_requests(self) -> DataFrame:
         resolved = accounts.resolve_handles(self._tables.read("lookups"), self._tables.read("accounts"))
         return materialize(resolved, "requests")
 
     def _build_and_mark(self, dataset: str, progress: Folder) -> None:
+        started = time.monotonic()
         self.build(dataset)
         progress.mark(dataset)
+        logger.info("Published %s in %.1f s", self.path(dataset), time.monotonic() - started)
 
     def _current_run(self) -> Folder:
         inputs = [Folder(self._spark, self._tables.path(name)) for name in schemas.INPUT_TABLES]
-        state = repr([(table.size(), table.modified_at()) for table in inputs])
-        fingerprint = hashlib.sha256(f"{self._tables.folder} {state}".encode()).hexdigest()[:16]
+        state = self._tables.folder, self._settings, [(table.size(), table.modified_at()) for table in inputs]
+        fingerprint = hashlib.sha256(repr(state).encode()).hexdigest()[:16]
         runs = Folder(self._spark, self.path("_runs")).names()
         if runs and runs[-1].endswith(fingerprint):
             latest = Folder(self._spark, self.path(f"_runs/{runs[-1]}"))

@@ -2,10 +2,11 @@
 
 from pyspark.sql import DataFrame
 
-from pickwise.concurrency import run_together
+from pickwise.concurrency import once, run_together
 from pickwise.jobs.builds import publish_history, publish_reports
-from pickwise.operators import accounts, history, recommender, reports
-from pickwise.operators.profiles import build_profiles
+from pickwise.jobs.ranking import Ranking
+from pickwise.operators import accounts, history, reports
+from pickwise.settings import DEFAULTS, Settings
 from pickwise.sources import files
 from pickwise.sources.scratch import materialize
 from pickwise.sources.tables import Tables
@@ -14,46 +15,49 @@ from pickwise.sources.tables import Tables
 class Requests:
     """A table of lookups, resolved to players. Only those who were asked for are collected and profiled."""
 
-    def __init__(self, lookups: DataFrame, tables: Tables) -> None:
+    def __init__(self, lookups: DataFrame, tables: Tables, settings: Settings = DEFAULTS) -> None:
+        self._lookups = lookups
         self._tables = tables
-        self._resolved = materialize(accounts.resolve_handles(lookups, tables.read("accounts")), "requests")
-        self._players = accounts.requested_players(self._resolved)
+        self._ranking = Ranking(tables.read("champions"), settings)
+        self._resolved = once(self._store_resolved)
 
     def publish_history(self, folder: str) -> DataFrame:
         """Write `history`, `skipped_matches` and `rejected_requests`.
 
         Returns the history with each player's number of `requests`.
         """
-        unresolved = self._resolved.where("status <> 'ok'")
+        unresolved = self._resolved().where("status <> 'ok'")
         stored, _ = run_together(
             self._tables.spark,
             lambda: publish_history(self._slots(), f"{folder}/history", f"{folder}/skipped_matches"),
             lambda: files.write_parquet(unresolved, f"{folder}/rejected_requests"),
         )
-        return stored.join(self._players, "player_id")
+        return stored.join(accounts.requested_players(self._resolved()), "player_id")
 
     def profiles(self) -> DataFrame:
         """The stored profiles of the requested players."""
-        recent = history.by_player(history.to_history(self._slots()))
-        return materialize(build_profiles(recent, self._tables.read("champions")), "profiles")
+        return materialize(self._ranking.profiles(history.to_history(self._slots())), "profiles")
 
     def publish_reports(
         self, profiles: DataFrame, meta_path: str, assets_path: str, folder: str
     ) -> DataFrame:
         """Write `reports` and `rejected_requests` from the published meta and assets; return the reports."""
-        spark, champions = self._tables.spark, self._tables.read("champions")
-        offers = recommender.build_offers(files.read_meta(spark, meta_path), champions)
+        spark, ranking, resolved = self._tables.spark, self._ranking, self._resolved()
 
         def serve() -> DataFrame:
-            best, path = recommender.recommend(profiles, offers), f"{folder}/reports"
-            return publish_reports(self._resolved, profiles, best, champions, assets_path, path)
+            best = ranking.recommend(profiles, ranking.offers(files.read_meta(spark, meta_path)))
+            path = f"{folder}/reports"
+            return publish_reports(resolved, profiles, best, ranking.champions, assets_path, path)
 
         def reject() -> DataFrame:
-            unserved = reports.unserved_requests(self._resolved, profiles)
+            unserved = reports.unserved_requests(resolved, profiles)
             return files.write_parquet(unserved, f"{folder}/rejected_requests")
 
         return run_together(spark, serve, reject)[0]
 
+    def _store_resolved(self) -> DataFrame:
+        return materialize(accounts.resolve_handles(self._lookups, self._tables.read("accounts")), "requests")
+
     def _slots(self) -> DataFrame:
-        matches = self._tables.matches(*history.SOURCE_COLUMNS)
-        return history.recent_slots(self._tables.read("match_index"), matches, players=self._players)
+        index, matches = self._tables.read("match_index"), self._tables.matches(*history.SOURCE_COLUMNS)
+        return history.recent_slots(index, matches, self._ranking.settings.history_length, self._resolved())

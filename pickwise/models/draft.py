@@ -27,12 +27,13 @@ def complete_drafts(matches: DataFrame) -> DataFrame:
         .selectExpr("*", "if(won, winners, losers) AS first", "if(won, losers, winners) AS second")
         .where(f"first.teamId = {first} AND second.teamId = {second}")
         .where("forall(concat(first, second), seated -> seated.championName IS NOT NULL)")
-        .selectExpr("match_id", "match_ts", "first.championName AS first", "second.championName AS second", "won")
+        .select("match_id", "match_ts", "first.championName", "second.championName", "won")
+        .toDF("match_id", "match_ts", "first", "second", "won")
     )
 
 
 def train(drafts: DataFrame, path: str, prior_precision: float = PRIOR_PRECISION) -> PipelineModel:
-    """Fit a logistic model and store it at a new `path`; it has no stages unless the drafts hold both outcomes.
+    """Fit a logistic model and store it at a new `path`; without both outcomes it has no stages.
 
     Every match is shown from both teams' point of view, so a champion helps one side exactly as much as it
     hurts the other. `drafts` is read several times, so pass a stored table.

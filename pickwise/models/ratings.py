@@ -1,10 +1,12 @@
-"""Weekly Elo-style player ratings from ranked results."""
+"""Weekly Elo-style player ratings from ranked results, and the meta at each level of play."""
 
 from pyspark.sql import DataFrame
 
 from pickwise.functions.times import week_number
-from pickwise.operators.joins import HotKeys
-from pickwise.operators.relational import exprs
+from pickwise.operators.joins import HotKeys, join_lookup
+from pickwise.operators.meta import count_picks
+from pickwise.operators.picks import unpack_participants
+from pickwise.operators.relational import exprs, share_within
 from pickwise.operators.teams import decided_matches
 from pickwise.rules import TEAM_SIZE
 from pickwise.sources.scratch import materialize
@@ -14,15 +16,16 @@ START_RATING = 1500
 RATING_SCALE = 400
 # A week's result is diluted by this many games, so that a few matches move a rating only a little.
 DAMPING_GAMES = 20
+# Matches whose mean ratings fall in one band of this width share a meta.
+RATING_BAND = 50
 
 
 def rated_matches(matches: DataFrame) -> DataFrame:
     """`week`, `winners` and `losers` of each dated ranked match between ten different players."""
     return (
-        decided_matches(matches)
+        _between_ten_players(matches)
         .withColumn("week", week_number("match_ts"))
         .selectExpr("week", "match_id", "winners.puuid AS winners", "losers.puuid AS losers")
-        .where(f"size(array_compact(array_union(winners, losers))) = {2 * TEAM_SIZE}")
     )
 
 
@@ -49,3 +52,24 @@ def player_ratings(documents: DataFrame) -> DataFrame:
         ledger = ratings.selectExpr("*", "double(NULL) AS surprise").union(results)
         ratings = materialize(ledger.groupBy("player_id").agg(*totals), "ratings")
     return ratings.selectExpr("player_id", "games", "wins", f"{START_RATING} + gain AS rating")
+
+
+def meta_by_rating(documents: DataFrame, ratings: DataFrame, band: int = RATING_BAND) -> DataFrame:
+    """The meta of the rated matches, separately for each band of their players' mean stored rating.
+
+    A band begins at `rating_from`. `pick_share` is the champion's share of its role there.
+    """
+    matches = _between_ten_players(documents)
+    seats = matches.selectExpr("match_id", "explode(concat(winners, losers)) AS participant")
+    level = f"int(floor(avg(rating) OVER (PARTITION BY match_id) / {band}) * {band}) AS rating_from"
+    rated = join_lookup(unpack_participants(seats), ratings.select("player_id", "rating"), ["player_id"])
+    return (
+        count_picks(rated.selectExpr("*", level), "rating_from", "champion", "role")
+        .withColumn("pick_share", share_within("games", "rating_from", "role"))
+        .selectExpr("rating_from", "champion", "role", "games", "wins / games AS win_rate", "pick_share")
+    )
+
+
+def _between_ten_players(matches: DataFrame) -> DataFrame:
+    players = "array_compact(array_union(winners.puuid, losers.puuid))"
+    return decided_matches(matches).where(f"size({players}) = {2 * TEAM_SIZE}")

@@ -9,6 +9,7 @@ from itertools import combinations_with_replacement
 
 import numpy as np
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from pickwise.rules import SCORE_TERMS, Weights
 from pickwise.sources import files
@@ -68,9 +69,11 @@ def _fit(examples: DataFrame, base_rate: float, penalty: float) -> np.ndarray:
 def _log_loss(examples: DataFrame, coefficients: np.ndarray) -> tuple[float, np.ndarray, np.ndarray]:
     """The mean log loss at the given coefficients, with its gradient and its Hessian."""
     inputs = ("1", *SCORE_TERMS)
-    odds = " + ".join(f"{weight!r}D * {name}" for weight, name in zip(coefficients.tolist(), inputs))
+    odds = " + ".join(f"coefficients[{place}] * {name}" for place, name in enumerate(inputs))
+    # As a generated column, the coefficients stay out of the compiled code, which all passes can then share.
     loss, *means = (
-        examples.selectExpr("*", f"{odds} AS odds")
+        examples.withColumn("coefficients", F.explode_outer(F.lit([coefficients.tolist()])))
+        .selectExpr("*", f"{odds} AS odds")
         .selectExpr("*", "exp(-abs(odds)) AS tail")
         .selectExpr("*", "if(odds > 0, 1, tail) / (1 + tail) AS chance")
         .selectExpr(

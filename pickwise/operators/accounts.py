@@ -68,8 +68,8 @@ def latest_answers(answers: DataFrame) -> DataFrame:
 def name_periods(careers: DataFrame) -> DataFrame:
     """One row per unbroken run of matches that a player played under the same name.
 
-    `careers` holds one named, dated pick per player and match. Runs are found within each range of the ordered
-    picks and then joined up across the cuts.
+    `careers` holds one named, dated pick per player and match. Runs are found within each range of the
+    ordered picks and then joined up across the cuts.
     """
     ranged = split_into_ranges(careers.select(*PLAY_ORDER, "player_name"), PLAY_ORDER)
     in_range = Window.partitionBy("player_id", "range_id").orderBy("range_row")

@@ -1,12 +1,13 @@
-"""Advice beyond the personal ranking: champions for players it cannot serve, and champions to ban."""
+"""Advice around the personal ranking: reasons for it, a fallback where it is short, and champions to ban."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pickwise.functions.numbers import wilson_lower_bound
+from pickwise.functions.scoring import distance
 from pickwise.operators.joins import join_lookup
 from pickwise.operators.relational import first_per, top_per
-from pickwise.rules import HISTORY_LENGTH, RECOMMENDATIONS
+from pickwise.rules import FEATURES, HISTORY_LENGTH, RECOMMENDATIONS
 
 
 def with_fallback(
@@ -38,6 +39,27 @@ def with_fallback(
     )
 
 
+def closest_played(recommendations: DataFrame, profiles: DataFrame, champions: DataFrame) -> DataFrame:
+    """Each recommendation with the `familiar_champion` of its player whose features lie closest to it.
+
+    `distance` is null if the catalog lacks a feature of every champion that the player has played.
+    """
+    new, old = ([f"{side}_{name}" for name in FEATURES] for side in ("new", "old"))
+    features = champions.selectExpr("champion", *[f"double({name})" for name in FEATURES])
+    pairs = (
+        recommendations.join(profiles.select("player_id", "pool", "played"), "player_id")
+        .transform(join_lookup, features.toDF("champion", *new), ["champion"])
+        .selectExpr("*", "explode_outer(pool) AS familiar_champion")
+        .transform(join_lookup, features.toDF("familiar_champion", *old), ["familiar_champion"], "left")
+    )
+    games = F.expr("bigint(size(played) - size(array_remove(played, familiar_champion))) AS familiar_games")
+    compared = pairs.withColumn("distance", distance(new, old)).select(
+        "player_id", "rank", "champion", "role", "familiar_champion", games, "distance"
+    )
+    closest_first = [F.asc_nulls_last("distance"), F.desc("familiar_games"), "familiar_champion"]
+    return first_per(compared, ["player_id", "rank"], closest_first)
+
+
 def worst_opponents(matchups: DataFrame, count: int = RECOMMENDATIONS) -> DataFrame:
     """Per champion and role, the `count` opponents with the highest `threat`: a cautious rate of losing."""
     threat = wilson_lower_bound(F.expr("(games - wins) / games"), F.col("games"))

@@ -79,7 +79,8 @@ def pool_rules(pools: DataFrame, min_players: int = 5, min_percent: int = 1) ->
 
 def _distinct_pools(pools: DataFrame) -> DataFrame:
     """Each pool with its number of `players`, so that a common pool is expanded only once."""
-    return spread(pools.groupBy("pool").agg(F.count("*").alias("players")), ["pool"])
+    distinct = pools.groupBy("pool").agg(F.count("*").alias("players"))
+    return spread(distinct, distinct.columns)
 
 
 def _audience_overlaps(pools: DataFrame) -> DataFrame:
@@ -94,17 +95,12 @@ def _in_both_directions(overlaps: DataFrame, left: str, right: str) -> DataFrame
 
 
 def _count_triples(pools: DataFrame, frequent_pairs: DataFrame) -> DataFrame:
-    """Count only the triples whose three pairs are all frequent, since no other triple can be."""
-    partners = frequent_pairs.groupBy("first").agg(F.collect_list("second"))
-
-    def choose(sets: DataFrame, member: str) -> DataFrame:
-        chosen = sets.selectExpr("*", f"explode_outer(pool) AS {member}")
-        joined = join_lookup(chosen, partners.toDF(member, "partners"), [member])
-        return joined.withColumn("pool", F.array_intersect("partners", "pool")).drop("partners")
-
+    """Count only the triples that begin with a frequent pair, since no other triple can be frequent."""
+    later_members = "slice(members, array_position(members, second) + 1, size(members))"
+    pairs = member_pairs(_distinct_pools(pools).selectExpr("*", "pool AS members"), "pool")
     return (
-        choose(choose(_distinct_pools(pools), "first"), "second")
-        .selectExpr("first", "second", "explode(pool) AS third", "players")
+        join_lookup(pairs, frequent_pairs, ["first", "second"], "left_semi")
+        .selectExpr("first", "second", f"explode({later_members}) AS third", "players")
         .groupBy("first", "second", "third")
         .agg(F.sum("players").alias("players"))
     )

@@ -19,7 +19,6 @@ from pickwise.operators import picks
 from pickwise.operators.joins import HotKeys, prefilter
 from pickwise.rules import COUNTERS, HISTORY_LENGTH
 from pickwise.sources.schemas import PARTICIPANT_FIELDS
-from pickwise.sources.scratch import materialize
 
 # A pick enters a history only if the document fields behind all of these columns are filled.
 REQUIRED_COLUMNS = ("player_name", "champion", "role", "win", *COUNTERS)
@@ -78,18 +77,18 @@ def all_slots(index: DataFrame, matches: DataFrame, players: DataFrame) -> DataF
 def recent_slots(
     index: DataFrame, matches: DataFrame, length: int = HISTORY_LENGTH, players: DataFrame | None = None
 ) -> DataFrame:
-    """The `length` newest slots of everyone, or of the given `players`.
+    """The `length` newest slots of everyone, or of those whom the stored table `players` names.
 
     The listings and documents of other players are then dropped as they are read.
     """
     hot_matches = HotKeys(index, ["match_id"])
     if players is not None:
         index = prefilter(index, players, "player_id")
+        matches = prefilter(matches, index, "match_id")
     # Copies share their match, so without a hot match no row has enough of them to need a shuffle of its own.
     recent = newest(listed_matches(index) if hot_matches.found else index, length)
     if players is not None:
-        recent = materialize(recent.join(players, "player_id", "left_semi"), "recent-matches")
-        matches = prefilter(matches, recent, "match_id")
+        recent = recent.join(players.select("player_id").distinct(), "player_id")
     return _fill_slots(recent, matches, hot_matches)
 
 
@@ -150,21 +149,22 @@ def _fill_slots(listings: DataFrame, matches: DataFrame, hot_matches: HotKeys) -
 
     A document is shuffled as one list per column, so Spark leaves behind the lists that no caller uses.
     """
-    by_seat = {name: f"info.participants.{field}" for name, field in picks.participant_fields(matches).items()}
+    fields = picks.participant_fields(matches)
+    by_seat = {name: f"info.participants.{field}" for name, field in fields.items()}
     by_seat["null_field"] = f"transform(info.participants, seated -> {_null_field('seated')})"
     documents = picks.with_game_columns(matches).selectExpr(
         "* EXCEPT (match_ts, info)",
         "coalesce(array_size(info.participants), 0) AS seats",
         *[f"{values} AS {name}_by_seat" for name, values in by_seat.items()],
     )
-    columns = picks.as_pick_columns({name: f"{name}_by_seat[seat]" for name in by_seat if name != "player_id"})
+    at_seat = {name: f"{name}_by_seat[seat]" for name in by_seat if name != "player_id"}
     # Filters cannot move below a generator, so however the slots are used, each seat is searched for once.
     seat = "explode_outer(array(nullif(int(array_position(player_id_by_seat, player_id)) - 1, -1))) AS seat"
     # Size estimates take a list for a single value, and could choose a broadcast.
     return (
         hot_matches.join(listings, picks.distinct_matches(documents).hint("merge"), "left")
         .selectExpr("*", seat)
-        .selectExpr("*", *columns)
+        .selectExpr("*", *picks.as_pick_columns(at_seat))
         .selectExpr("*", f"{_SKIP_REASON} AS skip_reason")
         .drop("seats", *[f"{name}_by_seat" for name in by_seat])
     )

@@ -117,6 +117,24 @@ def patch_shifts(patch_meta: DataFrame) -> DataFrame:
     )
 
 
+def smoothed_meta(counts: DataFrame) -> DataFrame:
+    """Win rates drawn towards that of their role, the further the fewer games they rest on (empirical Bayes).
+
+    What a role's win rates differ by beyond chance estimates how much champions truly differ (DerSimonian and
+    Laird, 1986). `trust` is the share of a champion's deviation that this lets stand.
+    """
+    role = "OVER (PARTITION BY role)"
+    excess = f"sum(games * pow(win_rate - usual, 2)) {role} - (count(*) {role} - 1) * usual * (1 - usual)"
+    effective_games = f"sum(games) {role} - sum(double(games) * games) {role} / sum(games) {role}"
+    return (
+        counts.selectExpr("*", "wins / games AS win_rate", f"sum(wins) {role} / sum(games) {role} AS usual")
+        .selectExpr("*", f"try_divide({excess}, {effective_games}) AS variance")
+        .selectExpr("*", "if(variance > 0, variance / (variance + usual * (1 - usual) / games), 0) AS trust")
+        .withColumn("smoothed_win_rate", F.expr("usual + trust * (win_rate - usual)"))
+        .select("champion", "role", "games", "win_rate", "trust", "smoothed_win_rate")
+    )
+
+
 def tier_list(meta: DataFrame) -> DataFrame:
     """Champions ranked within each real role by a win rate that few games cannot inflate."""
     rank = F.row_number().over(Window.partitionBy("role").orderBy(F.desc("lower_bound"), "champion"))

@@ -32,22 +32,24 @@ def similar_players(
     points = profiles.dropna(subset=FEATURES).select("player_id", F.array(*FEATURES).alias("item"))
     shifts = random.Random(seed)
     keys = [_z_order_key([shifts.getrandbits(28) for _ in FEATURES]) for _ in range(orderings)]
-    return _nearest(materialize(points, "points"), keys, np.stack, _euclidean, count, reach)
+    return _nearest(points, keys, np.stack, _euclidean, count, reach)
 
 
 def pool_twins(
     pools: DataFrame, min_pool: int = 5, orderings: int = 5, reach: int = 64, seed: int = 0
 ) -> DataFrame:
     """For each player with `min_pool` champions, another with nearly the highest Jaccard overlap of pools."""
-    pools = pools.where(f"size(pool) >= {min_pool}")
-    pools = materialize(pools.selectExpr("player_id", "pool AS item"), "pools")
+    pools = materialize(pools.where(f"size(pool) >= {min_pool}").select("player_id", "pool"), "pools")
+    # The search runs on hashes, which are cheaper to move than names. What is reported comes from the names.
+    hashed = pools.selectExpr("player_id", "transform(pool, champion -> hash(champion)) AS item")
     keys = [_minhash_key(seed, ordering) for ordering in range(orderings)]
-    twins = _nearest(pools, keys, _as_bit_sets, _jaccard_distance, 1, reach).where("distance < 1")
+    twins = _nearest(hashed, keys, _as_bit_sets, _jaccard_distance, 1, reach)
     return (
         twins.selectExpr("player_id", "neighbor_id AS twin_id")
-        .join(pools.toDF("player_id", "pool"), "player_id")
+        .join(pools, "player_id")
         .join(pools.toDF("twin_id", "twin_pool"), "twin_id")
         .selectExpr("*", "size(pool) AS pool_size", "size(array_intersect(pool, twin_pool)) AS shared")
+        .where("shared > 0")
         .withColumn("overlap", F.expr("shared / (pool_size + size(twin_pool) - shared)"))
         .select("player_id", "pool_size", "twin_id", "shared", "overlap")
     )
@@ -89,7 +91,8 @@ def _nearest(
         rows, others, distances = _closest_in_reach(encode(block["item"].to_numpy()), metric, count, reach)
         return pd.DataFrame({"player_id": ids[rows], "neighbor_id": ids[others], "distance": distances})
 
-    keyed = items.selectExpr("*", f"posexplode(array({', '.join(sort_keys)})) AS (ordering, sort_key)")
+    stored = materialize(items.selectExpr("*", f"array({', '.join(sort_keys)}) AS sort_keys"), "sort-keys")
+    keyed = stored.selectExpr(*items.columns, "posexplode_outer(sort_keys) AS (ordering, sort_key)")
     positioned = with_position(keyed, ["ordering", "sort_key", "player_id"]).drop("sort_key")
     found = (
         in_overlapping_blocks(positioned, reach)

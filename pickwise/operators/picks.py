@@ -23,7 +23,7 @@ KNOWN_TEAMS = "array_compact(array_distinct(info.participants.teamId))"
 
 
 def distinct_matches(matches: DataFrame) -> DataFrame:
-    """One row per match, of documents or of what was derived from each. Later grouping reuses this shuffle."""
+    """One document, or one row derived from it, per match. Later grouping by match reuses this shuffle."""
     return first_per(matches, ["match_id"])
 
 
@@ -43,7 +43,8 @@ def participant_fields(matches: DataFrame) -> dict[str, str]:
 
 def as_pick_columns(values: Mapping[str, str]) -> list[str]:
     """SQL for pick columns, given the SQL for each one's raw value. An empty role becomes null."""
-    return [f"nullif({sql}, '') AS role" if name == "role" else f"{sql} AS {name}" for name, sql in values.items()]
+    cleaned = {name: f"nullif({sql}, '')" if name == "role" else sql for name, sql in values.items()}
+    return [f"{sql} AS {name}" for name, sql in cleaned.items()]
 
 
 def explode_participants(matches: DataFrame) -> DataFrame:

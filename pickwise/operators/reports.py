@@ -8,20 +8,21 @@ from pickwise.functions.text import split_tags
 from pickwise.operators.joins import HotKeys, join_lookup
 from pickwise.operators.profiles import round_profiles
 from pickwise.rules import FEATURES, PERFORMANCE
+from pickwise.sources.scratch import materialize
 
 SHOWN_COLUMNS = ("champion", "win_rate", "games", "score", "tags", "difficulty", "icon", "splash")
 
 
 def with_images(rows: DataFrame, aliases: DataFrame) -> DataFrame:
     """Add the `icon` and `splash` of each row's champion; null if no asset goes by that name."""
-    return join_lookup(rows, aliases.selectExpr("alias AS champion", "icon", "splash"), ["champion"], "left")
+    return join_lookup(rows, _images(aliases), ["champion"], "left")
 
 
 def format_recommendations(recommendations: DataFrame, champions: DataFrame, aliases: DataFrame) -> DataFrame:
     """Ranked rows with rounded figures and the champion's tags, difficulty and images."""
-    details = champions.select("champion", "tags", "difficulty")
+    details = champions.select("champion", "tags", "difficulty").join(_images(aliases), "champion", "full")
     return (
-        with_images(join_lookup(recommendations, details, ["champion"], "left"), aliases)
+        join_lookup(recommendations, materialize(details, "details"), ["champion"], "left")
         .withColumns({"win_rate": round_exact(F.col("win_rate"), 3), "score": round_exact(F.col("score"), 4)})
         .select("player_id", "rank", *SHOWN_COLUMNS)
     )
@@ -91,3 +92,7 @@ def flatten_reports(served: DataFrame) -> DataFrame:
         "shown.icon",
         "shown.splash",
     )
+
+
+def _images(aliases: DataFrame) -> DataFrame:
+    return aliases.selectExpr("alias AS champion", "icon", "splash")

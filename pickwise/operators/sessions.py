@@ -10,12 +10,7 @@ from pickwise.operators.relational import exprs
 
 SESSION_GAP = timedelta(minutes=90)
 
-_SPAN = (
-    "min(session_start) AS session_start",
-    "max(session_end) AS session_end",
-    "sum(games) AS games",
-    "bool_or(is_new) AS is_new",
-)
+_MERGED = ("max(session_end) AS session_end", "sum(games) AS games", "bool_or(is_new) AS is_new")
 
 
 def within_reach(stored: DataFrame, listed: DataFrame, gap: timedelta = SESSION_GAP) -> DataFrame:
@@ -41,16 +36,17 @@ def session_changes(stored: DataFrame, listed: DataFrame, gap: timedelta = SESSI
     slot = time_slot(epoch_micros(F.col("session_start")), gap // timedelta(microseconds=1))
     in_order = Window.partitionBy("player_id").orderBy("slot")
     busy_until = F.max("session_end").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+    starts = "min(session_start) AS start", "min(if(is_new, NULL, session_start)) AS stored"
+    # A slot counts towards the session it lies in. A stored session that no longer opens one is absorbed.
+    affected = "if(stored <> opened, array(opened, stored), array(opened))"
     return (
         pieces.groupBy("player_id", slot.alias("slot"))
-        .agg(*exprs(*_SPAN, "min(if(is_new, NULL, session_start)) AS stored_start"))
-        .withColumn("follows_break", F.col("session_start") > busy_until + gap)
-        .withColumn("breaks", F.count_if("follows_break").over(in_order))
-        .groupBy("player_id", "breaks")
-        .agg(*exprs(*_SPAN, "collect_list(stored_start) AS stored_starts"))
-        .where("is_new")
-        .selectExpr("*", "explode(array_union(stored_starts, array(session_start))) AS start")
-        .selectExpr(
-            "player_id", "start AS session_start", "session_end", "games", "start <> session_start AS deleted"
-        )
+        .agg(*exprs(*_MERGED, *starts))
+        .withColumn("continues", F.col("start") <= busy_until + gap)
+        .withColumn("opened", F.expr("max(if(continues, NULL, start))").over(in_order))
+        .selectExpr("*", f"explode({affected}) AS session_start")
+        .groupBy("player_id", "session_start")
+        .agg(*exprs(*_MERGED, "bool_or(session_start <> opened) AS deleted"))
+        .where("is_new OR deleted")
+        .drop("is_new")
     )

@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 
 from pickwise.concurrency import run_together
 from pickwise.functions.times import clock_time
-from pickwise.operators import accounts, catalog, evaluation, history, meta, picks, profiles, recommender
-from pickwise.rules import MIN_GAMES
+from pickwise.jobs.ranking import Ranking
+from pickwise.operators import accounts, catalog, evaluation, history, picks, profiles, recommender
+from pickwise.settings import DEFAULTS, Settings
 from pickwise.sources.schemas import PICK_COLUMNS
 from pickwise.sources.scratch import materialize, scratch_path
 from pickwise.sources.tables import Tables
@@ -22,16 +23,16 @@ class Datasets(Tables):
     """Tables and what follows from them. With `before`, the dump and the match list end at that time."""
 
     def __init__(
-        self, spark: SparkSession, folder: str, before: datetime | None = None, min_games: int = MIN_GAMES
+        self, spark: SparkSession, folder: str, before: datetime | None = None, settings: Settings = DEFAULTS
     ) -> None:
         super().__init__(spark, folder)
-        self._before = before
-        self._min_games = min_games
+        self.before = before
+        self.settings = settings
 
     def read(self, name: str, pick_columns: Collection[str] = PICK_COLUMNS) -> DataFrame:
         table = super().read(name, pick_columns)
-        if self._before and name in _KNOWN_AT:
-            return table.where(F.col(_KNOWN_AT[name]) < clock_time(self._before))
+        if self.before and name in _KNOWN_AT:
+            return table.where(F.col(_KNOWN_AT[name]) < clock_time(self.before))
         return table
 
     def output(self, label: str) -> str:
@@ -43,13 +44,13 @@ class Datasets(Tables):
         return picks.flatten_picks(self.matches(*columns))
 
     def careers(self, *columns: str, known: Sequence[str] = ()) -> DataFrame:
-        """Each player's pick in each dated match: their lowest seat in which the columns `known` are filled."""
+        """Each player's pick in each dated match: their lowest seat with the columns `known` filled."""
         dated = self.matches("player_id", *known, *columns).where("match_ts IS NOT NULL")
         return picks.first_picks(dated, known)
 
     def later_matches(self, *columns: str) -> DataFrame:
         """The match documents from `before` on, with the fields behind the given pick columns."""
-        return self.matches(*columns).where(F.col("match_ts") >= clock_time(self._before))
+        return self.matches(*columns).where(F.col("match_ts") >= clock_time(self.before))
 
     def later_picks(self) -> DataFrame:
         """Who picked which champion from `before` on, possibly more than once."""
@@ -61,24 +62,29 @@ class Datasets(Tables):
 
     def slots(self) -> DataFrame:
         """Every listed player's newest matches, usable or not."""
-        return history.recent_slots(self.read("match_index"), self.history_matches())
+        index, matches = self.read("match_index"), self.history_matches()
+        return history.recent_slots(index, matches, self.settings.history_length)
 
     def history(self, *extra_columns: str) -> DataFrame:
         """Every listed player's history, with any further pick columns."""
-        matches = self.history_matches(*extra_columns)
-        return history.build_history(self.read("match_index"), matches, extra_columns=extra_columns)
+        index, matches = self.read("match_index"), self.history_matches(*extra_columns)
+        return history.build_history(index, matches, self.settings.history_length, extra_columns)
 
     def pools(self) -> DataFrame:
         """Every player's pool of recently played champions."""
         return profiles.summarize(self.history()).select("player_id", "pool")
 
+    def ranking(self) -> Ranking:
+        """The recommender's steps under the curated catalog."""
+        return Ranking(self.read("champions"), self.settings)
+
     def profiles(self) -> DataFrame:
         """Every player's profile under the curated catalog."""
-        return profiles.build_profiles(self.history(), self.read("champions"))
+        return self.ranking().profiles(history.to_history(self.slots()))
 
     def offers(self) -> DataFrame:
         """What the recommender chooses from. The meta is computed now, so that its size is known."""
-        stored = materialize(meta.build_meta(self.read("match_lines"), self._min_games), "meta")
+        stored = materialize(self.ranking().meta(self.read("match_lines")), "meta")
         return recommender.build_offers(stored, self.read("champions"))
 
     def recommender_inputs(self, *extra_columns: str) -> list[DataFrame]:
@@ -95,7 +101,7 @@ class Datasets(Tables):
 
     def recommendations(self) -> DataFrame:
         """Every player's recommendations, straight from the match store."""
-        return recommender.recommend(*self.recommender_inputs())
+        return self.ranking().recommend(*self.recommender_inputs())
 
     def requests(self) -> DataFrame:
         """Every request, resolved to a player where possible."""

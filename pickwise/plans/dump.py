@@ -117,6 +117,14 @@ def tier_list(spark: SparkSession, data_dir: str) -> DataFrame:
     return meta.tier_list(meta.build_meta(Datasets(spark, data_dir).read("match_lines")))
 
 
+def meta_smoothed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A usable win rate for every champion and role, also below the threshold, where luck dominates.
+
+    Each rate is drawn towards its role's. `trust` runs from 0, for too few games to tell, towards 1.
+    """
+    return meta.smoothed_meta(meta.count_lines(Datasets(spark, data_dir).read("match_lines")))
+
+
 def sampled_meta(spark: SparkSession, data_dir: str) -> DataFrame:
     """A quick preview of the meta from a repeatable tenth of the lines.
 

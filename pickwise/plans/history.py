@@ -7,7 +7,7 @@ from pickwise.functions.times import clock_time
 from pickwise.jobs import builds
 from pickwise.jobs.requests import Requests
 from pickwise.jobs.stores import AccountStore, HistoryStore
-from pickwise.operators import accounts, history, quality
+from pickwise.operators import accounts, history, quality, suggestions
 from pickwise.plans.datasets import Datasets
 from pickwise.rules import COUNTERS, CUTOFF
 from pickwise.sources import files
@@ -22,6 +22,16 @@ def resolve_handles(spark: SparkSession, data_dir: str) -> DataFrame:
     return Datasets(spark, data_dir).requests().select("request_id", "name", "tag", "player_id", "status")
 
 
+def suggest_handles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every typed handle that found no account, with the known handle that was probably meant.
+
+    A suggestion differs in case or white space, and by at most one more character, such as a missing '#'.
+    """
+    data = Datasets(spark, data_dir)
+    requests = accounts.distinct_requests(data.read("lookups"))
+    return suggestions.suggest_handles(requests, accounts.handle_owners(data.read("accounts")))
+
+
 def upsert_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The current handle of every open account, from a log that is taken in as two batches.
 

@@ -1,5 +1,7 @@
 """Queries that fit a model and apply it. Those that predict learn only from what precedes the cutoff."""
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -24,6 +26,15 @@ def player_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
     return ratings.player_ratings(Datasets(spark, data_dir).matches("game_mode", "player_id", "win"))
 
 
+def meta_by_rating(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A separate meta for each level of ranked play, since what wins among the best need not win for others.
+
+    A match's level is the mean final rating of its ten players, in bands of 50 points. There is no threshold.
+    """
+    matches = Datasets(spark, data_dir).matches("game_mode", "player_id", "champion", "role", "win")
+    return ratings.meta_by_rating(matches, player_ratings(spark, data_dir))
+
+
 def champion_strength(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each champion's strength in a role, corrected for the opponents it met.
 
@@ -47,8 +58,7 @@ def learn_score_weights(spark: SparkSession, data_dir: str) -> DataFrame:
     One row per coefficient of a logistic model, the intercept included.
     """
     data = Datasets(spark, data_dir, before=CUTOFF)
-    candidates = recommender.rankable_candidates(*data.recommender_inputs("adopted"))
-    return score_weights.learn_weights(candidates, data.output("score-weights"))
+    return _train_weights(data, data.output("score-weights"))
 
 
 def recommend_latent_factors(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -57,7 +67,7 @@ def recommend_latent_factors(spark: SparkSession, data_dir: str) -> DataFrame:
     It learns from the histories as they stood at the cutoff, so later play can judge it.
     """
     data = Datasets(spark, data_dir, before=CUTOFF)
-    return TasteModel.train(data.history(), data.output("taste-model")).recommend()
+    return _train_tastes(data, data.output("taste-model"))
 
 
 def playstyle_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -66,10 +76,7 @@ def playstyle_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     Styles are k-means clusters of the four mean features. Players with an unknown mean are left out.
     """
     data = Datasets(spark, data_dir)
-    points = materialize(data.profiles().select("player_id", *FEATURES).dropna(), "points")
-    path = data.output("playstyles")
-    playstyles.save_centers(spark, playstyles.fit_centers(points), path)
-    return playstyles.assign_styles(points, playstyles.load_centers(spark, path)).drop(*FEATURES)
+    return _train_playstyles(data, data.output("playstyles"))
 
 
 def draft_win_model(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -77,12 +84,8 @@ def draft_win_model(spark: SparkSession, data_dir: str) -> DataFrame:
 
     The model sees earlier matches only, so `won` beside `probability` is an honest test of it.
     """
-    data = Datasets(spark, data_dir)
-    matches = data.matches("game_mode", "champion", "team", "win")
-    drafts = materialize(draft.complete_drafts(matches), "drafts")
-    is_early = F.col("match_ts") < clock_time(CUTOFF)
-    model = draft.train(drafts.where(is_early), data.output("draft-model"))
-    return draft.predict(model, drafts.where(~is_early)).select("match_id", "won", "probability")
+    data = Datasets(spark, data_dir, before=CUTOFF)
+    return _train_drafts(data, data.output("draft-model"))
 
 
 def impute_roles(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -90,11 +93,8 @@ def impute_roles(spark: SparkSession, data_dir: str) -> DataFrame:
 
     The model learns from picks before the cutoff, and sees only champion, duration and counters.
     """
-    data = Datasets(spark, data_dir)
-    matches = data.matches("champion", "role", "duration", *COUNTERS)
-    training, others = roles.split_picks(matches, CUTOFF)
-    predicted = roles.predict(files.write_parquet(roles.train(training), data.output("role-model")), others)
-    return predicted.selectExpr("match_id", "seat", "role AS known_role", "predicted_role")
+    data = Datasets(spark, data_dir, before=CUTOFF)
+    return _train_roles(data, data.output("role-model"))
 
 
 def champion_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -124,3 +124,42 @@ def tune_recommender(spark: SparkSession, data_dir: str) -> DataFrame:
         lambda: materialize(meta.count_lines(data.read("match_lines")), "pick-counts"),
     )
     return search.evaluate(profiles, counts, champions)
+
+
+def _train_weights(data: Datasets, path: str) -> DataFrame:
+    candidates = recommender.rankable_candidates(*data.recommender_inputs("adopted"))
+    return score_weights.learn_weights(candidates, path)
+
+
+def _train_tastes(data: Datasets, path: str) -> DataFrame:
+    return TasteModel.train(data.history(), path).recommend(data.settings.recommendations)
+
+
+def _train_playstyles(data: Datasets, path: str) -> DataFrame:
+    points = materialize(data.profiles().select("player_id", *FEATURES).dropna(), "points")
+    playstyles.save_centers(data.spark, playstyles.fit_centers(points), path)
+    return playstyles.assign_styles(points, playstyles.load_centers(data.spark, path)).drop(*FEATURES)
+
+
+def _train_drafts(data: Datasets, path: str) -> DataFrame:
+    matches = data.matches("game_mode", "champion", "team", "win")
+    drafts = materialize(draft.complete_drafts(matches), "drafts")
+    is_early = F.col("match_ts") < clock_time(data.before)
+    model = draft.train(drafts.where(is_early), path)
+    return draft.predict(model, drafts.where(~is_early)).select("match_id", "won", "probability")
+
+
+def _train_roles(data: Datasets, path: str) -> DataFrame:
+    training, others = roles.split_picks(data.matches("champion", "role", "duration", *COUNTERS), data.before)
+    predicted = roles.predict(files.write_parquet(roles.train(training), path), others)
+    return predicted.selectExpr("match_id", "seat", "role AS known_role", "predicted_role")
+
+
+# Each stored model by name: learns from the data before its cutoff, stores itself at a path, and is applied.
+TRAINERS: dict[str, Callable[[Datasets, str], DataFrame]] = {
+    "score-weights": _train_weights,
+    "tastes": _train_tastes,
+    "playstyles": _train_playstyles,
+    "drafts": _train_drafts,
+    "roles": _train_roles,
+}

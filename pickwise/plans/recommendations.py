@@ -10,10 +10,9 @@ from pickwise.jobs.stores import ServingTable
 from pickwise.operators import advice, coplay, evaluation, meta, point_in_time, recommender, reports, teams
 from pickwise.operators.history import to_history
 from pickwise.operators.picks import flatten_picks
-from pickwise.operators.profiles import build_profiles
-from pickwise.operators.spelling import respell
 from pickwise.plans.datasets import Datasets
 from pickwise.rules import CUTOFF
+from pickwise.settings import Settings
 from pickwise.sources import files
 from pickwise.sources.scratch import materialize
 
@@ -32,7 +31,7 @@ def recommend(spark: SparkSession, data_dir: str) -> DataFrame:
         lambda: files.write_csv(data.read("champions"), catalog_path),
         lambda: builds.publish_meta(spark, data.path("match_lines"), meta_path),
     )
-    return builds.recommend_from_files(spark, history_path, catalog_path, meta_path)
+    return builds.recommend_from_files(files.read_history_csv(spark, history_path), catalog_path, meta_path)
 
 
 def candidate_scores(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -50,7 +49,7 @@ def recommend_distinct_champions(spark: SparkSession, data_dir: str) -> DataFram
 
     Each champion competes in its better role only.
     """
-    return recommender.recommend(*Datasets(spark, data_dir).recommender_inputs(), distinct_champions=True)
+    return Datasets(spark, data_dir, settings=Settings(distinct_champions=True)).recommendations()
 
 
 def recommend_normalized_names(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -58,18 +57,7 @@ def recommend_normalized_names(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Both the dump and the histories are respelled, and spellings merge before the meta's threshold applies.
     """
-    data = Datasets(spark, data_dir)
-    champions = data.read("champions")
-
-    def store_profiles() -> DataFrame:
-        profiles = build_profiles(respell(data.history(), champions), champions)
-        return materialize(profiles.select("player_id", *recommender.PROFILE_COLUMNS), "profiles")
-
-    def store_offers() -> DataFrame:
-        counts = meta.add_counts(respell(meta.count_lines(data.read("match_lines")), champions))
-        return recommender.build_offers(materialize(meta.to_meta(counts), "meta"), champions)
-
-    return recommender.recommend(*run_together(spark, store_profiles, store_offers))
+    return Datasets(spark, data_dir, settings=Settings(normalize_names=True)).recommendations()
 
 
 def recommend_by_coplay(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -102,6 +90,16 @@ def recommend_bans(spark: SparkSession, data_dir: str) -> DataFrame:
     return advice.suggest_bans(data.history(), materialize(counters, "counters"))
 
 
+def recommendation_reasons(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each recommendation, the recently played champion that it is most like: 'because you play ...'.
+
+    Likeness is the distance between catalog features. Among equally close champions, the most played wins.
+    """
+    data = Datasets(spark, data_dir)
+    profiles, offers = data.recommender_inputs("played")
+    return advice.closest_played(recommender.recommend(profiles, offers), profiles, data.read("champions"))
+
+
 def recommendation_cards(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each recommendation ready for display, with its splash image and cleaned tags.
 
@@ -120,14 +118,10 @@ def player_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     data = Datasets(spark, data_dir)
     meta_path, assets_path = data.output("meta"), data.output("assets")
-
-    def profile_requests() -> tuple[Requests, DataFrame]:
-        resolved = Requests(data.read("lookups"), data)
-        return resolved, resolved.profiles()
-
-    (requests, profiles), *_ = run_together(
+    requests = Requests(data.read("lookups"), data)
+    profiles, *_ = run_together(
         spark,
-        profile_requests,
+        requests.profiles,
         lambda: builds.publish_meta(spark, data.path("match_lines"), meta_path),
         lambda: builds.publish_assets(data.read("catalog_docs"), assets_path),
     )

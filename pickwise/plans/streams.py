@@ -5,7 +5,6 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 
 from pickwise.concurrency import run_together
-from pickwise.operators import recommender
 from pickwise.operators.accounts import handle_owners
 from pickwise.plans.datasets import Datasets
 from pickwise.sources import files
@@ -83,18 +82,22 @@ def _owners(data: Datasets) -> DataFrame:
     return materialize(handle_owners(data.read("accounts")), "owners")
 
 
+def _live_profiles(data: Datasets, folder: str) -> LiveProfiles:
+    return LiveProfiles(data.spark, folder, data.read("champions"), data.settings.history_length)
+
+
 def _lookup_service(data: Datasets, folder: str) -> LookupService:
     owners, (profiles, offers) = run_together(data.spark, lambda: _owners(data), data.recommender_inputs)
-    answers = prepare_answers(owners, profiles, recommender.recommend(profiles, offers))
+    answers = prepare_answers(owners, profiles, data.ranking().recommend(profiles, offers))
     return LookupService(data.spark, folder, files.write_parquet(answers, f"{folder}/prepared"))
 
 
 # Each stream job by name, made from the data folder that holds its static tables and a folder of its own.
 STREAM_JOBS: dict[str, Callable[[Datasets, str], StreamJob]] = {
-    "meta": lambda data, folder: LiveMeta(data.spark, folder),
+    "meta": lambda data, folder: LiveMeta(data.spark, folder, data.settings.min_games),
     "dump-intake": lambda data, folder: DumpIntake(data.spark, folder),
     "daily-picks": lambda data, folder: DailyPicks(data.spark, folder),
-    "player-profiles": lambda data, folder: LiveProfiles(data.spark, folder, data.read("champions")),
+    "player-profiles": _live_profiles,
     "play-sessions": lambda data, folder: PlaySessions(data.spark, folder),
     "serve-lookups": _lookup_service,
     "lookup-followups": lambda data, folder: LookupFollowups(data.spark, folder, _owners(data)),

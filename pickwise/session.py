@@ -10,6 +10,9 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     # Split a hot join key even when that costs a later operator one more shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Jobs, passes and stream batches repeat the same steps. Keep their compiled code, and let them share it.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.codegen.useIdInClassName": "false",
     # Recording the Python call site of every column makes building a plan several times slower.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

@@ -32,6 +32,13 @@ def replacing(frame: DataFrame, path: str) -> DataFrameWriter:
     return frame.write.mode("overwrite")
 
 
+def finished(spark: SparkSession, path: str) -> str:
+    """`path`, unless Spark is still writing to it or was stopped doing so. It would read as too few rows."""
+    if Folder(spark, path).holds("_temporary"):
+        raise FileNotFoundError(f"{path} is only partly written")
+    return path
+
+
 def read_folders(spark: SparkSession, schema: str, folders: Sequence[str], **options: str) -> DataFrame:
     """Parquet folders as one table. Without any, the optimizer can see that the table is empty."""
     reader = spark.read.schema(schema)
@@ -60,17 +67,17 @@ def write_rows(spark: SparkSession, rows: Sequence[Sequence], schema: str, path:
 
 def read_meta(spark: SparkSession, path: str) -> DataFrame:
     """The stored meta table."""
-    return spark.read.schema(schemas.META).parquet(path)
+    return spark.read.schema(schemas.META).parquet(finished(spark, path))
 
 
 def read_recommendations(spark: SparkSession, path: str) -> DataFrame:
     """The stored recommendations."""
-    return spark.read.schema(schemas.RECOMMENDATIONS).parquet(path)
+    return spark.read.schema(schemas.RECOMMENDATIONS).parquet(finished(spark, path))
 
 
 def read_rejected_requests(spark: SparkSession, path: str) -> DataFrame:
     """The stored requests that got no report."""
-    return spark.read.schema(schemas.REJECTED_REQUESTS).parquet(path)
+    return spark.read.schema(schemas.REJECTED_REQUESTS).parquet(finished(spark, path))
 
 
 def read_json_lines(spark: SparkSession, path: str) -> DataFrame:
@@ -94,6 +101,29 @@ def read_catalog_documents(spark: SparkSession, path: str) -> DataFrame:
     return landed.selectExpr("version", "value AS doc")
 
 
+def read_catalog_versions(spark: SparkSession, path: str) -> DataFrame:
+    """The downloaded version list, a JSON array with the newest first, in the shape of `catalog_versions`."""
+    return (
+        _read_json_value(spark, path, "array<string>")
+        .selectExpr("posexplode(value) AS (place, version)")
+        .selectExpr("bigint(place) AS list_pos", "version")
+    )
+
+
+def read_lane_rules(spark: SparkSession, path: str) -> DataFrame:
+    """A JSON object of champion names by lane, in order of priority, in the shape of `lane_rules`."""
+    return (
+        _read_json_value(spark, path, "map<string, array<string>>")
+        .selectExpr("posexplode(value) AS (priority, lane, champions)")
+        .selectExpr("priority", "lane", "explode(champions) AS champion")
+    )
+
+
+def _read_json_value(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    text = spark.read.text(finished(spark, path), wholetext=True)
+    return text.select(F.from_json("value", schema, {"mode": "FAILFAST"}).alias("value"))
+
+
 def write_csv(frame: DataFrame, path: str) -> None:
     """Replace a folder of semicolon CSV files. Text reads back unchanged, outer spaces included."""
     replacing(frame, path).options(
@@ -110,6 +140,17 @@ def read_history_csv(spark: SparkSession, path: str) -> DataFrame:
     return _read_csv(spark, path, schemas.HISTORY)
 
 
+def read_player_files(spark: SparkSession, path: str) -> DataFrame:
+    """Histories from one semicolon CSV file per player, which holds no ids or times.
+
+    The file's name, without '.csv', is the `player_id`. Columns go by position, whatever their headers.
+    """
+    # File names arrive percent-encoded, and `url_decode` would take a plus for a space.
+    name = F.url_decode(F.expr("replace(_metadata.file_name, '+', '%2B')"))
+    player_id = F.regexp_replace(name, r"\.csv$", "").alias("player_id")
+    return _read_csv(spark, path, schemas.PLAYER_FILE).select(player_id, "*")
+
+
 def read_catalog_csv(spark: SparkSession, path: str) -> DataFrame:
     """The champion catalog from semicolon CSV."""
     return _read_csv(spark, path, schemas.CATALOG)
@@ -117,7 +158,7 @@ def read_catalog_csv(spark: SparkSession, path: str) -> DataFrame:
 
 def _read_csv(spark: SparkSession, path: str, schema: str) -> DataFrame:
     return spark.read.options(**_CSV_DIALECT).csv(
-        path, schema, multiLine=True, nullValue=_UNUSED_NULL_MARKER, mode="FAILFAST"
+        finished(spark, path), schema, multiLine=True, nullValue=_UNUSED_NULL_MARKER, mode="FAILFAST"
     )
 
 
@@ -137,8 +178,8 @@ def write_assets(assets: DataFrame, path: str) -> None:
 def read_assets(spark: SparkSession, path: str) -> DataFrame:
     """One row per asset, with its `position` among the keys of the asset file."""
     return (
-        spark.read.text(path, wholetext=True)
-        .selectExpr(f"posexplode(from_json(value, '{schemas.ASSET_FILE}')) AS (position, id, asset)")
+        _read_json_value(spark, path, schemas.ASSET_FILE)
+        .selectExpr("posexplode(value) AS (position, id, asset)")
         .select("position", "id", "asset.name", "asset.splash", "asset.icon")
     )
 
@@ -150,4 +191,4 @@ def write_reports(reports: DataFrame, path: str) -> None:
 
 def read_reports(spark: SparkSession, path: str) -> DataFrame:
     """The nested reports."""
-    return spark.read.json(path, schemas.REPORT, mode="FAILFAST")
+    return spark.read.json(finished(spark, path), schemas.REPORT, mode="FAILFAST")

@@ -17,6 +17,10 @@ class Folder:
             return []
         return sorted(status.getPath().getName() for status in self._file_system.listStatus(self._path))
 
+    def entry_count(self) -> int:
+        """Number of files and folders directly inside. Unlike `names`, this takes no call per file."""
+        return len(self._file_system.listStatus(self._path)) if self._file_system.exists(self._path) else 0
+
     def holds(self, name: str) -> bool:
         """Whether a file or folder of this name lies directly inside."""
         return self._file_system.exists(self._to_path(self._path, name))

@@ -50,6 +50,7 @@ class MergeTable:
         self._schema = f"{schema}, step int"
         self._merge = merge
         self._markers = Folder(spark, f"{path}/commits")
+        self._known_parts: list[_Part] = []
 
     def batches(self) -> list[str]:
         """The names of the batches that have been applied, oldest first."""
@@ -88,6 +89,7 @@ class MergeTable:
         folder = f"{first_step}.{step}.{batch}.{uuid.uuid4().hex[:12]}"
         rows.withColumn("step", F.lit(step)).write.parquet(f"{self._path}/data/{folder}")
         self._markers.mark(folder)
+        self._known_parts = [*self._known_parts, _Part(first_step, step, batch, folder)]
 
     def _compact(self) -> None:
         newest = self._current_parts()[-COMPACT_EVERY:]
@@ -97,10 +99,12 @@ class MergeTable:
             self._compact()
 
     def _parts(self) -> list[_Part]:
-        """Every committed part, in the order of writing."""
-        fields = [(*name.split("."), name) for name in self._markers.names()]
-        parts = [_Part(int(first), int(step), batch, name) for first, step, batch, _, name in fields]
-        return sorted(parts, key=lambda part: (part.step, part.span))
+        """Every committed part, oldest first. Markers are never removed, so their count shows any news."""
+        if self._markers.entry_count() != len(self._known_parts):
+            fields = [(*name.split("."), name) for name in self._markers.names()]
+            parts = [_Part(int(first), int(step), batch, name) for first, step, batch, _, name in fields]
+            self._known_parts = sorted(parts, key=lambda part: (part.step, part.span))
+        return self._known_parts
 
     def _current_parts(self) -> list[_Part]:
         """The parts that no compaction has replaced."""

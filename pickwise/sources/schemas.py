@@ -82,11 +82,11 @@ CATALOG_ENTRY = (
 
 CATALOG = "champion string, lane string, tags string, difficulty int, attack int, defense int, magic int"
 META = "champion string, role string, win_rate double, games bigint"
-HISTORY = (
-    "player_id string, match_id string, match_ts timestamp_ntz, player_name string, champion string, "
-    "role string, win int, kills int, deaths int, assists int, kda double, damage_dealt int, "
-    "damage_taken int, gold int, vision int"
+PLAYER_FILE = (
+    "player_name string, champion string, role string, win int, kills int, deaths int, assists int, "
+    "kda double, damage_dealt int, damage_taken int, gold int, vision int"
 )
+HISTORY = f"player_id string, match_id string, match_ts timestamp_ntz, {PLAYER_FILE}"
 RECOMMENDATIONS = (
     "player_id string, rank int, champion string, role string, win_rate double, games bigint, score double"
 )

@@ -1,5 +1,6 @@
 """The commands, chained as an operator would run them."""
 
+import json
 import re
 import shutil
 from pathlib import Path
@@ -7,7 +8,8 @@ from pathlib import Path
 import pytest
 
 from pickwise.cli import main
-from pickwise.jobs.stores import HistoryStore, MatchStore, MetaStore
+from pickwise.jobs.stores import HistoryStore, MatchStore, MetaStore, ServingTable
+from pickwise.models.score_weights import load_weights
 from pickwise.plans.index import sql_statement
 from pickwise.sources import files
 from pickwise.streaming.dump import LiveMeta
@@ -32,6 +34,47 @@ def test_the_builds_lead_from_raw_tables_to_one_players_report(spark, season, tm
     assert any((shown.icon or "").startswith("https://images.example/") for shown in report.recommendations)
 
 
+def test_a_catalog_from_json_files_serves_histories_of_one_file_per_player(spark, tmp_path):
+    features = {"attack": 5, "defense": 5, "magic": 5, "difficulty": 5}
+    entries = {name: {"name": name, "tags": ["Scout"], "info": features} for name in ("Archer", "Witch")}
+    dump = [line(0, match("m", at(0), [pick(champion=name)]))[-1] for name in entries]
+    header = ";".join(f"column {number}" for number in range(12))
+    written = {
+        "versions.json": '["9.1", "10.1"]',
+        "lanes.json": '{"Top": ["Archer"], "Mid": ["Archer"]}',
+        "docs/version=9.1/champions.json": json.dumps({"data": entries}, indent=2),
+        "dump.jsonl": "\n".join(dump),
+        "players/Ana #EU+1.csv": f"{header}\r\nAna;Archer;TOP;1;2;0;3;5.0;9;9;9;1\r\n",
+        "players/Bo.csv": f"{header}\r\nBo;Witch;;0;0;1;0;0.0;9;9;9;1\r\nBo;Witch;TOP;0;0;1;0;0.0;9;9;9;1",
+    }
+    for name, text in written.items():
+        (tmp_path / name).parent.mkdir(parents=True, exist_ok=True)
+        (tmp_path / name).write_bytes(text.encode())
+    catalog, meta, best = (f"{tmp_path}/{name}" for name in ("catalog", "meta", "best"))
+    sources = {"versions": "versions.json", "lanes": "lanes.json", "documents": "docs"}
+    main(["catalog", "unused", catalog, *[f"--{flag}={tmp_path}/{name}" for flag, name in sources.items()]])
+    main(["meta", f"{tmp_path}/dump.jsonl", meta, "--min-games", "0"])
+    main(["recommend", f"{tmp_path}/players", catalog, meta, best, "--player-files"])
+
+    lanes = rows(files.read_catalog_csv(spark, catalog), "champion", "lane")
+    assert lanes == [("Archer", "Top"), ("Witch", "Other")]
+    advised = rows(files.read_recommendations(spark, best), "player_id", "champion")
+    assert advised == [("Ana #EU+1", "Witch"), ("Bo", "Archer")]
+
+
+def test_a_trained_model_outlasts_its_command(spark, season, tmp_path):
+    main(["train", "score-weights", season, str(tmp_path), "--before", "2025-06-01T02:00+02:00"])
+    assert load_weights(spark, f"{tmp_path}/model").similarity > 0
+    examples = rows(spark.read.parquet(f"{tmp_path}/results"), "examples")
+    assert set(examples) == {(len(stated("early_candidates", season)),)}
+
+
+def test_the_check_stores_one_finding_per_violation(spark, season, tmp_path):
+    main(["check", season, str(tmp_path)])
+    violations = stated("match_quality_report", season)["violations"].sum()
+    assert spark.read.parquet(str(tmp_path)).count() == violations
+
+
 def test_the_update_commands_fill_their_stores(spark, season, tmp_path):
     dump = f"{season}/match_lines.parquet"
     main(["update-meta", dump, f"{tmp_path}/meta"])
@@ -39,7 +82,9 @@ def test_the_update_commands_fill_their_stores(spark, season, tmp_path):
     main(["merge-dump", dump, f"{tmp_path}/matches", "dump"])
     main(["update-accounts", season, f"{tmp_path}/accounts", "all"])
     main(["update-history", season, f"{tmp_path}/history", "all"])
+    main(["update-recommendations", season, f"{tmp_path}/serving", "all"])
     stored = {
+        "recommend": ServingTable(spark, f"{tmp_path}/serving").read(),
         "meta_incremental": MetaStore(spark, f"{tmp_path}/meta").read_published(),
         "merge_dump_into_store": MatchStore(spark, f"{tmp_path}/matches").read(),
         "upsert_accounts": spark.read.parquet(f"{tmp_path}/accounts/open_accounts"),

@@ -6,10 +6,10 @@ from random import Random
 import pytest
 from pyspark.sql import functions as F
 
-from pickwise.operators import accounts, graphs, ordered, players
+from pickwise.operators import accounts, graphs, history, joins, ordered, players
 from pickwise.operators.joins import HotKeys
 from pickwise.operators.relational import contenders, top_per
-from tests.support.builders import at, champion, frame
+from tests.support.builders import at, champion, frame, match, pick
 from tests.support.compare import mapping, rows
 
 pytestmark = pytest.mark.usefixtures("plain_shuffles")
@@ -37,6 +37,33 @@ def test_a_salted_join_gives_the_same_rows_in_balanced_tasks(spark, skewed, how)
     assert largest_share(salted) < 0.3 < largest_share(plain)
 
 
+def test_a_table_is_small_by_its_bytes_as_well_as_its_rows(spark, monkeypatch):
+    monkeypatch.setattr(joins, "BROADCAST_ROWS", 100)
+    assert joins.is_small(spark.range(100)) and not joins.is_small(spark.range(101))
+    assert not joins.is_small(spark.range(1).selectExpr("array_repeat('wide', 10000)"))
+
+
+def test_a_prefilter_keeps_every_wanted_row_even_when_it_is_overfull(spark, monkeypatch):
+    every, wanted = spark.range(ROWS), spark.range(0, ROWS, 60)
+    monkeypatch.setattr(joins, "FILTER_WORDS", 1_000)
+    assert 1_000 <= joins.prefilter(every, wanted, "id").count() < 1_000 + ROWS / 300
+    monkeypatch.setattr(joins, "FILTER_WORDS", 16)
+    assert joins.prefilter(every, wanted, "id").where("id % 60 = 0").count() == 1_000
+
+
+@pytest.mark.parametrize("shared", [["player_id"], ["match_id"], ["player_id", "match_id"]])
+def test_slots_stay_balanced_when_a_third_of_the_list_shares_a_player_a_match_or_both(spark, shared):
+    ids = {"player_id": "'p' || id", "match_id": "'m' || id"}
+    columns = [f"if(id % 3 = 0 AND {name in shared}, 'hot', {sql}) AS {name}" for name, sql in ids.items()]
+    index = spark.range(ROWS).selectExpr(*columns, "TIMESTAMP_NTZ '2025-05-05' AS match_ts")
+    documents = frame(spark, "matches", [match("hot", at(0), [pick("hot"), pick("p3")])] * 2)
+    slots = history.recent_slots(index, documents)
+    kept = {("player_id",): 50, ("match_id",): ROWS / 3, ("player_id", "match_id"): 1}[tuple(shared)]
+    assert slots.count() == ROWS * 2 / 3 + kept
+    assert history.to_history(slots).count() == ("match_id" in shared)
+    assert largest_share(slots) < 0.25
+
+
 def test_a_hot_key_is_cut_into_ranges_and_still_totaled_as_one(skewed):
     assert largest_share(ordered.split_into_ranges(skewed, ["key", "id"]), "range_id") < 0.2
     totals = rows(ordered.running_total(skewed, ["key"], ["id"], "id"), "key", "id", "running_total")

@@ -40,6 +40,22 @@ def test_ratings_equal_a_replay_match_by_match(spark, season):
     assert rows(models.player_ratings(spark, season)) == sorted(expected)
 
 
+def test_each_rated_match_counts_in_the_band_of_its_mean_rating(spark, season):
+    def is_rated(seats):
+        results = seats["win"].value_counts().to_dict()
+        return len(seats) == seats["player_id"].nunique() == 10 and results == {True: 5, False: 5}
+
+    picks = stated("flatten_picks", season).query("game_mode == 'RANKED'").dropna(subset="match_ts")
+    rated = picks.groupby("match_id").filter(is_rated).merge(models.player_ratings(spark, season).toPandas())
+    rated["rating_from"] = rated.groupby("match_id")["rating"].transform("mean") // 50 * 50
+    key = ["rating_from", "role", "champion"]
+    groups = rated.fillna({"role": ""}).groupby(key)["win"]
+    found = models.meta_by_rating(spark, season).fillna("").toPandas().set_index(key)
+    assert found["games"].to_dict() == groups.size().to_dict()
+    assert found["win_rate"].to_dict() == pytest.approx(groups.mean().to_dict())
+    np.testing.assert_allclose(found.groupby(key[:2])["pick_share"].sum(), 1)
+
+
 def test_strengths_solve_their_equations(spark, season):
     found = models.champion_strength(spark, season).toPandas().set_index(["role", "champion"])
     duels = stated("lane_matchups", season).groupby(["role", "champion"])
@@ -243,6 +259,7 @@ def test_tuning_scores_each_combination_as_a_backtest_of_it_would(spark, season)
     "query",
     [
         models.player_ratings,
+        models.meta_by_rating,
         models.champion_strength,
         models.champion_switch_rank,
         models.recommend_latent_factors,

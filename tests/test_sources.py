@@ -94,3 +94,17 @@ def test_updates_and_deletes_survive_compaction(spark, tmp_path, monkeypatch):
 def test_a_batch_name_cannot_leave_the_table(spark, tmp_path):
     with pytest.raises(ValueError, match="batch name"):
         MergeTable(spark, str(tmp_path), COUNTS).apply("../elsewhere", frame(spark, COUNTS, []))
+
+
+def test_an_output_that_was_never_finished_is_not_read_as_empty(spark, tmp_path):
+    (tmp_path / "_temporary").mkdir()
+    for read in (files.read_meta, files.read_history_csv, files.read_assets, files.read_reports):
+        with pytest.raises(FileNotFoundError, match="partly written"):
+            read(spark, str(tmp_path))
+
+
+def test_a_reader_sees_the_batches_that_a_writer_adds_later(spark, tmp_path):
+    writer, reader = (MergeTable(spark, str(tmp_path), COUNTS) for _ in range(2))
+    for number, batch in enumerate(["first", "second"], 1):
+        writer.apply(batch, frame(spark, COUNTS, [(batch, 1)]))
+        assert reader.read().count() == number
