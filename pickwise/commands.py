@@ -151,6 +151,14 @@ def load_matches(spark: SparkSession, data: str, store: str, batch: str) -> None
     MatchStore(spark, store).load(batch, Datasets(spark, data).matches())
 
 
+def bucket_matches(spark: SparkSession, data: str, store: str, *, buckets: int = 4_096) -> None:
+    """Add fetched documents to a folder from which histories are built without shuffling them.
+
+    Name that folder in the setting bucketed_matches.
+    """
+    builds.bucket_matches(Datasets(spark, data).matches(), store, buckets)
+
+
 def merge_dump(spark: SparkSession, dump: str, store: str, batch: str) -> None:
     """Upsert a batch of dump lines into a match store."""
     MatchStore(spark, store).merge_dump(batch, store_parsed_lines(builds.read_dump(spark, dump)))
@@ -225,6 +233,7 @@ COMMANDS = (
     report,
     update_meta,
     load_matches,
+    bucket_matches,
     merge_dump,
     update_accounts,
     update_history,

@@ -9,7 +9,7 @@ from pickwise.rules import DEFAULT_WEIGHTS, FEATURE_SCALE, Weights
 
 
 def distance(left: Iterable[str], right: Iterable[str]) -> Column:
-    """Euclidean distance between two points, each given by the names of its coordinate columns."""
+    """Euclidean distance between two points, each given by the SQL for its coordinates."""
     squares = [f"({a} - {b}) * ({a} - {b})" for a, b in zip(left, right, strict=True)]
     return F.expr(f"sqrt({' + '.join(squares)})")
 

@@ -1,4 +1,4 @@
-"""The builds behind the product. Each replaces its output, so a rerun is safe, and returns what it stored."""
+"""The builds behind the product. A rerun is safe, and a build that publishes returns what it stored."""
 
 import logging
 
@@ -7,10 +7,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pickwise.concurrency import run_together
 from pickwise.jobs.ranking import Ranking
 from pickwise.operators import catalog, dump, history, meta, quality, reports
+from pickwise.operators.picks import distinct_matches
 from pickwise.rules import ASSET_BASE_URL, ASSET_VERSION, MIN_GAMES
 from pickwise.settings import DEFAULTS, Settings
 from pickwise.sources import files, schemas
+from pickwise.sources.buckets import BucketedMatches
 from pickwise.sources.scratch import materialize
+from pickwise.sources.tables import Tables
 
 logger = logging.getLogger(__name__)
 
@@ -60,6 +63,24 @@ def triage_dump(lines: DataFrame, folder: str) -> DataFrame:
     return files.write_parquet(judged, folder, "verdict").where("verdict = 'quarantined'").drop("verdict")
 
 
+def bucket_matches(matches: DataFrame, path: str, buckets: int) -> None:
+    """Shuffle a delivery of documents once, so that no later history build has to. They are its bulk."""
+    BucketedMatches(matches.sparkSession, path).append(distinct_matches(matches), buckets)
+
+
+def history_documents(tables: Tables, settings: Settings, *extra_columns: str) -> DataFrame:
+    """Match documents with at least the fields that histories and any further pick columns need."""
+    if settings.bucketed_matches:
+        return BucketedMatches(tables.spark, settings.bucketed_matches).read()
+    return tables.matches(*history.SOURCE_COLUMNS, *extra_columns)
+
+
+def collect_slots(tables: Tables, settings: Settings, players: DataFrame | None = None) -> DataFrame:
+    """The newest matches, usable or not, of every listed player or of the stored `players`."""
+    index, matches = tables.read("match_index"), history_documents(tables, settings)
+    return history.recent_slots(index, matches, settings.history_length, players)
+
+
 def publish_history(slots: DataFrame, history_path: str, skipped_path: str) -> DataFrame:
     """Write the usable ones of players' recent slots as history CSV, and the others as Parquet."""
     spark = slots.sparkSession

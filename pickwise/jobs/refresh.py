@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pickwise.concurrency import once, run_together
 from pickwise.jobs import builds
 from pickwise.jobs.ranking import Ranking
-from pickwise.operators import accounts, history, reports
+from pickwise.operators import accounts, reports
 from pickwise.settings import DEFAULTS, Settings
 from pickwise.sources import files, schemas
 from pickwise.sources.folders import Folder
@@ -66,8 +66,7 @@ class Refresh:
             case "meta":
                 files.write_parquet(self._ranking().meta(tables.read("match_lines")), path)
             case "history":
-                matches = tables.matches(*history.SOURCE_COLUMNS)
-                slots = history.recent_slots(tables.read("match_index"), matches, settings.history_length)
+                slots = builds.collect_slots(tables, settings)
                 builds.publish_history(slots, path, self.path("skipped_matches"))
             case "recommendations":
                 offers = self._ranking().offers(self.read("meta"))
@@ -118,6 +117,8 @@ class Refresh:
 
     def _current_run(self) -> Folder:
         inputs = [Folder(self._spark, self._tables.path(name)) for name in schemas.INPUT_TABLES]
+        if self._settings.bucketed_matches:
+            inputs.append(Folder(self._spark, self._settings.bucketed_matches))
         state = self._tables.folder, self._settings, [(table.size(), table.modified_at()) for table in inputs]
         fingerprint = hashlib.sha256(repr(state).encode()).hexdigest()[:16]
         runs = Folder(self._spark, self.path("_runs")).names()

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 
 from pickwise.concurrency import once, run_together
-from pickwise.jobs.builds import publish_history, publish_reports
+from pickwise.jobs.builds import collect_slots, publish_history, publish_reports
 from pickwise.jobs.ranking import Ranking
 from pickwise.operators import accounts, history, reports
 from pickwise.settings import DEFAULTS, Settings
@@ -59,5 +59,4 @@ class Requests:
         return materialize(accounts.resolve_handles(self._lookups, self._tables.read("accounts")), "requests")
 
     def _slots(self) -> DataFrame:
-        index, matches = self._tables.read("match_index"), self._tables.matches(*history.SOURCE_COLUMNS)
-        return history.recent_slots(index, matches, self._ranking.settings.history_length, self._resolved())
+        return collect_slots(self._tables, self._ranking.settings, self._resolved())

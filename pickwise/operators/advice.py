@@ -6,7 +6,8 @@ from pyspark.sql import functions as F
 from pickwise.functions.numbers import wilson_lower_bound
 from pickwise.functions.scoring import distance
 from pickwise.operators.joins import join_lookup
-from pickwise.operators.relational import first_per, top_per
+from pickwise.operators.profiles import with_features
+from pickwise.operators.relational import first_per, spread, top_per
 from pickwise.rules import FEATURES, HISTORY_LENGTH, RECOMMENDATIONS
 
 
@@ -42,19 +43,22 @@ def with_fallback(
 def closest_played(recommendations: DataFrame, profiles: DataFrame, champions: DataFrame) -> DataFrame:
     """Each recommendation with the `familiar_champion` of its player whose features lie closest to it.
 
-    `distance` is null if the catalog lacks a feature of every champion that the player has played.
+    A player with recommendations has played some champion with each feature, but perhaps none with all four.
+    `distance` is then null.
     """
-    new, old = ([f"{side}_{name}" for name in FEATURES] for side in ("new", "old"))
-    features = champions.selectExpr("champion", *[f"double({name})" for name in FEATURES])
-    pairs = (
-        recommendations.join(profiles.select("player_id", "pool", "played"), "player_id")
-        .transform(join_lookup, features.toDF("champion", *new), ["champion"])
-        .selectExpr("*", "explode_outer(pool) AS familiar_champion")
-        .transform(join_lookup, features.toDF("familiar_champion", *old), ["familiar_champion"], "left")
+    familiar = (
+        spread(profiles, ["player_id"])
+        .selectExpr("player_id", "explode(played) AS champion")
+        .groupBy("player_id", "champion")
+        .agg(F.count("*").alias("familiar_games"))
+        .transform(with_features, champions)
+        .withColumnsRenamed({name: f"familiar_{name}" for name in ("champion", *FEATURES)})
     )
-    games = F.expr("bigint(size(played) - size(array_remove(played, familiar_champion))) AS familiar_games")
-    compared = pairs.withColumn("distance", distance(new, old)).select(
-        "player_id", "rank", "champion", "role", "familiar_champion", games, "distance"
+    compared = (
+        with_features(recommendations, champions)
+        .join(familiar.hint("merge"), "player_id")
+        .withColumn("distance", distance(FEATURES, [f"double(familiar_{name})" for name in FEATURES]))
+        .select("player_id", "rank", "champion", "role", "familiar_champion", "familiar_games", "distance")
     )
     closest_first = [F.asc_nulls_last("distance"), F.desc("familiar_games"), "familiar_champion"]
     return first_per(compared, ["player_id", "rank"], closest_first)

@@ -1,15 +1,17 @@
 """The graph of players who meet in matches. Each pass stores its result, so lineage stays short."""
 
 from functools import reduce
+from itertools import count
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pickwise.operators.joins import is_small, join_lookup
+from pickwise.operators.joins import HotKeys, is_small, join_lookup
 from pickwise.operators.picks import KNOWN_TEAMS, distinct_matches
 from pickwise.operators.relational import exprs
 from pickwise.rules import BOT
-from pickwise.sources.scratch import materialize
+from pickwise.sources.files import write_parquet
+from pickwise.sources.scratch import materialize, scratch_path
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -23,7 +25,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     while True:
         ends = edges.selectExpr("stack(4, a, a, a, b, b, a, b, b) AS (vertex, neighbor)")
         lowest = F.expr(f"min(struct(xxhash64(neighbor, {len(merges)}), neighbor)).neighbor AS component")
-        merged = ends.groupBy("vertex").agg(lowest)
+        merged = materialize(ends.groupBy("vertex").agg(lowest), "merges")
         merges.append(merged)
         edges = (
             edges.join(merged.toDF("a", "new_a"), "a")
@@ -78,26 +80,35 @@ def premade_groups(links: DataFrame) -> DataFrame:
 def crawl_distance(index: DataFrame, requests: DataFrame) -> DataFrame:
     """For each human player, the `hops` through shared matches from the one with the most `requests`.
 
-    The search alternates between players and matches, so it never lists the pairs within a match.
-    Unreachable players get null.
+    The search alternates between players and matches, so it never lists the pairs within a match. Each level
+    is a partition of one table, which keeps the plan flat however deep the search goes. Unreachable players
+    get null.
     """
+    spark = index.sparkSession
     humans = index.where(f"player_id <> '{BOT}'").select("player_id", "match_id")
     listings = materialize(humans.distinct(), "listings")
-    players = listings.select("player_id").distinct()
+    players = materialize(listings.select("player_id").distinct(), "players")
     start = requests.join(players, "player_id").orderBy(F.desc("requests"), "player_id").limit(1)
-    levels = [materialize(start.select("player_id"), "level")]
-    while not levels[-1].isEmpty():
-        fetched = materialize(_follow(listings, levels[-1], "match_id"), "fetched")
+    folder = scratch_path(spark, "levels")
+    level = previous = write_parquet(start.select("player_id"), f"{folder}/hops=0")
+    for hops in count(1):
+        if level.isEmpty():
+            break
+        met, listings = _fellow_players(listings, level)
         # A level's neighbors lie in it, in the one before it, or in the next.
-        known = reduce(DataFrame.union, levels[-2:])
-        met = _follow(listings, fetched, "player_id")
-        levels.append(materialize(met.join(known, "player_id", "left_anti"), "level"))
-        if not is_small(fetched):
-            # Dropping the bulk of the listings once it is used makes the long tail of the search cheap.
-            listings = materialize(join_lookup(listings, fetched, ["match_id"], "left_anti"), "listings")
-    reached = [level.withColumn("hops", F.lit(hops)) for hops, level in enumerate(levels)]
-    return players.join(reduce(DataFrame.union, reached), "player_id", "left")
-
-
-def _follow(listings: DataFrame, sources: DataFrame, target: str) -> DataFrame:
-    return join_lookup(listings, sources, sources.columns, "left_semi").select(target).distinct()
+        new = met.join(level.union(previous).hint("merge"), "player_id", "left_anti")
+        previous, level = level, write_parquet(new, f"{folder}/hops={hops}")
+    return players.join(spark.read.schema("player_id string, hops int").parquet(folder), "player_id", "left")
+
+
+def _fellow_players(listings: DataFrame, players: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Everyone who shares a match with one of `players`, and the listings that are still worth searching."""
+    matches = join_lookup(listings, players, ["player_id"], "left_semi").select("match_id").distinct()
+    matches = materialize(matches.selectExpr("match_id", "true AS is_reached"), "reached-matches")
+    if is_small(matches):
+        return listings.join(F.broadcast(matches), "match_id").select("player_id").distinct(), listings
+    # Dropping the bulk of the listings once it is used makes the long tail of the search cheap.
+    marked = HotKeys(listings, ["match_id"]).join(listings, matches, "left")
+    marked = materialize(marked, "listings", "is_reached")
+    met = marked.where("is_reached").select("player_id").distinct()
+    return met, marked.where("is_reached IS NULL").drop("is_reached")

@@ -71,7 +71,7 @@ def checked_picks(matches: DataFrame) -> DataFrame:
 def all_slots(index: DataFrame, matches: DataFrame, players: DataFrame) -> DataFrame:
     """A slot for every listed match, however old, of the given `players` and possibly of a few others."""
     listings = listed_matches(prefilter(index, players, "player_id"))
-    return _fill_slots(listings, matches, HotKeys(index, ["match_id"]))
+    return _fill_slots(listings, matches, HotKeys(index, ["match_id"], count_copies=False))
 
 
 def recent_slots(
@@ -81,12 +81,14 @@ def recent_slots(
 
     The listings and documents of other players are then dropped as they are read.
     """
-    hot_matches = HotKeys(index, ["match_id"])
+    listings, hot_matches = index, HotKeys(index, ["match_id"])
     if players is not None:
-        index = prefilter(index, players, "player_id")
-        matches = prefilter(matches, index, "match_id")
-    # Copies share their match, so without a hot match no row has enough of them to need a shuffle of its own.
-    recent = newest(listed_matches(index) if hot_matches.found else index, length)
+        listings = prefilter(listings, players, "player_id")
+        matches = prefilter(matches, listings, "match_id")
+    # Copies share their match, so only a hot match can have enough of them to need a shuffle of their own.
+    if hot_matches.found:
+        listings, hot_matches = listed_matches(listings), HotKeys(index, ["match_id"], count_copies=False)
+    recent = newest(listings, length)
     if players is not None:
         recent = recent.join(players.select("player_id").distinct(), "player_id")
     return _fill_slots(recent, matches, hot_matches)

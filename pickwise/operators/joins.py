@@ -52,14 +52,15 @@ class HotKeys:
     """The most frequent keys of a table, found once, for salting joins of rows that are skewed like it.
 
     Sizes are estimated from a sample. They only decide which task a row goes to, never what a join returns.
+    Pass `count_copies=False` if equal rows are merged before the join.
     """
 
-    def __init__(self, rows: DataFrame, keys: Sequence[str]) -> None:
+    def __init__(self, rows: DataFrame, keys: Sequence[str], count_copies: bool = True) -> None:
         self._keys = list(keys)
         per_piece = min(_SAMPLED_PER_PIECE, PIECE_ROWS)
+        sample = rows.sample(per_piece / PIECE_ROWS, seed=0)
         hottest = (
-            rows.select(*keys)
-            .sample(per_piece / PIECE_ROWS, seed=0)
+            (sample if count_copies else sample.distinct())
             .groupBy(F.xxhash64(*keys).alias("key_hash"))
             .count()
             .where(f"count > {per_piece}")

@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pickwise.operators.joins import HotKeys, prefilter
-from pickwise.operators.relational import first_per
+from pickwise.operators.relational import first_per, spread
 from pickwise.sources.scratch import materialize
 
 
@@ -23,7 +23,7 @@ def suggest_handles(requests: DataFrame, owners: DataFrame) -> DataFrame:
     handles = demand.join(owners, "handle", "full").withColumn("plain", _plain(F.col("handle")))
     handles = materialize(handles, "handles")
     failed = handles.where("player_id IS NULL").drop("player_id")
-    wanted = _patterns(failed).select("handle", "pattern")
+    wanted = materialize(_patterns(failed).select("handle", "pattern"), "patterns")
     known = _patterns(handles.where("player_id IS NOT NULL")).selectExpr(
         "pattern", "handle AS suggestion", "player_id", "edits", "requests AS popularity"
     )
@@ -51,7 +51,8 @@ def _patterns(handles: DataFrame) -> DataFrame:
         ) AS (pattern, edits)
     """
     return (
-        handles.selectExpr("*", "explode(sequence(0, length(plain))) AS place")
+        spread(handles, ["handle"])
+        .selectExpr("*", "explode(sequence(0, length(plain))) AS place")
         .selectExpr(*handles.columns, variants)
         .where("pattern IS NOT NULL")
     )

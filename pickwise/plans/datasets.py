@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from pickwise.concurrency import run_together
 from pickwise.functions.times import clock_time
+from pickwise.jobs.builds import collect_slots, history_documents
 from pickwise.jobs.ranking import Ranking
 from pickwise.operators import accounts, catalog, evaluation, history, picks, profiles, recommender
 from pickwise.settings import DEFAULTS, Settings
@@ -58,12 +59,11 @@ class Datasets(Tables):
 
     def history_matches(self, *extra_columns: str) -> DataFrame:
         """Match documents with the fields that histories need, and those behind any further pick columns."""
-        return self.matches(*history.SOURCE_COLUMNS, *extra_columns)
+        return history_documents(self, self.settings, *extra_columns)
 
     def slots(self) -> DataFrame:
         """Every listed player's newest matches, usable or not."""
-        index, matches = self.read("match_index"), self.history_matches()
-        return history.recent_slots(index, matches, self.settings.history_length)
+        return collect_slots(self, self.settings)
 
     def history(self, *extra_columns: str) -> DataFrame:
         """Every listed player's history, with any further pick columns."""

@@ -17,7 +17,8 @@ class Settings:
     """The defaults give the product's standard answers.
 
     `distinct_champions` keeps one champion from filling two slots. `normalize_names` reconciles the spellings
-    of matches and of the dump with the catalog; without it, names must match exactly.
+    of matches and of the dump with the catalog; without it, names must match exactly. With
+    `bucketed_matches`, histories take their documents from that folder instead of the `matches` table.
     """
 
     history_length: int = rules.HISTORY_LENGTH
@@ -27,6 +28,7 @@ class Settings:
     weights: Weights = rules.DEFAULT_WEIGHTS
     distinct_champions: bool = False
     normalize_names: bool = False
+    bucketed_matches: str = ""
     asset_version: str = rules.ASSET_VERSION
     asset_base_url: str = rules.ASSET_BASE_URL
 

@@ -11,6 +11,10 @@ class Folder:
         self._path = self._to_path(path)
         self._file_system = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
 
+    def address(self) -> str:
+        """The absolute path, with its file system."""
+        return self._file_system.makeQualified(self._path).toString()
+
     def names(self) -> list[str]:
         """Names of the files and folders directly inside, sorted."""
         if not self._file_system.exists(self._path):

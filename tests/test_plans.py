@@ -4,9 +4,12 @@ import re
 
 import pytest
 
+from pickwise.cli import main
 from pickwise.operators import meta, recommender, teams
 from pickwise.plans.datasets import Datasets
 from pickwise.rules import CUTOFF
+from pickwise.settings import Settings
+from tests.support.compare import rows
 
 
 @pytest.fixture
@@ -45,6 +48,15 @@ def test_the_match_list_is_limited_before_it_is_shuffled_and_before_it_meets_the
     assert "explode(info" not in text and "gold_by_seat" not in text
 
 
+def test_documents_that_are_stored_in_buckets_are_not_shuffled(spark, season, data, plan, tmp_path):
+    for _ in range(2):
+        main(["bucket-matches", season, str(tmp_path), "--buckets", "12"])
+    bucketed = Datasets(spark, season, settings=Settings(bucketed_matches=str(tmp_path)))
+    assert shuffle_keys(plan(data.slots())) == ["match_id", "player_id", "match_id"]
+    assert shuffle_keys(plan(bucketed.slots())) == ["match_id", "player_id"]
+    assert rows(bucketed.history()) == rows(data.history())
+
+
 def test_candidates_are_neither_shuffled_nor_sorted_before_they_are_thinned(data, plan):
     text = plan(recommender.recommend(*data.recommender_inputs()))
     from_join_to_thinning = text[text.index("Window [max(") : text.index("BroadcastHashJoin [role")]

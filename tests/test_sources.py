@@ -8,10 +8,11 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from pickwise.sources import files, merge_table
+from pickwise.sources.buckets import BucketedMatches
 from pickwise.sources.merge_table import KeyedTable, MergeTable
 from pickwise.sources.scratch import materialize, scratch_path
 from pickwise.sources.tables import SchemaMismatch, Tables
-from tests.support.builders import champion, frame
+from tests.support.builders import at, champion, frame, match, pick
 from tests.support.compare import rows
 from tests.support.season import ODD_NAMES
 
@@ -108,3 +109,17 @@ def test_a_reader_sees_the_batches_that_a_writer_adds_later(spark, tmp_path):
     for number, batch in enumerate(["first", "second"], 1):
         writer.apply(batch, frame(spark, COUNTS, [(batch, 1)]))
         assert reader.read().count() == number
+
+
+def test_bucketed_matches_outlast_the_catalog_and_never_take_over_a_folder(spark, tmp_path):
+    first, second = (frame(spark, "matches", [match(name, at(0), [pick()])]) for name in ("first", "second"))
+    store = BucketedMatches(spark, f"{tmp_path}/the team's matches")
+    store.append(first, 4)
+    for table in spark.catalog.listTables(pattern="pickwise_matches_4_*"):
+        spark.sql(f"DROP TABLE {table.name}")
+    store.append(second, 4)
+    with pytest.raises(ValueError, match="has 4 buckets"):
+        store.append(second, 5)
+    with pytest.raises(ValueError, match="not a folder of bucketed matches"):
+        BucketedMatches(spark, str(tmp_path)).append(first, 4)
+    assert rows(store.read(), "match_id") == [("first",), ("second",)]
