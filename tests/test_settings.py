@@ -1,5 +1,9 @@
 """Settings are checked when they are read, and reach every stage of a job."""
 
+import re
+import tomllib
+from pathlib import Path
+
 import pytest
 
 from pickwise.cli import main
@@ -39,6 +43,13 @@ def test_a_file_names_only_what_differs(settings_file):
     assert Settings.load(settings_file(CHOSEN)).weights == Weights(0, 0.4, 0, 0)
 
 
+def test_the_readme_lists_every_setting_with_its_default(settings_file):
+    readme = (Path(__file__).parents[1] / "README.md").read_text(encoding="utf-8")
+    (listed,) = re.findall(r"```toml\n(.*?)```", readme, re.DOTALL)
+    assert Settings.load(settings_file(listed)) == DEFAULTS
+    assert tomllib.loads(listed).keys() == vars(DEFAULTS).keys()
+
+
 @pytest.mark.parametrize(
     ("text", "complaint"),
     [
