@@ -8,6 +8,7 @@ from pickwise.concurrency import run_together
 from pickwise.jobs.ranking import Ranking
 from pickwise.operators import catalog, dump, history, meta, quality, reports
 from pickwise.operators.picks import distinct_matches
+from pickwise.operators.recommender import PROFILE_COLUMNS
 from pickwise.rules import ASSET_BASE_URL, ASSET_VERSION, MIN_GAMES
 from pickwise.settings import DEFAULTS, Settings
 from pickwise.sources import files, schemas
@@ -116,8 +117,8 @@ def recommend_from_files(
     """Recommendations for all players of a published history, from a catalog CSV and the stored meta."""
     spark = history_rows.sparkSession
     ranking = Ranking(files.read_catalog_csv(spark, catalog_path), settings)
-    offers = ranking.offers(files.read_meta(spark, meta_path))
-    return ranking.recommend(ranking.profiles(history_rows), offers)
+    profiles = materialize(ranking.profiles(history_rows).select("player_id", *PROFILE_COLUMNS), "profiles")
+    return ranking.recommend(profiles, ranking.offers(files.read_meta(spark, meta_path)))
 
 
 def publish_reports(

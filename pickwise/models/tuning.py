@@ -13,8 +13,8 @@ from pickwise.operators.evaluation import with_adoptions
 from pickwise.operators.history import build_history
 from pickwise.operators.meta import to_meta
 from pickwise.operators.profiles import build_profiles
-from pickwise.operators.recommender import PROFILE_COLUMNS, build_offers, rankable_candidates, rescore
-from pickwise.operators.relational import contenders, every_combination, exprs
+from pickwise.operators.recommender import PROFILE_COLUMNS, build_offers, contenders
+from pickwise.operators.relational import every_combination, exprs
 from pickwise.rules import (
     DEFAULT_WEIGHTS,
     FAVORITE_ROLES,
@@ -110,19 +110,15 @@ class GridSearch:
         candidate's rank is the number of admitted candidates up to it.
         """
         scores = {name: weighted_sum(weights) for name, weights in self.weightings.items()}
-        candidates = rankable_candidates(profiles, offers, keys=_PROFILE)
-        candidates = candidates.withColumn("is_hit", F.expr("array_contains(adopted, champion)"))
         always_admitted = _admits(max(self.min_games), min(self.role_counts))
-        shortlist = contenders(
-            candidates, _PROFILE, scores.values(), RECOMMENDATIONS, "champion", among=always_admitted
-        )
         by_score = f"OVER (PARTITION BY {', '.join(_PROFILE)}, setting ORDER BY score DESC, champion, role)"
         ranks = ", ".join(
             f"struct({games}, {roles}, count_if({_admits(games, roles)}) {by_score})"
             for games, roles in product(self.min_games, self.role_counts)
         )
         return (
-            rescore(shortlist, scores)
+            contenders(profiles, offers, scores, RECOMMENDATIONS, _PROFILE, among=always_admitted)
+            .withColumn("is_hit", F.expr("array_contains(adopted, champion)"))
             .selectExpr("*", f"array({ranks}) AS ranks")
             .where("is_hit")
             .selectExpr("*", "inline(ranks) AS (min_games, role_count, rank)")

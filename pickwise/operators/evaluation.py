@@ -5,24 +5,24 @@ from pyspark.sql import functions as F
 
 from pickwise.functions.scoring import for_ranking, weighted_sum
 from pickwise.operators.meta import count_picks
-from pickwise.operators.recommender import best_by_setting, rankable_candidates
+from pickwise.operators.recommender import best_by_setting
 from pickwise.operators.relational import every_combination, exprs, share_of_total
 from pickwise.rules import DEFAULT_WEIGHTS, RECOMMENDATIONS, SCORE_TERMS, Weights
 from pickwise.sources.scratch import materialize
 
-# The rankings that a backtest compares, and the column that each goes by.
-_METHODS = {"hybrid": "score", "popular": "games"}
+# The rankings that a backtest compares, and the SQL for what each goes by.
+_METHODS = {"hybrid": weighted_sum(), "popular": "games"}
 
 
 def weight_sensitivity(
-    candidates: DataFrame, weights: Weights = DEFAULT_WEIGHTS, count: int = RECOMMENDATIONS
+    profiles: DataFrame, offers: DataFrame, weights: Weights = DEFAULT_WEIGHTS, count: int = RECOMMENDATIONS
 ) -> DataFrame:
     """How the choices change when each term of the score is switched off in turn; one row per setting."""
     settings = {"default": weights} | {f"no_{term}": weights._replace(**{term: 0}) for term in SCORE_TERMS}
     scores = {name: for_ranking(weighted_sum(setting)) for name, setting in settings.items()}
     default_rank = "min(if(setting = 'default', rank, NULL)) OVER (PARTITION BY player_id, champion, role)"
     tallies = (
-        best_by_setting(candidates, scores, count)
+        best_by_setting(profiles, offers, scores, count)
         .selectExpr("*", f"{default_rank} AS default_rank")
         .groupBy("setting")
         .agg(
@@ -35,7 +35,7 @@ def weight_sensitivity(
             )
         )
     )
-    names = every_combination(candidates.sparkSession, setting=list(settings))
+    names = every_combination(profiles.sparkSession, setting=list(settings))
     return names.join(tallies, "setting", "left").fillna(0)
 
 
@@ -97,12 +97,10 @@ def backtest(profiles: DataFrame, offers: DataFrame, count: int = RECOMMENDATION
 
     `profiles` come from `with_adoptions`. Players count if they have both a candidate and an adoption.
     """
-    candidates = rankable_candidates(profiles.where("size(adopted) > 0"), offers)
-    judged = candidates.withColumn("is_hit", F.expr("array_contains(adopted, champion)"))
     results = (
-        best_by_setting(judged, _METHODS, count)
+        best_by_setting(profiles.where("size(adopted) > 0"), offers, _METHODS, count)
         .groupBy("player_id", "setting")
-        .agg(F.expr("min(if(is_hit, rank, NULL)) AS first_hit"))
+        .agg(F.expr("min(if(array_contains(adopted, champion), rank, NULL)) AS first_hit"))
         .selectExpr("setting AS method", "first_hit", f"explode(sequence(1, {count})) AS k")
         .groupBy("method", "k")
         .agg(

@@ -27,9 +27,14 @@ def is_small(frame: DataFrame) -> bool:
     return frame.selectExpr(f"explode_outer(array_repeat(0, {weight}))").offset(BROADCAST_ROWS).isEmpty()
 
 
-def join_lookup(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
-    """Join to a stored or cheaply derived table: by broadcast if it proves small, else with salt."""
-    if is_small(lookup):
+def join_lookup(
+    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner", small: bool | None = None
+) -> DataFrame:
+    """Join to a stored or cheaply derived table: by broadcast if it proves small, else with salt.
+
+    `small` passes on what `is_small` has already found of `lookup`, or of a table that it is part of.
+    """
+    if is_small(lookup) if small is None else small:
         return rows.join(F.broadcast(lookup), list(keys), how)
     return HotKeys(rows, keys).join(rows, lookup, how)
 

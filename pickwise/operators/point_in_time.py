@@ -7,7 +7,7 @@ from pickwise.operators.history import IS_USABLE, all_slots
 from pickwise.operators.joins import HotKeys
 from pickwise.operators.ordered import running_total
 from pickwise.operators.profiles import build_profiles
-from pickwise.operators.recommender import best_candidates, rankable_candidates
+from pickwise.operators.recommender import PROFILE_COLUMNS, recommend
 from pickwise.rules import HISTORY_LENGTH
 from pickwise.sources.scratch import materialize
 
@@ -38,8 +38,8 @@ def replay_requests(
     asked = timeline.where("request_id IS NOT NULL").select("request_id", *_MOMENT)
     histories = _histories_at(asked.select(*_MOMENT).distinct(), timeline.where("is_usable"), length)
     profiles = build_profiles(histories, champions, [*_MOMENT, "block"])
-    profiles = profiles.selectExpr("*", "int(games) AS history_games")
-    answers = best_candidates(rankable_candidates(profiles, offers, keys=_MOMENT), _MOMENT)
+    profiles = profiles.selectExpr(*_MOMENT, "int(games) AS history_games", *PROFILE_COLUMNS)
+    answers = recommend(materialize(profiles, "profiles"), offers, keys=[*_MOMENT, "history_games"])
     return (
         HotKeys(asked, _MOMENT)
         .join(asked, answers)

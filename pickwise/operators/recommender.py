@@ -1,7 +1,8 @@
 """The recommender: score the unplayed champions of a player's favorite roles and keep the best.
 
-A player has hundreds of candidates. The meta is brought to the profiles, so candidates are made, scored and
-thinned out inside one task, and only the few that can still win are ever sorted.
+A player has hundreds of candidates, and sorting them would cost far more than scoring them. So a trial on the
+most played offers first sets a bar that the winners are sure to reach. The meta is then brought to the
+profiles, and a candidate below the bar is dropped inside the join, before it ever becomes a row.
 """
 
 from collections.abc import Mapping, Sequence
@@ -10,9 +11,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pickwise.functions import scoring
-from pickwise.operators.joins import join_lookup
+from pickwise.operators.joins import is_small, join_lookup
 from pickwise.operators.profiles import PLAYER
-from pickwise.operators.relational import contenders, first_per, spread, top_per
+from pickwise.operators.relational import exprs, first_per, spread, top_per
 from pickwise.rules import DEFAULT_WEIGHTS, FEATURES, RECOMMENDATIONS, Weights
 
 # What the recommender reads of a profile, and what it returns beside the profile's keys.
@@ -20,6 +21,8 @@ PROFILE_COLUMNS = ("roles", "pool", *FEATURES)
 RANKED_COLUMNS = ("rank", "champion", "role", "win_rate", "games", "score")
 
 _OFFER_FEATURES = tuple(f"champion_{name}" for name in FEATURES)
+# How many offers of a role enter the trial for each place to fill. This affects speed only, never results.
+_TRIAL_OFFERS_PER_PLACE = 5
 
 
 def build_offers(meta: DataFrame, champions: DataFrame) -> DataFrame:
@@ -29,16 +32,12 @@ def build_offers(meta: DataFrame, champions: DataFrame) -> DataFrame:
     return offers.withColumn("popularity", scoring.popularity(F.col("games")))
 
 
-def offers_in_roles(profiles: DataFrame, offers: DataFrame, keys: Sequence[str] = PLAYER) -> DataFrame:
+def offers_in_roles(profiles: DataFrame, offers: DataFrame) -> DataFrame:
     """Each profile with every offer in one of its favorite roles; `role_rank` counts those from 1.
 
     A null favorite role matches nothing. From here on `games` is the offer's.
     """
-    roles = spread(profiles.drop("games"), keys).selectExpr("*", "posexplode(roles) AS (place, role)")
-    # Numbering the roles in a window sorts the rows by profile while they are few. The join keeps that order.
-    role_rank = f"row_number() OVER (PARTITION BY {', '.join(keys)} ORDER BY place) AS role_rank"
-    favorites = roles.selectExpr("*", role_rank).where("role_rank <= size(roles)").drop("place")
-    return join_lookup(favorites, offers, ["role"])
+    return join_lookup(_by_role(spread(profiles, PLAYER)), offers, ["role"])
 
 
 def exclude_played(candidates: DataFrame) -> DataFrame:
@@ -46,59 +45,65 @@ def exclude_played(candidates: DataFrame) -> DataFrame:
     return candidates.where("NOT array_contains(pool, champion)")
 
 
-def score_candidates(
-    profiles: DataFrame, offers: DataFrame, weights: Weights = DEFAULT_WEIGHTS, keys: Sequence[str] = PLAYER
-) -> DataFrame:
+def score_candidates(profiles: DataFrame, offers: DataFrame, weights: Weights = DEFAULT_WEIGHTS) -> DataFrame:
     """Every candidate with each term of its `score`, which is null if a feature or a mean is unknown."""
-    return (
-        exclude_played(offers_in_roles(profiles, offers, keys))
-        .withColumn("distance", scoring.distance(_OFFER_FEATURES, FEATURES))
-        .withColumns(
-            {
-                "similarity": scoring.similarity(F.col("distance")),
-                "difficulty_fit": scoring.difficulty_fit(F.col("champion_difficulty"), F.col("difficulty")),
-            }
-        )
-        .withColumn("score", F.expr(scoring.weighted_sum(weights)))
-    )
+    candidates = _with_terms(exclude_played(offers_in_roles(profiles, offers)))
+    return candidates.withColumn("score", F.expr(scoring.weighted_sum(weights)))
 
 
-def rankable_candidates(
-    profiles: DataFrame, offers: DataFrame, weights: Weights = DEFAULT_WEIGHTS, keys: Sequence[str] = PLAYER
-) -> DataFrame:
+def rankable_candidates(profiles: DataFrame, offers: DataFrame) -> DataFrame:
     """The candidates that have a score. The others are ruled out before the join multiplies rows."""
-    known_profiles, known_offers = profiles.dropna(subset=FEATURES), offers.dropna(subset=_OFFER_FEATURES)
-    return score_candidates(known_profiles, known_offers, weights, keys)
+    return score_candidates(profiles.dropna(subset=FEATURES), offers.dropna(subset=_OFFER_FEATURES))
 
 
-def best_candidates(
-    candidates: DataFrame, keys: Sequence[str] = PLAYER, count: int = RECOMMENDATIONS
-) -> DataFrame:
-    """The `count` highest scores of each profile, with their `rank`."""
-    return rank_by_score(contenders(candidates, keys, ["score"], count, "champion"), keys, count)
-
-
-def best_by_setting(
-    candidates: DataFrame, scores: Mapping[str, str], count: int = RECOMMENDATIONS
+def contenders(
+    profiles: DataFrame,
+    offers: DataFrame,
+    scores: Mapping[str, str],
+    count: int = RECOMMENDATIONS,
+    keys: Sequence[str] = PLAYER,
+    among: str = "true",
 ) -> DataFrame:
-    """Each player's best candidates under every `setting`, which names the SQL for a new `score`."""
-    shortlist = contenders(candidates, PLAYER, scores.values(), count, "champion")
-    return rank_by_score(rescore(shortlist, scores), [*PLAYER, "setting"], count)
+    """Per stored profile and `setting`, a few candidates that are sure to hold its `count` best champions.
 
-
-def rescore(candidates: DataFrame, scores: Mapping[str, str]) -> DataFrame:
-    """Each candidate once per `setting`, with the `score` that the setting's SQL gives."""
-    settings = [
-        F.struct(F.lit(name).alias("setting"), F.expr(f"double({sql}) AS score"))
-        for name, sql in scores.items()
+    `scores` gives each setting's SQL for `score`, over the score terms and `games`. The trial's champions are
+    dealt into `count` hands. The hands' winners are that many different champions, so nothing below the
+    weakest of them can make the top; if a hand is empty, every candidate stays. Only candidates that satisfy
+    `among` enter the trial, which makes the result hold for any subset of candidates that contains those.
+    """
+    profiles = spread(profiles.dropna(subset=FEATURES), keys)
+    offers = offers.dropna(subset=_OFFER_FEATURES)
+    leaders = top_per(offers, ["role"], [F.desc("games"), "champion"], count * _TRIAL_OFFERS_PER_PLACE)
+    small = is_small(offers)
+    numbered = [f"double({sql}) AS score_{number}" for number, sql in enumerate(scores.values())]
+
+    def bar(number: int) -> str:
+        winners = [f"max(if(hand = {hand}, score_{number}, double('-inf')))" for hand in range(count)]
+        return f"array_min(array({', '.join(winners)})) AS bar_{number}"
+
+    trial = join_lookup(_by_role(profiles), leaders, ["role"], small=small).where(among)
+    bars = (
+        _with_terms(exclude_played(trial))
+        .selectExpr(*keys, f"pmod(hash(champion), {count}) AS hand", *numbered)
+        .groupBy(*keys)
+        .agg(*exprs(*map(bar, range(len(scores)))))
+    )
+    barred = profiles.join(bars.hint("merge"), list(keys), "left")
+    clears = [f"(score_{number} < bar_{number}) IS NOT TRUE" for number in range(len(scores))]
+    pairs = join_lookup(_by_role(barred), offers, ["role"], small=small)
+    survivors = _with_terms(pairs).selectExpr("*", *numbered).where(" OR ".join(clears))
+    verdicts = [
+        F.struct(F.lit(name).alias("setting"), *exprs(f"score_{number} AS score", f"{verdict} AS clears"))
+        for number, (name, verdict) in enumerate(zip(scores, clears))
     ]
-    scored = candidates.withColumn("settings", F.array(*settings)).drop("score")
-    return scored.selectExpr("*", "inline_outer(settings)").drop("settings")
+    return exclude_played(survivors).select("*", F.inline_outer(F.array(*verdicts))).where("clears")
 
 
-def rank_by_score(candidates: DataFrame, keys: Sequence[str], count: int) -> DataFrame:
-    """The first `count` candidates of each group by falling score. Ties go by champion, then role."""
-    return top_per(candidates, keys, [F.desc("score"), "champion", "role"], count)
+def best_by_setting(
+    profiles: DataFrame, offers: DataFrame, scores: Mapping[str, str], count: int = RECOMMENDATIONS
+) -> DataFrame:
+    """Each player's best candidates under every `setting`, which names the SQL for a `score`."""
+    return _rank_by_score(contenders(profiles, offers, scores, count), [*PLAYER, "setting"], count)
 
 
 def recommend(
@@ -107,13 +112,32 @@ def recommend(
     count: int = RECOMMENDATIONS,
     weights: Weights = DEFAULT_WEIGHTS,
     distinct_champions: bool = False,
+    keys: Sequence[str] = PLAYER,
 ) -> DataFrame:
-    """The best candidates of each player; no candidates, no rows.
+    """The best candidates of each profile; no candidates, no rows. Profiles are read twice, so store them.
 
     A champion may appear once per role, or with `distinct_champions` in its best role only.
     """
-    candidates = rankable_candidates(profiles, offers, weights)
-    shortlist = contenders(candidates, PLAYER, ["score"], count, "champion")
+    shortlist = contenders(profiles, offers, {"chosen": scoring.weighted_sum(weights)}, count, keys)
     if distinct_champions:
-        shortlist = first_per(shortlist, [*PLAYER, "champion"], [F.desc("score"), "role"])
-    return rank_by_score(shortlist, PLAYER, count).select(*PLAYER, *RANKED_COLUMNS)
+        shortlist = first_per(shortlist, [*keys, "champion"], [F.desc("score"), "role"])
+    return _rank_by_score(shortlist, keys, count).select(*keys, *RANKED_COLUMNS)
+
+
+def _by_role(profiles: DataFrame) -> DataFrame:
+    roles = profiles.drop("games").selectExpr("*", "posexplode_outer(roles) AS (place, role)")
+    return roles.selectExpr("* EXCEPT (place)", "place + 1 AS role_rank")
+
+
+def _with_terms(candidates: DataFrame) -> DataFrame:
+    return candidates.withColumn("distance", scoring.distance(_OFFER_FEATURES, FEATURES)).withColumns(
+        {
+            "similarity": scoring.similarity(F.col("distance")),
+            "difficulty_fit": scoring.difficulty_fit(F.col("champion_difficulty"), F.col("difficulty")),
+        }
+    )
+
+
+def _rank_by_score(candidates: DataFrame, keys: Sequence[str], count: int) -> DataFrame:
+    """The first `count` candidates of each group by falling score. Ties go by champion, then role."""
+    return top_per(candidates, keys, [F.desc("score"), "champion", "role"], count)

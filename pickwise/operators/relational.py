@@ -45,31 +45,6 @@ def first_per(frame: DataFrame, keys: Sequence[str], order: Sequence[Column | st
     return top_per(frame, keys, order or keys, 1, "place_in_group").drop("place_in_group")
 
 
-def contenders(
-    frame: DataFrame, keys: Sequence[str], merits: Iterable[str], count: int, item: str, among: str = "true"
-) -> DataFrame:
-    """A few rows per group that are sure to include its `count` highest items under each SQL merit.
-
-    The items are dealt into `count` hands. The hands' winners are `count` different items, so nothing below
-    the weakest of them can make the top. This takes one pass and no sort by merit. Only the rows that
-    satisfy `among` can be winners, which makes the result hold for any subset that contains those.
-    """
-    group = f"OVER (PARTITION BY {', '.join(keys)})"
-    merits = {f"merit_{number}": sql for number, sql in enumerate(merits)}
-
-    def makes_the_cut(merit: str) -> str:
-        winners = [f"max(if(hand = {hand}, {merit}, double('-inf'))) {group}" for hand in range(count)]
-        return " OR ".join(f"{merit} >= {winner}" for winner in winners)
-
-    hand = f"if({among}, pmod(hash({item}), {count}), NULL) AS hand"
-    return (
-        frame.selectExpr("*", hand, *[f"{sql} AS {merit}" for merit, sql in merits.items()])
-        .selectExpr("*", f"{' OR '.join(map(makes_the_cut, merits))} AS is_contender")
-        .where("is_contender")
-        .drop("hand", "is_contender", *merits)
-    )
-
-
 def share_within(amount: str, *keys: str) -> Column:
     """`amount` as a share of its group's total. Meant for rows that are already aggregated."""
     return F.col(amount) / F.sum(amount).over(Window.partitionBy(*keys))

@@ -157,8 +157,7 @@ def weight_sensitivity(spark: SparkSession, data_dir: str) -> DataFrame:
 
     One row per setting, compared with the default by first choices changed and slots kept.
     """
-    candidates = recommender.rankable_candidates(*Datasets(spark, data_dir).recommender_inputs())
-    return evaluation.weight_sensitivity(candidates)
+    return evaluation.weight_sensitivity(*Datasets(spark, data_dir).recommender_inputs())
 
 
 def recommendation_exposure(spark: SparkSession, data_dir: str) -> DataFrame:

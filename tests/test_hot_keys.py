@@ -6,9 +6,11 @@ from random import Random
 import pytest
 from pyspark.sql import functions as F
 
-from pickwise.operators import accounts, graphs, history, joins, ordered, players
+from pickwise.functions.scoring import weighted_sum
+from pickwise.operators import accounts, graphs, history, joins, ordered, players, recommender
 from pickwise.operators.joins import HotKeys
-from pickwise.operators.relational import contenders, top_per
+from pickwise.operators.relational import top_per
+from pickwise.rules import FEATURES
 from tests.support.builders import at, champion, frame, match, pick
 from tests.support.compare import mapping, rows
 
@@ -78,11 +80,25 @@ def test_positions_run_through_all_ranges_without_gaps(skewed):
 
 
 def test_contenders_are_few_and_hold_the_true_top_even_with_ties(spark):
-    scored = spark.range(20_000).selectExpr("int(sqrt(id)) AS group", "id", "pmod(hash(id, 1), 90) AS merit")
-    shortlist = contenders(scored, ["group"], ["merit", "-merit"], 3, "id")
-    assert shortlist.count() < 3_000
-    for order in ([F.desc("merit"), "id"], ["merit", "id"]):
-        assert rows(top_per(shortlist, ["group"], order, 3)) == rows(top_per(scored, ["group"], order, 3))
+    features = [f"pmod(hash(id, '{name}'), 11) AS {name}" for name in FEATURES]
+    catalog = spark.range(100).selectExpr("id", "'c' || id AS champion", *features)
+    roles, games = "array('TOP', 'JUNGLE')", "9000 DIV (id DIV 2 + 1) AS games"
+    meta = catalog.selectExpr("champion", f"explode({roles}) AS role", "0.5D AS win_rate", games)
+    # The first player has played all the popular champions, which leaves nothing to set a bar with.
+    pool = "transform(sequence(0, if(id = 0, 49, id % 4)), number -> 'c' || number) AS pool"
+    profiles = spark.range(100).selectExpr("id AS player_id", f"{roles} AS roles", pool, *features)
+    offers = recommender.build_offers(meta, catalog)
+    every = recommender.score_candidates(profiles, offers)
+    scores = {"usual": weighted_sum(), "popular": "games", "rare": "-games", "similar": "similarity"}
+    shortlist = recommender.contenders(profiles, offers, scores)
+    assert shortlist.where("setting IN ('usual', 'popular')").count() < 3_000 < 19_000 < every.count()
+
+    def best(candidates):
+        ranked = top_per(candidates, ["player_id"], [F.desc("score"), "champion", "role"], 3)
+        return rows(ranked, "player_id", "rank", "champion", "role", "score")
+
+    for name, sql in scores.items():
+        assert best(shortlist.where(F.col("setting") == name)) == best(every.withColumn("score", F.expr(sql)))
 
 
 def test_name_periods_join_up_across_ranges(spark):

@@ -57,11 +57,13 @@ def test_documents_that_are_stored_in_buckets_are_not_shuffled(spark, season, da
     assert rows(bucketed.history()) == rows(data.history())
 
 
-def test_candidates_are_neither_shuffled_nor_sorted_before_they_are_thinned(data, plan):
+def test_candidates_are_thinned_inside_their_join_and_never_shuffled(data, plan):
     text = plan(recommender.recommend(*data.recommender_inputs()))
-    from_join_to_thinning = text[text.index("Window [max(") : text.index("BroadcastHashJoin [role")]
-    assert "Sort" not in from_join_to_thinning and "Exchange" not in from_join_to_thinning
-    assert shuffle_keys(text) == ["player_id"]
+    after_join, join = text.split("BroadcastHashJoin [role", 1)
+    assert re.match(r".* < bar_0#.*NOT array_contains\(pool", join)
+    assert "Exchange" not in after_join
+    # Only profiles are shuffled, once for the trial and once for the ranking, and the offers of the trial.
+    assert shuffle_keys(text) == ["player_id", "player_id", "role"]
 
 
 def test_grouping_within_matches_reuses_the_shuffle_that_removes_copies(data, plan):
