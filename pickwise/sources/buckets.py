@@ -46,7 +46,7 @@ class BucketedMatches:
         raise ValueError(f"{self._path} is not a folder of bucketed matches")
 
     def _declare(self) -> str:
-        location, buckets = Folder(self._spark, f"{self._path}/documents").address(), self._buckets()
+        location, buckets = self._folder.address(), self._buckets()
         table = f"pickwise_matches_{buckets}_{hashlib.sha256(location.encode()).hexdigest()[:16]}"
         self._spark.sql(
             f"CREATE TABLE IF NOT EXISTS {table} ({INPUT_TABLES['matches']}) USING parquet"
