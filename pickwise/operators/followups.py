@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pickwise.functions.times import epoch_micros
+from pickwise.operators.joins import prefilter
 from pickwise.operators.picks import explode_picks
 
 FOLLOWUP_WINDOW = timedelta(minutes=60)
@@ -15,11 +16,13 @@ def followups(requests: DataFrame, matches: DataFrame, window: timedelta = FOLLO
     """Each distinct, resolved request with the distinct matches its player began within `window` after it.
 
     The two meet on player and time slot, so a request is compared with two slots of its player's matches
-    rather than with all of them, and a celebrity is spread over many keys.
+    rather than with all of them, and a celebrity is spread over many keys. Few picks lie in a slot with a
+    request, and the others are dropped before the shuffle.
     """
     micros = window // timedelta(microseconds=1)
     asked = requests.select("request_id", "player_id", epoch_micros(F.col("requested_at")).alias("asked"))
     slots = f"explode(sequence(asked DIV {micros}, (asked + {micros}) DIV {micros})) AS slot"
+    asked = asked.selectExpr("*", slots)
     picks = (
         explode_picks(matches.selectExpr("*", "info.participants.puuid AS players"))
         .where("seat = array_position(players, player_id) - 1")
@@ -27,8 +30,7 @@ def followups(requests: DataFrame, matches: DataFrame, window: timedelta = FOLLO
         .selectExpr("*", f"started DIV {micros} AS slot")
     )
     return (
-        asked.selectExpr("*", slots)
-        .join(picks, ["player_id", "slot"])
+        asked.join(prefilter(picks, asked, "struct(player_id, slot)"), ["player_id", "slot"])
         .where(f"started - asked BETWEEN 0 AND {micros - 1}")
         .withColumn("wait_seconds", F.expr("(started - asked) DIV 1000000"))
         .select("request_id", "match_id", "player_id", "champion", "win", "wait_seconds")

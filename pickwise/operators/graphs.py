@@ -27,12 +27,12 @@ def connected_components(edges: DataFrame) -> DataFrame:
         lowest = F.expr(f"min(struct(xxhash64(neighbor, {len(merges)}), neighbor)).neighbor AS component")
         merged = materialize(ends.groupBy("vertex").agg(lowest), "merges")
         merges.append(merged)
-        edges = (
-            edges.join(merged.toDF("a", "new_a"), "a")
-            .join(merged.toDF("b", "new_b"), "b")
-            .where("new_a <> new_b")
-            .selectExpr("least(new_a, new_b) AS a", "greatest(new_a, new_b) AS b")
-        )
+        # A vertex that has absorbed much of the graph can be an end of most edges, and so a hot key.
+        small = is_small(merged)
+        for end in ("a", "b"):
+            relabeled = join_lookup(edges, merged.toDF(end, "component"), [end], small=small)
+            edges = relabeled.drop(end).withColumnRenamed("component", end)
+        edges = edges.where("a <> b").selectExpr("least(a, b) AS a", "greatest(a, b) AS b")
         edges = materialize(edges.distinct(), "edges")
         if edges.isEmpty():
             return reduce(_follow_merges, reversed(merges))

@@ -40,7 +40,7 @@ def join_lookup(
 
 
 def prefilter(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
-    """Without shuffling `rows`, leave out nearly all whose `key` is not in the stored table `wanted`.
+    """Without shuffling `rows`, leave out nearly all whose SQL `key` is not in the stored table `wanted`.
 
     The wanted keys set two bits each in one word of a Bloom filter, so the broadcast has a fixed limit. Of
     the other rows, about one in 500 stays for a million keys and one in 14 for ten million. This saves a
