@@ -1,7 +1,6 @@
 """The graph of players who meet in matches. Each pass stores its result, so lineage stays short."""
 
-from functools import reduce
-from itertools import count
+from itertools import count, pairwise
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -26,22 +25,25 @@ def connected_components(edges: DataFrame) -> DataFrame:
         ends = edges.selectExpr("stack(4, a, a, a, b, b, a, b, b) AS (vertex, neighbor)")
         lowest = F.expr(f"min(struct(xxhash64(neighbor, {len(merges)}), neighbor)).neighbor AS component")
         merged = materialize(ends.groupBy("vertex").agg(lowest), "merges")
-        merges.append(merged)
         # A vertex that has absorbed much of the graph can be an end of most edges, and so a hot key.
         small = is_small(merged)
+        merges.append((merged, small))
         for end in ("a", "b"):
             relabeled = join_lookup(edges, merged.toDF(end, "component"), [end], small=small)
             edges = relabeled.drop(end).withColumnRenamed("component", end)
         edges = edges.where("a <> b").selectExpr("least(a, b) AS a", "greatest(a, b) AS b")
         edges = materialize(edges.distinct(), "edges")
         if edges.isEmpty():
-            return reduce(_follow_merges, reversed(merges))
+            return _follow_merges(merges)
 
 
-def _follow_merges(later: DataFrame, earlier: DataFrame) -> DataFrame:
-    return earlier.join(later.toDF("component", "final"), "component", "left").selectExpr(
-        "vertex", "coalesce(final, component) AS component"
-    )
+def _follow_merges(merges: list[tuple[DataFrame, bool]]) -> DataFrame:
+    """Trace the last pass's labels back to the first. Each pass comes with whether its table is small."""
+    labels, _ = merges[-1]
+    for (_, small), (earlier, _) in pairwise(reversed(merges)):
+        followed = join_lookup(earlier, labels.toDF("component", "final"), ["component"], "left", small)
+        labels = followed.selectExpr("vertex", "coalesce(final, component) AS component")
+    return labels
 
 
 def teammate_links(matches: DataFrame, min_shared: int = 5, one_in: int = 5) -> DataFrame:

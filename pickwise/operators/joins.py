@@ -63,7 +63,7 @@ class HotKeys:
     def __init__(self, rows: DataFrame, keys: Sequence[str], count_copies: bool = True) -> None:
         self._keys = list(keys)
         per_piece = min(_SAMPLED_PER_PIECE, PIECE_ROWS)
-        sample = rows.sample(per_piece / PIECE_ROWS, seed=0)
+        sample = rows.sample(fraction=per_piece / PIECE_ROWS, seed=0)
         hottest = (
             (sample if count_copies else sample.distinct())
             .groupBy(F.xxhash64(*keys).alias("key_hash"))
