@@ -4,7 +4,7 @@ Lay the bits out as a ring of m = d + 1 segments. If two fingerprints differ in
 starts a chain in which the first l segments hold at most l * d / m differences, for every l. That allows none
 in the first segment, so it serves as a bucket key, and the longer chains prune the pairs in the bucket.
 
-The fingerprints of a crowded bucket differ only outside its key. Those bits form a smaller ring, on which the
+The bits in which the fingerprints of a crowded bucket still differ form a smaller ring, on which the
 bucket is split in the same way. Every task thus compares bounded buckets, and no link is lost.
 """
 
@@ -18,11 +18,12 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pickwise.llm.arrays import Batches, map_texts, runs
+from pickwise.llm.arrays import Batches, map_texts, mix, runs
 from pickwise.llm.documents import KEY, keyed, one_row_per_key, original_columns
 from pickwise.llm.words import utf8
 from pickwise.operators.graphs import connected_components
 from pickwise.operators.joins import join_lookup
+from pickwise.operators.relational import exprs
 from pickwise.sources.scratch import materialize
 
 HASH_SEED = 42
@@ -30,6 +31,7 @@ HASH_SEED = 42
 BUCKET_ROWS = 2_048
 
 _ALL_BITS = -1
+_BUCKETED = "fingerprint long, ring long, start long, bucket long"
 _BITS_OF_BYTE = ((np.arange(256)[:, None] >> np.arange(8)) & 1).astype(np.float64)
 
 
@@ -77,20 +79,22 @@ def spanning_links(fingerprints: DataFrame, max_distance: int) -> DataFrame:
         raise ValueError("max_distance must be from 0 to 15")
     # A ring with fewer bits than segments cannot be split, but neither can it hold more than this.
     most = max(BUCKET_ROWS, 2**max_distance)
-    rows, rings, levels = fingerprints.selectExpr("fingerprint", f"{_ALL_BITS}L AS ring"), [_ALL_BITS], []
-    while rings:
-        rows = _into_buckets(rows, rings, max_distance)
-        sizes = rows.groupBy("bucket").agg(F.count("*").alias("size"), F.min("rest").alias("ring"))
-        crowded = materialize(sizes.where(f"size > {most}"), "crowded-buckets")
-        # These are bit masks, at most `max_distance + 1` for each ring of the level before.
-        rings = [ring for (ring,) in crowded.select("ring").distinct().collect()]
-        if rings:
-            marked = join_lookup(rows, crowded.select("bucket", "size"), ["bucket"], "left")
-            levels.append(marked.where("size IS NULL").drop("size"))
-            rows = materialize(marked.where("size > 0").selectExpr("fingerprint", "rest AS ring"), "crowd")
-    candidates = reduce(DataFrame.unionByName, levels, rows).drop("rest")
+    rows, settled = fingerprints.selectExpr("fingerprint", f"{_ALL_BITS}L AS ring"), []
+    while True:
+        rows = rows.mapInArrow(partial(_into_buckets, max_distance=max_distance), _BUCKETED)
+        sizes = rows.groupBy("bucket").agg(
+            *exprs("count(*) AS size", "bit_or(fingerprint) ^ bit_and(fingerprint) AS rest")
+        )
+        crowded = materialize(sizes.where(f"size > {most}").drop("size"), "crowded-buckets")
+        if crowded.isEmpty():
+            break
+        marked = join_lookup(rows, crowded, ["bucket"], "left")
+        settled.append(marked.where("rest IS NULL").drop("rest"))
+        rows = marked.where("rest IS NOT NULL").selectExpr("fingerprint", "rest AS ring")
+        rows = materialize(rows.distinct(), "crowds")
     return (
-        candidates.repartition("bucket")
+        reduce(DataFrame.unionByName, settled, rows)
+        .repartition("bucket")
         .sortWithinPartitions("ring", "start", "bucket")
         .mapInArrow(partial(_link_buckets, max_distance=max_distance), "a long, b long")
     )
@@ -147,15 +151,17 @@ def _members(docs: DataFrame, shingle_words: int, max_distance: int) -> DataFram
     return join_lookup(rows, materialize(groups, "keepers"), ["fingerprint"], "left")
 
 
-def _into_buckets(rows: DataFrame, rings: list[int], max_distance: int) -> DataFrame:
-    """One row for each segment of a fingerprint's ring. Its `bucket` fixes every bit outside `rest`."""
-    chains = [
-        {"ring": ring, "start": start, "rest": ring & ~segment}
-        for ring in rings
-        for start, segment in enumerate(ring_segments(ring, max_distance + 1))
-    ]
-    rows = rows.join(F.broadcast(rows.sparkSession.createDataFrame(pa.Table.from_pylist(chains))), "ring")
-    return rows.withColumn("bucket", F.expr("xxhash64(ring, start, fingerprint & ~rest)"))
+def _into_buckets(batches: Batches, max_distance: int) -> Batches:
+    """One row for each segment of a fingerprint's ring. Its `bucket` fixes that segment and all bits off the ring."""
+    for batch in batches:
+        prints = batch["fingerprint"].to_numpy().view(np.uint64)
+        rings, own = np.unique(batch["ring"].to_numpy(), return_inverse=True)
+        segments = np.array([ring_segments(ring, max_distance + 1) for ring in rings.tolist()], np.int64)
+        for start, segment in enumerate(segments.T):
+            ring, fixed = rings[own].view(np.uint64), (~rings | segment)[own].view(np.uint64)
+            buckets = mix(mix(mix(ring) + fixed + start) + (prints & fixed)).view(np.int64)
+            started = batch.append_column("start", pa.repeat(start, len(batch)))
+            yield started.append_column("bucket", pa.array(buckets))
 
 
 def _whole_buckets(batches: Batches) -> Iterator[np.ndarray]:
