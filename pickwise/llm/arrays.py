@@ -56,10 +56,10 @@ def byte_sizes(texts: pa.Array) -> np.ndarray:
     return pc.binary_length(texts).fill_null(0).to_numpy()
 
 
-def text_slices(batches: Batches) -> Batches:
+def text_slices(batches: Batches, max_size: int = SLICE_BYTES, max_rows: int = SLICE_ROWS) -> Batches:
     """The same rows in batches that hold little `text`."""
     for batch in batches:
-        for rows in slices(byte_sizes(batch["text"])):
+        for rows in slices(byte_sizes(batch["text"]), max_size, max_rows):
             yield batch[rows]
 
 
@@ -72,9 +72,9 @@ def map_texts(text: Column, function: Callable[[pa.Array], pa.Array], data_type:
     return F.arrow_udf(apply, data_type)(text)
 
 
-def to_lists(values: np.ndarray, sizes: Iterable[int]) -> pa.ListArray:
+def to_lists(values: np.ndarray | pa.Array, sizes: np.ndarray | list[int]) -> pa.ListArray:
     """Cut flat `values` into lists of the given sizes."""
-    return pa.ListArray.from_arrays(np.cumsum([0, *sizes], dtype=np.int32), values)
+    return pa.ListArray.from_arrays(np.append(0, np.cumsum(sizes)).astype(np.int32), values)
 
 
 def from_matrix(matrix: np.ndarray) -> pa.ListArray:

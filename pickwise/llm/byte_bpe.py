@@ -7,7 +7,7 @@ are then encoded one by one.
 """
 
 import base64
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
 from itertools import pairwise
 from pathlib import Path
 
@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from pickwise.llm.arrays import Batches, map_texts, once_per_worker, slices, text_slices, to_lists
 from pickwise.llm.documents import texts_of
-from pickwise.llm.tokenizer import ID_TYPE, PieceMemo
+from pickwise.llm.pieces import BATCH_BYTES, BATCH_ROWS, ID_LISTS, PieceCache
 
 # The split pattern that the published byte-level rank files were trained with.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -39,7 +39,7 @@ class ByteBpe:
     def __init__(self, spark: SparkSession, ranks_path: str, pattern: str = SPLIT_PATTERN) -> None:
         content = Path(ranks_path).read_bytes()
         self._pattern = regex.compile(pattern)
-        self._memo = once_per_worker(spark, _piece_memo, content)
+        self._cache = once_per_worker(spark, _piece_cache, content)
         self._tokens = once_per_worker(spark, _token_bytes, content)
 
     def encode(self, docs: DataFrame, chunk_chars: int = 16_384, overlap: int = 128) -> DataFrame:
@@ -51,28 +51,33 @@ class ByteBpe:
         """
         if chunk_chars < 1 or overlap < 0:
             raise ValueError("Chunks need a positive length and an overlap of at least 0")
-        pattern, memo = self._pattern, self._memo
+        pattern, cache = self._pattern, self._cache
+
+        def with_ids(rows: pa.RecordBatch, texts: Iterable[list[str]]) -> pa.RecordBatch:
+            pieces = [pa.array(text, pa.large_string()) for text in texts]
+            return rows.append_column("ids", cache().encode(to_lists(pa.concat_arrays(pieces), [*map(len, pieces)])))
 
         def encode_single(batches: Batches) -> Batches:
-            for batch in text_slices(batches):
-                ids = [memo().encode(pattern.findall(text)) for text in batch["text"].to_pylist()]
-                yield pa.record_batch({"doc_id": batch["doc_id"], "ids": _id_lists(ids)})
+            for batch in text_slices(batches, BATCH_BYTES, BATCH_ROWS):
+                yield with_ids(batch.select(["doc_id"]), map(pattern.findall, batch["text"].to_pylist()))
 
         def piece_lengths(chunks: pa.Array) -> pa.Array:
             lengths = [np.fromiter(map(len, pattern.findall(chunk)), np.int32) for chunk in chunks.to_pylist()]
-            return to_lists(np.concatenate(lengths), map(len, lengths))
+            return to_lists(np.concatenate(lengths), [*map(len, lengths)])
 
-        def encode_stitched(chunks: pa.Table) -> pa.Table:
-            pieces = _stitched_pieces(chunks.sort_by("start"), chunk_chars, pattern.match)
-            first = chunks.select(["doc_id", "copies"]).slice(0, 1)
-            return first.append_column("ids", _id_lists([memo().encode(pieces)]))
+        def encode_stitched(batches: Batches) -> Batches:
+            for batch in batches:
+                for rows in slices(batch["chunks"].value_lengths().to_numpy(), BATCH_BYTES // chunk_chars):
+                    texts = (_stitched_pieces(own.values, chunk_chars, pattern.match) for own in batch["chunks"][rows])
+                    yield with_ids(batch.select(["doc_id", "copies"])[rows], texts)
 
         texts, is_single = texts_of(docs), F.length("text") <= chunk_chars + overlap
         stitched = (
             _chunks(texts.where(~is_single), chunk_chars, overlap)
             .withColumn("lengths", map_texts(F.col("chunk"), piece_lengths, "array<int>"))
-            .groupBy("doc_id", "variant")
-            .applyInArrow(encode_stitched, "doc_id long, copies long, ids array<int>")
+            .groupBy("doc_id", "variant", "copies")
+            .agg(F.expr("sort_array(collect_list(struct(start, chunk, lengths))) AS chunks"))
+            .mapInArrow(encode_stitched, "doc_id long, copies long, ids array<int>")
             .selectExpr("doc_id", "ids", "explode(sequence(1L, copies))")
         )
         return texts.where(is_single).mapInArrow(encode_single, _ENCODED).union(stitched.select("doc_id", "ids"))
@@ -125,22 +130,17 @@ def _chunks(texts: DataFrame, chunk_chars: int, overlap: int) -> DataFrame:
     return chunks.groupBy(*chunks.columns).agg(F.count("*").alias("copies"))
 
 
-def _stitched_pieces(chunks: pa.Table, chunk_chars: int, match: Callable) -> list[str]:
-    *earlier, last = chunks["chunk"].to_pylist()
+def _stitched_pieces(chunks: pa.StructArray, chunk_chars: int, match: Callable) -> list[str]:
+    *earlier, last = chunks.field("chunk").to_pylist()
     text = "".join(chunk[:chunk_chars] for chunk in earlier) + last
     scans = []
-    for start, lengths in zip(chunks["start"].to_pylist(), chunks["lengths"]):
+    for start, lengths in zip(chunks.field("start").to_pylist(), chunks.field("lengths")):
         sure = lengths.values.to_numpy()[: -_UNSURE_PIECES if len(scans) < len(earlier) else None]
         scans.append(np.cumsum(np.append(start, sure)))
     boundaries = stitch(scans, lambda position: match(text, position).end())
     return [text[start:stop] for start, stop in pairwise(boundaries.tolist())]
 
 
-def _id_lists(packed: list[bytes]) -> pa.ListArray:
-    ids = np.frombuffer(b"".join(packed), ID_TYPE).astype(np.int32)
-    return to_lists(ids, (len(each) // ID_TYPE.itemsize for each in packed))
-
-
 def _decode(lists: pa.Array, sizes: np.ndarray, tokens: pa.Array) -> pa.Array:
     ids = lists.flatten().fill_null(-1).to_numpy()
     pieces = tokens.take(pa.array(ids, mask=(ids < 0) | (ids >= len(tokens))))
@@ -151,10 +151,10 @@ def _ranks(content: bytes) -> dict[bytes, int]:
     return {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, content.splitlines())}
 
 
-def _piece_memo(content: bytes) -> PieceMemo:
+def _piece_cache(content: bytes) -> PieceCache:
     # The pieces are split already, so this pattern leaves each one whole.
     merger = tiktoken.Encoding("pieces", pat_str=r"(?s).+", mergeable_ranks=_ranks(content), special_tokens={})
-    return PieceMemo(merger.encode_ordinary)
+    return PieceCache(lambda pieces: pa.array(map(merger.encode_ordinary, pieces.to_pylist()), ID_LISTS))
 
 
 def _token_bytes(content: bytes) -> pa.Array:

@@ -6,20 +6,18 @@ drawn from one bucket of equal lengths, so nothing is padded and no sequence cro
 
 from collections.abc import Iterator
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import from_arrow_schema
 
 from pickwise.llm.arrays import Batches, text_slices
 from pickwise.llm.documents import texts_of
-from pickwise.llm.tokenizer import ID_TYPE, TokenizerFile
+from pickwise.llm.pieces import BATCH_BYTES, BATCH_ROWS
+from pickwise.llm.tokenizer import TokenizerFile
 from pickwise.operators.ordered import with_position
 from pickwise.sources.scratch import materialize
 
-_PLACE = ["doc_id", "start", "length", "doc_tokens"]
-_PIECES = pa.schema([*((name, pa.int64()) for name in _PLACE), ("ids", pa.binary())])
-
 
 def binary_pieces(tokens: int, max_length: int) -> Iterator[tuple[int, int]]:
     """Start and length of the pieces of a document, longest first."""
@@ -39,21 +37,22 @@ def decompose(docs: DataFrame, tokenizer: TokenizerFile, end_id: int, max_length
     """
     if max_length < 1 or max_length.bit_count() != 1:
         raise ValueError(f"max_length must be a power of two, not {max_length}")
-    encoder, width = tokenizer.ship(docs.sparkSession), ID_TYPE.itemsize
-    end = end_id.to_bytes(width, "little")
+    encoder = tokenizer.ship(docs.sparkSession)
 
     def cut(batches: Batches) -> Batches:
-        encode = encoder()
-        for batch in text_slices(batches):
-            pieces = []
-            for doc_id, text in zip(batch["doc_id"].to_pylist(), batch["text"].to_pylist()):
-                ids = encode(text) + end
-                tokens = len(ids) // width
-                for start, length in binary_pieces(tokens, max_length):
-                    pieces.append((doc_id, start, length, tokens, ids[start * width : (start + length) * width]))
-            yield pa.record_batch([list(column) for column in zip(*pieces)], schema=_PIECES)
-
-    return texts_of(docs).mapInArrow(cut, from_arrow_schema(_PIECES))
+        for batch in text_slices(batches, BATCH_BYTES, BATCH_ROWS):
+            encoded = encoder()(batch["text"])
+            sizes = encoded.value_lengths().to_numpy().astype(np.int64)
+            ids = np.insert(encoded.flatten().to_numpy(), np.cumsum(sizes), end_id).astype("<i4", copy=False)
+            row, start, length = np.array(
+                [(row, *piece) for row, size in enumerate(sizes) for piece in binary_pieces(int(size) + 1, max_length)]
+            ).T
+            offsets = np.append(0, np.cumsum(length) * ids.itemsize).astype(np.int32)
+            packed = pa.Array.from_buffers(pa.binary(), len(row), [None, pa.py_buffer(offsets), pa.py_buffer(ids)])
+            place = {"doc_id": batch["doc_id"].take(row), "start": start, "length": length}
+            yield pa.record_batch(place | {"doc_tokens": sizes[row] + 1, "ids": packed})
+
+    return texts_of(docs).mapInArrow(cut, "doc_id long, start long, length long, doc_tokens long, ids binary")
 
 
 def bucket_by_length(pieces: DataFrame) -> DataFrame:

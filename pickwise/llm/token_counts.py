@@ -6,7 +6,8 @@ from pyspark.sql import functions as F
 
 from pickwise.llm.arrays import Batches, text_slices
 from pickwise.llm.documents import texts_of
-from pickwise.llm.tokenizer import ID_TYPE, TokenizerFile
+from pickwise.llm.pieces import BATCH_BYTES, BATCH_ROWS
+from pickwise.llm.tokenizer import TokenizerFile
 from pickwise.operators.joins import is_small, join_lookup
 from pickwise.sources.folders import Folder
 from pickwise.sources.scratch import materialize
@@ -72,9 +73,8 @@ def _encode(texts: DataFrame, tokenizer: TokenizerFile) -> DataFrame:
     encoder = tokenizer.ship(texts.sparkSession)
 
     def count(batches: Batches) -> Batches:
-        encode = encoder()
-        for batch in text_slices(batches):
-            counts = [len(encode(text)) // ID_TYPE.itemsize for text in batch["text"].to_pylist()]
+        for batch in text_slices(batches, BATCH_BYTES, BATCH_ROWS):
+            counts = encoder()(batch["text"]).value_lengths().cast(pa.int64())
             yield pa.record_batch({"content_digest": batch["content_digest"], "n_tokens": counts})
 
     return texts.mapInArrow(count, "content_digest binary, n_tokens long")

@@ -4,26 +4,19 @@ import hashlib
 import json
 import os
 import re
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Callable
 from importlib.metadata import version
 from pathlib import Path
 
 import numpy as np
+import pyarrow as pa
 import sentencepiece
 import tokenizers
 from pyspark.sql import SparkSession
 
-from pickwise.llm.arrays import once_per_worker
+from pickwise.llm.arrays import once_per_worker, to_lists
+from pickwise.llm.pieces import ID_LISTS, Encoder, PieceCache, spaced_words
 
-# Token ids travel as little-endian unsigned 32-bit integers, laid end to end.
-ID_TYPE = np.dtype("<u4")
-# A worker remembers the ids of so many pieces of at most so many characters.
-MEMO_PIECES = 400_000
-MEMO_CHARS = 48
-
-# Unicode's white space. A word takes the white space before it along, as pre-tokenizers do.
-_SPACE = r"\t-\r \x85\xa0  -     　"
-_SPACED_WORD = re.compile(f"[{_SPACE}]*+[^{_SPACE}]++|[{_SPACE}]+")
 # The split pattern of word-end BPE vocabularies. No match of it holds white space.
 _WORD_END_SPLIT = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
 _COLLAPSE_SPACE = {"type": "Replace", "pattern": {"Regex": r"\s+"}, "content": " "}
@@ -35,25 +28,6 @@ def tokenizer_path(name: str, folder: str | None = None) -> str:
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], name)
 
 
-class PieceMemo(dict):
-    """The packed ids of pieces of text. Most words of a corpus are repeats, so few reach `encode`."""
-
-    def __init__(self, encode: Callable[[str], Sequence[int]]) -> None:
-        self._encode = encode
-
-    def __missing__(self, piece: str) -> bytes:
-        ids = np.array(self._encode(piece), ID_TYPE).tobytes()
-        if len(piece) <= MEMO_CHARS:
-            if len(self) >= MEMO_PIECES:
-                self.clear()
-            self[piece] = ids
-        return ids
-
-    def encode(self, pieces: Iterable[str]) -> bytes:
-        """The ids of all pieces, each encoded by itself."""
-        return b"".join(map(self.__getitem__, pieces))
-
-
 class TokenizerFile:
     """A `.json` file of the tokenizers library or a `.model` file of sentencepiece.
 
@@ -90,14 +64,13 @@ class TokenizerFile:
         """Whether every run of white space gives the same tokens as one space."""
         return self.is_wordwise and _COLLAPSE_SPACE in self._steps("normalizer", "normalizers")
 
-    def ship(self, spark: SparkSession) -> Callable[[], Callable[[str], bytes]]:
-        """Broadcast the file. In a task, the result gives the function from a text to its packed ids."""
-        load = _load_tokenizers if self._config else _load_sentencepiece
-        split = _SPACED_WORD.findall if self.is_wordwise else lambda text: [text]
+    def ship(self, spark: SparkSession) -> Callable[[], Encoder]:
+        """Broadcast the file. In a task, the result gives the function from texts to their ids."""
+        load, is_wordwise = _load_tokenizers if self._config else _load_sentencepiece, self.is_wordwise
 
-        def build(content: bytes) -> Callable[[str], bytes]:
-            memo = PieceMemo(load(content))
-            return lambda text: memo.encode(split(text))
+        def build(content: bytes) -> Encoder:
+            cache = PieceCache(load(content))
+            return lambda texts: cache.encode(spaced_words(texts) if is_wordwise else to_lists(texts, [1] * len(texts)))
 
         return once_per_worker(spark, build, self._content)
 
@@ -108,7 +81,7 @@ class TokenizerFile:
 
 def _stays_in_one_word(token: dict) -> bool:
     takes_space = token["lstrip"] or token["rstrip"] or token["single_word"]
-    return not takes_space and not re.search(f"[{_SPACE}]", token["content"])
+    return not takes_space and not re.search(r"\s", token["content"])
 
 
 def _maps_bytes(step: dict) -> bool:
@@ -120,12 +93,20 @@ def _splits_after_words(step: dict) -> bool:
     return step == word_ends or (_maps_bytes(step) and step.get("use_regex", True))
 
 
-def _load_tokenizers(content: bytes) -> Callable[[str], list[int]]:
+def _load_tokenizers(content: bytes) -> Encoder:
     tokenizer = tokenizers.Tokenizer.from_buffer(content)
     tokenizer.no_truncation()
     tokenizer.no_padding()
-    return lambda text: tokenizer.encode(text, add_special_tokens=False).ids
+
+    def encode(texts: pa.Array) -> pa.ListArray:
+        # Each part of a pre-tokenized input goes through all steps by itself. Unlike a batch, it starts no threads.
+        encoded = tokenizer.encode(texts.to_pylist(), is_pretokenized=True, add_special_tokens=False)
+        sizes = np.bincount(np.array(encoded.word_ids, int), minlength=len(texts))
+        return to_lists(np.array(encoded.ids, np.int32), sizes)
+
+    return encode
 
 
-def _load_sentencepiece(content: bytes) -> Callable[[str], list[int]]:
-    return sentencepiece.SentencePieceProcessor(model_proto=content).encode
+def _load_sentencepiece(content: bytes) -> Encoder:
+    processor = sentencepiece.SentencePieceProcessor(model_proto=content)
+    return lambda texts: pa.array(processor.encode(texts.to_pylist(), num_threads=1), ID_LISTS)

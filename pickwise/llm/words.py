@@ -13,6 +13,11 @@ def utf8(texts: pa.Array) -> list[bytes]:
     return texts.cast(pa.large_binary()).fill_null(b"").to_pylist()
 
 
+def is_space(data: np.ndarray) -> np.ndarray:
+    """Which bytes are ASCII white space."""
+    return (data == 32) | (data - np.uint8(9) <= 4)
+
+
 class Words:
     """The words of several texts, numbered through from the first text to the last.
 
@@ -24,8 +29,8 @@ class Words:
         # The spaces keep the texts apart, and let `hashes` load eight bytes anywhere in the last word.
         self.data = np.frombuffer(b" ".join([b"", *texts, b" " * 8]), np.uint8)
         self.offsets = np.cumsum([1, *(len(text) + 1 for text in texts)])
-        is_space = (self.data == 32) | (self.data - np.uint8(9) <= 4)
-        edges = np.flatnonzero(is_space[1:] != is_space[:-1]) + 1
+        spaces = is_space(self.data)
+        edges = np.flatnonzero(spaces[1:] != spaces[:-1]) + 1
         self.starts, self.stops = edges[0::2], edges[1::2]
         self.first = np.searchsorted(self.starts, self.offsets)
         self.counts = np.diff(self.first)
