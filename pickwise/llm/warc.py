@@ -230,7 +230,7 @@ def _archive_chunks(path: str, chunk_bytes: int) -> Iterator[dict]:
     store, name = fs.FileSystem.from_uri(quote(path, safe="/:@"))
     with io.BufferedReader(store.open_input_stream(name, compression=None), CHUNK_BYTES) as stream:
         if stream.peek().startswith(_GZIP_MAGIC):
-            stream = io.BufferedReader(gzip.GzipFile(fileobj=stream))
+            stream = gzip.GzipFile(fileobj=stream)
         # Failures of the storage are not among these: they fail the task, and Spark tries it again.
         try:
             while version := stream.readline(HEADER_BYTES):
