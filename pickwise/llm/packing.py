@@ -68,6 +68,15 @@ def bucket_by_length(pieces: DataFrame) -> DataFrame:
     return numbered.selectExpr("piece.*", "position AS sequence_id", "0L AS offset")
 
 
+def bucket_within_partitions(pieces: DataFrame) -> DataFrame:
+    """As `bucket_by_length`, but no token leaves its task: each partition gets its own run of every bucket.
+
+    Ids are unique, but have gaps and follow the partitioning, so store the result before reading it twice.
+    """
+    ordered = pieces.sortWithinPartitions(F.desc("length"), "doc_id", "start")
+    return ordered.withColumns({"sequence_id": F.monotonically_increasing_id(), "offset": F.lit(0).cast("long")})
+
+
 def write_buckets(sequences: DataFrame, path: str) -> None:
     """Store sequences in a new Parquet table with one folder per length, for a loader to draw batches from."""
     sequences.write.partitionBy("length").parquet(path)

@@ -43,6 +43,8 @@ def test_each_stage_removes_its_planted_case_and_nothing_else(spark, tmp_path):
     assert bag(docs.select("doc_id", "text", "n_chars").collect()) == bag((*row, len(row[1])) for row in expected)
     sequences = corpus_pipeline.run(spark, folder).collect()
     assert bag(sequences) == bag(corpus_pipeline.pack_sequences(spark, docs, folder).collect())
+    assert len({row.sequence_id for row in sequences}) == len(sequences)
+    assert all(row.length.bit_count() == 1 and len(row.ids) == 4 * row.length for row in sequences)
     assert {row.doc_id for row in sequences} == {doc_id for doc_id, _ in expected}
 
 
