@@ -37,7 +37,7 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """One row per training sequence, with its token `ids`. A null or empty text is only an end token."""
-    return packing.bucket_by_length(queries.document_pieces(docs))
+    return packing.bucket_within_partitions(queries.document_pieces(docs))
 
 
 STAGES = [
