@@ -50,6 +50,17 @@ def remove_repeated_passages(docs: DataFrame, min_words: int = 50) -> DataFrame:
     counts first copies too. Columns of these names are replaced, and all others are kept. Rows with the same id
     and text become one row. Null, empty and short texts pass unchanged, and an empty table gives no rows.
     """
+    added = [f"cut.{name}" for name in ADDED_COLUMNS]
+    return _with_cuts(docs, min_words).select(*original_columns(docs, without=ADDED_COLUMNS), *added)
+
+
+def without_repeated_passages(docs: DataFrame, min_words: int = 50) -> DataFrame:
+    """As `remove_repeated_passages`, but with just the columns of `docs`, and without texts that lose all words."""
+    cut = _with_cuts(docs, min_words).where(r"cut.removed_words = 0 OR text RLIKE '\\S'")
+    return cut.select(*original_columns(docs))
+
+
+def _with_cuts(docs: DataFrame, min_words: int) -> DataFrame:
     if min_words < 1:
         raise ValueError("min_words must be positive")
     rows = keyed(docs)
@@ -66,15 +77,11 @@ def remove_repeated_passages(docs: DataFrame, min_words: int = 50) -> DataFrame:
         .applyInArrow(lambda block: _extend_matches(block, min_words), _MATCH)
     )
     spans = _settle_across_blocks(matches).groupBy(*KEY).agg(F.collect_list("span").alias("spans"))
-    cut = F.arrow_udf(_cut_texts, from_arrow_type(_CUT))(
-        F.when(F.col("spans").isNotNull(), whole_text()), "spans"
-    )
-    return (
-        rows.join(spans.hint("merge"), KEY, "left")
-        .withColumn("cut", cut)
-        .withColumn("text", F.coalesce("cut.text", "text"))
-        .select(*original_columns(docs, ADDED_COLUMNS), *(f"cut.{name}" for name in ADDED_COLUMNS))
-    )
+    # Spark would copy a deterministic function into a later filter, and so cut every text twice.
+    cutter = F.arrow_udf(_cut_texts, from_arrow_type(_CUT)).asNondeterministic()
+    cut = cutter(F.when(F.col("spans").isNotNull(), whole_text()), "spans")
+    rows = rows.join(spans.hint("merge"), KEY, "left").withColumn("cut", cut)
+    return rows.withColumn("text", F.coalesce("cut.text", "text"))
 
 
 def _sample_suffixes(batches: Batches, min_words: int) -> Batches:

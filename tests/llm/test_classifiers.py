@@ -78,7 +78,8 @@ class TestQuality:
     def test_statistics_of_a_short_text(self, spark):
         # Made up: 8 words in 3 lines.
         text = "Go go go\nné 42 |\nné 42"
-        found = spark.range(1).select(*(quality.statistics(F.lit(each).cast("string")) for each in (text, None))).first()
+        described = [quality.statistics(F.lit(each).cast("string")) for each in (text, None)]
+        found = spark.range(1).select(*described).first()
         size = len(text.encode())
         shares = [1 / size, 4 / size, 0, 0, 1 / size, 4 / size, 7 / 8, 1 / 8, 1 / 8, 3 / 8, 1 / 8, 0, 0]
         assert found[0] == pytest.approx([*np.sqrt(shares), *np.log1p([8, size / 8, 8 / 3])])
@@ -111,7 +112,8 @@ class TestQuality:
     def test_held_out_accuracy(self, spark, shared_tables):
         truth = queries.read_table(spark, shared_tables, "labels")
         judged = queries.quality_scores(spark, shared_tables).where("held_out").join(truth, "doc_id")
-        accuracy, squared_error = judged.selectExpr("avg(int(predicted = quality))", "avg(pow(score - quality, 2))").first()
+        figures = judged.selectExpr("avg(int(predicted = quality))", "avg(pow(score - quality, 2))")
+        accuracy, squared_error = figures.first()
         assert accuracy > 0.96
         assert squared_error < 0.03
 
@@ -125,5 +127,6 @@ def test_held_out_labels_do_not_reach_the_models(spark, tmp_path):
         lang, mark = f"if({hidden}, 'x', string(doc_id % 2)) AS lang", f"int((doc_id % 5 > 0) <> {hidden}) AS quality"
         docs.selectExpr("doc_id", "text", lang).write.parquet(f"{folder}/documents.parquet")
         docs.selectExpr("doc_id", mark).write.parquet(f"{folder}/labels.parquet")
-        results.append([sorted(run(spark, folder).collect()) for run in (queries.document_languages, queries.quality_scores)])
+        learners = queries.document_languages, queries.quality_scores
+        results.append([sorted(run(spark, folder).collect()) for run in learners])
     assert results[0] == results[1]

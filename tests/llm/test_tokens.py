@@ -79,7 +79,8 @@ class TestPacking:
     NAME = "byte_bpe_50k.json"
 
     def pack(self, docs, max_length: int = 2_048):
-        return packing.bucket_by_length(packing.decompose(docs, TokenizerFile(tokenizer_path(self.NAME)), 1, max_length))
+        tokenizer = TokenizerFile(tokenizer_path(self.NAME))
+        return packing.bucket_by_length(packing.decompose(docs, tokenizer, 1, max_length))
 
     def test_pieces_follow_the_binary_digits(self):
         assert list(packing.binary_pieces(23, 8)) == [(0, 8), (8, 8), (16, 4), (20, 2), (22, 1)]

@@ -31,7 +31,8 @@ def brute_force(points: np.ndarray, query_ids, count: int = 10) -> list[tuple]:
 
 
 def recall(found, expected) -> float:
-    return len({(row[0], row[2], row[3]) for row in found} & {(row[0], row[2], row[3]) for row in expected}) / len(expected)
+    hits, wanted = ({(query, vec_id, score) for query, _, vec_id, score in rows} for rows in (found, expected))
+    return len(hits & wanted) / len(wanted)
 
 
 def test_traversal_starts_at_the_own_leaf_and_reaches_every_leaf_once():

@@ -43,7 +43,8 @@ def test_the_query_equals_its_sql(spark, tmp_path, monkeypatch, rows, broadcast_
     database.read_parquet(f"{tmp_path}/pages.parquet/*.parquet").create_view("pages")
     found = queries.archived_pages(spark, str(tmp_path)).collect()
     assert bag(found) == bag(database.sql(queries.ARCHIVED_PAGES_SQL).fetchall())
-    assert {(row.page_id, row.refers_to) for row in found if row.refers_to} == {(row[0], 9) for row in rows[:5]} - {(9, 9)}
+    revisits = {row.page_id: row.refers_to for row in found if row.record_type == "revisit"}
+    assert revisits == ({3: 9, 1: 9, None: 9} if rows else {})
 
 
 def test_chunks_add_up_to_the_payloads_with_running_digests(spark, tmp_path, monkeypatch):
@@ -75,7 +76,8 @@ def test_each_record_is_a_gzip_member_and_a_revisit_has_no_payload(spark, tmp_pa
     (archive,) = tmp_path.glob("*.warc.gz")
     member = zlib.decompressobj(31)
     revisit, response = member.decompress(archive.read_bytes()), gzip.decompress(member.unused_data)
-    fields = [dict(line.split(b": ") for line in each.split(b"\r\n\r\n")[0].splitlines()[1:]) for each in (revisit, response)]
+    heads = [record.split(b"\r\n\r\n")[0] for record in (revisit, response)]
+    fields = [dict(line.split(b": ") for line in head.splitlines()[1:]) for head in heads]
     assert revisit.startswith(b"WARC/1.1\r\nWARC-Type: revisit\r\n")
     assert revisit.endswith(b"Content-Length: 1000\r\n\r\n\r\n\r\n")
     assert response.endswith(b"\r\n\r\n" + PAGES[0][2].encode() + b"\r\n\r\n")
