@@ -30,8 +30,7 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep only the first copy of each passage of 50 or more words, and drop texts that lose all their words."""
-    cut = suffix_dedup.remove_repeated_passages(docs, min_words=50)
-    cut = cut.where(r"removed_words = 0 OR text RLIKE '\\S'")
+    cut = suffix_dedup.without_repeated_passages(docs, min_words=50)
     return cut.withColumn("n_chars", F.length("text").cast("long")).select(*docs.columns)
 
 
