@@ -1,8 +1,12 @@
 """The corpus pipeline on a made-up corpus with one planted case for each stage."""
 
+import re
+from pathlib import Path
+
 import pytest
 
 import corpus_pipeline
+import pickwise.llm
 from pickwise.sources.scratch import materialize
 from tests.llm.corpus import awkward_rows, bag, documents, junk, prose, with_clashes, words
 
@@ -64,3 +68,12 @@ def test_each_stage_takes_odd_rows_and_clashing_columns(spark, tmp_path, name, s
 
 def test_empty_corpus(spark, tmp_path):
     assert corpus_pipeline.run(spark, write_tables(spark, tmp_path, [])).collect() == []
+
+
+def test_the_example_in_the_readme_packs_as_many_tokens_as_it_counts(spark, tmp_path, monkeypatch):
+    readme = Path(pickwise.llm.__file__).with_name("README.md").read_text(encoding="utf-8")
+    (example,) = re.findall(r"```python\n(.*?)```", readme, re.DOTALL)
+    monkeypatch.setattr("pickwise.session.build_session", lambda: spark)
+    exec(example.replace("DATA", write_tables(spark, tmp_path, CLEAN + JUNK)).replace("OUT", str(tmp_path)), {})
+    counted = spark.read.parquet(f"{tmp_path}/count-cache").selectExpr("sum(n_tokens + 1)", "count(*)").first()
+    assert counted == (spark.read.parquet(f"{tmp_path}/sequences").selectExpr("sum(length)").first()[0], len(CLEAN))
