@@ -4,10 +4,11 @@ from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import CountVectorizer
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from pickwise.operators.teams import decided_matches
 from pickwise.rules import TEAM_SIZE, TEAMS
+from pickwise.sources.folders import Folder
 
 # Strength of the prior that a champion makes no difference, as an inverse variance in log-odds.
 PRIOR_PRECISION = 50
@@ -33,7 +34,7 @@ def complete_drafts(matches: DataFrame) -> DataFrame:
 
 
 def train(drafts: DataFrame, path: str, prior_precision: float = PRIOR_PRECISION) -> PipelineModel:
-    """Fit a logistic model and store it at a new `path`; without both outcomes it has no stages.
+    """Fit a logistic model and store it as the next version below `path`; without both outcomes it has no stages.
 
     Every match is shown from both teams' point of view, so a champion helps one side exactly as much as it
     hurts the other. `drafts` is read several times, so pass a stored table.
@@ -47,10 +48,20 @@ def train(drafts: DataFrame, path: str, prior_precision: float = PRIOR_PRECISION
         )
         pipeline = Pipeline(stages=[CountVectorizer(inputCol="view", outputCol="features"), learner])
         model = pipeline.fit(drafts.selectExpr(f"stack(2, {views}) AS (view, label)"))
-    model.save(path)
+    version = f"{path}/version-{Folder(drafts.sparkSession, path).entry_count():06}"
+    model.save(version)
+    Folder(drafts.sparkSession, version).mark("_SUCCESS")
     return model
 
 
+def load(spark: SparkSession, path: str) -> PipelineModel:
+    """The newest version that was stored completely."""
+    for version in reversed(Folder(spark, path).names()):
+        if Folder(spark, f"{path}/{version}").holds("_SUCCESS"):
+            return PipelineModel.load(f"{path}/{version}")
+    raise FileNotFoundError(f"{path} holds no draft model")
+
+
 def predict(model: PipelineModel, drafts: DataFrame) -> DataFrame:
     """Add the `probability` that the first team wins: strictly between 0 and 1, and 0.5 without a fit."""
     if not model.stages:

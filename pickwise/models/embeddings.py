@@ -22,8 +22,8 @@ DIMENSIONS = 16
 
 # In this mode champions are dealt at random, which says nothing about taste.
 _RANDOM_MODE = "BRAWL"
-# Every champion is described by how it relates to up to this many of the most common ones.
-_LANDMARKS = 1_024
+# All contexts, however many, are hashed into this many folds (Weinberger et al., 2009).
+CONTEXT_FOLDS = 1_024
 # Added to observed and expected counts alike, so that rare champions stay near the origin.
 _SMOOTHING = 5
 _RIDGE = 0.05
@@ -82,21 +82,19 @@ def fill_features(vectors: DataFrame, champions: DataFrame) -> DataFrame:
 
 
 def _mutual_information(counts: DataFrame) -> DataFrame:
-    """Per champion, the list `information`: how much more often than by chance it meets each landmark."""
-    totals = counts.groupBy("context").agg(F.sum("count").alias("total"))
-    landmarks = totals.orderBy(F.desc("total"), "context").limit(_LANDMARKS)
-    seen = "map_from_entries(collect_list(struct(context, count)) FILTER (WHERE total > 0)) AS seen"
-    expected = "contexts / all_contexts * landmark.total"
-    ratio = f"(coalesce(seen[landmark.context], 0) + {_SMOOTHING}) / ({expected} + {_SMOOTHING})"
-    # A champion is never counted as its own context, so that zero says nothing.
-    information = f"if(champion = landmark.context, 0, ln({ratio}))"
+    """Per champion, the list `information`: how much more often than by chance it meets each fold of contexts."""
+    own_fold, fold = (f"pmod(xxhash64({name}), {CONTEXT_FOLDS})" for name in ("champion", "context"))
+    folded = counts.groupBy("champion", F.expr(f"{fold} AS id")).agg(F.sum("count").alias("count"))
+    folds = folded.groupBy("id").agg(F.sum("count").alias("total"))
+    # A champion is never counted as its own context, so it is not expected to meet itself either.
+    expected = f"contexts / all_contexts * (fold.total - if(fold.id = {own_fold}, contexts, 0))"
+    information = f"ln((coalesce(seen[fold.id], 0) + {_SMOOTHING}) / ({expected} + {_SMOOTHING}))"
     return (
-        counts.join(landmarks, "context", "left")
-        .groupBy("champion")
-        .agg(F.sum("count").alias("contexts"), F.expr(seen))
-        .withColumn("landmarks", landmarks.selectExpr("sort_array(collect_list(struct(*)))").scalar())
+        folded.groupBy("champion")
+        .agg(F.sum("count").alias("contexts"), F.expr("map_from_entries(collect_list(struct(id, count))) AS seen"))
+        .withColumn("folds", folds.selectExpr("sort_array(collect_list(struct(*)))").scalar())
         .withColumn("all_contexts", counts.select(F.sum("count")).scalar())
-        .selectExpr("champion", "contexts", f"transform(landmarks, landmark -> {information}) AS information")
+        .selectExpr("champion", "contexts", f"transform(folds, fold -> {information}) AS information")
     )
 
 

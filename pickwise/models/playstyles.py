@@ -1,43 +1,49 @@
 """Play styles as k-means clusters of player profiles.
 
-Many cheap starts on a bounded sample choose the seeds, so that only a few passes over all players remain.
+Several k-means++ starts run side by side on all players: one aggregation per pass serves them all.
 """
 
 import numpy as np
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from pickwise.functions.numbers import unit_hash
+from pickwise.operators.relational import exprs
 from pickwise.rules import FEATURES
 from pickwise.sources import files
 
 STYLE_COUNT = 6
 
 _CENTERS = "cluster int, " + ", ".join(f"center_{name} double" for name in FEATURES)
-_SEED_SAMPLE = 2_000
-_SEED_STARTS = 16
+_STARTS = 12
 _MAX_PASSES = 300
 
 
-def fit_centers(
-    points: DataFrame, count: int = STYLE_COUNT, tolerance: float = 0.025, sample_size: int = _SEED_SAMPLE
-) -> np.ndarray:
+def fit_centers(points: DataFrame, count: int = STYLE_COUNT, tolerance: float = 0.025) -> np.ndarray:
     """Up to `count` centers, one row each, none empty and each within `tolerance` of its members' mean.
 
-    `points` holds the features without nulls and is read once per pass, so pass a stored table.
+    A start first gives each of its empty clusters a point, drawn by its squared distance to the other centers,
+    and then moves the centers until they settle. The tightest start wins. `points` holds the features without
+    nulls and is read once per pass, so pass a stored table.
     """
-    centers = _seed_centers(points, count, sample_size)
-    if len(centers) == 0:
-        return centers
+    if points.isEmpty():
+        return np.zeros((0, len(FEATURES)))
+    first = _summarize(points, dict.fromkeys(range(_STARTS), np.zeros((1, len(FEATURES)))), odds="1")
+    # Of equal centers only the first gets any points, so the others are empty.
+    running, settled = {start: np.array([own[0].drawn] * count) for start, own in first.items()}, []
     for _ in range(_MAX_PASSES):
-        assigned = assign_styles(points, centers)
-        members = dict(assigned.groupBy("cluster").agg(F.array(*map(F.avg, FEATURES))).collect())
-        means = np.array([members.get(cluster, center) for cluster, center in enumerate(centers)])
-        if empty := sorted(set(range(len(centers))) - set(members)):
-            means[empty[0]] = assigned.orderBy(F.desc("distance"), *FEATURES).select(*FEATURES).first()
-        elif np.linalg.norm(means - centers, axis=1).max() <= tolerance:
-            return centers
-        centers = means
+        for start, clusters in _summarize(points, running, odds="square").items():
+            centers, used = running[start], [cluster.cluster for cluster in clusters]
+            cost, means = sum(cluster.cost for cluster in clusters), [cluster.mean for cluster in clusters]
+            if len(used) < count and cost > 0:
+                winner = min((cluster for cluster in clusters if cluster.cost), key=lambda cluster: cluster.ticket)
+                centers[min(set(range(count)) - set(used))] = winner.drawn
+            elif np.linalg.norm(centers[used] - means, axis=1).max() > tolerance:
+                centers[used] = means
+            else:
+                settled.append((cost, start, running.pop(start)[used]))
+        if not running:
+            return min(settled)[-1]
     raise ArithmeticError("Play styles did not converge")
 
 
@@ -45,22 +51,11 @@ def assign_styles(points: DataFrame, centers: np.ndarray) -> DataFrame:
     """Add each point's nearest `cluster`, its `center_<feature>` coordinates and the `distance` to it."""
     if len(centers) == 0:
         return assign_styles(points.limit(0), np.zeros((1, len(FEATURES))))
-    literal = ", ".join(f"{value!r}D" for value in centers.ravel().tolist())
-    width = len(FEATURES)
-    squares = [
-        " + ".join(f"pow({name} - centers[{place}], 2)" for place, name in enumerate(FEATURES, start))
-        for start in range(0, centers.size, width)
-    ]
-    return (
-        points.selectExpr("*", f"array({literal}) AS centers")
-        .selectExpr("*", f"array({', '.join(squares)}) AS squares")
-        .selectExpr("*", "int(array_position(squares, array_min(squares)) - 1) AS cluster")
-        .selectExpr(
-            *points.columns,
-            "cluster",
-            *[f"centers[cluster * {width} + {axis}] AS center_{name}" for axis, name in enumerate(FEATURES)],
-            "sqrt(array_min(squares)) AS distance",
-        )
+    return _with_nearest(points.selectExpr("*", f"{_flat(centers)} AS centers"), len(centers)).selectExpr(
+        *points.columns,
+        "cluster",
+        *[f"centers[cluster * {len(FEATURES)} + {axis}] AS center_{name}" for axis, name in enumerate(FEATURES)],
+        "sqrt(square) AS distance",
     )
 
 
@@ -76,36 +71,40 @@ def load_centers(spark: SparkSession, path: str) -> np.ndarray:
     return np.array([row[1:] for row in rows]).reshape(-1, len(FEATURES))
 
 
-def _seed_centers(points: DataFrame, count: int, sample_size: int) -> np.ndarray:
-    """The best of several k-means runs on a priority sample of distinct points (Duffield et al., 2007)."""
-    weighted = points.groupBy(*FEATURES).count().withColumn("ticket", unit_hash(*FEATURES) / F.col("count"))
-    sample = np.array(weighted.orderBy("ticket").limit(sample_size).collect()).reshape(-1, len(FEATURES) + 2)
-    coordinates, weights = sample[:, :-2], sample[:, -2]
-    if len(sample) <= count:
-        return coordinates
-    if len(sample) == sample_size:
-        weights = np.maximum(weights, 1 / sample[-1, -1])
-    generator = np.random.default_rng(0)
-    runs = [_k_means(coordinates, weights, count, generator) for _ in range(_SEED_STARTS)]
-    return min(runs, key=lambda run: run[0])[1]
-
-
-def _k_means(
-    points: np.ndarray, weights: np.ndarray, count: int, generator: np.random.Generator
-) -> tuple[float, np.ndarray]:
-    """Cost and centers of one weighted run from a k-means++ start."""
-
-    def squares_to(centers: np.ndarray) -> np.ndarray:
-        return np.square(points[:, None, :] - centers).sum(axis=2)
-
-    centers = points[generator.choice(len(points), 1, p=weights / weights.sum())]
-    while len(centers) < count:
-        odds = weights * squares_to(centers).min(axis=1)
-        centers = np.vstack([centers, points[generator.choice(len(points), p=odds / odds.sum())]])
-    cost = np.inf
-    while (improved := weights @ (squares := squares_to(centers)).min(axis=1)) < cost * (1 - 1e-4):
-        cost = improved
-        members = np.eye(count)[squares.argmin(axis=1)].T * weights
-        occupied = members.any(axis=1)
-        centers[occupied] = members[occupied] @ points / members[occupied].sum(axis=1, keepdims=True)
-    return improved, centers
+def _summarize(points: DataFrame, starts: dict[int, np.ndarray], odds: str) -> dict[int, list[Row]]:
+    """Per start, each `cluster` that has points, with their `mean` and `cost`, and one of them `drawn` by `odds`.
+
+    The draw with the lowest `ticket` is a draw from all points.
+    """
+    listed = ", ".join(f"{start}, {_flat(centers)}" for start, centers in starts.items())
+    repeated = points.selectExpr("*", f"explode(map({listed})) AS (start, centers)")
+    ticket = F.try_divide(-F.log1p(-unit_hash(*repeated.columns)), F.expr(odds))
+    clusters = (
+        _with_nearest(repeated, max(map(len, starts.values())))
+        .withColumn("ticket", ticket)
+        .groupBy("start", "cluster")
+        .agg(
+            F.array(*map(F.avg, FEATURES)).alias("mean"),
+            F.array(*[F.min_by(name, "ticket") for name in FEATURES]).alias("drawn"),
+            *exprs("sum(square) AS cost", "min(ticket) AS ticket"),
+        )
+        .collect()
+    )
+    return {start: sorted(cluster for cluster in clusters if cluster.start == start) for start in starts}
+
+
+def _flat(centers: np.ndarray) -> str:
+    return f"array({', '.join(f'{value!r}D' for value in centers.ravel().tolist())})"
+
+
+def _with_nearest(points: DataFrame, count: int) -> DataFrame:
+    """Add the `cluster` of the nearest of `count` flat `centers`, and the `square` of the distance to it."""
+    squares = [
+        " + ".join(f"pow({name} - centers[{place}], 2)" for place, name in enumerate(FEATURES, cluster * len(FEATURES)))
+        for cluster in range(count)
+    ]
+    return points.selectExpr("*", f"array({', '.join(squares)}) AS squares").selectExpr(
+        *points.columns,
+        "int(array_position(squares, array_min(squares)) - 1) AS cluster",
+        "array_min(squares) AS square",
+    )

@@ -1,37 +1,62 @@
-"""What the champion rankings share: equations over pairs of champions, solved pass by pass.
+"""What the champion rankings share: equations over a table of pairs, solved pass by pass in Spark.
 
-Spark first reduces the matches to one row per pair. That table grows with the catalog, not with play, so a
-task can solve the equations of many champions at once with dense algebra.
+Repeating a step until nothing changes can take hundreds of passes. Anderson acceleration (Walker and Ni, 2011)
+starts each pass from that mix of the last few results whose changes cancel best, and needs about twenty. The
+mix follows from a few sums over all rows, and nothing else leaves the executors.
 """
 
 from collections.abc import Callable
 
 import numpy as np
-import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from pickwise.sources.scratch import materialize
 
-# About the most champions whose full matrix of pairs one task will hold.
-TASK_CHAMPIONS = 2_000
-TOLERANCE = 1e-12
-MAX_PASSES = 10_000
+TOLERANCE = 1e-10
+MAX_PASSES = 500
 
+_MIXED_PASSES = 8
 
-def pair_matrix(names: pd.Series, rows: pd.Series, columns: pd.Series, values: pd.Series) -> np.ndarray:
-    """The square matrix over `names` that holds each value at its named row and column, else 0."""
-    places = pd.Index(names)
-    matrix = np.zeros((len(places), len(places)))
-    matrix[places.get_indexer(rows), places.get_indexer(columns)] = values
-    return matrix
 
+def fixed_point(start: DataFrame, step: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """The rows of `start`, each with the `value` that `step` leaves unchanged to within `TOLERANCE`.
 
-def iterate(state: DataFrame, step: Callable[[DataFrame], DataFrame], tolerance: float) -> DataFrame:
-    """Apply `step`, storing each result, until no row reports a `change` above the tolerance."""
+    `step` returns the rows that it is given, with all their columns, and adds each one's `stepped` value.
+    """
+    nothing = f"array_repeat(0D, {_MIXED_PASSES})"
+    state = materialize(start.selectExpr("*", f"{nothing} AS results", f"{nothing} AS changes"), "pass")
+    if state.isEmpty():
+        return state.select(*start.columns)
+    products = np.zeros((_MIXED_PASSES, _MIXED_PASSES))
     for _ in range(MAX_PASSES):
-        stepped = materialize(step(state), "iterate")
-        state = stepped.drop("change")
-        if stepped.where(F.col("change") > tolerance).isEmpty():
-            return state
+        stored, largest_change, newest_products = _store_pass(step(state), start.columns)
+        if largest_change <= TOLERANCE:
+            return stored.withColumn("value", F.expr("results[0]")).select(*start.columns)
+        products[1:, 1:] = products[:-1, :-1].copy()
+        products[0] = products[:, 0] = newest_products
+        weights = ", ".join(f"{weight!r}D" for weight in _cancelling_weights(products).tolist())
+        mixed = f"aggregate(zip_with(results, array({weights}), (a, b) -> a * b), 0D, (a, b) -> a + b)"
+        state = stored.withColumn("value", F.expr(mixed))
     raise ArithmeticError(f"No convergence within {MAX_PASSES} passes")
+
+
+def _store_pass(stepped: DataFrame, columns: list[str]) -> tuple[DataFrame, float, list[float]]:
+    """The stored rows, their largest change, and the dot products of this change with the recent ones."""
+    remembered = stepped.selectExpr(
+        *columns,
+        f"concat(array(stepped), slice(results, 1, {_MIXED_PASSES - 1})) AS results",
+        f"concat(array(stepped - value), slice(changes, 1, {_MIXED_PASSES - 1})) AS changes",
+    )
+    sums, observation = ", ".join(f"sum(changes[0] * changes[{age}])" for age in range(_MIXED_PASSES)), Observation()
+    largest = F.expr("max(abs(changes[0]) / greatest(abs(value), 1)) AS largest")
+    stored = materialize(remembered.observe(observation, largest, F.expr(f"array({sums}) AS products")), "pass")
+    return stored, observation.get["largest"], observation.get["products"]
+
+
+def _cancelling_weights(products: np.ndarray) -> np.ndarray:
+    """Weights that add up to 1 and make the sum of vectors with these dot products shortest; 0 for zero vectors."""
+    lengths = np.sqrt(products.diagonal())
+    scale = np.divide(1, lengths, out=np.zeros(len(lengths)), where=lengths > 0)
+    weights = scale * np.linalg.lstsq(products * np.outer(scale, scale) + 1e-10 * np.eye(len(scale)), scale)[0]
+    return weights / weights.sum()

@@ -2,62 +2,42 @@
 
 from functools import partial
 
-import numpy as np
-import pandas as pd
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from pickwise.models.solving import MAX_PASSES, TASK_CHAMPIONS, TOLERANCE, iterate, pair_matrix
+from pickwise.models.solving import fixed_point
 from pickwise.operators.relational import exprs
 from pickwise.sources.scratch import materialize
 
-_SCHEMA = "role string, champion string, games bigint, wins bigint, strength double"
+# For a champion whose strength has the logarithm `value`, the chances against an opponent of strength 1.
+_BEATS_ANCHOR, _LOSES_TO_ANCHOR = "1 / (1 + exp(-value))", "1 / (1 + exp(value))"
 
 
-def champion_strength(
-    matchups: DataFrame, task_champions: int = TASK_CHAMPIONS, tolerance: float = TOLERANCE
-) -> DataFrame:
+def champion_strength(matchups: DataFrame) -> DataFrame:
     """The `strength` of each champion in each role, with its `games` and `wins` there.
 
     One extra win and one extra loss against an opponent of strength 1 fix the scale, and keep the strength
-    of a champion that never won or never lost finite. Each role is solved in a task of its own, unless there
-    are more than `task_champions` champions; then the same equations are iterated with joins.
+    of a champion that never won or never lost finite.
     """
     matchups = materialize(matchups.select("role", "champion", "opponent", "games", "wins"), "matchups")
-    if matchups.select("champion").distinct().count() > task_champions:
-        start = matchups.selectExpr("role", "champion", "1D AS strength").distinct()
-        return iterate(start, partial(_improve, matchups), tolerance)
-    return matchups.groupBy("role").applyInPandas(lambda role: _solve_by_newton(role, tolerance), _SCHEMA)
-
-
-def _solve_by_newton(role: pd.DataFrame, tolerance: float) -> pd.DataFrame:
-    records = role.groupby(["role", "champion"], as_index=False)[["games", "wins"]].sum()
-    games = pair_matrix(records["champion"], role["champion"], role["opponent"], role["games"])
-    log_strength = np.zeros(len(records))
-    for _ in range(MAX_PASSES):
-        beats = 1 / (1 + np.exp(log_strength - log_strength[:, None]))
-        beats_anchor = 1 / (1 + np.exp(-log_strength))
-        surplus = records["wins"].to_numpy() + 1 - (games * beats).sum(axis=1) - 2 * beats_anchor
-        variance = games * beats * (1 - beats)
-        curvature = np.diag(variance.sum(axis=1) + 2 * beats_anchor * (1 - beats_anchor)) - variance
-        step = np.linalg.solve(curvature, surplus)
-        log_strength += step / max(1.0, np.abs(step).max())
-        # Newton's method squares the error, so the next step would be below the tolerance.
-        if np.abs(step).max() ** 2 < tolerance:
-            return records.assign(strength=np.exp(log_strength))
-    raise ArithmeticError("Champion strengths did not converge")
+    records = matchups.groupBy("role", "champion").agg(*exprs("sum(games) AS games", "sum(wins) AS wins"))
+    solved = fixed_point(records.withColumn("value", F.lit(0.0)), partial(_improve, matchups))
+    return solved.selectExpr(*records.columns, "exp(value) AS strength")
 
 
 def _improve(matchups: DataFrame, current: DataFrame) -> DataFrame:
-    """One minorize-maximize pass (Hunter, 2004)."""
-    strengths = current.select("role", "champion", "strength")
-    improved = "(sum(wins) + 1) / (sum(games / (old + opposing)) + 2 / (old + 1)) AS new"
-    # The anchor pulls only weakly, so the role as a whole is also moved to where it breaks even with it.
-    shift = "sum(1 / (new + 1)) OVER (PARTITION BY role) / sum(new / (new + 1)) OVER (PARTITION BY role)"
-    return (
-        matchups.join(strengths.toDF("role", "champion", "old"), ["role", "champion"])
-        .join(strengths.toDF("role", "opponent", "opposing"), ["role", "opponent"])
-        .groupBy("role", "champion", "old")
-        .agg(*exprs("sum(games) AS games", "sum(wins) AS wins", improved))
-        .selectExpr("*", f"new * {shift} AS strength")
-        .selectExpr("role", "champion", "games", "wins", "strength", "abs(ln(strength / old)) AS change")
+    """Scale each strength by its unexpected wins over its unexpected losses (Newman, 2023)."""
+    values = current.select("role", "champion", "value")
+    surprises = (
+        matchups.join(values, ["role", "champion"])
+        .join(values.toDF("role", "opponent", "opposing"), ["role", "opponent"])
+        .groupBy("role", "champion")
+        .agg(
+            F.expr("sum(wins / (1 + exp(value - opposing))) AS gains"),
+            F.expr("sum((games - wins) / (1 + exp(opposing - value))) AS losses"),
+        )
     )
+    # The anchor pulls only weakly, so the role as a whole is also moved to where it breaks even with it.
+    shifts = current.groupBy("role").agg(F.expr(f"ln(sum({_LOSES_TO_ANCHOR}) / sum({_BEATS_ANCHOR})) AS shift"))
+    stepped = f"value + ln((gains + {_LOSES_TO_ANCHOR}) / (losses + {_BEATS_ANCHOR})) + shift"
+    return current.join(surprises, ["role", "champion"]).join(shifts, "role").withColumn("stepped", F.expr(stepped))

@@ -1,88 +1,46 @@
 """PageRank over the switches that players make from one champion to the next."""
 
-import math
 from functools import partial
 
-import numpy as np
-import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from pickwise.models.solving import TASK_CHAMPIONS, TOLERANCE, iterate, pair_matrix
+from pickwise.models.solving import fixed_point
 from pickwise.operators.relational import exprs, share_of_total
 from pickwise.sources.scratch import materialize
 
 FOLLOW_PROBABILITY = 0.85
 
-_VISITS = "champion string, switches_in bigint, switches_out bigint, visits double, change double"
-
 
 def champion_switches(history: DataFrame) -> DataFrame:
-    """`switches` from `source` to `target` in consecutive matches, and all `switches_out` of the source.
-
-    Every champion also has a row of no switches to itself.
-    """
+    """`switches` from `source` to `target` in consecutive matches. Each champion has a row of none to itself."""
     following = F.lead("champion").over(Window.partitionBy("player_id").orderBy("match_ts", "match_id"))
     return (
         history.select("champion", F.coalesce(following, "champion").alias("following"))
         .selectExpr("champion AS source", "explode(array(champion, following)) AS target")
         .groupBy("source", "target")
         .agg(F.expr("count_if(source <> target) AS switches"))
-        .withColumn("switches_out", F.sum("switches").over(Window.partitionBy("source")))
     )
 
 
-def switch_rank(
-    history: DataFrame, task_champions: int = TASK_CHAMPIONS, tolerance: float = TOLERANCE
-) -> DataFrame:
+def switch_rank(history: DataFrame) -> DataFrame:
     """Each champion's `pull`: its long-run share of a walk that follows switches or jumps at random.
 
     All jumps land uniformly, so pull is proportional to the visits of walks that start once at every
-    champion and end at their first jump. Champions are hashed into blocks, each of which solves its own
-    visits exactly from what the others last sent it (block Jacobi). One block needs only one pass.
+    champion and end at their first jump.
     """
     switches = materialize(champion_switches(history), "switches")
-    start = switches.where("source = target").selectExpr("source AS champion", "1D AS visits")
-    blocks = max(math.ceil(start.count() / task_champions), 1)
-    solved = iterate(start, partial(_solve_blocks, switches, blocks), tolerance if blocks > 1 else math.inf)
-    return solved.withColumn("pull", share_of_total(solved, "visits")).drop("visits")
-
-
-def _solve_blocks(switches: DataFrame, blocks: int, current: DataFrame) -> DataFrame:
-    """One pass. What a champion receives from other blocks is folded into its row to itself."""
-    return (
-        switches.join(current.selectExpr("champion AS source", "visits"), "source")
-        .selectExpr(
-            "*",
-            f"pmod(hash(target), {blocks}) AS block",
-            f"pmod(hash(source), {blocks}) = pmod(hash(target), {blocks}) AS is_inside",
-            f"{FOLLOW_PROBABILITY}D * switches / greatest(switches_out, 1) AS chance",
-        )
-        .groupBy("block", "target", F.expr("if(is_inside, source, target) AS sender"))
-        .agg(
-            *exprs(
-                "sum(switches) AS switches",
-                "sum(if(is_inside, chance, 0)) AS chance",
-                "sum(if(is_inside, 0, chance * visits)) AS received",
-                "max(if(source = target, switches_out, 0)) AS switches_out",
-                "max(if(source = target, visits, 0)) AS visits",
-            )
-        )
-        .groupBy("block")
-        .applyInPandas(_solve_block, _VISITS)
+    totals = (
+        switches.selectExpr("stack(2, target, switches, 0L, source, 0L, switches) AS (champion, arriving, leaving)")
+        .groupBy("champion")
+        .agg(*exprs("sum(arriving) AS switches_in", "sum(leaving) AS switches_out"))
     )
+    visits = fixed_point(totals.withColumn("value", F.lit(1.0)), partial(_pass_on_visits, switches))
+    return visits.withColumn("pull", share_of_total(visits, "value")).drop("value")
 
 
-def _solve_block(block: pd.DataFrame) -> pd.DataFrame:
-    own = block[block["sender"] == block["target"]]
-    chances = pair_matrix(own["target"], block["target"], block["sender"], block["chance"])
-    visits = np.linalg.solve(np.eye(len(own)) - chances, 1 + own["received"])
-    return pd.DataFrame(
-        {
-            "champion": own["target"],
-            "switches_in": own["target"].map(block.groupby("target")["switches"].sum()),
-            "switches_out": own["switches_out"],
-            "visits": visits,
-            "change": abs(visits / own["visits"] - 1),
-        }
-    )
+def _pass_on_visits(switches: DataFrame, visits: DataFrame) -> DataFrame:
+    per_switch = visits.selectExpr("champion AS source", "value / greatest(switches_out, 1) AS share")
+    received = switches.join(per_switch, "source").groupBy(F.col("target").alias("champion"))
+    stepped = F.expr(f"1 + {FOLLOW_PROBABILITY}D * sum(switches * share) AS stepped")
+    return visits.join(received.agg(stepped), "champion")

@@ -5,10 +5,9 @@ from random import Random
 
 import numpy as np
 import pytest
-from pyspark.ml import PipelineModel
 from pyspark.sql import functions as F
 
-from pickwise.models import draft, playstyles, roles, score_weights
+from pickwise.models import draft, embeddings, playstyles, roles, score_weights
 from pickwise.models.latent_factors import TasteModel
 from pickwise.models.strength import champion_strength
 from pickwise.models.switch_rank import switch_rank
@@ -67,13 +66,16 @@ def test_strengths_solve_their_equations(spark, season):
         assert wins + 1 == pytest.approx(2 * own / (own + 1) + sum(met["games"] * own / (own + others)), 1e-9)
 
 
-def test_strengths_by_joins_agree_and_stay_finite_for_the_unbeaten(spark):
-    records = [("a", "b", 3, 3), ("b", "a", 3, 0), ("b", "c", 1, 1), ("c", "b", 1, 0)]
+def test_strengths_stay_finite_for_the_unbeaten_and_in_groups_that_never_meet(spark):
+    records = [("a", "b", 3_000, 3_000), ("b", "c", 1, 1), ("x", "y", 900, 200)]
+    records += [(other, name, games, games - wins) for name, other, games, wins in records]
     duels = [("TOP", *record) for record in records]
     matchups = frame(spark, "role string, champion string, opponent string, games long, wins long", duels)
-    direct = mapping(champion_strength(matchups), "champion", "strength")
-    by_joins = champion_strength(matchups, task_champions=0, tolerance=3e-3)
-    assert mapping(by_joins, "champion", "strength") == pytest.approx(direct, rel=2e-2)
+    found = mapping(champion_strength(matchups), "champion", "strength")
+    for name, own in found.items():
+        met = [record[1:] for record in records if record[0] == name]
+        expected = 2 * own / (own + 1) + sum(games * own / (own + found[other]) for other, games, _ in met)
+        assert sum(wins for *_, wins in met) + 1 == pytest.approx(expected, 1e-9)
 
 
 def test_pull_is_where_a_long_walk_settles(spark, season):
@@ -89,12 +91,14 @@ def test_pull_is_where_a_long_walk_settles(spark, season):
     assert rows(models.champion_switch_rank(spark, season)) == list(expected)
 
 
-def test_pull_in_several_blocks_agrees_where_a_champion_is_never_left(spark):
+def test_pull_where_a_champion_is_never_left(spark):
     played = [("ana", n, n, name) for n, name in enumerate("aabcbd")] + [("bo", 0, 0, "e")]
     history = frame(spark, "player_id string, match_ts int, match_id int, champion string", played)
-    direct = rows(switch_rank(history))
-    in_blocks = rows(switch_rank(history, task_champions=2, tolerance=1e-2))
-    assert in_blocks == [(*counts, pytest.approx(pull, rel=1e-2)) for *counts, pull in direct]
+    # Walks that start once everywhere visit a and e once, c and d 1 + 0.425 b times, and b = 1.85 + 0.85 c times.
+    b = 2.7 / (1 - 0.85 * 0.425)
+    visits = np.array([1, b, 1 + 0.425 * b, 1 + 0.425 * b, 1])
+    pulls = [pytest.approx(pull, 1e-9) for pull in visits / visits.sum()]
+    assert rows(switch_rank(history)) == list(zip("abcde", [0, 2, 1, 1, 0], [1, 2, 1, 0, 0], pulls))
 
 
 def test_learned_weights_reach_the_lowest_loss(spark, season):
@@ -139,6 +143,20 @@ def test_latent_factors_recommend_three_champions_outside_the_training_pool(spar
     assert found.groupby("player_id")["score"].is_monotonic_decreasing.all()
 
 
+def test_latent_factors_hold_their_own_against_the_most_played_champions(spark, shared_tables):
+    training = stated("early_history", shared_tables)[["player_id", "champion"]].drop_duplicates()
+    later = stated("later_champions", shared_tables)[["player_id", "champion"]].drop_duplicates()
+    audiences = training.groupby("champion").size().sort_values(ascending=False, kind="stable")
+    popular = [
+        (player, name)
+        for player, pool in training.groupby("player_id")["champion"]
+        for name in audiences.index.drop(pool)[:3]
+    ]
+    assert len(set(training["player_id"]) & set(later["player_id"])) >= 300
+    hits = len(models.recommend_latent_factors(spark, shared_tables).toPandas().merge(later))
+    assert hits >= 0.8 * len(set(popular) & set(later.itertuples(index=False, name=None))) > 0
+
+
 def test_latent_factors_find_a_held_out_champion_of_the_same_taste(spark, tmp_path):
     pools = {f"p{n}": [f"c{n % 5}{kind}" for kind in Random(n).sample(range(8), 6)] for n in range(200)}
     plays = [(player, name) for player, pool in pools.items() for name in pool[1:]]
@@ -171,6 +189,12 @@ def test_play_styles_are_settled_and_as_tight_as_many_random_starts(spark, seaso
     assert np.square(found["distance"]).sum() <= 1.15 * min(map(cost_from, range(10)))
 
 
+def test_a_single_odd_player_among_thousands_gets_a_style(spark):
+    blobs = "if(id = 0, 900, id % 5 * 20 + id / 50000)"
+    points = spark.range(5_000).selectExpr(*[f"double({blobs}) AS {name}" for name in FEATURES])
+    assert sorted(playstyles.fit_centers(points)[:, 0].round()) == [0, 20, 40, 60, 80, 900]
+
+
 def test_few_distinct_profiles_each_get_a_stored_style(spark, tmp_path):
     points = spark.range(30).selectExpr(*[f"double(id % 2) AS {name}" for name in FEATURES])
     playstyles.save_centers(spark, playstyles.fit_centers(points), str(tmp_path))
@@ -196,9 +220,8 @@ def test_a_stored_draft_model_is_undecided_until_it_has_seen_both_outcomes(spark
     drafts = frame(spark, DRAFTS, [(["a"], ["b"], True), (["b"], ["a"], False)] * 50)
     unseen = frame(spark, DRAFTS, [(["a"], ["new"], True)])
     for seen, lowest, highest in [(drafts.where("won"), 0.5, 0.5), (drafts, 0.55, 0.99)]:
-        path = f"{tmp_path}/up-to-{highest}"
-        draft.train(seen, path)
-        ((chance,),) = rows(draft.predict(PipelineModel.load(path), unseen), "probability")
+        draft.train(seen, str(tmp_path))
+        ((chance,),) = rows(draft.predict(draft.load(spark, str(tmp_path)), unseen), "probability")
         assert lowest <= chance <= highest
 
 
@@ -233,6 +256,16 @@ def test_embeddings_recover_the_style_of_champions_that_the_catalog_lacks(spark,
     assert not found["estimated"][[*listed.index, "Retired"]].any()
 
 
+def test_the_rarest_context_counts_however_many_there_are(spark, monkeypatch):
+    monkeypatch.setattr(embeddings, "CONTEXT_FOLDS", 16)
+    common = [(f"p{n}", step, f"common{(n + step) % 40}") for n in range(40) for step in range(6)]
+    rare = [(name, step, f"{name}{step}") for name in "abc" for step in range(2)]
+    picks = frame(spark, "player_id string, match_ts int, champion string", common + rare)
+    careers = picks.selectExpr("*", "match_ts AS match_id", "'RANKED' AS game_mode")
+    vectors = mapping(embeddings.champion_vectors(careers), "champion", "vector")
+    assert np.ptp([vectors[f"{name}0"] for name in "abc"], axis=0).max() > 0.05
+
+
 def test_tuning_scores_each_combination_as_a_backtest_of_it_would(spark, season):
     found = models.tune_recommender(spark, season)
     assert found.count() == 24
