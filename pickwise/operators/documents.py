@@ -1,7 +1,7 @@
 """JSON parsing that is strict about syntax and forgiving about types."""
 
 from pyspark.sql import DataFrame
-from pyspark.sql.types import ArrayType, BooleanType, DataType, IntegralType, StructType
+from pyspark.sql.types import ArrayType, BooleanType, DataType, IntegralType, LongType, StructType
 
 _STANDARD_JSON = (
     "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false',"
@@ -13,21 +13,26 @@ def with_document(frame: DataFrame, text: str, schema: StructType) -> DataFrame:
     """Add `document`: the column `text` read as `schema`, or null unless it is exactly one JSON object.
 
     A value of the wrong type becomes null and spoils nothing else. `from_json` alone promises neither: it
-    ignores text after the object and can lose a whole list to one odd element. So the text is parsed inside
-    an envelope that only closes properly around a complete value, and the rare text that `from_json`
-    complains about is read a second time, value by value.
+    ignores text after the object and can lose a whole list to one odd element. So the text is parsed as the
+    middle of a list of three, between two seals that carry its hash. A text cannot hold its own hash, so only one
+    complete value leaves both seals in place. The rare text that `from_json` complains about is read a second
+    time, value by value. Both readings take the last value of a repeated key; for the second, this turns on the
+    session's `spark.sql.variant.allowDuplicateKeys`.
     """
-    envelope = StructType().add("values", ArrayType(schema)).add("closed", BooleanType())
-    wrapped = f"""concat('{{"values":[', `{text}`, '],"closed":true}}')"""
-    declared = f"values array<{schema.simpleString()}>, closed boolean, unparsed string"
+    frame.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+    envelope = StructType().add("values", ArrayType(StructType([*schema]).add("_seal", LongType())))
+    seal = """'{"_seal":', text_hash, '}'"""
+    wrapped = f"""concat('{{"values":[', {seal}, ',', `{text}`, ',', {seal}, ']}}')"""
+    declared = f"values {envelope['values'].dataType.simpleString()}, unparsed string"
     careful = f"transform(array(try_parse_json({wrapped})), root -> {typed_sql('root', envelope)})[0]"
-    either = f"if(quick.unparsed IS NULL, struct(quick.values, quick.closed), {careful})"
+    is_sealed = "size(parsed) = 3 AND parsed[0]._seal = text_hash AND parsed[2]._seal = text_hash"
     # Filters cannot move below a generator, so however the result is used, each text is parsed once.
     return (
-        frame.selectExpr("*", f"from_json({wrapped}, '{declared}', {_STANDARD_JSON}) AS quick")
-        .selectExpr("*", f"explode(array({either})) AS parsed")
-        .selectExpr("*", "if(parsed.closed AND size(parsed.values) = 1, parsed.values[0], NULL) AS document")
-        .drop("quick", "parsed")
+        frame.selectExpr("*", f"xxhash64(`{text}`) AS text_hash")
+        .selectExpr("*", f"from_json({wrapped}, '{declared}', {_STANDARD_JSON}) AS quick")
+        .selectExpr("*", f"explode(array(if(quick.unparsed IS NULL, quick.values, {careful}.values))) AS parsed")
+        .selectExpr("*", f"if({is_sealed}, parsed[1], NULL) AS document")
+        .drop("text_hash", "quick", "parsed")
     )
 
 

@@ -10,7 +10,7 @@ from pickwise.functions.times import epoch_micros, from_epoch_millis
 from pickwise.operators.documents import with_document
 from pickwise.operators.picks import explode_picks
 from pickwise.operators.relational import exprs, first_per
-from pickwise.sources.schemas import PICK_COLUMNS, dump_line_schema
+from pickwise.sources.schemas import DUMP_FIELDS, PICK_COLUMNS, DocumentFields, dump_line_schema, info_schema
 from pickwise.sources.scratch import materialize
 
 LATE_AFTER_SECONDS = 86_400
@@ -19,28 +19,31 @@ _REJECT_REASON = r"""
     CASE
         WHEN document IS NULL THEN if(line RLIKE '[^ \t\r\n]', 'malformed', 'blank')
         WHEN exists(document.info.participants, p -> p IS NOT NULL) IS NOT TRUE THEN 'no_picks'
-        WHEN document.metadata.matchId IS NULL THEN 'no_match_id'
-        WHEN document.info.gameCreation IS NULL THEN 'no_time'
+        WHEN document.{0.match_id} IS NULL THEN 'no_match_id'
+        WHEN document.{0.started} IS NULL THEN 'no_time'
     END
 """
 
 
-def parse_lines(lines: DataFrame, columns: Collection[str] = PICK_COLUMNS) -> DataFrame:
+def parse_lines(
+    lines: DataFrame, columns: Collection[str] = PICK_COLUMNS, fields: DocumentFields = DUMP_FIELDS
+) -> DataFrame:
     """Add each line's match as the store holds it (`match_id`, `match_ts`, `info`), and a `reason`.
 
     `reason` says why a line is unfit for the store, and is null for an accepted one. Only the fields behind
     the given pick columns are read.
     """
-    created_millis = F.col("document.info.gameCreation")
+    created_millis, stored = F.col(f"document.{fields.started}"), info_schema(columns)
+    info = F.struct(*[f"document.info.{name}" for name in stored.names]).cast(stored)
     return (
-        with_document(lines, "line", dump_line_schema(columns))
+        with_document(lines, "line", dump_line_schema(columns, fields))
         .withColumns(
             {
-                "match_id": F.col("document.metadata.matchId"),
+                "match_id": F.col(f"document.{fields.match_id}"),
                 "created_millis": created_millis,
                 "match_ts": from_epoch_millis(created_millis),
-                "info": F.col("document.info").dropFields("gameCreation"),
-                "reason": F.expr(_REJECT_REASON),
+                "info": F.when(F.col("document.info").isNotNull(), info),
+                "reason": F.expr(_REJECT_REASON.format(fields)),
             }
         )
         .drop("document")
@@ -67,9 +70,11 @@ def without_accepted_text(parsed: DataFrame) -> DataFrame:
     return parsed.withColumn("line", F.expr("if(reason IS NULL, NULL, line)"))
 
 
-def store_parsed_lines(lines: DataFrame, columns: Collection[str] = PICK_COLUMNS) -> DataFrame:
+def store_parsed_lines(
+    lines: DataFrame, columns: Collection[str] = PICK_COLUMNS, fields: DocumentFields = DUMP_FIELDS
+) -> DataFrame:
     """Parse the lines once into a scratch table, for a job that goes over them several times."""
-    return materialize(without_accepted_text(parse_lines(lines, columns)), "parsed-lines")
+    return materialize(without_accepted_text(parse_lines(lines, columns, fields)), "parsed-lines")
 
 
 def latest_copies(parsed: DataFrame) -> DataFrame:

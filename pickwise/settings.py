@@ -1,15 +1,18 @@
 """What an operator may choose about the recommender, as one checked value that jobs pass around."""
 
 import math
+import re
 import tomllib
 from dataclasses import dataclass, fields
 from pathlib import Path
 from typing import Self
 
 from pickwise import rules
-from pickwise.rules import SCORE_TERMS, Weights
+from pickwise.rules import Weights
+from pickwise.sources.schemas import DUMP_FIELDS, DocumentFields
 
 _LOWEST = {"history_length": 1, "min_games": 0, "favorite_roles": 1, "recommendations": 1}
+_TABLES = {"weights": Weights, "document_fields": DocumentFields}
 
 
 @dataclass(frozen=True)
@@ -18,7 +21,8 @@ class Settings:
 
     `distinct_champions` keeps one champion from filling two slots. `normalize_names` reconciles the spellings
     of matches and of the dump with the catalog; without it, names must match exactly. With
-    `bucketed_matches`, histories take their documents from that folder instead of the `matches` table.
+    `bucketed_matches` or `match_store`, documents come from that folder instead of the `matches` table.
+    `document_fields` says where raw JSON documents keep what the dump calls otherwise.
     """
 
     history_length: int = rules.HISTORY_LENGTH
@@ -29,6 +33,8 @@ class Settings:
     distinct_champions: bool = False
     normalize_names: bool = False
     bucketed_matches: str = ""
+    match_store: str = ""
+    document_fields: DocumentFields = DUMP_FIELDS
     asset_version: str = rules.ASSET_VERSION
     asset_base_url: str = rules.ASSET_BASE_URL
 
@@ -41,18 +47,23 @@ class Settings:
                 raise ValueError(f"{field.name} must be at least {_LOWEST[field.name]}")
         if not all(isinstance(weight, int | float) and math.isfinite(weight) for weight in self.weights):
             raise ValueError("weights must be finite numbers")
+        if not all(isinstance(path, str) and re.fullmatch(r"\w+(\.\w+)*", path) for path in self.document_fields):
+            raise ValueError("document_fields must be field names, or paths of them joined by dots")
+        if self.bucketed_matches and self.match_store:
+            raise ValueError("Set only one of bucketed_matches and match_store")
 
     @classmethod
     def load(cls, path: str) -> Self:
         """Settings from a TOML file, which names only what differs from the defaults."""
         chosen = tomllib.loads(Path(path).read_text(encoding="utf-8"))
-        weights = chosen.pop("weights", {})
-        if not isinstance(weights, dict):
-            raise ValueError(f"weights must be a table with any of the keys {', '.join(SCORE_TERMS)}")
-        unknown = (chosen.keys() - {field.name for field in fields(cls)}) | (weights.keys() - SCORE_TERMS)
+        unknown = chosen.keys() - {field.name for field in fields(cls)}
+        for name, kind in _TABLES.items():
+            if not isinstance(chosen.setdefault(name, {}), dict):
+                raise ValueError(f"{name} must be a table with any of the keys {', '.join(kind._fields)}")
+            unknown |= chosen[name].keys() - kind._fields
         if unknown:
             raise ValueError(f"Unknown settings: {', '.join(sorted(unknown))}")
-        return cls(**chosen, weights=Weights(**weights))
+        return cls(**chosen | {name: kind(**chosen[name]) for name, kind in _TABLES.items()})
 
 
 DEFAULTS = Settings()

@@ -1,6 +1,7 @@
 """Declared schemas of every input table and published file. No reader infers one."""
 
 from collections.abc import Collection
+from typing import NamedTuple
 
 from pyspark.sql.types import (
     ArrayType,
@@ -41,7 +42,18 @@ PARTICIPANT_FIELDS = {
 PICK_COLUMNS = (*GAME_FIELDS, *PARTICIPANT_FIELDS)
 
 
-def info_schema(columns: Collection[str] = PICK_COLUMNS) -> StructType:
+class DocumentFields(NamedTuple):
+    """Where JSON match documents keep a participant's name, the match's id and its start in epoch milliseconds."""
+
+    name: str = PARTICIPANT_FIELDS["player_name"].name
+    match_id: str = "metadata.matchId"
+    started: str = "info.gameCreation"
+
+
+DUMP_FIELDS = DocumentFields()
+
+
+def info_schema(columns: Collection[str] = PICK_COLUMNS, fields: DocumentFields = DUMP_FIELDS) -> StructType:
     """The `info` part of a match document, cut down to the fields behind the given pick columns.
 
     Spark does not prune the fields of an exploded array of structs, so readers ask for a narrow schema.
@@ -50,7 +62,8 @@ def info_schema(columns: Collection[str] = PICK_COLUMNS) -> StructType:
     if unknown:
         raise ValueError(f"Not pick columns: {sorted(unknown)}")
     game = [field for name, field in GAME_FIELDS.items() if name in columns]
-    participant = [field for name, field in PARTICIPANT_FIELDS.items() if name in columns]
+    named = PARTICIPANT_FIELDS | {"player_name": StructField(fields.name, StringType())}
+    participant = [field for name, field in named.items() if name in columns]
     if not participant:
         raise ValueError("At least one participant column is needed to tell which seats are taken")
     return StructType([*game, StructField("participants", ArrayType(StructType(participant)))])
@@ -61,13 +74,16 @@ def match_schema(columns: Collection[str] = PICK_COLUMNS) -> str:
     return f"match_id string, match_ts timestamp_ntz, info {info_schema(columns).simpleString()}"
 
 
-def dump_line_schema(columns: Collection[str] = PICK_COLUMNS) -> StructType:
+def dump_line_schema(columns: Collection[str] = PICK_COLUMNS, fields: DocumentFields = DUMP_FIELDS) -> StructType:
     """The JSON document on one line of the match dump."""
-    return (
-        StructType()
-        .add("metadata", StructType().add("matchId", StringType()))
-        .add("info", info_schema(columns).add("gameCreation", LongType()))
-    )
+    schema = StructType().add("info", info_schema(columns, fields))
+    for path, data_type in ((fields.match_id, StringType()), (fields.started, LongType())):
+        *parents, leaf = path.split(".")
+        holder = schema
+        for parent in parents:
+            holder = (holder if parent in holder.names else holder.add(parent, StructType()))[parent].dataType
+        holder.add(leaf, data_type)
+    return schema
 
 
 # Entries stay untyped at first, so that one odd entry cannot spoil its document or the entry order.

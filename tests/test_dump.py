@@ -3,8 +3,11 @@
 import json
 from random import Random
 
+import pytest
+
 from pickwise.jobs import builds
 from pickwise.operators import dump, meta
+from pickwise.sources.schemas import PICK_COLUMNS
 from tests.support.builders import at, document, frame, line, match, pick
 from tests.support.compare import mapping, rows
 
@@ -54,15 +57,21 @@ def test_randomly_damaged_lines_give_the_picks_that_python_finds(spark):
     assert set(rows(picks, "line_id", "seat", "win", "kills")) ^ set(expected) == set()
 
 
-def test_each_line_gets_the_first_reason_that_applies(spark):
+@pytest.mark.parametrize("columns", [["win"], ["champion", "kills"], PICK_COLUMNS])
+def test_each_line_gets_the_first_reason_that_applies_whatever_is_read_of_it(spark, columns):
     reasons = {
         SOUND: None,
         f"\t{SOUND} ": None,
         SOUND.replace('"kills": 1', '"kills": "n/a"'): None,
+        SOUND.replace('"kills": 1', '"kills": "n/a", "extra": 1, "extra": 2'): None,
         None: "blank",
         " \t\r\n": "blank",
         SOUND[:-1]: "malformed",
         SOUND + "}": "malformed",
+        SOUND + '],"y":[1': "malformed",
+        SOUND + '],"closed":true}<html>': "malformed",
+        SOUND + ',{"_seal":0}]}': "malformed",
+        f'1],"values":[{SOUND},{SOUND}': "malformed",
         f"{SOUND},{SOUND}": "malformed",
         f"[{SOUND}]": "malformed",
         SOUND.replace('"', "'"): "malformed",
@@ -74,7 +83,7 @@ def test_each_line_gets_the_first_reason_that_applies(spark):
         '{"metadata": 1, "info": {"participants": [{}]}}': "no_match_id",
         SOUND.replace('"gameCreation": ', '"gameCreation": 0.'): "no_time",
     }
-    parsed = dump.parse_lines(lines_of(spark, reasons))
+    parsed = dump.parse_lines(lines_of(spark, reasons), columns)
     assert mapping(parsed, "line", "reason") == reasons
 
 
