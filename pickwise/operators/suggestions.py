@@ -5,10 +5,11 @@ wildcard in place of a character or into a gap, and two handles share such a pat
 most one edit apart. So a pattern needs to keep only its best handle, and no two handles are ever compared.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from pickwise.operators.joins import HotKeys, prefilter
+from pickwise.operators.joins import HotKeys, join_lookup, prefilter
+from pickwise.operators.ordered import with_position
 from pickwise.operators.relational import first_per, spread
 from pickwise.sources.scratch import materialize
 
@@ -18,41 +19,50 @@ def suggest_handles(requests: DataFrame, owners: DataFrame) -> DataFrame:
 
     A known handle with the same plain form has 0 `edits`, and goes before one that is 1 edit away. Among
     equals, the most requested wins, then the first by name. `owners` is the output of `handle_owners`.
+    Patterns carry a handle's position by name instead of its text, so the work is linear in its length.
     """
     demand = requests.where("handle IS NOT NULL").groupBy("handle").agg(F.count("*").alias("requests"))
-    handles = demand.join(owners, "handle", "full").withColumn("plain", _plain(F.col("handle")))
-    handles = materialize(handles, "handles")
-    failed = handles.where("player_id IS NULL").drop("player_id")
-    wanted = materialize(_patterns(failed).select("handle", "pattern"), "patterns")
-    known = _patterns(handles.where("player_id IS NOT NULL")).selectExpr(
-        "pattern", "handle AS suggestion", "player_id", "edits", "requests AS popularity"
-    )
-    best_first = ["edits", F.desc("popularity"), "suggestion"]
-    offered = first_per(prefilter(known, wanted, "pattern"), ["pattern"], best_first)
+    handles = with_position(demand.join(owners, "handle", "full"), ["handle"])
+    failed, known = handles.where("player_id IS NULL").drop("player_id"), handles.where("player_id IS NOT NULL")
+    wanted = materialize(_patterns(failed).select("position", "pattern"), "patterns")
+    offers = _patterns(known).selectExpr("pattern", "position AS suggested", "edits", "requests AS popularity")
+    best_first = ["edits", F.desc("popularity"), "suggested"]
+    offered = first_per(prefilter(offers, wanted, "pattern"), ["pattern"], best_first)
     # Many failed handles can share a pattern, and size estimates ignore how many patterns a handle has.
     found = HotKeys(wanted, ["pattern"]).join(wanted, offered.hint("merge"))
-    return failed.join(first_per(found, ["handle"], best_first), "handle", "left").select(
+    best = materialize(first_per(found, ["position"], best_first), "suggestions")
+    names = known.selectExpr("position AS suggested", "handle AS suggestion", "player_id")
+    return failed.join(join_lookup(best, names, ["suggested"]), "position", "left").select(
         "handle", "requests", "suggestion", "player_id", "edits"
     )
 
 
-def _plain(handle: Column) -> Column:
-    return F.regexp_replace(F.lower(handle), r"\p{IsWhite_Space}", "")
-
-
 def _patterns(handles: DataFrame) -> DataFrame:
-    """A hashed `pattern` for the plain form itself, with 0 `edits`, and for each wildcard in it, with 1."""
+    """A hashed `pattern` for the plain form itself, with 0 `edits`, and for each wildcard in it, with 1.
+
+    The text before a place is hashed character by character from the start, and the rest from the end, so all
+    patterns follow from two running totals. A closing space stands for the gap after the last character.
+    """
+    plain = F.regexp_replace(F.lower("handle"), r"\p{IsWhite_Space}", "")
+    in_handle = Window.partitionBy("position")
+    from_start = in_handle.orderBy("place").rowsBetween(Window.unboundedPreceding, -1)
+    from_end = in_handle.orderBy("to_go").rowsBetween(Window.unboundedPreceding, 0)
     variants = """
         stack(
             3,
-            if(place = 0, xxhash64(plain), NULL), 0,
-            xxhash64(place, left(plain, place), substr(plain, place + 1)), 1,
-            if(place < length(plain), xxhash64(place, left(plain, place), substr(plain, place + 2)), NULL), 1
+            if(place = 0, rest, NULL), 0,
+            xxhash64(place, before, rest), 1,
+            if(to_go > 0, xxhash64(place, before, rest ^ xxhash64(to_go, letter)), NULL), 1
         ) AS (pattern, edits)
     """
+    letters = F.posexplode(F.split(F.concat("plain", F.lit(" ")), "")).alias("place", "letter")
     return (
-        spread(handles, ["handle"])
-        .selectExpr("*", "explode(sequence(0, length(plain))) AS place")
-        .selectExpr(*handles.columns, variants)
+        spread(handles.select("position", "requests", plain.alias("plain")), ["position"])
+        .withColumn("length", F.length("plain"))
+        .select("position", "requests", "length", letters)
+        .withColumn("to_go", F.col("length") - F.col("place"))
+        .withColumn("before", F.bit_xor(F.xxhash64("place", "letter")).over(from_start))
+        .withColumn("rest", F.bit_xor(F.xxhash64("to_go", "letter")).over(from_end))
+        .selectExpr("position", "requests", variants)
         .where("pattern IS NOT NULL")
     )

@@ -1,5 +1,6 @@
 """Handle suggestions, against comparing every typed handle with every known one."""
 
+import time
 from collections import Counter
 from random import Random
 
@@ -45,6 +46,15 @@ def test_a_slip_of_case_goes_before_a_popular_handle_one_edit_away(spark):
     ]
 
 
+def test_a_handle_of_100_000_characters_is_compared_whole_and_in_linear_time(spark):
+    long = "".join(Random(0).choices("abcé", k=100_000))
+    near, far = f"{long[:70_000]}{long[70_001:]}#EU", f"{long}#XY"
+    started = time.monotonic()
+    found = suggested(spark, [near, far], {f"{long}#EU": "ana"})
+    assert time.monotonic() - started < 60
+    assert sorted(found) == sorted([(near, 1, f"{long}#EU", "ana", 1), (far, 1, None, None, None)])
+
+
 def test_crowded_handles_over_a_small_alphabet(spark):
     random = Random(0)
     texts = ["".join(random.choices("abB#é🦊 ", k=random.randrange(9))) for _ in range(900)]
