@@ -5,11 +5,10 @@ from dataclasses import replace
 from datetime import datetime
 
 from pyspark.sql import SparkSession
-from pyspark.sql import functions as F
 
 from pickwise.jobs import builds
 from pickwise.jobs.refresh import Refresh
-from pickwise.jobs.requests import Requests
+from pickwise.jobs.requests import Requests, StoredRequest, one_lookup
 from pickwise.jobs.stores import AccountStore, HistoryStore, MatchStore, MetaStore, ServingTable
 from pickwise.models.score_weights import load_weights
 from pickwise.operators.dump import store_parsed_lines
@@ -65,7 +64,7 @@ def history(
     if requested:
         Requests(tables.read("lookups"), tables, settings).publish_history(output)
     else:
-        builds.publish_history(tables.slots(), f"{output}/history", f"{output}/skipped_matches")
+        builds.write_history(tables.slots(), f"{output}/history", f"{output}/skipped_matches")
 
 
 def catalog(
@@ -91,9 +90,15 @@ def assets(
     *,
     version: str = ASSET_VERSION,
     base_url: str = ASSET_BASE_URL,
+    documents: str = "",
 ) -> None:
-    """Write the image addresses of one catalog version as a JSON object."""
-    builds.publish_assets(Datasets(spark, data).read("catalog_docs"), output, version, base_url)
+    """Write the image addresses of one catalog version as a JSON object.
+
+    --documents names that version's downloaded file, or a folder of downloads, to read in place of the table.
+    """
+    tables = Datasets(spark, data)
+    docs = files.read_catalog_documents(spark, documents, version) if documents else tables.read("catalog_docs")
+    builds.publish_assets(docs, output, version, base_url)
 
 
 def recommend(
@@ -129,21 +134,47 @@ def report(
     output: str,
     *,
     handle: str = "",
+    stores: str = "",
+    history_csv: str = "",
+    catalog_csv: str = "",
     settings: Settings = DEFAULTS,
 ) -> None:
-    """Answer the lookups table, or a single Name#TAG handle, with JSON reports."""
+    """Answer the lookups table, or a single Name#TAG handle, with JSON reports.
+
+    --stores answers a handle from the folders 'accounts' and 'history' that update-accounts and update-history
+    keep below it, without scanning any table. --history-csv and --catalog-csv stand in for the tables too.
+    """
+    if stores and not handle:
+        raise SystemExit("--stores answers a single --handle")
     tables = Datasets(spark, data)
-    if handle:
-        lookups = spark.range(1).select(F.col("id").alias("request_id"), F.lit(handle).alias("handle"))
+    champions = files.read_catalog_csv(spark, catalog_csv) if catalog_csv else None
+    if stores:
+        requests = StoredRequest(handle, stores, tables, settings, champions)
     else:
-        lookups = tables.read("lookups")
-    requests = Requests(lookups, tables, settings)
-    requests.publish_reports(requests.profiles(), meta_table, asset_file, output)
+        lookups = one_lookup(spark, handle) if handle else tables.read("lookups")
+        requests = Requests(lookups, tables, settings, champions)
+    profiles = requests.profiles(files.read_history_csv(spark, history_csv) if history_csv else None)
+    requests.publish_reports(profiles, meta_table, asset_file, output)
 
 
 def update_meta(spark: SparkSession, dump: str, store: str) -> None:
-    """Merge the months of a dump that the store has not seen into its counts, and publish the meta."""
-    MetaStore(spark, store).apply_deliveries(builds.read_dump(spark, dump))
+    """Merge the lines of a dump that the store has not seen into its counts, and publish the meta.
+
+    Raw files have no lasting line ids. They count as a whole, by name and time, and must not change once landed.
+    """
+    identity = ["line_id"] if builds.is_landing_table(dump) else ["collector", "landed_at"]
+    MetaStore(spark, store).apply_deliveries(builds.read_dump(spark, dump), identity)
+
+
+def import_matches(
+    spark: SparkSession, documents: str, data: str, *, whole_files: bool = False, settings: Settings = DEFAULTS
+) -> None:
+    """Turn the service's raw JSON match documents into the tables matches and match_index.
+
+    Each line is a document, or with --whole-files each file. The setting document_fields names their fields.
+    """
+    lines = files.read_json_lines(spark, documents, whole_files)
+    builds.import_matches(lines, Datasets(spark, data), settings).groupBy("reason").count().show()
 
 
 def load_matches(spark: SparkSession, data: str, store: str, batch: str) -> None:
@@ -159,9 +190,13 @@ def bucket_matches(spark: SparkSession, data: str, store: str, *, buckets: int =
     builds.bucket_matches(Datasets(spark, data).matches(), store, buckets)
 
 
-def merge_dump(spark: SparkSession, dump: str, store: str, batch: str) -> None:
-    """Upsert a batch of dump lines into a match store."""
-    MatchStore(spark, store).merge_dump(batch, store_parsed_lines(builds.read_dump(spark, dump)))
+def merge_dump(spark: SparkSession, dump: str, store: str, batch: str, *, settings: Settings = DEFAULTS) -> None:
+    """Upsert a batch of dump lines into a match store.
+
+    Name that folder in the setting match_store, and histories are built from it.
+    """
+    parsed = store_parsed_lines(builds.read_dump(spark, dump), fields=settings.document_fields)
+    MatchStore(spark, store).merge_dump(batch, parsed)
 
 
 def update_accounts(spark: SparkSession, data: str, store: str, batch: str) -> None:
@@ -173,7 +208,7 @@ def update_history(
     spark: SparkSession, data: str, store: str, batch: str, *, settings: Settings = DEFAULTS
 ) -> None:
     """Merge a batch of newly listed matches into stored histories."""
-    tables, histories = Datasets(spark, data), HistoryStore(spark, store, settings.history_length)
+    tables, histories = Datasets(spark, data, settings=settings), HistoryStore(spark, store, settings.history_length)
     histories.update(batch, tables.read("match_index"), tables.history_matches())
 
 
@@ -232,6 +267,7 @@ COMMANDS = (
     recommend,
     report,
     update_meta,
+    import_matches,
     load_matches,
     bucket_matches,
     merge_dump,

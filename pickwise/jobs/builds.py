@@ -6,7 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from pickwise.concurrency import run_together
 from pickwise.jobs.ranking import Ranking
+from pickwise.jobs.stores import MatchStore
 from pickwise.operators import catalog, dump, history, meta, quality, reports
+from pickwise.operators.joins import HotKeys
 from pickwise.operators.picks import distinct_matches
 from pickwise.operators.recommender import PROFILE_COLUMNS
 from pickwise.rules import ASSET_BASE_URL, ASSET_VERSION, MIN_GAMES
@@ -21,9 +23,14 @@ logger = logging.getLogger(__name__)
 _INGESTED_COLUMNS = ("player_id", "champion", "individual_role", "win", "kills", "deaths", "assists")
 
 
+def is_landing_table(path: str) -> bool:
+    """Whether a dump is a `.parquet` table of lines, rather than raw JSON Lines files."""
+    return path.rstrip("/").endswith(".parquet")
+
+
 def read_dump(spark: SparkSession, path: str) -> DataFrame:
     """Dump lines from a `.parquet` landing table, or else from raw JSON Lines files."""
-    if path.rstrip("/").endswith(".parquet"):
+    if is_landing_table(path):
         return spark.read.schema(schemas.INPUT_TABLES["match_lines"]).parquet(path)
     return files.read_json_lines(spark, path)
 
@@ -69,29 +76,51 @@ def bucket_matches(matches: DataFrame, path: str, buckets: int) -> None:
     BucketedMatches(matches.sparkSession, path).append(distinct_matches(matches), buckets)
 
 
-def history_documents(tables: Tables, settings: Settings, *extra_columns: str) -> DataFrame:
-    """Match documents with at least the fields that histories and any further pick columns need."""
+def import_matches(lines: DataFrame, tables: Tables, settings: Settings) -> DataFrame:
+    """Replace `matches` and `match_index` by what raw JSON documents hold; store and return the rejected ones."""
+    parsed = dump.store_parsed_lines(lines, fields=settings.document_fields)
+    matches = dump.latest_copies(parsed).select("match_id", "match_ts", "info")
+    players = "explode(array_distinct(array_compact(info.participants.puuid))) AS player_id"
+    listings = files.write_parquet(matches, tables.path("matches")).selectExpr(players, "match_id", "match_ts")
+    files.write_parquet(listings, tables.path("match_index"))
+    return files.write_parquet(dump.rejected_lines(parsed), tables.path("rejected_documents"))
+
+
+def match_documents(tables: Tables, settings: Settings, *columns: str) -> DataFrame:
+    """The documents that the settings point to, with at least the fields behind the given pick columns."""
     if settings.bucketed_matches:
         return BucketedMatches(tables.spark, settings.bucketed_matches).read()
-    return tables.matches(*history.SOURCE_COLUMNS, *extra_columns)
+    if settings.match_store:
+        return MatchStore(tables.spark, settings.match_store).read().select("match_id", "match_ts", "info")
+    return tables.matches(*columns)
 
 
 def collect_slots(tables: Tables, settings: Settings, players: DataFrame | None = None) -> DataFrame:
-    """The newest matches, usable or not, of every listed player or of the stored `players`."""
-    index, matches = tables.read("match_index"), history_documents(tables, settings)
-    return history.recent_slots(index, matches, settings.history_length, players)
+    """The newest matches, usable or not, of every listed player or of the distinct `players`."""
+    index, matches = tables.read("match_index"), match_documents(tables, settings, *history.SOURCE_COLUMNS)
+    if players is None:
+        return history.recent_slots(index, matches, settings.history_length)
+    return history.requested_slots(index, matches, players, settings.history_length)
 
 
-def publish_history(slots: DataFrame, history_path: str, skipped_path: str) -> DataFrame:
-    """Write the usable ones of players' recent slots as history CSV, and the others as Parquet."""
-    spark = slots.sparkSession
+def write_history(slots: DataFrame, history_path: str, skipped_path: str) -> DataFrame:
+    """Write the usable ones of players' recent slots as history CSV, and the others as Parquet.
+
+    Returns the slots as a scratch table, which is much cheaper to read again than the CSV.
+    """
     slots = materialize(slots, "slots")
     run_together(
-        spark,
+        slots.sparkSession,
         lambda: files.write_csv(history.to_history(slots), history_path),
         lambda: files.write_parquet(history.skipped_matches(slots), skipped_path),
     )
-    return files.read_history_csv(spark, history_path)
+    return slots
+
+
+def publish_history(slots: DataFrame, history_path: str, skipped_path: str) -> DataFrame:
+    """As `write_history`, but return the history as readers of the CSV find it."""
+    write_history(slots, history_path, skipped_path)
+    return files.read_history_csv(slots.sparkSession, history_path)
 
 
 def publish_catalog(versions: DataFrame, docs: DataFrame, lane_rules: DataFrame, path: str) -> DataFrame:
@@ -128,12 +157,13 @@ def publish_reports(
     champions: DataFrame,
     assets_path: str,
     reports_path: str,
+    hot_players: HotKeys,
 ) -> DataFrame:
     """Write one nested JSON report for each resolved request whose player has a profile."""
     spark = resolved.sparkSession
     aliases = catalog.alias_index(files.read_assets(spark, assets_path))
     formatted = reports.format_recommendations(recommendations, champions, aliases)
-    served = reports.served_requests(resolved, reports.player_reports(profiles, formatted))
+    served = reports.served_requests(resolved, reports.player_reports(profiles, formatted), hot_players)
     files.write_reports(served, reports_path)
     return files.read_reports(spark, reports_path)
 

@@ -10,7 +10,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pickwise.concurrency import once, run_together
 from pickwise.jobs import builds
 from pickwise.jobs.ranking import Ranking
-from pickwise.operators import accounts, reports
+from pickwise.operators import accounts, history, reports
+from pickwise.operators.joins import HotKeys
 from pickwise.settings import DEFAULTS, Settings
 from pickwise.sources import files, schemas
 from pickwise.sources.folders import Folder
@@ -40,6 +41,8 @@ class Refresh:
         self._settings = settings
         self._profiles = once(self._store_profiles)
         self._requests = once(self._store_requests)
+        self._hot_players = once(lambda: HotKeys(self._requests(), ["player_id"]))
+        self._fresh_history: DataFrame | None = None
 
     def run(self) -> DataFrame:
         """Build whatever the current run still lacks, and return the number of `records` per `dataset`."""
@@ -66,21 +69,25 @@ class Refresh:
             case "meta":
                 files.write_parquet(self._ranking().meta(tables.read("match_lines")), path)
             case "history":
-                slots = builds.collect_slots(tables, settings)
-                builds.publish_history(slots, path, self.path("skipped_matches"))
+                slots = builds.write_history(builds.collect_slots(tables, settings), path, self.path("skipped_matches"))
+                self._fresh_history = history.to_history(slots)
             case "recommendations":
                 offers = self._ranking().offers(self.read("meta"))
                 files.write_parquet(self._ranking().recommend(self._profiles(), offers), path)
             case "rejected_requests":
-                files.write_parquet(reports.unserved_requests(self._requests(), self._profiles()), path)
+                unserved = reports.unserved_requests(self._requests(), self._profiles(), self._hot_players())
+                files.write_parquet(unserved, path)
             case "reports":
                 inputs = self._requests(), self._profiles(), self.read("recommendations")
-                builds.publish_reports(*inputs, tables.read("champions"), self.path("assets"), path)
+                champions, assets = tables.read("champions"), self.path("assets")
+                builds.publish_reports(*inputs, champions, assets, path, self._hot_players())
             case _:
                 raise ValueError(f"Unknown dataset {dataset!r}")
 
     def read(self, dataset: str) -> DataFrame:
-        """A published dataset."""
+        """A published dataset. A history that this run has written is not parsed back from its CSV."""
+        if dataset == "history" and self._fresh_history is not None:
+            return self._fresh_history
         readers = {
             "catalog": files.read_catalog_csv,
             "assets": files.read_assets,
@@ -117,8 +124,8 @@ class Refresh:
 
     def _current_run(self) -> Folder:
         inputs = [Folder(self._spark, self._tables.path(name)) for name in schemas.INPUT_TABLES]
-        if self._settings.bucketed_matches:
-            inputs.append(Folder(self._spark, self._settings.bucketed_matches))
+        if documents := self._settings.bucketed_matches or self._settings.match_store:
+            inputs.append(Folder(self._spark, documents))
         state = self._tables.folder, self._settings, [(table.size(), table.modified_at()) for table in inputs]
         fingerprint = hashlib.sha256(repr(state).encode()).hexdigest()[:16]
         runs = Folder(self._spark, self.path("_runs")).names()

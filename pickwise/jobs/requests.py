@@ -1,25 +1,40 @@
-"""Answering a table of typed handles, from the match store to finished reports."""
+"""Answering typed handles, from the match store or from stored histories to finished reports."""
 
-from pyspark.sql import DataFrame
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from pickwise.concurrency import once, run_together
-from pickwise.jobs.builds import collect_slots, publish_history, publish_reports
+from pickwise.jobs.builds import collect_slots, publish_reports, write_history
 from pickwise.jobs.ranking import Ranking
+from pickwise.jobs.stores import AccountStore, HistoryStore
 from pickwise.operators import accounts, history, reports
+from pickwise.operators.joins import HotKeys, prefilter
 from pickwise.settings import DEFAULTS, Settings
 from pickwise.sources import files
 from pickwise.sources.scratch import materialize
 from pickwise.sources.tables import Tables
 
 
+def one_lookup(spark: SparkSession, handle: str) -> DataFrame:
+    """A table of lookups with a single request."""
+    return spark.range(1, numPartitions=1).select(F.col("id").alias("request_id"), F.lit(handle).alias("handle"))
+
+
 class Requests:
-    """A table of lookups, resolved to players. Only those who were asked for are collected and profiled."""
+    """A table of lookups, resolved to players. Only those who were asked for are collected and profiled.
 
-    def __init__(self, lookups: DataFrame, tables: Tables, settings: Settings = DEFAULTS) -> None:
+    `champions` stands in for the curated catalog of `tables`.
+    """
+
+    def __init__(
+        self, lookups: DataFrame, tables: Tables, settings: Settings = DEFAULTS, champions: DataFrame | None = None
+    ) -> None:
         self._lookups = lookups
         self._tables = tables
-        self._ranking = Ranking(tables.read("champions"), settings)
-        self._resolved = once(self._store_resolved)
+        self._ranking = Ranking(tables.read("champions") if champions is None else champions, settings)
+        self._resolved: Callable[[], DataFrame] = once(lambda: materialize(self._resolve(), "requests"))
 
     def publish_history(self, folder: str) -> DataFrame:
         """Write `history`, `skipped_matches` and `rejected_requests`.
@@ -27,36 +42,66 @@ class Requests:
         Returns the history with each player's number of `requests`.
         """
         unresolved = self._resolved().where("status <> 'ok'")
-        stored, _ = run_together(
+        slots, _ = run_together(
             self._tables.spark,
-            lambda: publish_history(self._slots(), f"{folder}/history", f"{folder}/skipped_matches"),
+            lambda: write_history(self._slots(), f"{folder}/history", f"{folder}/skipped_matches"),
             lambda: files.write_parquet(unresolved, f"{folder}/rejected_requests"),
         )
-        return stored.join(accounts.requested_players(self._resolved()), "player_id")
+        return history.to_history(slots, "requests")
 
-    def profiles(self) -> DataFrame:
-        """The stored profiles of the requested players."""
-        return materialize(self._ranking.profiles(history.to_history(self._slots())), "profiles")
+    def profiles(self, published_history: DataFrame | None = None) -> DataFrame:
+        """The stored profiles of at least the requested players, from a history if one has been published."""
+        if published_history is None:
+            return materialize(self._ranking.profiles(self._history()), "profiles")
+        played = prefilter(published_history, self._resolved(), "player_id")
+        return materialize(self._ranking.profiles(played), "profiles")
 
-    def publish_reports(
-        self, profiles: DataFrame, meta_path: str, assets_path: str, folder: str
-    ) -> DataFrame:
+    def publish_reports(self, profiles: DataFrame, meta_path: str, assets_path: str, folder: str) -> DataFrame:
         """Write `reports` and `rejected_requests` from the published meta and assets; return the reports."""
         spark, ranking, resolved = self._tables.spark, self._ranking, self._resolved()
+        hot_players = once(lambda: HotKeys(resolved, ["player_id"]))
 
         def serve() -> DataFrame:
             best = ranking.recommend(profiles, ranking.offers(files.read_meta(spark, meta_path)))
             path = f"{folder}/reports"
-            return publish_reports(resolved, profiles, best, ranking.champions, assets_path, path)
+            return publish_reports(resolved, profiles, best, ranking.champions, assets_path, path, hot_players())
 
         def reject() -> DataFrame:
-            unserved = reports.unserved_requests(resolved, profiles)
+            unserved = reports.unserved_requests(resolved, profiles, hot_players())
             return files.write_parquet(unserved, f"{folder}/rejected_requests")
 
         return run_together(spark, serve, reject)[0]
 
-    def _store_resolved(self) -> DataFrame:
-        return materialize(accounts.resolve_handles(self._lookups, self._tables.read("accounts")), "requests")
+    def _resolve(self) -> DataFrame:
+        return accounts.resolve_handles(self._lookups, self._tables.read("accounts"))
+
+    def _history(self) -> DataFrame:
+        return history.to_history(self._slots())
 
     def _slots(self) -> DataFrame:
-        return collect_slots(self._tables, self._ranking.settings, self._resolved())
+        return collect_slots(self._tables, self._ranking.settings, accounts.requested_players(self._resolved()))
+
+
+class StoredRequest(Requests):
+    """One handle, answered from one partition each of the stores `accounts` and `history` below `stores`.
+
+    No account log, match list or match document is read, so the cost does not depend on their size.
+    """
+
+    def __init__(
+        self,
+        handle: str,
+        stores: str,
+        tables: Tables,
+        settings: Settings = DEFAULTS,
+        champions: DataFrame | None = None,
+    ) -> None:
+        super().__init__(one_lookup(tables.spark, handle), tables, settings, champions)
+        self._owner = AccountStore(tables.spark, f"{stores}/accounts").owner_of(handle)
+        self._histories = HistoryStore(tables.spark, f"{stores}/history")
+
+    def _resolve(self) -> DataFrame:
+        return accounts.match_owners(self._lookups, self._owner, HotKeys(self._lookups, ["handle"]))
+
+    def _history(self) -> DataFrame:
+        return self._histories.history_of(self._resolved().first().player_id or "")

@@ -4,14 +4,17 @@ Every update has a batch name. A name that was applied before is not applied aga
 simply be run once more from its first batch.
 """
 
-from datetime import date, datetime
+from collections.abc import Sequence
+from datetime import date, datetime, time
+from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from pickwise.concurrency import run_together
 from pickwise.functions.times import clock_time
 from pickwise.operators import accounts, dump, history, meta
-from pickwise.operators.joins import prefilter
+from pickwise.operators.joins import join_lookup, prefilter
 from pickwise.operators.picks import PICK_COUNT, WINNER_COUNT, distinct_matches
 from pickwise.rules import HISTORY_LENGTH, MIN_GAMES
 from pickwise.sources import files, schemas
@@ -20,42 +23,83 @@ from pickwise.sources.scratch import materialize
 
 
 class MetaStore:
-    """Pick counts of all champions and roles, thin ones included, and the meta published after each month."""
+    """Monthly pick counts of all champions and roles, thin ones included, and the meta as of each month.
+
+    Each batch of counts has a ledger of the lines behind it. So a month can arrive in any number of parts, in
+    any order, and a line that is delivered again counts once.
+    """
 
     _COUNTS = "champion string, role string, games bigint, wins bigint"
 
     def __init__(self, spark: SparkSession, folder: str, min_games: int = MIN_GAMES) -> None:
         self._spark = spark
-        self._published = f"{folder}/published"
+        self._published, self._ledgers = f"{folder}/published", f"{folder}/ledgers"
         self._min_games = min_games
-        self._counts = MergeTable(spark, f"{folder}/counts", self._COUNTS, meta.add_counts)
+        merge = partial(meta.add_counts, keys=("month", "champion", "role"))
+        self._counts = MergeTable(spark, f"{folder}/counts", f"month date, {self._COUNTS}", merge)
 
-    def apply_deliveries(self, lines: DataFrame) -> None:
-        """Apply the lines as one delivery per calendar month of `landed_at`, oldest first.
+    def apply_deliveries(self, lines: DataFrame, identity: Sequence[str] = ("line_id",)) -> None:
+        """Apply the lines that are new, as one batch per calendar month of `landed_at`, oldest first.
 
-        Months that were applied before are cut out of the scan. The others are parsed in a single pass.
+        A line is new unless one of its month with the same `identity` columns was applied before. Only those
+        columns are read of the months without new lines, and the new lines are parsed in a single pass.
         """
-        for month in map(datetime.fromisoformat, self._counts.batches()):
-            start, landed_at = clock_time(month), F.col("landed_at")
-            lines = lines.where((landed_at < start) | (landed_at >= start + F.expr("INTERVAL 1 MONTH")))
-        dated = lines.withColumn("month", F.expr("trunc(date(landed_at), 'month')"))
-        counts = materialize(meta.count_lines(dated, "month"), "monthly-counts")
-        for (month,) in sorted(dated.select("month").distinct().collect()):
-            self._apply_counts(month, counts.where(F.col("month") == month).drop("month"))
+        key = F.to_json(F.struct(*identity), {"timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS"})
+        lines = lines.withColumns({"month": F.expr("trunc(date(landed_at), 'month')"), "line_key": key})
+        delivered = _months(lines)
+        known = [batch for batch in self._counts.batches() if _month_of(batch) in delivered]
+        ledgers = [f"{self._ledgers}/{batch}" for batch in known]
+        applied = files.read_folders(self._spark, "month date, line_key string", ledgers)
+        new = materialize(lines.select(*applied.columns).join(applied, applied.columns, "left_anti"), "new-lines")
+        months = _months(new) if known else delivered
+        reopened = sorted(set(months) & set(map(_month_of, known)))
+        unread = lines.where(_landed_in([month for month in months if month not in reopened]))
+        if reopened:
+            late = new.where(F.col("month").isin(reopened)).distinct()
+            unread = unread.unionByName(join_lookup(lines.where(_landed_in(reopened)), late, late.columns))
+        counts = materialize(meta.count_lines(unread, "month"), "monthly-counts")
+        for month in months:
+            self._apply(month, *(table.where(F.col("month") == month) for table in (counts, new)))
 
     def read_published(self) -> DataFrame:
         """Every published meta, by `batch_month`."""
         schema = f"{self._COUNTS}, win_rate double, batch_month date"
-        months = [f"batch_month={month}" for month in self._counts.batches()]
+        months = [f"batch_month={_month_of(batch)}" for batch in self._counts.batches()]
         published = files.read_partitions(self._spark, schema, self._published, months)
         return published.select("batch_month", "champion", "role", "games", "wins", "win_rate")
 
-    def _apply_counts(self, month: date, counts: DataFrame) -> None:
-        """Publish before committing, so that a stop between the two only repeats the publication."""
-        totals = meta.add_counts(self._counts.read().unionByName(counts))
+    def _apply(self, month: date, counts: DataFrame, ledger: DataFrame) -> None:
+        """The counts are committed last, so a stop before that only repeats the ledger and the publications."""
+        batches = self._counts.batches()
+        batch, so_far = f"{month}_{len(batches)}", self._counts.read().unionByName(counts)
+        affected = {month, *(later for later in map(_month_of, batches) if later > month)}
+        run_together(
+            self._spark,
+            lambda: files.write_parquet(ledger.distinct(), f"{self._ledgers}/{batch}"),
+            *[partial(self._publish, so_far, each) for each in affected],
+        )
+        self._counts.apply(batch, counts)
+
+    def _publish(self, counts: DataFrame, month: date) -> None:
+        totals = meta.add_counts(counts.where(F.col("month") <= month))
         supported = totals.where(f"games > {self._min_games}").selectExpr("*", "wins / games AS win_rate")
         files.write_parquet(supported, f"{self._published}/batch_month={month}")
-        self._counts.apply(month.isoformat(), counts)
+
+
+def _months(rows: DataFrame) -> list[date]:
+    return sorted(month for (month,) in rows.select("month").distinct().collect())
+
+
+def _month_of(batch: str) -> date:
+    return date.fromisoformat(batch.partition("_")[0])
+
+
+def _landed_in(months: Sequence[date]) -> Column:
+    """Whether a line belongs to one of the sorted `months`. The bounds on `landed_at` reach the scan."""
+    if not months:
+        return F.lit(False)
+    first, last = (clock_time(datetime.combine(month, time())) for month in (months[0], months[-1]))
+    return F.col("landed_at").between(first, last + F.expr("INTERVAL 1 MONTH")) & F.col("month").isin(months)
 
 
 class MatchStore:
@@ -99,7 +143,8 @@ class MatchStore:
 class AccountStore:
     """The newest answer about every account, and the published table of the open ones.
 
-    Closed accounts stay in the store, or an older answer that arrives late would reopen them.
+    Closed accounts stay in the store, or an older answer that arrives late would reopen them. So does the last
+    owner of every handle, for answering single requests.
     """
 
     _SCHEMA = f"{schemas.INPUT_TABLES['accounts']}, first_seen timestamp_ntz"
@@ -107,13 +152,22 @@ class AccountStore:
     def __init__(self, spark: SparkSession, folder: str) -> None:
         self._published = f"{folder}/open_accounts"
         self._answers = MergeTable(spark, f"{folder}/answers", self._SCHEMA, accounts.latest_answers)
+        sightings = "handle string, player_id string, seen_at timestamp_ntz"
+        self._owners = MergeTable(spark, f"{folder}/owners", sightings, accounts.last_sightings, "handle")
 
     def upsert(self, batch: str, account_log: DataFrame) -> DataFrame:
         """Take in part of the account log, in any order; publish and return the open accounts."""
         answers = account_log.selectExpr("*", "seen_at AS first_seen")
-        self._answers.apply(batch, accounts.latest_answers(answers))
-        still_open = self._answers.read().dropna("all", subset=["name", "tag"])
-        return files.write_parquet(still_open, self._published)
+        run_together(
+            account_log.sparkSession,
+            lambda: self._answers.apply(batch, accounts.latest_answers(answers)),
+            lambda: self._owners.apply(batch, accounts.last_sightings(accounts.handle_sightings(account_log))),
+        )
+        return files.write_parquet(accounts.open_accounts(self._answers.read()), self._published)
+
+    def owner_of(self, handle: str) -> DataFrame:
+        """The `handle` with the `player_id` that held it last, if there is one."""
+        return self._owners.lookup(handle).drop("seen_at")
 
 
 class HistoryStore:
@@ -127,7 +181,7 @@ class HistoryStore:
 
     def __init__(self, spark: SparkSession, folder: str, length: int = HISTORY_LENGTH) -> None:
         self._length = length
-        self._slots = KeyedTable(spark, folder, self._SCHEMA, ["player_id", "match_id"])
+        self._slots = KeyedTable(spark, folder, self._SCHEMA, ["player_id", "match_id"], lookup_key="player_id")
 
     def update(self, batch: str, index: DataFrame, matches: DataFrame) -> DataFrame:
         """Take in newly listed matches; return the history rows whose `change` is 'added' or 'evicted'."""
@@ -143,6 +197,10 @@ class HistoryStore:
         """Everyone's current history."""
         return history.to_history(self._slots.read())
 
+    def history_of(self, player_id: str) -> DataFrame:
+        """One player's current history, from the one partition that can hold it."""
+        return history.to_history(self._slots.lookup(player_id))
+
     def _changes(self, arrived: DataFrame, index: DataFrame) -> DataFrame:
         """The slots that enter, and as `deleted` those that leave. Only listed players are ranked again."""
         stored = self._slots.read(keep=lambda slots: prefilter(slots, index, "player_id"))

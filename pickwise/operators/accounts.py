@@ -12,11 +12,20 @@ from pickwise.operators.relational import exprs, first_per
 from pickwise.sources.scratch import materialize
 
 
+def handle_sightings(accounts: DataFrame) -> DataFrame:
+    """Each answer of the account log that names a valid `handle`, with its `player_id` and `seen_at`."""
+    typable = accounts.where("NOT contains(name, '#') AND NOT contains(tag, '#')")
+    return typable.selectExpr("concat(name, '#', tag) AS handle", "player_id", "seen_at")
+
+
+def last_sightings(sightings: DataFrame) -> DataFrame:
+    """The newest sighting of each handle. Applies to its own output as well."""
+    return first_per(sightings, ["handle"], [F.desc("seen_at"), "player_id"])
+
+
 def handle_owners(accounts: DataFrame) -> DataFrame:
     """For every valid `handle` ever seen, the player who held it last."""
-    typable = accounts.where("NOT contains(name, '#') AND NOT contains(tag, '#')")
-    latest = first_per(typable, ["name", "tag"], [F.desc("seen_at"), "player_id"])
-    return latest.selectExpr("concat(name, '#', tag) AS handle", "player_id")
+    return last_sightings(handle_sightings(accounts)).drop("seen_at")
 
 
 def distinct_requests(lookups: DataFrame) -> DataFrame:
@@ -65,6 +74,11 @@ def latest_answers(answers: DataFrame) -> DataFrame:
     )
 
 
+def open_accounts(latest: DataFrame) -> DataFrame:
+    """The `latest_answers` that did not close their account."""
+    return latest.dropna("all", subset=["name", "tag"])
+
+
 def name_periods(careers: DataFrame) -> DataFrame:
     """One row per unbroken run of matches that a player played under the same name.
 

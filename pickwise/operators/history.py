@@ -19,6 +19,7 @@ from pickwise.operators import picks
 from pickwise.operators.joins import HotKeys, prefilter
 from pickwise.rules import COUNTERS, HISTORY_LENGTH
 from pickwise.sources.schemas import PARTICIPANT_FIELDS
+from pickwise.sources.scratch import materialize
 
 # A pick enters a history only if the document fields behind all of these columns are filled.
 REQUIRED_COLUMNS = ("player_name", "champion", "role", "win", *COUNTERS)
@@ -74,24 +75,26 @@ def all_slots(index: DataFrame, matches: DataFrame, players: DataFrame) -> DataF
     return _fill_slots(listings, matches, HotKeys(index, ["match_id"], count_copies=False))
 
 
-def recent_slots(
-    index: DataFrame, matches: DataFrame, length: int = HISTORY_LENGTH, players: DataFrame | None = None
-) -> DataFrame:
-    """The `length` newest slots of everyone, or of those whom the stored table `players` names.
-
-    The listings and documents of other players are then dropped as they are read.
-    """
+def recent_slots(index: DataFrame, matches: DataFrame, length: int = HISTORY_LENGTH) -> DataFrame:
+    """The `length` newest slots of everyone."""
     listings, hot_matches = index, HotKeys(index, ["match_id"])
-    if players is not None:
-        listings = prefilter(listings, players, "player_id")
-        matches = prefilter(matches, listings, "match_id")
     # Copies share their match, so only a hot match can have enough of them to need a shuffle of their own.
     if hot_matches.found:
         listings, hot_matches = listed_matches(listings), HotKeys(index, ["match_id"], count_copies=False)
-    recent = newest(listings, length)
-    if players is not None:
-        recent = recent.join(players.select("player_id").distinct(), "player_id")
-    return _fill_slots(recent, matches, hot_matches)
+    return _fill_slots(newest(listings, length), matches, hot_matches)
+
+
+def requested_slots(
+    index: DataFrame, matches: DataFrame, players: DataFrame, length: int = HISTORY_LENGTH
+) -> DataFrame:
+    """The `length` newest slots of the distinct `players`, with any further columns of theirs.
+
+    The match list is scanned once, and other players' listings are dropped as they are read. The newest of the
+    rest are stored, and only the documents that these name are shuffled.
+    """
+    listings = listed_matches(prefilter(index, players, "player_id"))
+    recent = materialize(newest(listings, length).join(players, "player_id"), "recent-listings")
+    return _fill_slots(recent, prefilter(matches, recent, "match_id"), HotKeys(recent, ["match_id"]))
 
 
 def to_history(slots: DataFrame, *extra_columns: str) -> DataFrame:

@@ -60,15 +60,19 @@ def player_reports(profiles: DataFrame, formatted: DataFrame) -> DataFrame:
     )
 
 
-def served_requests(resolved: DataFrame, reports: DataFrame) -> DataFrame:
-    """The report of each stored request whose player has one; it is built once, however often it is sent."""
-    served = HotKeys(resolved, ["player_id"]).join(resolved, reports)
+def served_requests(resolved: DataFrame, reports: DataFrame, hot_players: HotKeys | None = None) -> DataFrame:
+    """The report of each stored request whose player has one; it is built once, however often it is sent.
+
+    `hot_players` passes on the most requested players, if they are known already.
+    """
+    served = (hot_players or HotKeys(resolved, ["player_id"])).join(resolved, reports)
     return served.select("request_id", "name", "tag", "roles", "profile", "recommendations")
 
 
-def unserved_requests(resolved: DataFrame, profiles: DataFrame) -> DataFrame:
+def unserved_requests(resolved: DataFrame, profiles: DataFrame, hot_players: HotKeys | None = None) -> DataFrame:
     """The other requests, with the `reason` 'bad_handle', 'unknown_account' or 'empty_history'."""
-    unserved = HotKeys(resolved, ["player_id"]).join(resolved, profiles.select("player_id"), "left_anti")
+    hot_players = hot_players or HotKeys(resolved, ["player_id"])
+    unserved = hot_players.join(resolved, profiles.select("player_id"), "left_anti")
     reason = "if(status = 'ok', 'empty_history', status) AS reason"
     return unserved.selectExpr("request_id", "name", "tag", reason)
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from pickwise.concurrency import run_together
 from pickwise.functions.times import clock_time
-from pickwise.jobs.builds import collect_slots, history_documents
+from pickwise.jobs.builds import collect_slots, match_documents
 from pickwise.jobs.ranking import Ranking
 from pickwise.operators import accounts, catalog, evaluation, history, picks, profiles, recommender
 from pickwise.settings import DEFAULTS, Settings
@@ -41,8 +41,8 @@ class Datasets(Tables):
         return scratch_path(self.spark, label)
 
     def picks(self, *columns: str) -> DataFrame:
-        """The picks of each match, once, with the given pick columns or all of them."""
-        return picks.flatten_picks(self.matches(*columns))
+        """The picks of each match, once, with at least the given pick columns. Buckets spare them the shuffle."""
+        return picks.flatten_picks(match_documents(self, self.settings, *columns))
 
     def careers(self, *columns: str, known: Sequence[str] = ()) -> DataFrame:
         """Each player's pick in each dated match: their lowest seat with the columns `known` filled."""
@@ -59,7 +59,7 @@ class Datasets(Tables):
 
     def history_matches(self, *extra_columns: str) -> DataFrame:
         """Match documents with the fields that histories need, and those behind any further pick columns."""
-        return history_documents(self, self.settings, *extra_columns)
+        return match_documents(self, self.settings, *history.SOURCE_COLUMNS, *extra_columns)
 
     def slots(self) -> DataFrame:
         """Every listed player's newest matches, usable or not."""

@@ -19,6 +19,7 @@ _CSV_ROWS_PER_FILE = 1_000_000
 _UNUSED_NULL_MARKER = "\uffff"
 # Data files, partition folders and staging folders, as Spark names them.
 _WRITTEN_BY_SPARK = re.compile(r"part-.*|\w+=.*|_temporary|\.spark-staging-.*")
+_PART_FILE = re.compile(r"part-\d{5,}-[0-9a-f-]{36}.*")
 
 
 def replacing(frame: DataFrame, path: str) -> DataFrameWriter:
@@ -34,7 +35,11 @@ def replacing(frame: DataFrame, path: str) -> DataFrameWriter:
 
 def finished(spark: SparkSession, path: str) -> str:
     """`path`, unless Spark is still writing to it or was stopped doing so. It would read as too few rows."""
-    if Folder(spark, path).holds("_temporary"):
+    folder = Folder(spark, path)
+    parts = [] if folder.holds("_SUCCESS") else filter(_PART_FILE.fullmatch, folder.names())
+    # The path of a single file lists that file, and is taken as meant.
+    is_unmarked = any(not path.endswith(name) for name in parts)
+    if is_unmarked or folder.holds("_temporary"):
         raise FileNotFoundError(f"{path} is only partly written")
     return path
 
@@ -80,13 +85,13 @@ def read_rejected_requests(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(schemas.REJECTED_REQUESTS).parquet(finished(spark, path))
 
 
-def read_json_lines(spark: SparkSession, path: str) -> DataFrame:
-    """Raw JSON Lines dump files in the shape of the `match_lines` table.
+def read_json_lines(spark: SparkSession, path: str, whole_files: bool = False) -> DataFrame:
+    """Raw JSON Lines dump files, or `whole_files` of one document each, in the shape of the `match_lines` table.
 
     A file counts as one collector's delivery, landed when it was last changed. Line ids are unique within
     one read only. The lines stay text until `operators.dump.parse_lines` applies the declared schema.
     """
-    return spark.read.text(path).selectExpr(
+    return spark.read.text(path, wholetext=whole_files).selectExpr(
         "monotonically_increasing_id() AS line_id",
         "_metadata.file_name AS collector",
         "timestampadd(MICROSECOND, unix_micros(_metadata.file_modification_time),"
@@ -95,9 +100,15 @@ def read_json_lines(spark: SparkSession, path: str) -> DataFrame:
     )
 
 
-def read_catalog_documents(spark: SparkSession, path: str) -> DataFrame:
-    """Downloaded catalog files, one per folder `version=<version>`, in the shape of `catalog_docs`."""
-    landed = spark.read.schema("value string, version string").text(path, wholetext=True)
+def read_catalog_documents(spark: SparkSession, path: str, version: str = "") -> DataFrame:
+    """Downloaded catalog files, one per folder `version=<version>`, in the shape of `catalog_docs`.
+
+    Where `path` has no such folders, it is the file of the given `version`.
+    """
+    if version and not any(name.startswith("version=") for name in Folder(spark, path).names()):
+        landed = spark.read.text(path, wholetext=True).withColumn("version", F.lit(version))
+    else:
+        landed = spark.read.schema("value string, version string").text(path, wholetext=True)
     return landed.selectExpr("version", "value AS doc")
 
 

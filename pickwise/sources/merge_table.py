@@ -2,6 +2,7 @@
 
 import re
 import uuid
+import zlib
 from collections.abc import Callable, Sequence
 from typing import NamedTuple
 
@@ -15,6 +16,8 @@ Transform = Callable[[DataFrame], DataFrame]
 
 # This many parts of equal span are compacted into one.
 COMPACT_EVERY = 16
+# The folders of each part of a table with a lookup key. Stored tables depend on this number.
+SHARDS = 32
 
 _BATCH_NAME = re.compile(r"[A-Za-z0-9_-]+")
 
@@ -41,14 +44,18 @@ class MergeTable:
 
     `merge` sees an extra `step` column that grows with each batch. It must accept its own output as input,
     and a batch must be merged within itself already. By default the table is an append-only log.
-    There may be one writer at a time.
+    There may be one writer at a time. With a `lookup_key`, a text column that `merge` groups by, parts are
+    partitioned by its hash and sorted by it, so `lookup` reads little more than one key's rows.
     """
 
-    def __init__(self, spark: SparkSession, path: str, schema: str, merge: Transform | None = None) -> None:
+    def __init__(
+        self, spark: SparkSession, path: str, schema: str, merge: Transform | None = None, lookup_key: str = ""
+    ) -> None:
         self._spark = spark
         self._path = path
         self._schema = f"{schema}, step int"
         self._merge = merge
+        self._lookup_key = lookup_key
         self._markers = Folder(spark, f"{path}/commits")
         self._known_parts: list[_Part] = []
 
@@ -72,13 +79,21 @@ class MergeTable:
         """
         return self._merged(self._current_parts(), keep)
 
+    def lookup(self, key: str) -> DataFrame:
+        """The merged rows with this value of the lookup key. No other shard is even listed."""
+        shard = f"shard={zlib.crc32(key.encode()) % SHARDS}"
+        parts = [part._replace(folder=f"{part.folder}/{shard}") for part in self._current_parts()]
+        stored = [part for part in parts if Folder(self._spark, f"{self._path}/data").holds(part.folder)]
+        return self._merged(stored, lambda rows: rows.where(F.col(self._lookup_key) == key))
+
     def changes(self, batch: str) -> DataFrame:
         """The rows that the named batch brought."""
         by_name = {part.batch: part for part in self._parts() if part.span == 1}
         return self._merged([by_name[batch]])
 
     def _merged(self, parts: Sequence[_Part], keep: Transform | None = None) -> DataFrame:
-        rows = read_folders(self._spark, self._schema, [f"{self._path}/data/{part.folder}" for part in parts])
+        folders = [f"{self._path}/data/{part.folder}" for part in parts]
+        rows = read_folders(self._spark, self._schema, folders, recursiveFileLookup="true")
         if keep:
             rows = keep(rows).select(*rows.columns)
         if self._merge and len(parts) > 1:
@@ -87,7 +102,11 @@ class MergeTable:
 
     def _commit(self, first_step: int, step: int, batch: str, rows: DataFrame) -> None:
         folder = f"{first_step}.{step}.{batch}.{uuid.uuid4().hex[:12]}"
-        rows.withColumn("step", F.lit(step)).write.parquet(f"{self._path}/data/{folder}")
+        rows, partitions = rows.withColumn("step", F.lit(step)), ["shard"] if self._lookup_key else []
+        if self._lookup_key:
+            rows = rows.withColumn("shard", F.crc32(self._lookup_key) % SHARDS)
+            rows = rows.hint("rebalance", "shard").sortWithinPartitions("shard", self._lookup_key)
+        rows.write.partitionBy(*partitions).parquet(f"{self._path}/data/{folder}")
         self._markers.mark(folder)
         self._known_parts = [*self._known_parts, _Part(first_step, step, batch, folder)]
 
@@ -120,13 +139,16 @@ class KeyedTable(MergeTable):
     A batch holds at most one row per key, and may leave out the `deleted` column.
     """
 
-    def __init__(self, spark: SparkSession, path: str, schema: str, keys: Sequence[str]) -> None:
-        super().__init__(spark, path, f"{schema}, deleted boolean", self._newest)
+    def __init__(self, spark: SparkSession, path: str, schema: str, keys: Sequence[str], lookup_key: str = "") -> None:
+        super().__init__(spark, path, f"{schema}, deleted boolean", self._newest, lookup_key)
         self._keys = keys
 
     def read(self, keep: Transform | None = None) -> DataFrame:
         return super().read(keep).where("deleted IS NOT TRUE").drop("deleted")
 
+    def lookup(self, key: str) -> DataFrame:
+        return super().lookup(key).where("deleted IS NOT TRUE").drop("deleted")
+
     def _newest(self, rows: DataFrame) -> DataFrame:
         age = F.row_number().over(Window.partitionBy(*self._keys).orderBy(F.desc("step")))
         return rows.withColumn("age", age).where("age = 1").drop("age")

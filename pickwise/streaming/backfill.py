@@ -12,10 +12,12 @@ from pickwise.sources.tables import Tables
 from pickwise.streaming.base import StreamJob
 
 BATCHES = 3
+# A large table is cut into more batches, of about this size.
+BATCH_BYTES = 64 << 30
 
 
 def backfill(job: StreamJob, data_folder: str, batches: int = BATCHES) -> DataFrame:
-    """Run a new job over its input tables as streams of about `batches` batches each; return its result."""
+    """Run a new job over its input tables as streams of about `batches` batches each, or more; return its result."""
     tables = Tables(job.spark, data_folder)
     streams = [partial(_in_batches, tables, name, job, batches) for name in job.inputs]
     job.start(*run_together(job.spark, *streams)).awaitTermination()
@@ -30,5 +32,7 @@ def _in_batches(tables: Tables, name: str, job: StreamJob, batches: int) -> Data
         path = scratch_path(spark, "deliveries")
         rows_per_file = math.ceil(table.count() / (batches * spark.sparkContext.defaultParallelism))
         table.write.option("maxRecordsPerFile", rows_per_file).parquet(path)
-    files_per_batch = max(math.ceil(Folder(spark, path).file_count() / batches), 1)
-    return spark.readStream.schema(table.schema).option("maxFilesPerTrigger", files_per_batch).parquet(path)
+    folder, reader = Folder(spark, path), spark.readStream.schema(table.schema)
+    if folder.size() > batches * BATCH_BYTES:
+        return reader.option("maxBytesPerTrigger", BATCH_BYTES).parquet(path)
+    return reader.option("maxFilesPerTrigger", max(math.ceil(folder.file_count() / batches), 1)).parquet(path)

@@ -13,7 +13,7 @@ from pickwise.models.score_weights import load_weights
 from pickwise.plans.index import sql_statement
 from pickwise.sources import files
 from pickwise.streaming.dump import LiveMeta
-from tests.support.builders import at, deliver, line, match, pick
+from tests.support.builders import at, champion, deliver, line, match, pick
 from tests.support.compare import assert_same_table, rows, run_sql, stated
 
 
@@ -62,6 +62,76 @@ def test_a_catalog_from_json_files_serves_histories_of_one_file_per_player(spark
     assert advised == [("Ana #EU+1", "Witch"), ("Bo", "Archer")]
 
 
+def test_raw_documents_and_downloaded_files_lead_to_the_nested_report(spark, tmp_path):
+    def fetched(number: int, seated: dict) -> str:
+        seated["shownName"] = seated.pop("gameName")
+        info = {"clock": {"start": number}, "participants": [seated]}
+        return json.dumps({"id": f"m{number}", "info": info}, indent=1)
+
+    entry = {"id": "Witch", "name": "The Witch"}
+    written = {
+        "fetched/1.json": fetched(1, pick()),
+        "fetched/2.json": fetched(2, pick(kills=4)),
+        "fetched/3.json": '{"status": 404}',
+        "dump.jsonl": line(0, match("m", at(0), [pick(champion="Witch")]))[-1],
+        "catalog.csv": "name;lane;tags;difficulty;attack;defense;magic\nArcher;Top;A;5;5;5;5\nWitch;Top;A,B;5;5;5;6",
+        "download.json": json.dumps({"data": {"Witch": entry}}, indent=2),
+        "settings.toml": '[document_fields]\nname = "shownName"\nmatch_id = "id"\nstarted = "info.clock.start"',
+    }
+    (tmp_path / "fetched").mkdir()
+    for name, text in written.items():
+        (tmp_path / name).write_text(text)
+    deliver(tmp_path / "data", "accounts", [("ana", "Ana", "EU", at(0))])
+    for command in (
+        "import-matches @fetched @data --whole-files --settings @settings.toml",
+        "history @data @published",
+        "meta @dump.jsonl @meta --min-games 0",
+        "assets unused @assets --documents @download.json --version 1.2 --base-url https://images.example",
+        "report @data @meta @assets @out --handle Ana#EU --history-csv @published/history --catalog-csv @catalog.csv",
+    ):
+        main([word.replace("@", f"{tmp_path}/") for word in command.split()])
+
+    assert rows(spark.read.parquet(f"{tmp_path}/data/rejected_documents.parquet"), "collector") == [("3.json",)]
+    (report,) = files.read_reports(spark, f"{tmp_path}/out/reports").collect()
+    assert (report.name, report.roles, report.profile) == ("Ana", ["TOP"], (5, 5, 5, 5, 2.5, 1, 1))
+    (shown,) = report.recommendations
+    assert shown[:-1] == ("Witch", 1, 1, 0.7693, "A,B", 5, "https://images.example/1.2/img/champion/Witch.png")
+
+
+def test_a_repaired_match_reaches_the_stored_history_and_the_report_from_the_stores(spark, tmp_path):
+    played = match("m", at(0), [pick(kills=7), pick("bo", "Witch")])
+    deliver(tmp_path / "data", "matches", [("m", at(0), None)])
+    deliver(tmp_path / "data", "match_index", [("ana", "m", at(0))])
+    deliver(tmp_path / "data", "accounts", [("bo", "Ana", "EU", at(0)), ("ana", "Ana", "EU", at(1))])
+    deliver(tmp_path / "serving", "champions", [champion("Archer"), champion("Witch")])
+    (tmp_path / "dump.jsonl").write_text(line(0, played)[-1])
+    (tmp_path / "assets.json").write_text("{}")
+    (tmp_path / "settings.toml").write_text(f'match_store = "{tmp_path}/stores/matches"')
+    for command in (
+        "load-matches @data @stores/matches fetched",
+        "merge-dump @dump.jsonl @stores/matches dump",
+        "update-history @data @stores/history all --settings @settings.toml",
+        "update-accounts @data @stores/accounts all",
+        "meta @dump.jsonl @meta --min-games 0",
+        "report @serving @meta @assets.json @known --handle Ana#EU --stores @stores",
+        "report @serving @meta @assets.json @unknown --handle Nobody#EU --stores @stores",
+    ):
+        main([word.replace("@", f"{tmp_path}/") for word in command.split()])
+
+    (report,) = files.read_reports(spark, f"{tmp_path}/known/reports").collect()
+    assert (report.profile.kills, report.recommendations[0].champion) == (7, "Witch")
+    rejected = files.read_rejected_requests(spark, f"{tmp_path}/unknown/rejected_requests")
+    assert rows(rejected, "reason") == [("unknown_account",)]
+
+
+def test_the_meta_takes_each_raw_file_of_a_growing_dump_once(spark, tmp_path):
+    (tmp_path / "dump").mkdir()
+    for name in ("b.jsonl", "a.jsonl"):
+        (tmp_path / "dump" / name).write_text(line(0, match("m", at(0), [pick()] * 60))[-1])
+        main(["update-meta", f"{tmp_path}/dump", f"{tmp_path}/store"])
+    assert rows(MetaStore(spark, f"{tmp_path}/store").read_published(), "games") == [(120,)]
+
+
 def test_a_trained_model_outlasts_its_command(spark, season, tmp_path):
     main(["train", "score-weights", season, str(tmp_path), "--before", "2025-06-01T02:00+02:00"])
     assert load_weights(spark, f"{tmp_path}/model").similarity > 0

@@ -104,6 +104,14 @@ def test_an_output_that_was_never_finished_is_not_read_as_empty(spark, tmp_path)
             read(spark, str(tmp_path))
 
 
+def test_part_files_without_their_marker_are_not_read_as_complete(spark, tmp_path):
+    files.write_csv(frame(spark, "champions", [("Archer", *[None] * 6)]), str(tmp_path))
+    (tmp_path / "_SUCCESS").unlink()
+    with pytest.raises(FileNotFoundError, match="partly written"):
+        files.read_catalog_csv(spark, str(tmp_path))
+    assert sum(files.read_catalog_csv(spark, str(part)).count() for part in tmp_path.glob("part-*")) == 1
+
+
 def test_a_reader_sees_the_batches_that_a_writer_adds_later(spark, tmp_path):
     writer, reader = (MergeTable(spark, str(tmp_path), COUNTS) for _ in range(2))
     for number, batch in enumerate(["first", "second"], 1):

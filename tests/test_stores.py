@@ -5,7 +5,7 @@ from datetime import date, datetime
 import pytest
 
 from pickwise.jobs.stores import AccountStore, HistoryStore, MatchStore, MetaStore, ServingTable
-from pickwise.operators import dump, history
+from pickwise.operators import dump, history, meta
 from pickwise.sources import schemas
 from tests.support.builders import at, frame, index_of, line, match, pick
 from tests.support.compare import mapping, rows
@@ -22,6 +22,28 @@ def test_picks_from_below_the_threshold_count_and_applied_months_are_skipped(spa
     assert games == {date(2025, 2, 1): 2, date(2025, 3, 1): 3, date(2025, 5, 1): 3}
 
 
+def test_a_month_in_several_parts_equals_a_full_build_and_a_replay_counts_once(spark, tmp_path):
+    played = match("m", at(0), [pick()])
+    landed = [datetime(2025, 1, 2), datetime(2025, 1, 20), datetime(2025, 2, 2), datetime(2025, 1, 2)]
+    lines = [line(number, played, moment) for number, moment in enumerate(landed)]
+    store = MetaStore(spark, str(tmp_path), min_games=0)
+    for delivered, games in [(lines[:1], [1]), (lines[1:3], [2, 3]), (lines, [3, 4]), (lines[1:], [3, 4])]:
+        store.apply_deliveries(frame(spark, "match_lines", delivered))
+        assert [count for _, count in rows(store.read_published(), "batch_month", "games")] == games
+    built = meta.build_meta(frame(spark, "match_lines", lines), min_games=0)
+    assert rows(store.read_published().where("month(batch_month) = 2"), *built.columns) == rows(built)
+
+
+def test_a_stop_just_before_the_counts_are_committed_loses_no_line(spark, tmp_path, monkeypatch):
+    lines = frame(spark, "match_lines", [line(0, match("m", at(0), [pick()]))])
+    with monkeypatch.context() as patch, pytest.raises(ZeroDivisionError):
+        patch.setattr("pickwise.sources.merge_table.MergeTable.apply", lambda *_: 1 / 0)
+        MetaStore(spark, str(tmp_path), min_games=0).apply_deliveries(lines)
+    store = MetaStore(spark, str(tmp_path), min_games=0)
+    store.apply_deliveries(lines)
+    assert rows(store.read_published(), "games") == [(1,)]
+
+
 def test_a_dump_inserts_and_repairs_but_never_replaces_a_sound_document(spark, tmp_path):
     store = MatchStore(spark, str(tmp_path))
     store.load("fetched", frame(spark, "matches", [match("sound", at(0), [pick()]), ("failed", None, None)]))
@@ -67,6 +89,8 @@ def test_stored_histories_end_equal_to_a_rebuild(spark, tmp_path):
     assert update("repeated", 0, 2, 5) == {}
     rebuilt = history.build_history(frame(spark, "match_index", index_of(played)), documents, length=3)
     assert rows(store.read()) == rows(rebuilt)
+    for player in ("ana", "bo", "nobody"):
+        assert rows(store.history_of(player)) == [row for row in rows(rebuilt) if row[0] == player]
 
 
 def test_a_match_that_lacked_its_document_is_filled_in_when_listed_again(spark, tmp_path):
