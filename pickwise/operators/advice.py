@@ -65,9 +65,12 @@ def closest_played(recommendations: DataFrame, profiles: DataFrame, champions: D
 
 
 def worst_opponents(matchups: DataFrame, count: int = RECOMMENDATIONS) -> DataFrame:
-    """Per champion and role, the `count` opponents with the highest `threat`: a cautious rate of losing."""
+    """Per champion and role, the `count` opponents with the highest `threat`: a cautious rate of losing.
+
+    Only opponents that won most of their duels with the champion count.
+    """
     threat = wilson_lower_bound(F.expr("(games - wins) / games"), F.col("games"))
-    lost = matchups.where("wins < games").withColumn("threat", threat)
+    lost = matchups.where("2 * wins < games").withColumn("threat", threat)
     return top_per(lost, ["role", "champion"], [F.desc("threat"), "opponent"], count)
 
 

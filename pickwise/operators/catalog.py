@@ -39,10 +39,17 @@ def latest_document(docs: DataFrame, versions: DataFrame) -> DataFrame:
     return docs.where(F.col("version") == versions.selectExpr("min_by(version, list_pos)").scalar())
 
 
-def assign_lanes(rows: DataFrame, lane_rules: DataFrame) -> DataFrame:
-    """Add the `lane` of the first list that names the row's champion, or the default lane."""
-    lanes = lane_rules.groupBy("champion").agg(F.min_by("lane", "priority").alias("lane"))
-    return join_lookup(rows, lanes, ["champion"], "left").fillna({"lane": DEFAULT_LANE})
+def with_display_names(picks: DataFrame, entries: DataFrame) -> DataFrame:
+    """Add the `display_name` of each champion id, from the last of one document's entries with it; else the id."""
+    names = entries.groupBy(F.col("id").alias("champion")).agg(F.max_by("name", "position").alias("display_name"))
+    named = join_lookup(picks, names, ["champion"], "left")
+    return named.withColumn("display_name", F.coalesce("display_name", "champion"))
+
+
+def assign_lanes(rows: DataFrame, lane_rules: DataFrame, name: str = "champion") -> DataFrame:
+    """Add the `lane` of the first list that holds the display name in the column `name`, or the default lane."""
+    lanes = lane_rules.groupBy(F.col("champion").alias(name)).agg(F.min_by("lane", "priority").alias("lane"))
+    return join_lookup(rows, lanes, [name], "left").fillna({"lane": DEFAULT_LANE})
 
 
 def build_catalog(docs: DataFrame, lane_rules: DataFrame) -> DataFrame:

@@ -28,12 +28,6 @@ def count_spellings(picks: DataFrame) -> DataFrame:
     return picks.where("champion IS NOT NULL").groupBy("champion").agg(F.count("*").alias("picks"))
 
 
-def with_pick_counts(entries: DataFrame, name: str, picks: DataFrame) -> DataFrame:
-    """Add to catalog entries the number of `picks` that spell their column `name` exactly."""
-    counted = entries.join(count_spellings(picks).toDF(name, "picks"), name, "left")
-    return counted.select(*entries.columns, F.zeroifnull("picks").alias("picks"))
-
-
 def audit_names(picks: DataFrame, champions: DataFrame) -> DataFrame:
     """Per spelling in the picks: how often it occurs, and whether its key would find it in the catalog."""
     key = name_key(F.col("champion"))

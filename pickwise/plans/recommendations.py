@@ -8,6 +8,7 @@ from pickwise.jobs.refresh import Refresh
 from pickwise.jobs.requests import Requests
 from pickwise.jobs.stores import ServingTable
 from pickwise.operators import advice, coplay, evaluation, meta, point_in_time, recommender, reports, teams
+from pickwise.operators.accounts import latest_answers, open_accounts
 from pickwise.operators.history import to_history
 from pickwise.operators.picks import flatten_picks
 from pickwise.plans.datasets import Datasets
@@ -70,14 +71,17 @@ def recommend_by_coplay(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def recommend_with_fallback(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Three different champions for every account, with the tier list filling any open slots.
+    """Three different champions for every player, with the tier list filling any open slots.
 
+    A player is anyone with an open account or a profile.
     `source` is 'personal' or 'tier_list'. New players get the head of the tier list.
     """
     data = Datasets(spark, data_dir)
     profiles, offers = data.recommender_inputs()
     personal = recommender.recommend(profiles, offers, distinct_champions=True)
-    return advice.with_fallback(data.read("accounts"), profiles, personal, meta.tier_list(offers))
+    answers = latest_answers(data.read("accounts").selectExpr("*", "seen_at AS first_seen"))
+    players = open_accounts(answers).select("player_id").union(profiles.select("player_id"))
+    return advice.with_fallback(players, profiles, personal, meta.tier_list(offers))
 
 
 def recommend_bans(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,3 +1,2 @@
-SELECT (row_number() OVER (ORDER BY first_position) - 1)::INT AS position, id, name, splash, icon,
-    coalesce(picks, 0) AS picks
-FROM {{assets}} LEFT JOIN {{pick_counts}} ON picked = id
+SELECT (row_number() OVER (ORDER BY first_position) - 1)::INT AS position, id, name, splash, icon
+FROM {{assets}}

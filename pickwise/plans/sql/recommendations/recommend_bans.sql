@@ -7,7 +7,7 @@ WITH mains AS (
     SELECT *, games::DOUBLE AS n, (games - wins) / games AS p, 1.96::DOUBLE AS z,
         (p + z * z / (2 * n) - z * sqrt(p * (1 - p) / n + z * z / (4 * n * n))) / (1 + z * z / n) AS threat
     FROM {{lane_matchups}}
-    WHERE wins < games
+    WHERE 2 * wins < games
 )
 SELECT player_id, champion, role,
     row_number() OVER (PARTITION BY player_id ORDER BY threat DESC, opponent)::INT AS rank,

@@ -1,4 +1,4 @@
-WITH players AS (SELECT DISTINCT player_id FROM accounts),
+WITH players AS (SELECT player_id FROM {{upsert_accounts}} UNION SELECT player_id FROM {{build_history}}),
 personal AS (SELECT * FROM {{recommend_distinct_champions}} JOIN players USING (player_id)),
 tiers AS (
     SELECT * FROM {{tier_list}}

@@ -1,2 +1 @@
-SELECT * EXCLUDE (picked) REPLACE (coalesce(picks, 0) AS picks)
-FROM {{catalogs}} LEFT JOIN {{pick_counts}} ON picked = champion
+SELECT * FROM {{catalogs}}

@@ -1,3 +1,2 @@
-SELECT version, position, entry_key, id, name, coalesce(picks, 0) AS picks
-FROM {{catalog_entries}} LEFT JOIN {{pick_counts}} ON picked = entry_key
+SELECT version, position, entry_key, id, name FROM {{catalog_entries}}
 WHERE version = (SELECT arg_min(version, list_pos) FROM catalog_versions)

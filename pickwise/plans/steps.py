@@ -6,7 +6,6 @@ from pyspark.sql import functions as F
 from pickwise.functions import numbers, text
 from pickwise.operators import accounts, catalog, dump, history, meta, picks, profiles, recommender, reports
 from pickwise.operators.joins import join_lookup
-from pickwise.operators.spelling import with_pick_counts
 from pickwise.plans.datasets import Datasets
 from pickwise.rules import ASSET_VERSION, FEATURES, PERFORMANCE, STYLES
 
@@ -96,25 +95,27 @@ def normalize_key(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def select_catalog_version(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The entries of the catalog document that heads the version list, with the picks that each covers."""
+    """The entries of the catalog document that heads the version list."""
     data = Datasets(spark, data_dir)
     latest = catalog.latest_document(data.read("catalog_docs"), data.read("catalog_versions"))
-    entries = catalog.catalog_entries(latest).select("version", "position", "entry_key", "id", "name")
-    return with_pick_counts(entries, "entry_key", data.picks("champion"))
+    return catalog.catalog_entries(latest).select("version", "position", "entry_key", "id", "name")
 
 
 def project_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The attribute table of every catalog document, with the picks that each display name would match."""
+    """The attribute table of every catalog document, listed or not."""
     data = Datasets(spark, data_dir)
-    attributes = catalog.build_catalog(data.read("catalog_docs"), data.read("lane_rules"))
-    return with_pick_counts(attributes, "champion", data.picks("champion"))
+    return catalog.build_catalog(data.read("catalog_docs"), data.read("lane_rules"))
 
 
 def assign_lane(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The lane that the hand-written lists give every pick's champion."""
+    """The lane that the hand-written lists give every pick's champion.
+
+    Picks carry catalog ids and the lists hold display names, so the newest catalog translates between them.
+    An id that it lacks is looked up as it is.
+    """
     data = Datasets(spark, data_dir)
-    assigned = catalog.assign_lanes(data.picks("champion"), data.read("lane_rules"))
-    return assigned.select(*_PICK, "champion", "lane")
+    named = catalog.with_display_names(data.picks("champion"), select_catalog_version(spark, data_dir))
+    return catalog.assign_lanes(named, data.read("lane_rules"), "display_name").select(*_PICK, "champion", "lane")
 
 
 def asset_urls(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,14 +1,20 @@
 """The physical plans of the core jobs keep the shape that they need on a large cluster."""
 
 import re
+import shutil
 
 import pytest
 
 from pickwise.cli import main
-from pickwise.operators import meta, recommender, teams
+from pickwise.jobs.requests import Requests
+from pickwise.jobs.stores import HistoryStore
+from pickwise.operators import history, meta, recommender, teams
+from pickwise.operators.joins import HotKeys
 from pickwise.plans.datasets import Datasets
+from pickwise.plans.index import named_queries
 from pickwise.rules import CUTOFF
 from pickwise.settings import Settings
+from tests.support.builders import at, champion, deliver, index_of, match, pick
 from tests.support.compare import rows
 
 
@@ -17,6 +23,15 @@ def data(spark, season):
     return Datasets(spark, season)
 
 
+@pytest.fixture
+def even(spark, tmp_path):
+    """Tables in which no match has enough listings to be taken for a hot one, even if all were sampled."""
+    played = [match(f"m{n}", at(n), [pick(f"p{(n + seat) % 40}") for seat in range(10)]) for n in range(60)]
+    for table, content in [("matches", played), ("match_index", index_of(played)), ("champions", [champion("Archer")])]:
+        deliver(tmp_path / "even", table, content)
+    return Datasets(spark, tmp_path / "even")
+
+
 @pytest.fixture
 def plan(capsys):
     def explain(frame, mode="simple"):
@@ -41,22 +56,68 @@ def test_the_meta_parses_each_line_once_and_shuffles_only_counts(data, plan):
     assert "partial_count" in text and "ReadSchema: struct<line:string>" in text
 
 
-def test_the_match_list_is_limited_before_it_is_shuffled_and_before_it_meets_the_documents(data, plan):
-    text = plan(data.profiles())
+def test_the_match_list_is_limited_before_it_is_shuffled_and_before_it_meets_the_documents(even, plan):
+    text = plan(even.profiles())
     assert shuffle_keys(text) == ["player_id", "match_id", "player_id", "match_id"]
     assert re.search(r"hashpartitioning\(player_id#\d+, \d+\).*\n.*WindowGroupLimit.*50, Partial", text)
     assert "explode(info" not in text and "gold_by_seat" not in text
 
 
-def test_documents_that_are_stored_in_buckets_are_not_shuffled(spark, season, data, plan, tmp_path):
+def test_a_hot_match_is_salted_after_copies_of_its_listings_are_merged(spark, even, plan):
+    crowd = spark.range(50_000).selectExpr("string(id)", "'m0'", "TIMESTAMP_NTZ '2025-05-05'")
+    slots = history.recent_slots(even.read("match_index").union(crowd), even.history_matches())
+    salted = "match_id, salt"
+    assert shuffle_keys(plan(slots)) == [salted, "player_id", "player_id, match_id", salted, "match_id"]
+
+
+def test_keys_at_the_threshold_are_hot_every_time_or_never(spark):
+    borderline = spark.range(100_000).selectExpr("id % 100 AS key")
+    first, *others = (rows(HotKeys(borderline, ["key"])._pieces) for _ in range(3))
+    assert 10 < len(first) < 90 and others == [first, first]
+
+
+def test_documents_that_are_stored_in_buckets_are_not_shuffled(spark, data, even, plan, tmp_path):
+    settings = Settings(bucketed_matches=f"{tmp_path}/buckets")
     for _ in range(2):
-        main(["bucket-matches", season, str(tmp_path), "--buckets", "12"])
-    bucketed = Datasets(spark, season, settings=Settings(bucketed_matches=str(tmp_path)))
-    assert shuffle_keys(plan(data.slots())) == ["match_id", "player_id", "match_id"]
-    assert shuffle_keys(plan(bucketed.slots())) == ["match_id", "player_id"]
+        main(["bucket-matches", data.folder, settings.bucketed_matches, "--buckets", "12"])
+    assert shuffle_keys(plan(even.slots())) == ["match_id", "player_id", "match_id"]
+    assert shuffle_keys(plan(Datasets(spark, even.folder, settings=settings).slots())) == ["match_id", "player_id"]
+    bucketed = Datasets(spark, data.folder, settings=settings)
+    assert shuffle_keys(plan(bucketed.picks())) == []
     assert rows(bucketed.history()) == rows(data.history())
 
 
+def test_requests_scan_the_match_list_once(spark, data, monkeypatch, tmp_path):
+    scanned, read = spark.sparkContext.accumulator(0), data.read
+    index = read("match_index")
+
+    def counted(batches):
+        for batch in batches:
+            scanned.add(len(batch))
+            yield batch
+
+    watched = index.mapInArrow(counted, index.schema)
+    monkeypatch.setattr(data, "read", lambda name, *rest: watched if name == "match_index" else read(name, *rest))
+    assert Requests(read("lookups"), data).publish_history(str(tmp_path)).count() > 0
+    assert scanned.value == index.count()
+
+
+def test_a_stored_history_is_read_from_one_partition(spark, even, plan, tmp_path):
+    store = HistoryStore(spark, f"{tmp_path}/store")
+    store.update("all", even.read("match_index"), even.history_matches())
+    one, everyone = store.history_of("p1"), store.read()
+    shards = [{path.split("/")[-2] for path in table.inputFiles()} for table in (one, everyone)]
+    assert len(shards[0]) == 1 and len(shards[1]) > 16
+    assert "EqualTo(player_id,p1)" in plan(one, "formatted")
+
+
+def test_catalog_steps_read_no_matches(spark, season, tmp_path):
+    for table in ("champions", "catalog_docs", "catalog_versions", "lane_rules"):
+        shutil.copytree(f"{season}/{table}.parquet", tmp_path / f"{table}.parquet")
+    for name in ("sink_catalog_csv", "sink_assets_json", "select_catalog_version", "project_catalog"):
+        assert named_queries()[name](spark, str(tmp_path)).count() > 0
+
+
 def test_candidates_are_thinned_inside_their_join_and_never_shuffled(data, plan):
     text = plan(recommender.recommend(*data.recommender_inputs()))
     after_join, join = text.split("BroadcastHashJoin [role", 1)
