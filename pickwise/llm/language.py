@@ -40,15 +40,18 @@ class LanguageModel:
         """
         return map_texts(whole_text(text), self._identify, "struct<lang: string, score: double>")
 
-    def accepts(self, text: str | Column = "text", deviations: float = 3.0) -> Column:
+    def accepts(self, text: str | Column = "text", deviations: float = 3.0, min_chars: int = 20) -> Column:
         """Whether a text resembles some language more than by chance.
 
         The cosine of unrelated vectors has a standard deviation of 1 / sqrt(dimensions), and the score must
-        exceed so many of them. A model without languages rejects only texts without a letter.
+        exceed so many of them. A word or two cannot show that, so below `min_chars` any text with a letter is
+        accepted. So is every such text by a model without languages.
         """
+        has_letter = whole_text(text).rlike(r"\p{L}")
         if not self.languages:
-            return whole_text(text).rlike(r"\p{L}")
-        return self.identify(text)["score"] > deviations / self.prototypes.shape[1] ** 0.5
+            return has_letter
+        is_alike = self.identify(text)["score"] > deviations / self.prototypes.shape[1] ** 0.5
+        return is_alike | ((F.length(whole_text(text)) < min_chars) & has_letter)
 
     def _identify(self, texts: pa.Array) -> pa.Array:
         profiles = bundle(texts.to_pylist(), np.arange(len(texts)), self.prototypes.shape[1])

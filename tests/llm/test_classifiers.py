@@ -45,7 +45,8 @@ class TestLanguage:
         twins = documents(spark, [(1, prose(1)), (2, prose(1))], lang=["b", "a"])
         model = language.fit_languages(twins)
         foreign = model.accepts(F.lit("αυτό είναι ένα άλλο αλφάβητο"))
-        assert set(twins.select(model.identify()["lang"], foreign).collect()) == {("a", False)}
+        too_short = model.accepts(F.lit("Q."))
+        assert set(twins.select(model.identify()["lang"], foreign, too_short).collect()) == {("a", False, True)}
 
     def test_nothing_to_learn_from(self, spark):
         model = language.fit_languages(examples(spark).limit(0))
