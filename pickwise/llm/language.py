@@ -22,6 +22,7 @@ MAX_LANGUAGES = 2_000
 
 _GRAM = 3
 _GRAMS_PER_STEP = 512
+_PART_CHARS = 1 << 20
 _SPACE = ord(" ")
 
 
@@ -101,8 +102,12 @@ def letter_vectors(letters: np.ndarray, dimensions: int) -> np.ndarray:
 def bundle(texts: list[str], groups: np.ndarray, dimensions: int) -> np.ndarray:
     """The summed profiles of the texts of each group.
 
-    A trigram that a text holds n times weighs the whole part of sqrt(n), so no refrain drowns the rest.
+    A trigram that a text holds n times weighs the whole part of sqrt(n), so no refrain drowns the rest. A single
+    text of over a million characters is bundled part by part, which bounds the memory that it takes.
     """
+    if len(texts) == 1 and len(texts[0]) > _PART_CHARS:
+        starts = range(0, len(texts[0]), _PART_CHARS)
+        return sum(bundle([texts[0][start : start + _PART_CHARS]], groups, dimensions) for start in starts)
     alphabet, grams, text, counts = _count_trigrams(texts)
     vectors = letter_vectors(alphabet, dimensions)
     rotated = [np.packbits(np.roll(vectors, _GRAM - 1 - place, axis=1), axis=1) for place in range(_GRAM)]
