@@ -1,8 +1,6 @@
 """Tastes learned from play counts alone, by implicit-feedback matrix factorization (Hu et al., 2008)."""
 
-from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import partial, reduce
 from typing import Self
 
 import numpy as np
@@ -22,6 +20,7 @@ from pickwise.sources.scratch import materialize
 # Champions are sent to the players in batches of this size, which bounds what every task has to hold.
 CHAMPIONS_PER_BATCH = 2_000
 
+_SHORTLIST = "player_id string, champion string, score double"
 _PLAYERS_PER_BLOCK = 10_000
 # Above one block per core, blocks grow to this size before there are more of them.
 _MOST_PLAYERS_PER_BLOCK = 1_000_000
@@ -71,15 +70,20 @@ class TasteModel:
     def recommend(self, count: int = RECOMMENDATIONS, batch_size: int = CHAMPIONS_PER_BATCH) -> DataFrame:
         """Each player's `count` best-liked champions outside their pool.
 
-        Scores are a matrix product inside each task, so only the winners ever become rows.
+        Each block of players meets each batch of champions in one task. Scores are a matrix product there, so only
+        the winners ever become rows.
         """
-
-        def best_of(batch: int) -> DataFrame:
-            offers = self.champions.where(f"item DIV {batch_size} = {batch}").toPandas().sort_values("item")
-            schema = "player_id string, champion string, score double"
-            return self.players.mapInPandas(partial(_best_unplayed, offers, count), schema)
-
-        shortlist = reduce(DataFrame.union, map(best_of, range(self.champions.count() // batch_size + 1)))
+        blocks, batches = self.players.count() // _PLAYERS_PER_BLOCK + 1, self.champions.count() // batch_size + 1
+        players = self.players.selectExpr(
+            f"pmod(xxhash64(player_id), {blocks}) AS block", f"explode(sequence(0L, {batches - 1})) AS batch", "*"
+        )
+        offers = self.champions.selectExpr(
+            f"explode(sequence(0L, {blocks - 1})) AS block", f"item DIV {batch_size} AS batch", "*"
+        )
+        cells = players.groupBy("block", "batch").cogroup(offers.groupBy("block", "batch"))
+        shortlist = cells.applyInPandas(
+            lambda block, batch: _best_unplayed(block, batch.sort_values("item"), count), _SHORTLIST
+        )
         best = top_per(shortlist, ["player_id"], [F.desc("score"), "champion"], count)
         return best.select("player_id", "rank", "champion", "score")
 
@@ -98,23 +102,20 @@ def _factorize(learner: ALS, players: DataFrame, champions: DataFrame) -> tuple[
     return model.userFactors, model.itemFactors
 
 
-def _best_unplayed(
-    offers: pd.DataFrame, count: int, chunks: Iterator[pd.DataFrame]
-) -> Iterator[pd.DataFrame]:
+def _best_unplayed(players: pd.DataFrame, offers: pd.DataFrame, count: int) -> pd.DataFrame:
+    if players.empty or offers.empty:
+        return pd.DataFrame()
     names = pd.Index(offers["champion"])
-    for players in chunks:
-        if players.empty or offers.empty:
-            continue
-        scores = np.stack(players["vector"]).astype(float) @ np.stack(offers["vector"]).astype(float).T
-        rows = np.repeat(np.arange(len(players)), players["pool"].map(len))
-        columns = names.get_indexer(np.concatenate(players["pool"].to_list()))
-        scores[rows[columns >= 0], columns[columns >= 0]] = -np.inf
-        best = np.argsort(-scores, axis=1, kind="stable")[:, :count]
-        shortlist = pd.DataFrame(
-            {
-                "player_id": np.repeat(players["player_id"].to_numpy(), best.shape[1]),
-                "champion": names[best.ravel()],
-                "score": np.take_along_axis(scores, best, axis=1).ravel(),
-            }
-        )
-        yield shortlist[np.isfinite(shortlist["score"])]
+    scores = np.stack(players["vector"]).astype(float) @ np.stack(offers["vector"]).astype(float).T
+    rows = np.repeat(np.arange(len(players)), players["pool"].map(len))
+    columns = names.get_indexer(np.concatenate(players["pool"].to_list()))
+    scores[rows[columns >= 0], columns[columns >= 0]] = -np.inf
+    best = np.argsort(-scores, axis=1, kind="stable")[:, :count]
+    shortlist = pd.DataFrame(
+        {
+            "player_id": np.repeat(players["player_id"].to_numpy(), best.shape[1]),
+            "champion": names[best.ravel()],
+            "score": np.take_along_axis(scores, best, axis=1).ravel(),
+        }
+    )
+    return shortlist[np.isfinite(shortlist["score"])]
