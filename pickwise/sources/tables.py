@@ -11,6 +11,9 @@ from pyspark.sql.types import ArrayType, DataType, StructType
 from pickwise.concurrency import run_together
 from pickwise.sources import schemas
 
+# A stream takes about so many bytes of files in one batch at most, however many are waiting.
+BATCH_BYTES = 64 << 30
+
 
 class SchemaMismatch(ValueError):
     """An input table is missing, or lacks a declared column, or stores it under another type."""
@@ -33,7 +36,8 @@ class Tables:
 
     def stream(self, name: str, pick_columns: Collection[str] = schemas.PICK_COLUMNS) -> DataFrame:
         """The named table, which must be a folder, as a stream of the files that land in it."""
-        return self.spark.readStream.schema(schemas.input_schema(name, pick_columns)).parquet(self.path(name))
+        reader = self.spark.readStream.schema(schemas.input_schema(name, pick_columns))
+        return reader.option("maxBytesPerTrigger", BATCH_BYTES).parquet(self.path(name))
 
     def matches(self, *columns: str) -> DataFrame:
         """Match documents with only the fields behind the given pick columns; all fields if none is given."""

@@ -8,16 +8,14 @@ from pyspark.sql import DataFrame
 from pickwise.concurrency import run_together
 from pickwise.sources.folders import Folder
 from pickwise.sources.scratch import scratch_path
-from pickwise.sources.tables import Tables
+from pickwise.sources.tables import BATCH_BYTES, Tables
 from pickwise.streaming.base import StreamJob
 
 BATCHES = 3
-# A large table is cut into more batches, of about this size.
-BATCH_BYTES = 64 << 30
 
 
 def backfill(job: StreamJob, data_folder: str, batches: int = BATCHES) -> DataFrame:
-    """Run a new job over its input tables as streams of about `batches` batches each, or more; return its result."""
+    """Run a new job over its input tables as streams of about `batches` batches each, or more if large; return its result."""
     tables = Tables(job.spark, data_folder)
     streams = [partial(_in_batches, tables, name, job, batches) for name in job.inputs]
     job.start(*run_together(job.spark, *streams)).awaitTermination()

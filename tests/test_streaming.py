@@ -125,3 +125,12 @@ def test_a_backfill_takes_several_batches_and_leaves_the_session_alone(spark, se
     backfill(job, season)
     assert job.table.batches() == ["0", "1", "2"]
     assert spark.conf.get("spark.sql.shuffle.partitions") == "8"
+
+
+def test_a_large_backfill_takes_more_batches_instead_of_larger_ones(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("pickwise.streaming.backfill.BATCH_BYTES", 1)
+    for number in range(5):
+        deliver(tmp_path, "match_lines", [line(number, match("m", at(0), [pick()]))])
+    job = LiveMeta(spark, f"{tmp_path}/job", min_games=0)
+    assert rows(backfill(job, str(tmp_path)), "games") == [(5,)]
+    assert len(job.table.batches()) == 5
