@@ -27,7 +27,6 @@ from pickwise.llm.pieces import BATCH_BYTES, BATCH_ROWS, ID_LISTS, PieceCache
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 # So many pre-tokens at the end of a chunk can come from the cut alone, like the two of "'l" out of "'ll".
 _UNSURE_PIECES = 2
-_ENCODED = "doc_id long, ids array<int>"
 
 
 class ByteBpe:
@@ -42,20 +41,26 @@ class ByteBpe:
         self._cache = once_per_worker(spark, _piece_cache, content)
         self._tokens = once_per_worker(spark, _token_bytes, content)
 
-    def encode(self, docs: DataFrame, chunk_chars: int = 16_384, overlap: int = 128) -> DataFrame:
+    def encode(
+        self, docs: DataFrame, chunk_chars: int = 16_384, overlap: int = 128, round_trip: bool = False
+    ) -> DataFrame:
         """`doc_id` and the `ids` of the whole text, for each row. Chunk sizes never change the result.
 
         Null and empty texts have no ids, and special strings are ordinary text. Repeated rows and null ids
         each get their row, other columns are ignored, and an empty table gives no rows. A text of one chunk
-        has nothing to stitch and is not shuffled.
+        has nothing to stitch and is not shuffled. `round_trip` adds the bytes `decoded` from the ids in the same
+        Python worker; a later `decode` would start a second one for every task.
         """
         if chunk_chars < 1 or overlap < 0:
             raise ValueError("Chunks need a positive length and an overlap of at least 0")
-        pattern, cache = self._pattern, self._cache
+        pattern, cache, tokens = self._pattern, self._cache, self._tokens
+        added = "ids array<int>, decoded binary" if round_trip else "ids array<int>"
 
         def with_ids(rows: pa.RecordBatch, texts: Iterable[list[str]]) -> pa.RecordBatch:
             pieces = [pa.array(text, pa.large_string()) for text in texts]
-            return rows.append_column("ids", cache().encode(to_lists(pa.concat_arrays(pieces), [*map(len, pieces)])))
+            ids = cache().encode(to_lists(pa.concat_arrays(pieces), [*map(len, pieces)]))
+            rows = rows.append_column("ids", ids)
+            return rows.append_column("decoded", _decode(ids, tokens())) if round_trip else rows
 
         def encode_single(batches: Batches) -> Batches:
             for batch in text_slices(batches, BATCH_BYTES, BATCH_ROWS):
@@ -77,19 +82,18 @@ class ByteBpe:
             .withColumn("lengths", map_texts(F.col("chunk"), piece_lengths, "array<int>"))
             .groupBy("doc_id", "variant", "copies")
             .agg(F.expr("sort_array(collect_list(struct(start, chunk, lengths))) AS chunks"))
-            .mapInArrow(encode_stitched, "doc_id long, copies long, ids array<int>")
-            .selectExpr("doc_id", "ids", "explode(sequence(1L, copies))")
+            .mapInArrow(encode_stitched, f"doc_id long, copies long, {added}")
+            .selectExpr("*", "explode(sequence(1L, copies)) AS copy")
+            .drop("copies", "copy")
         )
-        return texts.where(is_single).mapInArrow(encode_single, _ENCODED).union(stitched.select("doc_id", "ids"))
+        return texts.where(is_single).mapInArrow(encode_single, f"doc_id long, {added}").union(stitched)
 
     def decode(self, ids: str | Column) -> Column:
         """The bytes of the tokens, end to end. Null if the list or an id is null or outside the vocabulary."""
         tokens = self._tokens
 
         def concatenate(lists: pa.Array) -> pa.Array:
-            sizes = pc.list_value_length(lists).fill_null(0).to_numpy()
-            decoded = [_decode(lists[rows], sizes[rows], tokens()) for rows in slices(sizes)]
-            return pa.concat_arrays(decoded)
+            return _decode(lists, tokens())
 
         return F.arrow_udf(concatenate, "binary")(ids)
 
@@ -141,10 +145,13 @@ def _stitched_pieces(chunks: pa.StructArray, chunk_chars: int, match: Callable)
     return [text[start:stop] for start, stop in pairwise(boundaries.tolist())]
 
 
-def _decode(lists: pa.Array, sizes: np.ndarray, tokens: pa.Array) -> pa.Array:
-    ids = lists.flatten().fill_null(-1).to_numpy()
-    pieces = tokens.take(pa.array(ids, mask=(ids < 0) | (ids >= len(tokens))))
-    return pc.if_else(lists.is_valid(), pc.binary_join(to_lists(pieces, sizes), b""), None)
+def _decode(lists: pa.Array, tokens: pa.Array) -> pa.Array:
+    sizes, decoded = pc.list_value_length(lists).fill_null(0).to_numpy(), []
+    for rows in slices(sizes):
+        ids = lists[rows].flatten().fill_null(-1).to_numpy()
+        pieces = tokens.take(pa.array(ids, mask=(ids < 0) | (ids >= len(tokens))))
+        decoded.append(pc.binary_join(to_lists(pieces, sizes[rows]), b""))
+    return pc.if_else(lists.is_valid(), pa.concat_arrays(decoded), None)
 
 
 def _ranks(content: bytes) -> dict[bytes, int]:

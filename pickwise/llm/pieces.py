@@ -51,6 +51,8 @@ class PieceCache:
         """The ids of texts that are given as lists of pieces, each of which is encoded by itself."""
         pieces = texts.flatten().cast(pa.large_string()).dictionary_encode()
         ids = self._look_up(pieces.dictionary).take(pieces.indices)
+        # Arrow would hold on to what it has freed, which is several times the cache itself.
+        pa.default_memory_pool().release_unused()
         first_pieces = np.cumsum([0, *texts.value_lengths().to_numpy()])
         return pa.ListArray.from_arrays(ids.offsets.take(first_pieces), ids.values)
 

@@ -102,11 +102,11 @@ def document_languages(spark: SparkSession, sf_dir: str) -> DataFrame:
 def bpe_round_trip(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Digests of each text's byte-level BPE ids, and of the bytes that these decode to."""
     bpe = ByteBpe(spark, tokenizer_path("byte_bpe_multi_50k.tiktoken"))
-    return bpe.encode(read_table(spark, sf_dir, "documents")).select(
+    return bpe.encode(read_table(spark, sf_dir, "documents"), round_trip=True).select(
         "doc_id",
         F.size("ids").cast("long").alias("n_tokens"),
         F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
-        F.sha2(bpe.decode("ids"), 256).alias("decoded_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
     )
 
 

@@ -50,6 +50,11 @@ class TestByteBpe:
         found = encoded.withColumn("decoded", bpe.decode("ids")).collect()
         assert bag(found) == bag((doc_id, encode(text or ""), (text or "").encode()) for doc_id, text in rows)
 
+    def test_a_round_trip_decodes_in_the_encoding_task(self, spark):
+        rows, encode = awkward_rows(5_000), library_encoder(RANKS)
+        found = ByteBpe(spark, tokenizer_path(RANKS)).encode(documents(spark, rows), round_trip=True).collect()
+        assert bag(found) == bag((doc_id, encode(text or ""), (text or "").encode()) for doc_id, text in rows)
+
     @settings(max_examples=500, deadline=None)
     @given(st.lists(st.sampled_from(FRAGMENTS), min_size=1).map("".join), st.integers(1, 8), st.integers(0, 8))
     def test_stitched_scans_equal_one_scan(self, text, size, overlap):
