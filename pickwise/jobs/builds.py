@@ -95,12 +95,12 @@ def match_documents(tables: Tables, settings: Settings, *columns: str) -> DataFr
     return tables.matches(*columns)
 
 
-def collect_slots(tables: Tables, settings: Settings, players: DataFrame | None = None) -> DataFrame:
-    """The newest matches, usable or not, of every listed player or of the distinct `players`."""
+def collect_slots(tables: Tables, settings: Settings, requests: DataFrame | None = None) -> DataFrame:
+    """The newest matches, usable or not, of every listed player or of those in the stored, resolved `requests`."""
     index, matches = tables.read("match_index"), match_documents(tables, settings, *history.SOURCE_COLUMNS)
-    if players is None:
+    if requests is None:
         return history.recent_slots(index, matches, settings.history_length)
-    return history.requested_slots(index, matches, players, settings.history_length)
+    return history.requested_slots(index, matches, requests, settings.history_length)
 
 
 def write_history(slots: DataFrame, history_path: str, skipped_path: str) -> DataFrame:

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from pickwise.functions.numbers import kda, round_exact
 from pickwise.operators import picks
+from pickwise.operators.accounts import requested_players
 from pickwise.operators.joins import HotKeys, prefilter
 from pickwise.rules import COUNTERS, HISTORY_LENGTH
 from pickwise.sources.schemas import PARTICIPANT_FIELDS
@@ -85,14 +86,14 @@ def recent_slots(index: DataFrame, matches: DataFrame, length: int = HISTORY_LEN
 
 
 def requested_slots(
-    index: DataFrame, matches: DataFrame, players: DataFrame, length: int = HISTORY_LENGTH
+    index: DataFrame, matches: DataFrame, requests: DataFrame, length: int = HISTORY_LENGTH
 ) -> DataFrame:
-    """The `length` newest slots of the distinct `players`, with any further columns of theirs.
+    """The `length` newest slots of the players whom a stored table names, with their number of `requests` in it.
 
     The match list is scanned once, and other players' listings are dropped as they are read. The newest of the
     rest are stored, and only the documents that these name are shuffled.
     """
-    listings = listed_matches(prefilter(index, players, "player_id"))
+    listings, players = listed_matches(prefilter(index, requests, "player_id")), requested_players(requests)
     recent = materialize(newest(listings, length).join(players, "player_id"), "recent-listings")
     return _fill_slots(recent, prefilter(matches, recent, "match_id"), HotKeys(recent, ["match_id"]))
 

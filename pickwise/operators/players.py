@@ -41,9 +41,10 @@ def player_percentiles(history: DataFrame) -> DataFrame:
     players = materialize(means, "means")
     scores = players.unpivot(["player_id", "peer_group"], list(PERFORMANCE), "stat", "mean")
     score = ["peer_group", "stat", "mean"]
+    peers = players.groupBy("peer_group").agg(F.count("*").alias("peers"))
     standings = (
         running_total(scores.groupBy(*score).count(), ["peer_group", "stat"], ["mean"], "count")
-        .join(players.groupBy("peer_group").agg(F.count("*").alias("peers")), "peer_group")
+        .transform(join_lookup, peers, ["peer_group"])
         .selectExpr(*score, "peers", "(running_total - count) / greatest(peers - 1, 1) AS pct")
     )
     return (
