@@ -2,12 +2,17 @@
 
 Each stage takes what the one before it kept. Null and empty texts go in the first stage, and repeated rows in
 the third. Columns beyond those of `documents` are carried along, and an empty table passes through every stage.
+
+    spark-submit --py-files pickwise.zip corpus_pipeline.py DATA OUT
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pickwise.llm import packing, quality, queries, simhash, suffix_dedup
+from pickwise.session import build_session
 from pickwise.sources.scratch import materialize
 
 
@@ -54,3 +59,16 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for name, stage in STAGES:
         docs = materialize(stage(spark, docs, sf_dir), name)
     return docs
+
+
+def main(argv: list[str] | None = None) -> None:
+    """Run the pipeline, and store the sequences in one folder per length."""
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("data", help="the folder that holds documents.parquet and labels.parquet")
+    parser.add_argument("output", help="a new folder for the sequences")
+    arguments = parser.parse_args(argv)
+    packing.write_buckets(run(SparkSession.getActiveSession() or build_session(), arguments.data), arguments.output)
+
+
+if __name__ == "__main__":
+    main()
