@@ -70,6 +70,12 @@ def test_empty_corpus(spark, tmp_path):
     assert corpus_pipeline.run(spark, write_tables(spark, tmp_path, [])).collect() == []
 
 
+def test_the_command_stores_one_folder_per_length(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(corpus_pipeline, "STAGES", corpus_pipeline.STAGES[-1:])
+    corpus_pipeline.main([write_tables(spark, tmp_path, [(1, "one two")]), f"{tmp_path}/out"])
+    assert {path.name for path in tmp_path.glob("out/length=*")} == {"length=2", "length=1"}
+
+
 def test_the_example_in_the_readme_packs_as_many_tokens_as_it_counts(spark, tmp_path, monkeypatch):
     readme = Path(pickwise.llm.__file__).with_name("README.md").read_text(encoding="utf-8")
     (example,) = re.findall(r"```python\n(.*?)```", readme, re.DOTALL)
