@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pickwise.llm import packing, quality, queries, simhash, suffix_dedup
+from pickwise.operators.joins import prefilter
 from pickwise.session import build_session
 from pickwise.sources.scratch import materialize
 
@@ -24,7 +25,8 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop texts that a classifier, trained on `labels`, finds unlikely to be good. Without labels all stay."""
     statistics = quality.statistics("text")
-    model = queries.quality_model(docs.select("doc_id", statistics.alias("statistics")), sf_dir)
+    labeled = prefilter(docs.select("doc_id", "text"), queries.read_table(spark, sf_dir, "labels"), "bigint(doc_id)")
+    model = queries.quality_model(labeled.select("doc_id", statistics.alias("statistics")), sf_dir)
     return docs.where(model.score(statistics) >= queries.QUALITY_THRESHOLD)
 
 
