@@ -8,7 +8,7 @@ mix follows from a few sums over all rows, and nothing else leaves the executors
 from collections.abc import Callable
 
 import numpy as np
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pickwise.sources.scratch import materialize
@@ -48,10 +48,9 @@ def _store_pass(stepped: DataFrame, columns: list[str]) -> tuple[DataFrame, floa
         f"concat(array(stepped), slice(results, 1, {_MIXED_PASSES - 1})) AS results",
         f"concat(array(stepped - value), slice(changes, 1, {_MIXED_PASSES - 1})) AS changes",
     )
-    sums, observation = ", ".join(f"sum(changes[0] * changes[{age}])" for age in range(_MIXED_PASSES)), Observation()
-    largest = F.expr("max(abs(changes[0]) / greatest(abs(value), 1)) AS largest")
-    stored = materialize(remembered.observe(observation, largest, F.expr(f"array({sums}) AS products")), "pass")
-    return stored, observation.get["largest"], observation.get["products"]
+    stored = materialize(remembered, "pass")
+    sums = ", ".join(f"sum(changes[0] * changes[{age}])" for age in range(_MIXED_PASSES))
+    return stored, *stored.selectExpr("max(abs(changes[0]) / greatest(abs(value), 1))", f"array({sums})").first()
 
 
 def _cancelling_weights(products: np.ndarray) -> np.ndarray:
