@@ -181,6 +181,8 @@ def _extend_matches(block: pa.Table, min_words: int) -> pa.Table:
     windows = (left * len(block) + rightward) * len(block) + leftward
     _, first, window, copies = np.unique(windows, return_index=True, return_inverse=True, return_counts=True)
     is_first, start = first[window] == np.arange(len(window)), position[suffix] - left
+    keys = np.column_stack([block[name].to_numpy() for name in KEY])
+    document = np.cumsum(np.append(0, (keys[1:] != keys[:-1]).any(axis=1)))[suffix]
 
     def ranges(opening: np.ndarray, closing: np.ndarray, is_copy: bool, digests: pa.Array) -> pa.Table:
         return pa.table(
@@ -190,8 +192,9 @@ def _extend_matches(block: pa.Table, min_words: int) -> pa.Table:
         )
 
     def merged(chosen: np.ndarray, is_copy: bool) -> pa.Table:
-        # The windows of one suffix all hold its head, so they make up one range.
-        opening, stop = runs(suffix[chosen])
+        # Windows are in order of place. Those of one document that overlap leave the block as one range.
+        steps = np.diff(start[chosen], prepend=0)
+        opening, stop = runs(document[chosen] + np.cumsum((steps < 0) | (steps > min_words)))
         return ranges(chosen[opening], chosen[stop - 1], is_copy, pa.nulls(len(opening), pa.binary()))
 
     unsettled = np.flatnonzero(is_first & block["is_open"].to_numpy()[suffix])
