@@ -79,6 +79,12 @@ def open_accounts(latest: DataFrame) -> DataFrame:
     return latest.dropna("all", subset=["name", "tag"])
 
 
+def closed_accounts(accounts: DataFrame) -> DataFrame:
+    """The players whose newest answer in the account log has neither name nor tag, and when: `closed_at`."""
+    latest = latest_answers(accounts.selectExpr("*", "seen_at AS first_seen"))
+    return latest.where("name IS NULL AND tag IS NULL").selectExpr("player_id", "seen_at AS closed_at")
+
+
 def name_periods(careers: DataFrame) -> DataFrame:
     """One row per unbroken run of matches that a player played under the same name.
 
