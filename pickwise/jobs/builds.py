@@ -1,6 +1,7 @@
 """The builds behind the product. A rerun is safe, and a build that publishes returns what it stored."""
 
 import logging
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -56,9 +57,15 @@ def publish_patch_meta(lines: DataFrame, path: str, patch: str | None = None) ->
 def publish_dump_picks(spark: SparkSession, dump_path: str, picks_path: str) -> DataFrame:
     """Parse the dump once into a typed table of picks, so that later jobs need not read JSON."""
     parsed = dump.parse_lines(read_dump(spark, dump_path), _INGESTED_COLUMNS)
-    picks = dump.dump_picks(parsed.select("line_id", "match_id", "match_ts", "info"))
-    key = ["line_id", "seat"]
-    return files.write_parquet(picks.select(*key, *picks.drop(*key).columns), picks_path)
+    return files.write_parquet(dump.pick_table(parsed), picks_path)
+
+
+def publish_meta_of_picks(
+    spark: SparkSession, picks_path: str, meta_path: str, min_games: int = MIN_GAMES
+) -> DataFrame:
+    """Turn the table that `publish_dump_picks` wrote into the stored meta table, without reading any JSON."""
+    picks = spark.read.schema(schemas.DUMP_PICKS).parquet(files.finished(spark, picks_path))
+    return files.write_parquet(meta.meta_of_picks(picks, min_games), meta_path)
 
 
 def triage_dump(lines: DataFrame, folder: str) -> DataFrame:
@@ -158,14 +165,14 @@ def publish_reports(
     assets_path: str,
     reports_path: str,
     hot_players: HotKeys,
+    details: Sequence[str] = (),
 ) -> DataFrame:
-    """Write one nested JSON report for each resolved request whose player has a profile."""
+    """Write one nested JSON report for each resolved request whose player has a profile, with its `details`."""
     spark = resolved.sparkSession
     aliases = catalog.alias_index(files.read_assets(spark, assets_path))
     formatted = reports.format_recommendations(recommendations, champions, aliases)
-    served = reports.served_requests(resolved, reports.player_reports(profiles, formatted), hot_players)
-    files.write_reports(served, reports_path)
-    return files.read_reports(spark, reports_path)
+    per_player = reports.player_reports(profiles, formatted, details)
+    return files.write_reports(reports.served_requests(resolved, per_player, hot_players, details), reports_path)
 
 
 def publish_findings(matches: DataFrame, champions: DataFrame, path: str) -> DataFrame:

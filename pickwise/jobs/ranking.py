@@ -29,11 +29,12 @@ class Ranking:
             stored_meta = meta.to_meta(self._merge_spellings(counts), min_games=0)
         return recommender.build_offers(stored_meta, self.champions)
 
-    def profiles(self, history: DataFrame) -> DataFrame:
-        """One profile per player of a history."""
+    def profiles(self, history: DataFrame, *extras: str) -> DataFrame:
+        """One profile per player of a history, with any further SQL aggregates over its rows."""
         if self.settings.normalize_names:
             history = respell(history, self.champions)
-        return build_profiles(by_player(history), self.champions, role_count=self.settings.favorite_roles)
+        role_count = self.settings.favorite_roles
+        return build_profiles(by_player(history), self.champions, role_count=role_count, extras=extras)
 
     def recommend(self, profiles: DataFrame, offers: DataFrame) -> DataFrame:
         """The ranked recommendations of each profile."""

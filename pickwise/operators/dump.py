@@ -4,13 +4,21 @@ from collections.abc import Collection
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from pickwise.functions.numbers import unit_hash
 from pickwise.functions.times import epoch_micros, from_epoch_millis
 from pickwise.operators.documents import with_document
 from pickwise.operators.picks import explode_picks
 from pickwise.operators.relational import exprs, first_per
-from pickwise.sources.schemas import DUMP_FIELDS, PICK_COLUMNS, DocumentFields, dump_line_schema, info_schema
+from pickwise.sources.schemas import (
+    DUMP_FIELDS,
+    DUMP_PICKS,
+    PICK_COLUMNS,
+    DocumentFields,
+    dump_line_schema,
+    info_schema,
+)
 from pickwise.sources.scratch import materialize
 
 LATE_AFTER_SECONDS = 86_400
@@ -55,6 +63,11 @@ def dump_picks(parsed: DataFrame) -> DataFrame:
     return explode_picks(parsed).drop("role").withColumnRenamed("individual_role", "role")
 
 
+def pick_table(parsed: DataFrame) -> DataFrame:
+    """The `dump_picks` with the columns that are stored for later jobs."""
+    return dump_picks(parsed).select(*StructType.fromDDL(DUMP_PICKS).names)
+
+
 def rejected_lines(parsed: DataFrame) -> DataFrame:
     """The lines that belong in quarantine, with their reason and unchanged text."""
     return parsed.where("reason IS NOT NULL").select("line_id", "collector", "landed_at", "reason", "line")
@@ -82,6 +95,11 @@ def latest_copies(parsed: DataFrame) -> DataFrame:
     return first_per(accepted_lines(parsed), ["match_id"], [F.desc("landed_at"), F.desc("line_id")])
 
 
+def longest_copies(parsed: DataFrame) -> DataFrame:
+    """The longest accepted line of each match, and of those the first as text. Line order and files do not matter."""
+    return first_per(accepted_lines(parsed), ["match_id"], [F.length("line").desc(), "line"])
+
+
 def sample_lines(lines: DataFrame, fraction: float, seed: int = 0) -> DataFrame:
     """A random sample that depends on line ids only, so it is the same for any order or file layout."""
     return lines.where(unit_hash("line_id", seed=seed) < fraction)

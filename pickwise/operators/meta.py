@@ -44,6 +44,11 @@ def build_meta(lines: DataFrame, min_games: int = MIN_GAMES) -> DataFrame:
     return to_meta(count_lines(lines), min_games)
 
 
+def meta_of_picks(picks: DataFrame, min_games: int = MIN_GAMES) -> DataFrame:
+    """The same meta from the dump's picks, once they have been parsed."""
+    return to_meta(count_picks(picks, "champion", "role"), min_games)
+
+
 def deduplicated_meta(lines: DataFrame, min_games: int = MIN_GAMES) -> DataFrame:
     """The meta of each accepted match's latest copy, beside the `raw_games` that all lines add up to."""
     parsed = dump.store_parsed_lines(lines, META_COLUMNS)

@@ -43,18 +43,19 @@ def with_features(rows: DataFrame, catalog: DataFrame, on: Sequence[str] = ("cha
 
 
 def summarize(
-    history: DataFrame, keys: Sequence[str] = PLAYER, role_count: int = FAVORITE_ROLES
+    history: DataFrame, keys: Sequence[str] = PLAYER, role_count: int = FAVORITE_ROLES, extras: Sequence[str] = ()
 ) -> DataFrame:
     """One row per history, in a single aggregation; Spark drops whatever the caller leaves unused.
 
     Gives `games`, the favorite `roles` in order, the champions `played` and their sorted, distinct `pool`.
     As far as the history has the columns, it also gives `wins`, `matched_games` and the means.
+    `extras` are further aggregates, in SQL.
     """
     figures = [sql for source, sql in _FIGURES.items() if source in history.columns]
     lists = ["collect_list(champion) AS played", "collect_list(role) AS named_roles"]
     return (
         history.groupBy(*keys)
-        .agg(*exprs("count(*) AS games", *figures, *lists))
+        .agg(*exprs("count(*) AS games", *figures, *lists, *extras))
         .selectExpr(
             "*",
             "sort_array(array_distinct(played)) AS pool",
@@ -65,10 +66,14 @@ def summarize(
 
 
 def build_profiles(
-    history: DataFrame, champions: DataFrame, keys: Sequence[str] = PLAYER, role_count: int = FAVORITE_ROLES
+    history: DataFrame,
+    champions: DataFrame,
+    keys: Sequence[str] = PLAYER,
+    role_count: int = FAVORITE_ROLES,
+    extras: Sequence[str] = (),
 ) -> DataFrame:
     """Summaries with mean features, as the recommender takes them. Each mean skips its own nulls."""
-    return summarize(with_features(history, champions), keys, role_count)
+    return summarize(with_features(history, champions), keys, role_count, extras)
 
 
 def role_counts(history: DataFrame) -> DataFrame:

@@ -1,5 +1,7 @@
 """Recommendations as people see them: rounded, illustrated and nested into one report per request."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -11,6 +13,10 @@ from pickwise.rules import FEATURES, PERFORMANCE
 from pickwise.sources.scratch import materialize
 
 SHOWN_COLUMNS = ("champion", "win_rate", "games", "score", "tags", "difficulty", "icon", "splash")
+# The aggregate for reports that say how many games they rest on.
+HISTORY_GAMES = "int(count(*)) AS history_games"
+
+_NESTED_COLUMNS = ("roles", "profile", "recommendations")
 
 
 def with_images(rows: DataFrame, aliases: DataFrame) -> DataFrame:
@@ -42,8 +48,11 @@ def recommendation_cards(formatted: DataFrame) -> DataFrame:
     )
 
 
-def player_reports(profiles: DataFrame, formatted: DataFrame) -> DataFrame:
-    """Per player: favorite `roles`, rounded `profile` and ordered `recommendations`, which may be empty."""
+def player_reports(profiles: DataFrame, formatted: DataFrame, details: Sequence[str] = ()) -> DataFrame:
+    """Per player: favorite `roles`, rounded `profile` and ordered `recommendations`, which may be empty.
+
+    `details` are further columns of the profiles to show.
+    """
     shown = f"struct({', '.join(SHOWN_COLUMNS)}) AS shown"
     lists = formatted.groupBy("player_id").agg(
         F.expr(f"sort_array(collect_list(struct(rank, {shown}))).shown AS recommendations")
@@ -52,7 +61,7 @@ def player_reports(profiles: DataFrame, formatted: DataFrame) -> DataFrame:
         round_profiles(profiles)
         .join(lists, "player_id", "left")
         .select(
-            "player_id",
+            *dict.fromkeys(["player_id", *details]),
             "roles",
             F.struct(*FEATURES, *PERFORMANCE).alias("profile"),
             F.expr("coalesce(recommendations, array()) AS recommendations"),
@@ -60,13 +69,15 @@ def player_reports(profiles: DataFrame, formatted: DataFrame) -> DataFrame:
     )
 
 
-def served_requests(resolved: DataFrame, reports: DataFrame, hot_players: HotKeys | None = None) -> DataFrame:
+def served_requests(
+    resolved: DataFrame, reports: DataFrame, hot_players: HotKeys | None = None, details: Sequence[str] = ()
+) -> DataFrame:
     """The report of each stored request whose player has one; it is built once, however often it is sent.
 
     `hot_players` passes on the most requested players, if they are known already.
     """
     served = (hot_players or HotKeys(resolved, ["player_id"])).join(resolved, reports)
-    return served.select("request_id", "name", "tag", "roles", "profile", "recommendations")
+    return served.select("request_id", *details, "name", "tag", *_NESTED_COLUMNS)
 
 
 def unserved_requests(resolved: DataFrame, profiles: DataFrame, hot_players: HotKeys | None = None) -> DataFrame:
@@ -78,11 +89,9 @@ def unserved_requests(resolved: DataFrame, profiles: DataFrame, hot_players: Hot
 
 
 def flatten_reports(served: DataFrame) -> DataFrame:
-    """One row per request and recommendation; a report without any gives one row of rank 0."""
+    """One row per report and recommendation; a report without any gives one row of rank 0."""
     return served.selectExpr("*", "posexplode_outer(recommendations) AS (place, shown)").selectExpr(
-        "request_id",
-        "name",
-        "tag",
+        *served.drop(*_NESTED_COLUMNS).columns,
         "get(roles, 0) AS first_role",
         "get(roles, 1) AS second_role",
         "profile.*",

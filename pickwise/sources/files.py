@@ -195,9 +195,10 @@ def read_assets(spark: SparkSession, path: str) -> DataFrame:
     )
 
 
-def write_reports(reports: DataFrame, path: str) -> None:
-    """Replace the reports: one nested JSON line each, with null fields and empty lists spelled out."""
+def write_reports(reports: DataFrame, path: str) -> DataFrame:
+    """Replace and read back the reports: one nested JSON line each, with null fields and empty lists spelled out."""
     replacing(reports, path).json(path, ignoreNullFields=False)
+    return reports.sparkSession.read.json(path, reports.schema, mode="FAILFAST")
 
 
 def read_reports(spark: SparkSession, path: str) -> DataFrame:

@@ -98,6 +98,11 @@ CATALOG_ENTRY = (
 
 CATALOG = "champion string, lane string, tags string, difficulty int, attack int, defense int, magic int"
 META = "champion string, role string, win_rate double, games bigint"
+PICK_COUNTS = "champion string, role string, games bigint, wins bigint"
+DUMP_PICKS = (
+    "line_id bigint, seat int, match_id string, match_ts timestamp_ntz, player_id string, champion string, "
+    "role string, win boolean, kills int, deaths int, assists int"
+)
 PLAYER_FILE = (
     "player_name string, champion string, role string, win int, kills int, deaths int, assists int, "
     "kda double, damage_dealt int, damage_taken int, gold int, vision int"
