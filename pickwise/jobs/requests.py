@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from pickwise.concurrency import once, run_together
 from pickwise.jobs.builds import collect_slots, publish_reports, write_history
 from pickwise.jobs.ranking import Ranking
-from pickwise.jobs.stores import AccountStore, HistoryStore
+from pickwise.jobs.serving import ServingStores
 from pickwise.operators import accounts, history, reports
 from pickwise.operators.joins import HotKeys, prefilter
 from pickwise.settings import DEFAULTS, Settings
@@ -28,6 +28,10 @@ class Requests:
     `champions` stands in for the curated catalog of `tables`.
     """
 
+    # Further aggregates of each history, and the columns of the profiles that reports show beside the usual ones.
+    _EXTRAS: tuple[str, ...] = ()
+    _DETAILS: tuple[str, ...] = ()
+
     def __init__(
         self, lookups: DataFrame, tables: Tables, settings: Settings = DEFAULTS, champions: DataFrame | None = None
     ) -> None:
@@ -52,7 +56,7 @@ class Requests:
     def profiles(self, published_history: DataFrame | None = None) -> DataFrame:
         """The stored profiles of at least the requested players, from a history if one has been published."""
         if published_history is None:
-            return materialize(self._ranking.profiles(self._history()), "profiles")
+            return materialize(self._ranking.profiles(self._history(), *self._EXTRAS), "profiles")
         played = prefilter(published_history, self._resolved(), "player_id")
         return materialize(self._ranking.profiles(played), "profiles")
 
@@ -63,8 +67,8 @@ class Requests:
 
         def serve() -> DataFrame:
             best = ranking.recommend(profiles, ranking.offers(files.read_meta(spark, meta_path)))
-            path = f"{folder}/reports"
-            return publish_reports(resolved, profiles, best, ranking.champions, assets_path, path, hot_players())
+            path, hot = f"{folder}/reports", hot_players()
+            return publish_reports(resolved, profiles, best, ranking.champions, assets_path, path, hot, self._DETAILS)
 
         def reject() -> DataFrame:
             unserved = reports.unserved_requests(resolved, profiles, hot_players())
@@ -82,26 +86,54 @@ class Requests:
         return collect_slots(self._tables, self._ranking.settings, self._resolved())
 
 
-class StoredRequest(Requests):
-    """One handle, answered from one partition each of the stores `accounts` and `history` below `stores`.
+class StoredRequests(Requests):
+    """A table of lookups, answered from the stores `accounts` and `history` below `stores`.
 
-    No account log, match list or match document is read, so the cost does not depend on their size.
+    No account log, match list or match document is read. Only the current handles of open accounts are known.
+    Each report also names its player, its `history_games`, and the `recovered_games` that came from a dump.
     """
 
+    _EXTRAS = (reports.HISTORY_GAMES, "int(count_if(recovered)) AS recovered_games")
+    _DETAILS = ("player_id", "history_games", "recovered_games")
+
     def __init__(
         self,
-        handle: str,
+        lookups: DataFrame,
         stores: str,
         tables: Tables,
         settings: Settings = DEFAULTS,
         champions: DataFrame | None = None,
     ) -> None:
-        super().__init__(one_lookup(tables.spark, handle), tables, settings, champions)
-        self._owner = AccountStore(tables.spark, f"{stores}/accounts").owner_of(handle)
-        self._histories = HistoryStore(tables.spark, f"{stores}/history")
+        super().__init__(lookups, tables, settings, champions)
+        self._stores = ServingStores(tables.spark, stores, settings)
 
     def _resolve(self) -> DataFrame:
-        return accounts.match_owners(self._lookups, self._owner, HotKeys(self._lookups, ["handle"]))
+        requests = accounts.distinct_requests(self._lookups)
+        return accounts.match_owners(requests, self._owners(), HotKeys(self._lookups, ["handle"]))
+
+    def _owners(self) -> DataFrame:
+        return self._stores.accounts.owners()
+
+    def _history(self) -> DataFrame:
+        return self._stores.histories.histories_of(self._resolved(), "recovered")
+
+
+class StoredRequest(StoredRequests):
+    """One handle, answered from one partition of each of the two stores."""
+
+    def __init__(
+        self,
+        handle: str,
+        stores: str,
+        tables: Tables,
+        settings: Settings = DEFAULTS,
+        champions: DataFrame | None = None,
+    ) -> None:
+        super().__init__(one_lookup(tables.spark, handle), stores, tables, settings, champions)
+        self._handle = handle
+
+    def _owners(self) -> DataFrame:
+        return self._stores.accounts.owner_of(self._handle)
 
     def _history(self) -> DataFrame:
-        return self._histories.history_of(self._resolved().first().player_id or "")
+        return self._stores.histories.history_of(self._resolved().first().player_id or "", "recovered")

@@ -29,14 +29,12 @@ class MetaStore:
     any order, and a line that is delivered again counts once.
     """
 
-    _COUNTS = "champion string, role string, games bigint, wins bigint"
-
     def __init__(self, spark: SparkSession, folder: str, min_games: int = MIN_GAMES) -> None:
         self._spark = spark
         self._published, self._ledgers = f"{folder}/published", f"{folder}/ledgers"
         self._min_games = min_games
         merge = partial(meta.add_counts, keys=("month", "champion", "role"))
-        self._counts = MergeTable(spark, f"{folder}/counts", f"month date, {self._COUNTS}", merge)
+        self._counts = MergeTable(spark, f"{folder}/counts", f"month date, {schemas.PICK_COUNTS}", merge)
 
     def apply_deliveries(self, lines: DataFrame, identity: Sequence[str] = ("line_id",)) -> None:
         """Apply the lines that are new, as one batch per calendar month of `landed_at`, oldest first.
@@ -63,7 +61,7 @@ class MetaStore:
 
     def read_published(self) -> DataFrame:
         """Every published meta, by `batch_month`."""
-        schema = f"{self._COUNTS}, win_rate double, batch_month date"
+        schema = f"{schemas.PICK_COUNTS}, win_rate double, batch_month date"
         months = [f"batch_month={_month_of(batch)}" for batch in self._counts.batches()]
         published = files.read_partitions(self._spark, schema, self._published, months)
         return published.select("batch_month", "champion", "role", "games", "wins", "win_rate")
@@ -116,8 +114,10 @@ class MatchStore:
         self._documents = KeyedTable(spark, f"{folder}/documents", self._SCHEMA, ["match_id"])
 
     def load(self, batch: str, matches: DataFrame) -> None:
-        """Store fetched documents, replacing any with the same id."""
-        self._documents.apply(batch, distinct_matches(matches).selectExpr(*self._DOCUMENT))
+        """Store fetched documents. Each replaces any with the same id, but a failed fetch never one with picks."""
+        fetched = distinct_matches(matches).selectExpr(*self._DOCUMENT)
+        kept = self._with_stored_picks(fetched).where("picks > 0 OR coalesce(stored_picks, 0) = 0")
+        self._documents.apply(batch, kept.drop("stored_picks"))
 
     def merge_dump(self, batch: str, parsed: DataFrame) -> DataFrame:
         """Insert a dump's new matches, repair stored ones that have no picks, and quarantine rejects.
@@ -126,8 +126,7 @@ class MatchStore:
         """
         action = "if(stored_picks IS NULL, 'inserted', 'repaired') AS action"
         changes = (
-            dump.latest_copies(parsed)
-            .join(self.read().selectExpr("match_id", "picks AS stored_picks"), "match_id", "left")
+            self._with_stored_picks(dump.latest_copies(parsed))
             .where("coalesce(stored_picks, 0) = 0")
             .selectExpr(*self._DOCUMENT, action, "line_id")
         )
@@ -139,35 +138,66 @@ class MatchStore:
         """The current documents: the columns of the `matches` table, `picks` and `winners`."""
         return self._documents.read().drop("action", "line_id")
 
+    def documents_of(self, listings: DataFrame) -> DataFrame:
+        """At least the documents that a stored table names, each with whether it was `recovered` from a dump.
+
+        The others are dropped as they are read, before the store's parts are merged.
+        """
+        listed = self._documents.read(keep=partial(prefilter, wanted=listings, key="match_id"))
+        return listed.selectExpr("match_id", "match_ts", "info", "action IS NOT NULL AS recovered")
+
+    def changed_by(self, batch: str) -> DataFrame:
+        """The `match_id` of each document that an applied batch added or replaced."""
+        return self._documents.changes(batch).select("match_id")
+
+    def _with_stored_picks(self, incoming: DataFrame) -> DataFrame:
+        return incoming.join(self.read().selectExpr("match_id", "picks AS stored_picks"), "match_id", "left")
+
 
 class AccountStore:
     """The newest answer about every account, and the published table of the open ones.
 
-    Closed accounts stay in the store, or an older answer that arrives late would reopen them. So does the last
-    owner of every handle, for answering single requests.
+    Closed accounts stay in the store, or an older answer that arrives late would reopen them. The open accounts are
+    also indexed by their current handle, so an abandoned handle or a closed account resolves to nobody.
     """
 
     _SCHEMA = f"{schemas.INPUT_TABLES['accounts']}, first_seen timestamp_ntz"
+    _HOLDER = ("handle", "player_id")
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         self._published = f"{folder}/open_accounts"
         self._answers = MergeTable(spark, f"{folder}/answers", self._SCHEMA, accounts.latest_answers)
         sightings = "handle string, player_id string, seen_at timestamp_ntz"
-        self._owners = MergeTable(spark, f"{folder}/owners", sightings, accounts.last_sightings, "handle")
+        self._holders = KeyedTable(spark, f"{folder}/holders", sightings, self._HOLDER, lookup_key="handle")
 
     def upsert(self, batch: str, account_log: DataFrame) -> DataFrame:
         """Take in part of the account log, in any order; publish and return the open accounts."""
         answers = account_log.selectExpr("*", "seen_at AS first_seen")
-        run_together(
+        self._answers.apply(batch, accounts.latest_answers(answers))
+        return run_together(
             account_log.sparkSession,
-            lambda: self._answers.apply(batch, accounts.latest_answers(answers)),
-            lambda: self._owners.apply(batch, accounts.last_sightings(accounts.handle_sightings(account_log))),
-        )
-        return files.write_parquet(accounts.open_accounts(self._answers.read()), self._published)
+            lambda: files.write_parquet(accounts.open_accounts(self._answers.read()), self._published),
+            lambda: self._holders.apply(batch, self._holder_changes(self._answers.changes(batch))),
+        )[0]
+
+    def owners(self) -> DataFrame:
+        """Each `handle` that an open account holds now, with its `player_id`; of several, the one seen last."""
+        return accounts.last_sightings(self._holders.read()).drop("seen_at")
 
     def owner_of(self, handle: str) -> DataFrame:
-        """The `handle` with the `player_id` that held it last, if there is one."""
-        return self._owners.lookup(handle).drop("seen_at")
+        """The row of `owners` for one handle, if there is one, from the one partition that can hold it."""
+        return accounts.last_sightings(self._holders.lookup(handle)).drop("seen_at")
+
+    def _holder_changes(self, answered: DataFrame) -> DataFrame:
+        """The handles that the answered players hold now, and as `deleted` those that they have given up."""
+        affected = partial(prefilter, wanted=answered, key="player_id")
+        indexed = self._holders.read(keep=affected).withColumnRenamed("seen_at", "indexed_at")
+        return (
+            accounts.handle_sightings(self._answers.read(keep=affected))
+            .join(indexed, list(self._HOLDER), "full")
+            .where("NOT seen_at <=> indexed_at")
+            .selectExpr(*self._HOLDER, "seen_at", "seen_at IS NULL AS deleted")
+        )
 
 
 class HistoryStore:
@@ -176,7 +206,7 @@ class HistoryStore:
     _SCHEMA = (
         "player_id string, match_id string, match_ts timestamp_ntz, seat int, skip_reason string, "
         "player_name string, champion string, role string, win boolean, kills int, deaths int, assists int, "
-        "damage_dealt int, damage_taken int, gold int, vision int"
+        "damage_dealt int, damage_taken int, gold int, vision int, recovered boolean"
     )
 
     def __init__(self, spark: SparkSession, folder: str, length: int = HISTORY_LENGTH) -> None:
@@ -184,7 +214,12 @@ class HistoryStore:
         self._slots = KeyedTable(spark, folder, self._SCHEMA, ["player_id", "match_id"], lookup_key="player_id")
 
     def update(self, batch: str, index: DataFrame, matches: DataFrame) -> DataFrame:
-        """Take in newly listed matches; return the history rows whose `change` is 'added' or 'evicted'."""
+        """Take in newly listed matches; return the history rows whose `change` is 'added' or 'evicted'.
+
+        Slots remember whether their document was `recovered`, if `matches` has that column.
+        """
+        if "recovered" not in matches.columns:
+            matches = matches.withColumn("recovered", F.lit(False))
         if self._slots.batches():
             listed = prefilter(matches, index, "match_id")
             changes = self._changes(history.recent_slots(index, listed, self._length), index)
@@ -197,9 +232,21 @@ class HistoryStore:
         """Everyone's current history."""
         return history.to_history(self._slots.read())
 
-    def history_of(self, player_id: str) -> DataFrame:
+    def histories_of(self, players: DataFrame, *extra_columns: str) -> DataFrame:
+        """The current histories of the players in a stored table, and possibly of a few others."""
+        slots = self._slots.read(keep=partial(prefilter, wanted=players, key="player_id"))
+        return history.to_history(slots, *extra_columns)
+
+    def history_of(self, player_id: str, *extra_columns: str) -> DataFrame:
         """One player's current history, from the one partition that can hold it."""
-        return history.to_history(self._slots.lookup(player_id))
+        return history.to_history(self._slots.lookup(player_id), *extra_columns)
+
+    def relisted(self, index: DataFrame, changed: DataFrame) -> DataFrame:
+        """`index` and the stored listings of the `changed` matches, so that an update fills their slots anew."""
+        if not self._slots.batches():
+            return index
+        stored = self._slots.read(keep=partial(prefilter, wanted=changed, key="match_id"))
+        return materialize(index.unionByName(stored.select(*index.columns)), "listings")
 
     def _changes(self, arrived: DataFrame, index: DataFrame) -> DataFrame:
         """The slots that enter, and as `deleted` those that leave. Only listed players are ranked again."""
@@ -207,8 +254,13 @@ class HistoryStore:
         arrived = arrived.selectExpr(*stored.columns, "false AS is_stored")
         slots = stored.selectExpr("*", "true AS is_stored").union(arrived)
         in_order = Window.partitionBy("player_id").orderBy(*history.newest_first())
-        # A match that is listed again ties with its stored slot, and replaces it only if that had no pick.
-        is_settled = F.expr("bool_or(is_stored AND seat IS NOT NULL)").over(in_order.rangeBetween(0, 0))
+        # A match that is listed again ties with its stored slot. It replaces it only if that had no pick, or if a
+        # fetched document has taken the place of a recovered one.
+        has_pick, was_recovered, is_fetched = (
+            F.expr(f"bool_or(({condition}) IS TRUE)").over(in_order.rangeBetween(0, 0))
+            for condition in ("is_stored AND seat >= 0", "is_stored AND recovered", "NOT (is_stored OR recovered)")
+        )
+        is_settled = has_pick & ~(was_recovered & is_fetched)
         is_too_old = F.dense_rank().over(in_order) > self._length
         return (
             slots.withColumns({"deleted": is_too_old, "is_settled": is_settled})
