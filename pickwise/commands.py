@@ -6,9 +6,10 @@ from datetime import datetime
 
 from pyspark.sql import SparkSession
 
-from pickwise.jobs import builds
+from pickwise.jobs import builds, erasure, file_reports
 from pickwise.jobs.refresh import Refresh
-from pickwise.jobs.requests import Requests, StoredRequest, one_lookup
+from pickwise.jobs.requests import Requests, StoredRequest, StoredRequests, one_lookup
+from pickwise.jobs.serving import ServingStores
 from pickwise.jobs.stores import AccountStore, HistoryStore, MatchStore, MetaStore, ServingTable
 from pickwise.models.score_weights import load_weights
 from pickwise.operators.dump import store_parsed_lines
@@ -26,9 +27,12 @@ def refresh(spark: SparkSession, data: str, output: str, *, settings: Settings =
     Refresh(spark, data, output, settings).run().show()
 
 
-def meta(spark: SparkSession, dump: str, output: str, *, min_games: int = MIN_GAMES) -> None:
-    """Build the meta from JSON Lines files or a .parquet landing table."""
-    builds.publish_meta(spark, dump, output, min_games)
+def meta(spark: SparkSession, dump: str, output: str, *, min_games: int = MIN_GAMES, from_picks: bool = False) -> None:
+    """Build the meta from JSON Lines files or a .parquet landing table.
+
+    With --from-picks, the dump is the table that the command picks wrote.
+    """
+    (builds.publish_meta_of_picks if from_picks else builds.publish_meta)(spark, dump, output, min_games)
 
 
 def patch_meta(spark: SparkSession, dump: str, output: str, *, patch: str = "") -> None:
@@ -141,15 +145,17 @@ def report(
 ) -> None:
     """Answer the lookups table, or a single Name#TAG handle, with JSON reports.
 
-    --stores answers a handle from the folders 'accounts' and 'history' that update-accounts and update-history
-    keep below it, without scanning any table. --history-csv and --catalog-csv stand in for the tables too.
+    --stores answers from the folder that update-stores keeps, without reading any match; a single handle reads
+    only one partition of it. --history-csv and --catalog-csv stand in for the tables too.
     """
-    if stores and not handle:
-        raise SystemExit("--stores answers a single --handle")
+    if stores and history_csv:
+        raise SystemExit("Give only one of --stores and --history-csv")
     tables = Datasets(spark, data)
     champions = files.read_catalog_csv(spark, catalog_csv) if catalog_csv else None
-    if stores:
+    if stores and handle:
         requests = StoredRequest(handle, stores, tables, settings, champions)
+    elif stores:
+        requests = StoredRequests(tables.read("lookups"), stores, tables, settings, champions)
     else:
         lookups = one_lookup(spark, handle) if handle else tables.read("lookups")
         requests = Requests(lookups, tables, settings, champions)
@@ -157,6 +163,48 @@ def report(
     requests.publish_reports(profiles, meta_table, asset_file, output)
 
 
+def report_files(
+    spark: SparkSession,
+    documents: str,
+    catalog_csv: str,
+    catalog_file: str,
+    output: str,
+    *,
+    settings: Settings = DEFAULTS,
+) -> None:
+    """Go from raw match JSON Lines, a catalog CSV and a downloaded catalog file to a report for every player."""
+    file_reports.report_from_files(spark, documents, catalog_csv, catalog_file, output, settings)
+
+
+def report_players(
+    spark: SparkSession,
+    history_csv: str,
+    catalog_csv: str,
+    meta_table: str,
+    asset_file: str,
+    output: str,
+    *,
+    settings: Settings = DEFAULTS,
+) -> None:
+    """Write a JSON report for every player of a published history: the last stage of report-files, alone."""
+    file_reports.report_players(spark, history_csv, catalog_csv, meta_table, asset_file, output, settings)
+
+
+def erase(spark: SparkSession, data: str, output: str, *, receipt: str = "", settings: Settings = DEFAULTS) -> None:
+    """Publish copies of the tables without the ids and names of closed accounts.
+
+    --receipt stores what was taken out for each of them. It holds their ids, so keep it apart from the copies.
+    """
+    erased = erasure.erase_closed_accounts(Datasets(spark, data), output, settings)
+    if receipt:
+        files.write_parquet(erased, receipt)
+
+
+def update_stores(spark: SparkSession, data: str, stores: str, batch: str, *, settings: Settings = DEFAULTS) -> None:
+    """Merge one delivery into the match, account and history stores, and publish the meta beside them."""
+    ServingStores(spark, stores, settings).update(batch, Datasets(spark, data))
+
+
 def update_meta(spark: SparkSession, dump: str, store: str) -> None:
     """Merge the lines of a dump that the store has not seen into its counts, and publish the meta.
 
@@ -266,6 +314,10 @@ COMMANDS = (
     assets,
     recommend,
     report,
+    report_files,
+    report_players,
+    erase,
+    update_stores,
     update_meta,
     import_matches,
     load_matches,

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pickwise.functions.times import clock_time
-from pickwise.jobs import builds
+from pickwise.jobs import builds, erasure
 from pickwise.jobs.requests import Requests
 from pickwise.jobs.stores import AccountStore, HistoryStore
 from pickwise.operators import accounts, history, quality, suggestions
@@ -44,6 +44,16 @@ def upsert_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
     return store.upsert("late", data.read("accounts").where(~is_early))
 
 
+def erase_closed_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What was erased of each player who closed their account, after cleaned tables are published and verified.
+
+    Their account answers, listings and requests go. Their seats in matches lose id and name, so the meta and
+    everyone else's history stay as they are.
+    """
+    data = Datasets(spark, data_dir)
+    return erasure.erase_closed_accounts(data, data.output("cleaned"))
+
+
 def player_name_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """The periods in which each player used each name, for tying old histories to current handles.
 

@@ -5,7 +5,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pickwise.concurrency import run_together
 from pickwise.jobs import builds
 from pickwise.jobs.refresh import Refresh
-from pickwise.jobs.requests import Requests
+from pickwise.jobs.requests import Requests, StoredRequests
+from pickwise.jobs.serving import ServingStores
 from pickwise.jobs.stores import ServingTable
 from pickwise.operators import advice, coplay, evaluation, meta, point_in_time, recommender, reports, teams
 from pickwise.operators.accounts import latest_answers, open_accounts
@@ -133,6 +134,25 @@ def player_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.flatten_reports(served)
 
 
+def report_from_stores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every request answered from the maintained stores, so that matches recovered from the dump count too.
+
+    Rows are those of `player_report`, with the player, their `history_games` and the `recovered_games` among
+    these. Only the current handle of an open account is known.
+    """
+    data = Datasets(spark, data_dir)
+    folder, assets_path = data.output("stores"), data.output("assets")
+    stores = ServingStores(spark, folder)
+    run_together(
+        spark,
+        lambda: stores.update("all", data),
+        lambda: builds.publish_assets(data.read("catalog_docs"), assets_path),
+    )
+    requests = StoredRequests(data.read("lookups"), folder, data)
+    served = requests.publish_reports(requests.profiles(), stores.meta_path, assets_path, data.output("answers"))
+    return reports.flatten_reports(served)
+
+
 def refresh_all(spark: SparkSession, data_dir: str) -> DataFrame:
     """The full refresh from raw inputs to published reports, with the number of records in each dataset.
 

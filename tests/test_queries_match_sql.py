@@ -16,6 +16,8 @@ FRAGILE_WHEN_EMPTY = (
     "weight_sensitivity",
     "recommendation_backtest",
     "refresh_all",
+    "report_from_stores",
+    "erase_closed_accounts",
     "meta_incremental",
     "premade_groups",
     "crawl_distance",
@@ -25,6 +27,8 @@ FRAGILE_WHEN_EMPTY = (
 # Queries that between them use every lookup join, salted join and cut into ranges.
 SIZE_DEPENDENT = (
     "player_report",
+    "report_from_stores",
+    "erase_closed_accounts",
     "recommend_normalized_names",
     "replay_lookups",
     "history_rejects",
