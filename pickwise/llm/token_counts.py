@@ -8,7 +8,7 @@ from pickwise.llm.arrays import Batches, text_slices
 from pickwise.llm.documents import texts_of
 from pickwise.llm.pieces import BATCH_BYTES, BATCH_ROWS
 from pickwise.llm.tokenizer import TokenizerFile
-from pickwise.operators.joins import is_small, join_lookup
+from pickwise.operators.joins import is_small, join_lookup, prefilter
 from pickwise.sources.folders import Folder
 from pickwise.sources.scratch import materialize
 
@@ -53,19 +53,28 @@ def count_tokens(docs: DataFrame, tokenizer: TokenizerFile, cache_path: str) ->
     misses = stored.where("n_tokens IS NULL").select("content_digest")
     counts = stored.where("n_tokens IS NOT NULL").withColumn("was_cached", F.lit(True))
     if not misses.isEmpty():
-        fresh = materialize(_encode(_one_text_each(texts, misses), tokenizer), "fresh-counts")
+        missed = missed_texts(texts, misses, any_hits=not counts.isEmpty())
+        fresh = materialize(_encode(missed, tokenizer), "fresh-counts")
         cache.append(fresh)
         counts = counts.unionByName(fresh.withColumn("was_cached", F.lit(False)))
     counted = join_lookup(digests, counts, ["content_digest"])
     return counted.select("doc_id", "n_bytes", "n_tokens", "was_cached")
 
 
-def _one_text_each(texts: DataFrame, digests: DataFrame) -> DataFrame:
-    """Copies are dropped before the one shuffle of the texts. So are cache hits, if the misses are few."""
+def missed_texts(texts: DataFrame, digests: DataFrame, any_hits: bool) -> DataFrame:
+    """One text for each of the stored, missed `digests`.
+
+    Copies are dropped before the one shuffle of the texts. So are cache hits: all of them if the misses are few,
+    and otherwise those that a Bloom filter of the misses rules out.
+    """
     # As a digest that cannot be null, it is not computed a second time for the join's null check.
     texts = texts.select(F.coalesce("content_digest", F.lit(b"")).alias("content_digest"), "text")
     if is_small(digests):
         return texts.join(F.broadcast(digests), "content_digest").dropDuplicates(["content_digest"])
+    if any_hits:
+        # The filter cannot move below a generator, where it would digest each text once per hash.
+        texts = texts.selectExpr("explode(array(content_digest)) AS content_digest", "text")
+        texts = prefilter(texts, digests, "content_digest")
     return texts.dropDuplicates(["content_digest"]).join(digests, "content_digest")
 
 

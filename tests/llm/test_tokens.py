@@ -16,7 +16,7 @@ from hypothesis import strategies as st
 
 from pickwise.llm import packing, pieces
 from pickwise.llm.byte_bpe import SPLIT_PATTERN, ByteBpe, stitch
-from pickwise.llm.token_counts import CountCache, count_tokens
+from pickwise.llm.token_counts import CountCache, count_tokens, missed_texts
 from pickwise.llm.tokenizer import TokenizerFile, tokenizer_path
 from tests.llm.corpus import awkward_rows, bag, documents, prose, with_clashes
 
@@ -140,6 +140,17 @@ class TestTokenCounts:
         assert cached([prose(1)], other) == [False]
         assert CountCache(spark, str(tmp_path), words).read().count() == 3
 
+    def test_hits_are_dropped_before_the_shuffle_however_many_the_misses(self, spark, monkeypatch, capsys):
+        monkeypatch.setattr("pickwise.operators.joins.BROADCAST_ROWS", 0)
+        texts = spark.range(60).selectExpr("string(id % 20) AS text", "unhex(sha2(text, 256)) AS content_digest")
+        misses = spark.createDataFrame(texts.where("text = '7'").select("content_digest").distinct().toArrow())
+        missed = missed_texts(texts, misses, any_hits=True)
+        missed.explain()
+        plan = capsys.readouterr().out
+        assert plan.index("Exchange hashpartitioning(content_digest") < plan.index("LeftSemi")
+        assert plan.count("sha2(") == 1
+        assert [row.text for row in missed.collect()] == ["7"]
+
     def test_empty_table_leaves_the_cache_alone(self, spark, tmp_path):
         words = TokenizerFile(tokenizer_path("word_bpe_49k.json"))
         assert count_tokens(documents(spark, []), words, str(tmp_path)).collect() == []
