@@ -21,10 +21,8 @@ from pyspark.sql import functions as F
 
 from pickwise.llm.arrays import Batches, map_texts, once_per_worker, slices, text_slices, to_lists
 from pickwise.llm.documents import texts_of
-from pickwise.llm.pieces import BATCH_BYTES, BATCH_ROWS, ID_LISTS, PieceCache
+from pickwise.llm.pieces import BATCH_BYTES, BATCH_ROWS, ID_LISTS, SPLIT_PATTERN, PieceCache
 
-# The split pattern that the published byte-level rank files were trained with.
-SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 # So many pre-tokens at the end of a chunk can come from the cut alone, like the two of "'l" out of "'ll".
 _UNSURE_PIECES = 2
 

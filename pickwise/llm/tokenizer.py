@@ -15,6 +15,7 @@ import tokenizers
 from pyspark.sql import SparkSession
 
 from pickwise.llm.arrays import once_per_worker, to_lists
+from pickwise.llm.ascii_words import ascii_ranks, with_ascii_shortcut
 from pickwise.llm.pieces import ID_LISTS, Encoder, PieceCache, spaced_words
 
 # The split pattern of word-end BPE vocabularies. No match of it holds white space.
@@ -67,12 +68,15 @@ class TokenizerFile:
     def ship(self, spark: SparkSession) -> Callable[[], Encoder]:
         """Broadcast the file. In a task, the result gives the function from texts to their ids."""
         load, is_wordwise = _load_tokenizers if self._config else _load_sentencepiece, self.is_wordwise
+        ranks = ascii_ranks(self._config) if is_wordwise else None
+        special = [token["content"] for token in self._config["added_tokens"]] if ranks else []
 
-        def build(content: bytes) -> Encoder:
-            cache = PieceCache(load(content))
+        def build(vocabulary: tuple[bytes, dict[bytes, int] | None]) -> Encoder:
+            content, ranks = vocabulary
+            cache = PieceCache(with_ascii_shortcut(load(content), ranks, special) if ranks else load(content))
             return lambda texts: cache.encode(spaced_words(texts) if is_wordwise else to_lists(texts, [1] * len(texts)))
 
-        return once_per_worker(spark, build, self._content)
+        return once_per_worker(spark, build, (self._content, ranks))
 
     def _steps(self, stage: str, members: str) -> list[dict]:
         step = self._config[stage]

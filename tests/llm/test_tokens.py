@@ -15,7 +15,8 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from pickwise.llm import packing, pieces
-from pickwise.llm.byte_bpe import SPLIT_PATTERN, ByteBpe, stitch
+from pickwise.llm.byte_bpe import ByteBpe, stitch
+from pickwise.llm.pieces import SPLIT_PATTERN
 from pickwise.llm.token_counts import CountCache, count_tokens, missed_texts
 from pickwise.llm.tokenizer import TokenizerFile, tokenizer_path
 from tests.llm.corpus import awkward_rows, bag, documents, prose, with_clashes
