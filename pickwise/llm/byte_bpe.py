@@ -14,7 +14,6 @@ from pathlib import Path
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-import regex
 import tiktoken
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -22,6 +21,7 @@ from pyspark.sql import functions as F
 from pickwise.llm.arrays import Batches, map_texts, once_per_worker, slices, text_slices, to_lists
 from pickwise.llm.documents import texts_of
 from pickwise.llm.pieces import BATCH_BYTES, BATCH_ROWS, ID_LISTS, SPLIT_PATTERN, PieceCache
+from pickwise.llm.splitting import Splitter
 
 # So many pre-tokens at the end of a chunk can come from the cut alone, like the two of "'l" out of "'ll".
 _UNSURE_PIECES = 2
@@ -35,7 +35,7 @@ class ByteBpe:
 
     def __init__(self, spark: SparkSession, ranks_path: str, pattern: str = SPLIT_PATTERN) -> None:
         content = Path(ranks_path).read_bytes()
-        self._pattern = regex.compile(pattern)
+        self._splitter = Splitter(pattern)
         self._cache = once_per_worker(spark, _piece_cache, content)
         self._tokens = once_per_worker(spark, _token_bytes, content)
 
@@ -51,7 +51,7 @@ class ByteBpe:
         """
         if chunk_chars < 1 or overlap < 0:
             raise ValueError("Chunks need a positive length and an overlap of at least 0")
-        pattern, cache, tokens = self._pattern, self._cache, self._tokens
+        splitter, cache, tokens = self._splitter, self._cache, self._tokens
         added = "ids array<int>, decoded binary" if round_trip else "ids array<int>"
 
         def with_ids(rows: pa.RecordBatch, texts: Iterable[list[str]]) -> pa.RecordBatch:
@@ -62,16 +62,16 @@ class ByteBpe:
 
         def encode_single(batches: Batches) -> Batches:
             for batch in text_slices(batches, BATCH_BYTES, BATCH_ROWS):
-                yield with_ids(batch.select(["doc_id"]), map(pattern.findall, batch["text"].to_pylist()))
+                yield with_ids(batch.select(["doc_id"]), map(splitter.pieces, batch["text"].to_pylist()))
 
         def piece_lengths(chunks: pa.Array) -> pa.Array:
-            lengths = [np.fromiter(map(len, pattern.findall(chunk)), np.int32) for chunk in chunks.to_pylist()]
+            lengths = [np.fromiter(map(len, splitter.pieces(chunk)), np.int32) for chunk in chunks.to_pylist()]
             return to_lists(np.concatenate(lengths), [*map(len, lengths)])
 
         def encode_stitched(batches: Batches) -> Batches:
             for batch in batches:
                 for rows in slices(batch["chunks"].value_lengths().to_numpy(), BATCH_BYTES // chunk_chars):
-                    texts = (_stitched_pieces(own.values, chunk_chars, pattern.match) for own in batch["chunks"][rows])
+                    texts = (_stitched_pieces(own.values, chunk_chars, splitter) for own in batch["chunks"][rows])
                     yield with_ids(batch.select(["doc_id", "copies"])[rows], texts)
 
         texts, is_single = texts_of(docs), F.length("text") <= chunk_chars + overlap
@@ -132,14 +132,15 @@ def _chunks(texts: DataFrame, chunk_chars: int, overlap: int) -> DataFrame:
     return chunks.groupBy(*chunks.columns).agg(F.count("*").alias("copies"))
 
 
-def _stitched_pieces(chunks: pa.StructArray, chunk_chars: int, match: Callable) -> list[str]:
+def _stitched_pieces(chunks: pa.StructArray, chunk_chars: int, splitter: Splitter) -> list[str]:
     *earlier, last = chunks.field("chunk").to_pylist()
     text = "".join(chunk[:chunk_chars] for chunk in earlier) + last
     scans = []
     for start, lengths in zip(chunks.field("start").to_pylist(), chunks.field("lengths")):
         sure = lengths.values.to_numpy()[: -_UNSURE_PIECES if len(scans) < len(earlier) else None]
         scans.append(np.cumsum(np.append(start, sure)))
-    boundaries = stitch(scans, lambda position: match(text, position).end())
+    masked = splitter.masked(text)
+    boundaries = stitch(scans, lambda position: splitter.pattern.match(masked, position).end())
     return [text[start:stop] for start, stop in pairwise(boundaries.tolist())]
 
 

@@ -17,6 +17,7 @@ from hypothesis import strategies as st
 from pickwise.llm import packing, pieces
 from pickwise.llm.byte_bpe import ByteBpe, stitch
 from pickwise.llm.pieces import SPLIT_PATTERN
+from pickwise.llm.splitting import newer_characters
 from pickwise.llm.token_counts import CountCache, count_tokens, missed_texts
 from pickwise.llm.tokenizer import TokenizerFile, tokenizer_path
 from tests.llm.corpus import awkward_rows, bag, documents, prose, with_clashes
@@ -51,6 +52,15 @@ class TestByteBpe:
         found = encoded.withColumn("decoded", bpe.decode("ids")).collect()
         assert bag(found) == bag((doc_id, encode(text or ""), (text or "").encode()) for doc_id, text in rows)
 
+    @pytest.mark.parametrize(("chunk_chars", "overlap"), [(16_384, 128), (5, 0)])
+    def test_letters_too_new_for_the_library_split_as_it_splits_them(self, spark, chunk_chars, overlap):
+        # Made-up texts around characters from recent versions of Unicode.
+        texts = [f"{new}'s a{new}'ll 1{new}... {new}!" for new in "\u088f\U00011de0" + newer_characters()[::100]]
+        rows, encode = list(enumerate(texts)), library_encoder(RANKS)
+        bpe = ByteBpe(spark, tokenizer_path(RANKS))
+        found = bpe.encode(documents(spark, rows), chunk_chars, overlap, round_trip=True).collect()
+        assert bag(found) == bag((doc_id, encode(text), text.encode()) for doc_id, text in rows)
+
     def test_a_round_trip_decodes_in_the_encoding_task(self, spark):
         rows, encode = awkward_rows(5_000), library_encoder(RANKS)
         found = ByteBpe(spark, tokenizer_path(RANKS)).encode(documents(spark, rows), round_trip=True).collect()
