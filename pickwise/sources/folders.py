@@ -1,5 +1,8 @@
 """Folder operations through Hadoop's file system API, so that they work wherever Spark can write."""
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import SparkSession
 
 
@@ -47,7 +50,19 @@ class Folder:
 
     def create_temporary(self) -> None:
         """Create the folder, which must be new, and have it removed when the application ends."""
+        self._create_new()
+        self._file_system.deleteOnExit(self._path)
+
+    @contextmanager
+    def created_briefly(self) -> Iterator[None]:
+        """Create the folder, which must be new, and remove it when the block ends."""
+        self._create_new()
+        try:
+            yield
+        finally:
+            self._file_system.delete(self._path, True)
+
+    def _create_new(self) -> None:
         if self._file_system.exists(self._path):
             raise FileExistsError(self._path.toString())
         self._file_system.mkdirs(self._path)
-        self._file_system.deleteOnExit(self._path)

@@ -2,6 +2,8 @@
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
@@ -19,10 +21,23 @@ def materialize(frame: DataFrame, label: str, *partition_by: str) -> DataFrame:
 
     This cuts the lineage, lets several consumers share the work, and tells the optimizer the real size.
     """
-    spark = frame.sparkSession
+    return _stored(frame, scratch_path(frame.sparkSession, label), *partition_by)
+
+
+@contextmanager
+def staged(spark: SparkSession, frame: DataFrame, label: str) -> Iterator[DataFrame]:
+    """As `materialize`, but the table goes when the block ends, so a stream can use one for every batch.
+
+    Each batch comes with a session of its own, so pass the job's as `spark`.
+    """
     path = scratch_path(spark, label)
+    with Folder(spark, path).created_briefly():
+        yield _stored(frame, f"{path}/rows")
+
+
+def _stored(frame: DataFrame, path: str, *partition_by: str) -> DataFrame:
     frame.write.partitionBy(*partition_by).parquet(path)
-    return spark.read.schema(frame.schema).parquet(path)
+    return frame.sparkSession.read.schema(frame.schema).parquet(path)
 
 
 def _shared_folder(spark: SparkSession) -> str:

@@ -15,7 +15,7 @@ BATCHES = 3
 
 
 def backfill(job: StreamJob, data_folder: str, batches: int = BATCHES) -> DataFrame:
-    """Run a new job over its input tables as streams of about `batches` batches each, or more if large; return its result."""
+    """The result of a new job over its input tables, each streamed in about `batches` batches, or more if large."""
     tables = Tables(job.spark, data_folder)
     streams = [partial(_in_batches, tables, name, job, batches) for name in job.inputs]
     job.start(*run_together(job.spark, *streams)).awaitTermination()

@@ -9,6 +9,7 @@ from pickwise.rules import MIN_GAMES
 from pickwise.session import session_with
 from pickwise.sources import schemas
 from pickwise.sources.merge_table import KeyedTable, MergeTable
+from pickwise.sources.scratch import staged
 from pickwise.streaming.base import StreamJob
 
 
@@ -49,15 +50,12 @@ class DumpIntake(StreamJob):
         return dump.without_accepted_text(dump.parse_lines(lines))
 
     def write(self, batch: DataFrame, number: int) -> None:
-        copies = dump.accepted_lines(batch).selectExpr(
-            "*", f"{PICK_COUNT} AS picks", "1L AS copies", "landed_at AS first_landed"
-        )
-        batch.persist()
-        try:
-            self.quarantine.apply(str(number), dump.rejected_lines(batch))
+        with staged(self.spark, batch, "parsed-batch") as parsed:
+            copies = dump.accepted_lines(parsed).selectExpr(
+                "*", f"{PICK_COUNT} AS picks", "1L AS copies", "landed_at AS first_landed"
+            )
+            self.quarantine.apply(str(number), dump.rejected_lines(parsed))
             self.table.apply(str(number), _merge_copies(copies))
-        finally:
-            batch.unpersist()
 
 
 def _merge_copies(copies: DataFrame) -> DataFrame:
