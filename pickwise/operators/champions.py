@@ -10,28 +10,47 @@ from pickwise.operators.relational import exprs, first_per, share_within, spread
 from pickwise.rules import COUNTERS, RANKED
 
 _PER_MINUTE = {"damage": "damage_dealt", "taken": "damage_taken", "gold": "gold", "vision": "vision"}
+_ROLLED_BITS = {"game_mode": 4, "role": 2, "champion": 1}
 
 
 def meta_rollup(picks: DataFrame) -> DataFrame:
     """Games, distinct players and win rate for every subset of mode, role and champion.
 
     `rolled` adds 4, 2 and 1 where mode, role and champion are summed over. `cube` with a distinct count
-    would shuffle every row eight times. Here rows are copied to their subsets where their player lies.
+    would hold every row eight times. Here a player counts only at their first row in each group, so players
+    add up like games, and only the totals of the finest groups are copied to their subsets.
     """
-    bits = {"game_mode": 4, "role": 2, "champion": 1}
-    cell = ["rolled", *bits]
+    subsets = range(2 ** len(_ROLLED_BITS))
+    players = ", ".join(f"count_if(first_{rolled} AND player_id IS NOT NULL)" for rolled in subsets)
     return (
-        spread(count_picks(picks, *bits, "player_id"), ["player_id"])
-        .withColumn("rolled", F.explode(F.lit(list(range(2 ** len(bits))))))
-        .withColumns({name: F.expr(f"if(rolled & {bit} = 0, {name}, NULL)") for name, bit in bits.items()})
-        .groupBy(*cell, "player_id")
-        .agg(*exprs("sum(games) AS games", "sum(wins) AS wins"))
-        .groupBy(*cell)
-        .agg(*exprs("sum(games) AS games", "count(player_id) AS players", "sum(wins) AS wins"))
-        .selectExpr(*cell, "games", "players", "wins / games AS win_rate")
+        _with_first_marks(spread(count_picks(picks, *_ROLLED_BITS, "player_id"), ["player_id"]))
+        .groupBy(*_ROLLED_BITS)
+        .agg(*exprs("sum(games) AS games", "sum(wins) AS wins", f"array({players}) AS by_subset"))
+        .selectExpr("*", "posexplode(by_subset) AS (rolled, players)")
+        .withColumns({name: F.expr(f"if(rolled & {bit} = 0, {name}, NULL)") for name, bit in _ROLLED_BITS.items()})
+        .groupBy("rolled", *_ROLLED_BITS)
+        .agg(*exprs("sum(games) AS games", "sum(players) AS players", "sum(wins) AS wins"))
+        .selectExpr("rolled", *_ROLLED_BITS, "games", "players", "wins / games AS win_rate")
     )
 
 
+def _with_first_marks(counts: DataFrame) -> DataFrame:
+    """Add `first_<rolled>` for each subset: true in exactly one of a player's rows in each of its groups.
+
+    A player has one row per mode, role and champion. Every smaller subset leads one of three sort orders.
+    """
+    marked = counts.withColumn("first_0", F.lit(True))
+    for order in (("game_mode", "role"), ("role", "champion"), ("champion", "game_mode")):
+        previous = F.lag(F.struct(*order)).over(Window.partitionBy("player_id").orderBy(*order))
+        marks = {}
+        for kept in ((), order[:1], order):
+            rolled = sum(bit for name, bit in _ROLLED_BITS.items() if name not in kept)
+            changes = ["previous IS NULL", *[f"NOT previous.{name} <=> {name}" for name in kept]]
+            marks[f"first_{rolled}"] = F.expr(" OR ".join(changes))
+        marked = marked.withColumn("previous", previous).withColumns(marks).drop("previous")
+    return marked
+
+
 def champion_performance(picks: DataFrame) -> DataFrame:
     """KDA, kill participation and per-minute rates per champion and role, from picks with sound counters."""
     sound = ["duration > 0", *[f"{name} >= 0" for name in COUNTERS]]

@@ -13,7 +13,7 @@ def meta_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
 
     `rolled` tells the null of a subtotal from a real one. Players are counted exactly.
     """
-    data = Datasets(spark, data_dir)
+    data = Datasets.sized_for(spark, data_dir, "matches")
     return champions.meta_rollup(data.picks("game_mode", "role", "champion", "player_id", "win"))
 
 

@@ -2,6 +2,7 @@
 
 from collections.abc import Collection, Sequence
 from datetime import datetime
+from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,6 +12,7 @@ from pickwise.functions.times import clock_time
 from pickwise.jobs.builds import collect_slots, match_documents
 from pickwise.jobs.ranking import Ranking
 from pickwise.operators import accounts, catalog, evaluation, history, picks, profiles, recommender
+from pickwise.session import session_for
 from pickwise.settings import DEFAULTS, Settings
 from pickwise.sources.schemas import PICK_COLUMNS
 from pickwise.sources.scratch import materialize, scratch_path
@@ -30,6 +32,11 @@ class Datasets(Tables):
         self.before = before
         self.settings = settings
 
+    @classmethod
+    def sized_for(cls, spark: SparkSession, folder: str, *names: str) -> Self:
+        """The datasets in a session whose shuffles get more tasks, not larger ones, as the named tables grow."""
+        return cls(session_for(spark, Tables(spark, folder).size(*names)), folder)
+
     def read(self, name: str, pick_columns: Collection[str] = PICK_COLUMNS) -> DataFrame:
         table = super().read(name, pick_columns)
         if self.before and name in _KNOWN_AT:

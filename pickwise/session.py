@@ -16,6 +16,8 @@ RECOMMENDED_SETTINGS = {
     # Recording the Python call site of every column makes building a plan several times slower.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
+# Bytes of compressed input per shuffle partition. A task holds its rows at ten to twenty times that size.
+PARTITION_BYTES = 8 << 20
 
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
@@ -34,3 +36,14 @@ def session_with(spark: SparkSession, settings: Mapping[str, str]) -> SparkSessi
         if sibling.conf.get(key, None) != value:
             sibling.conf.set(key, value)
     return sibling
+
+
+def session_for(spark: SparkSession, input_bytes: int) -> SparkSession:
+    """`spark` if it has enough shuffle partitions for so much input, or else a session like it that has.
+
+    Adaptive execution merges partitions that are too small, but does not split those of a sort or an aggregation.
+    """
+    needed = input_bytes // PARTITION_BYTES
+    if needed <= int(spark.conf.get("spark.sql.shuffle.partitions")):
+        return spark
+    return session_with(spark, {"spark.sql.shuffle.partitions": str(needed)})

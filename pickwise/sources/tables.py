@@ -10,6 +10,7 @@ from pyspark.sql.types import ArrayType, DataType, StructType
 
 from pickwise.concurrency import run_together
 from pickwise.sources import schemas
+from pickwise.sources.folders import Folder
 
 # A stream takes about so many bytes of files in one batch at most, however many are waiting.
 BATCH_BYTES = 64 << 30
@@ -30,6 +31,11 @@ class Tables:
         """Where the named table is stored."""
         return f"{self.folder}/{name}.parquet"
 
+    def size(self, *names: str) -> int:
+        """The bytes of those of the named tables that exist."""
+        folder = Folder(self.spark, f"{self.folder}/")
+        return sum(Folder(self.spark, self.path(name)).size() for name in names if folder.holds(f"{name}.parquet"))
+
     def read(self, name: str, pick_columns: Collection[str] = schemas.PICK_COLUMNS) -> DataFrame:
         """The named table under its declared schema, with match documents cut down to `pick_columns`."""
         return self.spark.read.schema(schemas.input_schema(name, pick_columns)).parquet(self.path(name))

@@ -10,6 +10,7 @@ from pickwise.jobs.requests import Requests
 from pickwise.jobs.stores import HistoryStore
 from pickwise.operators import history, meta, recommender, teams
 from pickwise.operators.joins import HotKeys
+from pickwise.operators.relational import exprs
 from pickwise.plans.datasets import Datasets
 from pickwise.plans.index import named_queries
 from pickwise.rules import CUTOFF
@@ -133,6 +134,27 @@ def test_grouping_within_matches_reuses_the_shuffle_that_removes_copies(data, pl
     assert "array<struct<championName:string,teamPosition:string,win:boolean>>" in plan(matchups, "formatted")
 
 
+def test_the_rollup_copies_totals_to_its_subsets_and_never_the_rows_of_players(spark, data, plan):
+    rollup = named_queries()["meta_rollup"](spark, data.folder)
+    after_copying = re.split(r"Generate .*rolled#", plan(rollup))[0]
+    assert "player_id" not in after_copying
+    picks = data.picks("game_mode", "role", "champion", "player_id").where("champion IS NOT NULL")
+    figures = exprs("grouping_id() AS rolled", "count(*) AS games", "count(DISTINCT player_id) AS players")
+    cube = picks.cube("game_mode", "role", "champion").agg(*figures)
+    assert rows(rollup, *cube.columns) == rows(cube)
+
+
+def test_the_rollup_gets_more_tasks_as_the_matches_grow(spark, data, plan, monkeypatch):
+    query, configured = named_queries()["meta_rollup"], spark.conf.get("spark.sql.shuffle.partitions")
+    small = query(spark, data.folder)
+    monkeypatch.setattr("pickwise.session.PARTITION_BYTES", data.size("matches") // 20)
+    large = query(spark, data.folder)
+    partitions = [set(re.findall(r"hashpartitioning\(.*, (\d+)\)", plan(rollup))) for rollup in (small, large)]
+    assert partitions == [{configured}, {"20"}]
+    assert spark.conf.get("spark.sql.shuffle.partitions") == configured
+    assert rows(large) == rows(small)
+
+
 def test_a_cutoff_reaches_the_scan(spark, season, plan):
     early = Datasets(spark, season, before=CUTOFF)
     assert "LessThan(match_ts,2025-06-01" in plan(early.history(), "formatted")
