@@ -18,15 +18,15 @@ def report_from_files(
 ) -> DataFrame:
     """Publish `history`, `meta`, `assets` and `reports` below `output`, and return the reports.
 
-    `documents` are JSON Lines files, and `catalog_file` is the download of the settings' asset version. What
-    cannot be used goes to `rejected_lines` and `skipped_matches`, and never fails the run.
+    `documents` are JSON Lines files, plain or compressed, and `catalog_file` is the download of the settings' asset
+    version. What cannot be used goes to `rejected_lines` and `skipped_matches`, and never fails the run.
     """
     history_csv, meta_path, assets_path = (f"{output}/{name}" for name in ("history", "meta", "assets"))
     download = files.read_catalog_documents(spark, catalog_file, settings.asset_version)
     lines, columns = files.read_json_lines(spark, documents), {*history.SOURCE_COLUMNS, *meta.META_COLUMNS}
-    parsed = materialize(dump.parse_lines(lines, columns, settings.document_fields), "parsed-lines")
-    matches = dump.longest_copies(parsed).select("match_id", "match_ts", "info")
-    slots = history.newest(history.checked_picks(matches), settings.history_length)
+    parsed, tied = dump.store_measured_lines(lines, columns, settings.document_fields)
+    matches = dump.longest_copies(parsed.unionByName(tied)).select("match_id", "match_ts", "info")
+    slots = history.newest(history.checked_picks(matches).drop("seat", "individual_role"), settings.history_length)
     run_together(
         spark,
         lambda: builds.write_history(slots, history_csv, f"{output}/skipped_matches"),

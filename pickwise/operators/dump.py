@@ -9,6 +9,7 @@ from pyspark.sql.types import StructType
 from pickwise.functions.numbers import unit_hash
 from pickwise.functions.times import epoch_micros, from_epoch_millis
 from pickwise.operators.documents import with_document
+from pickwise.operators.joins import prefilter
 from pickwise.operators.picks import explode_picks
 from pickwise.operators.relational import exprs, first_per
 from pickwise.sources.schemas import (
@@ -95,9 +96,36 @@ def latest_copies(parsed: DataFrame) -> DataFrame:
     return first_per(accepted_lines(parsed), ["match_id"], [F.desc("landed_at"), F.desc("line_id")])
 
 
+def store_measured_lines(
+    lines: DataFrame, columns: Collection[str] = PICK_COLUMNS, fields: DocumentFields = DUMP_FIELDS
+) -> tuple[DataFrame, DataFrame]:
+    """As `store_parsed_lines`, with each `line_length`; and apart from those, the tied lines with their text.
+
+    Text decides only between different lines of one match and length. The lines of such matches are found again
+    by their digest and parsed a second time, so that the text of all others is neither stored nor shuffled.
+    Give the union of both tables to `longest_copies`.
+    """
+    measured = lines.withColumns({"line_length": F.length("line"), "digest": F.unhex(F.sha2("line", 256))})
+    parsed = store_parsed_lines(measured, columns, fields)
+    accepted = accepted_lines(parsed)
+    ties = (
+        accepted.select("match_id", "line_length", "digest")
+        .distinct()
+        .groupBy("match_id", "line_length")
+        .count()
+        .where("count > 1")
+    )
+    tied = prefilter(measured, prefilter(accepted, ties, "match_id, line_length"), "digest")
+    return parsed, parse_lines(tied, columns, fields)
+
+
 def longest_copies(parsed: DataFrame) -> DataFrame:
-    """The longest accepted line of each match, and of those the first as text. Line order and files do not matter."""
-    return first_per(accepted_lines(parsed), ["match_id"], [F.length("line").desc(), "line"])
+    """The longest accepted line of each match, and of those the first as text. Line order and files do not matter.
+
+    A line may come with its `line_length` instead of its text, as from `store_measured_lines`.
+    """
+    length = F.col("line_length") if "line_length" in parsed.columns else F.length("line")
+    return first_per(accepted_lines(parsed), ["match_id"], [length.desc(), F.asc_nulls_last("line")])
 
 
 def sample_lines(lines: DataFrame, fraction: float, seed: int = 0) -> DataFrame:

@@ -5,8 +5,10 @@ import json
 import pytest
 
 from pickwise.cli import main
+from pickwise.jobs.file_reports import report_from_files
 from pickwise.jobs.serving import ServingStores
 from pickwise.jobs.stores import AccountStore, HistoryStore
+from pickwise.operators import dump
 from pickwise.sources import files
 from pickwise.sources.tables import Tables
 from tests.support.builders import at, champion, deliver, frame, index_of, line, match, pick
@@ -122,3 +124,26 @@ def test_plain_files_lead_to_a_report_for_every_player(spark, tmp_path):
     assert mapping(files.read_meta(spark, f"{tmp_path}/out/meta"), "champion", "games")["Archer"] == 5
     assert rows(spark.read.parquet(f"{tmp_path}/out/rejected_lines"), "reason", "line") == [("malformed", "<html>")]
     assert rows(spark.read.parquet(f"{tmp_path}/out/skipped_matches"), "player_id", "field") == [("di", "kills")]
+
+
+def test_only_lines_that_tie_in_length_bring_their_text_to_the_choice_of_copies(spark, tmp_path, monkeypatch):
+    kills = {"once": [1], "repeated": [2, 2], "longer": [3, 40], "tied": [70, 5, 50, 60, 70]}
+    texts = {
+        (name, count): line(0, match(name, at(0), [pick(name, kills=count)]))[-1]
+        for name, counts in kills.items()
+        for count in counts
+    }
+    written = {
+        "dump.jsonl": "\n".join(texts[name, count] for name, counts in kills.items() for count in counts),
+        "catalog.csv": "a;b;c;d;e;f;g\nArcher;TOP;Scout;5;5;5;5",
+        "download.json": json.dumps({"data": {}}),
+    }
+    for name, content in written.items():
+        (tmp_path / name).write_text(content)
+    compared, choose = [], dump.longest_copies
+    monkeypatch.setattr(dump, "longest_copies", lambda parsed: compared.append(parsed) or choose(parsed))
+    reports = report_from_files(spark, *[f"{tmp_path}/{name}" for name in (*written, "out")])
+
+    assert mapping(reports, "player_id", "profile.kills") == {"once": 1, "repeated": 2, "longer": 40, "tied": 50}
+    with_text = {text for (text,) in rows(compared[0].where("line IS NOT NULL"), "line")}
+    assert with_text == {texts["tied", count] for count in (50, 60, 70)}
