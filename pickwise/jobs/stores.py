@@ -14,11 +14,12 @@ from pyspark.sql import functions as F
 from pickwise.concurrency import run_together
 from pickwise.functions.times import clock_time
 from pickwise.operators import accounts, dump, history, meta
-from pickwise.operators.joins import join_lookup, prefilter
+from pickwise.operators.joins import join_lookup, prefilter, unwanted
 from pickwise.operators.picks import PICK_COUNT, WINNER_COUNT, distinct_matches
+from pickwise.operators.relational import repeated_keys
 from pickwise.rules import HISTORY_LENGTH, MIN_GAMES
 from pickwise.sources import files, schemas
-from pickwise.sources.merge_table import KeyedTable, MergeTable
+from pickwise.sources.merge_table import KeyedTable, MergeTable, Transform
 from pickwise.sources.scratch import materialize
 
 
@@ -104,6 +105,7 @@ class MatchStore:
     """One document per match, which a dump can add to and repair.
 
     The numbers of `picks` and `winners` are stored beside each document, so a merge never reads the old ones.
+    Ids are compared first, and only the documents that share theirs with another are shuffled to choose between them.
     """
 
     _SCHEMA = f"{schemas.INPUT_TABLES['matches']}, picks int, winners int, action string, line_id bigint"
@@ -115,8 +117,8 @@ class MatchStore:
 
     def load(self, batch: str, matches: DataFrame) -> None:
         """Store fetched documents. Each replaces any with the same id, but a failed fetch never one with picks."""
-        fetched = distinct_matches(matches).selectExpr(*self._DOCUMENT)
-        kept = self._with_stored_picks(fetched).where("picks > 0 OR coalesce(stored_picks, 0) = 0")
+        fetched = self._arrivals(matches, distinct_matches).selectExpr(*self._DOCUMENT, "stored_picks")
+        kept = fetched.where("picks > 0 OR coalesce(stored_picks, 0) = 0")
         self._documents.apply(batch, kept.drop("stored_picks"))
 
     def merge_dump(self, batch: str, parsed: DataFrame) -> DataFrame:
@@ -126,7 +128,7 @@ class MatchStore:
         """
         action = "if(stored_picks IS NULL, 'inserted', 'repaired') AS action"
         changes = (
-            self._with_stored_picks(dump.latest_copies(parsed))
+            self._arrivals(parsed.where("reason IS NULL"), dump.latest_copies)
             .where("coalesce(stored_picks, 0) = 0")
             .selectExpr(*self._DOCUMENT, action, "line_id")
         )
@@ -143,15 +145,24 @@ class MatchStore:
 
         The others are dropped as they are read, before the store's parts are merged.
         """
-        listed = self._documents.read(keep=partial(prefilter, wanted=listings, key="match_id"))
-        return listed.selectExpr("match_id", "match_ts", "info", "action IS NOT NULL AS recovered")
+        listed, versions = partial(prefilter, wanted=listings, key="match_id"), self._documents.unmerged()
+        replaced = repeated_keys(versions, "match_id")
+        newest = self._documents.read(keep=lambda rows: listed(prefilter(rows, replaced, "match_id")))
+        current = newest.union(listed(unwanted(versions, replaced, "match_id")).select(*newest.columns))
+        return current.selectExpr("match_id", "match_ts", "info", "action IS NOT NULL AS recovered")
 
     def changed_by(self, batch: str) -> DataFrame:
         """The `match_id` of each document that an applied batch added or replaced."""
         return self._documents.changes(batch).select("match_id")
 
-    def _with_stored_picks(self, incoming: DataFrame) -> DataFrame:
-        return incoming.join(self.read().selectExpr("match_id", "picks AS stored_picks"), "match_id", "left")
+    def _arrivals(self, incoming: DataFrame, one_per_match: Transform) -> DataFrame:
+        """One incoming document per match, with the `stored_picks` of the one it would replace, if there is one."""
+        stored_ids = self._documents.unmerged().selectExpr("match_id", "false AS arrives")
+        contested = repeated_keys(stored_ids.union(incoming.selectExpr("match_id", "true")), "match_id", "arrives")
+        rivals = partial(prefilter, wanted=contested, key="match_id")
+        stored = self._documents.read(keep=rivals).selectExpr("match_id", "picks AS stored_picks")
+        chosen = one_per_match(rivals(incoming)).join(stored, "match_id", "left")
+        return chosen.unionByName(unwanted(incoming, contested, "match_id"), allowMissingColumns=True)
 
 
 class AccountStore:
@@ -224,7 +235,7 @@ class HistoryStore:
             listed = prefilter(matches, index, "match_id")
             changes = self._changes(history.recent_slots(index, listed, self._length), index)
         else:
-            changes = history.recent_slots(index, matches, self._length).drop("recency")
+            changes = history.recent_slots(index, matches, self._length).select(*self._slots.read().columns)
         self._slots.apply(batch, changes)
         return history.to_history(self._slots.changes(batch), "if(deleted, 'evicted', 'added') AS change")
 

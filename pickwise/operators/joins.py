@@ -46,11 +46,20 @@ def prefilter(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
     the other rows, about one in 500 stays for a million keys and one in 14 for ten million. This saves a
     later join work, but cannot replace it.
     """
+    return _join_filter(rows, wanted, key, "left_semi")
+
+
+def unwanted(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
+    """Exactly the rows that `prefilter` leaves out, also without a shuffle. None has its `key` in `wanted`."""
+    return _join_filter(rows, wanted, key, "left_anti")
+
+
+def _join_filter(rows: DataFrame, wanted: DataFrame, key: str, how: str) -> DataFrame:
     word = F.expr(f"pmod(xxhash64({key}), {FILTER_WORDS})")
     bits = F.expr(f"shiftleft(1L, hash({key}) & 63) | shiftleft(1L, hash({key}, 1) & 63)")
     words = wanted.groupBy(word.alias("word")).agg(F.bit_or(bits).alias("bits"))
     may_be_wanted = (F.col("word") == word) & (F.col("bits").bitwiseAND(bits) == bits)
-    return rows.join(F.broadcast(words), may_be_wanted, "left_semi")
+    return rows.join(F.broadcast(words), may_be_wanted, how)
 
 
 class HotKeys:

@@ -45,6 +45,12 @@ def first_per(frame: DataFrame, keys: Sequence[str], order: Sequence[Column | st
     return top_per(frame, keys, order or keys, 1, "place_in_group").drop("place_in_group")
 
 
+def repeated_keys(frame: DataFrame, key: str, among: str = "true") -> DataFrame:
+    """The values of `key` that several rows share, at least one of which satisfies `among`."""
+    counts = frame.groupBy(key).agg(F.expr(f"count(*) > 1 AND bool_or({among}) AS is_repeated"))
+    return counts.where("is_repeated").select(key)
+
+
 def share_within(amount: str, *keys: str) -> Column:
     """`amount` as a share of its group's total. Meant for rows that are already aggregated."""
     return F.col(amount) / F.sum(amount).over(Window.partitionBy(*keys))

@@ -140,9 +140,9 @@ def report_from_stores(spark: SparkSession, data_dir: str) -> DataFrame:
     Rows are those of `player_report`, with the player, their `history_games` and the `recovered_games` among
     these. Only the current handle of an open account is known.
     """
-    data = Datasets(spark, data_dir)
+    data = Datasets.sized_for(spark, data_dir, "matches", "match_lines", "match_index")
     folder, assets_path = data.output("stores"), data.output("assets")
-    stores = ServingStores(spark, folder)
+    stores = ServingStores(data.spark, folder)
     run_together(
         spark,
         lambda: stores.update("all", data),

@@ -79,6 +79,10 @@ class MergeTable:
         """
         return self._merged(self._current_parts(), keep)
 
+    def unmerged(self) -> DataFrame:
+        """The stored rows that `read` would merge."""
+        return self._rows(self._current_parts()).drop("step")
+
     def lookup(self, key: str) -> DataFrame:
         """The merged rows with this value of the lookup key. No other shard is even listed."""
         shard = f"shard={zlib.crc32(key.encode()) % SHARDS}"
@@ -91,9 +95,12 @@ class MergeTable:
         by_name = {part.batch: part for part in self._parts() if part.span == 1}
         return self._merged([by_name[batch]])
 
-    def _merged(self, parts: Sequence[_Part], keep: Transform | None = None) -> DataFrame:
+    def _rows(self, parts: Sequence[_Part]) -> DataFrame:
         folders = [f"{self._path}/data/{part.folder}" for part in parts]
-        rows = read_folders(self._spark, self._schema, folders, recursiveFileLookup="true")
+        return read_folders(self._spark, self._schema, folders, recursiveFileLookup="true")
+
+    def _merged(self, parts: Sequence[_Part], keep: Transform | None = None) -> DataFrame:
+        rows = self._rows(parts)
         if keep:
             rows = keep(rows).select(*rows.columns)
         if self._merge and len(parts) > 1:
@@ -106,7 +113,7 @@ class MergeTable:
         if self._lookup_key:
             rows = rows.withColumn("shard", F.crc32(self._lookup_key) % SHARDS)
             rows = rows.hint("rebalance", "shard").sortWithinPartitions("shard", self._lookup_key)
-        rows.write.partitionBy(*partitions).parquet(f"{self._path}/data/{folder}")
+        rows.write.partitionBy(*partitions).parquet(f"{self._path}/data/{folder}", compression="zstd")
         self._markers.mark(folder)
         self._known_parts = [*self._known_parts, _Part(first_step, step, batch, folder)]
 

@@ -6,7 +6,9 @@ import pytest
 
 from pickwise.jobs.stores import AccountStore, HistoryStore, MatchStore, MetaStore, ServingTable
 from pickwise.operators import dump, history, meta
+from pickwise.operators.picks import distinct_matches
 from pickwise.sources import schemas
+from pickwise.sources.merge_table import KeyedTable
 from tests.support.builders import at, frame, index_of, line, match, pick
 from tests.support.compare import mapping, rows
 
@@ -62,6 +64,49 @@ def test_a_dump_inserts_and_repairs_but_never_replaces_a_sound_document(spark, t
     assert rows(store.quarantine.changes("first"), "line") == [("<html>",)]
 
 
+def test_only_documents_that_share_their_id_are_shuffled_to_choose_between_them(spark, tmp_path, monkeypatch):
+    compared = []
+
+    def watched(choose):
+        return lambda *arguments: compared.append(arguments[-1]) or choose(*arguments)
+
+    def last_compared():
+        return [match_id for (match_id,) in rows(compared[-1], "match_id")]
+
+    monkeypatch.setattr("pickwise.jobs.stores.distinct_matches", watched(distinct_matches))
+    monkeypatch.setattr(dump, "latest_copies", watched(dump.latest_copies))
+    monkeypatch.setattr(KeyedTable, "_newest", watched(KeyedTable._newest))
+    store = MatchStore(spark, str(tmp_path))
+    fetched = [match(name, at(0), [pick(kills=9)]) for name in ("alone", "copied", "copied", "sound")]
+    store.load("fetched", frame(spark, "matches", [*fetched, ("failed", None, None)]))
+    assert last_compared() == ["copied", "copied"]
+
+    names = ("failed", "sound", "new", "twice", "twice")
+    lines = [line(number, match(name, at(0), [pick(kills=number)])) for number, name in enumerate(names)]
+    rejected = line(9, match("new", None, [pick()]))
+    store.merge_dump("dumped", dump.store_parsed_lines(frame(spark, "match_lines", [*lines, rejected])))
+    assert last_compared() == ["failed", "sound", "twice", "twice"]
+
+    listed = store.documents_of(frame(spark, "match_id string", [(name,) for name in ("alone", "copied", *names)]))
+    assert last_compared() == ["failed", "failed"]
+    assert rows(listed, "match_id", "info.participants.kills", "recovered") == [
+        ("alone", [9], False),
+        ("copied", [9], False),
+        ("failed", [0], True),
+        ("new", [2], True),
+        ("sound", [9], False),
+        ("twice", [4], True),
+    ]
+
+
+def test_the_first_batch_of_histories_stores_no_column_that_is_never_read(spark, tmp_path):
+    played = [match("m", at(0), [pick()])]
+    index, documents = frame(spark, "match_index", index_of(played)), frame(spark, "matches", played)
+    added = HistoryStore(spark, str(tmp_path)).update("first", index, documents)
+    written = spark.read.parquet(*added.inputFiles()).columns
+    assert set(written) - set(added.columns) == {"seat", "skip_reason", "recovered", "step"}
+
+
 @pytest.mark.parametrize("order", [("old", "new", "old"), ("new", "old")])
 def test_an_older_answer_neither_overwrites_nor_reopens_an_account(spark, tmp_path, order):
     batches = {
